@@ -1,0 +1,87 @@
+"""Gradient-boosted trees under log loss, with second-order leaf values (Friedman et al., 2000)."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+from panelspark.ml.learner import sigmoid
+from panelspark.ml.training_set import Block, Key, TrainingSet
+from panelspark.ml.trees import Trees, cell_edges, check_depth, grow_level, to_bins
+
+
+@dataclass(frozen=True)
+class BoostedModel:
+    """The log-odds of label 1 are the ``prior`` plus the values of all ``trees``."""
+
+    prior: float
+    trees: Trees
+
+    def log_odds(self, x: np.ndarray) -> np.ndarray:
+        """The log-odds for each column of ``x``, which is features by rows."""
+        return self.binned_log_odds(to_bins(x, self.trees.edges))
+
+    def binned_log_odds(self, bins: np.ndarray) -> np.ndarray:
+        """The same for features that are binned already."""
+        return self.prior + self.trees.predict(bins).sum(axis=0)
+
+    def probability(self, x: np.ndarray) -> np.ndarray:
+        return sigmoid(self.log_odds(x))
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Each level of each tree costs one pass, however many models are being fitted."""
+
+    trees: int = 16
+    depth: int = 4
+    learning_rate: float = 0.5
+    penalty: float = 1.0
+    min_cover: float = 1.0
+
+    def __post_init__(self) -> None:
+        check_depth(self.depth)
+
+    def fit(self, training: TrainingSet) -> dict[Key, BoostedModel]:
+        """One model per fit."""
+        problems, edges = training.problems, cell_edges(training)
+        models, binning = {}, {}
+        # A fit bins by its largest cell. Most fits agree on it, so a block is binned in few ways.
+        binnings = [[] for _ in problems]
+        for key, cells in training.fits().items():
+            largest = max(cells, key=lambda cell: training.counts[cell].sum())
+            if largest not in binnings[key[0]]:
+                binnings[key[0]].append(largest)
+            binning[key] = binnings[key[0]].index(largest)
+            negatives, positives = sum(training.counts[cell] for cell in cells)
+            no_trees = Trees.empty(edges[largest], 0, self.depth)
+            models[key] = BoostedModel(float(np.log(positives / negatives)), no_trees)
+
+        def bin_block(block: Block) -> np.ndarray:
+            return np.array([to_bins(block.x, edges[cell]) for cell in binnings[block.problem]])
+
+        def evidence(block: Block) -> Iterator[tuple[Key, np.ndarray, np.ndarray]]:
+            for fit in problems[block.problem].fits_with(block.cell):
+                key = (block.problem, fit)
+                bins = block.x[binning[key]]
+                expected = sigmoid(models[key].binned_log_odds(bins))
+                yield key, bins, (block.y - expected) + 1j * (expected * (1 - expected))
+
+        with training.with_inputs(bin_block) as binned:
+            for _ in range(self.trees):
+                growing = {key: Trees.empty(model.trees.edges, 1) for key, model in models.items()}
+                for _ in range(self.depth):
+                    growing = grow_level(binned, growing, evidence, self.penalty, self.min_cover)
+                models |= {key: self._extend(models[key], tree) for key, tree in growing.items()}
+        return models
+
+    def _extend(self, model: BoostedModel, tree: Trees) -> BoostedModel:
+        old = model.trees
+        trees = Trees(
+            old.edges,
+            np.vstack([old.features, tree.features]),
+            np.vstack([old.cuts, tree.cuts]),
+            np.vstack([old.values, tree.values * self.learning_rate]),
+            np.vstack([old.cover, tree.cover]),
+        )
+        return BoostedModel(model.prior, trees)

@@ -1,0 +1,82 @@
+"""A random forest whose trees each learn from a bootstrap of one cell.
+
+A fit's forest takes an equal share of its trees from each of its cells. So every training row is
+used, no other row is, and fits that overlap share their trees instead of growing them again. With a
+single cell this is the classic forest.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+from panelspark.ml.training_set import Block, Key, TrainingSet
+from panelspark.ml.trees import Trees, cell_edges, check_depth, grow_level, to_bins
+
+# How often a row is drawn into a bootstrap, for each value of a 12-bit hash: Poisson with mean 1.
+_TIMES_DRAWN = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(times) for times in range(8)]), np.arange(4096) / 4096
+).astype(np.uint8)
+
+
+@dataclass(frozen=True)
+class ForestModel:
+    """The first ``shares[i]`` trees of each of the ``groves``."""
+
+    groves: list[Trees]
+    shares: list[int]
+
+    def probability(self, x: np.ndarray) -> np.ndarray:
+        votes = (
+            grove.predict(to_bins(x, grove.edges))[:share].sum(axis=0)
+            for grove, share in zip(self.groves, self.shares)
+        )
+        return sum(votes) / sum(self.shares)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Splits by Gini impurity, each among a random square root of the features."""
+
+    trees: int = 200
+    depth: int = 6
+    min_leaf_rows: int = 2
+
+    def __post_init__(self) -> None:
+        check_depth(self.depth)
+
+    def fit(self, training: TrainingSet) -> dict[Key, ForestModel]:
+        """One forest per fit."""
+        fits = training.fits()
+        shares = {
+            key: [len(part) for part in np.array_split(range(self.trees), len(cells))]
+            for key, cells in fits.items()
+        }
+        needed = dict.fromkeys(training.counts, 1)
+        for key, cells in fits.items():
+            needed |= {cell: max(needed[cell], share) for cell, share in zip(cells, shares[key])}
+        groves = self._grow(training, needed)
+        return {key: ForestModel([groves[c] for c in cells], shares[key]) for key, cells in fits.items()}
+
+    def _grow(self, training: TrainingSet, needed: dict[Key, int]) -> dict[Key, Trees]:
+        edges = cell_edges(training)
+        chance = {key: np.random.default_rng([training.problems[key[0]].seed, key[1]]) for key in needed}
+        salts = {key: chance[key].integers(2**64, size=(n, 1), dtype=np.uint64) | 1 for key, n in needed.items()}
+
+        def evidence(block: Block) -> Iterator[tuple[Key, np.ndarray, np.ndarray]]:
+            key = (block.problem, block.cell)
+            hashes = block.tickets.view(np.uint64) * salts[key] >> 52
+            yield key, block.x, _TIMES_DRAWN.take(hashes.view(np.int64)) * (block.y + 1j)
+
+        groves = {key: Trees.empty(edges[key], count) for key, count in needed.items()}
+        with training.with_inputs(lambda b: to_bins(b.x, edges[b.problem, b.cell])) as binned:
+            for _ in range(self.depth):
+                candidates = {key: _draw_features(groves[key], chance[key]) for key in groves}
+                groves = grow_level(binned, groves, evidence, 0.0, self.min_leaf_rows, candidates)
+        return groves
+
+
+def _draw_features(grove: Trees, chance: np.random.Generator) -> np.ndarray:
+    features = len(grove.edges)
+    return chance.random((features, *grove.values.shape)).argsort(axis=0)[: math.isqrt(features)]

@@ -1,0 +1,239 @@
+"""Training rows laid out so that one Spark pass serves hundreds of models.
+
+Nested cross-validation fits each learner hundreds of times on overlapping rows. MLlib can only
+scan the data anew for each fit. Here the rows are divided into *cells* (a fold within a fold), each
+fit is a set of cells, and a learner is a series of sums over the rows. One pass adds up the sums of
+all fits at once: tasks work on small blocks of rows, and Spark combines their partial results.
+Only sums and models leave the executors, and the size of neither depends on the number of rows.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelspark.operators.columns import stack_records
+
+# Rows per block: enough to amortise a NumPy call, few enough to stay in the processor's cache.
+_BLOCK_ROWS = 4096
+# No task combines more partial results for one key than this.
+_FAN_IN = 32
+# Partial results that may be larger than this are combined on the executors, not collected.
+_MAX_COLLECTED_BYTES = 8 * 2**20
+_BLOCKS = "problem bigint, part bigint, origin bigint, payload binary"
+
+# Names a result: the problem's number, then the number of one of its fits or cells.
+Key = tuple[int, int]
+
+
+@dataclass(frozen=True)
+class Problem:
+    """Models that share features, label and seed. Each fit learns from a set of ``cell`` values."""
+
+    features: tuple[str, ...]
+    label: str
+    seed: int
+    cell: str
+    fits: tuple[frozenset[int], ...]
+
+    @property
+    def cells(self) -> list[int]:
+        """The cells that some fit learns from."""
+        return sorted(frozenset().union(*self.fits))
+
+    def fits_with(self, cell: int) -> list[int]:
+        """The numbers of the fits that learn from a cell."""
+        return [number for number, cells in enumerate(self.fits) if cell in cells]
+
+
+class Block(NamedTuple):
+    """Some rows of one cell: ``x`` is features by rows, ``tickets`` are hashes of the row keys."""
+
+    problem: int
+    cell: int
+    x: np.ndarray
+    y: np.ndarray
+    tickets: np.ndarray
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """The cached blocks of some problems; ``counts`` has each cell's rows of label 0 and 1."""
+
+    rows: DataFrame
+    problems: Sequence[Problem]
+    counts: dict[Key, np.ndarray]
+    blocks: DataFrame
+    tasks: int
+
+    def fits(self) -> dict[Key, list[Key]]:
+        """Every fit, with those of its cells that have rows."""
+        return {
+            (number, fit): [(number, cell) for cell in sorted(cells) if (number, cell) in self.counts]
+            for number, problem in enumerate(self.problems)
+            for fit, cells in enumerate(problem.fits)
+        }
+
+    def require_rows(self, minimum: int) -> None:
+        """Fail unless every fit has at least this many rows of each label."""
+        for (number, _), cells in self.fits().items():
+            found = sum((self.counts[cell] for cell in cells), np.zeros(2, int))
+            if found.min() < minimum:
+                raise ValueError(
+                    f"training needs at least {minimum} rows of each label, but "
+                    f"{self.problems[number].label} has {found[0]} of 0 and {found[1]} of 1"
+                )
+
+    def add_up(
+        self,
+        measure: Callable[[Block], Iterable[tuple[Key, np.ndarray]]],
+        total_bytes: int,
+        finish: Callable[[Key, np.ndarray], object] = lambda key, total: total,
+    ) -> dict[Key, object]:
+        """Sum by key what ``measure`` yields for each block, and return ``finish`` of each sum.
+
+        ``total_bytes`` is the size of all the sums. It decides whether they are worth a shuffle.
+        """
+        partials = self.blocks.mapInArrow(lambda batches: _measure(batches, measure), _BLOCKS)
+        partials = partials.withColumn("origin", F.spark_partition_id().cast("long"))
+        partials_per_key = math.ceil(self.tasks / len(self.problems))
+        if partials_per_key <= _FAN_IN and total_bytes * partials_per_key <= _MAX_COLLECTED_BYTES:
+            totals = _sum_by_key(((r.problem, r.part), r.payload) for r in partials.collect())
+            return {key: finish(key, total) for key, total in totals.items()}
+
+        while partials_per_key > _FAN_IN:
+            partials = self._combine(partials.withColumn("origin", F.floor(F.col("origin") / _FAN_IN)))
+            partials_per_key = math.ceil(partials_per_key / _FAN_IN)
+        results = self._combine(partials.withColumn("origin", F.lit(0)), finish)
+        return {(row.problem, row.part): pickle.loads(row.payload) for row in results.collect()}
+
+    @contextmanager
+    def with_inputs(self, inputs: Callable[[Block], np.ndarray]) -> Iterator["TrainingSet"]:
+        """The same rows with ``inputs(block)`` as their ``x``, cached while they are in use."""
+
+        def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _unpack(batches):
+                yield _batch({(block.problem, block.cell, 0): (inputs(block), block.y, block.tickets)})
+
+        with _cached(self.blocks.mapInArrow(convert, _BLOCKS)) as blocks:
+            yield replace(self, blocks=blocks)
+
+    def _combine(self, partials: DataFrame, finish: Callable | None = None) -> DataFrame:
+        """Sum the partial results that have the same key and origin."""
+
+        def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = _sum_by_key(_entries(batches))
+            yield _batch({key: finish(key[:2], t) if finish else t for key, t in totals.items()})
+
+        grouped = partials.repartition(self.tasks, "problem", "part", "origin")
+        return grouped.mapInArrow(combine, _BLOCKS)
+
+
+@contextmanager
+def training_set(
+    rows: DataFrame, key: Sequence[str], problems: Sequence[Problem]
+) -> Iterator[TrainingSet]:
+    """Cut stored rows with finite features and 0/1 labels into blocks, cached while in use.
+
+    Blocks follow from a hash of ``key`` alone. A lost one is rebuilt the same, and the order and
+    partitioning of the input do not matter.
+    """
+    counts = _label_counts(rows, problems)
+    most_cells = max(len(problem.cells) for problem in problems)
+    block_rows = sum(int(found.sum()) for found in counts.values())
+    chunks = math.ceil(block_rows / len(problems) / most_cells / _BLOCK_ROWS) or 1
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+
+    columns = dict.fromkeys(c for p in problems for c in (*p.features, p.label, p.cell))
+    packed = (
+        rows.select(*columns, F.xxhash64(*key).alias("_ticket"))
+        .withColumn("_chunk", F.pmod("_ticket", F.lit(chunks)))
+        .repartitionById(tasks, F.col("_chunk").cast("int"))
+        .groupBy("_chunk")
+        .applyInArrow(lambda chunk: _pack(chunk, problems, chunks, tasks), _BLOCKS)
+    )
+    with _cached(packed.repartitionById(tasks, F.col("origin").cast("int"))) as blocks:
+        yield TrainingSet(rows, problems, counts, blocks, tasks)
+
+
+def by_cell(rows: DataFrame, problems: Sequence[Problem], keep: Sequence[str] = ()) -> DataFrame:
+    """Each row once per problem, with its ``problem``, ``cell`` and ``target`` label there."""
+    records = (
+        {"problem": F.lit(number), "cell": F.col(p.cell), "target": F.col(p.label).cast("double")}
+        for number, p in enumerate(problems)
+    )
+    return stack_records(rows, records, keep)
+
+
+def _label_counts(rows: DataFrame, problems: Sequence[Problem]) -> dict[Key, np.ndarray]:
+    labels = [F.count_if(F.col("target") == label) for label in (0, 1)]
+    found = by_cell(rows, problems).groupBy("problem", "cell").agg(F.count("*"), *labels).collect()
+    counts = {}
+    for number, cell, total, *by_label in found:
+        if cell in problems[number].cells:
+            if sum(by_label) < total:
+                raise ValueError(f"{problems[number].label} must be 0 or 1 on all training rows")
+            counts[number, cell] = np.array(by_label)
+    return counts
+
+
+def _pack(chunk: pa.Table, problems: Sequence[Problem], chunks: int, tasks: int) -> pa.Table:
+    """A chunk's blocks, each with the task to hold it: neighbours share a task and so its sums."""
+    chunk = chunk.sort_by("_ticket")
+    tickets, position = chunk["_ticket"].to_numpy(), chunk["_chunk"][0].as_py() / chunks
+    blocks = {}
+    for number, problem in enumerate(problems):
+        x = np.array([chunk[name].to_numpy() for name in problem.features], float)
+        y, cells = chunk[problem.label].to_numpy() == 1, chunk[problem.cell].to_numpy()
+        for place, cell in enumerate(problem.cells):
+            if (chosen := cells == cell).any():
+                progress = (number + (place + position) / len(problem.cells)) / len(problems)
+                arrays = (np.ascontiguousarray(x[:, chosen]), y[chosen], tickets[chosen])
+                blocks[number, cell, int(progress * tasks)] = arrays
+    return pa.table(_batch(blocks))
+
+
+def _measure(batches: Iterator[pa.RecordBatch], measure: Callable) -> Iterator[pa.RecordBatch]:
+    totals = {}
+    for block in _unpack(batches):
+        for key, amount in measure(block):
+            totals[key] = totals[key] + amount if key in totals else amount
+    yield _batch({(*key, 0): total for key, total in totals.items()})
+
+
+def _sum_by_key(entries: Iterable[tuple[tuple, bytes]]) -> dict[tuple, np.ndarray]:
+    totals = {}
+    for key, payload in entries:
+        totals[key] = totals.get(key, 0) + pickle.loads(payload)
+    return totals
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    return (Block(*key[:2], *pickle.loads(payload)) for key, payload in _entries(batches))
+
+
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bytes]]:
+    for batch in batches:
+        *keys, payloads = (column.to_pylist() for column in batch.columns)
+        yield from zip(zip(*keys), payloads)
+
+
+def _batch(entries: dict[tuple[int, int, int], object]) -> pa.RecordBatch:
+    keys = np.array(list(entries), np.int64).reshape(-1, 3)
+    payloads = pa.array([pickle.dumps(value, protocol=5) for value in entries.values()], pa.binary())
+    return pa.record_batch([*keys.T, payloads], names=["problem", "part", "origin", "payload"])
+
+
+@contextmanager
+def _cached(df: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

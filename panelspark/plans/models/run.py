@@ -1,0 +1,125 @@
+"""The whole evaluation, from a stored feature table to all saved reports.
+
+Each evaluation is a stage under ``<output_dir>/evaluation``, and the reports for people are CSV
+files under ``<output_dir>/reports``. Started again, a run repeats no finished evaluation.
+"""
+
+import logging
+from collections.abc import Mapping, Sequence
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelspark.ml.attribution import rank_features, with_attributions
+from panelspark.ml.estimator import StackedClassifierModel
+from panelspark.ml.learner import Learner
+from panelspark.ml.stacking import BASE_LEARNERS
+from panelspark.ml.validation import cross_validate
+from panelspark.operators.balance import spread
+from panelspark.operators.columns import require_columns, union_all
+from panelspark.operators.metrics import exposure_overlap
+from panelspark.plans.exposure.missingness import report_missingness
+from panelspark.plans.exposure.windows import EXPOSURE_WINDOWS
+from panelspark.plans.models.final import (
+    fit_stack,
+    flagged_matrix,
+    meta_weights,
+    predictions_with_windows,
+)
+from panelspark.plans.models.validation import (
+    compare_feature_sets,
+    compare_thresholds,
+    feature_set_experiments,
+    matrix_with_thresholds,
+    threshold_experiments,
+)
+from panelspark.plans.preparation.features import read_model_table
+from panelspark.sources.csv_files import store_csv
+from panelspark.sources.stages import StagedRun, files_digest
+from panelspark.sources.tables import table_fingerprints
+from panelspark.sources.workspace import output_folder
+from panelspark.study import LABEL, PANEL_KEY, VALIDATION_SEEDS
+
+logger = logging.getLogger(__name__)
+
+_RAW_TABLES = ("dose_reports", "weather_weeks", "cyclone_events", "province_aliases")
+
+
+def evaluate_study(
+    table: DataFrame,
+    output_dir: str,
+    seeds: Sequence[int] = VALIDATION_SEEDS,
+    learners: Mapping[str, Learner] = BASE_LEARNERS,
+) -> DataFrame:
+    """Evaluate a stored feature table; returns all results as (section, item, metric, value)."""
+    require_columns(table, [*PANEL_KEY, LABEL], "feature table")
+    settings = {"table": files_digest(table), "seeds": seeds, "learners": dict(learners)}
+    run = StagedRun(table.sparkSession, f"{output_dir}/evaluation", settings)
+    reports, model_path = f"{output_dir}/reports", f"{output_dir}/stack"
+    matrix = cache(lambda: flagged_matrix(table))
+
+    def validate_feature_sets() -> DataFrame:
+        return cross_validate(matrix(), PANEL_KEY, feature_set_experiments(matrix()), seeds, learners)
+
+    def validate_thresholds() -> DataFrame:
+        # The main label on all features has been cross-validated already.
+        folds = set_folds.filter("experiment = 'full_features'").withColumn("experiment", F.lit(LABEL))
+        labelled = matrix_with_thresholds(table)
+        if experiments := threshold_experiments(labelled):
+            folds = folds.unionByName(cross_validate(labelled, PANEL_KEY, experiments, seeds, learners))
+        return store_csv(compare_thresholds(folds), f"{reports}/threshold_sensitivity")
+
+    def fit_final_stack() -> DataFrame:
+        model = fit_stack(matrix(), learners)
+        model.write().overwrite().save(model_path)
+        return meta_weights(model.stack, matrix())
+
+    def explain() -> DataFrame:
+        stack = StackedClassifierModel.load(model_path).stack
+        explained = with_attributions(spread(matrix()), stack.base.models["boosted"], stack.features)
+        return store_csv(rank_features(explained, stack.features), f"{reports}/attribution_ranking")
+
+    def report_overlap() -> DataFrame:
+        predictions = predictions_with_windows(matrix(), StackedClassifierModel.load(model_path))
+        overlap = exposure_overlap(store_csv(predictions, f"{reports}/predictions"), EXPOSURE_WINDOWS)
+        return store_csv(overlap, f"{reports}/overlap_report").select(F.lit("all").alias("item"), "*")
+
+    set_folds = run.stage("feature_set_folds", validate_feature_sets)
+    sections = {
+        "feature_set_comparison": run.stage(
+            "feature_set_comparison",
+            lambda: store_csv(compare_feature_sets(set_folds), f"{reports}/feature_set_comparison"),
+        ),
+        "threshold_sensitivity": run.stage("threshold_sensitivity", validate_thresholds),
+    }
+    run.stage("final_stack", fit_final_stack)
+    try:
+        sections["attribution_ranking"] = run.stage("attribution_ranking", explain, feeds_later=False)
+    except Exception:
+        logger.warning("the attributions failed; going on without them", exc_info=True)
+    sections["overlap_report"] = run.stage("overlap_report", report_overlap)
+    sections["missingness_report"] = run.stage(
+        "missingness_report", lambda: report_missingness(table, reports)
+    )
+    return union_all(_long_form(name, result) for name, result in sections.items())
+
+
+def study_evaluation_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build the feature table of the raw tables, and run the whole evaluation on it."""
+    folder = output_folder(spark, output_dir)
+    run = StagedRun(spark, folder, table_fingerprints(spark, data_dir, _RAW_TABLES))
+    return evaluate_study(run.stage("model_table", lambda: read_model_table(spark, data_dir)), folder)
+
+
+def _long_form(section: str, result: DataFrame) -> DataFrame:
+    """One row per number of a result whose first column names its rows."""
+    item, *metrics = result.columns
+    numbers = result.select(
+        F.lit(section).alias("section"),
+        F.col(item).alias("item"),
+        *(F.col(name).cast("double") for name in metrics),
+    )
+    return numbers.unpivot(["section", "item"], metrics, "metric", "value")
