@@ -75,7 +75,7 @@ def approximate_roc_auc(scored: DataFrame, by: Sequence[str], error: float = 0.0
     area by at most the sum over both labels, however the scores are tied or bunched.
     """
     points = round(2 / error)
-    places = F.transform(F.sequence(F.lit(1), F.lit(points)), lambda step: (step - 0.5) / points)
+    places = [(step + 0.5) / points for step in range(points)]
     sketches = scored.groupBy(*by, "actual").agg(
         F.count("*").alias("rows"), F.percentile_approx("proba", places, 2 * points).alias("scores")
     )

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording a Python call site for every column makes wide plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs a later operator its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
