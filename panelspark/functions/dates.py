@@ -94,4 +94,5 @@ def _place_in(names: list[str], text: Column) -> Column:
 
 def _real_date(year: Column, month: Column, day: Column) -> Column:
     dash = F.lit("-")
-    return F.concat(year, dash, month.cast("string"), dash, day).try_cast("date")
+    text = F.concat(year, dash, month.cast("string"), dash, day)
+    return F.when(year != "0000", text.try_cast("date"))

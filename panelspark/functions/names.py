@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # Substring replacements as (old, new) pairs, in the order in which they apply.
 Aliases = Sequence[tuple[str, str]]
 
-_OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+_WITHIN_WHITE_SPACE = r"(?s)\A\p{IsWhite_Space}*+(.*\P{IsWhite_Space})"
 # Spark has no function for Unicode normalisation, but it ships with this class.
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
 # Combining marks lie between these code points.
@@ -20,7 +20,7 @@ _FIRST_MARK, _END_OF_MARKS = 0x300, 0x20000
 
 def lower_strip(name: Column) -> Column:
     """The name in lower case, without outer white space of any kind."""
-    return F.regexp_replace(F.lower(name), _OUTER_WHITE_SPACE, "")
+    return F.regexp_extract(F.lower(name), _WITHIN_WHITE_SPACE, 1)
 
 
 def fold_accents(name: Column) -> Column:
@@ -45,4 +45,4 @@ def _combining_marks() -> str:
     runs = groupby(characters, key=lambda character: unicodedata.combining(character) > 0)
     marks = [list(run) for combining, run in runs if combining]
     ranges = "".join(f"{run[0]}-{run[-1]}" for run in marks)
-    return rf"(?=[^\x00-\u{_FIRST_MARK - 1:04x}])[{ranges}]"
+    return f"[{marks[0][0]}-{marks[-1][-1]}&&[{ranges}]]"

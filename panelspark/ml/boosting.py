@@ -1,13 +1,13 @@
 """Gradient-boosted trees under log loss, with second-order leaf values (Friedman et al., 2000)."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 import numpy as np
 
 from panelspark.ml.learner import sigmoid
 from panelspark.ml.training_set import Block, Key, TrainingSet
-from panelspark.ml.trees import Trees, cell_edges, check_depth, grow_level, to_bins
+from panelspark.ml.trees import Evidence, Trees, cell_edges, check_size, grow_level, to_bins
 
 
 @dataclass(frozen=True)
@@ -15,15 +15,12 @@ class BoostedModel:
     """The log-odds of label 1 are the ``prior`` plus the values of all ``trees``."""
 
     prior: float
+    edges: np.ndarray
     trees: Trees
 
     def log_odds(self, x: np.ndarray) -> np.ndarray:
         """The log-odds for each column of ``x``, which is features by rows."""
-        return self.binned_log_odds(to_bins(x, self.trees.edges))
-
-    def binned_log_odds(self, bins: np.ndarray) -> np.ndarray:
-        """The same for features that are binned already."""
-        return self.prior + self.trees.predict(bins).sum(axis=0)
+        return self.prior + self.trees.predict(to_bins(x, self.edges)).sum(axis=0)
 
     def probability(self, x: np.ndarray) -> np.ndarray:
         return sigmoid(self.log_odds(x))
@@ -33,55 +30,82 @@ class BoostedModel:
 class Boosting:
     """Each level of each tree costs one pass, however many models are being fitted."""
 
-    trees: int = 16
+    trees: int = 10
     depth: int = 4
-    learning_rate: float = 0.5
+    learning_rate: float = 0.6
     penalty: float = 1.0
     min_cover: float = 1.0
 
     def __post_init__(self) -> None:
-        check_depth(self.depth)
+        check_size(self.trees, self.depth)
 
     def fit(self, training: TrainingSet) -> dict[Key, BoostedModel]:
         """One model per fit."""
-        problems, edges = training.problems, cell_edges(training)
-        models, binning = {}, {}
-        # A fit bins by its largest cell. Most fits agree on it, so a block is binned in few ways.
-        binnings = [[] for _ in problems]
-        for key, cells in training.fits().items():
-            largest = max(cells, key=lambda cell: training.counts[cell].sum())
-            if largest not in binnings[key[0]]:
-                binnings[key[0]].append(largest)
-            binning[key] = binnings[key[0]].index(largest)
-            negatives, positives = sum(training.counts[cell] for cell in cells)
-            no_trees = Trees.empty(edges[largest], 0, self.depth)
-            models[key] = BoostedModel(float(np.log(positives / negatives)), no_trees)
-
-        def bin_block(block: Block) -> np.ndarray:
-            return np.array([to_bins(block.x, edges[cell]) for cell in binnings[block.problem]])
-
-        def evidence(block: Block) -> Iterator[tuple[Key, np.ndarray, np.ndarray]]:
-            for fit in problems[block.problem].fits_with(block.cell):
-                key = (block.problem, fit)
-                bins = block.x[binning[key]]
-                expected = sigmoid(models[key].binned_log_odds(bins))
-                yield key, bins, (block.y - expected) + 1j * (expected * (1 - expected))
-
-        with training.with_inputs(bin_block) as binned:
+        edges = cell_edges(training)
+        cohorts = {(n, 0): _Cohort.start(training, n, edges) for n in range(len(training.problems))}
+        candidates = {key: cohort.candidates() for key, cohort in cohorts.items()}
+
+        def evidence(block: Block) -> Evidence:
+            return Evidence((block.problem, 0), *cohorts[block.problem, 0].residuals(block))
+
+        with training.with_inputs(lambda block: cohorts[block.problem, 0].bins(block.x)) as binned:
             for _ in range(self.trees):
-                growing = {key: Trees.empty(model.trees.edges, 1) for key, model in models.items()}
+                grown = {key: Trees.seedlings(len(c.priors)) for key, c in cohorts.items()}
                 for _ in range(self.depth):
-                    growing = grow_level(binned, growing, evidence, self.penalty, self.min_cover)
-                models |= {key: self._extend(models[key], tree) for key, tree in growing.items()}
-        return models
-
-    def _extend(self, model: BoostedModel, tree: Trees) -> BoostedModel:
-        old = model.trees
-        trees = Trees(
-            old.edges,
-            np.vstack([old.features, tree.features]),
-            np.vstack([old.cuts, tree.cuts]),
-            np.vstack([old.values, tree.values * self.learning_rate]),
-            np.vstack([old.cover, tree.cover]),
+                    grown = grow_level(binned, grown, candidates, evidence, self.penalty, self.min_cover)
+                for key, trees in grown.items():
+                    cohorts[key].steps.append(replace(trees, values=trees.values * self.learning_rate))
+        return {(number, fit): cohorts[number, 0].model(fit) for number, fit in training.fits()}
+
+
+@dataclass(frozen=True)
+class _Cohort:
+    """The fits of one problem, boosted in step; each of the ``steps`` has one tree per fit.
+
+    A fit bins its features by the edges of its largest cell. Most fits agree on that cell, so a
+    block is binned in only a few ways, one below the other; ``binnings`` says which is whose.
+    """
+
+    members: dict[int, np.ndarray]
+    edges: np.ndarray
+    binnings: np.ndarray
+    priors: np.ndarray
+    steps: list[Trees] = field(default_factory=list)
+
+    @classmethod
+    def start(cls, training: TrainingSet, number: int, edges: dict[Key, np.ndarray]) -> Self:
+        problem, counts = training.problems[number], training.counts
+        fits = [training.filled_cells(number, cells) for cells in problem.fits]
+        largest = [max(cells, key=lambda cell: counts[cell].sum())[1] for cells in fits]
+        used, binnings = np.unique(largest, return_inverse=True)
+        negatives, positives = np.transpose([sum(counts[cell] for cell in cells) for cells in fits])
+        return cls(
+            {cell: np.array(problem.fits_with(cell)) for cell in problem.cells},
+            np.array([edges[number, cell] for cell in used]),
+            binnings.astype(np.int16),
+            np.log(positives / negatives),
         )
-        return BoostedModel(model.prior, trees)
+
+    def bins(self, x: np.ndarray) -> np.ndarray:
+        return np.vstack([to_bins(x, edges) for edges in self.edges])
+
+    def candidates(self) -> np.ndarray:
+        features = np.arange(self.edges.shape[1], dtype=np.int16)
+        return (features[:, None] + self.binnings * len(features))[..., None]
+
+    def residuals(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The fits that learn from the block, and their loss's descent and curvature by row."""
+        members = self.members[block.cell]
+        log_odds = np.repeat(self.priors[members, None], len(block.y), axis=1)
+        for step in self.steps:
+            log_odds += step.only(members).predict(block.x)
+        expected = sigmoid(log_odds)
+        amounts = np.empty(expected.shape, complex)
+        amounts.real, amounts.imag = block.y - expected, expected * (1 - expected)
+        return members, amounts
+
+    def model(self, fit: int) -> BoostedModel:
+        edges = self.edges[self.binnings[fit]]
+        trees = Trees.joined([step.only([fit]) for step in self.steps])
+        own_features = replace(trees, features=trees.features % len(edges))
+        return BoostedModel(float(self.priors[fit]), edges, own_features)

@@ -6,13 +6,12 @@ single cell this is the classic forest.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from panelspark.ml.training_set import Block, Key, TrainingSet
-from panelspark.ml.trees import Trees, cell_edges, check_depth, grow_level, to_bins
+from panelspark.ml.trees import Evidence, Trees, cell_edges, check_size, grow_level, to_bins
 
 # How often a row is drawn into a bootstrap, for each value of a 12-bit hash: Poisson with mean 1.
 _TIMES_DRAWN = np.searchsorted(
@@ -22,15 +21,16 @@ _TIMES_DRAWN = np.searchsorted(
 
 @dataclass(frozen=True)
 class ForestModel:
-    """The first ``shares[i]`` trees of each of the ``groves``."""
+    """One entry per cell: its bin ``edges``, its ``grove`` and how many of those trees vote."""
 
+    edges: list[np.ndarray]
     groves: list[Trees]
     shares: list[int]
 
     def probability(self, x: np.ndarray) -> np.ndarray:
         votes = (
-            grove.predict(to_bins(x, grove.edges))[:share].sum(axis=0)
-            for grove, share in zip(self.groves, self.shares)
+            grove.only(slice(share)).predict(to_bins(x, edges)).sum(axis=0)
+            for edges, grove, share in zip(self.edges, self.groves, self.shares)
         )
         return sum(votes) / sum(self.shares)
 
@@ -44,39 +44,42 @@ class Forest:
     min_leaf_rows: int = 2
 
     def __post_init__(self) -> None:
-        check_depth(self.depth)
+        check_size(self.trees, self.depth)
 
     def fit(self, training: TrainingSet) -> dict[Key, ForestModel]:
         """One forest per fit."""
-        fits = training.fits()
-        shares = {
-            key: [len(part) for part in np.array_split(range(self.trees), len(cells))]
-            for key, cells in fits.items()
-        }
-        needed = dict.fromkeys(training.counts, 1)
+        fits, edges = training.fits(), cell_edges(training)
+        shares, needed = {}, dict.fromkeys(edges, 1)
         for key, cells in fits.items():
+            shares[key] = [(self.trees + place) // len(cells) for place in range(len(cells))]
             needed |= {cell: max(needed[cell], share) for cell, share in zip(cells, shares[key])}
-        groves = self._grow(training, needed)
-        return {key: ForestModel([groves[c] for c in cells], shares[key]) for key, cells in fits.items()}
+        with training.with_inputs(lambda b: to_bins(b.x, edges[b.problem, b.cell])) as binned:
+            groves = self._grow(binned, needed)
+        return {
+            key: ForestModel([edges[c] for c in cells], [groves[c] for c in cells], shares[key])
+            for key, cells in fits.items()
+        }
 
-    def _grow(self, training: TrainingSet, needed: dict[Key, int]) -> dict[Key, Trees]:
-        edges = cell_edges(training)
-        chance = {key: np.random.default_rng([training.problems[key[0]].seed, key[1]]) for key in needed}
-        salts = {key: chance[key].integers(2**64, size=(n, 1), dtype=np.uint64) | 1 for key, n in needed.items()}
+    def _grow(self, binned: TrainingSet, needed: dict[Key, int]) -> dict[Key, Trees]:
+        chances, salts = {}, {}
+        for (number, cell), count in needed.items():
+            chance = np.random.default_rng([binned.problems[number].seed, cell])
+            chances[number, cell] = chance
+            salts[number, cell] = chance.integers(2**64, size=(count, 1), dtype=np.uint64) | 1
 
-        def evidence(block: Block) -> Iterator[tuple[Key, np.ndarray, np.ndarray]]:
+        def evidence(block: Block) -> Evidence:
             key = (block.problem, block.cell)
             hashes = block.tickets.view(np.uint64) * salts[key] >> 52
-            yield key, block.x, _TIMES_DRAWN.take(hashes.view(np.int64)) * (block.y + 1j)
-
-        groves = {key: Trees.empty(edges[key], count) for key, count in needed.items()}
-        with training.with_inputs(lambda b: to_bins(b.x, edges[b.problem, b.cell])) as binned:
-            for _ in range(self.depth):
-                candidates = {key: _draw_features(groves[key], chance[key]) for key in groves}
-                groves = grow_level(binned, groves, evidence, 0.0, self.min_leaf_rows, candidates)
+            amounts = _TIMES_DRAWN.take(hashes.view(np.int64)) * (block.y + 1j)
+            return Evidence(key, np.arange(len(amounts)), amounts)
+
+        def draw_features(key: Key, grove: Trees) -> np.ndarray:
+            features = len(binned.problems[key[0]].features)
+            order = chances[key].random((features, *grove.values.shape)).argsort(axis=0)
+            return order[: math.isqrt(features)].astype(np.int16)
+
+        groves = {key: Trees.seedlings(count) for key, count in needed.items()}
+        for _ in range(self.depth):
+            candidates = {key: draw_features(key, grove) for key, grove in groves.items()}
+            groves = grow_level(binned, groves, candidates, evidence, 0.0, self.min_leaf_rows)
         return groves
-
-
-def _draw_features(grove: Trees, chance: np.random.Generator) -> np.ndarray:
-    features = len(grove.edges)
-    return chance.random((features, *grove.values.shape)).argsort(axis=0)[: math.isqrt(features)]

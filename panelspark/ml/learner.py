@@ -29,6 +29,10 @@ class Learner(Protocol):
         """One model for each fit of the training set."""
 
 
+# Learners by name.
+Learners = Mapping[str, Learner]
+
+
 def fit_one(
     learner: Learner, rows: DataFrame, key: Sequence[str], features: Sequence[str], seed: int
 ) -> Model:

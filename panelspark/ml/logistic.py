@@ -2,13 +2,13 @@
 of the features."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
 from panelspark.ml.learner import sigmoid
-from panelspark.ml.training_set import Block, Key, TrainingSet
+from panelspark.ml.training_set import Block, Key, Sums, TrainingSet
 
 logger = logging.getLogger(__name__)
 
@@ -48,14 +48,14 @@ class Logistic:
         }
         best = {key: LogisticModel(weights, np.inf) for key, weights in trials.items()}
 
-        def measure(block: Block) -> Iterator[tuple[Key, np.ndarray]]:
+        def add_terms(block: Block, sums: Sums) -> None:
             for place, fit in enumerate(problems[block.problem].fits_with(block.cell)):
                 if (key := (block.problem, fit)) in trials:
-                    yield key, _loss_and_derivatives(trials[key], inputs(block, place), block.y)
+                    sums[key] += _loss_and_derivatives(trials[key], inputs(block, place), block.y)
 
         for _ in range(self.max_iterations):
-            total_bytes = sum(weights.nbytes * (len(weights) + 2) for weights in trials.values())
-            for key, sums in training.add_up(measure, total_bytes).items():
+            shapes = {key: (1 + len(w) + len(w) ** 2,) for key, w in trials.items()}
+            for key, sums in training.add_up(add_terms, shapes).items():
                 best[key], following = self._step(best[key], trials.pop(key), sums)
                 if following is not None:
                     trials[key] = following

@@ -5,9 +5,10 @@ weighs those scores together with the original features, and the base learners t
 stack are fitted on all of its training rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark import inheritable_thread_target
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 from panelspark.ml.bayes import GaussianBayes
 from panelspark.ml.boosting import Boosting
 from panelspark.ml.forest import Forest
-from panelspark.ml.learner import Learner, Model
+from panelspark.ml.learner import Learners, Model
 from panelspark.ml.logistic import Logistic, LogisticModel
 from panelspark.ml.training_set import Block, Key, Problem, TrainingSet, training_set
 from panelspark.operators.stratify import Draw, fold_columns
+from panelspark.sources.workspace import materialize
 
 INNER_FOLDS = 5
-BASE_LEARNERS: Mapping[str, Learner] = {
+BASE_LEARNERS: Learners = {
     "logistic": Logistic(),
     "forest": Forest(),
     "boosted": Boosting(),
@@ -63,14 +65,15 @@ class StackPlan:
     """Stacks that share features, label and seed, and learn from different parts of the rows.
 
     ``part`` is an integer column with few values. ``trainings`` has one entry per stack: the part
-    that it is meant to score, and the parts that it learns from.
+    that it is meant to score, and the parts that it learns from. By default there is one stack,
+    which learns from all rows.
     """
 
     features: Sequence[str]
     label: str
     seed: int
-    part: str
-    trainings: Mapping[int, Sequence[int]]
+    part: str | None = None
+    trainings: Mapping[int, Sequence[int]] = field(default_factory=lambda: {0: [0]})
 
 
 def leave_one_out(parts: int) -> dict[int, list[int]]:
@@ -78,7 +81,7 @@ def leave_one_out(parts: int) -> dict[int, list[int]]:
     return {part: [other for other in range(parts) if other != part] for part in range(parts)}
 
 
-def fit_committees(training: TrainingSet, learners: Mapping[str, Learner]) -> dict[Key, Committee]:
+def fit_committees(training: TrainingSet, learners: Learners) -> dict[Key, Committee]:
     """Fit all learners side by side, so that one's passes fill the gaps between another's."""
     training.require_rows(1)
     in_session = inheritable_thread_target(training.rows.sparkSession)
@@ -92,16 +95,14 @@ def fit_stacks(
     rows: DataFrame,
     key: Sequence[str],
     plans: Sequence[StackPlan],
-    learners: Mapping[str, Learner] = BASE_LEARNERS,
+    learners: Learners = BASE_LEARNERS,
 ) -> list[dict[int, Stack]]:
     """For each plan, its stacks by the part that they are meant to score.
 
     ``rows`` are stored, with finite features. Every stack needs five rows of each label.
     """
-    nested = [_nested_problem(plan, f"_cell{number}") for number, plan in enumerate(plans)]
-    whole = [replace(p, fits=p.fits[INNER_FOLDS::_FITS_PER_STACK]) for p in nested]
-    with training_set(_with_cells(rows, key, plans), key, whole) as training:
-        training.require_rows(INNER_FOLDS)
+    with _whole_training_set(rows, key, plans) as training:
+        nested = [_with_inner_fits(problem) for problem in training.problems]
         committees = fit_committees(replace(training, problems=nested), learners)
         metas = _fit_meta_learners(training, committees, len(learners))
     return [
@@ -117,29 +118,46 @@ def fit_stacks(
     ]
 
 
-def _with_cells(rows: DataFrame, key: Sequence[str], plans: Sequence[StackPlan]) -> DataFrame:
-    """Add each plan's cell: the row's part and, within the part, its stratified inner fold."""
-    draws = {
-        f"_cell{number}": Draw(F.col(plan.part) * 2 + F.col(plan.label), f"inner {plan.seed}")
-        for number, plan in enumerate(plans)
-    }
-    folds = fold_columns(rows, key, draws, INNER_FOLDS)
+def fit_base_learners(
+    rows: DataFrame, key: Sequence[str], plan: StackPlan, learners: Learners
+) -> Committee:
+    """The base models that the plan's first stack would have, without the cost of stacking them."""
+    with _whole_training_set(rows, key, [plan]) as training:
+        return fit_committees(training, learners)[0, 0]
+
+
+@contextmanager
+def _whole_training_set(
+    rows: DataFrame, key: Sequence[str], plans: Sequence[StackPlan]
+) -> Iterator[TrainingSet]:
+    """One fit per stack. A cell is a part of the rows and, within it, a stratified inner fold."""
+    draws, parts, problems = {}, {}, []
+    for number, plan in enumerate(plans):
+        cell = f"_cell{number}"
+        parts[cell] = F.col(plan.part) if plan.part else F.lit(0)
+        draws[cell] = Draw(parts[cell] * 2 + F.col(plan.label), f"inner {plan.seed}")
+        fits = tuple(
+            frozenset(part * INNER_FOLDS + fold for part in taught_by for fold in range(INNER_FOLDS))
+            for taught_by in plan.trainings.values()
+        )
+        problems.append(Problem(tuple(plan.features), plan.label, plan.seed, cell, fits))
     # Turning the folds by the part keeps the odd rows of all parts from landing in the same fold.
-    return rows.withColumns(
-        {
-            name: F.col(plan.part) * INNER_FOLDS + (fold + F.col(plan.part)) % INNER_FOLDS
-            for plan, (name, fold) in zip(plans, folds.items())
-        }
-    )
+    cells = {
+        cell: parts[cell] * INNER_FOLDS + (fold + parts[cell]) % INNER_FOLDS
+        for cell, fold in fold_columns(rows, key, draws, INNER_FOLDS).items()
+    }
+    with training_set(materialize(rows.withColumns(cells), "cells"), key, problems) as training:
+        training.require_rows(INNER_FOLDS)
+        yield training
 
 
-def _nested_problem(plan: StackPlan, cell: str) -> Problem:
+def _with_inner_fits(problem: Problem) -> Problem:
     fits = tuple(
-        frozenset(p * INNER_FOLDS + fold for p in parts for fold in range(INNER_FOLDS) if fold != left)
-        for parts in plan.trainings.values()
-        for left in range(_FITS_PER_STACK)
+        frozenset(cell for cell in cells if cell % INNER_FOLDS != left_out)
+        for cells in problem.fits
+        for left_out in range(_FITS_PER_STACK)
     )
-    return Problem(tuple(plan.features), plan.label, plan.seed, cell, fits)
+    return replace(problem, fits=fits)
 
 
 def _fit_meta_learners(
@@ -149,11 +167,11 @@ def _fit_meta_learners(
     problems = training.problems
 
     def append_scores(block: Block) -> np.ndarray:
-        scores = [
-            committees[block.problem, stack * _FITS_PER_STACK + block.cell % INNER_FOLDS].probabilities(block.x)
+        strangers = [
+            committees[block.problem, stack * _FITS_PER_STACK + block.cell % INNER_FOLDS]
             for stack in problems[block.problem].fits_with(block.cell)
         ]
-        return np.vstack([block.x, *scores])
+        return np.vstack([block.x, *(committee.probabilities(block.x) for committee in strangers)])
 
     def own_inputs(block: Block, place: int) -> np.ndarray:
         features = len(problems[block.problem].features)

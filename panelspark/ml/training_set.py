@@ -9,25 +9,31 @@ Only sums and models leave the executors, and the size of neither depends on the
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelspark.operators.columns import stack_records
 
 # Rows per block: enough to amortise a NumPy call, few enough to stay in the processor's cache.
-_BLOCK_ROWS = 4096
+_BLOCK_ROWS = 2048
+_TASK_ROWS = 1000 * _BLOCK_ROWS
 # No task combines more partial results for one key than this.
 _FAN_IN = 32
 # Partial results that may be larger than this are combined on the executors, not collected.
-_MAX_COLLECTED_BYTES = 8 * 2**20
-_BLOCKS = "problem bigint, part bigint, origin bigint, payload binary"
+_MAX_COLLECTED_BYTES = 32 * 2**20
+# Blocks and partial results alike travel as pickled arrays under a key and a task number.
+_BLOCKS = (
+    StructType().add("problem", "long").add("part", "long").add("origin", "long").add("payload", "binary")
+)
 
 # Names a result: the problem's number, then the number of one of its fits or cells.
 Key = tuple[int, int]
@@ -63,6 +69,17 @@ class Block(NamedTuple):
     tickets: np.ndarray
 
 
+class Sums(dict):
+    """A task's running sums by key; each starts as zeros when it is first used."""
+
+    def __init__(self, shapes: Mapping[Key, tuple[int, ...]], dtype: type):
+        super().__init__()
+        self.shapes, self.dtype = shapes, dtype
+
+    def __missing__(self, key: Key) -> np.ndarray:
+        return self.setdefault(key, np.zeros(self.shapes[key], self.dtype))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """The cached blocks of some problems; ``counts`` has each cell's rows of label 0 and 1."""
@@ -76,11 +93,15 @@ class TrainingSet:
     def fits(self) -> dict[Key, list[Key]]:
         """Every fit, with those of its cells that have rows."""
         return {
-            (number, fit): [(number, cell) for cell in sorted(cells) if (number, cell) in self.counts]
+            (number, fit): self.filled_cells(number, cells)
             for number, problem in enumerate(self.problems)
             for fit, cells in enumerate(problem.fits)
         }
 
+    def filled_cells(self, problem: int, cells: Iterable[int]) -> list[Key]:
+        """The keys of those of a problem's cells that have rows."""
+        return [(problem, cell) for cell in sorted(cells) if (problem, cell) in self.counts]
+
     def require_rows(self, minimum: int) -> None:
         """Fail unless every fit has at least this many rows of each label."""
         for (number, _), cells in self.fits().items():
@@ -93,17 +114,23 @@ class TrainingSet:
 
     def add_up(
         self,
-        measure: Callable[[Block], Iterable[tuple[Key, np.ndarray]]],
-        total_bytes: int,
+        add: Callable[[Block, Sums], None],
+        shapes: Mapping[Key, tuple[int, ...]],
+        dtype: type = float,
         finish: Callable[[Key, np.ndarray], object] = lambda key, total: total,
     ) -> dict[Key, object]:
-        """Sum by key what ``measure`` yields for each block, and return ``finish`` of each sum.
+        """One pass: ``add`` each block into arrays of the given shapes, and ``finish`` each total."""
 
-        ``total_bytes`` is the size of all the sums. It decides whether they are worth a shuffle.
-        """
-        partials = self.blocks.mapInArrow(lambda batches: _measure(batches, measure), _BLOCKS)
-        partials = partials.withColumn("origin", F.spark_partition_id().cast("long"))
+        def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = Sums(shapes, dtype)
+            for block in _unpack(batches):
+                add(block, sums)
+            task = TaskContext.get().partitionId()
+            yield _batch({(*key, task): total for key, total in sums.items()})
+
+        partials = self.blocks.mapInArrow(add_blocks, _BLOCKS)
         partials_per_key = math.ceil(self.tasks / len(self.problems))
+        total_bytes = sum(map(math.prod, shapes.values())) * np.dtype(dtype).itemsize
         if partials_per_key <= _FAN_IN and total_bytes * partials_per_key <= _MAX_COLLECTED_BYTES:
             totals = _sum_by_key(((r.problem, r.part), r.payload) for r in partials.collect())
             return {key: finish(key, total) for key, total in totals.items()}
@@ -149,15 +176,20 @@ def training_set(
     most_cells = max(len(problem.cells) for problem in problems)
     block_rows = sum(int(found.sum()) for found in counts.values())
     chunks = math.ceil(block_rows / len(problems) / most_cells / _BLOCK_ROWS) or 1
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    wanted_tasks = min(block_rows // _TASK_ROWS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(spark.sparkContext.defaultParallelism, wanted_tasks)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _pack(pa.Table.from_batches(batches), problems, chunks, tasks)
 
     columns = dict.fromkeys(c for p in problems for c in (*p.features, p.label, p.cell))
     packed = (
         rows.select(*columns, F.xxhash64(*key).alias("_ticket"))
         .withColumn("_chunk", F.pmod("_ticket", F.lit(chunks)))
-        .repartitionById(tasks, F.col("_chunk").cast("int"))
+        .repartition(tasks, "_chunk")
         .groupBy("_chunk")
-        .applyInArrow(lambda chunk: _pack(chunk, problems, chunks, tasks), _BLOCKS)
+        .applyInArrow(pack, _BLOCKS)
     )
     with _cached(packed.repartitionById(tasks, F.col("origin").cast("int"))) as blocks:
         yield TrainingSet(rows, problems, counts, blocks, tasks)
@@ -184,11 +216,12 @@ def _label_counts(rows: DataFrame, problems: Sequence[Problem]) -> dict[Key, np.
     return counts
 
 
-def _pack(chunk: pa.Table, problems: Sequence[Problem], chunks: int, tasks: int) -> pa.Table:
+def _pack(
+    chunk: pa.Table, problems: Sequence[Problem], chunks: int, tasks: int
+) -> Iterator[pa.RecordBatch]:
     """A chunk's blocks, each with the task to hold it: neighbours share a task and so its sums."""
     chunk = chunk.sort_by("_ticket")
     tickets, position = chunk["_ticket"].to_numpy(), chunk["_chunk"][0].as_py() / chunks
-    blocks = {}
     for number, problem in enumerate(problems):
         x = np.array([chunk[name].to_numpy() for name in problem.features], float)
         y, cells = chunk[problem.label].to_numpy() == 1, chunk[problem.cell].to_numpy()
@@ -196,16 +229,7 @@ def _pack(chunk: pa.Table, problems: Sequence[Problem], chunks: int, tasks: int)
             if (chosen := cells == cell).any():
                 progress = (number + (place + position) / len(problem.cells)) / len(problems)
                 arrays = (np.ascontiguousarray(x[:, chosen]), y[chosen], tickets[chosen])
-                blocks[number, cell, int(progress * tasks)] = arrays
-    return pa.table(_batch(blocks))
-
-
-def _measure(batches: Iterator[pa.RecordBatch], measure: Callable) -> Iterator[pa.RecordBatch]:
-    totals = {}
-    for block in _unpack(batches):
-        for key, amount in measure(block):
-            totals[key] = totals[key] + amount if key in totals else amount
-    yield _batch({(*key, 0): total for key, total in totals.items()})
+                yield _batch({(number, cell, int(progress * tasks)): arrays})
 
 
 def _sum_by_key(entries: Iterable[tuple[tuple, bytes]]) -> dict[tuple, np.ndarray]:
@@ -234,6 +258,8 @@ def _batch(entries: dict[tuple[int, int, int], object]) -> pa.RecordBatch:
 @contextmanager
 def _cached(df: DataFrame) -> Iterator[DataFrame]:
     try:
-        yield df.persist()
+        # Filled at once, so that learners running side by side do not each compute it.
+        df.persist().write.format("noop").mode("overwrite").save()
+        yield df
     finally:
         df.unpersist()

@@ -4,166 +4,165 @@ A row's target and weight are the real and imaginary part of one number, so that
 both. Forests and boosting differ only in what those two are.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 
-from panelspark.ml.training_set import Block, Key, TrainingSet
+from panelspark.ml.training_set import Block, Key, Sums, TrainingSet
 
 BINS = 32
 # Leaves are numbered in one byte.
 MAX_DEPTH = 8
 # The cut of a node that does not split: no bin lies above it.
 _NO_SPLIT = BINS
-_COMPARISONS_AT_ONCE = 2**20
-
-# For a block, yields the trees that learn from it: their key, its binned features, and its rows'
-# targets and weights for each of the trees.
-Evidence = Callable[[Block], Iterable[tuple[Key, np.ndarray, np.ndarray]]]
+_COMPARISONS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
 class Trees:
-    """Complete binary trees of equal depth over the same bin ``edges``, one per array row.
+    """Complete binary trees of equal depth, one per array row.
 
     Nodes are numbered level by level. A row goes right where its bin of ``features`` is above
     ``cuts``. Leaves have ``values`` and the training weight that reached them, their ``cover``.
     """
 
-    edges: np.ndarray
     features: np.ndarray
     cuts: np.ndarray
     values: np.ndarray
     cover: np.ndarray
 
     @classmethod
-    def empty(cls, edges: np.ndarray, count: int, depth: int = 0) -> Self:
-        """Trees that predict 0."""
-        nodes, leaves = (count, 2**depth - 1), np.zeros((count, 2**depth))
-        return cls(edges, np.zeros(nodes, np.int16), np.full(nodes, _NO_SPLIT, np.uint8), leaves, leaves)
+    def seedlings(cls, count: int) -> Self:
+        """Trees of a single leaf."""
+        leaves = np.zeros((count, 1))
+        return cls(np.zeros((count, 0), np.int16), np.zeros((count, 0), np.uint8), leaves, leaves)
+
+    @classmethod
+    def joined(cls, parts: Sequence[Self]) -> Self:
+        """The trees of all parts."""
+        return cls(*map(np.vstack, zip(*(vars(part).values() for part in parts))))
 
-    @property
-    def depth(self) -> int:
-        """The number of splits on the way to any leaf."""
-        return self.features.shape[1].bit_length()
+    def only(self, chosen: slice | np.ndarray | list[int]) -> Self:
+        """Some of the trees."""
+        return type(self)(*(array[chosen] for array in vars(self).values()))
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """Trees by rows: the leaf that is reached, as an index into the flattened ``values``.
+        """Trees by rows: the number of the leaf that is reached.
 
         All nodes are tested and the outcomes merged upwards, which is faster than following paths.
         """
         count, width = self.values.shape
         found = np.zeros((count, bins.shape[1]), np.uint8)
         step = max(1, _COMPARISONS_AT_ONCE // (width * bins.shape[1]))
-        for first in range(0, count if self.depth else 0, step):
+        for first in range(0, count if width > 1 else 0, step):
             some = slice(first, first + step)
             right = (bins[self.features[some]] > self.cuts[some, :, None]).view(np.uint8)
-            leaf = right[:, width // 2 - 1 :]
+            leaf = right[:, width // 2 - 1 :] + np.arange(0, width, 2, dtype=np.uint8)[:, None]
             while (nodes := leaf.shape[1] // 2) > 0:
-                low, high = leaf[:, 0::2], leaf[:, 1::2] + np.uint8(width // nodes // 2)
-                leaf = low + right[:, nodes - 1 : 2 * nodes - 1] * (high - low)
+                # Leaves to the right have the higher numbers.
+                leaf = np.maximum(leaf[:, 0::2], leaf[:, 1::2] * right[:, nodes - 1 : 2 * nodes - 1])
             found[some] = leaf[:, 0]
-        return found + np.arange(0, count * width, width)[:, None]
+        return found
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """Trees by rows: the value of the leaf that is reached."""
-        return self.values.take(self.leaves(bins))
+        starts = np.arange(0, self.values.size, self.values.shape[1])
+        return self.values.take(starts[:, None] + self.leaves(bins))
+
+
+class Evidence(NamedTuple):
+    """What a block teaches: the ``members`` among the trees of ``key`` that learn from it, and for
+    each of them the rows' targets and weights."""
+
+    key: Key
+    members: np.ndarray
+    amounts: np.ndarray
 
 
 def to_bins(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Features by rows: how many of the feature's edges lie below the value."""
-    return np.array([np.searchsorted(own, values) for own, values in zip(edges, x)], np.uint8)
+    above = x.astype(np.float32)[:, None] > edges[..., None]
+    return above.view(np.uint8).sum(axis=1, dtype=np.uint8)
 
 
 def cell_edges(training: TrainingSet) -> dict[Key, np.ndarray]:
     """Quantile bin edges per cell, so that no model is shaped by rows that it must not see.
 
-    Blocks are random samples of their cell, so the mean of their quantiles will do. Rounding keeps
-    the edges the same in whatever order they were added up.
+    Blocks are random samples of their cell, so the mean of their quantiles will do. Single
+    precision keeps the edges the same in whatever order they were added up.
     """
-    levels = np.linspace(0, 1, BINS)[:-1]
 
-    def measure(block: Block) -> Iterator[tuple[Key, np.ndarray]]:
-        places = (levels * len(block.y)).astype(int)
-        yield (block.problem, block.cell), np.sort(block.x, axis=1)[:, places] * len(block.y)
+    def add_quantiles(block: Block, sums: Sums) -> None:
+        places = np.arange(BINS - 1) * len(block.y) // (BINS - 1)
+        sums[block.problem, block.cell] += np.sort(block.x, axis=1)[:, places] * len(block.y)
 
-    width = max(len(problem.features) for problem in training.problems)
-    sums = training.add_up(measure, len(training.counts) * width * levels.nbytes)
-    return {key: (s / training.counts[key].sum()).astype(np.float32) for key, s in sums.items()}
+    shapes = {key: (len(training.problems[key[0]].features), BINS - 1) for key in training.counts}
+    totals = training.add_up(add_quantiles, shapes)
+    return {key: (t / training.counts[key].sum()).astype(np.float32) for key, t in totals.items()}
 
 
 def grow_level(
-    training: TrainingSet,
+    binned: TrainingSet,
     growing: Mapping[Key, Trees],
-    evidence: Evidence,
+    candidates: Mapping[Key, np.ndarray],
+    evidence: Callable[[Block], Evidence],
     penalty: float,
     min_cover: float,
-    candidates: Mapping[Key, np.ndarray] | None = None,
 ) -> dict[Key, Trees]:
     """Split every leaf of all the trees where that gains most, in one pass.
 
-    A leaf's value is its summed target over its summed weight plus ``penalty``, and no split leaves
-    less weight than ``min_cover`` on a side. ``candidates`` limits the features that each leaf may
-    split on, as an array of choices by trees by leaves.
+    ``candidates`` has the features to try, as choices by trees by leaves; the last axis has length
+    1 where a tree's leaves share them. A leaf's value is its summed target over its summed weight
+    plus ``penalty``, and no split leaves less weight than ``min_cover`` on a side.
     """
-    candidates = candidates or {}
-
-    def measure(block: Block) -> Iterator[tuple[Key, np.ndarray]]:
-        for key, bins, amounts in evidence(block):
-            yield key, _histogram(growing[key], bins, amounts, candidates.get(key))
-
-    def choose(key: Key, histogram: np.ndarray) -> tuple[np.ndarray, ...]:
-        return _best_splits(histogram, penalty, min_cover)
 
-    entries = sum(len(candidates.get(k, t.edges)) * t.values.size * BINS for k, t in growing.items())
-    splits = training.add_up(measure, entries * np.dtype(complex).itemsize, choose)
+    def add_histograms(block: Block, sums: Sums) -> None:
+        key, members, amounts = evidence(block)
+        trees, rows = growing[key], np.arange(len(block.y))
+        leaves = members[:, None] * trees.values.shape[1] + trees.only(members).leaves(block.x)
+        starts = leaves * BINS
+        for histogram, features in zip(sums[key], candidates[key].astype(int)):
+            if features.shape[1] == 1:
+                bins = block.x[features[members, 0]]
+            else:
+                bins = block.x.take((features * len(rows)).take(leaves) + rows)
+            np.add.at(histogram.ravel(), (starts + bins).ravel(), amounts.ravel())
+
+    def choose(key: Key, histograms: np.ndarray) -> tuple[np.ndarray, ...]:
+        choices, cuts, children = _best_splits(histograms, penalty, min_cover)
+        features = np.take_along_axis(candidates[key], choices[None], axis=0)[0]
+        return features, cuts.astype(np.uint8), _leaf_value(children, penalty), children.imag
+
+    shapes = {key: (len(candidates[key]), *t.values.shape, BINS) for key, t in growing.items()}
+    levels = binned.add_up(add_histograms, shapes, complex, choose)
     deeper = {}
-    for key, (choices, cuts, children) in splits.items():
-        trees = growing[key]
-        if key in candidates:
-            choices = np.take_along_axis(candidates[key], choices[None], axis=0)[0]
-        deeper[key] = Trees(
-            trees.edges,
-            np.hstack([trees.features, choices.astype(np.int16)]),
-            np.hstack([trees.cuts, cuts.astype(np.uint8)]),
-            _leaf_value(children, penalty),
-            children.imag,
-        )
+    for key, (features, cuts, values, cover) in levels.items():
+        old = growing[key]
+        deeper[key] = Trees(np.hstack([old.features, features]), np.hstack([old.cuts, cuts]), values, cover)
     return deeper
 
 
-def check_depth(depth: int) -> None:
-    """Fail for a depth that trees cannot have."""
-    if not 1 <= depth <= MAX_DEPTH:
-        raise ValueError(f"the depth of trees must be from 1 to {MAX_DEPTH}, not {depth}")
+def check_size(trees: int, depth: int) -> None:
+    """Fail for a number or depth of trees that cannot be grown."""
+    if trees < 1 or not 1 <= depth <= MAX_DEPTH:
+        raise ValueError(f"need at least 1 tree of depth 1 to {MAX_DEPTH}, not {trees} of {depth}")
 
 
-def _histogram(
-    trees: Trees, bins: np.ndarray, amounts: np.ndarray, candidates: np.ndarray | None
-) -> np.ndarray:
-    """The amounts summed by choice of feature, tree, leaf and bin."""
-    leaves = trees.leaves(bins)
-    if candidates is not None:
-        rows = np.arange(bins.shape[1])
-        bins = [bins.take((choice * len(rows)).take(leaves) + rows) for choice in candidates]
-    histogram = np.zeros((len(bins), trees.values.size * BINS), complex)
-    starts, amounts = leaves * BINS, amounts.ravel()
-    for sums, codes in zip(histogram, bins):
-        np.add.at(sums, (starts + codes).ravel(), amounts)
-    return histogram.reshape(len(bins), *trees.values.shape, BINS)
+def _best_splits(histograms: np.ndarray, penalty: float, min_cover: float) -> tuple[np.ndarray, ...]:
+    """By tree and leaf, the best choice of feature and cut; and the sums of the new leaves."""
 
+    def purity(sums: np.ndarray) -> np.ndarray:
+        return sums.real * _leaf_value(sums, penalty)
 
-def _best_splits(histogram: np.ndarray, penalty: float, min_cover: float) -> tuple[np.ndarray, ...]:
-    """By tree and leaf, the best choice of feature and cut; and the sums of the new leaves."""
-    count, width = histogram.shape[1:3]
-    left = np.moveaxis(histogram.cumsum(axis=3), 0, 2).reshape(count, width, -1)
+    count, width = histograms.shape[1:3]
+    left = np.moveaxis(histograms.cumsum(axis=3), 0, 2).reshape(count, width, -1)
     whole = left[..., -1:]
     right = whole - left
-    gain = sum(sign * side.real * _leaf_value(side, penalty) for sign, side in [(1, left), (1, right), (-1, whole)])
+    allowed = np.minimum(left.imag, right.imag) >= min_cover
     # Single precision makes gains that differ only by rounding equal, so the first of them wins.
-    gain = np.where(np.minimum(left.imag, right.imag) >= min_cover, gain, 0).astype(np.float32)
+    gain = np.where(allowed, purity(left) + purity(right) - purity(whole), 0).astype(np.float32)
     best = gain.argmax(axis=2, keepdims=True)
     useful = np.take_along_axis(gain, best, axis=2) > 1e-6
     goes_left = np.where(useful, np.take_along_axis(left, best, axis=2), whole)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.ml.learner import Learner, score_by_part
+from panelspark.ml.learner import Learners, score_by_part
 from panelspark.ml.stacking import (
     BASE_LEARNERS,
     StackPlan,
@@ -46,7 +46,7 @@ def held_out_scores(
     rows: DataFrame,
     key: Sequence[str],
     plans: Sequence[StackPlan],
-    learners: Mapping[str, Learner] = BASE_LEARNERS,
+    learners: Learners = BASE_LEARNERS,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Fit the stacks of plans that all score the same rows, and store what they score.
@@ -70,12 +70,18 @@ def held_out_scores(
     return materialize(scored.drop("scores"), "held_out_scores")
 
 
+def scores_by_learner(scores: DataFrame) -> DataFrame:
+    """Held-out scores with one row per ``learner``: the stack itself and each base learner."""
+    everyone = F.map_concat(F.create_map(F.lit("stack"), "proba"), "by_learner")
+    return scores.select("actual", F.explode(everyone).alias("learner", "proba"))
+
+
 def cross_validate(
     rows: DataFrame,
     key: Sequence[str],
     experiments: Mapping[str, Experiment],
     seeds: Sequence[int],
-    learners: Mapping[str, Learner] = BASE_LEARNERS,
+    learners: Learners = BASE_LEARNERS,
 ) -> DataFrame:
     """The metrics of a fresh stack for each ``experiment``, ``seed`` and stratified ``fold``.
 
@@ -103,7 +109,7 @@ def with_out_of_fold_scores(
     key: Sequence[str],
     features: Sequence[str],
     seed: int,
-    learners: Mapping[str, Learner] = BASE_LEARNERS,
+    learners: Learners = BASE_LEARNERS,
 ) -> DataFrame:
     """Add a stratified ``fold``, and ``p_<learner>`` from a model fitted on the other folds."""
     folded = rows.withColumns(fold_columns(rows, key, {"fold": Draw(F.col("label"), seed)}, FOLDS))

@@ -1,9 +1,22 @@
-"""Giving all cores something to do."""
+"""Keeping the work even across tasks."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Shuffle a scan only if it has fewer splits than there are cores; for work that is slow per row."""
+    """For work that is slow per row: shuffle a scan if it has fewer splits than there are cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
+def join_aggregate(
+    rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, many of which may share a key, to an aggregate over the same keys.
+
+    Spark broadcasts the aggregate if it is small. Otherwise it can split a hot key only if both
+    sides come straight from a shuffle, so the aggregate is made to give up its partitioning.
+    """
+    return rows.join(aggregate.hint("rebalance"), list(keys), how)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.dates import month_index, year_and_month
 from panelspark.functions.flags import flag
+from panelspark.operators.balance import join_aggregate
 from panelspark.operators.columns import ensure_flags, named
 
 
@@ -90,4 +91,5 @@ def flag_events(
     keys = [*entity, "year", "month"]
     flags = {name: F.max(flag(F.col("_lag") == lag)) for name, lag in lags.items()}
     moved = shift_months(events.select(*keys), list(lags.values()), "_lag")
-    return ensure_flags(rows.join(moved.groupBy(*keys).agg(*named(flags)), keys, "left"), list(lags))
+    exposed = moved.groupBy(*keys).agg(*named(flags))
+    return ensure_flags(join_aggregate(rows, exposed, keys, "left"), list(lags))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.operators.balance import join_aggregate
 from panelspark.operators.series import Series
 from panelspark.sources.workspace import materialize
 
@@ -19,7 +20,8 @@ def exact_median(df: DataFrame, by: Sequence[str], value: str, name: str) -> Dat
     totals = levels.groupBy(*by).agg(F.sum("_ties").alias("_total"))
     ranked = Series.of(levels, by, [value]).running_total(levels, "_rank", F.col("_ties"))
     middle = F.col("_total").between((F.col("_rank") - F.col("_ties")) * 2, F.col("_rank") * 2)
-    return ranked.join(totals, list(by)).filter(middle).groupBy(*by).agg(F.avg(value).alias(name))
+    central = join_aggregate(ranked, totals, by).filter(middle)
+    return central.groupBy(*by).agg(F.avg(value).alias(name))
 
 
 def correlation(first: Column, second: Column) -> Column:

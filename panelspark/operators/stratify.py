@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.functions.flags import flag
 from panelspark.operators.columns import stack_records
 
 # Strata are labels or the like. The cuts of all draws become part of the plan, hence this bound.
@@ -59,9 +60,10 @@ def _parts(
 
     def part(number: int) -> Column:
         stratum, ticket = tickets[number]["stratum"], tickets[number]["ticket"]
-        by_stratum = F.from_json(F.lit(json.dumps(cuts[number])), "map<string, array<bigint>>")
-        passed = F.filter(by_stratum[stratum.cast("string")], lambda cut: cut <= ticket)
-        return F.coalesce(F.array_size(passed), F.lit(0))
+        entries = json.dumps([{"stratum": s, "cuts": found} for s, found in cuts[number].items()])
+        table = F.from_json(F.lit(entries), "array<struct<stratum: int, cuts: array<bigint>>>")
+        own = F.map_from_entries(table)[stratum]
+        return sum(flag(F.get(own, place) <= ticket) for place in range(len(shares)))
 
     return {name: part(number) for number, name in enumerate(draws)}
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.dates import date_range, month_start, slash_date, valid_year
 from panelspark.functions.names import canonical_name
+from panelspark.operators.balance import join_aggregate
 from panelspark.operators.columns import union_all
 from panelspark.plans.ingest.storm_lists import checked_storm_lists
 from panelspark.plans.ingest.workbooks import checked_workbooks
@@ -95,7 +96,7 @@ def _file_report(source: str, files: DataFrame, checked: DataFrame) -> DataFrame
         .agg(F.min("file_id").alias("same_as"), F.count("*").alias("files"))
         .filter("files > 1")
     )
-    copies = digests.join(repeated, "digest").filter("file_id <> same_as")
+    copies = join_aggregate(digests, repeated, ["digest"]).filter("file_id <> same_as")
     findings = checked.select(
         "file_id",
         "status",

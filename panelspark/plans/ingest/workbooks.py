@@ -87,4 +87,4 @@ def weather_workbooks_to_monthly(
     folder = output_folder(spark, output_dir)
     readings = load_workbooks(read_table(spark, data_dir, "workbook_uploads"), "weather", folder)
     monthly = build_monthly_weather(readings, {"readings": F.count("*")})
-    return store_csv(monthly, f"{folder}/monthly_weather")
+    return store_csv(monthly, f"{folder}/monthly_weather.csv")

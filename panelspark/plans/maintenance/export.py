@@ -30,4 +30,4 @@ def sorted_csv_export(
     """
     panel = in_export_order(build_dose_panel(read_table(spark, data_dir, "dose_reports")))
     blanked = panel.replace("", None, subset=["province", "remark"])
-    return store_csv(blanked, f"{output_folder(spark, output_dir)}/sorted_dose_panel")
+    return store_csv(blanked, f"{output_folder(spark, output_dir)}/sorted_dose_panel.csv")

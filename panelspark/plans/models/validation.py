@@ -1,18 +1,20 @@
 """How well the stack does on rows, years and provinces that it has not seen."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelspark.ml.stacking import INNER_FOLDS, StackPlan, leave_one_out
+from panelspark.ml.learner import Learners
+from panelspark.ml.stacking import BASE_LEARNERS, INNER_FOLDS, StackPlan, leave_one_out
 from panelspark.ml.validation import (
     FOLDS,
     Experiment,
     cross_validate,
     held_out_scores,
     holdout_plan,
+    scores_by_learner,
     with_holdout,
 )
 from panelspark.operators.columns import present_columns
@@ -45,6 +47,21 @@ FEATURE_SETS = {"full_features": FULL_FEATURES, "weather_only": WEATHER_FEATURES
 _TEST_RESULTS = ("test_rows", "test_positives", *CONFUSION, *METRICS)
 
 
+def holdout_scores(
+    matrix: DataFrame, feature_sets: Iterable[Sequence[str]], learners: Learners
+) -> DataFrame:
+    """The test rows of the study's split, scored by one stack per feature set."""
+    plans = [holdout_plan(features, MODEL_SEED) for features in feature_sets]
+    return held_out_scores(with_holdout(matrix, PANEL_KEY, MODEL_SEED), PANEL_KEY, plans, learners)
+
+
+def validate(
+    matrix: DataFrame, experiments: Mapping[str, Experiment], learners: Learners
+) -> DataFrame:
+    """The fold metrics of the study's protocol: five seeds of five stratified folds."""
+    return cross_validate(matrix, PANEL_KEY, experiments, VALIDATION_SEEDS, learners)
+
+
 def feature_set_experiments(matrix: DataFrame) -> dict[str, Experiment]:
     """The full and the weather-only experiment, on those of their features that the matrix has."""
     experiments = {}
@@ -91,84 +108,101 @@ def compare_thresholds(folds: DataFrame) -> DataFrame:
     return average_metrics(folds.withColumns(described), list(described), repeat="seed")
 
 
-def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_evaluation(
+    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+) -> DataFrame:
     """Train the stack on a stratified 70% of the labelled rows, and measure it on the others."""
     matrix = read_matrix(spark, data_dir)
-    metrics = _holdout_metrics(_holdout_scores(matrix, [FULL_FEATURES]), "plan")
+    metrics = _holdout_metrics(holdout_scores(matrix, [FULL_FEATURES], learners), "plan")
     return metrics.select((matrix.count() - F.col("test_rows")).alias("train_rows"), *_TEST_RESULTS)
 
 
-def learner_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def learner_comparison(
+    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+) -> DataFrame:
     """Show on one hold-out split whether the stack beats each of its base learners."""
-    scores = _holdout_scores(read_matrix(spark, data_dir), [FULL_FEATURES])
-    everyone = F.map_concat(F.create_map(F.lit("stack"), "proba"), "by_learner")
-    return _holdout_metrics(scores.select("actual", F.explode(everyone).alias("learner", "proba")), "learner")
+    scores = holdout_scores(read_matrix(spark, data_dir), [FULL_FEATURES], learners)
+    return _holdout_metrics(scores_by_learner(scores), "learner")
 
 
-def cyclone_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+def cyclone_feature_gain(
+    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+) -> DataFrame:
     """Show on one hold-out split whether cyclone exposure and its lags improve the stack."""
     sets = {"full": FULL_FEATURES, "with_cyclones": (*FULL_FEATURES, *CYCLONE_FEATURES)}
-    scores = _holdout_scores(read_matrix(spark, data_dir, sets["with_cyclones"]), list(sets.values()))
-    return _holdout_metrics(scores, "plan").select(
+    matrix = read_matrix(spark, data_dir, sets["with_cyclones"])
+    return _holdout_metrics(holdout_scores(matrix, sets.values(), learners), "plan").select(
         F.lit(list(sets))[F.col("plan")].alias("feature_set"),
         F.lit([len(features) for features in sets.values()])[F.col("plan")].alias("features"),
         *_TEST_RESULTS,
     )
 
 
-def repeated_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_cv(
+    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+) -> DataFrame:
     """Cross-validate the stack with five seeds and five stratified folds, fold by fold."""
     experiments = {"full_features": Experiment(FULL_FEATURES)}
-    folds = cross_validate(read_matrix(spark, data_dir), PANEL_KEY, experiments, VALIDATION_SEEDS)
+    folds = validate(read_matrix(spark, data_dir), experiments, learners)
     total_rows = F.sum("test_rows").over(Window.partitionBy("seed")).alias("total_rows")
     return folds.select("seed", "fold", total_rows, "test_rows", *CONFUSION, *METRICS)
 
 
-def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_set_comparison(
+    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+) -> DataFrame:
     """Compare the cross-validated stack on all features with the stack on weather alone."""
     matrix = read_matrix(spark, data_dir)
-    experiments = feature_set_experiments(matrix)
-    return compare_feature_sets(cross_validate(matrix, PANEL_KEY, experiments, VALIDATION_SEEDS))
+    return compare_feature_sets(validate(matrix, feature_set_experiments(matrix), learners))
 
 
-def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sensitivity(
+    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+) -> DataFrame:
     """Show how the cross-validated metrics change when a drop means 5, 10, 15 or 20 percent."""
     matrix = matrix_with_thresholds(materialize(read_model_table(spark, data_dir), "feature_table"))
-    experiments = {LABEL: Experiment(FULL_FEATURES)} | threshold_experiments(matrix)
-    return compare_thresholds(cross_validate(matrix, PANEL_KEY, experiments, VALIDATION_SEEDS))
+    main = Experiment(present_columns(matrix, FULL_FEATURES))
+    experiments = {LABEL: main} | threshold_experiments(matrix)
+    return compare_thresholds(validate(matrix, experiments, learners))
 
 
-def forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_validation(
+    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+) -> DataFrame:
     """Test each year with a stack trained on earlier years only, where those have enough rows."""
     matrix = read_matrix(spark, data_dir)
-    years = matrix.groupBy("year").agg(F.count("*"), F.sum("label")).orderBy("year").collect()
-    train_rows, rows, positives = {}, 0, 0
-    for year, year_rows, year_positives in years:
-        if min(positives, rows - positives) >= INNER_FOLDS:
-            train_rows[year] = rows
-        rows, positives = rows + year_rows, positives + year_positives
-
-    trainings = {year: [row.year for row in years if row.year < year] for year in train_rows}
-    plan = StackPlan(FULL_FEATURES, "label", MODEL_SEED, "year", trainings)
-    metrics = classification_metrics(held_out_scores(matrix, PANEL_KEY, [plan]), ["part"])
-    earlier = sum((F.when(F.col("part") > year, count).otherwise(0) for year, count, _ in years), F.lit(0).cast("long"))
-    return metrics.select(F.col("part").alias("test_year"), earlier.alias("train_rows"), *_TEST_RESULTS)
+    years = matrix.groupBy("year").agg(F.count("*").alias("rows"), F.sum("label").alias("drops"))
+    years = sorted(years.collect())
+    trainings, train_rows = {}, F.lit(None).cast("long")
+    for place, (year, _, _) in enumerate(years):
+        earlier = years[:place]
+        rows, drops = sum(row.rows for row in earlier), sum(row.drops for row in earlier)
+        if min(drops, rows - drops) >= INNER_FOLDS:
+            trainings[year] = [row.year for row in earlier]
+            train_rows = F.when(F.col("part") == year, rows).otherwise(train_rows)
+
+    if trainings:
+        plan = StackPlan(FULL_FEATURES, "label", MODEL_SEED, "year", trainings)
+        scores = held_out_scores(matrix, PANEL_KEY, [plan], learners)
+    else:
+        scores = spark.createDataFrame([], "part int, actual int, proba double")
+    return classification_metrics(scores, ["part"]).select(
+        F.col("part").alias("test_year"), train_rows.alias("train_rows"), *_TEST_RESULTS
+    )
 
 
-def province_grouped_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def province_grouped_cv(
+    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+) -> DataFrame:
     """Measure the stack in each province with a model that has seen none of its rows."""
     matrix = read_matrix(spark, data_dir)
     provinces = materialize(matrix.select("province").distinct(), "provinces")
     folds = fold_columns(provinces, ["province"], {"fold": Draw(F.lit(0), MODEL_SEED)}, FOLDS)
     plan = StackPlan(FULL_FEATURES, "label", MODEL_SEED, "fold", leave_one_out(FOLDS))
-    scores = held_out_scores(matrix.withColumns(folds), PANEL_KEY, [plan], keep=["province", "fold"])
-    metrics = classification_metrics(scores, ["province", "fold"])
-    return metrics.select("province", "fold", "test_rows", "test_positives", *CONFUSION, "roc_auc")
-
-
-def _holdout_scores(matrix: DataFrame, feature_sets: Sequence[Sequence[str]]) -> DataFrame:
-    plans = [holdout_plan(features, MODEL_SEED) for features in feature_sets]
-    return held_out_scores(with_holdout(matrix, PANEL_KEY, MODEL_SEED), PANEL_KEY, plans)
+    group = ["province", "fold"]
+    scores = held_out_scores(matrix.withColumns(folds), PANEL_KEY, [plan], learners, keep=group)
+    metrics = classification_metrics(scores, group)
+    return metrics.select(*group, "test_rows", "test_positives", *CONFUSION, "roc_auc")
 
 
 def _holdout_metrics(scores: DataFrame, by: str) -> DataFrame:

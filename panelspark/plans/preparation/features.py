@@ -13,6 +13,7 @@ from panelspark.operators.series import Shift
 from panelspark.plans.preparation.merge import read_merged_panel
 from panelspark.plans.preparation.provinces import province_series
 from panelspark.sources.csv_files import store_csv
+from panelspark.sources.stages import finished_stage
 from panelspark.sources.workspace import output_folder
 from panelspark.study import (
     ALTERNATIVE_LABELS,
@@ -58,7 +59,13 @@ def with_drop_labels(
 
 
 def read_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table of the raw tables, with only the key, label, features and cyclone flags."""
+    """The feature table for models.
+
+    ``data_dir`` may be the output folder of a preparation run, whose stored table is then read.
+    From raw tables, it is built with only the key, the label, the features and the cyclone flags.
+    """
+    if (stored := finished_stage(spark, data_dir, "feature_table")) is not None:
+        return stored
     columns = [LABEL, *DOSE_FEATURES, *CYCLONE_FEATURES, *WEATHER_MEASURES]
     return build_feature_table(read_merged_panel(spark, data_dir, columns))
 
@@ -66,7 +73,7 @@ def read_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill and lag the weather of the merged panel, and store the modelling table as CSV."""
     features = build_feature_table(read_merged_panel(spark, data_dir))
-    return store_csv(features, f"{output_folder(spark, output_dir)}/feature_table")
+    return store_csv(features, f"{output_folder(spark, output_dir)}/feature_table.csv")
 
 
 def drop_labels(spark: SparkSession, data_dir: str) -> DataFrame:

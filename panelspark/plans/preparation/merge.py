@@ -152,8 +152,8 @@ def merged_panel(spark: SparkSession, data_dir: str, output_dir: str | None = No
         aliases,
     )
     merged = materialize(merged, "merged_panel")
-    write_csv(merged, f"{folder}/merged_panel")
-    _report_profile(merged, f"{folder}/merged_panel_profile")
+    write_csv(merged, f"{folder}/merged_panel.csv")
+    _report_profile(merged, f"{folder}/merged_panel_profile.csv")
     return merged
 
 

@@ -45,7 +45,7 @@ def pooled_monthly_weather(readings: DataFrame, aliases: Aliases) -> DataFrame:
 def monthly_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Roll the weekly readings up to province-months and store them as CSV."""
     monthly = build_monthly_weather(read_table(spark, data_dir, "weather_weeks"))
-    return store_csv(monthly, f"{output_folder(spark, output_dir)}/monthly_weather")
+    return store_csv(monthly, f"{output_folder(spark, output_dir)}/monthly_weather.csv")
 
 
 def _dated_readings(readings: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ class KeyedTable:
 
     An update writes only the changed rows, and counts once Spark has marked its folder with
     ``_SUCCESS``. A stop in mid-write therefore leaves the earlier table readable, and writing a
-    version again does nothing. A key may have several rows, which are replaced together. There is
-    one writer at a time. Folders older than the newest snapshot are no longer read.
+    version again does nothing. Keys are never null; a key may have several rows, which are replaced
+    together. There is one writer at a time. Folders older than the newest snapshot are no longer
+    read, and are left for the storage's retention rules.
     """
 
     def __init__(

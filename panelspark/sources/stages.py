@@ -22,6 +22,12 @@ def files_digest(table: DataFrame) -> str:
     return hashlib.sha256("\n".join(sorted(table.inputFiles())).encode()).hexdigest()
 
 
+def finished_stage(spark: SparkSession, output_dir: str, name: str) -> DataFrame | None:
+    """The table that an earlier run has stored for a stage, or None if it is not finished."""
+    path = f"{output_dir}/{name}"
+    return spark.read.parquet(path) if filesystem.exists(spark, f"{path}/{RECEIPT}") else None
+
+
 class StagedRun:
     """A chain of stages, each stored as the Parquet table ``<output_dir>/<name>``.
 

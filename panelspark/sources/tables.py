@@ -1,4 +1,5 @@
-"""The input tables. Each is ``<name>.parquet``, a file or a folder of files, in one data folder."""
+"""The input tables. Each is a file or a folder of files in one data folder: ``<name>.parquet``, or
+for batch jobs also ``<name>.csv``."""
 
 from collections.abc import Iterable
 
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.names import Aliases
 from panelspark.sources import filesystem
+from panelspark.sources.csv_files import read_foreign_csv
 
-# The schemas of the tables that can also be read as streams.
-STREAM_SCHEMAS = {
+# The declared schemas, for the sources that bring none: streams and CSV files.
+SCHEMAS = {
     "dose_reports": """
         report_id bigint, province string, district_id bigint, district string, year int,
         mes string, rota1 double, rota2 double, remark string, received_at timestamp""",
@@ -28,20 +30,29 @@ STREAM_SCHEMAS = {
         contributions array<struct<feature: string, amount: double>>, scored_at timestamp""",
 }
 
+# The usual variants of the two Maputo provinces, for a data folder without an alias table.
+DEFAULT_ALIASES = (
+    ("cidade de maputo", "maputo city"),
+    ("maputo cidade", "maputo city"),
+    ("maputo provincia", "maputo province"),
+)
 # The alias rules become part of the query plan, so there must not be arbitrarily many.
 MAX_ALIASES = 10_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with the columns that it really has, so that jobs can check them."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    path = _table_path(spark, data_dir, name)
+    if path.endswith(".csv"):
+        return read_foreign_csv(spark, path, SCHEMAS.get(name))
+    return spark.read.parquet(path)
 
 
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of its files, under its declared schema."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only if the path is a pattern.
@@ -50,14 +61,22 @@ def read_stream(
 
 def table_fingerprints(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, str]:
     """By path, a text that changes when files of the table are added, removed or replaced."""
-    paths = (f"{data_dir}/{name}.parquet" for name in names)
-    return {path: filesystem.fingerprint(spark, path) for path in paths}
+    paths = (_table_path(spark, data_dir, name) for name in names)
+    return {p: filesystem.fingerprint(spark, p) for p in paths if filesystem.exists(spark, p)}
 
 
 def read_aliases(spark: SparkSession, data_dir: str) -> Aliases:
     """The replacements that unify province names, in the order of their rule ids."""
+    if not filesystem.exists(spark, _table_path(spark, data_dir, "province_aliases")):
+        return DEFAULT_ALIASES
     rules = read_table(spark, data_dir, "province_aliases").filter(F.col("old_text") != "")
     found = rules.orderBy("rule_id").take(MAX_ALIASES + 1)
     if len(found) > MAX_ALIASES:
         raise ValueError(f"province_aliases has more than {MAX_ALIASES} rules")
     return [(rule.old_text, rule.new_text) for rule in found]
+
+
+def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
+    only_csv = filesystem.exists(spark, csv) and not filesystem.exists(spark, parquet)
+    return csv if only_csv else parquet

@@ -39,7 +39,8 @@ def stream_workbook_intake(
         checked = stored_workbooks(arrivals, "dose")
         quarantine(rejected_workbooks(checked), folder, f"arriving_workbooks/batch={batch}")
         accepted = checked.filter(F.col("status") == "ok").select(*version_schema.names)
-        rivals = current.read(before=batch).join(accepted, "file_name", "left_semi")
+        names = accepted.select("file_name").distinct()
+        rivals = current.read(before=batch).join(names, "file_name", "left_semi")
         newest = latest_per_key(rivals.unionByName(accepted), ["file_name"], _VERSION)
         winners = checked.join(newest, "upload_id", "left_semi")
         current.upsert(winners, version=batch)
