@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelspark.ml.learner import sigmoid
 from panelspark.ml.training_set import Key, TrainingSet, by_cell
 
-# Probabilities below this are reported as 0.
+# A probability, or a deviation relative to its mean, that is below this counts as 0.
 _NEGLIGIBLE = 1e-12
 
 
@@ -48,9 +48,10 @@ class GaussianBayes:
                 _pool([moments[*cell, label] for cell in cells if (*cell, label) in moments])
                 for label in (0, 1)
             ]
-            floor = self.smoothing * _pool(by_label)[2][own].max()
-            if floor == 0:
+            _, centre, spread = _pool(by_label)
+            if (np.sqrt(spread) <= _NEGLIGIBLE * np.abs(centre))[own].all():
                 raise ValueError("naive Bayes needs at least one feature that is not constant")
+            floor = self.smoothing * spread[own].max()
             rows, means, variances = map(np.array, zip(*by_label))
             models[key] = BayesModel(rows, means[:, own], variances[:, own] + floor)
         return models

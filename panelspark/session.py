@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share many stages, more than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs a later operator its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -22,6 +22,11 @@ SCHEMAS = {
         event_name string, period_of_occurring string, affected_areas string, gravity string,
         speed_wind_max_kmh int, diameter_max_km int, air_pressure_min_mbar int, month string,
         year int, landfall string""",
+    "dose_corrections": """
+        correction_id bigint, report_id bigint, withdrawn boolean, province string,
+        district_id bigint, district string, year int, mes string, rota1 double, rota2 double,
+        remark string, issued_at timestamp""",
+    "province_aliases": "rule_id bigint, old_text string, new_text string",
     "workbook_uploads": """
         upload_id bigint, kind string, file_name string, uploaded_at timestamp, content binary""",
     "score_log": """
@@ -73,7 +78,7 @@ def read_aliases(spark: SparkSession, data_dir: str) -> Aliases:
     found = rules.orderBy("rule_id").take(MAX_ALIASES + 1)
     if len(found) > MAX_ALIASES:
         raise ValueError(f"province_aliases has more than {MAX_ALIASES} rules")
-    return [(rule.old_text, rule.new_text) for rule in found]
+    return [(rule.old_text, rule.new_text or "") for rule in found]
 
 
 def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:

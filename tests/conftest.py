@@ -1,13 +1,15 @@
 """One local Spark session for all tests, and the sample tables."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from panelspark.operators.series import MIN_SLICED_ROWS_SETTING
+from panelspark.plans.preparation.run import study_preparation_run
 from panelspark.session import build_session
+from tests.builders import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.helpers")
 
@@ -24,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
             ),
+            "spark.sql.execution.arrow.pyspark.enabled": "true",
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -38,9 +41,43 @@ def sample_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The sample tables with a hot key and odd rows."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(sample_dir, folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def prepared_dir(
+    spark: SparkSession, sample_dir: str, tmp_path_factory: pytest.TempPathFactory
+) -> str:
+    """The output of a preparation run on the sample tables."""
+    folder = str(tmp_path_factory.mktemp("prepared"))
+    study_preparation_run(spark, sample_dir, folder)
+    return folder
+
+
+@pytest.fixture
+def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Changes session settings for one test."""
+    earlier = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture
-def sliced(spark: SparkSession) -> Iterator[None]:
+def sliced(settings: Callable[[dict[str, str]], None]) -> None:
     """Treat even small entities as too large for one task."""
-    spark.conf.set(MIN_SLICED_ROWS_SETTING, "1")
-    yield
-    spark.conf.unset(MIN_SLICED_ROWS_SETTING)
+    settings({MIN_SLICED_ROWS_SETTING: "1"})

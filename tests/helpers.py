@@ -7,9 +7,24 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from panelspark.definitions import sql_definitions
+from panelspark.ml.boosting import Boosting
+from panelspark.ml.forest import Forest
+from panelspark.ml.stacking import BASE_LEARNERS
+
+# Few passes, for tests of what is done with the learners rather than of the learners.
+QUICK_LEARNERS = {**BASE_LEARNERS, "forest": Forest(20, 3), "boosted": Boosting(2, 3, 1.0)}
+
+
+def frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of a few rows, which Spark can read without starting Python workers."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
 
 
 def run_sql(sql: str, data_dir: str | Path, **tables: pa.Table) -> pa.Table:
