@@ -1,12 +1,18 @@
 """Row lags, row numbers and running totals that stay exact when one entity is huge.
 
 A window partitioned by entity sends all of an entity's rows to one task. Here an entity that is
-larger than a task's fair share is cut into *slices*: consecutive ranges of its order. Windows run
-per slice, and the little that a slice must know about its neighbours is passed across the cuts:
-a few edge rows for lags, one subtotal for running totals. Where the cuts lie affects only the
-balance of the work, never the result. Without a large entity, plain windows are used.
+larger than a task's fair share is cut into *slices*, consecutive ranges of its order, at evenly
+spaced rows of a sample. Windows then run per slice:
+
+* For lags, the rows in a *margin* around each cut visit the neighbouring slice as guests. A margin
+  spans as many sampled rows as the longest lag, so it holds at least that many rows.
+* For running totals, each slice adds the subtotal of the slices before it.
+
+The sample affects only the balance of the work, never the result. Without a large entity, plain
+windows are used.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
@@ -14,15 +20,21 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.operators.columns import union_all
+from panelspark.functions.flags import flag
 
 # Session setting: entities with fewer rows than this are never sliced.
 MIN_SLICED_ROWS_SETTING = "spark.panelspark.series.minSlicedRows"
 _MIN_SLICED_ROWS = 50_000
-# Bounds everything that is collected or broadcast here, at any size of input.
-_MAX_SLICES = 32_768
+# Bounds the sample and all that is collected or broadcast here, at any size of input.
+_MAX_SLICES = 16_384
 _SLICES_PER_TASK = 4
-_SAMPLES_PER_SLICE = 16
+_MARGINS_PER_SLICE = 24
+# The marks enter the plan as JSON literals, which would otherwise drop microseconds.
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
 
 
 class Shift(NamedTuple):
@@ -37,12 +49,15 @@ class Shift(NamedTuple):
 class Series:
     """The rows of each ``entity`` in ascending ``order``, which must have no ties.
 
-    ``slice_number`` never decreases along the order; None stands for unsliced entities.
+    There are three ``marks`` for each cut: the start of its margin, the cut itself and the end of
+    its margin. They are held as the levels of a search tree, and there are none without slices.
     """
 
     entity: tuple[str, ...]
     order: tuple[str, ...]
-    slice_number: Column | None = None
+    reach: int = 4
+    marks: tuple[Column, ...] = ()
+    tiebreak: tuple[str, ...] = ()
 
     @classmethod
     def of(
@@ -51,11 +66,13 @@ class Series:
         entity: Sequence[str],
         order: Sequence[str],
         sizes: DataFrame | None = None,
+        reach: int = 4,
     ) -> Self:
-        """Measure the entities of ``df`` and slice those that are too large for one task.
+        """Measure the entities of ``df``, and slice those that are too large for one task.
 
         This runs Spark jobs on the key columns, so ``df`` should be cheap to read. ``sizes`` saves
         the counting pass where a table of the entities with their number of ``rows`` is at hand.
+        Shifts of up to ``reach`` rows then work on any table that has all the keys of ``df``.
         """
         if sizes is None:
             sizes = df.groupBy(*entity).agg(F.count("*").alias("rows"))
@@ -65,111 +82,98 @@ class Series:
         # Slicing a small entity costs more than it saves, but a whole table is always sliced.
         floor = int(conf.get(MIN_SLICED_ROWS_SETTING, str(_MIN_SLICED_ROWS))) if entity else 1
         limit = max(floor, (total or 0) // tasks)
-        series = cls(tuple(entity), tuple(order))
+        series = cls(tuple(entity), tuple(order), reach)
         if (largest or 0) <= limit:
             return series
         large = sizes.filter(F.col("rows") > limit)
-        return replace(series, slice_number=series._slice_by_sample(df, large, limit))
+        return replace(series, marks=series._sample_marks(df, large, limit))
 
     def then_by(self, *tiebreak: str) -> Self:
         """The same slices under a finer order."""
-        return replace(self, order=(*self.order, *tiebreak))
+        return replace(self, tiebreak=tiebreak)
+
+    def with_slices(self, df: DataFrame) -> DataFrame:
+        """Add each row's ``_zone``, the number of marks up to it, and its ``_slice``.
+
+        The search takes one projection per level, which keeps it within generated code.
+        """
+        zone, key = F.col("_zone"), F.col("_key")
+        rows = df.withColumns({"_zone": F.lit(0), "_key": F.struct(*self.entity, *self.order)})
+        for level in self.marks:
+            rows = rows.withColumn("_zone", zone * 2 + flag(F.get(level, zone) <= key))
+        return rows.withColumn("_slice", F.expr("(_zone + 1) div 3")).drop("_key")
 
     def shift(self, df: DataFrame, shifts: Mapping[str, Shift]) -> DataFrame:
         """Add one column per shift."""
-        partition = self.entity if self.slice_number is None else (*self.entity, "_slice")
-        window = Window.partitionBy(*partition).orderBy(*self.order)
+        offsets = [shift.offset for shift in shifts.values()]
+        if max(map(abs, offsets)) > self.reach:
+            raise ValueError(f"this series was made for shifts of at most {self.reach} rows")
+        partition = (*self.entity, "_host") if self.marks else self.entity
+        window = Window.partitionBy(*partition).orderBy(*self.order, *self.tiebreak)
         shifted = {name: F.lag(*shift).over(window) for name, shift in shifts.items()}
-        if self.slice_number is None:
+        if not self.marks:
             return df.withColumns(shifted)
 
-        rows = df.withColumn("_slice", self.slice_number)
-        needed = dict.fromkeys([*partition, *self.order, *(s.column for s in shifts.values())])
-        offsets = [0, *(shift.offset for shift in shifts.values())]
-        reaches = [reach for reach in (max(offsets), min(offsets)) if reach]
-        guests = [self._edge_copies(rows.select(*needed), reach) for reach in reaches]
+        own, side = F.col("_slice"), F.col("_zone") % 3
+        hosts = (
+            F.when((side == 1) & F.lit(max(offsets) > 0), F.array(own, own + 1))
+            .when((side == 2) & F.lit(min(offsets) < 0), F.array(own, own - 1))
+            .otherwise(F.array(own))
+        )
         return (
-            union_all([rows.withColumn("_guest", F.lit(False)), *guests])
+            self.with_slices(df)
+            .select("*", F.posexplode(hosts).alias("_guest", "_host"))
             .withColumns(shifted)
-            .filter(~F.col("_guest"))
-            .drop("_slice", "_guest")
+            .filter(F.col("_guest") == 0)
+            .drop("_zone", "_slice", "_guest", "_host")
         )
 
-    def running_total(
-        self, df: DataFrame, name: str, amount: Column, restart_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Add the sum of a non-null ``amount`` up to and including each row.
-
-        The sum starts anew whenever ``restart_by``, some leading columns of the order, changes.
-        """
-        group = (*self.entity, *restart_by)
-        partition = group if self.slice_number is None else (*group, "_slice")
-        ordered = Window.partitionBy(*partition).orderBy(*self.order[len(restart_by) :])
+    def running_total(self, df: DataFrame, name: str, amount: Column) -> DataFrame:
+        """Add the entity's sum of a non-null ``amount`` up to and including each row."""
+        partition = (*self.entity, "_slice") if self.marks else self.entity
+        ordered = Window.partitionBy(*partition).orderBy(*self.order, *self.tiebreak)
         so_far = F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
-        if self.slice_number is None:
+        if not self.marks:
             return df.withColumn(name, so_far)
 
-        rows = df.withColumn("_slice", self.slice_number)
-        slices = Window.partitionBy(*group).orderBy("_slice")
+        rows = self.with_slices(df)
+        slices = Window.partitionBy(*self.entity).orderBy("_slice")
         earlier = F.sum("_subtotal").over(slices.rowsBetween(Window.unboundedPreceding, -1))
-        # Only a group that crosses a cut carries a subtotal, so there is at most one row per cut.
+        # Only an entity that crosses a cut carries a subtotal, so there is at most one row per cut.
         carried = (
             rows.groupBy(*partition)
             .agg(F.sum(amount).alias("_subtotal"))
-            .select(*(F.col(c).alias(f"_of{c}") for c in partition), earlier.alias("_carried"))
+            .select(F.struct(*partition).alias("_carried_to"), earlier.alias("_carried"))
             .filter(F.col("_carried").isNotNull())
         )
-        same_slice = [F.col(c).eqNullSafe(F.col(f"_of{c}")) for c in partition]
         return (
             rows.withColumn(name, so_far)
-            .join(F.broadcast(carried), same_slice, "left")
+            .join(F.broadcast(carried), F.struct(*partition) == F.col("_carried_to"), "left")
             .withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
-            .drop("_slice", *carried.columns)
+            .drop("_zone", "_slice", *carried.columns)
         )
 
-    def number_rows(self, df: DataFrame, name: str, restart_by: Sequence[str] = ()) -> DataFrame:
-        """Add each row's number, counting from 1, as a bigint."""
-        return self.running_total(df, name, F.lit(1), restart_by)
+    def number_rows(self, df: DataFrame, name: str) -> DataFrame:
+        """Add each row's number within its entity, counting from 1, as a bigint."""
+        return self.running_total(df, name, F.lit(1))
 
-    def _slice_by_sample(self, df: DataFrame, large: DataFrame, limit: int) -> Column:
-        """Cut the large entities at evenly spaced rows of a sample of their keys."""
+    def _sample_marks(self, df: DataFrame, large: DataFrame, limit: int) -> tuple[Column, ...]:
+        """Pick the marks from a sorted sample of the large entities' keys."""
         keys = [*self.entity, *self.order]
-        fraction = min(1.0, _SLICES_PER_TASK * _SAMPLES_PER_SLICE / limit)
+        spacing = _MARGINS_PER_SLICE * self.reach
         entity = F.struct(F.lit(0), *self.entity)
         # Each large entity exceeds a task's share of all rows, so there are fewer than tasks.
         wanted = F.broadcast(large.select(entity.alias("_large")))
-        sample = df.select(*keys).sample(fraction, seed=0)
-        sampled_keys = F.sort_array(F.collect_list(F.struct(*keys)))
-        cuts = F.filter(sampled_keys, lambda _, place: (place + 1) % _SAMPLES_PER_SLICE == 0)
-        found = sample.join(wanted, entity == F.col("_large"), "left_semi").agg(cuts.alias("cuts"))
-        text, count = found.select(F.to_json("cuts"), F.size("cuts")).first()
-        fixed_cuts = F.from_json(F.lit(text), found.schema["cuts"].dataType)
-        return _cuts_passed(F.struct(*keys), fixed_cuts, count)
-
-    def _edge_copies(self, rows: DataFrame, reach: int) -> DataFrame:
-        """Copies of the rows that other slices see when they look ``reach`` rows back (or ahead).
-
-        The first window is a top-k, which Spark cuts down before the shuffle. The second sees only
-        those edge rows, and finds the slices that a row must visit even if some are very short.
-        """
-        inwards, onwards = (F.desc, F.asc) if reach > 0 else (F.asc, F.desc)
-        from_edge = Window.partitionBy(*self.entity, "_slice").orderBy(*map(inwards, self.order))
-        along = Window.partitionBy(*self.entity).orderBy(*map(onwards, self.order))
-        hosts = F.collect_set("_slice").over(along.rowsBetween(1, abs(reach)))
-        return (
-            rows.withColumn("_depth", F.row_number().over(from_edge))
-            .filter(F.col("_depth") <= abs(reach))
-            .withColumn("_hosts", F.array_remove(hosts, F.col("_slice")))
-            .withColumns({"_slice": F.explode("_hosts"), "_guest": F.lit(True)})
-            .drop("_depth", "_hosts")
+        sample = (
+            df.select(*keys)
+            .sample(min(1.0, _SLICES_PER_TASK * spacing / limit), seed=0)
+            .join(wanted, entity == F.col("_large"), "left_semi")
         )
-
-
-def _cuts_passed(key: Column, cuts: Column, count: int) -> Column:
-    """How many of ``count`` sorted cuts lie at or before the key, by binary search."""
-    steps = F.lit([2**power for power in range(count.bit_length(), -1, -1)])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+        places = [spacing - 1 - margins * self.reach for margins in (2, 1, 0)]
+        in_order = F.sort_array(F.collect_list(F.struct(*keys)))
+        picked = F.filter(in_order, lambda _, place: (place % spacing).isin(places))
+        found = sample.agg(picked.alias("marks"))
+        marks = json.loads(found.select(F.to_json("marks", _EXACT_JSON)).first()[0])
+        steps = [2**power for power in reversed(range(len(marks).bit_length()))]
+        levels = (F.lit(json.dumps(marks[step - 1 :: 2 * step])) for step in steps)
+        return tuple(F.from_json(level, found.schema[0].dataType, _EXACT_JSON) for level in levels)

@@ -1,6 +1,6 @@
 """The merged panel to the table that models learn from, and its alternative labels."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from panelspark.study import (
 )
 
 
-def build_feature_table(merged: DataFrame, lags: Sequence[int] = WEATHER_LAGS) -> DataFrame:
+def build_feature_table(merged: DataFrame) -> DataFrame:
     """Replace the same-month weather of a stored merged panel by its gap-filled lags.
 
     ``weather_data_missing`` records the gaps before they are filled. Filling looks at the next row
@@ -34,7 +34,7 @@ def build_feature_table(merged: DataFrame, lags: Sequence[int] = WEATHER_LAGS) -
     """
     require_columns(merged, [*PANEL_KEY, *WEATHER_MEASURES], "merged panel")
     flagged = merged.withColumn("weather_data_missing", any_missing(WEATHER_MEASURES))
-    lagged = imputed_lags(flagged, province_series(merged), WEATHER_MEASURES, lags)
+    lagged = imputed_lags(flagged, province_series(merged), WEATHER_MEASURES, WEATHER_LAGS)
     return lagged.drop(*WEATHER_MEASURES)
 
 

@@ -3,14 +3,14 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.flags import flag
 from panelspark.functions.names import Aliases
-from panelspark.operators.calendar import Period, complete_calendar
+from panelspark.operators.calendar import Period, by_month, complete_calendar
 from panelspark.operators.columns import arrange_columns, named, require_columns, union_all
-from panelspark.operators.series import Series, Shift
+from panelspark.operators.series import Series
 from panelspark.plans.preparation.cyclones import read_storms
 from panelspark.plans.preparation.doses import (
     DOSE_PANEL_VALUES,
@@ -44,7 +44,8 @@ def source_calendar(
 ) -> DataFrame:
     """Every canonical province of any source, by month, with each source's number of rows.
 
-    A province counts even if all its rows lie outside the period. Storms are canonical already.
+    ``merged_rows`` is the number of rows that merging gives the month. A province counts even if
+    all its rows lie outside the period. Storms are canonical already.
     """
     spelled = union_all(
         [
@@ -58,7 +59,13 @@ def source_calendar(
         .groupBy(*PROVINCE_MONTH)
         .agg(*(F.sum(name).alias(name) for name in _SOURCE_COUNTS))
     )
-    return complete_calendar(counts, ["province"], period).fillna(0, list(_SOURCE_COUNTS))
+    calendar = complete_calendar(counts, ["province"], period).fillna(0, list(_SOURCE_COUNTS))
+    return calendar.withColumns(
+        {
+            "merged_rows": F.greatest("dose_rows", F.lit(1)) * F.greatest("weather_rows", F.lit(1)),
+            "cyclone_exposure": flag(F.col("cyclone_rows") > 0),
+        }
+    )
 
 
 def merge_sources(
@@ -87,15 +94,18 @@ def merge_sources(
             context.filter("dose_rows = 0"),
         ]
     )
-    sizes = context.groupBy("province").agg(F.sum("dose_rows").alias("rows"))
-    series = Series.of(reports, ["province"], ["year", "month", *report_key], sizes)
-    series = series.then_by("weather_spelling")
-    lagged = series.shift(
-        rows, {f"cyclone_lag{lag}": Shift("cyclone_exposure", lag, 0) for lag in CYCLONE_LAGS}
-    )
-    merged = series.number_rows(lagged, "seq", restart_by=["year", "month"])
+    sizes = context.groupBy(*PROVINCE_MONTH).agg(F.sum("dose_rows").alias("rows"))
+    months = Series.of(reports, PROVINCE_MONTH, report_key, sizes).then_by("weather_spelling")
+    seq = F.col("seq")
+    lags = {
+        f"cyclone_lag{lag}": F.when(seq > lag, F.col("cyclone_exposure")).otherwise(
+            F.substring("exposure_before", (lag - seq + 1).cast("int"), 1).cast("int")
+        )
+        for lag in CYCLONE_LAGS
+    }
+    merged = months.number_rows(rows, "seq").withColumns(lags)
     return arrange_columns(
-        merged.drop("dose_rows", "weather_spelling"),
+        merged.drop("dose_rows", "weather_spelling", "exposure_before"),
         [*PANEL_KEY, *report_key, *DOSE_PANEL_VALUES, *WEATHER_VALUES, *CYCLONE_FEATURES],
     )
 
@@ -172,7 +182,6 @@ def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*PROVINCE_MONTH)
         .agg(F.count_distinct("district_id").alias("districts"))
     )
-    fan_out = F.greatest("dose_rows", F.lit(1)) * F.greatest("weather_rows", F.lit(1))
     calendar = read_calendar(spark, data_dir, aliases).join(districts, list(PROVINCE_MONTH), "left")
     return calendar.select(
         *PROVINCE_MONTH,
@@ -180,7 +189,7 @@ def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("districts", F.lit(0)).alias("districts"),
         "weather_rows",
         "cyclone_rows",
-        fan_out.alias("merged_rows"),
+        "merged_rows",
     )
 
 
@@ -189,7 +198,7 @@ def _month_context(
 ) -> DataFrame:
     """The calendar with its weather rows and exposure: all that reports are joined to."""
     calendar = source_calendar(doses, weather, storms, aliases, period).select(
-        *PROVINCE_MONTH, "dose_rows", flag(F.col("cyclone_rows") > 0).alias("cyclone_exposure")
+        *PROVINCE_MONTH, "dose_rows", "cyclone_exposure", _exposure_before().alias("exposure_before")
     )
     spelled = weather.filter(period.covers(F.col("year"))).select(
         *PROVINCE_MONTH, F.col("province").alias("weather_spelling"), *WEATHER_VALUES
@@ -198,6 +207,19 @@ def _month_context(
     return materialize(context, "month_context")
 
 
+def _exposure_before() -> Column:
+    """The exposure of the last few merged rows before a calendar month, as digits, nearest first.
+
+    A month's rows share their exposure, so row lags follow from the calendar and a row's ``seq``,
+    without a window over all the rows of a province.
+    """
+    reach, months = max(CYCLONE_LAGS), by_month("province")
+    rows = F.least("merged_rows", F.lit(reach)).cast("int")
+    digits = F.repeat(F.col("cyclone_exposure").cast("string"), rows)
+    earlier = (F.lag(digits, back, "0").over(months) for back in range(1, reach + 1))
+    return F.substring(F.concat(*earlier), 1, reach)
+
+
 def _report_profile(merged: DataFrame, path: str) -> None:
     profile = profile_panel(merged)
     write_csv(profile, path)

@@ -34,10 +34,6 @@ class KeyedTable:
         self.schema = schema.toNullable()
         self.compact_after = compact_after
 
-    def last_version(self) -> int:
-        """The number of the newest finished version; -1 for a table without any."""
-        return max(map(_version, self._current_folders(math.inf)), default=-1)
-
     def read(self, before: float = math.inf) -> DataFrame:
         """The table's rows, optionally as they were ``before`` a version."""
         folders = self._current_folders(before)

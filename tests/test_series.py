@@ -30,12 +30,12 @@ def rows(spark):
     return materialize(spark.createDataFrame(pa.table(columns)), "series")
 
 
-@pytest.fixture(params=["sampled cuts", "slices shorter than the lags"])
-def series(request, rows, sliced):
-    if request.param == "sampled cuts":
-        return Series.of(rows, ["entity"], ["period", "id"])
-    number = F.coalesce("period", F.lit(-1)) * 3000 + F.floor(F.col("id") / 20)
-    return Series(("entity",), ("period", "id"), number)
+@pytest.fixture(params=["4", "64"], ids=["sparse sample", "margins as short as the lags"])
+def series(request, rows, sliced, settings):
+    settings({"spark.sql.shuffle.partitions": request.param})
+    series = Series.of(rows, ["entity"], ["period", "id"])
+    assert series.marks
+    return series
 
 
 def test_shifts_cross_the_cuts(rows, series):
@@ -44,8 +44,8 @@ def test_shifts_cross_the_cuts(rows, series):
 
 
 def test_totals_and_numbers_carry_over_the_cuts(rows, series):
-    found = series.number_rows(series.running_total(rows, "sum", F.col("id")), "n", ["period"])
-    number = F.row_number().over(Window.partitionBy("entity", "period").orderBy("id"))
+    found = series.number_rows(series.running_total(rows, "sum", F.col("id")), "n")
+    number = F.row_number().over(plain())
     expected = rows.withColumns({"sum": F.sum("id").over(plain()), "n": number.cast("long")})
     assert_table(found, expected.toArrow())
 
@@ -53,20 +53,25 @@ def test_totals_and_numbers_carry_over_the_cuts(rows, series):
 @pytest.mark.usefixtures("sliced")
 def test_no_slice_exceeds_a_fair_share(rows):
     series = Series.of(rows, ["entity"], ["period", "id"])
-    sizes = rows.groupBy("entity", series.slice_number).count()
+    sizes = series.with_slices(rows).groupBy("entity", "_slice").count()
     assert sizes.agg(F.max("count")).first()[0] <= 3000 / 8
 
 
 def test_small_entities_get_plain_windows(rows):
-    assert Series.of(rows, ["entity"], ["period", "id"]).slice_number is None
+    assert not Series.of(rows, ["entity"], ["period", "id"]).marks
 
 
 def test_a_whole_table_is_numbered_in_slices(rows):
     whole = Series.of(rows, [], ["id"])
-    assert whole.slice_number is not None
+    assert whole.marks
     assert whole.number_rows(rows, "n").filter("n <> id + 1").isEmpty()
 
 
 def test_an_empty_table_stays_empty(rows):
     nothing = rows.limit(0)
     assert Series.of(nothing, ["entity"], ["id"]).shift(nothing, SHIFTS).isEmpty()
+
+
+def test_a_shift_beyond_the_margins_is_refused(rows):
+    with pytest.raises(ValueError, match="at most 2 rows"):
+        Series.of(rows, ["entity"], ["id"], reach=2).shift(rows, SHIFTS)

@@ -122,8 +122,8 @@ def test_distinct_estimates_are_close(spark, awkward_dir):
 
 
 @pytest.mark.slow
-def test_feature_quantiles_hold_their_places(spark, sample_dir, prepared_dir):
-    matrix = defined("feature_matrix", sample_dir).to_pandas()
+def test_feature_quantiles_hold_their_places(spark, prepared_dir):
+    matrix = JOBS["feature_matrix"](spark, prepared_dir).toPandas()
     found = JOBS["approx_feature_quantiles"](spark, prepared_dir).collect()
     assert len(found) == len(FULL_FEATURES) * matrix.year.nunique()
     for row in found:
