@@ -1,13 +1,13 @@
 """Every job by name. Each takes a session and an input folder, and returns a DataFrame."""
 
-from panelspark.plans.districts import effects, episodes, panel
+from panelspark.plans.districts import effects, episodes, panel, reporting
 from panelspark.plans.exposure import missingness, windows
 from panelspark.plans.ingest import audit, inbox, storm_lists, workbooks
 from panelspark.plans.maintenance import corrections, export
 from panelspark.plans.models import evaluation, final, forecast, learners, matrix, validation
 from panelspark.plans.preparation import cyclones, doses, features, merge, run, weather
 from panelspark.plans.scores import reports
-from panelspark.plans.weather import gaps
+from panelspark.plans.weather import gaps, quality
 from panelspark.streaming import aggregates, alerts, exposure, intake
 
 _JOBS = (
@@ -36,6 +36,8 @@ _JOBS = (
     gaps.imputed_weather,
     gaps.iterative_neighbour_fill,
     gaps.past_only_weather_features,
+    quality.weather_reading_faults,
+    quality.imputation_backtest,
     missingness.missingness_report,
     missingness.missingness_tables,
     missingness.missingness_bootstrap,
@@ -53,6 +55,8 @@ _JOBS = (
     effects.cyclone_fixed_effects,
     episodes.drop_recovery,
     episodes.reporting_gaps,
+    reporting.dose_outliers,
+    reporting.report_delays,
     final.stacked_model_fit,
     final.final_predictions,
     final.overlap_report,
@@ -83,6 +87,7 @@ _JOBS = (
     reports.cv_metric_comparison,
     reports.roc_curve_points,
     reports.approx_roc_auc,
+    reports.score_calibration,
     reports.scored_cyclone_overlap,
     reports.logged_attribution_summary,
     aggregates.stream_monthly_weather,

@@ -37,8 +37,10 @@ class GaussianBayes:
     def fit(self, training: TrainingSet) -> dict[Key, BayesModel]:
         """One model per fit."""
         names = list(dict.fromkeys(name for p in training.problems for name in p.features))
-        groups = by_cell(training.rows, training.problems, names).groupBy("problem", "cell", "target")
-        found = groups.agg(F.count("*"), F.array(*map(F.avg, names)), F.array(*map(F.var_pop, names)))
+        rows_by_cell = by_cell(training.rows, training.problems, names)
+        found = rows_by_cell.groupBy("problem", "cell", "target").agg(
+            F.count("*"), F.array(*map(F.avg, names)), F.array(*map(F.var_pop, names))
+        )
         moments = {tuple(row[:3]): row[3:] for row in found.collect()}
 
         models = {}

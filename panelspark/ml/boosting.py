@@ -52,9 +52,12 @@ class Boosting:
             for _ in range(self.trees):
                 grown = {key: Trees.seedlings(len(c.priors)) for key, c in cohorts.items()}
                 for _ in range(self.depth):
-                    grown = grow_level(binned, grown, candidates, evidence, self.penalty, self.min_cover)
+                    grown = grow_level(
+                        binned, grown, candidates, evidence, self.penalty, self.min_cover
+                    )
                 for key, trees in grown.items():
-                    cohorts[key].steps.append(replace(trees, values=trees.values * self.learning_rate))
+                    damped = replace(trees, values=trees.values * self.learning_rate)
+                    cohorts[key].steps.append(damped)
         return {(number, fit): cohorts[number, 0].model(fit) for number, fit in training.fits()}
 
 

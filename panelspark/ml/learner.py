@@ -61,7 +61,7 @@ def score_by_part(
     def apply(parts: pa.Array, rows: pa.Array) -> pa.Array:
         parts = parts.to_numpy()
         x = rows.flatten().to_numpy().reshape(len(parts), -1).T
-        results = [np.atleast_2d(scorers[value](x[:, parts == value])) for value in np.unique(parts)]
+        results = [np.atleast_2d(scorers[each](x[:, parts == each])) for each in np.unique(parts)]
         scores = np.hstack(results).T[np.argsort(np.argsort(parts, kind="stable"))]
         offsets = np.arange(0, scores.size + 1, scores.shape[1], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, scores.ravel())

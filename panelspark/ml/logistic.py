@@ -44,7 +44,8 @@ class Logistic:
         """One model per fit, on the problem's features and as many ``extra_inputs``."""
         problems = training.problems
         trials = {
-            key: np.zeros(len(problems[key[0]].features) + extra_inputs + 1) for key in training.fits()
+            (number, fit): np.zeros(len(problems[number].features) + extra_inputs + 1)
+            for number, fit in training.fits()
         }
         best = {key: LogisticModel(weights, np.inf) for key, weights in trials.items()}
 

@@ -86,9 +86,12 @@ def fit_committees(training: TrainingSet, learners: Learners) -> dict[Key, Commi
     training.require_rows(1)
     in_session = inheritable_thread_target(training.rows.sparkSession)
     with ThreadPoolExecutor(len(learners)) as pool:
-        jobs = {name: pool.submit(in_session(each.fit), training) for name, each in learners.items()}
+        jobs = {name: pool.submit(in_session(learners[name].fit), training) for name in learners}
     fitted = {name: job.result() for name, job in jobs.items()}
-    return {key: Committee({n: models[key] for n, models in fitted.items()}) for key in training.fits()}
+    return {
+        key: Committee({name: models[key] for name, models in fitted.items()})
+        for key in training.fits()
+    }
 
 
 def fit_stacks(
@@ -137,7 +140,7 @@ def _whole_training_set(
         parts[cell] = F.col(plan.part) if plan.part else F.lit(0)
         draws[cell] = Draw(parts[cell] * 2 + F.col(plan.label), f"inner {plan.seed}")
         fits = tuple(
-            frozenset(part * INNER_FOLDS + fold for part in taught_by for fold in range(INNER_FOLDS))
+            frozenset(part * INNER_FOLDS + n for part in taught_by for n in range(INNER_FOLDS))
             for taught_by in plan.trainings.values()
         )
         problems.append(Problem(tuple(plan.features), plan.label, plan.seed, cell, fits))
@@ -171,7 +174,8 @@ def _fit_meta_learners(
             committees[block.problem, stack * _FITS_PER_STACK + block.cell % INNER_FOLDS]
             for stack in problems[block.problem].fits_with(block.cell)
         ]
-        return np.vstack([block.x, *(committee.probabilities(block.x) for committee in strangers)])
+        scores = [committee.probabilities(block.x) for committee in strangers]
+        return np.vstack([block.x, *scores], dtype=np.float32)
 
     def own_inputs(block: Block, place: int) -> np.ndarray:
         features = len(problems[block.problem].features)

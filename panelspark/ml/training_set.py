@@ -8,35 +8,33 @@ Only sums and models leave the executors, and the size of neither depends on the
 """
 
 import math
-import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from panelspark.operators.array_sums import (
+    PARCELS,
+    Finish,
+    Key,
+    from_parcels,
+    sum_parcels,
+    to_parcel,
+)
 from panelspark.operators.columns import stack_records
+from panelspark.session import changed_settings
 
 # Rows per block: enough to amortise a NumPy call, few enough to stay in the processor's cache.
 _BLOCK_ROWS = 2048
 _TASK_ROWS = 1000 * _BLOCK_ROWS
-# No task combines more partial results for one key than this.
-_FAN_IN = 32
-# Partial results that may be larger than this are combined on the executors, not collected.
-_MAX_COLLECTED_BYTES = 32 * 2**20
-# Blocks and partial results alike travel as pickled arrays under a key and a task number.
-_BLOCKS = (
-    StructType().add("problem", "long").add("part", "long").add("origin", "long").add("payload", "binary")
-)
-
-# Names a result: the problem's number, then the number of one of its fits or cells.
-Key = tuple[int, int]
+# Blocks would fill Arrow batches to the default of 64 MB, several copies of which lie off-heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 @dataclass(frozen=True)
@@ -82,7 +80,10 @@ class Sums(dict):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The cached blocks of some problems; ``counts`` has each cell's rows of label 0 and 1."""
+    """The cached blocks of some problems; ``counts`` has each cell's rows of label 0 and 1.
+
+    Cells and fits are keyed by their problem's number and their own.
+    """
 
     rows: DataFrame
     problems: Sequence[Problem]
@@ -117,51 +118,37 @@ class TrainingSet:
         add: Callable[[Block, Sums], None],
         shapes: Mapping[Key, tuple[int, ...]],
         dtype: type = float,
-        finish: Callable[[Key, np.ndarray], object] = lambda key, total: total,
+        finish: Finish = lambda key, total: total,
     ) -> dict[Key, object]:
-        """One pass: ``add`` each block into arrays of the given shapes, and ``finish`` each total."""
+        """One pass: ``add`` each block into arrays of the given shapes; ``finish`` each total."""
 
         def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = Sums(shapes, dtype)
             for block in _unpack(batches):
                 add(block, sums)
             task = TaskContext.get().partitionId()
-            yield _batch({(*key, task): total for key, total in sums.items()})
-
-        partials = self.blocks.mapInArrow(add_blocks, _BLOCKS)
-        partials_per_key = math.ceil(self.tasks / len(self.problems))
-        total_bytes = sum(map(math.prod, shapes.values())) * np.dtype(dtype).itemsize
-        if partials_per_key <= _FAN_IN and total_bytes * partials_per_key <= _MAX_COLLECTED_BYTES:
-            totals = _sum_by_key(((r.problem, r.part), r.payload) for r in partials.collect())
-            return {key: finish(key, total) for key, total in totals.items()}
+            return (to_parcel((*key, task), total) for key, total in sums.items())
 
-        while partials_per_key > _FAN_IN:
-            partials = self._combine(partials.withColumn("origin", F.floor(F.col("origin") / _FAN_IN)))
-            partials_per_key = math.ceil(partials_per_key / _FAN_IN)
-        results = self._combine(partials.withColumn("origin", F.lit(0)), finish)
-        return {(row.problem, row.part): pickle.loads(row.payload) for row in results.collect()}
+        return sum_parcels(
+            self.blocks.mapInArrow(add_blocks, PARCELS),
+            self.tasks,
+            partials_per_key=math.ceil(self.tasks / len(self.problems)),
+            total_bytes=sum(map(math.prod, shapes.values())) * np.dtype(dtype).itemsize,
+            finish=finish,
+        )
 
     @contextmanager
-    def with_inputs(self, inputs: Callable[[Block], np.ndarray]) -> Iterator["TrainingSet"]:
+    def with_inputs(self, inputs: Callable[[Block], np.ndarray]) -> Iterator[Self]:
         """The same rows with ``inputs(block)`` as their ``x``, cached while they are in use."""
 
         def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _unpack(batches):
-                yield _batch({(block.problem, block.cell, 0): (inputs(block), block.y, block.tickets)})
+                arrays = (inputs(block), block.y, block.tickets)
+                yield to_parcel((block.problem, block.cell, 0), arrays)
 
-        with _cached(self.blocks.mapInArrow(convert, _BLOCKS)) as blocks:
+        with _cached(self.blocks.mapInArrow(convert, PARCELS)) as blocks:
             yield replace(self, blocks=blocks)
 
-    def _combine(self, partials: DataFrame, finish: Callable | None = None) -> DataFrame:
-        """Sum the partial results that have the same key and origin."""
-
-        def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = _sum_by_key(_entries(batches))
-            yield _batch({key: finish(key[:2], t) if finish else t for key, t in totals.items()})
-
-        grouped = partials.repartition(self.tasks, "problem", "part", "origin")
-        return grouped.mapInArrow(combine, _BLOCKS)
-
 
 @contextmanager
 def training_set(
@@ -169,16 +156,14 @@ def training_set(
 ) -> Iterator[TrainingSet]:
     """Cut stored rows with finite features and 0/1 labels into blocks, cached while in use.
 
-    Blocks follow from a hash of ``key`` alone. A lost one is rebuilt the same, and the order and
-    partitioning of the input do not matter.
+    Rows are hashed by ``key`` into chunks of bounded size, and each chunk is split by cell. So a
+    lost block is rebuilt the same, and the order and partitioning of the input do not matter.
     """
-    counts = _label_counts(rows, problems)
-    most_cells = max(len(problem.cells) for problem in problems)
+    spark, counts = rows.sparkSession, _label_counts(rows, problems)
     block_rows = sum(int(found.sum()) for found in counts.values())
-    chunks = math.ceil(block_rows / len(problems) / most_cells / _BLOCK_ROWS) or 1
-    spark = rows.sparkSession
-    wanted_tasks = min(block_rows // _TASK_ROWS, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tasks = max(spark.sparkContext.defaultParallelism, wanted_tasks)
+    chunks = block_rows // (max(len(counts), 1) * _BLOCK_ROWS) + 1
+    most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(spark.sparkContext.defaultParallelism, min(block_rows // _TASK_ROWS, most_tasks))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pack(pa.Table.from_batches(batches), problems, chunks, tasks)
@@ -189,9 +174,10 @@ def training_set(
         .withColumn("_chunk", F.pmod("_ticket", F.lit(chunks)))
         .repartition(tasks, "_chunk")
         .groupBy("_chunk")
-        .applyInArrow(pack, _BLOCKS)
+        .applyInArrow(pack, PARCELS)
     )
-    with _cached(packed.repartitionById(tasks, F.col("origin").cast("int"))) as blocks:
+    placed = packed.repartitionById(tasks, F.col("task").cast("int"))
+    with changed_settings(spark, _SMALL_BATCHES), _cached(placed) as blocks:
         yield TrainingSet(rows, problems, counts, blocks, tasks)
 
 
@@ -219,40 +205,21 @@ def _label_counts(rows: DataFrame, problems: Sequence[Problem]) -> dict[Key, np.
 def _pack(
     chunk: pa.Table, problems: Sequence[Problem], chunks: int, tasks: int
 ) -> Iterator[pa.RecordBatch]:
-    """A chunk's blocks, each with the task to hold it: neighbours share a task and so its sums."""
+    """A chunk's blocks. Tasks hold runs of blocks by problem and cell, and so need few sums."""
     chunk = chunk.sort_by("_ticket")
     tickets, position = chunk["_ticket"].to_numpy(), chunk["_chunk"][0].as_py() / chunks
     for number, problem in enumerate(problems):
         x = np.array([chunk[name].to_numpy() for name in problem.features], float)
         y, cells = chunk[problem.label].to_numpy() == 1, chunk[problem.cell].to_numpy()
         for place, cell in enumerate(problem.cells):
-            if (chosen := cells == cell).any():
+            if (chosen := np.flatnonzero(cells == cell)).size:
                 progress = (number + (place + position) / len(problem.cells)) / len(problems)
-                arrays = (np.ascontiguousarray(x[:, chosen]), y[chosen], tickets[chosen])
-                yield _batch({(number, cell, int(progress * tasks)): arrays})
-
-
-def _sum_by_key(entries: Iterable[tuple[tuple, bytes]]) -> dict[tuple, np.ndarray]:
-    totals = {}
-    for key, payload in entries:
-        totals[key] = totals.get(key, 0) + pickle.loads(payload)
-    return totals
+                arrays = (x.take(chosen, axis=1), y[chosen], tickets[chosen])
+                yield to_parcel((number, cell, int(progress * tasks)), arrays)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    return (Block(*key[:2], *pickle.loads(payload)) for key, payload in _entries(batches))
-
-
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bytes]]:
-    for batch in batches:
-        *keys, payloads = (column.to_pylist() for column in batch.columns)
-        yield from zip(zip(*keys), payloads)
-
-
-def _batch(entries: dict[tuple[int, int, int], object]) -> pa.RecordBatch:
-    keys = np.array(list(entries), np.int64).reshape(-1, 3)
-    payloads = pa.array([pickle.dumps(value, protocol=5) for value in entries.values()], pa.binary())
-    return pa.record_batch([*keys.T, payloads], names=["problem", "part", "origin", "payload"])
+    return (Block(problem, cell, *arrays) for (problem, cell, _), arrays in from_parcels(batches))
 
 
 @contextmanager

@@ -62,7 +62,8 @@ class Trees:
             leaf = right[:, width // 2 - 1 :] + np.arange(0, width, 2, dtype=np.uint8)[:, None]
             while (nodes := leaf.shape[1] // 2) > 0:
                 # Leaves to the right have the higher numbers.
-                leaf = np.maximum(leaf[:, 0::2], leaf[:, 1::2] * right[:, nodes - 1 : 2 * nodes - 1])
+                turns_right = right[:, nodes - 1 : 2 * nodes - 1]
+                leaf = np.maximum(leaf[:, 0::2], leaf[:, 1::2] * turns_right)
             found[some] = leaf[:, 0]
         return found
 
@@ -140,7 +141,8 @@ def grow_level(
     deeper = {}
     for key, (features, cuts, values, cover) in levels.items():
         old = growing[key]
-        deeper[key] = Trees(np.hstack([old.features, features]), np.hstack([old.cuts, cuts]), values, cover)
+        all_features, all_cuts = np.hstack([old.features, features]), np.hstack([old.cuts, cuts])
+        deeper[key] = Trees(all_features, all_cuts, values, cover)
     return deeper
 
 
@@ -150,7 +152,9 @@ def check_size(trees: int, depth: int) -> None:
         raise ValueError(f"need at least 1 tree of depth 1 to {MAX_DEPTH}, not {trees} of {depth}")
 
 
-def _best_splits(histograms: np.ndarray, penalty: float, min_cover: float) -> tuple[np.ndarray, ...]:
+def _best_splits(
+    histograms: np.ndarray, penalty: float, min_cover: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """By tree and leaf, the best choice of feature and cut; and the sums of the new leaves."""
 
     def purity(sums: np.ndarray) -> np.ndarray:

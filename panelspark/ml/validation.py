@@ -34,7 +34,8 @@ class Experiment(NamedTuple):
 
 def with_holdout(rows: DataFrame, key: Sequence[str], seed: int) -> DataFrame:
     """Add ``is_test``, which marks 30% of the rows of each ``label``."""
-    return rows.withColumn("is_test", holdout_column(rows, key, Draw(F.col("label"), seed), TEST_SHARE))
+    is_test = holdout_column(rows, key, Draw(F.col("label"), seed), TEST_SHARE)
+    return rows.withColumn("is_test", is_test)
 
 
 def holdout_plan(features: Sequence[str], seed: int) -> StackPlan:
@@ -51,14 +52,15 @@ def held_out_scores(
 ) -> DataFrame:
     """Fit the stacks of plans that all score the same rows, and store what they score.
 
-    There is one row per scored row and ``plan`` number, with its ``part``, its ``actual`` label, the
+    Each scored row appears once per ``plan`` number, with its ``part``, its ``actual`` label, the
     stack's ``proba``, and the base learners' probabilities as the map ``by_learner``.
     """
     entries = []
     for plan, stacks in zip(plans, fit_stacks(rows, key, plans, learners)):
         scorers = {part: stack.probabilities for part, stack in stacks.items()}
         scores = score_by_part(scorers, F.col(plan.part), plan.features).alias("scores")
-        entries.append(F.struct(F.col(plan.part).alias("part"), F.col(plan.label).alias("actual"), scores))
+        part, actual = F.col(plan.part).alias("part"), F.col(plan.label).alias("actual")
+        entries.append(F.struct(part, actual, scores))
     tested = spread(rows).filter(F.col(plans[0].part).isin(*plans[0].trainings))
     by_learner = F.map_from_arrays(F.lit(list(learners)), F.slice("scores", 2, len(learners)))
     scored = (
@@ -89,12 +91,14 @@ def cross_validate(
     """
     runs = [(name, seed) for name in experiments for seed in seeds]
     plans = [
-        StackPlan(*experiments[name], seed, f"_fold_{experiments[name].label}_{seed}", leave_one_out(FOLDS))
-        for name, seed in runs
+        StackPlan(features, label, seed, f"_fold_{label}_{seed}", leave_one_out(FOLDS))
+        for features, label in experiments.values()
+        for seed in seeds
     ]
     draws = {plan.part: Draw(F.col(plan.label), plan.seed) for plan in plans}
     folded = materialize(rows.withColumns(fold_columns(rows, key, draws, FOLDS)), "folds")
-    metrics = classification_metrics(held_out_scores(folded, key, plans, learners), ["plan", "part"])
+    scores = held_out_scores(folded, key, plans, learners)
+    metrics = classification_metrics(scores, ["plan", "part"])
     names, run_seeds = (F.lit(list(values))[F.col("plan")] for values in zip(*runs))
     return metrics.select(
         names.alias("experiment"),
@@ -114,7 +118,8 @@ def with_out_of_fold_scores(
     """Add a stratified ``fold``, and ``p_<learner>`` from a model fitted on the other folds."""
     folded = rows.withColumns(fold_columns(rows, key, {"fold": Draw(F.col("label"), seed)}, FOLDS))
     fits = tuple(map(frozenset, leave_one_out(FOLDS).values()))
-    with training_set(folded, key, [Problem(tuple(features), "label", seed, "fold", fits)]) as training:
+    problem = Problem(tuple(features), "label", seed, "fold", fits)
+    with training_set(folded, key, [problem]) as training:
         committees = fit_committees(training, learners)
     scorers = {fold: committee.probabilities for (_, fold), committee in committees.items()}
     scored = spread(folded).withColumn("_scores", score_by_part(scorers, F.col("fold"), features))

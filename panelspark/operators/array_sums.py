@@ -1,0 +1,78 @@
+"""Summing NumPy arrays by key across tasks, the DataFrame counterpart of a tree aggregate.
+
+Arrays travel whole in a binary column, which costs a copy instead of a shuffled row per element.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+
+# An array is named by two numbers.
+Key = tuple[int, int]
+# Its address adds a task: the one that it came from, or is meant for.
+Address = tuple[int, int, int]
+# Makes a result of a key's total, on the executors if the totals are large.
+Finish = Callable[[Key, np.ndarray], object]
+
+_ADDRESS = ("major", "minor", "task")
+PARCELS = StructType(
+    [*(StructField(name, LongType()) for name in _ADDRESS), StructField("payload", BinaryType())]
+)
+# No task combines more partial sums of one key than about this many.
+_FAN_IN = 32
+# Partial sums that may be larger than this are combined on the executors, not collected.
+_MAX_COLLECTED_BYTES = 32 * 2**20
+
+
+def to_parcel(address: Address, content: object) -> pa.RecordBatch:
+    """One row of the ``PARCELS`` schema; a batch of its own keeps Arrow's buffers small."""
+    values = [*map(int, address), pickle.dumps(content, protocol=5)]
+    return pa.record_batch([[value] for value in values], [*_ADDRESS, "payload"])
+
+
+def from_parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Address, object]]:
+    """The addresses and contents in rows of the ``PARCELS`` schema."""
+    for batch in batches:
+        *address, payloads = (column.to_pylist() for column in batch.columns)
+        yield from zip(zip(*address), map(pickle.loads, payloads))
+
+
+def sum_parcels(
+    partials: DataFrame, tasks: int, partials_per_key: int, total_bytes: int, finish: Finish
+) -> dict[Key, object]:
+    """Add up the partial sums that ``tasks`` tasks have made, and ``finish`` each total.
+
+    ``total_bytes`` is the size of all the totals. Few and small partial sums are simply collected;
+    others are combined in as many shuffles as it takes to keep every task's share small.
+    """
+    if partials_per_key <= _FAN_IN and total_bytes * partials_per_key <= _MAX_COLLECTED_BYTES:
+        totals = _add((row[:2], pickle.loads(row.payload)) for row in partials.collect())
+        return {key: finish(key, total) for key, total in totals.items()}
+
+    while partials_per_key > _FAN_IN:
+        neighbours = partials.withColumn("task", F.floor(F.col("task") / _FAN_IN))
+        partials = _combine(neighbours, tasks, lambda key, total: total)
+        partials_per_key = math.ceil(partials_per_key / _FAN_IN)
+    results = _combine(partials.withColumn("task", F.lit(0)), tasks, finish)
+    return {row[:2]: pickle.loads(row.payload) for row in results.collect()}
+
+
+def _combine(partials: DataFrame, tasks: int, finish: Finish) -> DataFrame:
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for address, total in _add(from_parcels(batches)).items():
+            yield to_parcel(address, finish(address[:2], total))
+
+    return partials.repartition(tasks, *_ADDRESS).mapInArrow(combine, PARCELS)
+
+
+def _add(arrays: Iterable[tuple[tuple, np.ndarray]]) -> dict[tuple, np.ndarray]:
+    totals = {}
+    for name, array in arrays:
+        totals[name] = totals[name] + array if name in totals else array
+    return totals

@@ -34,7 +34,9 @@ def fill_with_overall_mean(
     return df.withColumns({c: F.coalesce(c, F.lit(overall[c])) for c in columns})
 
 
-def impute_calendar(monthly: DataFrame, entity: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def impute_calendar(
+    monthly: DataFrame, entity: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
     """Fill the measures of a complete calendar, and name each value's origin in ``<m>_source``.
 
     The origins are ``observed``, ``neighbour``, the entity's name, ``global`` and ``none``.
@@ -75,7 +77,8 @@ def fill_from_nearest(monthly: DataFrame, entity: Sequence[str], value: str) ->
     )
 
     def last_seen(order: Column) -> Column:
-        return F.last(observation, ignorenulls=True).over(Window.partitionBy(*entity).orderBy(order))
+        so_far = Window.partitionBy(*entity).orderBy(order)
+        return F.last(observation, ignorenulls=True).over(so_far)
 
     sides = {"_before": last_seen(month_index().asc()), "_after": last_seen(month_index().desc())}
     gaps = {side: F.abs(F.col(f"{side}.at") - month_index()) for side in sides}

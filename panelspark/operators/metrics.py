@@ -118,7 +118,8 @@ def cutoff_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 def average_metrics(folds: DataFrame, by: Sequence[str], repeat: str, places: int = 3) -> DataFrame:
     """Unweighted means of ``METRICS`` over folds, then over repeats, rounded half to even."""
     repeats = folds.groupBy(*by, repeat).agg(*(F.avg(name).alias(name) for name in METRICS))
-    return repeats.groupBy(*by).agg(*(F.bround(F.avg(name), places).alias(name) for name in METRICS))
+    means = {name: F.bround(F.avg(name), places) for name in METRICS}
+    return repeats.groupBy(*by).agg(*named(means))
 
 
 def side_by_side(averages: DataFrame, run: str, columns: Mapping[str, str]) -> DataFrame:

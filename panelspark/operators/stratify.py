@@ -14,9 +14,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.flags import flag
-from panelspark.operators.columns import stack_records
-
 # Strata are labels or the like. The cuts of all draws become part of the plan, hence this bound.
 MAX_CUTS = 100_000
 
@@ -48,22 +45,21 @@ def _parts(
     df: DataFrame, key: Sequence[str], draws: Mapping[Hashable, Draw], shares: Sequence[Fraction]
 ) -> dict[Hashable, Column]:
     """Per draw, how many of the cumulative ``shares`` of its stratum lie before a row."""
-    tickets = [
-        {
-            "draw": F.lit(number),
-            "stratum": draw.stratum.cast("int"),
-            "ticket": F.xxhash64(F.lit(str(draw.seed)), *key),
-        }
-        for number, draw in enumerate(draws.values())
-    ]
-    cuts = _find_cuts(stack_records(df, tickets), shares, df.count())
+    strata = [draw.stratum.cast("int") for draw in draws.values()]
+    seeds = [F.lit(str(draw.seed)) for draw in draws.values()]
+    entries = df.select(*key, F.posexplode(F.array(*strata)).alias("draw", "stratum"))
+    ticket = F.xxhash64(F.array(*seeds)[F.col("draw")], *key).alias("ticket")
+    cuts = _find_cuts(entries.select("draw", "stratum", ticket), shares, df.count())
 
     def part(number: int) -> Column:
-        stratum, ticket = tickets[number]["stratum"], tickets[number]["ticket"]
-        entries = json.dumps([{"stratum": s, "cuts": found} for s, found in cuts[number].items()])
-        table = F.from_json(F.lit(entries), "array<struct<stratum: int, cuts: array<bigint>>>")
-        own = F.map_from_entries(table)[stratum]
-        return sum(flag(F.get(own, place) <= ticket) for place in range(len(shares)))
+        # Higher-order functions keep the generated code small, however many draws there are.
+        by_stratum = F.from_json(F.lit(json.dumps(cuts[number])), "map<string, array<bigint>>")
+        own = by_stratum[strata[number].cast("string")]
+        passed = F.transform(
+            F.array(F.xxhash64(seeds[number], *key)),
+            lambda ticket: F.array_size(F.filter(own, lambda cut: cut <= ticket)),
+        )
+        return F.coalesce(passed[0], F.lit(0))
 
     return {name: part(number) for number, name in enumerate(draws)}
 

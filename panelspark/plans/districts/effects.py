@@ -30,7 +30,8 @@ _EXPOSURE_LAGS = dict(zip(CYCLONE_FEATURES, (0, *CYCLONE_LAGS)))
 def drop_cyclone_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether district drops go together with cyclones up to four months earlier."""
     panel, storms = read_panel_and_storms(spark, data_dir)
-    rows = flag_events(panel.filter("rate_change IS NOT NULL"), storms, ["province"], _EXPOSURE_LAGS)
+    known = panel.filter("rate_change IS NOT NULL")
+    rows = flag_events(known, storms, ["province"], _EXPOSURE_LAGS)
     contrasts = [
         Contrast({"lag_months": lag}, F.col("drop_flag") == 1, F.col(name) == 1)
         for name, lag in _EXPOSURE_LAGS.items()

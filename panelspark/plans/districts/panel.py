@@ -52,11 +52,12 @@ def latest_reports(reports: DataFrame, aliases: Aliases) -> DataFrame:
 def with_completion(calendar: DataFrame, entity: str) -> DataFrame:
     """Add the completion rate, the ``rate_before``, its change and the drop flag to a calendar."""
     months = by_month(entity)
+    change = positive_ratio(F.col("completion_rate"), F.col("rate_before")) - 1
     return (
         calendar.withColumn("rota1_lag2", F.lag("rota1", DOSE_INTERVAL).over(months))
         .withColumn("completion_rate", positive_ratio(F.col("rota2"), F.col("rota1_lag2")))
         .withColumn("rate_before", F.lag("completion_rate").over(months))
-        .withColumn("rate_change", positive_ratio(F.col("completion_rate"), F.col("rate_before")) - 1)
+        .withColumn("rate_change", change)
         .withColumn("drop_flag", drop_flag(F.col("rate_change"), DROP_PCT))
     )
 
@@ -75,7 +76,8 @@ def build_district_panel(latest: DataFrame) -> DataFrame:
 
 def read_district_panel(spark: SparkSession, data_dir: str, aliases: Aliases) -> DataFrame:
     """The district panel of the raw dose reports."""
-    return build_district_panel(latest_reports(read_table(spark, data_dir, "dose_reports"), aliases))
+    reports = read_table(spark, data_dir, "dose_reports")
+    return build_district_panel(latest_reports(reports, aliases))
 
 
 def read_panel_and_storms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -178,7 +180,8 @@ def approx_reporting_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = {"districts": "district_id", "provinces": "province"}
     sketches = {name: F.theta_sketch_agg(c, _SKETCH_SIZE_LOG2) for name, c in counted.items()}
     estimates = {
-        name: F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_SIZE_LOG2)) for name in counted
+        name: F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_SIZE_LOG2))
+        for name in counted
     }
     return (
         reports.groupBy("year", "month")

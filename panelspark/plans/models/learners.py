@@ -59,7 +59,8 @@ def boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every labelled row each base learner's probability from a model that never saw it."""
     matrix = read_matrix(spark, data_dir)
-    return with_out_of_fold_scores(matrix, PANEL_KEY, FULL_FEATURES, MODEL_SEED).drop(*FULL_FEATURES)
+    scored = with_out_of_fold_scores(matrix, PANEL_KEY, FULL_FEATURES, MODEL_SEED)
+    return scored.drop(*FULL_FEATURES)
 
 
 def _fit(learner: str, rows: DataFrame) -> Model:

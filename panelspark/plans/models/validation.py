@@ -78,7 +78,7 @@ def compare_feature_sets(folds: DataFrame) -> DataFrame:
 
 
 def matrix_with_thresholds(table: DataFrame) -> DataFrame:
-    """The stored feature matrix of a stored table, with the alternative labels if it can give them."""
+    """The feature matrix of a stored table, with the alternative labels if it can give them."""
     if "completion_rate" in table.columns:
         table = with_drop_labels(table)
     labels = present_columns(table, ALTERNATIVE_LABELS)
@@ -91,7 +91,8 @@ def threshold_experiments(matrix: DataFrame) -> dict[str, Experiment]:
         if label not in matrix.columns:
             logger.warning("skipping the target %s, which the input cannot give", label)
     features = present_columns(matrix, FULL_FEATURES)
-    return {label: Experiment(features, label) for label in present_columns(matrix, ALTERNATIVE_LABELS)}
+    labels = present_columns(matrix, ALTERNATIVE_LABELS)
+    return {label: Experiment(features, label) for label in labels}
 
 
 def compare_thresholds(folds: DataFrame) -> DataFrame:

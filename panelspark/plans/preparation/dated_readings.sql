@@ -11,7 +11,7 @@ WITH valid AS (
     FROM valid
 )
 SELECT regexp_replace(lower(province), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS province,
-    year(monday)::INT AS year, month(monday)::INT AS month, received_at,
+    year(monday)::INT AS year, month(monday)::INT AS month, monday, received_at, tmin, tmax,
     CASE WHEN isfinite(tp) THEN tp END AS rain,
     CASE WHEN isfinite(tmin) AND isfinite(tmax) THEN (tmin + tmax) / 2 END AS temperature,
     CASE WHEN isfinite(rh) THEN rh END AS humidity

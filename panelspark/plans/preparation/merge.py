@@ -150,7 +150,7 @@ def read_merged_panel(
 
 
 def merged_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Join doses, weather and cyclones onto the calendar; store the panel and its profile as CSV."""
+    """Join doses, weather and cyclones onto the calendar, and store that and its profile as CSV."""
     folder = output_folder(spark, output_dir)
     aliases = read_aliases(spark, data_dir)
     doses = build_dose_panel(read_table(spark, data_dir, "dose_reports"))
@@ -198,7 +198,10 @@ def _month_context(
 ) -> DataFrame:
     """The calendar with its weather rows and exposure: all that reports are joined to."""
     calendar = source_calendar(doses, weather, storms, aliases, period).select(
-        *PROVINCE_MONTH, "dose_rows", "cyclone_exposure", _exposure_before().alias("exposure_before")
+        *PROVINCE_MONTH,
+        "dose_rows",
+        "cyclone_exposure",
+        _exposure_before().alias("exposure_before"),
     )
     spelled = weather.filter(period.covers(F.col("year"))).select(
         *PROVINCE_MONTH, F.col("province").alias("weather_spelling"), *WEATHER_VALUES
@@ -225,7 +228,7 @@ def _report_profile(merged: DataFrame, path: str) -> None:
     write_csv(profile, path)
     total = profile.filter(F.col("province") == "").first()
     logger.info(
-        "merged panel: %d provinces (listed in %s), %d rows, %d exposed, %d exposed one row earlier",
+        "merged %d provinces (listed in %s): %d rows, %d exposed, %d exposed one row earlier",
         total.provinces,
         path,
         total.row_count,

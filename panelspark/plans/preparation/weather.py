@@ -13,7 +13,7 @@ from panelspark.operators.columns import named, require_columns
 from panelspark.plans.preparation.provinces import with_canonical_province
 from panelspark.sources.csv_files import store_csv
 from panelspark.sources.quarantine import placement_fault
-from panelspark.sources.tables import read_table
+from panelspark.sources.tables import read_aliases, read_table
 from panelspark.sources.workspace import output_folder
 from panelspark.study import PROVINCE_MONTH, WEATHER_MEASURES
 
@@ -25,6 +25,17 @@ def reading_fault(province: Column) -> Column:
     return placement_fault(F.col("year"), valid_week(F.col("week")), province)
 
 
+def dated_readings(readings: DataFrame) -> DataFrame:
+    """The readings with a province and a valid week, in the month of the week's ``monday``."""
+    require_columns(readings, READING_COLUMNS, "weather readings")
+    year, week = F.col("year"), F.col("week")
+    return (
+        readings.filter(F.col("province").isNotNull() & valid_year(year) & valid_week(week))
+        .withColumn("monday", week_monday(year.cast("int"), week.cast("int")))
+        .withColumns({"year": F.year("monday"), "month": F.month("monday")})
+    )
+
+
 def build_monthly_weather(
     readings: DataFrame, extra: Mapping[str, Column] | None = None
 ) -> DataFrame:
@@ -33,13 +44,19 @@ def build_monthly_weather(
     Provinces are only lower-cased and stripped. A week counts wholly towards the month of its
     Monday. ``extra`` adds further aggregates of the readings. Works on streams as well.
     """
-    dated = _dated_readings(readings)
+    dated = dated_readings(readings)
     return _roll_up(dated.withColumn("province", lower_strip(F.col("province"))), extra or {})
 
 
 def pooled_monthly_weather(readings: DataFrame, aliases: Aliases) -> DataFrame:
     """Monthly weather per canonical province, so that all spellings of a name are pooled."""
-    return _roll_up(with_canonical_province(_dated_readings(readings), aliases), {})
+    return _roll_up(with_canonical_province(dated_readings(readings), aliases), {})
+
+
+def read_pooled_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pooled monthly weather of the raw readings."""
+    readings = read_table(spark, data_dir, "weather_weeks")
+    return pooled_monthly_weather(readings, read_aliases(spark, data_dir))
 
 
 def monthly_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,16 +65,6 @@ def monthly_weather(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store_csv(monthly, f"{output_folder(spark, output_dir)}/monthly_weather.csv")
 
 
-def _dated_readings(readings: DataFrame) -> DataFrame:
-    require_columns(readings, READING_COLUMNS, "weather readings")
-    year, week = F.col("year"), F.col("week")
-    return (
-        readings.filter(F.col("province").isNotNull() & valid_year(year) & valid_week(week))
-        .withColumn("monday", week_monday(year.cast("int"), week.cast("int")))
-        .withColumns({"year": F.year("monday"), "month": F.month("monday")})
-    )
-
-
 def _roll_up(dated: DataFrame, extra: Mapping[str, Column]) -> DataFrame:
     tmin, tmax, tp, rh = (finite(F.col(name)) for name in ("tmin", "tmax", "tp", "rh"))
     measures = {

@@ -38,7 +38,8 @@ def read_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the confusion matrix, its rates and the exact ROC area of every logged fold."""
-    folds = classification_metrics(read_scored_rows(spark, data_dir), ["run_name", "repeat_no", "fold"])
+    scored = read_scored_rows(spark, data_dir)
+    folds = classification_metrics(scored, ["run_name", "repeat_no", "fold"])
     return folds.drop("test_rows", "test_positives")
 
 
@@ -61,6 +62,26 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_roc_auc(read_scored_rows(spark, data_dir), ["run_name", "year"])
 
 
+def score_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Compare each run's probabilities with how often drops occurred, in equal bands of score.
+
+    A model can rank well and still be wrong about the size of a risk. ``brier`` is the band's mean
+    squared error.
+    """
+    proba, actual = F.col("proba"), F.col("actual")
+    band = F.least(F.floor(proba * bands).cast("int"), F.lit(bands - 1))
+    return (
+        read_scored_rows(spark, data_dir)
+        .groupBy("run_name", band.alias("band"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg(proba).alias("mean_proba"),
+            F.avg(actual).alias("observed_rate"),
+            F.avg((proba - actual) ** 2).alias("brier"),
+        )
+    )
+
+
 def scored_cyclone_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each run's cyclone exposure among true positives with that among all its rows."""
     storms = read_storms(spark, data_dir, read_aliases(spark, data_dir))

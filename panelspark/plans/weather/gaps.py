@@ -8,7 +8,7 @@ from panelspark.operators.calendar import complete_calendar
 from panelspark.operators.columns import named
 from panelspark.operators.imputation import fill_from_nearest, impute_calendar
 from panelspark.plans.preparation.merge import read_calendar
-from panelspark.plans.preparation.weather import pooled_monthly_weather
+from panelspark.plans.preparation.weather import pooled_monthly_weather, read_pooled_weather
 from panelspark.sources.tables import read_aliases, read_table
 from panelspark.study import PROVINCE_MONTH, STUDY_PERIOD, WEATHER_LAGS, WEATHER_MEASURES
 
@@ -45,7 +45,7 @@ def imputed_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iterative_neighbour_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close weather gaps of any length from their ends, instead of falling back to means."""
-    observed = _read_pooled_weather(spark, data_dir).select(*PROVINCE_MONTH, *WEATHER_MEASURES)
+    observed = read_pooled_weather(spark, data_dir).select(*PROVINCE_MONTH, *WEATHER_MEASURES)
     series = complete_calendar(observed, ["province"], STUDY_PERIOD).unpivot(
         list(PROVINCE_MONTH), list(WEATHER_MEASURES), "measure", "value"
     )
@@ -55,9 +55,4 @@ def iterative_neighbour_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def past_only_weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build lagged weather features that never use the current or a later month."""
-    return past_only_lags(_read_pooled_weather(spark, data_dir))
-
-
-def _read_pooled_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = read_table(spark, data_dir, "weather_weeks")
-    return pooled_monthly_weather(readings, read_aliases(spark, data_dir))
+    return past_only_lags(read_pooled_weather(spark, data_dir))

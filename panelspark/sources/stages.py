@@ -41,7 +41,9 @@ class StagedRun:
         self.output_dir = output_dir
         self._basis = json.dumps(settings, sort_keys=True, default=repr)
 
-    def stage(self, name: str, build: Callable[[], DataFrame], feeds_later: bool = True) -> DataFrame:
+    def stage(
+        self, name: str, build: Callable[[], DataFrame], feeds_later: bool = True
+    ) -> DataFrame:
         """The stage's stored result; ``build`` is called only if the stage is not finished.
 
         Without ``feeds_later``, later stages stay finished when this one is rebuilt or left out.
@@ -52,8 +54,8 @@ class StagedRun:
             logger.info("stage %s is already finished", name)
         else:
             logger.info("running stage %s", name)
-            schema = store(build(), path).schema
-            receipt = {"basis": self._basis, "build": uuid.uuid4().hex, "schema": schema.jsonValue()}
+            schema = store(build(), path).schema.jsonValue()
+            receipt = {"basis": self._basis, "build": uuid.uuid4().hex, "schema": schema}
             filesystem.create_text(self.spark, f"{path}/{RECEIPT}", json.dumps(receipt))
         if feeds_later:
             self._basis = receipt["build"]

@@ -10,6 +10,8 @@ from panelspark.functions.names import Aliases
 from panelspark.sources import filesystem
 from panelspark.sources.csv_files import read_foreign_csv
 
+# The tables that the feature table is made of.
+RAW_TABLES = ("dose_reports", "weather_weeks", "cyclone_events", "province_aliases")
 # The declared schemas, for the sources that bring none: streams and CSV files.
 SCHEMAS = {
     "dose_reports": """

@@ -1,4 +1,4 @@
-"""Many uploaded workbooks as one table. Tasks unpack the files; Spark finds and types the columns."""
+"""Many uploaded workbooks as one table. Tasks unpack the files; Spark picks and types the cells."""
 
 from collections.abc import Iterator, Sequence
 

@@ -65,7 +65,8 @@ def _related_parts(package: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The paths that a part links to, both by link id and by kind of link."""
     folder, name = posixpath.split(part)
     paths = {}
-    for link in ElementTree.fromstring(package.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+    links = package.read(posixpath.join(folder, "_rels", f"{name}.rels"))
+    for link in ElementTree.fromstring(links):
         path = posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/")
         paths[link.get("Id")] = paths[posixpath.basename(link.get("Type"))] = path
     return paths

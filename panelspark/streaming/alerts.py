@@ -14,7 +14,8 @@ from panelspark.study import DISTRICT_MONTH
 def standing_alerts(latest: DataFrame) -> DataFrame:
     """The drops that follow from the latest reports of some districts."""
     drops = build_district_panel(latest).filter(F.col("drop_flag") == 1)
-    return drops.select(*DISTRICT_MONTH, "report_id", "rate_before", "completion_rate", "rate_change")
+    rates = ["rate_before", "completion_rate", "rate_change"]
+    return drops.select(*DISTRICT_MONTH, "report_id", *rates)
 
 
 def stream_drop_alerts(

@@ -43,7 +43,7 @@ def catch_up(*writers: DataStreamWriter) -> None:
 def maintain_aggregate(
     aggregate: DataFrame, output_dir: str, name: str, key: Sequence[str], *others: DataStreamWriter
 ) -> DataFrame:
-    """Upsert a streaming aggregate's changed groups into the table ``name``, and return its rows."""
+    """Upsert a streaming aggregate's changed groups into the table ``name``; returns its rows."""
     table = KeyedTable(aggregate.sparkSession, f"{output_dir}/{name}", key, aggregate.schema)
 
     def store_changes(changed: DataFrame, batch: int) -> None:

@@ -42,9 +42,10 @@ def deliver(data_dir: Path, name: str, table: pa.Table) -> None:
 
 def write_awkward_tables(sample_dir: str, target: Path) -> None:
     """The sample tables with a hot province-month, and with rows at the edge of every rule."""
-    names = [None, "", " \t", " ＮＯＶＡ Áﬁa　", "nova afia", "CID. DE TAVRELO"]
+    names = [None, "", " \t", "\u00a0ＮＯＶＡ Áﬁa\u3000", "nova afia", "CID. DE TAVRELO"]
     numbers = [None, nan, inf, -inf, 0.0, -0.0, -3.0, 90.0, 100.0, 7.5, 0.0]
     remarks = [None, "", ' "a",\\b\n', "c\r\nd\re", "null", "#e"]
+    landfalls = ["1/1/2017", "2/30/2020", "13/1/2017", "01/02/2017", "1/1/17", None, "1/1/2017 "]
     extra = {
         "dose_reports": _mixed(
             300,
@@ -83,7 +84,7 @@ def write_awkward_tables(sample_dir: str, target: Path) -> None:
                 "01 to 02 January 2017",
                 "1  to 2 May 2018",
             ],
-            landfall=["1/1/2017", "2/30/2020", "13/1/2017", "01/02/2017", "1/1/17", None, "1/1/2017 "],
+            landfall=landfalls,
         ),
         "score_log": _mixed(
             120,
@@ -96,7 +97,7 @@ def write_awkward_tables(sample_dir: str, target: Path) -> None:
             month=[0, 1, 12, 13, 2, 1, 3],
             actual=[0, 1, 2, None, 1],
             proba=[0.0, 0.07, 0.29, 0.5, 0.57, 0.58, 1.0, 1.5, -0.1, nan, None],
-            contributions=[None, [], [None, {"feature": "f", "amount": inf}, {"feature": "f", "amount": -1.0}]],
+            contributions=[None, [], [None, *({"feature": "f", "amount": x} for x in (inf, -1.0))]],
             scored_at=[day(0), day(-1e-11), day(-20000.5)],
         ),
         "province_aliases": [{"rule_id": 0, "old_text": "", "new_text": "never"}],

@@ -2,13 +2,14 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from panelspark.operators.series import MIN_SLICED_ROWS_SETTING
 from panelspark.plans.preparation.run import study_preparation_run
-from panelspark.session import build_session
+from panelspark.session import build_session, changed_settings
 from tests.builders import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.helpers")
@@ -62,19 +63,8 @@ def prepared_dir(
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for one test."""
-    earlier = {}
-
-    def change(values: dict[str, str]) -> None:
-        for name, value in values.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture

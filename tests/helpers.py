@@ -32,7 +32,8 @@ def run_sql(sql: str, data_dir: str | Path, **tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             if path.stem not in tables:
-                connection.read_parquet(str(path / "*" if path.is_dir() else path)).to_view(path.stem)
+                files = path / "*" if path.is_dir() else path
+                connection.read_parquet(str(files)).to_view(path.stem)
         for name, table in tables.items():
             connection.register(name, table)
         return connection.sql(sql).to_arrow_table()

@@ -10,7 +10,8 @@ from tests.helpers import assert_table, defined
 
 
 def test_a_job_runs_and_stores_its_result(spark, sample_dir, tmp_path, capsys):
-    cli.main(["monthly_weather", sample_dir, "--output-dir", str(tmp_path), "--result", f"{tmp_path}/r"])
+    options = ["--output-dir", str(tmp_path), "--result", f"{tmp_path}/r"]
+    cli.main(["monthly_weather", sample_dir, *options])
     assert "temperature_avg" in capsys.readouterr().out
     assert (tmp_path / "monthly_weather.csv" / "_SUCCESS").exists()
     assert_table(spark.read.parquet(f"{tmp_path}/r"), defined("monthly_weather", sample_dir))

@@ -98,19 +98,20 @@ def test_a_range_start_borrows_from_its_end(evaluate):
 
 def test_utc_date_ignores_the_session_time_zone(evaluate, settings):
     settings({"spark.sql.session.timeZone": "Pacific/Auckland"})
-    assert evaluate(dates.utc_date, [day(0.9), day(-1e-11)]) == [date(2020, 1, 1), date(2019, 12, 31)]
+    found = evaluate(dates.utc_date, [day(0.9), day(-1e-11)])
+    assert found == [date(2020, 1, 1), date(2019, 12, 31)]
 
 
 def test_spellings_of_a_name_fall_together(evaluate):
     cases = {
         " Zambézia\t": "zambezia",
-        "ZAMBÉZIA ": "zambezia",
+        "ZAMBE\u0301ZIA\u00a0": "zambezia",
         "Ｚambézia": "zambezia",
         "Cidade de Maputo": "maputo city",
         "MAPUTO PROVÍNCIA": "maputo province",
         "a  b,\nc": "a  b,\nc",
-        "  \t": None,
-        "́": None,
+        "\u00a0 \t": None,
+        "\u0301": None,
         None: None,
     }
     found = evaluate(lambda name: names.canonical_name(name, DEFAULT_ALIASES), list(cases))

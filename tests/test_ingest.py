@@ -38,8 +38,9 @@ UPLOADS = [
     ("other", workbook([DOSE_HEADERS])),
 ]
 STORM_LISTS = [
-    "﻿province,Affected areas,month,year,Event Name,Speed_wind_max_kmh\r\n\r\n"
-    'x, Súl ,03,2019,"A, ""b""\r\nc",120.5,surplus\r\nx,Sul,Mar,02019\r\nx,,1,2019\r\nx,Sul,Dec,2020',
+    "\ufeffprovince,Affected areas,month,year,Event Name,Speed_wind_max_kmh\r\n\r\n"
+    'x, Súl ,03,2019,"A, ""b""\r\nc",120.5,surplus\r\n'
+    "x,Sul,Mar,02019\r\nx,,1,2019\r\nx,Sul,Dec,2020",
     "year,month,province,year\n2018,Jan,Alto,1\n",
     "year,Month\n2018,Jan\n",
     'province,month,year\n"Sul,1,2019\n',
@@ -51,7 +52,10 @@ STORM_LISTS = [
 def uploads_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("uploads")
     common = {"file_name": "f", "uploaded_at": day(0)}
-    uploads = [common | {"upload_id": n, "kind": k, "content": c} for n, (k, c) in enumerate(UPLOADS)]
+    uploads = [
+        common | {"upload_id": n, "kind": kind, "content": content}
+        for n, (kind, content) in enumerate(UPLOADS)
+    ]
     lists = [common | {"file_id": n, "content": text} for n, text in enumerate(STORM_LISTS)]
     deliver(folder, "workbook_uploads", pa.Table.from_pylist(uploads))
     deliver(folder, "cyclone_files", pa.Table.from_pylist(lists))
@@ -115,7 +119,7 @@ def test_csv_text_is_cut_like_the_standard_library_does(spark, sample_dir):
     expected = []
     for number, text in enumerate(texts):
         try:
-            reader = csv.reader(io.StringIO(text.removeprefix("﻿"), newline=""), strict=True)
+            reader = csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""), strict=True)
             records = [[field or None for field in record] for record in reader if record]
         except csv.Error:
             records = []

@@ -1,17 +1,22 @@
 """The shared-pass learners against MLlib and against brute force, and the stack built from them."""
 
-import itertools
 import math
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import Pipeline, PipelineModel, classification
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    NaiveBayes,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from panelspark.ml import training_set
 from panelspark.ml.attribution import rank_features, with_attributions
 from panelspark.ml.bayes import GaussianBayes
 from panelspark.ml.boosting import Boosting
@@ -22,6 +27,7 @@ from panelspark.ml.logistic import Logistic
 from panelspark.ml.stacking import StackPlan, leave_one_out
 from panelspark.ml.trees import to_bins
 from panelspark.ml.validation import held_out_scores
+from panelspark.operators import array_sums
 from panelspark.operators.columns import MissingColumnError
 from panelspark.sources.workspace import materialize
 from tests.helpers import QUICK_LEARNERS, pairwise_auc
@@ -64,33 +70,34 @@ def test_logistic_regression_reaches_the_minimum(train):
     log_odds = TRAIN[FEATURES] @ model.weights[:-1] + model.weights[-1]
     losses = np.logaddexp(0, log_odds) - TRAIN.label * log_odds
     assert model.objective == pytest.approx(losses.sum() + (model.weights[:-1] ** 2).sum() / 2)
-    same = classification.LogisticRegression(regParam=1 / len(TRAIN), standardization=False, tol=1e-10)
+    same = LogisticRegression(regParam=1 / len(TRAIN), standardization=False, tol=1e-10)
     assert model.probability(TEST_X) == pytest.approx(mllib_probabilities(train, same), abs=2e-3)
 
 
 def test_naive_bayes_equals_mllib_and_copes_with_outliers(train):
     model = fit(GaussianBayes(), train)
-    expected = mllib_probabilities(train, classification.NaiveBayes(modelType="gaussian"))
+    expected = mllib_probabilities(train, NaiveBayes(modelType="gaussian"))
     assert model.probability(TEST_X) == pytest.approx(expected, abs=1e-8)
     assert model.probability(np.full((len(FEATURES), 1), 1e100))[0] in (0.0, 1.0)
 
 
 def test_the_forest_is_as_good_as_that_of_mllib(train):
     model = fit(Forest(), train)
-    rival = mllib_probabilities(train, classification.RandomForestClassifier(numTrees=50, maxDepth=6, featureSubsetStrategy="2", seed=1))
+    forest = RandomForestClassifier(numTrees=50, maxDepth=6, featureSubsetStrategy="2", seed=1)
+    own, rival = model.probability(TEST_X), mllib_probabilities(train, forest)
     assert sum(model.shares) == 200
-    assert pairwise_auc(TEST.label, model.probability(TEST_X)) > pairwise_auc(TEST.label, rival) - 0.01
+    assert pairwise_auc(TEST.label, own) > pairwise_auc(TEST.label, rival) - 0.01
 
 
 def test_boosting_is_as_good_as_that_of_mllib(train):
     own = fit(Boosting(), train).probability(TEST_X)
-    rival = mllib_probabilities(train, classification.GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3))
+    rival = mllib_probabilities(train, GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3))
     assert pairwise_auc(TEST.label, own) > pairwise_auc(TEST.label, rival) - 0.01
 
 
 def test_a_model_does_not_depend_on_how_its_sums_are_combined(train, monkeypatch):
     expected = fit(Boosting(2, 2), train).probability(TEST_X)
-    monkeypatch.setattr(training_set, "_FAN_IN", 2)
+    monkeypatch.setattr(array_sums, "_FAN_IN", 2)
     found = fit(Boosting(2, 2), train.orderBy(F.desc("a"))).probability(TEST_X)
     assert found == pytest.approx(expected, abs=1e-12)
 
@@ -112,10 +119,11 @@ def test_attributions_equal_shapley_values_by_enumeration(train):
         return np.dot(values, covers) / (sum(covers) or 1), sum(covers)
 
     count = len(FEATURES)
-    subsets = [frozenset(s) for n in range(count + 1) for s in itertools.combinations(range(count), n)]
+    subsets = [frozenset(s) for n in range(count + 1) for s in combinations(range(count), n)]
     for bins, (_, row) in zip(to_bins(rows[FEATURES].to_numpy().T, model.edges).T, rows.iterrows()):
-        worth = {s: model.prior + sum(expectation(t, 0, bins, s)[0] for t in range(3)) for s in subsets}
-        assert (row.base_value, row.log_odds) == pytest.approx((worth[subsets[0]], worth[subsets[-1]]))
+        worth = {s: sum(expectation(tree, 0, bins, s)[0] for tree in range(3)) for s in subsets}
+        assert row.base_value == pytest.approx(model.prior + worth[subsets[0]])
+        assert row.log_odds == pytest.approx(model.prior + worth[subsets[-1]])
         for place, name in enumerate(FEATURES):
             others = [s for s in subsets if place not in s]
             gains = [(worth[s | {place}] - worth[s]) / math.comb(count - 1, len(s)) for s in others]

@@ -51,7 +51,8 @@ def test_each_fill_counts_towards_the_next(spark):
 
 def test_a_measure_that_is_null_everywhere_stays_null(spark):
     gaps = monthly(spark, a=[None, None])
-    assert_rows(impute_calendar(gaps, ["site"], ["x"]).select("x", "x_source"), [(None, "none")] * 2)
+    filled = impute_calendar(gaps, ["site"], ["x"])
+    assert_rows(filled.select("x", "x_source"), [(None, "none")] * 2)
     lagged = imputed_lags(gaps, Series(("site",), ("month",)), ["x"], [1])
     assert values(lagged, "x_lag1") == [None, None]
 

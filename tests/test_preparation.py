@@ -85,7 +85,8 @@ def test_colliding_spellings_multiply_the_reports(spark):
 )
 def test_missingness_falls_back_on_the_columns_at_hand(spark, tmp_path, absent, missing_pct):
     rows = [(1, 1, None, None), (2, None, None, None), (3, 0, inf, None), (4, 0, 1.0, 1.0)]
-    panel = frame(spark, rows, "seq int, rota_data_missing int, completion_rate double, Rota1 double")
+    schema = "seq int, rota_data_missing int, completion_rate double, Rota1 double"
+    panel = frame(spark, rows, schema)
     panel = panel.withColumns({"province": F.lit("a"), "year": F.lit(2020), "month": F.lit(1)})
     tests = missingness_tests(panel.drop(*absent), str(tmp_path))
     assert_rows(tests.drop("window_name"), [(0, 4, None, missing_pct, None, None, None)] * 3)

@@ -39,7 +39,7 @@ def series(request, rows, sliced, settings):
 
 
 def test_shifts_cross_the_cuts(rows, series):
-    expected = rows.withColumns({name: F.lag(*shift).over(plain()) for name, shift in SHIFTS.items()})
+    expected = rows.withColumns({name: F.lag(*by).over(plain()) for name, by in SHIFTS.items()})
     assert_table(series.shift(rows, SHIFTS), expected.toArrow())
 
 

@@ -97,9 +97,10 @@ def test_bootstrap_interval_lies_in_the_tails_of_a_larger_bootstrap(spark, sampl
     draws = np.random.default_rng(3).integers(len(counts), size=(50_000, len(counts)))
     sums = np.vstack([counts.sum(axis=0), counts[draws].sum(axis=1)])
     sums = sums[sums[:, 2:].sum(axis=1) > 0]
-    differences = 100 * (sums[:, 3] / sums[:, 2:].sum(axis=1) - sums[:, 1] / sums[:, :2].sum(axis=1))
+    differences = 100 * (sums[:, 3] / sums[:, 2:].sum(1) - sums[:, 1] / sums[:, :2].sum(1))
 
-    found = {row.window_name: row for row in JOBS["missingness_bootstrap"](spark, sample_dir).collect()}
+    intervals = JOBS["missingness_bootstrap"](spark, sample_dir)
+    found = {row.window_name: row for row in intervals.collect()}
     assert set(found) == {"concurrent", "lag1", "pm1"}
     row = found["concurrent"]
     assert (row.provinces, row.diff_pct) == (len(counts), pytest.approx(differences[0]))

@@ -10,7 +10,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from panelspark.jobs import JOBS
 from panelspark.sources import workspace
@@ -23,7 +22,7 @@ from tests.helpers import assert_rows, frame, rows_of
 
 
 def test_any_text_survives_csv(spark, tmp_path):
-    pieces = ["", '"', ",", "\\", "\n", "\r", " ", "\t", "#", "é", "﻿", "\0"]
+    pieces = ["", '"', ",", "\\", "\n", "\r", " ", "\t", "#", "é", "\ufeff", "\0"]
     texts = [None, "x" * 50_000, *{"".join(mix) for mix in itertools.product(pieces, repeat=3)}]
     rows = [(text, number, text) for number, text in enumerate(texts)]
     assert_rows(store_csv(frame(spark, rows, "a string, n int, b string"), str(tmp_path)), rows)
@@ -88,7 +87,7 @@ def test_keys_are_replaced_and_removed_as_a_whole(spark, table):
 def test_a_failed_or_repeated_write_changes_nothing(spark, table):
     assert table.upsert(entries(spark, ("a", 1)), version=0)
     assert not table.upsert(entries(spark, ("a", 2)), version=0)
-    failing = spark.range(9).select(F.lit("a").alias("k"), F.raise_error("stop").cast("int").alias("v"))
+    failing = spark.range(9).selectExpr("'a' AS k", "int(raise_error('stop')) AS v")
     with pytest.raises(PySparkException):
         table.upsert(failing)
     assert_rows(table.read(), [("a", 1)])

@@ -69,7 +69,7 @@ def test_every_report_is_counted_or_quarantined(spark, sample_dir, tmp_path):
 def test_the_newest_acceptable_upload_replaces_a_file(spark, tmp_path, run_with_a_stop):
     def arrive(*uploads):
         rows = [
-            {"upload_id": n, "kind": "dose", "file_name": name, "uploaded_at": day(at), "content": c}
+            dict(upload_id=n, kind="dose", file_name=name, uploaded_at=day(at), content=c)
             for n, name, at, c in uploads
         ]
         deliver(tmp_path, "workbook_uploads", pa.Table.from_pylist(rows))
