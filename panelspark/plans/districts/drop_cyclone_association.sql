@@ -1,12 +1,12 @@
 -- The p-value is twice the normal density's integral beyond sqrt(chi2), by the midpoint rule.
 -- uses: lagged_exposure
 WITH groups AS (
-    SELECT lag_months, count(*) AS n, sum(exposed)::BIGINT AS n_exposed, sum(drop_flag) AS drops,
-        sum(exposed * drop_flag) AS exposed_drops,
+    SELECT lag_months, count(exposed) AS n, count(*) FILTER (exposed = 1) AS n_exposed,
+        sum(drop_flag) AS drops, sum(exposed * drop_flag) AS exposed_drops,
         avg(100 * drop_flag) FILTER (exposed = 1) AS inside,
         avg(100 * drop_flag) FILTER (exposed = 0) AS outside
-    FROM lagged_exposure
-    WHERE rate_change IS NOT NULL
+    FROM unnest([0, 1, 2, 3, 4]) AS lags(lag_months)
+    LEFT JOIN (SELECT * FROM lagged_exposure WHERE rate_change IS NOT NULL) USING (lag_months)
     GROUP BY ALL
 ), tests AS (
     SELECT *, n * pow(greatest(abs(n * exposed_drops - n_exposed * drops) - n / 2, 0), 2)

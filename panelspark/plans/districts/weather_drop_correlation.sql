@@ -1,11 +1,15 @@
 -- uses: district_month_panel, pooled_weather
-SELECT measure, n::INT AS lag_months, count(observed) AS pairs,
+WITH paired AS (
+    SELECT measure, observed, completion_rate, drop_flag,
+        (panel.year - weather.year) * 12 + panel.month - weather.month AS lag_months
+    FROM district_month_panel AS panel JOIN pooled_weather AS weather USING (province)
+    WHERE rate_change IS NOT NULL AND lag_months IN (1, 2)
+)
+SELECT measure, lag_months, count(observed) AS pairs,
     nullif(corr(observed, completion_rate), 'nan'::DOUBLE) AS correlation,
     avg(observed) FILTER (drop_flag = 1) AS mean_before_drop,
     avg(observed) FILTER (drop_flag = 0) AS mean_otherwise
-FROM district_month_panel AS panel CROSS JOIN range(1, 3) AS lags(n)
-JOIN pooled_weather AS weather
-    ON weather.province = panel.province
-    AND weather.year * 12 + weather.month = panel.year * 12 + panel.month - n
-WHERE rate_change IS NOT NULL
+FROM unnest(['tp', 'temperature_avg', 'rh']) AS measures(measure)
+CROSS JOIN unnest([1, 2]) AS lags(lag_months)
+LEFT JOIN paired USING (measure, lag_months)
 GROUP BY ALL

@@ -19,6 +19,6 @@ WITH flags AS (
 SELECT ['flag', 'rate', 'columns'][d] AS definition, ['concurrent', 'lag1', 'pm1'][w] AS window_name,
     m::INT AS missing, e::INT AS exposed,
     coalesce(sum(n) FILTER (is_missing[d] = m AND is_exposed[w] = e), 0)::BIGINT AS row_count
-FROM (SELECT is_missing, is_exposed, count(*) AS n FROM flags GROUP BY ALL),
-    range(1, 4) AS definitions(d), range(1, 4) AS windows(w), range(2) AS ms(m), range(2) AS es(e)
+FROM range(1, 4) AS definitions(d), range(1, 4) AS windows(w), range(2) AS ms(m), range(2) AS es(e)
+LEFT JOIN (SELECT is_missing, is_exposed, count(*) AS n FROM flags GROUP BY ALL) ON true
 GROUP BY ALL

@@ -13,5 +13,6 @@ SELECT metric,
     round_even(avg(value) FILTER (run_name = 'drop_5'), 3) AS run_drop_5,
     round_even(avg(value) FILTER (run_name = 'drop_15'), 3) AS run_drop_15,
     round_even(avg(value) FILTER (run_name = 'drop_20'), 3) AS run_drop_20
-FROM repeats
+FROM unnest(['accuracy', 'f1', 'roc_auc', 'recall', 'precision']) AS metrics(metric)
+LEFT JOIN repeats USING (metric)
 GROUP BY metric
