@@ -1,5 +1,6 @@
 """Place names as join keys."""
 
+import json
 import unicodedata
 from collections.abc import Sequence
 from functools import cache
@@ -33,9 +34,10 @@ def canonical_name(name: Column, aliases: Aliases) -> Column:
     """The spelling that all variants of a name share; null if nothing of the name is left."""
     beyond_ascii = F.octet_length(name) > F.length(name)
     key = F.when(beyond_ascii, fold_accents(lower_strip(name))).otherwise(lower_strip(name))
-    for old, new in aliases:
-        key = F.replace(key, F.lit(old), F.lit(new))
-    return F.nullif(key, F.lit(""))
+    # The rules are one literal: many nested replacements would overflow the planner's stack.
+    rules = F.from_json(F.lit(json.dumps(aliases)), "array<array<string>>")
+    aliased = F.aggregate(rules, key, lambda text, rule: F.replace(text, rule[0], rule[1]))
+    return F.nullif(aliased, F.lit(""))
 
 
 @cache

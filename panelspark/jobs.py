@@ -4,7 +4,15 @@ from panelspark.plans.districts import effects, episodes, panel, reporting
 from panelspark.plans.exposure import missingness, windows
 from panelspark.plans.ingest import audit, inbox, storm_lists, workbooks
 from panelspark.plans.maintenance import corrections, export
-from panelspark.plans.models import evaluation, final, forecast, learners, matrix, validation
+from panelspark.plans.models import (
+    challengers,
+    evaluation,
+    final,
+    forecast,
+    learners,
+    matrix,
+    validation,
+)
 from panelspark.plans.preparation import cyclones, doses, features, merge, run, weather
 from panelspark.plans.scores import reports
 from panelspark.plans.weather import gaps, quality
@@ -83,6 +91,7 @@ _JOBS = (
     learners.boosted_scores,
     learners.out_of_fold_scores,
     forecast.next_month_drop_forecast,
+    challengers.challenger_comparison,
     reports.fold_metrics,
     reports.cv_metric_comparison,
     reports.roc_curve_points,

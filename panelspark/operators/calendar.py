@@ -38,11 +38,6 @@ class Period:
         """Whether the year lies in the period."""
         return year.between(self.first_year, self.last_year)
 
-    def month_indexes(self) -> Column:
-        """The array of the period's month indexes."""
-        first = F.lit(self.first_month).cast("long")
-        return F.sequence(first, first + (self.months - 1))
-
 
 def by_month(*entity: str) -> WindowSpec:
     """An entity's rows in calendar order, for tables with at most one row per month."""
@@ -64,13 +59,25 @@ def complete_calendar(
     """
     entity_columns = entity_columns or {}
     values = [c for c in monthly.columns if c not in (*entity, "year", "month", *entity_columns)]
-    entry = F.when(period.covers(F.col("year")), F.struct(month_index(), F.struct(*values)))
+    # Each row stands in for the months up to the next row; the first also for those before it.
+    own, months = F.col("_own"), by_month(*entity)
+    first, last = F.lit(period.first_month), F.lit(period.first_month + period.months - 1)
+    span = {
+        "_from": F.greatest(F.when(F.lag(own).over(months).isNotNull(), own), first),
+        "_to": F.least(F.lead(own).over(months) - 1, last),
+    }
+    whole = months.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        monthly.groupBy(*entity)
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("_months"), *named(entity_columns))
-        .withColumn("_index", F.explode(period.month_indexes()))
-        .withColumn("_values", F.try_element_at("_months", F.col("_index")))
-        .select(*entity, *named(year_and_month(F.col("_index"))), *entity_columns, "_values.*")
+        monthly.withColumn("_own", month_index())
+        .withColumns(span | {name: column.over(whole) for name, column in entity_columns.items()})
+        .filter("_from <= _to")
+        .withColumn("_index", F.explode(F.sequence("_from", "_to")))
+        .select(
+            *entity,
+            *named(year_and_month(F.col("_index"))),
+            *entity_columns,
+            *(F.when(F.col("_index") == own, F.col(name)).alias(name) for name in values),
+        )
     )
 
 

@@ -12,8 +12,8 @@ def import_files(spark: SparkSession, inbox: str, output_dir: str) -> DataFrame:
 
     Files are numbered in the order of their names. Returns the number of files of each kind.
     """
-    workbooks = _numbered_files(spark, inbox, "{dose,weather}/*.xlsx", "upload_id")
-    storm_lists = _numbered_files(spark, inbox, "cyclones/*.csv", "file_id").withColumn(
+    workbooks = _numbered_files(spark, inbox, ["dose", "weather"], "*.xlsx", "upload_id")
+    storm_lists = _numbered_files(spark, inbox, ["cyclones"], "*.csv", "file_id").withColumn(
         "content", F.make_valid_utf8(F.col("content").cast("string"))
     )
     stored = [
@@ -24,10 +24,14 @@ def import_files(spark: SparkSession, inbox: str, output_dir: str) -> DataFrame:
     return kinds.groupBy("kind").agg(F.count("*").alias("files"))
 
 
-def _numbered_files(spark: SparkSession, inbox: str, pattern: str, number: str) -> DataFrame:
+def _numbered_files(
+    spark: SparkSession, inbox: str, kinds: list[str], pattern: str, number: str
+) -> DataFrame:
+    found = spark.read.load(inbox, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     file_name = F.substring_index("path", "/", -2)
-    files = spark.read.load(f"{inbox}/{pattern}", format="binaryFile").select(
-        F.substring_index(file_name, "/", 1).alias("kind"),
+    kind = F.substring_index(file_name, "/", 1)
+    files = found.filter(kind.isin(kinds)).select(
+        kind.alias("kind"),
         file_name.alias("file_name"),
         F.col("modificationTime").alias("uploaded_at"),
         "content",

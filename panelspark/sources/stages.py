@@ -18,8 +18,12 @@ RECEIPT = "_FINISHED"
 
 
 def files_digest(table: DataFrame) -> str:
-    """A setting that changes when a stored table is rewritten, as Spark names each file anew."""
-    return hashlib.sha256("\n".join(sorted(table.inputFiles())).encode()).hexdigest()
+    """A setting that changes when a stored table is rewritten, as Spark names each file anew.
+
+    A table without files cannot be recognised again, so it gets a new value each time.
+    """
+    files = sorted(table.inputFiles()) or [uuid.uuid4().hex]
+    return hashlib.sha256("\n".join(files).encode()).hexdigest()
 
 
 def finished_stage(spark: SparkSession, output_dir: str, name: str) -> DataFrame | None:

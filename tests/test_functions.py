@@ -118,8 +118,8 @@ def test_spellings_of_a_name_fall_together(evaluate):
     assert found == list(cases.values())
 
 
-def test_aliases_are_literal_and_apply_in_order(evaluate):
-    aliases = [("a.", "b$1"), ("b$", "c"), ("c1", "")]
+def test_thousands_of_aliases_are_literal_and_apply_in_order(evaluate):
+    aliases = [("a.", "b$1"), *((f"unused {n}", "") for n in range(5000)), ("b$", "c"), ("c1", "")]
     found = evaluate(lambda name: names.canonical_name(name, aliases), ["ax", "a.x a.", "a."])
     assert found == ["ax", "x ", None]
 

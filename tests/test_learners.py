@@ -24,7 +24,8 @@ from panelspark.ml.estimator import StackedClassifier
 from panelspark.ml.forest import Forest
 from panelspark.ml.learner import fit_one
 from panelspark.ml.logistic import Logistic
-from panelspark.ml.stacking import StackPlan, leave_one_out
+from panelspark.ml.stacking import StackPlan, fit_base_learners, fit_stacks, leave_one_out
+from panelspark.ml.training_set import TrainingSet
 from panelspark.ml.trees import to_bins
 from panelspark.ml.validation import held_out_scores
 from panelspark.operators import array_sums
@@ -102,6 +103,27 @@ def test_a_model_does_not_depend_on_how_its_sums_are_combined(train, monkeypatch
     assert found == pytest.approx(expected, abs=1e-12)
 
 
+def test_a_model_survives_the_loss_of_its_cached_blocks(spark, train, monkeypatch):
+    expected = fit(Forest(10, 3), train).probability(TEST_X)
+    add_up, losses = TrainingSet.add_up, []
+
+    def lose_blocks_first(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            losses.append(cached.unpersist(True))
+        return add_up(*arguments)
+
+    monkeypatch.setattr(TrainingSet, "add_up", lose_blocks_first)
+    assert (fit(Forest(10, 3), train).probability(TEST_X) == expected).all()
+    assert losses
+
+
+def test_base_learners_alone_equal_those_of_the_stack(train):
+    plan, boosted = StackPlan(FEATURES, "label", 5), {"boosted": Boosting(2, 2)}
+    alone = fit_base_learners(train, ["id"], plan, boosted)
+    stack = fit_stacks(train, ["id"], [plan], boosted)[0][0]
+    assert alone.probabilities(TEST_X) == pytest.approx(stack.base.probabilities(TEST_X), abs=1e-12)
+
+
 def test_attributions_equal_shapley_values_by_enumeration(train):
     model = fit(Boosting(3, 4), train)
     explained = with_attributions(train, model, FEATURES)
