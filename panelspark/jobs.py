@@ -13,7 +13,7 @@ from panelspark.plans.models import (
     matrix,
     validation,
 )
-from panelspark.plans.preparation import cyclones, doses, features, merge, run, weather
+from panelspark.plans.preparation import coverage, cyclones, doses, features, merge, run, weather
 from panelspark.plans.scores import reports
 from panelspark.plans.weather import gaps, quality
 from panelspark.streaming import aggregates, alerts, exposure, intake
@@ -24,11 +24,11 @@ _JOBS = (
     cyclones.cyclone_months,
     merge.merged_panel,
     merge.panel_profile,
-    merge.calendar_coverage,
     features.feature_table,
     features.drop_labels,
     run.study_preparation_run,
     run.study_from_files,
+    coverage.calendar_coverage,
     workbooks.dose_workbook_ingest,
     workbooks.weather_workbooks_to_monthly,
     storm_lists.cyclone_file_ingest,

@@ -19,6 +19,7 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from panelspark.functions.flags import flag
 
@@ -57,7 +58,6 @@ class Series:
     order: tuple[str, ...]
     reach: int = 4
     marks: tuple[Column, ...] = ()
-    tiebreak: tuple[str, ...] = ()
 
     @classmethod
     def of(
@@ -88,10 +88,6 @@ class Series:
         large = sizes.filter(F.col("rows") > limit)
         return replace(series, marks=series._sample_marks(df, large, limit))
 
-    def then_by(self, *tiebreak: str) -> Self:
-        """The same slices under a finer order."""
-        return replace(self, tiebreak=tiebreak)
-
     def with_slices(self, df: DataFrame) -> DataFrame:
         """Add each row's ``_zone``, the number of marks up to it, and its ``_slice``.
 
@@ -109,7 +105,7 @@ class Series:
         if max(map(abs, offsets)) > self.reach:
             raise ValueError(f"this series was made for shifts of at most {self.reach} rows")
         partition = (*self.entity, "_host") if self.marks else self.entity
-        window = Window.partitionBy(*partition).orderBy(*self.order, *self.tiebreak)
+        window = Window.partitionBy(*partition).orderBy(*self.order)
         shifted = {name: F.lag(*shift).over(window) for name, shift in shifts.items()}
         if not self.marks:
             return df.withColumns(shifted)
@@ -131,7 +127,7 @@ class Series:
     def running_total(self, df: DataFrame, name: str, amount: Column) -> DataFrame:
         """Add the entity's sum of a non-null ``amount`` up to and including each row."""
         partition = (*self.entity, "_slice") if self.marks else self.entity
-        ordered = Window.partitionBy(*partition).orderBy(*self.order, *self.tiebreak)
+        ordered = Window.partitionBy(*partition).orderBy(*self.order)
         so_far = F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
         if not self.marks:
             return df.withColumn(name, so_far)
@@ -161,6 +157,7 @@ class Series:
         """Pick the marks from a sorted sample of the large entities' keys."""
         keys = [*self.entity, *self.order]
         spacing = _MARGINS_PER_SLICE * self.reach
+        # As a struct, a null entity equals itself, and a whole table has a key too.
         entity = F.struct(F.lit(0), *self.entity)
         # Each large entity exceeds a task's share of all rows, so there are fewer than tasks.
         wanted = F.broadcast(large.select(entity.alias("_large")))
@@ -173,7 +170,17 @@ class Series:
         in_order = F.sort_array(F.collect_list(F.struct(*keys)))
         picked = F.filter(in_order, lambda _, place: (place % spacing).isin(places))
         found = sample.agg(picked.alias("marks"))
-        marks = json.loads(found.select(F.to_json("marks", _EXACT_JSON)).first()[0])
-        steps = [2**power for power in reversed(range(len(marks).bit_length()))]
-        levels = (F.lit(json.dumps(marks[step - 1 :: 2 * step])) for step in steps)
-        return tuple(F.from_json(level, found.schema[0].dataType, _EXACT_JSON) for level in levels)
+        candidates = json.loads(found.select(F.to_json("marks", _EXACT_JSON)).first()[0])
+        marks = []
+        for start, cut, end in zip(candidates[::3], candidates[1::3], candidates[2::3]):
+            # A margin that ran from one entity to another would take in all those in between.
+            if all(start.get(name) == end.get(name) for name in self.entity):
+                marks += [start, cut, end]
+        return _search_levels(marks, found.schema["marks"].dataType)
+
+
+def _search_levels(marks: list[dict], array_type: DataType) -> tuple[Column, ...]:
+    """Sorted marks as array literals, one for each step of a binary search."""
+    steps = [2**power for power in reversed(range(len(marks).bit_length()))]
+    levels = (json.dumps(marks[step - 1 :: 2 * step]) for step in steps)
+    return tuple(F.from_json(F.lit(level), array_type, _EXACT_JSON) for level in levels)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.ml.estimator import StackedClassifier
+from panelspark.ml.learner import Learners
+from panelspark.ml.stacking import BASE_LEARNERS
 from panelspark.operators.balance import spread
 from panelspark.operators.calendar import by_month, flag_events
 from panelspark.plans.districts.panel import read_panel_and_storms
@@ -35,12 +37,14 @@ def forecast_cases(panel: DataFrame, storms: DataFrame, weather_lags: DataFrame)
     )
 
 
-def next_month_drop_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_month_drop_forecast(
+    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+) -> DataFrame:
     """Train the stack on the earlier years, and forecast each district-month of the last year."""
     panel, storms = read_panel_and_storms(spark, data_dir)
     cases = forecast_cases(panel, storms, past_only_weather_features(spark, data_dir))
     cases = materialize(cases, "forecast_cases")
     is_new = F.col("year") == STUDY_PERIOD.last_year
-    classifier = StackedClassifier(FORECAST_FEATURES, DISTRICT_MONTH, "actual", MODEL_SEED)
-    model = classifier.fit(cases.filter(~is_new))
+    stack = StackedClassifier(FORECAST_FEATURES, DISTRICT_MONTH, "actual", MODEL_SEED, learners)
+    model = stack.fit(cases.filter(~is_new))
     return model.transform(spread(cases.filter(is_new))).drop(*FORECAST_FEATURES)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.ml.learner import Model, fit_one, score
+from panelspark.ml.learner import Learner, Learners, Model, fit_one, score
 from panelspark.ml.stacking import BASE_LEARNERS
 from panelspark.ml.validation import with_holdout, with_out_of_fold_scores
 from panelspark.operators.balance import spread
@@ -13,10 +13,12 @@ from panelspark.plans.models.matrix import read_matrix
 from panelspark.study import FULL_FEATURES, MODEL_SEED, PANEL_KEY
 
 
-def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_fit(
+    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+) -> DataFrame:
     """Fit the penalised logistic regression on all labelled rows, and show its coefficients."""
     matrix = read_matrix(spark, data_dir)
-    model = _fit("logistic", matrix)
+    model = _fit(learners["logistic"], matrix)
     terms = (
         {
             "term": F.lit(term),
@@ -29,25 +31,32 @@ def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_aggregates(matrix, terms)
 
 
-def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def naive_bayes_scores(
+    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+) -> DataFrame:
     """Fit Gaussian naive Bayes on all labelled rows, and score them."""
     matrix = read_matrix(spark, data_dir)
-    scored = matrix.withColumn("proba", score(_fit("bayes", matrix).probability, FULL_FEATURES)[0])
+    model = _fit(learners["bayes"], matrix)
+    scored = matrix.withColumn("proba", score(model.probability, FULL_FEATURES)[0])
     return scored.drop(*FULL_FEATURES).withColumn("predicted", predicted_label())
 
 
-def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_scores(
+    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+) -> DataFrame:
     """Train the random forest on the training rows, and score training and test rows."""
     split = with_holdout(read_matrix(spark, data_dir), PANEL_KEY, MODEL_SEED)
-    model = _fit("forest", split.filter("is_test = 0"))
+    model = _fit(learners["forest"], split.filter("is_test = 0"))
     scored = spread(split).withColumn("proba", score(model.probability, FULL_FEATURES)[0])
     return scored.drop(*FULL_FEATURES).withColumn("predicted", predicted_label(ties_positive=True))
 
 
-def boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_scores(
+    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+) -> DataFrame:
     """Train the boosted trees on the training rows, and score training and test rows."""
     split = with_holdout(read_matrix(spark, data_dir), PANEL_KEY, MODEL_SEED)
-    model = _fit("boosted", split.filter("is_test = 0"))
+    model = _fit(learners["boosted"], split.filter("is_test = 0"))
     return (
         split.withColumn("log_odds", score(model.log_odds, FULL_FEATURES)[0])
         .drop(*FULL_FEATURES)
@@ -56,12 +65,14 @@ def boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_fold_scores(
+    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+) -> DataFrame:
     """Give every labelled row each base learner's probability from a model that never saw it."""
     matrix = read_matrix(spark, data_dir)
-    scored = with_out_of_fold_scores(matrix, PANEL_KEY, FULL_FEATURES, MODEL_SEED)
+    scored = with_out_of_fold_scores(matrix, PANEL_KEY, FULL_FEATURES, MODEL_SEED, learners)
     return scored.drop(*FULL_FEATURES)
 
 
-def _fit(learner: str, rows: DataFrame) -> Model:
-    return fit_one(BASE_LEARNERS[learner], rows, PANEL_KEY, FULL_FEATURES, MODEL_SEED)
+def _fit(learner: Learner, rows: DataFrame) -> Model:
+    return fit_one(learner, rows, PANEL_KEY, FULL_FEATURES, MODEL_SEED)

@@ -6,18 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.functions.flags import flag
 from panelspark.functions.names import Aliases
-from panelspark.operators.calendar import Period, by_month, complete_calendar
+from panelspark.operators.calendar import Period, by_month
 from panelspark.operators.columns import arrange_columns, named, require_columns, union_all
 from panelspark.operators.series import Series
+from panelspark.plans.preparation.coverage import source_calendar
 from panelspark.plans.preparation.cyclones import read_storms
-from panelspark.plans.preparation.doses import (
-    DOSE_PANEL_VALUES,
-    REPORT_KEY,
-    build_dose_panel,
-    dated_reports,
-)
+from panelspark.plans.preparation.doses import DOSE_PANEL_VALUES, REPORT_KEY, build_dose_panel
 from panelspark.plans.preparation.provinces import with_canonical_province
 from panelspark.plans.preparation.weather import build_monthly_weather
 from panelspark.sources.csv_files import write_csv
@@ -36,36 +31,6 @@ from panelspark.study import (
 logger = logging.getLogger(__name__)
 
 WEATHER_VALUES = (*WEATHER_MEASURES, "weather_data_missing")
-_SOURCE_COUNTS = ("dose_rows", "weather_rows", "cyclone_rows")
-
-
-def source_calendar(
-    doses: DataFrame, weather: DataFrame, storms: DataFrame, aliases: Aliases, period: Period
-) -> DataFrame:
-    """Every canonical province of any source, by month, with each source's number of rows.
-
-    ``merged_rows`` is the number of rows that merging gives the month. A province counts even if
-    all its rows lie outside the period. Storms are canonical already.
-    """
-    spelled = union_all(
-        [
-            doses.groupBy(*PROVINCE_MONTH).agg(F.count("*").alias("dose_rows")),
-            weather.select(*PROVINCE_MONTH, F.lit(1).alias("weather_rows")),
-        ]
-    )
-    hits = storms.select(*PROVINCE_MONTH, F.lit(1).alias("cyclone_rows"))
-    counts = (
-        union_all([with_canonical_province(spelled, aliases), hits])
-        .groupBy(*PROVINCE_MONTH)
-        .agg(*(F.sum(name).alias(name) for name in _SOURCE_COUNTS))
-    )
-    calendar = complete_calendar(counts, ["province"], period).fillna(0, list(_SOURCE_COUNTS))
-    return calendar.withColumns(
-        {
-            "merged_rows": F.greatest("dose_rows", F.lit(1)) * F.greatest("weather_rows", F.lit(1)),
-            "cyclone_exposure": flag(F.col("cyclone_rows") > 0),
-        }
-    )
 
 
 def merge_sources(
@@ -95,14 +60,8 @@ def merge_sources(
         ]
     )
     sizes = context.groupBy(*PROVINCE_MONTH).agg(F.sum("dose_rows").alias("rows"))
-    months = Series.of(reports, PROVINCE_MONTH, report_key, sizes).then_by("weather_spelling")
-    seq = F.col("seq")
-    lags = {
-        f"cyclone_lag{lag}": F.when(seq > lag, F.col("cyclone_exposure")).otherwise(
-            F.substring("exposure_before", (lag - seq + 1).cast("int"), 1).cast("int")
-        )
-        for lag in CYCLONE_LAGS
-    }
+    months = Series.of(rows, PROVINCE_MONTH, [*report_key, "weather_spelling"], sizes)
+    lags = {f"cyclone_lag{lag}": _exposure_lag(lag) for lag in CYCLONE_LAGS}
     merged = months.number_rows(rows, "seq").withColumns(lags)
     return arrange_columns(
         merged.drop("dose_rows", "weather_spelling", "exposure_before"),
@@ -124,17 +83,6 @@ def profile_panel(merged: DataFrame) -> DataFrame:
     return provinces.unionByName(provinces.agg(F.lit("").alias("province"), *named(totals)))
 
 
-def read_calendar(spark: SparkSession, data_dir: str, aliases: Aliases) -> DataFrame:
-    """The calendar of the raw tables, with each source's rows per province-month."""
-    return source_calendar(
-        dated_reports(read_table(spark, data_dir, "dose_reports")),
-        build_monthly_weather(read_table(spark, data_dir, "weather_weeks")),
-        read_storms(spark, data_dir, aliases),
-        aliases,
-        STUDY_PERIOD,
-    )
-
-
 def read_merged_panel(
     spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -173,26 +121,6 @@ def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_panel(read_merged_panel(spark, data_dir, columns))
 
 
-def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which sources have data in each province-month, and how many rows merging will give."""
-    aliases = read_aliases(spark, data_dir)
-    reports = dated_reports(read_table(spark, data_dir, "dose_reports"))
-    districts = (
-        with_canonical_province(reports.filter(STUDY_PERIOD.covers(F.col("year"))), aliases)
-        .groupBy(*PROVINCE_MONTH)
-        .agg(F.count_distinct("district_id").alias("districts"))
-    )
-    calendar = read_calendar(spark, data_dir, aliases).join(districts, list(PROVINCE_MONTH), "left")
-    return calendar.select(
-        *PROVINCE_MONTH,
-        "dose_rows",
-        F.coalesce("districts", F.lit(0)).alias("districts"),
-        "weather_rows",
-        "cyclone_rows",
-        "merged_rows",
-    )
-
-
 def _month_context(
     doses: DataFrame, weather: DataFrame, storms: DataFrame, aliases: Aliases, period: Period
 ) -> DataFrame:
@@ -223,6 +151,13 @@ def _exposure_before() -> Column:
     return F.substring(F.concat(*earlier), 1, reach)
 
 
+def _exposure_lag(lag: int) -> Column:
+    """The exposure ``lag`` rows earlier: in the row's own month, or so far before its start."""
+    before_month = lag - F.col("seq") + 1
+    earlier = F.substring("exposure_before", before_month.cast("int"), 1).cast("int")
+    return F.when(before_month > 0, earlier).otherwise(F.col("cyclone_exposure"))
+
+
 def _report_profile(merged: DataFrame, path: str) -> None:
     profile = profile_panel(merged)
     write_csv(profile, path)

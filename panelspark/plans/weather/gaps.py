@@ -7,7 +7,7 @@ from panelspark.functions.dates import month_index
 from panelspark.operators.calendar import complete_calendar
 from panelspark.operators.columns import named
 from panelspark.operators.imputation import fill_from_nearest, impute_calendar
-from panelspark.plans.preparation.merge import read_calendar
+from panelspark.plans.preparation.coverage import read_calendar
 from panelspark.plans.preparation.weather import pooled_monthly_weather, read_pooled_weather
 from panelspark.sources.tables import read_aliases, read_table
 from panelspark.study import PROVINCE_MONTH, STUDY_PERIOD, WEATHER_LAGS, WEATHER_MEASURES

@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             # Short jobs are over before the optimising compiler pays off.
