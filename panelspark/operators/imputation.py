@@ -100,9 +100,8 @@ def imputed_lags(
     else over all rows. Filling, lagging and filling again would shuffle the rows at every step;
     here one window looks far enough back, and all the means come from one small table per entity.
     """
-    entity = list(series.entity)
     lagged = _neighbour_filled_lags(df, series, measures, [0, *lags])
-    means = _entity_means(lagged, entity, measures, lags)
+    means = _entity_means(lagged, series.entity, measures, lags)
     filled = {
         f"{m}_lag{n}": F.when(
             F.col(f"_exists{n}"), F.coalesce(f"_{m}_near{n}", f"_{m}_mean0")
@@ -110,7 +109,7 @@ def imputed_lags(
         for m in measures
         for n in lags
     }
-    return lagged.join(means, entity, "left").select(*df.columns, *named(filled))
+    return lagged.join(means, series.partition, "left").select(*df.columns, *named(filled))
 
 
 def _neighbour_filled_lags(
@@ -128,14 +127,14 @@ def _neighbour_filled_lags(
         for m in measures
         for n in lags
     }
-    return series.shift(df.withColumn("_row", F.lit(True)), shifts).withColumns(near)
+    return series.shift_in_slices(df.withColumn("_row", F.lit(True)), shifts).withColumns(near)
 
 
 def _entity_means(
     lagged: DataFrame, entity: Sequence[str], measures: Sequence[str], lags: Sequence[int]
 ) -> DataFrame:
-    """Per entity, the fallback ``_<m>_mean<n>`` of each measure (``n`` = 0) and of its lags."""
-    totals = {"_rows": F.count("*")}
+    """The entity's fallback ``_<m>_mean<n>`` for each measure (``n`` = 0) and lag, per slice."""
+    totals = {"_rows": F.count("*"), "_slices": F.sequence(F.min("_slice"), F.max("_slice"))}
     totals |= {f"_rows{n}": F.count_if(f"_exists{n}") for n in lags}
     lag_means = {}
     for m in measures:
@@ -150,4 +149,4 @@ def _entity_means(
     means = materialize(lagged.groupBy(*entity).agg(*named(totals)), "entity_means")
     means = fill_with_overall_mean(means, own_means, "_rows").withColumns(lag_means)
     means = fill_with_overall_mean(means, list(lag_means), "_rows")
-    return means.select(*entity, *own_means, *lag_means)
+    return means.select(*entity, F.explode("_slices").alias("_slice"), *own_means, *lag_means)

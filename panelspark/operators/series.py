@@ -88,6 +88,11 @@ class Series:
         large = sizes.filter(F.col("rows") > limit)
         return replace(series, marks=series._sample_marks(df, large, limit))
 
+    @property
+    def partition(self) -> list[str]:
+        """The columns that windows are partitioned by."""
+        return [*self.entity, "_slice"] if self.marks else list(self.entity)
+
     def with_slices(self, df: DataFrame) -> DataFrame:
         """Add each row's ``_zone``, the number of marks up to it, and its ``_slice``.
 
@@ -101,14 +106,17 @@ class Series:
 
     def shift(self, df: DataFrame, shifts: Mapping[str, Shift]) -> DataFrame:
         """Add one column per shift."""
+        return self.shift_in_slices(df, shifts).drop("_slice")
+
+    def shift_in_slices(self, df: DataFrame, shifts: Mapping[str, Shift]) -> DataFrame:
+        """Like ``shift``, but with ``_slice``, so that a join on ``partition`` needs no shuffle."""
         offsets = [shift.offset for shift in shifts.values()]
         if max(map(abs, offsets)) > self.reach:
             raise ValueError(f"this series was made for shifts of at most {self.reach} rows")
-        partition = (*self.entity, "_host") if self.marks else self.entity
-        window = Window.partitionBy(*partition).orderBy(*self.order)
+        window = Window.partitionBy(*self.partition).orderBy(*self.order)
         shifted = {name: F.lag(*shift).over(window) for name, shift in shifts.items()}
         if not self.marks:
-            return df.withColumns(shifted)
+            return df.withColumns(shifted | {"_slice": F.lit(0)})
 
         own, side = F.col("_slice"), F.col("_zone") % 3
         hosts = (
@@ -119,14 +127,15 @@ class Series:
         return (
             self.with_slices(df)
             .select("*", F.posexplode(hosts).alias("_guest", "_host"))
+            .withColumn("_slice", F.col("_host"))
             .withColumns(shifted)
             .filter(F.col("_guest") == 0)
-            .drop("_zone", "_slice", "_guest", "_host")
+            .drop("_zone", "_guest", "_host")
         )
 
     def running_total(self, df: DataFrame, name: str, amount: Column) -> DataFrame:
         """Add the entity's sum of a non-null ``amount`` up to and including each row."""
-        partition = (*self.entity, "_slice") if self.marks else self.entity
+        partition = self.partition
         ordered = Window.partitionBy(*partition).orderBy(*self.order)
         so_far = F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
         if not self.marks:

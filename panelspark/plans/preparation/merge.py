@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.names import Aliases
 from panelspark.operators.calendar import Period, by_month
-from panelspark.operators.columns import arrange_columns, named, require_columns, union_all
+from panelspark.operators.columns import arrange_columns, named, require_columns
 from panelspark.operators.series import Series
 from panelspark.plans.preparation.coverage import source_calendar
 from panelspark.plans.preparation.cyclones import read_storms
@@ -52,17 +52,16 @@ def merge_sources(
     require_columns(storms, PROVINCE_MONTH, "cyclone months")
     context = _month_context(doses, weather, storms, aliases, period)
     reports = with_canonical_province(doses.filter(period.covers(F.col("year"))), aliases)
-    # The reports stand on the left, where Spark can split a hot key; empty months are appended.
-    rows = union_all(
-        [
-            reports.join(context.filter("dose_rows > 0"), list(PROVINCE_MONTH), "left"),
-            context.filter("dose_rows = 0"),
-        ]
-    )
+    # The reports stand on the left, where Spark can split a hot key. They are numbered before the
+    # months without reports are appended, while they still lie as the join partitioned them.
+    reported = reports.join(context.filter("dose_rows > 0"), list(PROVINCE_MONTH), "left")
     sizes = context.groupBy(*PROVINCE_MONTH).agg(F.sum("dose_rows").alias("rows"))
-    months = Series.of(rows, PROVINCE_MONTH, [*report_key, "weather_spelling"], sizes)
-    lags = {f"cyclone_lag{lag}": _exposure_lag(lag) for lag in CYCLONE_LAGS}
-    merged = months.number_rows(rows, "seq").withColumns(lags)
+    by_report = Series.of(reported, PROVINCE_MONTH, [*report_key, "weather_spelling"], sizes)
+    by_spelling = Series(PROVINCE_MONTH, ("weather_spelling",))
+    rows = by_report.number_rows(reported, "seq").unionByName(
+        by_spelling.number_rows(context.filter("dose_rows = 0"), "seq"), allowMissingColumns=True
+    )
+    merged = rows.withColumns({f"cyclone_lag{lag}": _exposure_lag(lag) for lag in CYCLONE_LAGS})
     return arrange_columns(
         merged.drop("dose_rows", "weather_spelling", "exposure_before"),
         [*PANEL_KEY, *report_key, *DOSE_PANEL_VALUES, *WEATHER_VALUES, *CYCLONE_FEATURES],

@@ -21,6 +21,11 @@ STREAMED_TABLES = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(settings):
+    settings({"spark.sql.shuffle.partitions": "2"})
+
+
 @pytest.fixture
 def run_with_a_stop(spark, tmp_path, monkeypatch):
     """Runs a job that dies just after its first write of a batch, and then runs it again."""
