@@ -102,7 +102,7 @@ class Series:
         rows = df.withColumns({"_zone": F.lit(0), "_key": F.struct(*self.entity, *self.order)})
         for level in self.marks:
             rows = rows.withColumn("_zone", zone * 2 + flag(F.get(level, zone) <= key))
-        return rows.withColumn("_slice", F.expr("(_zone + 1) div 3")).drop("_key")
+        return rows.withColumn("_slice", F.expr("int((_zone + 1) div 3)")).drop("_key")
 
     def shift(self, df: DataFrame, shifts: Mapping[str, Shift]) -> DataFrame:
         """Add one column per shift."""
@@ -134,7 +134,10 @@ class Series:
         )
 
     def running_total(self, df: DataFrame, name: str, amount: Column) -> DataFrame:
-        """Add the entity's sum of a non-null ``amount`` up to and including each row."""
+        """Add the entity's sum of a non-null ``amount`` up to and including each row.
+
+        A whole table, a series without entity, comes out with its partitions in order.
+        """
         partition = self.partition
         ordered = Window.partitionBy(*partition).orderBy(*self.order)
         so_far = F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
@@ -142,6 +145,8 @@ class Series:
             return df.withColumn(name, so_far)
 
         rows = self.with_slices(df)
+        if not self.entity:
+            rows = rows.repartitionById(2 ** len(self.marks) // 3 + 1, F.col("_slice"))
         slices = Window.partitionBy(*self.entity).orderBy("_slice")
         earlier = F.sum("_subtotal").over(slices.rowsBetween(Window.unboundedPreceding, -1))
         # Only an entity that crosses a cut carries a subtotal, so there is at most one row per cut.

@@ -18,7 +18,7 @@ def in_export_order(panel: DataFrame) -> DataFrame:
     rows = panel.withColumn("unnamed", F.col("province").isNull())
     whole_table = Series.of(rows, [], ["unnamed", *PROVINCE_MONTH, "report_id"])
     numbered = whole_table.number_rows(rows, "position")
-    return numbered.select("report_id", "position", *EXPORT_VALUES).orderBy("position")
+    return numbered.select("report_id", "position", *EXPORT_VALUES).sortWithinPartitions("position")
 
 
 def sorted_csv_export(

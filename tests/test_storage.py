@@ -43,8 +43,7 @@ def test_csv_replaces_earlier_output(spark, tmp_path):
 
 
 @pytest.mark.slow
-def test_exported_files_are_sorted_in_name_order(spark, sample_dir, tmp_path, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_exported_files_are_sorted_in_name_order(spark, sample_dir, tmp_path):
     exported = JOBS["sorted_csv_export"](spark, sample_dir, str(tmp_path))
     files, positions = sorted(tmp_path.glob("sorted_dose_panel.csv/*.csv")), []
     for path in files:
