@@ -149,7 +149,9 @@ def _whole_training_set(
         cell: parts[cell] * INNER_FOLDS + (fold + parts[cell]) % INNER_FOLDS
         for cell, fold in fold_columns(rows, key, draws, INNER_FOLDS).items()
     }
-    with training_set(materialize(rows.withColumns(cells), "cells"), key, problems) as training:
+    needed = dict.fromkeys([*key, *(c for plan in plans for c in (plan.label, *plan.features))])
+    stored = materialize(rows.withColumns(cells).select(*needed, *cells), "cells")
+    with training_set(stored, key, problems) as training:
         training.require_rows(INNER_FOLDS)
         yield training
 

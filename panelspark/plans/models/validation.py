@@ -43,7 +43,9 @@ from panelspark.study import (
 
 logger = logging.getLogger(__name__)
 
-FEATURE_SETS = {"full_features": FULL_FEATURES, "weather_only": WEATHER_FEATURES}
+# The experiment with all features and the main label.
+MAIN = "full_features"
+FEATURE_SETS = {MAIN: FULL_FEATURES, "weather_only": WEATHER_FEATURES}
 _TEST_RESULTS = ("test_rows", "test_positives", *CONFUSION, *METRICS)
 
 
@@ -86,27 +88,28 @@ def matrix_with_thresholds(table: DataFrame) -> DataFrame:
 
 
 def threshold_experiments(matrix: DataFrame) -> dict[str, Experiment]:
-    """One experiment per alternative label; one that the matrix lacks is skipped with a warning."""
+    """One experiment per label; an alternative that the matrix lacks is skipped with a warning."""
     for label in ALTERNATIVE_LABELS:
         if label not in matrix.columns:
             logger.warning("skipping the target %s, which the input cannot give", label)
     features = present_columns(matrix, FULL_FEATURES)
     labels = present_columns(matrix, ALTERNATIVE_LABELS)
-    return {label: Experiment(features, label) for label in labels}
+    return {MAIN: Experiment(features)} | {label: Experiment(features, label) for label in labels}
 
 
 def compare_thresholds(folds: DataFrame) -> DataFrame:
-    """The size and the mean metrics of experiments that are named after their labels."""
-    thresholds = {LABEL: DROP_PCT} | ALTERNATIVE_LABELS
+    """The size and the mean metrics of the cross-validated ``threshold_experiments``."""
+    thresholds = {MAIN: DROP_PCT} | ALTERNATIVE_LABELS
     percent = F.map_from_arrays(F.lit(list(thresholds)), F.lit(list(thresholds.values())))
-    repeat = Window.partitionBy("experiment", "seed")
+    experiment, repeat = F.col("experiment"), Window.partitionBy("experiment", "seed")
     described = {
-        "target": F.col("experiment"),
-        "threshold_pct": percent[F.col("experiment")],
+        "target": F.when(experiment == MAIN, LABEL).otherwise(experiment),
+        "threshold_pct": percent[experiment],
         "total_rows": F.sum("test_rows").over(repeat),
         "positives": F.sum("test_positives").over(repeat),
     }
-    return average_metrics(folds.withColumns(described), list(described), repeat="seed")
+    own_folds = folds.filter(experiment.isin(*thresholds)).withColumns(described)
+    return average_metrics(own_folds, list(described), repeat="seed")
 
 
 def holdout_evaluation(
@@ -143,7 +146,7 @@ def repeated_cv(
     spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
 ) -> DataFrame:
     """Cross-validate the stack with five seeds and five stratified folds, fold by fold."""
-    experiments = {"full_features": Experiment(FULL_FEATURES)}
+    experiments = {MAIN: Experiment(FULL_FEATURES)}
     folds = validate(read_matrix(spark, data_dir), experiments, learners)
     total_rows = F.sum("test_rows").over(Window.partitionBy("seed")).alias("total_rows")
     return folds.select("seed", "fold", total_rows, "test_rows", *CONFUSION, *METRICS)
@@ -162,9 +165,7 @@ def threshold_sensitivity(
 ) -> DataFrame:
     """Show how the cross-validated metrics change when a drop means 5, 10, 15 or 20 percent."""
     matrix = matrix_with_thresholds(materialize(read_model_table(spark, data_dir), "feature_table"))
-    main = Experiment(present_columns(matrix, FULL_FEATURES))
-    experiments = {LABEL: main} | threshold_experiments(matrix)
-    return compare_thresholds(validate(matrix, experiments, learners))
+    return compare_thresholds(validate(matrix, threshold_experiments(matrix), learners))
 
 
 def forward_validation(
