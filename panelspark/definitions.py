@@ -18,7 +18,8 @@ def sql_definitions() -> dict[str, str]:
         return list(dict.fromkeys([*earlier, name]))
 
     def statement(name: str) -> str:
-        steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in needed(name))
+        # DuckDB 2.0 now and then fails an internal assertion when threads share a stored step.
+        steps = ",\n".join(f"{step} AS NOT MATERIALIZED (\n{texts[step]})" for step in needed(name))
         return f"WITH {steps}\nSELECT * FROM {name}"
 
     return {name: statement(name) for name in sorted(texts)}

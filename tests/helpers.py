@@ -29,7 +29,8 @@ def frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFra
 
 def run_sql(sql: str, data_dir: str | Path, **tables: pa.Table) -> pa.Table:
     """Run SQL over the tables of a folder; ``tables`` take the place of those with their names."""
-    with duckdb.connect() as connection:
+    # One thread, because DuckDB 2.0 can fail an internal assertion when several share a CTE.
+    with duckdb.connect(config={"threads": "1"}) as connection:
         for path in Path(data_dir).glob("*.parquet"):
             if path.stem not in tables:
                 files = path / "*" if path.is_dir() else path
