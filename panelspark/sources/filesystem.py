@@ -9,6 +9,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, which means the same on every machine."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     filesystem, location = _locate(spark, path)
