@@ -87,6 +87,14 @@ def shift_months(monthly: DataFrame, offsets: Sequence[int], name: str) -> DataF
     return copies.withColumns(year_and_month(month_index() + F.col(name)))
 
 
+def event_flags(events: DataFrame, entity: Sequence[str], lags: Mapping[str, int]) -> DataFrame:
+    """The months that lie any of the lags after an event, with a 0/1 column per lag."""
+    keys = [*entity, "year", "month"]
+    flags = {name: F.max(flag(F.col("_lag") == lag)) for name, lag in lags.items()}
+    moved = shift_months(events.select(*keys), list(lags.values()), "_lag")
+    return moved.groupBy(*keys).agg(*named(flags))
+
+
 def flag_events(
     rows: DataFrame, events: DataFrame, entity: Sequence[str], lags: Mapping[str, int]
 ) -> DataFrame:
@@ -95,8 +103,5 @@ def flag_events(
     A negative lag looks ahead. The events are moved and merged first, so that the rows take part in
     a single join and are never multiplied.
     """
-    keys = [*entity, "year", "month"]
-    flags = {name: F.max(flag(F.col("_lag") == lag)) for name, lag in lags.items()}
-    moved = shift_months(events.select(*keys), list(lags.values()), "_lag")
-    exposed = moved.groupBy(*keys).agg(*named(flags))
+    exposed, keys = event_flags(events, entity, lags), [*entity, "year", "month"]
     return ensure_flags(join_aggregate(rows, exposed, keys, "left"), list(lags))

@@ -13,7 +13,7 @@ windows are used.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -94,15 +94,20 @@ class Series:
         return [*self.entity, "_slice"] if self.marks else list(self.entity)
 
     def with_slices(self, df: DataFrame) -> DataFrame:
-        """Add each row's ``_zone``, the number of marks up to it, and its ``_slice``.
+        """Add each row's ``_zone``, the number of marks up to it, and its ``_slice``."""
+        rows = df.withColumn("_key", F.struct(*self.entity, *self.order))
+        rows = self._count_marks(rows, "_zone", lambda mark: mark <= F.col("_key"))
+        return rows.withColumn("_slice", _slice_of("_zone")).drop("_key")
 
-        The search takes one projection per level, which keeps it within generated code.
-        """
-        zone, key = F.col("_zone"), F.col("_key")
-        rows = df.withColumns({"_zone": F.lit(0), "_key": F.struct(*self.entity, *self.order)})
-        for level in self.marks:
-            rows = rows.withColumn("_zone", zone * 2 + flag(F.get(level, zone) <= key))
-        return rows.withColumn("_slice", F.expr("int((_zone + 1) div 3)")).drop("_key")
+    def copy_to_slices(self, df: DataFrame) -> DataFrame:
+        """Repeat rows that describe an entity for each of its slices, to join on ``partition``."""
+        if not self.marks:
+            return df
+        entity = F.struct(*self.entity)
+        rows = self._count_marks(df, "_from", lambda mark: mark.dropFields(*self.order) < entity)
+        rows = self._count_marks(rows, "_to", lambda mark: mark.dropFields(*self.order) <= entity)
+        slices = F.explode(F.sequence(_slice_of("_from"), _slice_of("_to")))
+        return rows.withColumn("_slice", slices).drop("_from", "_to")
 
     def shift(self, df: DataFrame, shifts: Mapping[str, Shift]) -> DataFrame:
         """Add one column per shift."""
@@ -138,6 +143,10 @@ class Series:
 
         A whole table, a series without entity, comes out with its partitions in order.
         """
+        return self.total_in_slices(df, name, amount).drop("_slice")
+
+    def total_in_slices(self, df: DataFrame, name: str, amount: Column) -> DataFrame:
+        """Like ``running_total``, but a join on ``partition`` can follow without a shuffle."""
         partition = self.partition
         ordered = Window.partitionBy(*partition).orderBy(*self.order)
         so_far = F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
@@ -160,13 +169,22 @@ class Series:
             rows.withColumn(name, so_far)
             .join(F.broadcast(carried), F.struct(*partition) == F.col("_carried_to"), "left")
             .withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
-            .drop("_zone", "_slice", *carried.columns)
+            .drop("_zone", *carried.columns)
         )
 
     def number_rows(self, df: DataFrame, name: str) -> DataFrame:
         """Add each row's number within its entity, counting from 1, as a bigint."""
         return self.running_total(df, name, F.lit(1))
 
+    def _count_marks(
+        self, df: DataFrame, name: str, passed: Callable[[Column], Column]
+    ) -> DataFrame:
+        """A binary search in one projection per level, which keeps it within generated code."""
+        rows, count = df.withColumn(name, F.lit(0)), F.col(name)
+        for level in self.marks:
+            rows = rows.withColumn(name, count * 2 + flag(passed(F.get(level, count))))
+        return rows
+
     def _sample_marks(self, df: DataFrame, large: DataFrame, limit: int) -> tuple[Column, ...]:
         """Pick the marks from a sorted sample of the large entities' keys."""
         keys = [*self.entity, *self.order]
@@ -193,6 +211,10 @@ class Series:
         return _search_levels(marks, found.schema["marks"].dataType)
 
 
+def _slice_of(zone: str) -> Column:
+    return F.expr(f"int(({zone} + 1) div 3)")
+
+
 def _search_levels(marks: list[dict], array_type: DataType) -> tuple[Column, ...]:
     """Sorted marks as array literals, one for each step of a binary search."""
     steps = [2**power for power in reversed(range(len(marks).bit_length()))]

@@ -7,7 +7,8 @@ from panelspark.ml.estimator import StackedClassifier
 from panelspark.ml.learner import Learners
 from panelspark.ml.stacking import BASE_LEARNERS
 from panelspark.operators.balance import spread
-from panelspark.operators.calendar import by_month, flag_events
+from panelspark.operators.calendar import by_month, event_flags
+from panelspark.operators.columns import ensure_flags
 from panelspark.plans.districts.panel import read_panel_and_storms
 from panelspark.plans.weather.gaps import past_only_weather_features
 from panelspark.sources.workspace import materialize
@@ -29,12 +30,14 @@ def forecast_cases(panel: DataFrame, storms: DataFrame, weather_lags: DataFrame)
     months = by_month("district_id")
     rates = {f"rate_lag{lag}": F.lag("completion_rate", lag).over(months) for lag in (1, 2)}
     cases = panel.withColumns(rates).filter(F.col("rate_change").isNotNull())
+    # Storms and weather meet first. The cases then take part in one join with a stored table, in
+    # which Spark can split a hot province-month.
     study_storms = storms.filter(STUDY_PERIOD.covers(F.col("year")))
-    return (
-        flag_events(cases, study_storms, ["province"], dict(zip(LAGGED_CYCLONES, CYCLONE_LAGS)))
-        .join(weather_lags, list(PROVINCE_MONTH), "left")
-        .select(*DISTRICT_MONTH, "province", F.col("drop_flag").alias("actual"), *FORECAST_FEATURES)
-    )
+    hits = event_flags(study_storms, ["province"], dict(zip(LAGGED_CYCLONES, CYCLONE_LAGS)))
+    known = materialize(hits.join(weather_lags, list(PROVINCE_MONTH), "full"), "known_before")
+    placed = ensure_flags(cases.join(known, list(PROVINCE_MONTH), "left"), LAGGED_CYCLONES)
+    actual = F.col("drop_flag").alias("actual")
+    return placed.select(*DISTRICT_MONTH, "province", actual, *FORECAST_FEATURES)
 
 
 def next_month_drop_forecast(
