@@ -58,8 +58,8 @@ def cyclone_months(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """List the province-months that a cyclone hit; rows with a bad date are quarantined."""
-    events = read_table(spark, data_dir, "cyclone_events")
     folder = output_folder(spark, output_dir)
+    events = read_table(spark, data_dir, "cyclone_events", folder, strict)
     return exposed_months(screened_storms(events, read_aliases(spark, data_dir), folder, strict))
 
 

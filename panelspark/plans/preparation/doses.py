@@ -98,5 +98,6 @@ def dose_panel(
 ) -> DataFrame:
     """Clean the dose reports into a labelled panel and store it as CSV."""
     folder = output_folder(spark, output_dir)
-    reports = screen_reports(read_table(spark, data_dir, "dose_reports"), folder, strict)
-    return store_csv(build_dose_panel(reports), f"{folder}/dose_panel.csv")
+    reports = read_table(spark, data_dir, "dose_reports", folder, strict)
+    panel = build_dose_panel(screen_reports(reports, folder, strict))
+    return store_csv(panel, f"{folder}/dose_panel.csv")

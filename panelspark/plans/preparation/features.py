@@ -10,6 +10,7 @@ from panelspark.functions.numbers import signed_ratio
 from panelspark.operators.columns import require_columns
 from panelspark.operators.imputation import imputed_lags
 from panelspark.operators.series import Shift
+from panelspark.plans.preparation.handover import has_stage_csv, read_stage_csv
 from panelspark.plans.preparation.merge import read_merged_panel
 from panelspark.plans.preparation.provinces import province_series
 from panelspark.sources.csv_files import store_csv
@@ -61,19 +62,39 @@ def with_drop_labels(
 def read_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table for models.
 
-    ``data_dir`` may be the output folder of a preparation run, whose stored table is then read.
-    From raw tables, it is built with only the key, the label, the features and the cyclone flags.
+    ``data_dir`` may be the output folder of earlier jobs, whose stored table is then read. From raw
+    tables, it is built with only the key, the label, the features and the cyclone flags.
     """
-    if (stored := finished_stage(spark, data_dir, "feature_table")) is not None:
+    if (stored := stored_feature_table(spark, data_dir)) is not None:
         return stored
     columns = [LABEL, *DOSE_FEATURES, *CYCLONE_FEATURES, *WEATHER_MEASURES]
     return build_feature_table(read_merged_panel(spark, data_dir, columns))
 
 
+def stored_feature_table(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The feature table that a preparation run, or else the feature stage, left in the folder."""
+    stored = finished_stage(spark, folder, "feature_table")
+    if stored is None and has_stage_csv(spark, folder, "feature_table"):
+        return read_stage_csv(spark, folder, "feature_table")
+    return stored
+
+
+def feature_stage(spark: SparkSession, study_dir: str) -> DataFrame:
+    """Make the feature table from nothing but the merged panel's CSV in the same folder."""
+    features = build_feature_table(read_stage_csv(spark, study_dir, "merged_panel"))
+    return store_csv(features, f"{study_dir}/feature_table.csv")
+
+
 def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill and lag the weather of the merged panel, and store the modelling table as CSV."""
+    """Fill and lag the weather of the merged panel, and store the modelling table as CSV.
+
+    A merged panel that the output folder holds as CSV is not built again.
+    """
+    folder = output_folder(spark, output_dir)
+    if has_stage_csv(spark, folder, "merged_panel"):
+        return feature_stage(spark, folder)
     features = build_feature_table(read_merged_panel(spark, data_dir))
-    return store_csv(features, f"{output_folder(spark, output_dir)}/feature_table.csv")
+    return store_csv(features, f"{folder}/feature_table.csv")
 
 
 def drop_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,19 +3,20 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.names import Aliases
 from panelspark.operators.calendar import Period, by_month
-from panelspark.operators.columns import arrange_columns, named, require_columns
+from panelspark.operators.columns import arrange_columns, named, require_columns, union_all
 from panelspark.operators.series import Series
 from panelspark.plans.preparation.coverage import source_calendar
 from panelspark.plans.preparation.cyclones import read_storms
 from panelspark.plans.preparation.doses import DOSE_PANEL_VALUES, REPORT_KEY, build_dose_panel
+from panelspark.plans.preparation.handover import has_stage_csv, read_stage_csv
 from panelspark.plans.preparation.provinces import with_canonical_province
 from panelspark.plans.preparation.weather import build_monthly_weather
-from panelspark.sources.csv_files import write_csv
+from panelspark.sources.csv_files import store_csv, write_csv
 from panelspark.sources.tables import read_aliases, read_table
 from panelspark.sources.workspace import materialize, output_folder
 from panelspark.study import (
@@ -31,6 +32,11 @@ from panelspark.study import (
 logger = logging.getLogger(__name__)
 
 WEATHER_VALUES = (*WEATHER_MEASURES, "weather_data_missing")
+# What the merge reads, with the raw table and the transformation that each is made of.
+_EARLIER_STAGES = {
+    "dose_panel": ("dose_reports", build_dose_panel),
+    "monthly_weather": ("weather_weeks", build_monthly_weather),
+}
 
 
 def merge_sources(
@@ -45,25 +51,28 @@ def merge_sources(
 
     A month gives one row per pair of its dose rows and weather rows, and one row if it has
     neither: spellings that only now fall together are not combined. ``seq`` numbers the rows of a
-    month, and the cyclone lags count rows in that order.
+    month, and the cyclone lags count rows in that order. Unknown columns pass through; where both
+    tables have one, that of the weather gets the prefix ``weather_``.
     """
     require_columns(doses, [*PROVINCE_MONTH, *report_key], "dose panel")
     require_columns(weather, [*PROVINCE_MONTH, *WEATHER_VALUES], "monthly weather")
     require_columns(storms, PROVINCE_MONTH, "cyclone months")
+    clashes = set(doses.columns).intersection(weather.columns).difference(PROVINCE_MONTH)
+    weather = weather.withColumnsRenamed({name: f"weather_{name}" for name in clashes})
     context = _month_context(doses, weather, storms, aliases, period)
     reports = with_canonical_province(doses.filter(period.covers(F.col("year"))), aliases)
-    # The reports stand on the left, where Spark can split a hot key. They are numbered before the
-    # months without reports are appended, while they still lie as the join partitioned them.
-    reported = reports.join(context.filter("dose_rows > 0"), list(PROVINCE_MONTH), "left")
-    sizes = context.groupBy(*PROVINCE_MONTH).agg(F.sum("dose_rows").alias("rows"))
-    by_report = Series.of(reported, PROVINCE_MONTH, [*report_key, "weather_spelling"], sizes)
-    by_spelling = Series(PROVINCE_MONTH, ("weather_spelling",))
-    rows = by_report.number_rows(reported, "seq").unionByName(
-        by_spelling.number_rows(context.filter("dose_rows = 0"), "seq"), allowMissingColumns=True
+    sizes = context.filter("weather_place = 1").withColumnRenamed("dose_rows", "rows")
+    months = Series.of(reports, PROVINCE_MONTH, report_key, sizes)
+    # A hot month is numbered in slices, and each slice meets its own copy of the month's context.
+    reported = months.total_in_slices(reports, "seq", F.lit(1)).join(
+        months.copy_to_slices(context.filter("dose_rows > 0")), months.partition, "left"
     )
+    unreported = context.filter("dose_rows = 0").withColumn("seq", F.lit(1))
+    seq = (F.col("seq") - 1) * F.greatest("weather_rows", F.lit(1)) + F.col("weather_place")
+    rows = union_all([reported, unreported]).withColumn("seq", seq)
     merged = rows.withColumns({f"cyclone_lag{lag}": _exposure_lag(lag) for lag in CYCLONE_LAGS})
     return arrange_columns(
-        merged.drop("dose_rows", "weather_spelling", "exposure_before"),
+        merged.drop("_slice", "dose_rows", "weather_rows", "weather_place", "exposure_before"),
         [*PANEL_KEY, *report_key, *DOSE_PANEL_VALUES, *WEATHER_VALUES, *CYCLONE_FEATURES],
     )
 
@@ -96,22 +105,28 @@ def read_merged_panel(
     return materialize(merged.select(*PANEL_KEY, *columns) if columns else merged, "merged_panel")
 
 
+def merge_stage(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Make the merged panel from the dose panel and monthly weather CSV in the output folder.
+
+    Of the raw tables, only the storm list and the aliases are read.
+    """
+    doses, weather = (read_stage_csv(spark, output_dir, name) for name in _EARLIER_STAGES)
+    return _store_merged(doses, weather, data_dir, output_dir)
+
+
 def merged_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Join doses, weather and cyclones onto the calendar, and store that and its profile as CSV."""
+    """Join doses, weather and cyclones onto the calendar, and store that and its profile as CSV.
+
+    A dose panel or monthly weather that the output folder holds as CSV is not built again.
+    """
     folder = output_folder(spark, output_dir)
-    aliases = read_aliases(spark, data_dir)
-    doses = build_dose_panel(read_table(spark, data_dir, "dose_reports"))
-    weather = build_monthly_weather(read_table(spark, data_dir, "weather_weeks"))
-    merged = merge_sources(
-        materialize(doses, "dose_panel"),
-        materialize(weather, "monthly_weather"),
-        read_storms(spark, data_dir, aliases),
-        aliases,
+    doses, weather = (
+        read_stage_csv(spark, folder, name)
+        if has_stage_csv(spark, folder, name)
+        else materialize(build(read_table(spark, data_dir, table, folder)), name)
+        for name, (table, build) in _EARLIER_STAGES.items()
     )
-    merged = materialize(merged, "merged_panel")
-    write_csv(merged, f"{folder}/merged_panel.csv")
-    _report_profile(merged, f"{folder}/merged_panel_profile.csv")
-    return merged
+    return _store_merged(doses, weather, data_dir, folder)
 
 
 def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +135,15 @@ def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_panel(read_merged_panel(spark, data_dir, columns))
 
 
+def _store_merged(doses: DataFrame, weather: DataFrame, data_dir: str, folder: str) -> DataFrame:
+    aliases = read_aliases(doses.sparkSession, data_dir)
+    storms = read_storms(doses.sparkSession, data_dir, aliases)
+    merged = materialize(merge_sources(doses, weather, storms, aliases), "merged_panel")
+    write_csv(merged, f"{folder}/merged_panel.csv")
+    _report_profile(merged, f"{folder}/merged_panel_profile.csv")
+    return merged
+
+
 def _month_context(
     doses: DataFrame, weather: DataFrame, storms: DataFrame, aliases: Aliases, period: Period
 ) -> DataFrame:
@@ -127,14 +151,14 @@ def _month_context(
     calendar = source_calendar(doses, weather, storms, aliases, period).select(
         *PROVINCE_MONTH,
         "dose_rows",
+        "weather_rows",
         "cyclone_exposure",
         _exposure_before().alias("exposure_before"),
     )
-    spelled = weather.filter(period.covers(F.col("year"))).select(
-        *PROVINCE_MONTH, F.col("province").alias("weather_spelling"), *WEATHER_VALUES
-    )
+    spelled = weather.filter(period.covers(F.col("year"))).withColumn("spelling", F.col("province"))
     context = calendar.join(with_canonical_province(spelled, aliases), list(PROVINCE_MONTH), "left")
-    return materialize(context, "month_context")
+    place = F.row_number().over(Window.partitionBy(*PROVINCE_MONTH).orderBy("spelling"))
+    return materialize(context.withColumn("weather_place", place).drop("spelling"), "month_context")
 
 
 def _exposure_before() -> Column:
@@ -158,9 +182,7 @@ def _exposure_lag(lag: int) -> Column:
 
 
 def _report_profile(merged: DataFrame, path: str) -> None:
-    profile = profile_panel(merged)
-    write_csv(profile, path)
-    total = profile.filter(F.col("province") == "").first()
+    total = store_csv(profile_panel(merged), path).filter(F.col("province") == "").first()
     logger.info(
         "merged %d provinces (listed in %s): %d rows, %d exposed, %d exposed one row earlier",
         total.provinces,

@@ -1,6 +1,6 @@
 """Weekly weather readings to province-months."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,13 +44,20 @@ def build_monthly_weather(
     Provinces are only lower-cased and stripped. A week counts wholly towards the month of its
     Monday. ``extra`` adds further aggregates of the readings. Works on streams as well.
     """
-    dated = dated_readings(readings)
-    return _roll_up(dated.withColumn("province", lower_strip(F.col("province"))), extra or {})
+    extra = extra or {}
+    dated = dated_readings(readings).withColumn("province", lower_strip(F.col("province")))
+    return _measures(dated.groupBy(*PROVINCE_MONTH).agg(*named(_totals()), *named(extra)), extra)
 
 
 def pooled_monthly_weather(readings: DataFrame, aliases: Aliases) -> DataFrame:
-    """Monthly weather per canonical province, so that all spellings of a name are pooled."""
-    return _roll_up(with_canonical_province(dated_readings(readings), aliases), {})
+    """Monthly weather per canonical province, so that all spellings of a name are pooled.
+
+    Readings are summed by spelling first, so a name is made canonical once per month.
+    """
+    totals = _totals()
+    spelled = dated_readings(readings).groupBy(*PROVINCE_MONTH).agg(*named(totals))
+    pooled = with_canonical_province(spelled, aliases).groupBy(*PROVINCE_MONTH)
+    return _measures(pooled.agg(*(F.sum(name).alias(name) for name in totals)))
 
 
 def read_pooled_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,17 +68,21 @@ def read_pooled_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Roll the weekly readings up to province-months and store them as CSV."""
-    monthly = build_monthly_weather(read_table(spark, data_dir, "weather_weeks"))
-    return store_csv(monthly, f"{output_folder(spark, output_dir)}/monthly_weather.csv")
+    folder = output_folder(spark, output_dir)
+    monthly = build_monthly_weather(read_table(spark, data_dir, "weather_weeks", folder))
+    return store_csv(monthly, f"{folder}/monthly_weather.csv")
 
 
-def _roll_up(dated: DataFrame, extra: Mapping[str, Column]) -> DataFrame:
+def _totals() -> dict[str, Column]:
+    """The sum and the number of each measure's finite values."""
     tmin, tmax, tp, rh = (finite(F.col(name)) for name in ("tmin", "tmax", "tp", "rh"))
-    measures = {
-        "tp": F.coalesce(F.sum(tp), F.lit(0.0)),
-        "temperature_avg": F.avg(midpoint(tmin, tmax)),
-        "rh": F.avg(rh),
-    }
+    values = {"tp": tp, "temperature_avg": midpoint(tmin, tmax), "rh": rh}
+    sums = {name: F.sum(value) for name, value in values.items()}
+    return sums | {f"{name}_count": F.count(value) for name, value in values.items()}
+
+
+def _measures(totals: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
+    means = {name: F.try_divide(name, f"{name}_count") for name in ("temperature_avg", "rh")}
+    monthly = totals.withColumns(means).fillna(0.0, "tp")
     missing = any_missing(WEATHER_MEASURES).alias("weather_data_missing")
-    monthly = dated.groupBy(*PROVINCE_MONTH).agg(*named(measures), *named(extra))
-    return monthly.select(*PROVINCE_MONTH, *measures, missing, *extra)
+    return monthly.select(*PROVINCE_MONTH, *WEATHER_MEASURES, missing, *extra)

@@ -36,19 +36,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.csv(path)
 
 
-def read_foreign_csv(spark: SparkSession, path: str, known: str | None = None) -> DataFrame:
-    """Read CSV files that others wrote, by the names in their header; an empty field is null.
-
-    Columns of the ``known`` schema get its types, with null for what does not fit, and others stay
-    text. Without a schema, the types are inferred in a pass of their own.
-    """
-    table = spark.read.csv(
-        path, header=True, escape='"', multiLine=True, enforceSchema=False, inferSchema=not known
-    )
-    fields = [f for f in StructType.fromDDL(known) if f.name in table.columns] if known else []
-    return table.withColumns({f.name: table[f.name].try_cast(f.dataType) for f in fields})
-
-
 def store_csv(df: DataFrame, path: str) -> DataFrame:
     """Write CSV files, replacing earlier output, and return them as read back."""
     write_csv(df, path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.names import Aliases
 from panelspark.sources import filesystem
-from panelspark.sources.csv_files import read_foreign_csv
+from panelspark.sources.foreign_csv import read_foreign_csv
 
 # The tables that the feature table is made of.
 RAW_TABLES = ("dose_reports", "weather_weeks", "cyclone_events", "province_aliases")
@@ -37,24 +37,33 @@ SCHEMAS = {
         contributions array<struct<feature: string, amount: double>>, scored_at timestamp""",
 }
 
-# The usual variants of the two Maputo provinces, for a data folder without an alias table.
-DEFAULT_ALIASES = (
-    ("cidade de maputo", "maputo city"),
-    ("maputo cidade", "maputo city"),
-    ("maputo provincia", "maputo province"),
-)
 # The alias rules become part of the query plan, so there must not be arbitrarily many.
 MAX_ALIASES = 10_000
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with the columns that it really has, so that jobs can check them."""
+def read_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """An input table with the columns that it really has, so that jobs can check them.
+
+    Rows of a CSV table that do not convert are quarantined in ``output_dir``, or if ``strict`` are
+    an error.
+    """
     path = _table_path(spark, data_dir, name)
     if path.endswith(".csv"):
-        return read_foreign_csv(spark, path, SCHEMAS.get(name))
+        return read_foreign_csv(spark, path, SCHEMAS.get(name), output_dir, strict)
     return spark.read.parquet(path)
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds the table in either format."""
+    return filesystem.exists(spark, _table_path(spark, data_dir, name))
+
+
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -74,8 +83,10 @@ def table_fingerprints(spark: SparkSession, data_dir: str, names: Iterable[str])
 
 def read_aliases(spark: SparkSession, data_dir: str) -> Aliases:
     """The replacements that unify province names, in the order of their rule ids."""
-    if not filesystem.exists(spark, _table_path(spark, data_dir, "province_aliases")):
-        return DEFAULT_ALIASES
+    if not has_table(spark, data_dir, "province_aliases"):
+        raise FileNotFoundError(
+            f"{data_dir} has no table province_aliases; to use no aliases, give one without rows"
+        )
     rules = read_table(spark, data_dir, "province_aliases").filter(F.col("old_text") != "")
     found = rules.orderBy("rule_id").take(MAX_ALIASES + 1)
     if len(found) > MAX_ALIASES:

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark.functions import dates, flags, names, numbers
-from panelspark.sources.tables import DEFAULT_ALIASES
 from tests.builders import day
 
 
@@ -107,14 +106,16 @@ def test_spellings_of_a_name_fall_together(evaluate):
         " Zambézia\t": "zambezia",
         "ZAMBE\u0301ZIA\u00a0": "zambezia",
         "Ｚambézia": "zambezia",
-        "Cidade de Maputo": "maputo city",
-        "MAPUTO PROVÍNCIA": "maputo province",
+        "Cidade de Tavrelo": "tavrelo city",
+        "TAVRELO PROVÍNCIA": "tavrelo province",
         "a  b,\nc": "a  b,\nc",
         "\u00a0 \t": None,
         "\u0301": None,
         None: None,
     }
-    found = evaluate(lambda name: names.canonical_name(name, DEFAULT_ALIASES), list(cases))
+    aliases = [("cidade de tavrelo", "tavrelo city"), ("tavrelo cidade", "tavrelo city")]
+    aliases.append(("tavrelo provincia", "tavrelo province"))
+    found = evaluate(lambda name: names.canonical_name(name, aliases), list(cases))
     assert found == list(cases.values())
 
 

@@ -5,6 +5,8 @@ from math import inf
 import pytest
 from pyspark.sql import functions as F
 
+from panelspark.jobs import JOBS
+from panelspark.ml.bayes import GaussianBayes
 from panelspark.operators.calendar import Period
 from panelspark.operators.columns import MissingColumnError
 from panelspark.plans.exposure.missingness import missingness_tests
@@ -16,7 +18,8 @@ from panelspark.plans.preparation.merge import merge_sources
 from panelspark.plans.preparation.weather import build_monthly_weather
 from panelspark.sources.quarantine import InvalidRowsError
 from panelspark.study import LABEL
-from tests.helpers import assert_rows, assert_table, defined, frame
+from tests.builders import deliver, load
+from tests.helpers import assert_rows, assert_table, defined, frame, rows_of
 
 REPORTS = "report_id bigint, province string, year int, mes string, rota1 double, rota2 double"
 READINGS = "province string, year int, week int, tmin double, tmax double, tp double, rh double"
@@ -109,3 +112,32 @@ def test_a_stopped_preparation_resumes(spark, sample_dir, tmp_path, monkeypatch)
     assert_table(summary, defined("study_preparation_run", sample_dir))
     stored = spark.read.parquet(f"{tmp_path}/feature_table")
     assert_table(stored, defined("feature_table", sample_dir))
+
+
+@pytest.mark.slow
+def test_every_value_survives_the_handovers_between_stages(spark, awkward_dir):
+    expected = rows_of(defined("feature_table", awkward_dir))
+    expected = [[None if value == "" else value for value in row] for row in expected]
+    assert_rows(JOBS["study_from_stage_csv"](spark, awkward_dir), expected)
+
+
+@pytest.mark.slow
+def test_stages_chain_through_one_folder_and_carry_edits_on(spark, sample_dir, tmp_path):
+    storms, study = tmp_path / "storms", tmp_path / "study"
+    for name in ("cyclone_events", "province_aliases"):
+        deliver(storms, name, load(sample_dir, name))
+    JOBS["dose_panel"](spark, sample_dir, str(study))
+    with pytest.raises(FileNotFoundError, match="monthly_weather.csv"):
+        JOBS["merge_stage"](spark, str(storms), str(study))
+    weather = defined("monthly_weather", sample_dir).to_pandas().assign(tp=7.0, station="007")
+    reordered = weather.astype({"year": float}).iloc[::-1, ::-1]
+    reordered.to_csv(study / "monthly_weather.csv", index=False)
+
+    JOBS["merged_panel"](spark, str(storms), str(study))
+    features = JOBS["feature_table"](spark, str(storms), str(study)).toPandas()
+    assert len(features) == len(defined("merged_panel", sample_dir))
+    assert set(features.tp_lag1.round(9)) == {7.0} and set(features.station.dropna()) == {"007"}
+
+    features.drop(columns=["rh_lag2", "remark"]).to_csv(tmp_path / "feature_table.csv")
+    result = JOBS["holdout_evaluation"](spark, str(tmp_path), {"bayes": GaussianBayes()}).first()
+    assert result.train_rows + result.test_rows == features[LABEL].count()
