@@ -1,23 +1,40 @@
 """A Parquet table whose rows can be replaced and removed by key."""
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelspark.sources import filesystem
 
+BUCKETS = 16
+# By bucket, the folders that make up its rows: a snapshot, and then the change sets in order.
+Layout = dict[str, list[str]]
+
+
+class Buckets(NamedTuple):
+    """The key ``columns`` whose hash deals the rows into ``count`` buckets."""
+
+    columns: Sequence[str] = ()
+    count: int = 1
+
+    def number(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.xxhash64(F.lit(0), *self.columns), F.lit(self.count))
+
 
 class KeyedTable:
-    """A snapshot plus numbered change sets, each a Parquet folder that is never edited.
+    """For each bucket, a snapshot plus numbered change sets, in folders that are never edited.
 
-    An update writes only the changed rows, and counts once Spark has marked its folder with
-    ``_SUCCESS``. A stop in mid-write therefore leaves the earlier table readable, and writing a
-    version again does nothing. Keys are never null; a key may have several rows, which are replaced
-    together. There is one writer at a time. Folders older than the newest snapshot are no longer
-    read, and are left for the storage's retention rules.
+    An update writes only the changed rows, and compacts only buckets that have had many changes. It
+    counts once a small file lists the folders of its version. A stop in mid-write therefore leaves
+    the earlier table readable, and writing a version again does nothing. Keys are never null; a key
+    may have several rows, which are replaced together. There is one writer at a time. Folders that
+    are no longer listed are left for the storage's retention rules.
     """
 
     def __init__(
@@ -26,28 +43,28 @@ class KeyedTable:
         path: str,
         key: Sequence[str],
         schema: StructType,
+        buckets: Buckets = Buckets(),
         compact_after: int = 16,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.schema = schema.toNullable()
+        self.buckets = buckets
         self.compact_after = compact_after
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table's rows, optionally as they were ``before`` a version."""
-        folders = self._current_folders(before)
-        if not folders:
-            return self.spark.range(0).select(
-                *(F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            )
-        rows = self._load(folders[:1])
-        if folders[1:]:
-            changes = self._load(folders[1:])
-            newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-            current = changes.filter("NOT _removed").join(newest, newest.columns, "left_semi")
-            rows = rows.join(newest, self.key, "left_anti").unionByName(current)
-        return rows.select(*self.schema.names)
+    def read(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows, optionally as they were ``before`` a version.
+
+        With ``near``, only the buckets are read in which those rows would lie.
+        """
+        _, layout = self._latest(before)
+        if near is not None and layout:
+            typed = {c: near[c].cast(self.schema[c].dataType) for c in self.buckets.columns}
+            numbers = near.withColumns(typed).select(self.buckets.number()).distinct()
+            wanted = {str(number) for (number,) in numbers.collect()}
+            layout = {bucket: layout[bucket] for bucket in wanted & layout.keys()}
+        return self._rows(layout)
 
     def upsert(
         self, rows: DataFrame, removed: DataFrame | None = None, version: int | None = None
@@ -56,43 +73,60 @@ class KeyedTable:
 
         ``version`` defaults to the next one. Returns False if it had been written already.
         """
-        folders = self._current_folders(math.inf)
-        last = max(map(_version, folders), default=-1)
+        last, layout = self._latest(math.inf)
         version = last + 1 if version is None else version
         if version <= last:
             return False
-        if len(folders) > self.compact_after:
-            self._write(self.read(), None, last, "snapshot")
-        if folders:
-            self._write(rows, removed, version, "changes")
-        else:
-            self._write(rows, None, version, "snapshot")
+        if crowded := {b: own for b, own in layout.items() if len(own) > self.compact_after}:
+            layout = {bucket: layout[bucket] for bucket in layout.keys() - crowded.keys()}
+            self._append(layout, self._rows(crowded), None, last, "snapshot")
+        self._append(layout, rows, removed, version, "changes")
+        listing = json.dumps({"buckets": self.buckets.count, "layout": layout})
+        filesystem.create_text(self.spark, self._listing_path(version), listing)
         return True
 
-    def _write(self, rows: DataFrame, removed: DataFrame | None, version: int, kind: str) -> None:
-        entries = rows.select(*self.schema.names, F.lit(False).alias("_removed"))
+    def _latest(self, before: float) -> tuple[int, Layout]:
+        names = filesystem.child_names(self.spark, f"{self.path}/versions")
+        version = max((int(n) for n in names if n.isdigit() and int(n) < before), default=-1)
+        if version < 0:
+            return version, {}
+        listing = json.loads(filesystem.read_text(self.spark, self._listing_path(version)))
+        if listing["buckets"] != self.buckets.count:
+            raise ValueError(f"{self.path} was made with {listing['buckets']} buckets")
+        return version, listing["layout"]
+
+    def _listing_path(self, version: int) -> str:
+        return f"{self.path}/versions/{version:012d}"
+
+    def _append(
+        self, layout: Layout, rows: DataFrame, removed: DataFrame | None, version: int, kind: str
+    ) -> None:
+        """Write one folder per bucket that has entries, and add it to the layout."""
+        typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        entries = rows.select(*typed, F.lit(False).alias("_removed"))
         if removed is not None:
             removals = removed.select(*self.key, F.lit(True).alias("_removed"))
             entries = entries.unionByName(removals, allowMissingColumns=True)
-        entries = entries.withColumn("_version", F.lit(version).cast("long"))
-        entries.write.mode("overwrite").parquet(f"{self.path}/{version:012d}-{kind}")
+        marks = {"_version": F.lit(version).cast("long"), "_bucket": self.buckets.number()}
+        entries, folder = entries.withColumns(marks), f"{version:012d}-{kind}"
+        entries = entries.hint("rebalance", "_bucket") if self.buckets.count > 1 else entries
+        entries.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/{folder}")
+        for name in filesystem.child_names(self.spark, f"{self.path}/{folder}"):
+            if name.startswith("_bucket="):
+                layout.setdefault(name.partition("=")[2], []).append(f"{folder}/{name}")
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
+    def _rows(self, layout: Layout) -> DataFrame:
+        if not layout:
+            nothing = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(0).select(*nothing)
+        rows = self._load(folders[0] for folders in layout.values()).filter("NOT _removed")
+        if later := [folder for folders in layout.values() for folder in folders[1:]]:
+            changes = self._load(later)
+            newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
+            current = changes.filter("NOT _removed").join(newest, newest.columns, "left_semi")
+            rows = rows.join(newest, self.key, "left_anti").unionByName(current)
+        return rows.select(*self.schema.names)
+
+    def _load(self, folders: Iterable[str]) -> DataFrame:
         stored = StructType(list(self.schema)).add("_removed", "boolean").add("_version", "long")
         return self.spark.read.schema(stored).parquet(*(f"{self.path}/{name}" for name in folders))
-
-    def _current_folders(self, before: float) -> list[str]:
-        """The newest finished snapshot, followed by the finished change sets after it."""
-        folders = []
-        for name in reversed(filesystem.child_names(self.spark, self.path)):
-            if not name.endswith(("-snapshot", "-changes")) or _version(name) >= before:
-                continue
-            if filesystem.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                folders.insert(0, name)
-                if name.endswith("-snapshot"):
-                    break
-        return folders
-
-
-def _version(folder: str) -> int:
-    return int(folder.partition("-")[0])

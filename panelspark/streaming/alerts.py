@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.plans.districts.panel import build_district_panel, latest_reports
-from panelspark.sources.keyed_table import KeyedTable
+from panelspark.sources.keyed_table import BUCKETS, Buckets, KeyedTable
 from panelspark.sources.tables import read_aliases, read_stream
 from panelspark.sources.workspace import materialize, output_folder
 from panelspark.streaming.runner import catch_up, each_batch
@@ -23,24 +23,27 @@ def stream_drop_alerts(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Raise and withdraw alerts for district completion drops as reports arrive, in any order.
 
     The stream settles which report counts for each month. The districts that a batch touches then
-    get their alerts worked out afresh, and replaced as a whole.
+    get their alerts worked out afresh, and replaced as a whole. Only their ``buckets`` are read.
     """
     folder = output_folder(spark, output_dir)
     reports = read_stream(spark, data_dir, "dose_reports", files_per_batch)
     winners = latest_reports(reports, read_aliases(spark, data_dir))
-    latest = KeyedTable(spark, f"{folder}/alert_reports", DISTRICT_MONTH, winners.schema)
+    by_district = Buckets(["district_id"], buckets)
+    path = f"{folder}/alert_reports"
+    latest = KeyedTable(spark, path, DISTRICT_MONTH, winners.schema, by_district)
     schema = standing_alerts(latest.read()).schema
-    alerts = KeyedTable(spark, f"{folder}/drop_alerts", ["district_id"], schema)
+    alerts = KeyedTable(spark, f"{folder}/drop_alerts", ["district_id"], schema, by_district)
 
     def update_alerts(changed: DataFrame, batch: int) -> None:
         changed = materialize(changed, "changed_reports")
         latest.upsert(changed, version=batch)
         touched = changed.select("district_id").distinct()
-        histories = latest.read().join(touched, "district_id", "left_semi")
+        histories = latest.read(near=touched).join(touched, "district_id", "left_semi")
         alerts.upsert(standing_alerts(histories), removed=touched, version=batch)
 
     catch_up(each_batch(winners, folder, "drop_alerts", update_alerts))

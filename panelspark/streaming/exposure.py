@@ -2,19 +2,21 @@
 
 A stream-stream join without a time limit would hold every report in the state store, and could not
 split a hot province. Both sides are kept as tables instead, and each batch joins what is new on one
-side with all of the other.
+side with those buckets of the other that hold the same province-months.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.flags import any_missing
-from panelspark.operators.calendar import flag_events
+from panelspark.operators.calendar import flag_events, shift_months
 from panelspark.operators.columns import union_all
 from panelspark.plans.preparation.cyclones import placed_storms
 from panelspark.plans.preparation.doses import DOSES, REPORT_KEY, dated_reports
 from panelspark.plans.preparation.provinces import with_canonical_province
-from panelspark.sources.keyed_table import KeyedTable
+from panelspark.sources.keyed_table import BUCKETS, Buckets, KeyedTable
 from panelspark.sources.tables import read_aliases, read_stream
 from panelspark.sources.workspace import materialize, output_folder
 from panelspark.streaming.runner import catch_up, each_batch
@@ -34,6 +36,7 @@ def stream_exposed_reports(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """List the reports made in or just after a cyclone month, as reports and notices arrive."""
     folder = output_folder(spark, output_dir)
@@ -45,21 +48,27 @@ def stream_exposed_reports(
     notices = read_stream(spark, data_dir, "cyclone_events", files_per_batch)
     storm_stream = placed_storms(notices, aliases).select(*PROVINCE_MONTH)
 
-    reports = KeyedTable(spark, f"{folder}/seen_reports", REPORT_KEY, report_stream.schema)
-    storms = KeyedTable(spark, f"{folder}/seen_storms", PROVINCE_MONTH, storm_stream.schema)
-    schema = exposed_reports(reports.read(), storms.read()).schema
-    matches = KeyedTable(spark, f"{folder}/exposed_reports", REPORT_KEY, schema)
+    def table(name: str, key: Sequence[str], rows: DataFrame) -> KeyedTable:
+        by_place = Buckets(PROVINCE_MONTH, buckets)
+        return KeyedTable(spark, f"{folder}/{name}", [*PROVINCE_MONTH, *key], rows.schema, by_place)
+
+    reports = table("seen_reports", REPORT_KEY, report_stream)
+    storms = table("seen_storms", [], storm_stream)
+    matches = table("exposed_reports", REPORT_KEY, exposed_reports(reports.read(), storms.read()))
 
     def match_arrivals(arrivals: DataFrame, batch: int) -> None:
         arrivals = materialize(arrivals, "arrivals")
         new_reports = arrivals.filter("report_id IS NOT NULL")
         noticed = arrivals.filter("report_id IS NULL").select(*PROVINCE_MONTH).distinct()
-        new_storms = noticed.join(storms.read(before=batch), list(PROVINCE_MONTH), "left_anti")
+        known = storms.read(before=batch, near=noticed)
+        new_storms = materialize(noticed.join(known, list(PROVINCE_MONTH), "left_anti"), "storms")
         reports.upsert(new_reports, version=batch)
         storms.upsert(new_storms, version=batch)
-        newly_hit = exposed_reports(reports.read(before=batch), new_storms).drop(*_LAGS)
-        candidates = newly_hit.unionByName(new_reports)
-        matches.upsert(exposed_reports(candidates, storms.read()), version=batch)
+        reached = shift_months(new_storms, list(_LAGS.values()), "lag")
+        newly_hit = exposed_reports(reports.read(before=batch, near=reached), new_storms)
+        candidates = materialize(newly_hit.drop(*_LAGS).unionByName(new_reports), "candidates")
+        causes = shift_months(candidates, [-lag for lag in _LAGS.values()], "lag")
+        matches.upsert(exposed_reports(candidates, storms.read(near=causes)), version=batch)
 
     both = union_all([report_stream, storm_stream])
     catch_up(each_batch(both, folder, "exposed_reports", match_arrivals))

@@ -8,17 +8,20 @@ from math import inf
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
 from panelspark.jobs import JOBS
 from panelspark.sources import workspace
-from panelspark.sources.csv_files import store_csv
-from panelspark.sources.keyed_table import KeyedTable
+from panelspark.sources.csv_files import store_csv, write_csv
+from panelspark.sources.foreign_csv import read_foreign_csv
+from panelspark.sources.keyed_table import Buckets, KeyedTable
+from panelspark.sources.quarantine import InvalidRowsError
 from panelspark.sources.stages import RECEIPT, StagedRun
-from panelspark.sources.tables import DEFAULT_ALIASES, read_aliases, read_table
-from tests.builders import day
-from tests.helpers import assert_rows, frame, rows_of
+from panelspark.sources.tables import read_aliases, read_table
+from tests.builders import day, load
+from tests.helpers import assert_rows, assert_table, defined, frame, rows_of
 
 
 def test_any_text_survives_csv(spark, tmp_path):
@@ -53,15 +56,54 @@ def test_exported_files_are_sorted_in_name_order(spark, sample_dir, tmp_path):
     assert positions == list(range(1, exported.count() + 1))
 
 
-def test_tables_may_come_as_csv(spark, tmp_path):
-    (tmp_path / "cyclone_events.csv").write_text("year,month,province\n2019,03,a\nsoon,Mar,\n")
-    events = read_table(spark, str(tmp_path), "cyclone_events")
-    assert_rows(events, [(2019, "03", "a"), (None, "Mar", None)])
-    assert read_aliases(spark, str(tmp_path)) == DEFAULT_ALIASES
+def test_csv_values_that_do_not_convert_are_quarantined_or_fatal(spark, tmp_path):
+    text = "year,month,province\n2019.0,03,a\nsoon,Mar,\n2019.5,1,b\n,May,c\n"
+    (tmp_path / "cyclone_events.csv").write_text(text)
+    events = read_table(spark, str(tmp_path), "cyclone_events", str(tmp_path))
+    assert_rows(events.select("year", "month", "province"), [(2019, "03", "a"), (None, "May", "c")])
+    rejected = spark.read.parquet(f"{tmp_path}/quarantine/cyclone_events_csv")
+    reason = "year does not convert"
+    assert_rows(rejected, [("soon", "Mar", None, reason), ("2019.5", "1", "b", reason)])
+    with pytest.raises(InvalidRowsError):
+        read_table(spark, str(tmp_path), "cyclone_events", strict=True)
+
+
+def test_the_aliases_must_be_given(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="province_aliases"):
+        read_aliases(spark, str(tmp_path))
     (tmp_path / "province_aliases.csv").write_text("rule_id,old_text,new_text\n10,c,\n9,a,b\n")
     assert read_aliases(spark, str(tmp_path)) == [("a", "b"), ("c", "")]
 
 
+@pytest.mark.parametrize(
+    ("table", "job"), [("weather_weeks", "monthly_weather"), ("dose_reports", "dose_panel")]
+)
+def test_a_table_saved_by_pandas_gives_the_same_result(spark, sample_dir, tmp_path, table, job):
+    rows = load(sample_dir, table).to_pandas().replace("", None).astype({"year": float})
+    rows.to_csv(tmp_path / f"{table}.csv", index=False)
+    same = pa.Table.from_pandas(rows, load(sample_dir, table).schema)
+    assert_table(JOBS[job](spark, str(tmp_path)), defined(job, sample_dir, **{table: same}))
+
+
+def test_any_text_survives_a_reader_that_does_not_know_the_writer(spark, tmp_path):
+    pieces = ["", '"', ",", "\\", "\n", "\r", " ", "\t", "#", "é", "\0"]
+    texts = {"".join(mix) for mix in itertools.product(pieces, repeat=3)}
+    rows, schema = [(text, n, text) for n, text in enumerate(texts)], "a string, n int, b string"
+    write_csv(frame(spark, rows, schema), str(tmp_path))
+    expected = [(text or None, n, text or None) for text, n, _ in rows]
+    assert_rows(read_foreign_csv(spark, str(tmp_path), schema), expected)
+
+
+def test_only_files_with_line_breaks_in_fields_are_read_whole(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "20k"})
+    lines = "".join(f'{n},"a,""b"\r\n' for n in range(10_000))
+    (tmp_path / "plain [1].csv").write_text(f"n,text\r\n{lines}")
+    (tmp_path / "broken.csv").write_text('text,n\n"two\nlines",-1\n')
+    table = read_foreign_csv(spark, str(tmp_path), "n int, text string")
+    assert_rows(table, [(-1, "two\nlines"), *((n, 'a,"b') for n in range(10_000))])
+    assert len(table.inputFiles()) > 5
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path), ["k"], entries(spark).schema, compact_after=2)
@@ -79,10 +121,26 @@ def test_keys_are_replaced_and_removed_as_a_whole(spark, table):
     table.upsert(entries(spark, ("d", 6)))
     assert_rows(table.read(), [("b", 4), ("b", 5), ("c", 1), ("d", 6)])
     assert_rows(table.read(before=2), [("a", 3), ("c", 1)])
-    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    folders = {Path(file).parents[1].name for file in table.read().inputFiles()}
     assert folders == {"000000000002-snapshot", "000000000003-changes"}
 
 
+def test_a_batch_for_one_key_reads_and_compacts_only_its_bucket(spark, tmp_path):
+    start = entries(spark, *((str(n), 0) for n in range(40)))
+    buckets = Buckets(["k"], 4)
+    table = KeyedTable(spark, str(tmp_path), ["k"], start.schema, buckets, compact_after=2)
+    table.upsert(start)
+    for value in (1, 2, 3):
+        table.upsert(entries(spark, ("7", value)))
+    near = table.read(near=entries(spark, ("7", 0)))
+    read = {Path(file).parent.name for file in near.inputFiles()}
+    assert len(read) == 1
+    assert {folder.name for folder in tmp_path.glob("*-snapshot/_bucket=*")} == read
+    assert_rows(table.read(), [(str(n), 3 * (n == 7)) for n in range(40)])
+    with pytest.raises(ValueError, match="made with 4 buckets"):
+        KeyedTable(spark, str(tmp_path), ["k"], start.schema).read()
+
+
 def test_a_failed_or_repeated_write_changes_nothing(spark, table):
     assert table.upsert(entries(spark, ("a", 1)), version=0)
     assert not table.upsert(entries(spark, ("a", 2)), version=0)
