@@ -1,5 +1,7 @@
 """Completion with true month lags: one report per district and month, on a complete calendar."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,12 +29,12 @@ _RECENCY = ("received_at", "report_id")
 _SKETCH_SIZE_LOG2 = 14
 
 
-def usable_reports(reports: DataFrame, aliases: Aliases) -> DataFrame:
+def usable_reports(reports: DataFrame, aliases: Aliases, keep: Sequence[str] = ()) -> DataFrame:
     """The reports with a district, a canonical province and a month of the study."""
     require_columns(reports, ["district_id", *_RECENCY], "dose reports")
     in_study = F.col("district_id").isNotNull() & STUDY_PERIOD.covers(F.col("year"))
     usable = with_canonical_province(dated_reports(reports).filter(in_study), aliases)
-    return usable.select(*DISTRICT_MONTH, "province", "report_id", *DOSES, "received_at")
+    return usable.select(*DISTRICT_MONTH, "province", "report_id", *DOSES, "received_at", *keep)
 
 
 def unusable_reason(aliases: Aliases) -> Column:
