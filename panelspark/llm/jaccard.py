@@ -9,7 +9,9 @@
 4. Only texts with a surviving pair have their shingles sent to the tile, to be compared exactly.
 
 Pairs never become rows. A tile returns, for each of its texts, a count of links and one link that
-keeps its component together.
+keeps its component together. Counting the links of a crowd of near copies takes all of its tiles.
+Where only the classes matter, a crowd is first compared with one of its blocks, and texts that this
+connects are not compared with each other again.
 """
 
 from collections.abc import Iterator
@@ -26,11 +28,14 @@ from panelspark.llm.arrays import list_parts
 from panelspark.llm.components import smallest_connected
 from panelspark.llm.frames import filter_by_keys, join_groups, text_key
 from panelspark.llm.texts import Texts, per_text
+from panelspark.operators.columns import union_all
 from panelspark.sources.workspace import materialize
 
 _FINGERPRINT = ["high", "low"]
 # Texts follow a bucket of more than this many first, so that it spreads over few blocks.
 _CROWDED = 64
+# Up to this many blocks, a group is compared in full sooner than in two passes.
+_FEW_BLOCKS = 8
 
 
 class Similarity(NamedTuple):
@@ -54,12 +59,12 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     is the least id that links lead to. A similarity of exactly the threshold is a link. Every link
     is verified on 64-bit shingle hashes; at the defaults, fewer than one in a million is missed.
 
-    Words are runs of letters, digits and non-ASCII characters, with A-Z lowered. A text shorter than
-    a shingle is one shingle. A null or empty text is linked to nothing. Rows that share an id are
-    one document, with a fixed one of their texts, and rows without an id take no part. No rows give
-    no rows, and other columns are ignored.
+    Words are runs of letters, digits and non-ASCII characters, with A-Z lowered. A text shorter
+    than a shingle is one shingle. A null or empty text is linked to nothing. Rows that share an id
+    are one document, with a fixed one of their texts, and rows without an id take no part. No rows
+    give no rows, and other columns are ignored.
     """
-    return _classes(docs, similarity).select("doc_id", "class_id", "n_links")
+    return _classes(docs, similarity, every_link=True).select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -67,7 +72,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows without an id are in no class, and stay.
     """
-    classes = materialize(_classes(docs, similarity), "classes")
+    classes = materialize(_classes(docs, similarity, every_link=False), "classes")
     first, repeated = F.col("doc_id") == F.col("class_id"), F.col("repeats") > 1
     by_id = {"doc_id": F.col("doc_id")}
     single = filter_by_keys(docs, classes.filter(~first | repeated), by_id, "left_anti")
@@ -75,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return single.union(several.dropDuplicates(["doc_id"]))
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(docs: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
     if not 0.7 <= similarity.threshold <= 1:
         raise ValueError("the bands find links reliably only for thresholds from 0.7 to 1")
     named = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
@@ -85,13 +90,21 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = copies.agg(first, F.count("*").alias("copies"))
     texts = materialize(texts.select(*_FINGERPRINT, "first.*", "copies"), "texts")
 
-    survivors = _prune(_tiles(_blocks(texts, similarity)), similarity)
-    linked = _verify(survivors, named, similarity)
-    roots = smallest_connected(linked.filter("root < id").select("id", "root"))
+    def compare(placed: DataFrame, pairs: DataFrame) -> DataFrame:
+        return _verify(_prune(_tiles(placed, pairs), similarity), named, similarity)
+
+    candidates, found = _candidates(texts), []
+    placed = _in_blocks(candidates.withColumn("core", F.lit(None).cast("long")), similarity)
+    crowds = placed.filter(F.col("blocks") > _FEW_BLOCKS)
+    if not every_link and not crowds.isEmpty():
+        found.append(compare(crowds, crowds.select("first_block", "block").distinct()))
+        cores = _roots(found[0]).toDF("id", "core")
+        placed = _in_blocks(materialize(candidates.join(cores, "id", "left"), "cores"), similarity)
+    linked = union_all([*found, compare(placed, _touching_blocks(placed))])
     counts = linked.groupBy("id").agg(F.sum("links").alias("links"))
     outcomes = (
         texts.join(counts, "id", "left")
-        .join(roots, "id", "left")
+        .join(_roots(linked), "id", "left")
         .select(
             *_FINGERPRINT,
             F.col("copies").alias("rows"),
@@ -121,10 +134,14 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(chosen.select("doc_id", "repeats", "text.key", "text.sketch.*"), "sketches")
 
 
-def _blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts that share a band, each with its shared ``buckets`` and its one ``block``.
+def _roots(linked: DataFrame) -> DataFrame:
+    return smallest_connected(linked.filter("root < id").select("id", "root"))
 
-    A text goes with the least id that it shares a band with, so similar texts mostly meet.
+
+def _candidates(texts: DataFrame) -> DataFrame:
+    """The texts that share a band, each with its shared ``buckets`` and an ``anchor``.
+
+    The anchor is the least id that a text shares a band with, so similar texts mostly agree on it.
     """
     entries = texts.select("id", F.posexplode("bands"))
     entries = entries.select("id", F.xxhash64("pos", "col").alias("bucket"))
@@ -135,28 +152,44 @@ def _blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
         F.coalesce(crowded_least, F.min("least")).alias("anchor"),
         F.collect_list("bucket").alias("buckets"),
     )
-    anchored = materialize(anchored.join(texts.drop(*_FINGERPRINT), "id"), "candidates")
+    return materialize(anchored.join(texts.drop(*_FINGERPRINT), "id"), "candidates")
+
 
+def _in_blocks(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Deal each group into ``blocks``: a ``core`` known to be connected, or else an anchor's."""
+    group = F.xxhash64(F.coalesce("core", "anchor"), F.isnull("core"))
+    grouped = candidates.withColumn("group", group)
     load = F.greatest(F.lit(1 / similarity.block_texts), F.col("size") / similarity.block_shingles)
-    groups = anchored.groupBy("anchor").agg(
+    sizes = grouped.groupBy("group").agg(
         F.count("*").alias("rows"), F.ceil(F.sum(load)).alias("blocks")
     )
-    large = materialize(groups.filter("blocks > 1"), "large_groups")
-    salt = F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1)))
-    placed = join_groups(anchored, large, ["anchor"], "left")
-    return placed.withColumn("block", F.xxhash64("anchor", salt))
-
-
-def _tiles(placed: DataFrame) -> DataFrame:
-    """Each pair of blocks with a bucket in common, once, with the sketches of both."""
-    touched = placed.select(F.explode("buckets").alias("bucket"), "block").distinct()
-    member = F.struct("id", "key", "copies", "bands")
-    blocks = placed.groupBy("block").agg(F.collect_list(member))
-    pairs = touched.toDF("bucket", "left").join(touched.toDF("bucket", "right"), "bucket")
+    large = materialize(sizes.filter("blocks > 1"), "large_groups")
+    salt = F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1))).cast("int")
+    return join_groups(grouped, large, ["group"], "left").withColumns(
+        {"block": F.xxhash64("group", salt), "first_block": F.xxhash64("group", F.lit(0))}
+    )
+
+
+def _touching_blocks(placed: DataFrame) -> DataFrame:
+    """Each pair of blocks with a bucket in common, once; those of one core never meet."""
+    touched = placed.select(F.explode("buckets").alias("bucket"), "core", "block").distinct()
+    sides = touched.select(F.struct("bucket", "core").alias("side"), F.col("block").alias("other"))
+    opposite = sides.select("side.bucket", "side").distinct()
     return (
-        pairs.filter(F.col("left") <= F.col("right"))
-        .select("left", "right")
+        touched.join(opposite, "bucket")
+        .filter(F.coalesce(F.col("core") != F.col("side.core"), F.lit(True)))
+        .join(sides, "side")
+        .filter(F.col("block") <= F.col("other"))
+        .select("block", "other")
         .distinct()
+    )
+
+
+def _tiles(placed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Pairs of blocks, with the sketches of both."""
+    blocks = placed.groupBy("block").agg(F.collect_list(F.struct("id", "key", "copies", "bands")))
+    return (
+        pairs.toDF("left", "right")
         .join(blocks.toDF("left", "left_texts"), "left")
         .join(blocks.toDF("right", "right_texts"), "right")
     )

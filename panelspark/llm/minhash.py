@@ -53,7 +53,7 @@ def shingle_hashes(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketch(texts: Texts, length: int) -> pa.Array:
-    """Each text's ``SKETCH``: a 128-bit fingerprint of its shingles, their number, and its bands."""
+    """Each text's ``SKETCH``: a 128-bit hash of its shingles, their number, and its bands."""
     hashes, offsets = shingle_hashes(texts, length)
     filled = np.flatnonzero(np.diff(offsets))
     short, starts = (hashes >> 32).astype(np.uint32) | 1, offsets[filled]
@@ -80,9 +80,8 @@ def posterior(matches: int, compared: int, threshold: float) -> float:
 
     It is the upper tail of Beta(matches + 1, compared - matches + 1), written as a binomial sum.
     """
-    n = compared + 1
-    terms = (math.comb(n, k) * threshold**k * (1 - threshold) ** (n - k) for k in range(matches + 1))
-    return math.fsum(terms)
+    n, p = compared + 1, threshold
+    return math.fsum(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(matches + 1))
 
 
 def least_matches(threshold: float, tolerance: float) -> list[int]:
@@ -99,7 +98,8 @@ def promising_pairs(
     """Of two blocks of sketches, the pairs that share a band and outlast Bayesian pruning."""
     collide = (left[:, None] == right).any(axis=2)
     firsts, seconds = np.nonzero(np.triu(collide, 1) if same else collide)
-    left, right = (each.view(np.uint16).reshape(len(each), len(needed), -1) for each in (left, right))
+    by_step = (-1, len(needed), VALUES_PER_STEP)
+    left, right = left.view(np.uint16).reshape(by_step), right.view(np.uint16).reshape(by_step)
     matches = np.zeros(len(firsts), np.int64)
     for step, least in enumerate(needed):
         matches += np.count_nonzero(left[firsts, step] == right[seconds, step], axis=1)

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelspark.llm import minhash
+from panelspark.llm import jaccard, minhash
 from panelspark.llm.definitions import NEAR_DUPLICATE_CLASSES
 from panelspark.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes
 from panelspark.llm.queries import near_duplicate_classes
@@ -23,7 +23,8 @@ def crowded_texts() -> list[str | None]:
     texts += [f"{prose(40, 2)} {prose(12, n)}" for n in range(100, 170)]
     texts += [prose(104, 3), prose(84, 3), prose(104, 4), prose(83, 4)]
     texts += [prose(3000, 5), edited(prose(3000, 5), 20, 0)]
-    return texts + ["a b", "A, b!", "b a", "?!", "?!", "!?", None, None, "", "", "a " * 9, "a " * 20]
+    texts += ["a b", "A, b!", "b a", "?!", "?!", "!?"]
+    return texts + [None, None, "", "", "a " * 9, "a " * 20]
 
 
 @pytest.mark.parametrize("block_texts", [7, 400])
@@ -37,6 +38,19 @@ def test_classes_and_links_equal_the_comparison_of_all_pairs(spark, tmp_path, bl
     assert_rows(drop_near_duplicates(docs, similarity).select("doc_id"), firsts)
 
 
+def test_removing_a_tight_crowd_takes_tiles_in_proportion_to_its_size(spark, monkeypatch):
+    prune, tiles = jaccard._prune, []
+
+    def count_and_prune(pairs, similarity):
+        tiles.append(pairs.count())
+        return prune(pairs, similarity)
+
+    monkeypatch.setattr(jaccard, "_prune", count_and_prune)
+    docs = documents(spark, [(n, edited(prose(300, 0), 1, n)) for n in range(400)])
+    assert_rows(drop_near_duplicates(docs, Similarity(block_texts=10)).select("doc_id"), [(0,)])
+    assert sum(tiles) < 3 * 40
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = (np.arange(100_000) + 0.5) / 100_000
     density = grid**24 * (1 - grid) ** 8
