@@ -7,7 +7,7 @@ the contiguous run of tokens with the highest sum.
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -33,6 +33,8 @@ _PRIOR_RATES = {
     "li": 0.7,
 }
 _USUAL_RATE = 0.9
+# A page that marks its article is believed until labels say otherwise.
+_ZONE_RATES = {markup.INSIDE: 0.95, markup.OUTSIDE: 0.01}
 
 
 @dataclass(frozen=True)
@@ -42,9 +44,9 @@ class Weights:
     rates: Mapping[tuple[str, str], float] = field(default_factory=dict)
 
     def rate(self, zone: str, kind: str) -> float:
-        """The most specific rate that is known."""
-        learned = self.rates.get((zone, kind)) or self.rates.get((markup.UNMARKED, kind))
-        return learned or _PRIOR_RATES.get(kind.lstrip("</"), _USUAL_RATE)
+        """The learned rate, or else the prior."""
+        prior = _ZONE_RATES.get(zone) or _PRIOR_RATES.get(kind.lstrip("</"), _USUAL_RATE)
+        return self.rates.get((zone, kind), prior)
 
     def score(self, token: Token) -> float:
         """Positive for words, negative for everything else."""
@@ -106,15 +108,11 @@ def fit_weights(
         for key in {(zone, kind), (markup.UNMARKED, kind)}:
             tokens[key] += seen
             main[key] += in_main
-    rates: dict[tuple[str, str], float] = {}
-    # The rates over all zones come first, as they are the priors of those within a zone.
-    for key in sorted(tokens, key=lambda key: key[0] != markup.UNMARKED):
-        prior = _PRIOR_TOKENS * Weights(rates).rate(*key)
-        rates[key] = (main[key] + prior) / (tokens[key] + _PRIOR_TOKENS)
-    return Weights(rates)
+    priors = {key: _PRIOR_TOKENS * Weights().rate(*key) for key in tokens}
+    return Weights({key: (main[key] + priors[key]) / (tokens[key] + _PRIOR_TOKENS) for key in main})
 
 
-def _per_page(function) -> Column:
+def _per_page(function: Callable[[str], str]) -> Column:
     def apply(pages: Texts) -> pa.Array:
         decoded = (page.decode("utf-8-sig", "replace") for page in pages.to_arrow().to_pylist())
         return pa.array(map(function, decoded), pa.string())

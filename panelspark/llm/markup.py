@@ -20,15 +20,18 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _SELF_ENDING = frozenset("a dd dt li option td th tr".split())
 # Elements, and words of a class, id or role, that mark what is never the text of an article.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer header menu nav object select svg template video".split()
+    """aside audio button canvas dialog footer header menu nav object select svg template
+    video""".split()
 )
 _FURNITURE_WORDS = frozenset(
     """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr
+    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    topbar widget""".split()
 )
+# The words by which an element claims to hold the article.
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -42,6 +45,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""
 _DESCRIPTION = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+_HIDDEN = "not shown"
 
 
 class Token(NamedTuple):
@@ -56,7 +60,11 @@ class Token(NamedTuple):
 class _Element:
     def __init__(self, name: str, parent: "_Element | None", attributes: str = ""):
         self.name, self.parent = name, parent
-        self.furniture = name in _FURNITURE_TAGS or name == "form" or _is_furniture(attributes)
+        hints = _hints(attributes)
+        self.furniture = name in _FURNITURE_TAGS or name == "form" or bool(hints & _FURNITURE_WORDS)
+        self.hidden = _HIDDEN in hints
+        named_content = name in ("div", "section", "td") and bool(hints & _CONTENT_WORDS)
+        self.claims = name in ("article", "main") or named_content
         self.block = name if name in BLOCKS else parent.block
         self.linked = name == "a" or bool(parent and parent.linked)
         self.has_headline, self.has_main = name == "h1", name in ("main", "body", "html")
@@ -78,7 +86,9 @@ def tokenize(html: str) -> list[Token]:
 
     tokens = []
     for kind, element, count, text in events:
-        if not element.furniture:
+        if element is article and kind.lstrip("</") == element.name:
+            tokens.append(Token(kind, OUTSIDE, count, text))
+        elif not element.furniture:
             tokens.append(Token(kind, zones[element], count, text))
         elif kind == f"<{element.name}" and not element.parent.furniture:
             tokens.append(Token(FURNITURE, zones[element], 1, text))
@@ -139,16 +149,16 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple]]:
     return elements, events
 
 
-def _is_furniture(attributes: str) -> bool:
+def _hints(attributes: str) -> set[str]:
+    """The words of an element's class, id and role, and whether it is hidden."""
+    hints = set()
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name in ("class", "id", "role"):
-            parts = _NAME_PART.findall(_DESCRIPTION.sub("", value))
-            if not _FURNITURE_WORDS.isdisjoint(map(str.lower, parts)):
-                return True
+            hints.update(map(str.lower, _NAME_PART.findall(_DESCRIPTION.sub("", value))))
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
-            return True
-    return False
+            hints.add(_HIDDEN)
+    return hints
 
 
 def _settle_furniture(elements: list[_Element]) -> None:
@@ -161,16 +171,32 @@ def _settle_furniture(elements: list[_Element]) -> None:
     for element in elements[1:]:
         bulk = element.has_headline and 2 * element.words > elements[0].words
         wrapper = element.has_main or bulk and element.name not in _FURNITURE_TAGS
-        element.furniture = element.parent.furniture or element.furniture and not wrapper
+        outer = element.parent
+        # Of an article's own header, the headline stays.
+        if (element.name, outer.name) == ("h1", "header") and outer.parent.name == "article":
+            outer = outer.parent
+        element.furniture = outer.furniture or (element.furniture or element.hidden) and not wrapper
 
 
 def _claimed_article(elements: list[_Element], events: list[tuple]) -> _Element | None:
-    """The largest ``article``, or else ``main``, that holds a third of the visible words."""
+    """The best ``article``, or without one the claim that holds all other claims.
+
+    Only a ``main``, or an ``article`` with a headline, may have less than a third of the words.
+    """
     for _, element, count, text in events:
         if text and not element.furniture and not element.linked:
             element.visible_words += count
     for element in reversed(elements[1:]):
         element.parent.visible_words += element.visible_words
-    enough = max(elements[0].visible_words / 3, 1)
-    claims = [e for e in elements if e.name in ("article", "main") and e.visible_words >= enough]
-    return max(claims, key=lambda e: (e.name == "article", e.visible_words), default=None)
+
+    enough, articles, outermost, claimed = elements[0].visible_words / 3, [], [], {None: False}
+    for element in elements:
+        claims = element.claims and element.visible_words > 0
+        claimed[element] = claims or claimed[element.parent]
+        if claims and not claimed[element.parent]:
+            outermost.append(element)
+        if claims and element.name == "article":
+            articles.append(element)
+    rivals = articles or outermost * (len(outermost) == 1)
+    credible = (e for e in rivals if e.has_main or e.visible_words >= enough)
+    return max(credible, key=lambda e: (e.has_headline, e.visible_words), default=None)

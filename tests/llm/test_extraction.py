@@ -21,12 +21,15 @@ LINKS = "".join(f'<li><a href="/{n}?a>b">link {n}</a></li>' for n in range(6))
 LAYOUTS = [
     f"<header>{OTHER}</header><main>{BODY}</main><aside>{OTHER}</aside><footer>{OTHER}",
     f"<div><ul>{LINKS}</ul></div><div>{BODY}</div><div>All rights reserved.</div>",
-    f'<div class="cookie-bar">{OTHER}</div><div>{BODY}</div><div id=readerComments><p>{OTHER}</div>',
+    f'<div class=cookie-bar>{OTHER}</div><div>{BODY}</div><div id=readerComments><p>{OTHER}</div>',
     f'<article><p>{FIRST}<p class="ad">{OTHER}<p>{SECOND}<form><label>{OTHER}</form></article>',
     f'<article>{BODY}</article><section class="comments"><article>{OTHER * 3}</article></section>',
     f"<title>{OTHER}</title><script>'<p>{OTHER}'</script><!-- <p>{OTHER} -->{BODY}<style>a{{}}",
     f'<body class="sidebar"><form><div class="has-menu"><main>{BODY}</main></div></form></body>',
     f"<TABLE><TR><TD><UL>{LINKS}</UL><TD>{FIRST}<BR>{SECOND}</TABLE><p hidden>{OTHER}</p>",
+    f"<div>{OTHER}</div><article><header><h1>{FIRST}</h1>By me</header>{SECOND}</article>{OTHER}",
+    f"<div class=box>{OTHER}</div><div id=story>{BODY}</div><div class=box><p>{OTHER}</div>",
+    f"<div class=content>{FIRST}</div><div class=ad>{OTHER}</div><div class=content>{SECOND}</div>",
 ]
 
 
@@ -52,7 +55,8 @@ def test_unseen_layouts_give_the_article(learned, layout):
 
 
 def test_text_is_decoded_and_tidied(learned):
-    page = "<article><h1> A&amp;B </h1><p>un<b>broken</b>\n &lt;p&gt;&#233; 1 < 2<ul><li>x</ul></article>"
+    page = "<article><h1> A&amp;B </h1><p>un<b>broken</b>\n &lt;p&gt;&#233; 1 < 2"
+    page += "<ul><li>x</ul></article>"
     assert learned.main_text(page) == "A&B\nunbroken <p>é 1 < 2\nx"
 
 
