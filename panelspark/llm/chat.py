@@ -32,10 +32,10 @@ def format_conversations(
     """Render the maximal conversations of a log of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A conversation goes if its roles and texts, in turn order, begin a longer one. Of equal ones the
-    smallest id stays, and ``copies`` counts them. The result has ``conv_id``, ``part``, ``n_turns``,
-    ``copies``, ``text``, and ``trained_spans``: the half-open character ranges of what the trained
-    role says, with its closing mark. Each ``turns_per_part`` turn numbers make one ``part``, so a
-    conversation without end becomes many rows, which are compared part by part and never gathered.
+    smallest id stays, and ``copies`` counts them. The result has ``conv_id``, ``part``,
+    ``n_turns``, ``copies``, ``text``, and ``trained_spans``: the half-open character ranges of what
+    the trained role says, with its closing mark. Each ``turns_per_part`` turn numbers make one
+    ``part``, so an endless conversation becomes many rows, which are compared part by part.
 
     A null role or text is empty. Repeated rows count once. Turns that share a number are ordered by
     role and text, and those without one come first. Rows without a ``conv_id`` belong to no

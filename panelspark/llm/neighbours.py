@@ -152,8 +152,8 @@ def _nearest(index: Index, queries: DataFrame, k: int) -> DataFrame:
                 probed = ((np.arange(len(sizes)) < probes) | (seen <= k)) & (sizes[preferences] > 0)
                 order = np.argsort(preferences[probed], kind="stable")
                 parts, askers = preferences[probed][order], np.nonzero(probed)[0][order]
-                starts = run_starts(parts)
-                lists = list_array(some.take(askers).to_struct_array(), np.append(starts, len(parts)))
+                starts, asking = run_starts(parts), some.take(askers).to_struct_array()
+                lists = list_array(asking, np.append(starts, len(parts)))
                 columns = [parts[starts], shards[parts[starts]], lists]
                 yield pa.record_batch(columns, ["part", "shards", "queries"])
 

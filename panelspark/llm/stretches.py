@@ -25,7 +25,6 @@ from panelspark.llm.arrays import (
     list_array,
     list_parts,
     mix,
-    offsets_of,
     run_starts,
 )
 from panelspark.llm.frames import text_key
@@ -125,12 +124,12 @@ def _report(block: pa.Table, anchors: _Anchors) -> pa.Table:
     docs = block["doc_id"].to_numpy()[pieces]
     several = np.minimum.reduceat(docs, firsts) < np.maximum.reduceat(docs, firsts)
     labels = np.minimum.reduceat(block["label"].to_numpy()[pieces], firsts)
-    by_bin = run_starts(codes >> 32)
+    entries, by_bin = codes << 32 | labels << 1 | several, run_starts(codes >> 32)
     return pa.table(
         {
             "block": pa.repeat(block["block"][0], len(by_bin)),
             "bin": codes[by_bin] >> 32,
-            "entries": list_array(codes << 32 | labels << 1 | several, np.append(by_bin, len(codes))),
+            "entries": list_array(entries, np.append(by_bin, len(codes))),
         }
     )
 

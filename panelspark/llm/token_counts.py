@@ -52,8 +52,8 @@ class Vocabulary(NamedTuple):
             later = {piece for piece in pieces if not piece.startswith("▁")}
             first = {piece[1:] for piece in pieces if piece.startswith("▁")} - {""}
             return cls(first | {piece for piece in later if len(piece) == 1}, later)
-        content = Path(path).read_text("utf-8")
-        pieces = json.loads(content)["model"]["vocab"] if path.endswith(".json") else content.split()
+        text = Path(path).read_text("utf-8")
+        pieces = json.loads(text)["model"]["vocab"] if path.endswith(".json") else text.split()
         later = {piece[2:] for piece in pieces if piece.startswith("##")}
         return cls({piece for piece in pieces if not piece.startswith("##")}, later)
 

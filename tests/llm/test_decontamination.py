@@ -39,7 +39,8 @@ def test_findings_equal_brute_force(spark, shard_bytes):
     draw = random.Random(0)
 
     def text(most: int) -> str:
-        parts = draw.choices(["a", "B", "É", "é", "longer_than_8", "x9" * 9], k=draw.randint(0, most))
+        vocabulary = ["a", "B", "É", "é", "longer_than_8", "x9" * 9]
+        parts = draw.choices(vocabulary, k=draw.randint(0, most))
         return "".join(part + draw.choice([" ", ", ", "\n", "\0", "-"]) for part in parts)[:-1]
 
     items = [(n, text(8)) for n in range(8, 14)] + [(2, "b a"), (2, "é É é"), (None, "a a a")]
@@ -66,7 +67,8 @@ def test_spans_or_documents_go_and_other_columns_stay(spark):
     clean = [(*row, 0, 0, 0, 0) for row in rows[1:]]
     assert_rows(drop_contaminated(docs, benchmark), clean)
     assert_rows(cut_contaminated(docs, benchmark), [(1, "Début: ! Fin.", 0, 0, 0, 0), *clean])
-    assert_rows(find_contamination(docs, benchmark).select("row", "n_hit"), [(0, 12), (0, 0), (0, 0)])
+    found = find_contamination(docs, benchmark)
+    assert_rows(found.select("row", "n_hit"), [(0, 12), (0, 0), (0, 0)])
 
 
 def test_empty_tables(spark):

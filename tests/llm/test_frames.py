@@ -21,7 +21,8 @@ def test_a_hot_group_stays_in_many_tasks(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(0, 900, 1, 6).select((F.col("id") * (F.col("id") % 3)).alias("key"))
     groups = rows.groupBy("key").agg(F.count("*").alias("rows"))
-    joined = join_groups(rows, groups, ["key"], largest=2).withColumn("task", F.spark_partition_id())
+    joined = join_groups(rows, groups, ["key"], largest=2)
+    joined = joined.withColumn("task", F.spark_partition_id())
     assert len({task for key, _, task in rows_of(joined) if key == 0}) == 6
 
 

@@ -30,7 +30,8 @@ def test_the_query_finds_nine_in_ten_true_neighbours_with_exact_scores(spark, sa
     truth = brute_force(vectors, [n for n in vectors if n % 20 == 0], 20)
     assert sorted(row[:2] for row in found) == sorted(row[:2] for row in truth)
     assert recall(found, truth) >= 0.9
-    assert all(s == pytest.approx(np.dot(vectors[q], vectors[v]), abs=1e-14) for q, _, v, s in found)
+    for query, _, other, score in found:
+        assert score == pytest.approx(np.dot(vectors[query], vectors[other]), abs=1e-14)
 
 
 def test_clustered_vectors_need_few_parts_and_a_crowd_is_sharded(spark):

@@ -27,7 +27,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir):
     # Spoiled on purpose.
     junk = [(n, prose(80, n).replace(" ", "### "), "en", "a", 0) for n in range(30, 45)]
     junk += [(46, None, "en", "a", 0), (47, "", "en", "a", 0)]
-    copies = [clean[0], (60, clean[1][1], "en", "b", 0), (61, edited(clean[2][1], 1, 0), "fr", "b", 0)]
+    copies = [clean[0], (60, clean[1][1], "en", "b", 0)]
+    copies.append((61, edited(clean[2][1], 1, 0), "fr", "b", 0))
     leaks = [(70, f"{prose(50, 70)} {PASSAGE}", "en", "b", 0)]
     clashing = {name: F.lit(0) for name in ("row", "rows", "key", "size", "keep")}
     docs = frame(spark, clean + junk + copies + leaks, DOCS).withColumns(clashing)

@@ -52,7 +52,8 @@ def test_odd_rows_have_defined_fates(spark):
     good += [good[0], (None, prose(60, 50), None, None), (51, prose(100_000, 51), None, "x")]
     good += [(52, "Hi", "b", None), (53, prose(60, 53), "a", "x")]
     bad = [(n, junk(n), "a", "x") for n in range(20, 30)]
-    bad += [(53, junk(53), "a", "x"), (60, None, "a", "x"), (61, "", "c", "x"), (62, " \n", "a", "x")]
+    bad += [(53, junk(53), "a", "x")]
+    bad += [(60, None, "a", "x"), (61, "", "c", "x"), (62, " \n", "a", "x")]
     marks = [(n, int(n < 20), None) for n in range(30)]
     marks += [(0, 1, 0), (25, 1, 0), (None, 0, 1), (51, None, None), (60, 1, 0), (999, 0, 1)]
     clashing = {name: F.lit(7) for name in ("host", "keep", "row_key", "rows", "quality", "junk")}
@@ -71,4 +72,5 @@ def test_without_labels_nothing_is_rejected(spark, rows):
 def test_a_url_gives_host_and_first_folder(spark):
     urls = ["https://WWW.Example.org/blog/1?x=/y/", "http://example.org/page", "no url", None]
     sites = frame(spark, [(url,) for url in urls], "url string").select(*url_site(F.col("url")))
-    assert rows_of(sites) == [("www.example.org", "blog"), ("example.org", None), *[(None, None)] * 2]
+    expected = [("www.example.org", "blog"), ("example.org", None), (None, None), (None, None)]
+    assert rows_of(sites) == expected

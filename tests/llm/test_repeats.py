@@ -57,7 +57,8 @@ def test_repeats_equal_brute_force(spark, bucket_bytes):
 def test_cut_texts_keep_whole_characters_and_other_columns(spark):
     # "é" and "è" share their first byte, and "é" and "©" their last.
     rows = [(1, "é" + "m" * 60 + "é"), (2, "©" + "m" * 60 + "è"), (3, None)]
-    docs = documents(spark, rows).withColumns({n: F.lit(0) for n in ("row", "key", "spans", "data")})
+    clashing = {name: F.lit(0) for name in ("row", "key", "spans", "data")}
+    docs = documents(spark, rows).withColumns(clashing)
     assert_rows(cut_repeats(docs), [(*row, 0, 0, 0, 0) for row in (rows[0], (2, "©è"), rows[2])])
 
 
@@ -67,8 +68,9 @@ def test_no_rows_give_no_rows(spark):
 
 def test_the_query_digests_every_sample_document(spark, sample_dir):
     rows = rows_of(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    sizes = [len(row[1].encode()) for row in rows]
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for size, (doc_id, spans, kept) in zip((len(r[1].encode()) for r in rows), brute_force(rows))
+        for size, (doc_id, spans, kept) in zip(sizes, brute_force(rows))
     ]
     assert_rows(repeated_passages(spark, sample_dir), expected)

@@ -39,7 +39,8 @@ def test_the_automaton_counts_as_greedy_matching_does(first, later, complete, wo
 def test_the_query_equals_a_word_piece_tokenizer(spark, sample_dir):
     vocabulary = Vocabulary.load(tokenizer_file(PIECE_VOCABULARY))
     pieces = dict.fromkeys(["[UNK]", *vocabulary.first, *(f"##{p}" for p in vocabulary.later)])
-    library = Tokenizer(WordPiece({p: n for n, p in enumerate(pieces)}, max_input_chars_per_word=9999))
+    ids = {piece: number for number, piece in enumerate(pieces)}
+    library = Tokenizer(WordPiece(ids, max_input_chars_per_word=9999))
     library.pre_tokenizer = BertPreTokenizer()
     expected = []
     for doc_id, text, *_ in rows_of(spark.read.parquet(f"{sample_dir}/documents.parquet")):

@@ -41,7 +41,8 @@ def test_codes_give_back_any_number_and_any_range(size, bits):
     numbers[-1] = 2**bits - 1
     codes, places = DirectCodes.encode(numbers), draw.permutation(size)
     assert codes.at(places).tolist() == numbers[places].tolist()
-    for start, stop in [(0, size), (size, size), *np.sort(draw.integers(size, size=(5, 2))).tolist()]:
+    some_ranges = np.sort(draw.integers(size, size=(5, 2))).tolist()
+    for start, stop in [(0, size), (size, size), *some_ranges]:
         assert codes.between(start, stop).tolist() == numbers[start:stop].tolist()
     with pytest.raises(IndexError):
         codes.at([size])
