@@ -6,9 +6,8 @@ import logging
 from collections.abc import Sequence
 
 from panelspark.jobs import JOBS
-from panelspark.ml.boosting import Boosting
-from panelspark.ml.forest import Forest
 from panelspark.ml.stacking import BASE_LEARNERS
+from panelspark.ml.trees import Boosting, Forest
 from panelspark.operators.calendar import Period
 from panelspark.session import build_session
 from panelspark.sources.workspace import store
@@ -48,8 +47,13 @@ def _parser() -> argparse.ArgumentParser:
             add("--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="the study's years")
         if "files_per_batch" in takes:
             add("--files-per-batch", type=int, metavar="N", help="the most files in one batch")
+        if "rows_per_stack" in takes:
+            add("--rows-per-stack", type=int, metavar="N", help="0 fits every stack with MLlib")
+        if "buckets" in takes:
+            add("--buckets", type=int, metavar="N", help="the buckets of each stored table")
         if "learners" in takes:
             add("--forest", nargs=2, type=int, metavar=("TREES", "DEPTH"))
+            add("--forest-rows", type=int, metavar="N", help="the most rows per forest; 0 for all")
             add("--boosting", nargs=3, type=float, metavar=("TREES", "DEPTH", "RATE"))
     return parser
 
@@ -58,8 +62,9 @@ def _job_arguments(options: dict) -> dict:
     arguments, learners = dict(options), {}
     if years := arguments.pop("years", None):
         arguments["period"] = Period(*years)
-    if forest := arguments.pop("forest", None):
-        learners["forest"] = Forest(*forest)
+    if arguments.keys() & {"forest", "forest_rows"}:
+        max_rows = arguments.pop("forest_rows", Forest.max_rows)
+        learners["forest"] = Forest(*arguments.pop("forest", ()), max_rows=max_rows)
     if boosting := arguments.pop("boosting", None):
         trees, depth, rate = boosting
         learners["boosted"] = Boosting(int(trees), int(depth), rate)

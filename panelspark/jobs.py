@@ -2,8 +2,8 @@
 
 from panelspark.plans.districts import effects, episodes, panel, reporting
 from panelspark.plans.exposure import missingness, windows
-from panelspark.plans.ingest import audit, inbox, storm_lists, workbooks
-from panelspark.plans.maintenance import corrections, export
+from panelspark.plans.ingest import audit, inbox, misspellings, storm_lists, workbooks
+from panelspark.plans.maintenance import corrections, export, refresh, revisions
 from panelspark.plans.models import (
     challengers,
     evaluation,
@@ -11,6 +11,7 @@ from panelspark.plans.models import (
     forecast,
     learners,
     matrix,
+    outside,
     validation,
 )
 from panelspark.plans.preparation import coverage, cyclones, doses, features, merge, run, weather
@@ -28,12 +29,16 @@ _JOBS = (
     features.drop_labels,
     run.study_preparation_run,
     run.study_from_files,
+    run.study_from_stage_csv,
+    merge.merge_stage,
+    features.feature_stage,
     coverage.calendar_coverage,
     workbooks.dose_workbook_ingest,
     workbooks.weather_workbooks_to_monthly,
     storm_lists.cyclone_file_ingest,
     storm_lists.csv_column_types,
     audit.province_spellings,
+    misspellings.province_alias_candidates,
     audit.rejected_rows,
     audit.upload_header_check,
     audit.cyclone_date_check,
@@ -41,6 +46,8 @@ _JOBS = (
     export.sorted_csv_export,
     corrections.dose_corrections_merge,
     corrections.dose_panel_refresh,
+    refresh.refresh_study,
+    revisions.drop_label_revisions,
     gaps.imputed_weather,
     gaps.iterative_neighbour_fill,
     gaps.past_only_weather_features,
@@ -73,6 +80,7 @@ _JOBS = (
     final.attribution_ranking,
     final.attribution_plot_table,
     validation.holdout_evaluation,
+    validation.stack_permutation_importance,
     validation.learner_comparison,
     validation.cyclone_feature_gain,
     validation.repeated_cv,
@@ -81,6 +89,7 @@ _JOBS = (
     validation.forward_validation,
     validation.province_grouped_cv,
     evaluation.study_evaluation_run,
+    outside.evaluate_outside_table,
     matrix.feature_matrix,
     matrix.stratified_split,
     matrix.stratified_folds,

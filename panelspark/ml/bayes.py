@@ -1,12 +1,14 @@
-"""Gaussian naive Bayes. One aggregation gives each cell's moments, which pool into every fit."""
+"""Gaussian naive Bayes: one aggregation fits it, and it scores as column arithmetic."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.ml.learner import sigmoid
-from panelspark.ml.training_set import Key, TrainingSet, by_cell
+from panelspark.ml.learner import Training, sigmoid
 
 # A probability, or a deviation relative to its mean, that is below this counts as 0.
 _NEGLIGIBLE = 1e-12
@@ -16,16 +18,24 @@ _NEGLIGIBLE = 1e-12
 class BayesModel:
     """For label 0 and label 1: the number of ``rows``, and each feature's mean and variance."""
 
-    rows: np.ndarray
-    means: np.ndarray
-    variances: np.ndarray
+    rows: list[int]
+    means: list[list[float]]
+    variances: list[list[float]]
 
-    def probability(self, x: np.ndarray) -> np.ndarray:
-        distances = ((x - self.means[..., None]) ** 2 / self.variances[..., None]).sum(axis=1)
-        constants = np.log(self.rows) - np.log(self.variances).sum(axis=1) / 2
-        log_odds = constants[1] - constants[0] - (distances[1] - distances[0]) / 2
-        posterior = sigmoid(np.nan_to_num(log_odds))
-        return np.where(posterior < _NEGLIGIBLE, 0.0, posterior)
+    def log_odds(self, inputs: Sequence[Column] | np.ndarray) -> Column | np.ndarray:
+        """The log-odds of label 1, from one column or array per feature."""
+
+        def log_joint(label: int) -> Column | np.ndarray:
+            moments = zip(inputs, self.means[label], self.variances[label])
+            surprise = sum((x - mean) ** 2 / var + math.log(var) for x, mean, var in moments)
+            return math.log(self.rows[label]) - surprise / 2
+
+        return log_joint(1) - log_joint(0)
+
+    def score(self, rows: DataFrame, inputs: Sequence[Column], name: str) -> DataFrame:
+        scored = rows.withColumn(name, sigmoid(F.nanvl(self.log_odds(inputs), F.lit(0.0))))
+        proba = F.col(name)
+        return scored.withColumn(name, F.when(proba < _NEGLIGIBLE, 0.0).otherwise(proba))
 
 
 @dataclass(frozen=True)
@@ -34,33 +44,19 @@ class GaussianBayes:
 
     smoothing: float = 1e-9
 
-    def fit(self, training: TrainingSet) -> dict[Key, BayesModel]:
-        """One model per fit."""
-        names = list(dict.fromkeys(name for p in training.problems for name in p.features))
-        rows_by_cell = by_cell(training.rows, training.problems, names)
-        found = rows_by_cell.groupBy("problem", "cell", "target").agg(
-            F.count("*"), F.array(*map(F.avg, names)), F.array(*map(F.var_pop, names))
-        )
-        moments = {tuple(row[:3]): row[3:] for row in found.collect()}
-
-        models = {}
-        for key, cells in training.fits().items():
-            own = [names.index(name) for name in training.problems[key[0]].features]
-            by_label = [
-                _pool([moments[*cell, label] for cell in cells if (*cell, label) in moments])
-                for label in (0, 1)
-            ]
-            _, centre, spread = _pool(by_label)
-            if (np.sqrt(spread) <= _NEGLIGIBLE * np.abs(centre))[own].all():
-                raise ValueError("naive Bayes needs at least one feature that is not constant")
-            floor = self.smoothing * spread[own].max()
-            rows, means, variances = map(np.array, zip(*by_label))
-            models[key] = BayesModel(rows, means[:, own], variances[:, own] + floor)
-        return models
-
-
-def _pool(groups: list[tuple]) -> tuple[int, np.ndarray, np.ndarray]:
-    """The count, means and population variances of several groups taken together."""
-    rows, means, variances = map(np.array, zip(*groups))
-    mean = means[0] + np.average(means - means[0], axis=0, weights=rows)
-    return rows.sum(), mean, np.average(variances + (means - mean) ** 2, axis=0, weights=rows)
+    def fit(self, training: Training) -> BayesModel:
+        moments = (F.array(*map(moment, training.features)) for moment in (F.avg, F.var_pop))
+        by_label = sorted(training.rows.groupBy("label").agg(F.count("*"), *moments).collect())
+        _, rows, means, variances = map(np.array, zip(*by_label))
+        return self.from_moments(rows, means, variances)
+
+    def from_moments(
+        self, rows: np.ndarray, means: np.ndarray, variances: np.ndarray
+    ) -> BayesModel:
+        """The model for each label's row count, means and population variances."""
+        centre = means[0] + np.average(means - means[0], axis=0, weights=rows)
+        spread = np.average(variances + (means - centre) ** 2, axis=0, weights=rows)
+        if (np.sqrt(spread) <= _NEGLIGIBLE * np.abs(centre)).all():
+            raise ValueError("naive Bayes needs at least one feature that is not constant")
+        smoothed = variances + self.smoothing * spread.max()
+        return BayesModel(rows.tolist(), means.tolist(), smoothed.tolist())

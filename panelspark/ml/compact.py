@@ -1,0 +1,168 @@
+"""The stack's learners on a bounded sample in memory, for fitting very many stacks side by side.
+
+They take the same settings and follow the same methods as the MLlib learners, and the tests hold
+them against those. ``x`` is features by rows, and ``y`` holds the labels.
+"""
+
+import math
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+from numpy.random import Generator
+
+from panelspark.ml.bayes import GaussianBayes
+from panelspark.ml.learner import Learner, Learners
+from panelspark.ml.logistic import Logistic
+from panelspark.ml.stacking import INNER_FOLDS, META_LEARNER
+from panelspark.ml.trees import Boosting, Forest
+
+# Maps features by rows to the probability of label 1.
+Scorer = Callable[[np.ndarray], np.ndarray]
+# Trees are grown and walked in groups of about so many rows, which fit the processor's cache.
+_ROWS_AT_ONCE = 1 << 15
+
+
+def fit_stack(learners: Learners, x: np.ndarray, y: np.ndarray, chance: Generator) -> Scorer:
+    """A stack with shuffled, stratified inner folds, whose base learners are then refitted."""
+    folds = np.empty(len(y), int)
+    folds[np.lexsort([chance.random(len(y)), y])] = np.arange(len(y)) % INNER_FOLDS
+    unseen = np.empty((len(learners), len(y)))
+    for own in (folds == fold for fold in range(INNER_FOLDS)):
+        unseen[:, own] = [fit(e, x[:, ~own], y[~own], chance)(x[:, own]) for e in learners.values()]
+    meta = fit(META_LEARNER, np.vstack([unseen, x]), y, chance)
+    base = [fit(learner, x, y, chance) for learner in learners.values()]
+    return lambda new: meta(np.vstack([*(model(new) for model in base), new]))
+
+
+def fit(learner: Learner, x: np.ndarray, y: np.ndarray, chance: Generator) -> Scorer:
+    """One model of the learner's kind."""
+    match learner:
+        case Logistic():
+            return _logistic(learner, x, y)
+        case Forest():
+            return _forest(learner, x, y, chance)
+        case Boosting():
+            return _boosting(learner, x, y, chance)
+        case GaussianBayes():
+            return _bayes(learner, x, y)
+    raise TypeError(f"a {type(learner).__name__} can only be fitted with rows_per_stack=None")
+
+
+class _Trees(NamedTuple):
+    """Complete binary trees, one per array row. Node n has the children 2n and 2n + 1."""
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    leaves: np.ndarray
+
+    def total(self, x: np.ndarray) -> np.ndarray:
+        (count, width), rows, values = self.leaves.shape, np.arange(x.shape[1]), x.ravel()
+        total, starts = np.zeros(len(rows)), self.features * len(rows)
+        for trees in np.array_split(np.arange(count), math.ceil(count * len(rows) / _ROWS_AT_ONCE)):
+            first, nodes = trees[:, None] * width, np.ones((len(trees), len(rows)), int)
+            for _ in range(width.bit_length() - 1):
+                at = first + nodes
+                nodes = 2 * nodes + (values.take(starts.take(at) + rows) > self.thresholds.take(at))
+            total += self.leaves.take(first + nodes - width).sum(axis=0)
+        return total
+
+
+class _Grower:
+    """Grows least-squares trees on quantile bins; for 0/1 targets that is the Gini criterion."""
+
+    def __init__(self, x: np.ndarray, learner: Forest | Boosting, chance: Generator):
+        levels = np.arange(1, learner.bins + 1) / learner.bins
+        self.edges = edges = np.quantile(x, levels, axis=1, method="lower").T
+        # A repeated first edge is free to set a rare lowest value apart.
+        edges[:, 0] = np.where(edges[:, 0] < edges[:, 1], edges[:, 0], x.min(axis=1))
+        edges[:, -1] = np.inf
+        self.binned = np.array([*map(np.searchsorted, self.edges, x)], np.int16)
+        self.depth, self.chance = learner.depth, chance
+
+    def grow(self, target: np.ndarray, draws: np.ndarray, choices: int, least: int) -> _Trees:
+        """One tree per row of ``draws``, which says how often it sees each training row."""
+        (n_features, n_rows), bins, count = self.binned.shape, self.edges.shape[1], len(draws)
+        nodes, rows = np.nonzero(draws)
+        weights = draws[nodes, rows].astype(float)
+        amounts = weights, weights * target[rows]
+        features, thresholds = [np.zeros((count, 1), int)], [np.zeros((count, 1))]
+        for size in (count << level for level in range(self.depth)):
+            tried = self.chance.random((n_features, size)).argsort(axis=0)[:choices]
+            found = (self.binned.take((each * n_rows).take(nodes) + rows) for each in tried)
+            cells = (nodes * bins + own for own in found)
+            sums = [[np.bincount(own, each, size * bins) for each in amounts] for own in cells]
+            choice, cut = _best_cuts(np.reshape(sums, (choices, 2, size, bins)), least)
+            feature = tried[choice, np.arange(size)]
+            nodes = 2 * nodes + (self.binned.take((feature * n_rows)[nodes] + rows) > cut[nodes])
+            features.append(feature.reshape(count, -1))
+            thresholds.append(self.edges[feature, cut].reshape(count, -1))
+        weight, total = (np.bincount(nodes, each, count << self.depth) for each in amounts)
+        leaves = (total / np.maximum(weight, 1)).reshape(count, -1)
+        return _Trees(np.hstack(features), np.hstack(thresholds), leaves)
+
+
+def _best_cuts(sums: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best choice and bin, from weights and target sums by choice, node and bin.
+
+    A node that gains nothing cuts at the last bin, above which nothing lies.
+    """
+    left, left_sum = sums.cumsum(axis=3).transpose(1, 2, 0, 3)
+    right, right_sum = left[..., -1:] - left, left_sum[..., -1:] - left_sum
+    gain = (left_sum * right - right_sum * left) ** 2 / np.maximum(left * right, 1)
+    gain = np.where(np.minimum(left, right) >= least, gain, 0).reshape(len(gain), -1)
+    choice, cut = np.divmod(gain.argmax(axis=1), sums.shape[3])
+    return choice, np.where(gain.max(axis=1) > 1e-9, cut, sums.shape[3] - 1)
+
+
+def _forest(learner: Forest, x: np.ndarray, y: np.ndarray, chance: Generator) -> Scorer:
+    grower, step, groves = _Grower(x, learner, chance), _ROWS_AT_ONCE // len(y) + 1, []
+    for first in range(0, learner.trees, step):
+        picks = chance.integers(len(y), size=(min(step, learner.trees - first), len(y)))
+        draws = np.array([np.bincount(each, minlength=len(y)) for each in picks])
+        groves.append(grower.grow(y, draws, math.isqrt(len(x)), learner.min_leaf_rows))
+    trees = _Trees(*map(np.vstack, zip(*groves)))
+    return lambda new: trees.total(new) / learner.trees
+
+
+def _boosting(learner: Boosting, x: np.ndarray, y: np.ndarray, chance: Generator) -> Scorer:
+    grower, signs, margins, steps = _Grower(x, learner, chance), 2.0 * y - 1, np.zeros(len(y)), []
+    for _ in range(learner.trees):
+        descent = learner.learning_rate * 4 * signs * _sigmoid(-2 * signs * margins)
+        steps.append(grower.grow(descent if steps else signs, np.ones((1, len(y))), len(x), 1))
+        margins += steps[-1].total(x)
+    trees = _Trees(*map(np.vstack, zip(*steps)))
+    return lambda new: _sigmoid(2 * trees.total(new))
+
+
+def _bayes(learner: GaussianBayes, x: np.ndarray, y: np.ndarray) -> Scorer:
+    by_label = x[:, y == 0], x[:, y == 1]
+    means, variances = (np.array([f(own, axis=1) for own in by_label]) for f in (np.mean, np.var))
+    model = learner.from_moments(np.bincount(y), means, variances)
+    return lambda new: _sigmoid(np.nan_to_num(model.log_odds(new)))
+
+
+def _logistic(learner: Logistic, x: np.ndarray, y: np.ndarray) -> Scorer:
+    """Newton's method, in which a step that does not lower the objective is halved."""
+    design = np.vstack([x, np.ones(len(y))])
+    ridge = np.append(np.full(len(x), learner.penalty), 0)
+    weights, step, lowest = np.zeros(len(design)), 0.0, np.inf
+    for _ in range(learner.max_iterations):
+        trial = weights - step
+        log_odds = trial @ design
+        objective = np.logaddexp(0, log_odds * (1 - 2 * y)).sum() + ridge @ trial**2 / 2
+        if not objective <= lowest:
+            step /= 2
+            continue
+        weights, lowest, fitted = trial, objective, _sigmoid(log_odds)
+        gradient = design @ (fitted - y) + ridge * weights
+        hessian = (design * (fitted * (1 - fitted))) @ design.T + np.diag(ridge)
+        scale = np.sqrt(np.diag(hessian))
+        step = np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale
+        if gradient @ step / 2 <= learner.tolerance * objective:
+            break
+    return lambda new: _sigmoid(weights[:-1] @ new + weights[-1])
+
+
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.maximum(log_odds, -700)))

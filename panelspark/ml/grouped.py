@@ -1,0 +1,103 @@
+"""Very many stacks at once, with the stack as the grouping key.
+
+Repeated cross-validation needs 25 stacks per experiment, and a stack is 25 fits. MLlib runs dozens
+of Spark jobs for each fit, however few rows it has. Here Spark draws a bounded sample for every
+stack in one scan, and each group fits its own stack, with trees of its own. One more scan scores
+every held-out row.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from numpy.random import default_rng
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from panelspark.ml import compact
+from panelspark.ml.learner import Learners, model_input, require_labels, ticket
+from panelspark.ml.stacking import INNER_FOLDS, StackPlan, training_sizes
+from panelspark.operators.balance import spread
+from panelspark.operators.columns import stack_records
+from panelspark.sources.workspace import materialize
+
+ROWS_PER_STACK = 10_000
+
+
+def grouped_scores(
+    rows: DataFrame,
+    key: Sequence[str],
+    plans: Sequence[StackPlan],
+    learners: Learners,
+    rows_per_stack: int = ROWS_PER_STACK,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Each scored row once per ``plan`` number, with its ``part``, ``actual`` label and ``proba``.
+
+    A stack learns from a seeded sample of at most ``rows_per_stack`` of its training rows.
+    """
+    records = (
+        {
+            "plan": F.lit(number),
+            "part": plan.part_column(),
+            "actual": F.col(plan.label).cast("int"),
+            "x": F.array(*plan.features),
+        }
+        for number, plan in enumerate(plans)
+    )
+    inputs = {name: model_input(name) for plan in plans for name in plan.features}
+    prepared = spread(rows).withColumns({"ticket": ticket(key), **inputs})
+    cases = stack_records(prepared, records, [*keep, "ticket"])
+    fitted = _fit(_samples(cases, plans, training_sizes(rows, plans), rows_per_stack), learners)
+    # The size of this is set by the number of stacks and by the learners, not by the rows.
+    stacks = rows.sparkSession.sparkContext.broadcast(fitted)
+
+    @F.arrow_udf("double")
+    def probability(plan: pa.Array, part: pa.Array, x: pa.Array) -> pa.Array:
+        plan, part, scores = plan.to_numpy(), part.to_numpy(), np.full(len(x), np.nan)
+        for number, scored, stack in stacks.value:
+            if len(own := np.flatnonzero((plan == number) & (part == scored))):
+                scores[own] = cloudpickle.loads(stack)(_features(x.take(own)))
+        return pa.array(scores, from_pandas=True)
+
+    scored = cases.withColumn("proba", probability("plan", "part", "x")).drop("x", "ticket")
+    return materialize(scored, "held_out_scores").dropna(subset="proba")
+
+
+def _samples(
+    cases: DataFrame, plans: Sequence[StackPlan], sizes: list[dict[int, int]], limit: int
+) -> DataFrame:
+    """The first ``limit`` rows of each stack in an order of its own, with one stack per task."""
+    stacks = [(number, scored) for number, plan in enumerate(plans) for scored in plan.trainings]
+    lessons = [
+        # A little more than the limit is drawn, so that hardly any sample falls short of it.
+        (number, part, stack, scored, plans[number].seed, 1.05 * limit / sizes[number][scored])
+        for stack, (number, scored) in enumerate(stacks)
+        for part in plans[number].trainings[scored]
+    ]
+    columns = "plan int, part int, stack int, scored int, seed long, share double"
+    lessons = F.broadcast(cases.sparkSession.createDataFrame(lessons, columns))
+    draw = F.shiftrightunsigned(F.xxhash64("ticket", "seed", "scored"), 11) / float(2**53)
+    drawn = cases.join(lessons, ["plan", "part"]).withColumn("draw", draw).filter("draw < share")
+    place = F.row_number().over(Window.partitionBy("stack").orderBy("draw"))
+    placed = drawn.repartitionById(len(stacks), F.col("stack")).withColumn("place", place)
+    return placed.filter(F.col("place") <= limit)
+
+
+def _fit(samples: DataFrame, learners: Learners) -> list[tuple[int, int, bytes]]:
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("place")
+        labels = sample["actual"].to_numpy()
+        require_labels(dict(enumerate(np.bincount(labels))), INNER_FOLDS, "the sample")
+        seeds = [abs(sample[name][0].as_py()) for name in ("seed", "scored")]
+        x = _features(sample["x"].combine_chunks())
+        stack = cloudpickle.dumps(compact.fit_stack(learners, x, labels, default_rng(seeds)))
+        return sample.select(["plan", "scored"])[:1].append_column("stack", [[stack]])
+
+    fitted = samples.groupBy("stack").applyInArrow(fit, "plan int, scored int, stack binary")
+    return list(map(tuple, fitted.collect()))
+
+
+def _features(rows: pa.Array) -> np.ndarray:
+    return np.ascontiguousarray(rows.flatten().to_numpy().reshape(len(rows), -1).T)

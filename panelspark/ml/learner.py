@@ -1,32 +1,49 @@
-"""What learners and their models have in common, and how a model scores a DataFrame."""
+"""What learners and their models have in common, and the rows that they learn from."""
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import Protocol
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple, Protocol, Self
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.numbers import finite
-from panelspark.ml.training_set import Key, Problem, TrainingSet, training_set
 
-# Maps features by rows to one or more numbers by rows.
-Scorer = Callable[[np.ndarray], np.ndarray]
+# A fit makes dozens of short passes, so small inputs do better in few tasks.
+_ROWS_PER_TASK = 100_000
+
+
+class Training(NamedTuple):
+    """Rows with finite ``features``, a 0/1 ``label``, and a hash of their key as ``ticket``."""
+
+    rows: DataFrame
+    features: Sequence[str]
+    seed: int
+
+    def where(self, condition: Column) -> Self:
+        """Some of the rows."""
+        return self._replace(rows=self.rows.filter(condition))
+
+    def assembled(self) -> DataFrame:
+        """The rows as MLlib takes them."""
+        vector = array_to_vector(F.array(*self.features))
+        return self.rows.select(vector.alias("_features"), "label")
 
 
 class Model(Protocol):
     """A fitted binary classifier."""
 
-    def probability(self, x: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each column of ``x``, which is features by rows."""
+    def score(self, rows: DataFrame, inputs: Sequence[Column], name: str) -> DataFrame:
+        """Add the probability of label 1 for the ``inputs``, which are finite doubles."""
 
 
 class Learner(Protocol):
     """A way of fitting models."""
 
-    def fit(self, training: TrainingSet) -> dict[Key, Model]:
-        """One model for each fit of the training set."""
+    def fit(self, training: Training) -> Model:
+        """A model of the training rows."""
 
 
 # Learners by name.
@@ -36,41 +53,56 @@ Learners = Mapping[str, Learner]
 def fit_one(
     learner: Learner, rows: DataFrame, key: Sequence[str], features: Sequence[str], seed: int
 ) -> Model:
-    """Fit a single model on all of the stored rows and their ``label``."""
-    problem = Problem(tuple(features), "label", seed, "_cell", (frozenset([0]),))
-    with training_set(rows.withColumn("_cell", F.lit(0)), key, [problem]) as training:
-        training.require_rows(1)
-        return learner.fit(training)[0, 0]
+    """Fit a single model on the stored rows and their ``label``."""
+    require_labels(dict(rows.groupBy(label_class("label")).count().collect()), 1, "label")
+    with in_fixed_order(rows.select(*features, "label", ticket(key))) as cached:
+        return learner.fit(Training(cached, features, seed))
 
 
-def model_input(name: str) -> Column:
-    """A feature as models take it: an unscaled double, with 0 for null, NaN and infinity."""
-    return F.coalesce(finite(F.col(name).cast("double")), F.lit(0.0))
+def ticket(key: Sequence[str]) -> Column:
+    """The hash by which a row is placed and sampled."""
+    return F.xxhash64(*key).alias("ticket")
+
+
+@contextmanager
+def in_fixed_order(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, placed and ordered by ``ticket``, and cached while they are in use.
+
+    MLlib draws by position. So the model does not depend on how the input lay, and a partition that
+    is lost is rebuilt the same.
+    """
+    tasks = max(math.ceil(rows.count() / _ROWS_PER_TASK), 1)
+    cached = rows.repartition(tasks, "ticket").sortWithinPartitions("ticket").persist()
+    try:
+        # Filled at once, so that fits running side by side do not each compute it.
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
 
 
-def score(scorer: Scorer, features: Sequence[str | Column]) -> Column:
-    """The array of what the scorer gives for each row's features, which are finite doubles."""
-    return score_by_part({0: scorer}, F.lit(0), features)
+def label_class(label: str) -> Column:
+    """The label if it is 0 or 1, else null."""
+    return F.when(F.col(label).cast("double").isin(0, 1), F.col(label).cast("int"))
 
 
-def score_by_part(
-    scorers: Mapping[int, Scorer], part: Column, features: Sequence[str | Column]
-) -> Column:
-    """Like ``score``, with the scorer of each row's ``part``; every row must have one."""
+def require_labels(counts: Mapping[int | None, int], minimum: int, label: str) -> None:
+    """Fail unless, counted by ``label_class``, all rows have a label and each label has enough."""
+    if counts.get(None):
+        raise ValueError(f"{label} must be 0 or 1 on all training rows")
+    zeros, ones = counts.get(0, 0), counts.get(1, 0)
+    if min(zeros, ones) < minimum:
+        raise ValueError(
+            f"training needs at least {minimum} rows of each label, but "
+            f"{label} has {zeros} of 0 and {ones} of 1"
+        )
 
-    def apply(parts: pa.Array, rows: pa.Array) -> pa.Array:
-        parts = parts.to_numpy()
-        x = rows.flatten().to_numpy().reshape(len(parts), -1).T
-        results = [np.atleast_2d(scorers[each](x[:, parts == each])) for each in np.unique(parts)]
-        scores = np.hstack(results).T[np.argsort(np.argsort(parts, kind="stable"))]
-        offsets = np.arange(0, scores.size + 1, scores.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, scores.ravel())
 
-    # Declared non-deterministic only so that Spark never copies the call and scores a row twice.
-    function = F.arrow_udf(apply, "array<double>").asNondeterministic()
-    return function(part, F.array(*features))
+def model_input(name: str) -> Column:
+    """A feature as models take it: an unscaled double, with 0 for null, NaN and infinity."""
+    return F.coalesce(finite(F.col(name).cast("double")), F.lit(0.0))
 
 
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    """The probability for some log-odds, without overflow."""
-    return 1 / (1 + np.exp(-np.maximum(log_odds, -700)))
+def sigmoid(log_odds: Column) -> Column:
+    """The probability for some log-odds."""
+    return 1 / (1 + F.exp(-log_odds))

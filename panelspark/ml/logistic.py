@@ -1,30 +1,26 @@
-"""Logistic regression with a ridge penalty, by Newton's method: about ten passes, at any scale
-of the features."""
+"""Logistic regression with a ridge penalty. MLlib fits it, and it scores as column arithmetic."""
 
-import logging
-from collections.abc import Callable
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from panelspark.ml.learner import sigmoid
-from panelspark.ml.training_set import Block, Key, Sums, TrainingSet
-
-logger = logging.getLogger(__name__)
-
-# Picks a fit's inputs from a block, given the fit's place among those that learn from the block.
-Inputs = Callable[[Block, int], np.ndarray]
+from panelspark.ml.learner import Training, sigmoid
 
 
 @dataclass(frozen=True)
 class LogisticModel:
     """The feature ``weights``, then the intercept, and the training ``objective`` at them."""
 
-    weights: np.ndarray
+    weights: list[float]
     objective: float
 
-    def probability(self, x: np.ndarray) -> np.ndarray:
-        return sigmoid((self.weights[:-1, None] * x).sum(axis=0) + self.weights[-1])
+    def score(self, rows: DataFrame, inputs: Sequence[Column], name: str) -> DataFrame:
+        terms = (value * weight for value, weight in zip(inputs, self.weights))
+        return rows.withColumn(name, sigmoid(sum(terms, F.lit(self.weights[-1]))))
 
 
 @dataclass(frozen=True)
@@ -33,60 +29,20 @@ class Logistic:
 
     penalty: float = 1.0
     max_iterations: int = 500
-    tolerance: float = 1e-7
-
-    def fit(
-        self,
-        training: TrainingSet,
-        inputs: Inputs = lambda block, place: block.x,
-        extra_inputs: int = 0,
-    ) -> dict[Key, LogisticModel]:
-        """One model per fit, on the problem's features and as many ``extra_inputs``."""
-        problems = training.problems
-        trials = {
-            (number, fit): np.zeros(len(problems[number].features) + extra_inputs + 1)
-            for number, fit in training.fits()
-        }
-        best = {key: LogisticModel(weights, np.inf) for key, weights in trials.items()}
-
-        def add_terms(block: Block, sums: Sums) -> None:
-            for place, fit in enumerate(problems[block.problem].fits_with(block.cell)):
-                if (key := (block.problem, fit)) in trials:
-                    sums[key] += _loss_and_derivatives(trials[key], inputs(block, place), block.y)
-
-        for _ in range(self.max_iterations):
-            shapes = {key: (1 + len(w) + len(w) ** 2,) for key, w in trials.items()}
-            for key, sums in training.add_up(add_terms, shapes).items():
-                best[key], following = self._step(best[key], trials.pop(key), sums)
-                if following is not None:
-                    trials[key] = following
-            if not trials:
-                return best
-        logger.warning("%d logistic fits stopped before they converged", len(trials))
-        return best
-
-    def _step(
-        self, best: LogisticModel, weights: np.ndarray, sums: np.ndarray
-    ) -> tuple[LogisticModel, np.ndarray | None]:
-        """The better of the two models, and the weights to try next; None once converged."""
-        size = len(weights)
-        ridge = np.append(np.full(size - 1, self.penalty), 0.0)
-        objective = sums[0] + ridge @ weights**2 / 2
-        if not objective <= best.objective:
-            return best, (best.weights + weights) / 2
-        gradient = sums[1 : size + 1] + ridge * weights
-        hessian = sums[size + 1 :].reshape(size, size) + np.diag(ridge)
-        scale = np.sqrt(np.diag(hessian))
-        step = np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale
-        converged = gradient @ step / 2 <= self.tolerance * objective
-        return LogisticModel(weights, float(objective)), None if converged else weights - step
-
-
-def _loss_and_derivatives(weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """The rows' log loss, its gradient and its Hessian, as one vector."""
-    design = np.vstack([x, np.ones(len(y))])
-    log_odds = weights @ design
-    probability = sigmoid(log_odds)
-    loss = np.logaddexp(0, np.where(y, -log_odds, log_odds)).sum()
-    hessian = (design * (probability * (1 - probability))) @ design.T
-    return np.concatenate([[loss], design @ (probability - y), hessian.ravel()])
+    tolerance: float = 1e-6
+
+    def fit(self, training: Training) -> LogisticModel:
+        # MLlib minimises the mean loss.
+        count = training.rows.count()
+        fitted = LogisticRegression(
+            featuresCol="_features",
+            regParam=self.penalty / count,
+            standardization=False,
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
+        ).fit(training.assembled())
+        weights = [*fitted.coefficients.toArray().tolist(), fitted.intercept]
+        objective = fitted.summary.objectiveHistory[-1] * count
+        if not all(map(math.isfinite, [*weights, objective])):
+            raise ValueError("the logistic regression did not reach a finite objective")
+        return LogisticModel(weights, objective)

@@ -1,26 +1,33 @@
-"""Stacked generalisation (Wolpert, 1992), for any number of stacks at once.
+"""Stacked generalisation (Wolpert, 1992).
 
 Base learners score each training row from inner folds that leave it out. A logistic meta learner
 weighs those scores together with the original features, and the base learners that go into the
-stack are fitted on all of its training rows.
+stack are fitted anew on all folds. Independent fits run side by side on one cached frame.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
-import numpy as np
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.ml.bayes import GaussianBayes
-from panelspark.ml.boosting import Boosting
-from panelspark.ml.forest import Forest
-from panelspark.ml.learner import Learners, Model
+from panelspark.ml.learner import (
+    Learners,
+    Model,
+    Training,
+    in_fixed_order,
+    label_class,
+    model_input,
+    require_labels,
+    ticket,
+)
 from panelspark.ml.logistic import Logistic, LogisticModel
-from panelspark.ml.training_set import Block, Key, Problem, TrainingSet, training_set
+from panelspark.ml.trees import Boosting, Forest
+from panelspark.operators.columns import require_columns, union_all
 from panelspark.operators.stratify import Draw, fold_columns
 from panelspark.sources.workspace import materialize
 
@@ -31,33 +38,41 @@ BASE_LEARNERS: Learners = {
     "boosted": Boosting(),
     "bayes": GaussianBayes(),
 }
-# A stack's base learners are fitted once without each inner fold, and then once on all of them.
-_FITS_PER_STACK = INNER_FOLDS + 1
+META_LEARNER = Logistic()
 
 
 @dataclass(frozen=True)
 class Committee:
     """One fitted model per base learner."""
 
+    features: list[str]
     models: dict[str, Model]
 
-    def probabilities(self, x: np.ndarray) -> np.ndarray:
-        """Learners by rows: the probability of label 1."""
-        return np.array([model.probability(x) for model in self.models.values()])
+    @property
+    def columns(self) -> list[str]:
+        """The names of the models' probabilities."""
+        return [f"p_{name}" for name in self.models]
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add each model's probability of label 1."""
+        require_columns(rows, self.features, "rows to score")
+        inputs = [model_input(name) for name in self.features]
+        for column, model in zip(self.columns, self.models.values()):
+            rows = model.score(rows, inputs, column)
+        return rows
 
 
 @dataclass(frozen=True)
 class Stack:
     """A fitted stack. Its ``meta`` model takes the base probabilities, then the features."""
 
-    features: list[str]
     base: Committee
     meta: LogisticModel
 
-    def probabilities(self, x: np.ndarray) -> np.ndarray:
-        """The stack's probability of label 1 by rows, followed by that of each base learner."""
-        base = self.base.probabilities(x)
-        return np.vstack([self.meta.probability(np.vstack([base, x])), base])
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the base probabilities and the stack's own, ``proba``."""
+        inputs = [*map(F.col, self.base.columns), *map(model_input, self.base.features)]
+        return self.meta.score(self.base.score(rows), inputs, "proba")
 
 
 @dataclass(frozen=True)
@@ -75,114 +90,74 @@ class StackPlan:
     part: str | None = None
     trainings: Mapping[int, Sequence[int]] = field(default_factory=lambda: {0: [0]})
 
+    def part_column(self) -> Column:
+        """The part of a row."""
+        return F.col(self.part) if self.part else F.lit(0)
+
 
 def leave_one_out(parts: int) -> dict[int, list[int]]:
     """The trainings of cross-validation: each part is scored by what all others teach."""
     return {part: [other for other in range(parts) if other != part] for part in range(parts)}
 
 
-def fit_committees(training: TrainingSet, learners: Learners) -> dict[Key, Committee]:
-    """Fit all learners side by side, so that one's passes fill the gaps between another's."""
-    training.require_rows(1)
-    in_session = inheritable_thread_target(training.rows.sparkSession)
-    with ThreadPoolExecutor(len(learners)) as pool:
-        jobs = {name: pool.submit(in_session(learners[name].fit), training) for name in learners}
-    fitted = {name: job.result() for name, job in jobs.items()}
-    return {
-        key: Committee({name: models[key] for name, models in fitted.items()})
-        for key in training.fits()
-    }
+def training_sizes(rows: DataFrame, plans: Sequence[StackPlan]) -> list[dict[int, int]]:
+    """For each plan, its stacks' numbers of rows. Every stack needs five rows of each label."""
+    cells = [F.array(plan.part_column(), label_class(plan.label)) for plan in plans]
+    counted = rows.select(F.posexplode(F.array(*cells))).groupBy("pos", "col").count().collect()
+    sizes = [{} for _ in plans]
+    for number, plan in enumerate(plans):
+        for scored, taught_by in plan.trainings.items():
+            by_label = Counter()
+            for place, (part, label), count in counted:
+                by_label[label] += count * (place == number and part in taught_by)
+            require_labels(by_label, INNER_FOLDS, plan.label)
+            sizes[number][scored] = by_label.total()
+    return sizes
 
 
 def fit_stacks(
-    rows: DataFrame,
-    key: Sequence[str],
-    plans: Sequence[StackPlan],
-    learners: Learners = BASE_LEARNERS,
-) -> list[dict[int, Stack]]:
-    """For each plan, its stacks by the part that they are meant to score.
-
-    ``rows`` are stored, with finite features. Every stack needs five rows of each label.
-    """
-    with _whole_training_set(rows, key, plans) as training:
-        nested = [_with_inner_fits(problem) for problem in training.problems]
-        committees = fit_committees(replace(training, problems=nested), learners)
-        metas = _fit_meta_learners(training, committees, len(learners))
-    return [
-        {
-            part: Stack(
-                list(plan.features),
-                committees[number, stack * _FITS_PER_STACK + INNER_FOLDS],
-                metas[number, stack],
-            )
-            for stack, part in enumerate(plan.trainings)
+    rows: DataFrame, key: Sequence[str], plan: StackPlan, learners: Learners = BASE_LEARNERS
+) -> dict[int, Stack]:
+    """The plan's stacks by the part that they are meant to score; ``rows`` should be stored."""
+    training_sizes(rows, [plan])
+    part, label = plan.part_column(), F.col(plan.label).cast("int")
+    draw = Draw(part * 2 + label, f"inner {plan.seed}")
+    # Turning the folds by the part keeps the odd rows of all parts from landing in the same fold.
+    fold = (fold_columns(rows, key, {"fold": draw}, INNER_FOLDS)["fold"] + part) % INNER_FOLDS
+    inputs = (model_input(name).alias(name) for name in plan.features)
+    marks = (label.alias("label"), part.alias("_part"), fold.alias("_fold"), ticket(key))
+    with in_fixed_order(rows.select(*inputs, *marks)) as cached:
+        training = Training(cached, plan.features, plan.seed)
+        return {
+            scored: _fit_stack(training.where(F.col("_part").isin(*taught_by)), learners)
+            for scored, taught_by in plan.trainings.items()
         }
-        for number, plan in enumerate(plans)
-    ]
-
-
-def fit_base_learners(
-    rows: DataFrame, key: Sequence[str], plan: StackPlan, learners: Learners
-) -> Committee:
-    """The base models that the plan's first stack would have, without the cost of stacking them."""
-    with _whole_training_set(rows, key, [plan]) as training:
-        return fit_committees(training, learners)[0, 0]
 
 
-@contextmanager
-def _whole_training_set(
-    rows: DataFrame, key: Sequence[str], plans: Sequence[StackPlan]
-) -> Iterator[TrainingSet]:
-    """One fit per stack. A cell is a part of the rows and, within it, a stratified inner fold."""
-    draws, parts, problems = {}, {}, []
-    for number, plan in enumerate(plans):
-        cell = f"_cell{number}"
-        parts[cell] = F.col(plan.part) if plan.part else F.lit(0)
-        draws[cell] = Draw(parts[cell] * 2 + F.col(plan.label), f"inner {plan.seed}")
-        fits = tuple(
-            frozenset(part * INNER_FOLDS + n for part in taught_by for n in range(INNER_FOLDS))
-            for taught_by in plan.trainings.values()
-        )
-        problems.append(Problem(tuple(plan.features), plan.label, plan.seed, cell, fits))
-    # Turning the folds by the part keeps the odd rows of all parts from landing in the same fold.
-    cells = {
-        cell: parts[cell] * INNER_FOLDS + (fold + parts[cell]) % INNER_FOLDS
-        for cell, fold in fold_columns(rows, key, draws, INNER_FOLDS).items()
-    }
-    needed = dict.fromkeys([*key, *(c for plan in plans for c in (plan.label, *plan.features))])
-    stored = materialize(rows.withColumns(cells).select(*needed, *cells), "cells")
-    with training_set(stored, key, problems) as training:
-        training.require_rows(INNER_FOLDS)
-        yield training
-
-
-def _with_inner_fits(problem: Problem) -> Problem:
-    fits = tuple(
-        frozenset(cell for cell in cells if cell % INNER_FOLDS != left_out)
-        for cells in problem.fits
-        for left_out in range(_FITS_PER_STACK)
-    )
-    return replace(problem, fits=fits)
-
-
-def _fit_meta_learners(
-    training: TrainingSet, committees: Mapping[Key, Committee], learners: int
-) -> dict[Key, LogisticModel]:
-    """Append each stack's out-of-fold scores to the blocks, and fit on those and the features."""
-    problems = training.problems
-
-    def append_scores(block: Block) -> np.ndarray:
-        strangers = [
-            committees[block.problem, stack * _FITS_PER_STACK + block.cell % INNER_FOLDS]
-            for stack in problems[block.problem].fits_with(block.cell)
-        ]
-        scores = [committee.probabilities(block.x) for committee in strangers]
-        return np.vstack([block.x, *scores], dtype=np.float32)
-
-    def own_inputs(block: Block, place: int) -> np.ndarray:
-        features = len(problems[block.problem].features)
-        first = features + place * learners
-        return np.vstack([block.x[first : first + learners], block.x[:features]])
-
-    with training.with_inputs(append_scores) as scored:
-        return Logistic().fit(scored, own_inputs, extra_inputs=learners)
+def fit_committee(training: Training, learners: Learners) -> Committee:
+    """Fit all learners side by side, so that one's passes fill the gaps between another's."""
+    spark = training.rows.sparkSession
+    models = concurrently(spark, lambda learner: learner.fit(training), learners.values())
+    return Committee(list(training.features), dict(zip(learners, models)))
+
+
+def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
+    """Submit the Spark jobs of a few independent pieces of work together."""
+    items = list(items)
+    with ThreadPoolExecutor(len(items)) as pool:
+        jobs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [job.result() for job in jobs]
+
+
+def _fit_stack(training: Training, learners: Learners) -> Stack:
+    def fit(fold: int | None) -> Committee | DataFrame:
+        if fold is None:
+            return fit_committee(training, learners)
+        strangers = fit_committee(training.where(F.col("_fold") != fold), learners)
+        left_out = training.rows.filter(F.col("_fold") == fold)
+        return materialize(strangers.score(left_out), "out_of_fold")
+
+    base, *scored = concurrently(training.rows.sparkSession, fit, [None, *range(INNER_FOLDS)])
+    with in_fixed_order(union_all(scored)) as rows:
+        meta = META_LEARNER.fit(Training(rows, [*base.columns, *base.features], training.seed))
+    return Stack(base, meta)

@@ -1,178 +1,108 @@
-"""Decision trees that grow one level per Spark pass, from sums per node, feature and value bin.
+"""The random forest and the gradient-boosted trees. MLlib grows and scores them, on the JVM."""
 
-A row's target and weight are the real and imaginary part of one number, so that one scatter adds up
-both. Forests and boosting differ only in what those two are.
-"""
-
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, Self
 
-import numpy as np
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from panelspark.ml.training_set import Block, Key, Sums, TrainingSet
+from panelspark.ml.learner import Training, sigmoid
 
-BINS = 32
-# Leaves are numbered in one byte.
-MAX_DEPTH = 8
-# The cut of a node that does not split: no bin lies above it.
-_NO_SPLIT = BINS
-_COMPARISONS_AT_ONCE = 2**18
+# Every row goes through every tree at every level, so a forest's tasks are kept small.
+_FOREST_ROWS_PER_TASK = 5_000
 
 
 @dataclass(frozen=True)
-class Trees:
-    """Complete binary trees of equal depth, one per array row.
+class ForestModel:
+    """The probability is the mean over the trees of the share of label 1 in the row's leaf."""
 
-    Nodes are numbered level by level. A row goes right where its bin of ``features`` is above
-    ``cuts``. Leaves have ``values`` and the training weight that reached them, their ``cover``.
-    """
+    trees: RandomForestClassificationModel
+
+    def score(self, rows: DataFrame, inputs: Sequence[Column], name: str) -> DataFrame:
+        votes = _with_raw_score(self.trees, rows, inputs, name)
+        return votes.withColumn(name, F.least(F.col(name) / self.trees.getNumTrees, F.lit(1.0)))
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Splits by Gini impurity, each among a random square root of the features.
 
-    features: np.ndarray
-    cuts: np.ndarray
-    values: np.ndarray
-    cover: np.ndarray
-
-    @classmethod
-    def seedlings(cls, count: int) -> Self:
-        """Trees of a single leaf."""
-        leaves = np.zeros((count, 1))
-        return cls(np.zeros((count, 0), np.int16), np.zeros((count, 0), np.uint8), leaves, leaves)
-
-    @classmethod
-    def joined(cls, parts: Sequence[Self]) -> Self:
-        """The trees of all parts."""
-        return cls(*map(np.vstack, zip(*(vars(part).values() for part in parts))))
-
-    def only(self, chosen: slice | np.ndarray | list[int]) -> Self:
-        """Some of the trees."""
-        return type(self)(*(array[chosen] for array in vars(self).values()))
-
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """Trees by rows: the number of the leaf that is reached.
-
-        All nodes are tested and the outcomes merged upwards, which is faster than following paths.
-        """
-        count, width = self.values.shape
-        found = np.zeros((count, bins.shape[1]), np.uint8)
-        step = max(1, _COMPARISONS_AT_ONCE // (width * bins.shape[1]))
-        for first in range(0, count if width > 1 else 0, step):
-            some = slice(first, first + step)
-            right = (bins[self.features[some]] > self.cuts[some, :, None]).view(np.uint8)
-            leaf = right[:, width // 2 - 1 :] + np.arange(0, width, 2, dtype=np.uint8)[:, None]
-            while (nodes := leaf.shape[1] // 2) > 0:
-                # Leaves to the right have the higher numbers.
-                turns_right = right[:, nodes - 1 : 2 * nodes - 1]
-                leaf = np.maximum(leaf[:, 0::2], leaf[:, 1::2] * turns_right)
-            found[some] = leaf[:, 0]
-        return found
-
-    def predict(self, bins: np.ndarray) -> np.ndarray:
-        """Trees by rows: the value of the leaf that is reached."""
-        starts = np.arange(0, self.values.size, self.values.shape[1])
-        return self.values.take(starts[:, None] + self.leaves(bins))
-
-
-class Evidence(NamedTuple):
-    """What a block teaches: the ``members`` among the trees of ``key`` that learn from it, and for
-    each of them the rows' targets and weights."""
-
-    key: Key
-    members: np.ndarray
-    amounts: np.ndarray
-
-
-def to_bins(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Features by rows: how many of the feature's edges lie below the value."""
-    above = x.astype(np.float32)[:, None] > edges[..., None]
-    return above.view(np.uint8).sum(axis=1, dtype=np.uint8)
-
-
-def cell_edges(training: TrainingSet) -> dict[Key, np.ndarray]:
-    """Quantile bin edges per cell, so that no model is shaped by rows that it must not see.
-
-    Blocks are random samples of their cell, so the mean of their quantiles will do. Single
-    precision keeps the edges the same in whatever order they were added up.
+    Every fit grows its own ``trees``, each from a bootstrap of the fit's rows. A fit with more than
+    ``max_rows`` rows learns from a seeded sample of that many; None lifts the bound.
     """
 
-    def add_quantiles(block: Block, sums: Sums) -> None:
-        places = np.arange(BINS - 1) * len(block.y) // (BINS - 1)
-        sums[block.problem, block.cell] += np.sort(block.x, axis=1)[:, places] * len(block.y)
+    trees: int = 200
+    depth: int = 6
+    max_rows: int | None = 20_000
+    bins: int = 32
+    min_leaf_rows: int = 2
+
+    def fit(self, training: Training) -> ForestModel:
+        rows, count = training.rows, training.rows.count()
+        if self.max_rows and count > self.max_rows:
+            rows = rows.orderBy(F.xxhash64("ticket", F.lit(training.seed))).limit(self.max_rows)
+            count = self.max_rows
+        most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(math.ceil(count / _FOREST_ROWS_PER_TASK), most_tasks)
+        rows = rows.repartition(tasks, "ticket").sortWithinPartitions("ticket")
+        forest = RandomForestClassifier(
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            maxBins=self.bins,
+            minInstancesPerNode=self.min_leaf_rows,
+            featureSubsetStrategy=str(math.isqrt(len(training.features))),
+        )
+        return ForestModel(_grow(forest, training._replace(rows=rows)))
 
-    shapes = {key: (len(training.problems[key[0]].features), BINS - 1) for key in training.counts}
-    totals = training.add_up(add_quantiles, shapes)
-    return {key: (t / training.counts[key].sum()).astype(np.float32) for key, t in totals.items()}
 
+@dataclass(frozen=True)
+class BoostedModel:
+    """The log-odds of label 1 are twice the weighted sum of the trees."""
 
-def grow_level(
-    binned: TrainingSet,
-    growing: Mapping[Key, Trees],
-    candidates: Mapping[Key, np.ndarray],
-    evidence: Callable[[Block], Evidence],
-    penalty: float,
-    min_cover: float,
-) -> dict[Key, Trees]:
-    """Split every leaf of all the trees where that gains most, in one pass.
+    trees: GBTClassificationModel
+
+    def with_log_odds(self, rows: DataFrame, inputs: Sequence[Column], name: str) -> DataFrame:
+        """Add the log-odds for the ``inputs``."""
+        return _with_raw_score(self.trees, rows, inputs, name).withColumn(name, 2 * F.col(name))
+
+    def score(self, rows: DataFrame, inputs: Sequence[Column], name: str) -> DataFrame:
+        return self.with_log_odds(rows, inputs, name).withColumn(name, sigmoid(F.col(name)))
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Gradient boosting under log loss (Friedman, 2001), on all of the fit's rows."""
+
+    trees: int = 10
+    depth: int = 4
+    learning_rate: float = 0.4
+    bins: int = 32
+
+    def fit(self, training: Training) -> BoostedModel:
+        booster = GBTClassifier(
+            maxIter=self.trees, maxDepth=self.depth, stepSize=self.learning_rate, maxBins=self.bins
+        )
+        return BoostedModel(_grow(booster, training))
+
+
+_Ensemble = RandomForestClassificationModel | GBTClassificationModel
+
+
+def _grow(learner: RandomForestClassifier | GBTClassifier, training: Training) -> _Ensemble:
+    learner.setSeed(training.seed).setFeaturesCol("_features").setRawPredictionCol("_raw")
+    return learner.fit(training.assembled()).setProbabilityCol("").setPredictionCol("")
 
-    ``candidates`` has the features to try, as choices by trees by leaves; the last axis has length
-    1 where a tree's leaves share them. A leaf's value is its summed target over its summed weight
-    plus ``penalty``, and no split leaves less weight than ``min_cover`` on a side.
-    """
 
-    def add_histograms(block: Block, sums: Sums) -> None:
-        key, members, amounts = evidence(block)
-        trees, rows = growing[key], np.arange(len(block.y))
-        leaves = members[:, None] * trees.values.shape[1] + trees.only(members).leaves(block.x)
-        starts = leaves * BINS
-        for histogram, features in zip(sums[key], candidates[key].astype(int)):
-            if features.shape[1] == 1:
-                bins = block.x[features[members, 0]]
-            else:
-                bins = block.x.take((features * len(rows)).take(leaves) + rows)
-            np.add.at(histogram.ravel(), (starts + bins).ravel(), amounts.ravel())
-
-    def choose(key: Key, histograms: np.ndarray) -> tuple[np.ndarray, ...]:
-        choices, cuts, children = _best_splits(histograms, penalty, min_cover)
-        features = np.take_along_axis(candidates[key], choices[None], axis=0)[0]
-        return features, cuts.astype(np.uint8), _leaf_value(children, penalty), children.imag
-
-    shapes = {key: (len(candidates[key]), *t.values.shape, BINS) for key, t in growing.items()}
-    levels = binned.add_up(add_histograms, shapes, complex, choose)
-    deeper = {}
-    for key, (features, cuts, values, cover) in levels.items():
-        old = growing[key]
-        all_features, all_cuts = np.hstack([old.features, features]), np.hstack([old.cuts, cuts])
-        deeper[key] = Trees(all_features, all_cuts, values, cover)
-    return deeper
-
-
-def check_size(trees: int, depth: int) -> None:
-    """Fail for a number or depth of trees that cannot be grown."""
-    if trees < 1 or not 1 <= depth <= MAX_DEPTH:
-        raise ValueError(f"need at least 1 tree of depth 1 to {MAX_DEPTH}, not {trees} of {depth}")
-
-
-def _best_splits(
-    histograms: np.ndarray, penalty: float, min_cover: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By tree and leaf, the best choice of feature and cut; and the sums of the new leaves."""
-
-    def purity(sums: np.ndarray) -> np.ndarray:
-        return sums.real * _leaf_value(sums, penalty)
-
-    count, width = histograms.shape[1:3]
-    left = np.moveaxis(histograms.cumsum(axis=3), 0, 2).reshape(count, width, -1)
-    whole = left[..., -1:]
-    right = whole - left
-    allowed = np.minimum(left.imag, right.imag) >= min_cover
-    # Single precision makes gains that differ only by rounding equal, so the first of them wins.
-    gain = np.where(allowed, purity(left) + purity(right) - purity(whole), 0).astype(np.float32)
-    best = gain.argmax(axis=2, keepdims=True)
-    useful = np.take_along_axis(gain, best, axis=2) > 1e-6
-    goes_left = np.where(useful, np.take_along_axis(left, best, axis=2), whole)
-    children = np.concatenate([goes_left, whole - goes_left], axis=2).reshape(count, -1)
-    return best[..., 0] // BINS, np.where(useful, best % BINS, _NO_SPLIT)[..., 0], children
-
-
-def _leaf_value(sums: np.ndarray, penalty: float) -> np.ndarray:
-    return sums.real / np.maximum(sums.imag + penalty, 1e-9)
+def _with_raw_score(
+    trees: _Ensemble, rows: DataFrame, inputs: Sequence[Column], name: str
+) -> DataFrame:
+    scored = trees.transform(rows.withColumn("_features", array_to_vector(F.array(*inputs))))
+    return scored.withColumn(name, vector_to_array("_raw")[1]).drop("_features", "_raw")

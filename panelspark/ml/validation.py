@@ -7,16 +7,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.ml.learner import Learners, score_by_part
+from panelspark.ml.grouped import ROWS_PER_STACK, grouped_scores
+from panelspark.ml.learner import Learners, Training, in_fixed_order, ticket
 from panelspark.ml.stacking import (
     BASE_LEARNERS,
     StackPlan,
-    fit_committees,
+    concurrently,
+    fit_committee,
     fit_stacks,
     leave_one_out,
+    training_sizes,
 )
-from panelspark.ml.training_set import Problem, training_set
 from panelspark.operators.balance import spread
+from panelspark.operators.columns import union_all
 from panelspark.operators.metrics import classification_metrics
 from panelspark.operators.stratify import Draw, fold_columns, holdout_column
 from panelspark.sources.workspace import materialize
@@ -53,29 +56,23 @@ def held_out_scores(
     """Fit the stacks of plans that all score the same rows, and store what they score.
 
     Each scored row appears once per ``plan`` number, with its ``part``, its ``actual`` label, the
-    stack's ``proba``, and the base learners' probabilities as the map ``by_learner``.
+    stack's ``proba``, and each base learner's ``p_<learner>``.
     """
-    entries = []
-    for plan, stacks in zip(plans, fit_stacks(rows, key, plans, learners)):
-        scorers = {part: stack.probabilities for part, stack in stacks.items()}
-        scores = score_by_part(scorers, F.col(plan.part), plan.features).alias("scores")
-        part, actual = F.col(plan.part).alias("part"), F.col(plan.label).alias("actual")
-        entries.append(F.struct(part, actual, scores))
-    tested = spread(rows).filter(F.col(plans[0].part).isin(*plans[0].trainings))
-    by_learner = F.map_from_arrays(F.lit(list(learners)), F.slice("scores", 2, len(learners)))
-    scored = (
-        tested.select(*keep, F.array(*entries).alias("entries"))
-        .select(*keep, F.posexplode("entries").alias("plan", "entry"))
-        .select(*keep, "plan", "entry.*")
-        .withColumns({"proba": F.col("scores")[0], "by_learner": by_learner})
-    )
-    return materialize(scored.drop("scores"), "held_out_scores")
+    scored = []
+    for number, plan in enumerate(plans):
+        marks = {"plan": F.lit(number), "part": F.col(plan.part), "actual": F.col(plan.label)}
+        for part, stack in fit_stacks(rows, key, plan, learners).items():
+            own = stack.score(spread(rows.filter(F.col(plan.part) == part))).withColumns(marks)
+            own = own.select(*keep, *marks, "proba", *stack.base.columns)
+            scored.append(materialize(own, "held_out_scores"))
+    return union_all(scored)
 
 
 def scores_by_learner(scores: DataFrame) -> DataFrame:
     """Held-out scores with one row per ``learner``: the stack itself and each base learner."""
-    everyone = F.map_concat(F.create_map(F.lit("stack"), "proba"), "by_learner")
-    return scores.select("actual", F.explode(everyone).alias("learner", "proba"))
+    names = {"proba": "stack"} | {c: c[2:] for c in scores.columns if c.startswith("p_")}
+    renamed = scores.withColumnsRenamed(names)
+    return renamed.unpivot("actual", list(names.values()), "learner", "proba")
 
 
 def cross_validate(
@@ -84,10 +81,12 @@ def cross_validate(
     experiments: Mapping[str, Experiment],
     seeds: Sequence[int],
     learners: Learners = BASE_LEARNERS,
+    rows_per_stack: int | None = ROWS_PER_STACK,
 ) -> DataFrame:
     """The metrics of a fresh stack for each ``experiment``, ``seed`` and stratified ``fold``.
 
-    Experiments with the same label share their folds.
+    Experiments with the same label share their folds, and every row is scored. All stacks are
+    fitted at once, each on at most ``rows_per_stack`` rows; with None, MLlib fits them in turn.
     """
     runs = [(name, seed) for name in experiments for seed in seeds]
     plans = [
@@ -97,7 +96,10 @@ def cross_validate(
     ]
     draws = {plan.part: Draw(F.col(plan.label), plan.seed) for plan in plans}
     folded = materialize(rows.withColumns(fold_columns(rows, key, draws, FOLDS)), "folds")
-    scores = held_out_scores(folded, key, plans, learners)
+    if rows_per_stack:
+        scores = grouped_scores(folded, key, plans, learners, rows_per_stack)
+    else:
+        scores = held_out_scores(folded, key, plans, learners)
     metrics = classification_metrics(scores, ["plan", "part"])
     names, run_seeds = (F.lit(list(values))[F.col("plan")] for values in zip(*runs))
     return metrics.select(
@@ -117,11 +119,12 @@ def with_out_of_fold_scores(
 ) -> DataFrame:
     """Add a stratified ``fold``, and ``p_<learner>`` from a model fitted on the other folds."""
     folded = rows.withColumns(fold_columns(rows, key, {"fold": Draw(F.col("label"), seed)}, FOLDS))
-    fits = tuple(map(frozenset, leave_one_out(FOLDS).values()))
-    problem = Problem(tuple(features), "label", seed, "fold", fits)
-    with training_set(folded, key, [problem]) as training:
-        committees = fit_committees(training, learners)
-    scorers = {fold: committee.probabilities for (_, fold), committee in committees.items()}
-    scored = spread(folded).withColumn("_scores", score_by_part(scorers, F.col("fold"), features))
-    columns = {f"p_{name}": F.col("_scores")[place] for place, name in enumerate(learners)}
-    return scored.withColumns(columns).drop("_scores")
+    training_sizes(folded, [StackPlan(features, "label", seed)])
+    with in_fixed_order(folded.select(*features, "label", "fold", ticket(key))) as cached:
+
+        def score_fold(fold: int) -> DataFrame:
+            others = Training(cached, features, seed).where(F.col("fold") != fold)
+            own = folded.filter(F.col("fold") == fold)
+            return materialize(fit_committee(others, learners).score(own), "out_of_fold")
+
+        return union_all(concurrently(rows.sparkSession, score_fold, range(FOLDS)))

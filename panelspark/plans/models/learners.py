@@ -1,15 +1,15 @@
 """The four base learners, each on its own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.ml.learner import Learner, Learners, Model, fit_one, score
+from panelspark.ml.learner import Learner, Learners, Model, fit_one, sigmoid
 from panelspark.ml.stacking import BASE_LEARNERS
 from panelspark.ml.validation import with_holdout, with_out_of_fold_scores
 from panelspark.operators.balance import spread
 from panelspark.operators.columns import stack_aggregates
 from panelspark.operators.metrics import predicted_label
-from panelspark.plans.models.matrix import read_matrix
+from panelspark.plans.models.matrix import features_of, read_matrix
 from panelspark.study import FULL_FEATURES, MODEL_SEED, PANEL_KEY
 
 
@@ -26,7 +26,7 @@ def logistic_fit(
             "objective": F.lit(model.objective),
             "train_rows": F.count("*"),
         }
-        for term, weight in zip([*FULL_FEATURES, "intercept"], model.weights.tolist())
+        for term, weight in zip([*features_of(matrix), "intercept"], model.weights)
     )
     return stack_aggregates(matrix, terms)
 
@@ -37,7 +37,7 @@ def naive_bayes_scores(
     """Fit Gaussian naive Bayes on all labelled rows, and score them."""
     matrix = read_matrix(spark, data_dir)
     model = _fit(learners["bayes"], matrix)
-    scored = matrix.withColumn("proba", score(model.probability, FULL_FEATURES)[0])
+    scored = model.score(matrix, _inputs(matrix), "proba")
     return scored.drop(*FULL_FEATURES).withColumn("predicted", predicted_label())
 
 
@@ -47,7 +47,7 @@ def forest_scores(
     """Train the random forest on the training rows, and score training and test rows."""
     split = with_holdout(read_matrix(spark, data_dir), PANEL_KEY, MODEL_SEED)
     model = _fit(learners["forest"], split.filter("is_test = 0"))
-    scored = spread(split).withColumn("proba", score(model.probability, FULL_FEATURES)[0])
+    scored = model.score(spread(split), _inputs(split), "proba")
     return scored.drop(*FULL_FEATURES).withColumn("predicted", predicted_label(ties_positive=True))
 
 
@@ -58,9 +58,9 @@ def boosted_scores(
     split = with_holdout(read_matrix(spark, data_dir), PANEL_KEY, MODEL_SEED)
     model = _fit(learners["boosted"], split.filter("is_test = 0"))
     return (
-        split.withColumn("log_odds", score(model.log_odds, FULL_FEATURES)[0])
+        model.with_log_odds(split, _inputs(split), "log_odds")
         .drop(*FULL_FEATURES)
-        .withColumn("proba", 1 / (1 + F.exp(-F.col("log_odds"))))
+        .withColumn("proba", sigmoid(F.col("log_odds")))
         .withColumn("predicted", predicted_label(ties_positive=True))
     )
 
@@ -70,9 +70,13 @@ def out_of_fold_scores(
 ) -> DataFrame:
     """Give every labelled row each base learner's probability from a model that never saw it."""
     matrix = read_matrix(spark, data_dir)
-    scored = with_out_of_fold_scores(matrix, PANEL_KEY, FULL_FEATURES, MODEL_SEED, learners)
+    scored = with_out_of_fold_scores(matrix, PANEL_KEY, features_of(matrix), MODEL_SEED, learners)
     return scored.drop(*FULL_FEATURES)
 
 
 def _fit(learner: Learner, rows: DataFrame) -> Model:
-    return fit_one(learner, rows, PANEL_KEY, FULL_FEATURES, MODEL_SEED)
+    return fit_one(learner, rows, PANEL_KEY, features_of(rows), MODEL_SEED)
+
+
+def _inputs(matrix: DataFrame) -> list[Column]:
+    return [F.col(name) for name in features_of(matrix)]

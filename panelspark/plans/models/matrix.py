@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelspark.ml.learner import model_input
 from panelspark.ml.validation import FOLDS, with_holdout
 from panelspark.operators.columns import (
+    first_present,
     present_columns,
     require_columns,
     stack_aggregates,
@@ -36,6 +37,12 @@ def build_feature_matrix(
     return table.dropna(subset=[LABEL]).select(*PANEL_KEY, label, *inputs, *keep)
 
 
+def features_of(matrix: DataFrame, wanted: Sequence[str] = FULL_FEATURES) -> list[str]:
+    """Those of the wanted features that a table has; it must have at least one."""
+    first_present(matrix, wanted, "feature table")
+    return present_columns(matrix, wanted)
+
+
 def read_matrix(
     spark: SparkSession, data_dir: str, features: Sequence[str] = FULL_FEATURES
 ) -> DataFrame:
@@ -65,15 +72,15 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each feature per year with approximate quantiles, to spot drift and outliers."""
-    profiles = []
-    for name in FULL_FEATURES:
+    matrix, profiles = feature_matrix(spark, data_dir), []
+    for name in features_of(matrix):
         quantiles = F.percentile_approx(name, list(_QUANTILES.values()), accuracy=1000)
         profiles.append(
             {"feature": F.lit(name), "row_count": F.count("*"), "min_value": F.min(name)}
             | {column: quantiles[place] for place, column in enumerate(_QUANTILES)}
             | {"max_value": F.max(name)}
         )
-    profile = stack_aggregates(feature_matrix(spark, data_dir), profiles, by=["year"])
+    profile = stack_aggregates(matrix, profiles, by=["year"])
     return profile.select("feature", "year", *profile.columns[2:])
 
 

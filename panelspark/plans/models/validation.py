@@ -6,8 +6,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelspark.ml.grouped import ROWS_PER_STACK
+from panelspark.ml.importance import permutation_importance
 from panelspark.ml.learner import Learners
-from panelspark.ml.stacking import BASE_LEARNERS, INNER_FOLDS, StackPlan, leave_one_out
+from panelspark.ml.stacking import BASE_LEARNERS, INNER_FOLDS, StackPlan, fit_stacks, leave_one_out
 from panelspark.ml.validation import (
     FOLDS,
     Experiment,
@@ -26,9 +28,10 @@ from panelspark.operators.metrics import (
     side_by_side,
 )
 from panelspark.operators.stratify import Draw, fold_columns
-from panelspark.plans.models.matrix import build_feature_matrix, read_matrix
+from panelspark.plans.models.matrix import build_feature_matrix, features_of, read_matrix
 from panelspark.plans.preparation.features import read_model_table, with_drop_labels
-from panelspark.sources.workspace import materialize
+from panelspark.sources.csv_files import store_csv, write_csv
+from panelspark.sources.workspace import materialize, output_folder
 from panelspark.study import (
     ALTERNATIVE_LABELS,
     CYCLONE_FEATURES,
@@ -57,20 +60,33 @@ def holdout_scores(
     return held_out_scores(with_holdout(matrix, PANEL_KEY, MODEL_SEED), PANEL_KEY, plans, learners)
 
 
+def measure_on_holdout(matrix: DataFrame, features: Sequence[str], learners: Learners) -> DataFrame:
+    """One row with the sizes of the study's split, and the stack's metrics on its test rows."""
+    metrics = _holdout_metrics(holdout_scores(matrix, [features], learners), "plan")
+    return metrics.select((matrix.count() - F.col("test_rows")).alias("train_rows"), *_TEST_RESULTS)
+
+
 def validate(
-    matrix: DataFrame, experiments: Mapping[str, Experiment], learners: Learners
+    matrix: DataFrame,
+    experiments: Mapping[str, Experiment],
+    learners: Learners,
+    rows_per_stack: int | None,
 ) -> DataFrame:
     """The fold metrics of the study's protocol: five seeds of five stratified folds."""
-    return cross_validate(matrix, PANEL_KEY, experiments, VALIDATION_SEEDS, learners)
+    seeds = VALIDATION_SEEDS
+    return cross_validate(matrix, PANEL_KEY, experiments, seeds, learners, rows_per_stack)
+
 
+def feature_set_experiments(matrix: DataFrame, lists_path: str) -> dict[str, Experiment]:
+    """The full and the weather-only experiment, on those of their features that the matrix has.
 
-def feature_set_experiments(matrix: DataFrame) -> dict[str, Experiment]:
-    """The full and the weather-only experiment, on those of their features that the matrix has."""
-    experiments = {}
-    for name, features in FEATURE_SETS.items():
-        experiments[name] = Experiment(present_columns(matrix, features))
-        logger.info("%s: %s", name, ", ".join(experiments[name].features))
-    return experiments
+    Both lists are stored as CSV.
+    """
+    used = {name: features_of(matrix, features) for name, features in FEATURE_SETS.items()}
+    entries = (F.struct(F.lit(name), F.lit(feature)) for name in used for feature in used[name])
+    lists = matrix.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*entries)))
+    write_csv(lists.toDF("feature_set", "feature"), lists_path)
+    return {name: Experiment(features) for name, features in used.items()}
 
 
 def compare_feature_sets(folds: DataFrame) -> DataFrame:
@@ -92,7 +108,7 @@ def threshold_experiments(matrix: DataFrame) -> dict[str, Experiment]:
     for label in ALTERNATIVE_LABELS:
         if label not in matrix.columns:
             logger.warning("skipping the target %s, which the input cannot give", label)
-    features = present_columns(matrix, FULL_FEATURES)
+    features = features_of(matrix)
     labels = present_columns(matrix, ALTERNATIVE_LABELS)
     return {MAIN: Experiment(features)} | {label: Experiment(features, label) for label in labels}
 
@@ -117,15 +133,25 @@ def holdout_evaluation(
 ) -> DataFrame:
     """Train the stack on a stratified 70% of the labelled rows, and measure it on the others."""
     matrix = read_matrix(spark, data_dir)
-    metrics = _holdout_metrics(holdout_scores(matrix, [FULL_FEATURES], learners), "plan")
-    return metrics.select((matrix.count() - F.col("test_rows")).alias("train_rows"), *_TEST_RESULTS)
+    return measure_on_holdout(matrix, features_of(matrix), learners)
+
+
+def stack_permutation_importance(
+    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+) -> DataFrame:
+    """Show how far the stack's hold-out ROC area falls when each feature is shuffled."""
+    split = with_holdout(read_matrix(spark, data_dir), PANEL_KEY, MODEL_SEED)
+    features, tested = features_of(split), materialize(split.filter("is_test = 1"), "test_rows")
+    stack = fit_stacks(split, PANEL_KEY, holdout_plan(features, MODEL_SEED), learners)[1]
+    return permutation_importance(tested, PANEL_KEY, features, stack.score, seed=MODEL_SEED)
 
 
 def learner_comparison(
     spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
 ) -> DataFrame:
     """Show on one hold-out split whether the stack beats each of its base learners."""
-    scores = holdout_scores(read_matrix(spark, data_dir), [FULL_FEATURES], learners)
+    matrix = read_matrix(spark, data_dir)
+    scores = holdout_scores(matrix, [features_of(matrix)], learners)
     return _holdout_metrics(scores_by_learner(scores), "learner")
 
 
@@ -133,8 +159,9 @@ def cyclone_feature_gain(
     spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
 ) -> DataFrame:
     """Show on one hold-out split whether cyclone exposure and its lags improve the stack."""
-    sets = {"full": FULL_FEATURES, "with_cyclones": (*FULL_FEATURES, *CYCLONE_FEATURES)}
-    matrix = read_matrix(spark, data_dir, sets["with_cyclones"])
+    widest = (*FULL_FEATURES, *CYCLONE_FEATURES)
+    matrix = read_matrix(spark, data_dir, widest)
+    sets = {"full": features_of(matrix), "with_cyclones": features_of(matrix, widest)}
     return _holdout_metrics(holdout_scores(matrix, sets.values(), learners), "plan").select(
         F.lit(list(sets))[F.col("plan")].alias("feature_set"),
         F.lit([len(features) for features in sets.values()])[F.col("plan")].alias("features"),
@@ -143,29 +170,42 @@ def cyclone_feature_gain(
 
 
 def repeated_cv(
-    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+    spark: SparkSession,
+    data_dir: str,
+    learners: Learners = BASE_LEARNERS,
+    rows_per_stack: int | None = ROWS_PER_STACK,
 ) -> DataFrame:
     """Cross-validate the stack with five seeds and five stratified folds, fold by fold."""
-    experiments = {MAIN: Experiment(FULL_FEATURES)}
-    folds = validate(read_matrix(spark, data_dir), experiments, learners)
+    matrix = read_matrix(spark, data_dir)
+    folds = validate(matrix, {MAIN: Experiment(features_of(matrix))}, learners, rows_per_stack)
     total_rows = F.sum("test_rows").over(Window.partitionBy("seed")).alias("total_rows")
     return folds.select("seed", "fold", total_rows, "test_rows", *CONFUSION, *METRICS)
 
 
 def feature_set_comparison(
-    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learners: Learners = BASE_LEARNERS,
+    rows_per_stack: int | None = ROWS_PER_STACK,
 ) -> DataFrame:
     """Compare the cross-validated stack on all features with the stack on weather alone."""
-    matrix = read_matrix(spark, data_dir)
-    return compare_feature_sets(validate(matrix, feature_set_experiments(matrix), learners))
+    matrix, folder = read_matrix(spark, data_dir), output_folder(spark, output_dir)
+    experiments = feature_set_experiments(matrix, f"{folder}/feature_sets.csv")
+    compared = compare_feature_sets(validate(matrix, experiments, learners, rows_per_stack))
+    return store_csv(compared, f"{folder}/feature_set_comparison.csv")
 
 
 def threshold_sensitivity(
-    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+    spark: SparkSession,
+    data_dir: str,
+    learners: Learners = BASE_LEARNERS,
+    rows_per_stack: int | None = ROWS_PER_STACK,
 ) -> DataFrame:
     """Show how the cross-validated metrics change when a drop means 5, 10, 15 or 20 percent."""
     matrix = matrix_with_thresholds(materialize(read_model_table(spark, data_dir), "feature_table"))
-    return compare_thresholds(validate(matrix, threshold_experiments(matrix), learners))
+    folds = validate(matrix, threshold_experiments(matrix), learners, rows_per_stack)
+    return compare_thresholds(folds)
 
 
 def forward_validation(
@@ -184,7 +224,7 @@ def forward_validation(
             train_rows = F.when(F.col("part") == year, rows).otherwise(train_rows)
 
     if trainings:
-        plan = StackPlan(FULL_FEATURES, "label", MODEL_SEED, "year", trainings)
+        plan = StackPlan(features_of(matrix), "label", MODEL_SEED, "year", trainings)
         scores = held_out_scores(matrix, PANEL_KEY, [plan], learners)
     else:
         scores = spark.createDataFrame([], "part int, actual int, proba double")
@@ -200,7 +240,7 @@ def province_grouped_cv(
     matrix = read_matrix(spark, data_dir)
     provinces = materialize(matrix.select("province").distinct(), "provinces")
     folds = fold_columns(provinces, ["province"], {"fold": Draw(F.lit(0), MODEL_SEED)}, FOLDS)
-    plan = StackPlan(FULL_FEATURES, "label", MODEL_SEED, "fold", leave_one_out(FOLDS))
+    plan = StackPlan(features_of(matrix), "label", MODEL_SEED, "fold", leave_one_out(FOLDS))
     group = ["province", "fold"]
     scores = held_out_scores(matrix.withColumns(folds), PANEL_KEY, [plan], learners, keep=group)
     metrics = classification_metrics(scores, group)

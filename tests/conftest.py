@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from panelspark.operators.series import MIN_SLICED_ROWS_SETTING
 from panelspark.plans.preparation.run import study_preparation_run
-from panelspark.session import build_session, changed_settings
+from panelspark.session import build_session
 from tests.builders import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.helpers")
@@ -22,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "4",
+            # Jobs must split their hot keys on any session, not only on a recommended one.
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             # Short jobs are over before the optimising compiler pays off.
@@ -64,8 +66,17 @@ def prepared_dir(
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for one test."""
-    with ExitStack() as changes:
-        yield lambda values: changes.enter_context(changed_settings(spark, values))
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            if (earlier := spark.conf.get(name, None)) is None:
+                undo.callback(spark.conf.unset, name)
+            else:
+                undo.callback(spark.conf.set, name, earlier)
+            spark.conf.set(name, value)
+
+    with ExitStack() as undo:
+        yield change
 
 
 @pytest.fixture

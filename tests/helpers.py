@@ -12,19 +12,29 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelspark.definitions import sql_definitions
-from panelspark.ml.boosting import Boosting
-from panelspark.ml.forest import Forest
+from panelspark.ml.logistic import Logistic
 from panelspark.ml.stacking import BASE_LEARNERS
+from panelspark.ml.trees import Boosting, Forest
 
 # Few passes, for tests of what is done with the learners rather than of the learners.
-QUICK_LEARNERS = {**BASE_LEARNERS, "forest": Forest(20, 3), "boosted": Boosting(2, 3, 1.0)}
+QUICK_LEARNERS = {
+    **BASE_LEARNERS,
+    "logistic": Logistic(max_iterations=5),
+    "forest": Forest(20, 3),
+    "boosted": Boosting(2, 3, 0.5),
+}
+
+
+def arrow_table(records: Sequence[dict], schema: str) -> pa.Table:
+    """A table with the columns of a Spark schema; a value that a record lacks is null."""
+    return pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(schema)))
 
 
 def frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows, which Spark can read without starting Python workers."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+    names = StructType.fromDDL(schema).names
+    records = [dict(zip(names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(arrow_table(records, schema))
 
 
 def run_sql(sql: str, data_dir: str | Path, **tables: pa.Table) -> pa.Table:

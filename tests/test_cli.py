@@ -3,7 +3,7 @@
 import pytest
 
 from panelspark import cli
-from panelspark.ml.boosting import Boosting
+from panelspark.ml.trees import Boosting, Forest
 from panelspark.operators.calendar import Period
 from panelspark.sources.quarantine import InvalidRowsError
 from tests.helpers import assert_table, defined
@@ -28,12 +28,14 @@ def test_options_reach_the_job(spark, monkeypatch):
 
     def job(session, data_dir, period=None, learners=None):
         """A stand-in that notes its settings."""
-        seen.update(period=period, boosted=learners["boosted"], learners=len(learners))
+        seen.update(period=period, **learners)
         return session.range(0)
 
     monkeypatch.setitem(cli.JOBS, "job", job)
-    cli.main(["job", "data", "--years", "2018", "2019", "--boosting", "100", "6", "0.3"])
-    assert seen == {"period": Period(2018, 2019), "boosted": Boosting(100, 6, 0.3), "learners": 4}
+    options = "--years 2018 2019 --boosting 100 6 0.3 --forest-rows 500"
+    cli.main(["job", "data", *options.split()])
+    assert (seen["period"], len(seen)) == (Period(2018, 2019), 5)
+    assert (seen["boosted"], seen["forest"]) == (Boosting(100, 6, 0.3), Forest(max_rows=500))
 
 
 def test_an_option_that_a_job_lacks_is_refused():

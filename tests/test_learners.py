@@ -1,4 +1,4 @@
-"""The shared-pass learners against MLlib and against brute force, and the stack built from them."""
+"""The learners against their definitions and against each other, and the stack built from them."""
 
 import math
 from itertools import combinations
@@ -7,28 +7,22 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    NaiveBayes,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from panelspark.ml import compact, trees
 from panelspark.ml.attribution import rank_features, with_attributions
 from panelspark.ml.bayes import GaussianBayes
-from panelspark.ml.boosting import Boosting
 from panelspark.ml.estimator import StackedClassifier
-from panelspark.ml.forest import Forest
-from panelspark.ml.learner import fit_one
+from panelspark.ml.grouped import grouped_scores
+from panelspark.ml.importance import permutation_importance, with_shuffles
+from panelspark.ml.learner import fit_one, sigmoid
 from panelspark.ml.logistic import Logistic
-from panelspark.ml.stacking import StackPlan, fit_base_learners, fit_stacks, leave_one_out
-from panelspark.ml.training_set import TrainingSet
-from panelspark.ml.trees import to_bins
+from panelspark.ml.stacking import BASE_LEARNERS, StackPlan, fit_stacks, leave_one_out
+from panelspark.ml.trees import Boosting, Forest
 from panelspark.ml.validation import held_out_scores
-from panelspark.operators import array_sums
 from panelspark.operators.columns import MissingColumnError
 from panelspark.sources.workspace import materialize
 from tests.helpers import QUICK_LEARNERS, pairwise_auc
@@ -47,7 +41,7 @@ def cases(count, seed):
 
 
 TRAIN, TEST = cases(5000, 7), cases(2000, 8)
-TEST_X = TEST[FEATURES].to_numpy().T
+TRAIN_X, TEST_X = (rows[FEATURES].to_numpy().T for rows in (TRAIN, TEST))
 
 
 @pytest.fixture(scope="module")
@@ -59,93 +53,111 @@ def fit(learner, rows):
     return fit_one(learner, rows, ["id"], FEATURES, seed=1)
 
 
-def mllib_probabilities(train, classifier):
-    stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), classifier]
-    model = Pipeline(stages=stages).fit(train.coalesce(1))
-    scored = model.transform(train.sparkSession.createDataFrame(TEST)).orderBy("id")
-    return scored.select(vector_to_array("probability")[1]).toArrow()[0].to_numpy()
+def probabilities(spark, model, rows=TEST):
+    scored = model.score(spark.createDataFrame(rows), list(map(F.col, FEATURES)), "p")
+    return scored.toPandas().sort_values("id").p.to_numpy()
 
 
-def test_logistic_regression_reaches_the_minimum(train):
+def test_logistic_regression_reaches_the_minimum(spark, train):
     model = fit(Logistic(), train)
-    log_odds = TRAIN[FEATURES] @ model.weights[:-1] + model.weights[-1]
+    weights = np.array(model.weights)
+    log_odds = TRAIN[FEATURES] @ weights[:-1] + weights[-1]
     losses = np.logaddexp(0, log_odds) - TRAIN.label * log_odds
-    assert model.objective == pytest.approx(losses.sum() + (model.weights[:-1] ** 2).sum() / 2)
-    same = LogisticRegression(regParam=1 / len(TRAIN), standardization=False, tol=1e-10)
-    assert model.probability(TEST_X) == pytest.approx(mllib_probabilities(train, same), abs=2e-3)
+    assert model.objective == pytest.approx(losses.sum() + (weights[:-1] ** 2).sum() / 2)
+    by_newton = compact.fit(Logistic(), TRAIN_X, TRAIN.label.to_numpy(), None)
+    assert probabilities(spark, model) == pytest.approx(by_newton(TEST_X), abs=2e-3)
 
 
-def test_naive_bayes_equals_mllib_and_copes_with_outliers(train):
+def test_naive_bayes_equals_mllib_and_copes_with_outliers(spark, train):
     model = fit(GaussianBayes(), train)
-    expected = mllib_probabilities(train, NaiveBayes(modelType="gaussian"))
-    assert model.probability(TEST_X) == pytest.approx(expected, abs=1e-8)
-    assert model.probability(np.full((len(FEATURES), 1), 1e100))[0] in (0.0, 1.0)
-
-
-def test_the_forest_is_as_good_as_that_of_mllib(train):
-    model = fit(Forest(), train)
-    forest = RandomForestClassifier(numTrees=50, maxDepth=6, featureSubsetStrategy="2", seed=1)
-    own, rival = model.probability(TEST_X), mllib_probabilities(train, forest)
-    assert sum(model.shares) == 200
-    assert pairwise_auc(TEST.label, own) > pairwise_auc(TEST.label, rival) - 0.01
-
-
-def test_boosting_is_as_good_as_that_of_mllib(train):
-    own = fit(Boosting(), train).probability(TEST_X)
-    rival = mllib_probabilities(train, GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3))
-    assert pairwise_auc(TEST.label, own) > pairwise_auc(TEST.label, rival) - 0.01
-
-
-def test_a_model_does_not_depend_on_how_its_sums_are_combined(train, monkeypatch):
-    expected = fit(Boosting(2, 2), train).probability(TEST_X)
-    monkeypatch.setattr(array_sums, "_FAN_IN", 2)
-    found = fit(Boosting(2, 2), train.orderBy(F.desc("a"))).probability(TEST_X)
-    assert found == pytest.approx(expected, abs=1e-12)
-
-
-def test_a_model_survives_the_loss_of_its_cached_blocks(spark, train, monkeypatch):
-    expected = fit(Forest(10, 3), train).probability(TEST_X)
-    add_up, losses = TrainingSet.add_up, []
-
-    def lose_blocks_first(*arguments):
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    rival = Pipeline(stages=[assembler, NaiveBayes(modelType="gaussian")]).fit(train)
+    scored = rival.transform(spark.createDataFrame(TEST)).orderBy("id")
+    expected = scored.select(vector_to_array("probability")[1]).toArrow()[0].to_numpy()
+    assert probabilities(spark, model) == pytest.approx(expected, abs=1e-8)
+    in_memory = compact.fit(GaussianBayes(), TRAIN_X, TRAIN.label.to_numpy(), None)
+    assert in_memory(TEST_X) == pytest.approx(expected, abs=1e-8)
+    assert probabilities(spark, model, TEST[:1].assign(a=1e100, wide=1e100))[0] in (0.0, 1.0)
+
+
+@pytest.mark.parametrize("name", ["forest", "boosted"])
+def test_trees_grown_in_memory_match_those_of_mllib(spark, train, name):
+    learner, chance = BASE_LEARNERS[name], np.random.default_rng(1)
+    rival = probabilities(spark, fit(learner, train))
+    own = compact.fit(learner, TRAIN_X, TRAIN.label.to_numpy(), chance)(TEST_X)
+    assert pairwise_auc(TEST.label, own) == pytest.approx(pairwise_auc(TEST.label, rival), abs=0.01)
+    assert np.corrcoef(own, rival)[0, 1] > 0.97
+
+
+def test_every_fit_of_a_stack_grows_its_own_forest_from_all_its_rows(spark, train, monkeypatch):
+    grow, grown = trees._grow, []
+
+    def grow_and_note(learner, training):
+        grown.append((training.rows.count(), model := grow(learner, training)))
+        return model
+
+    learners = {"forest": Forest(30, 5)}
+    with monkeypatch.context() as patch:
+        patch.setattr(trees, "_grow", grow_and_note)
+        stack = fit_stacks(train, ["id"], StackPlan(FEATURES, "label", 1), learners)[0]
+    assert sorted(rows for rows, _ in grown) == pytest.approx([4000] * 5 + [5000], abs=2)
+    shapes = {tree.toDebugString.partition("\n")[2] for _, model in grown for tree in model.trees}
+    assert len(shapes) == 6 * 30
+    alone = probabilities(spark, fit(learners["forest"], train))
+    assert (probabilities(spark, stack.base.models["forest"]) == alone).all()
+
+
+def test_a_model_depends_neither_on_row_order_nor_on_lost_caches(spark, train, monkeypatch):
+    learners = [Forest(10, 3, max_rows=1000), Boosting(2, 2)]
+    expected = [probabilities(spark, fit(learner, train)) for learner in learners]
+    grow, sizes = trees._grow, []
+
+    def lose_caches_first(learner, training):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-            losses.append(cached.unpersist(True))
-        return add_up(*arguments)
+            cached.unpersist(True)
+        sizes.append(training.rows.count())
+        return grow(learner, training)
 
-    monkeypatch.setattr(TrainingSet, "add_up", lose_blocks_first)
-    assert (fit(Forest(10, 3), train).probability(TEST_X) == expected).all()
-    assert losses
+    monkeypatch.setattr(trees, "_grow", lose_caches_first)
+    for learner, scores in zip(learners, expected):
+        model = fit(learner, train.orderBy(F.desc("a")))
+        assert probabilities(spark, model) == pytest.approx(scores, abs=1e-12)
+    assert sizes == [1000, 5000]
 
 
-def test_base_learners_alone_equal_those_of_the_stack(train):
-    plan, boosted = StackPlan(FEATURES, "label", 5), {"boosted": Boosting(2, 2)}
-    alone = fit_base_learners(train, ["id"], plan, boosted)
-    stack = fit_stacks(train, ["id"], [plan], boosted)[0][0]
-    assert alone.probabilities(TEST_X) == pytest.approx(stack.base.probabilities(TEST_X), abs=1e-12)
+def test_an_extreme_feature_does_not_ruin_the_stack(train):
+    rows = train.withColumn("wide", F.when(F.col("id") == 0, 1e39).otherwise(F.col("wide")))
+    plan = StackPlan(FEATURES, "label", 1)
+    meta = fit_stacks(rows, ["id"], plan, {"boosted": Boosting(1, 3)})[0].meta
+    assert meta.weights[0] > 1
+    assert meta.objective < 0.9 * len(TRAIN) * math.log(2)
 
 
-def test_attributions_equal_shapley_values_by_enumeration(train):
+def test_attributions_equal_shapley_values_by_enumeration(spark, train, tmp_path):
     model = fit(Boosting(3, 4), train)
     explained = with_attributions(train, model, FEATURES)
     rows = explained.filter("id < 12 OR (rare = 1 AND id < 300)").toPandas()
-    trees, width = model.trees, model.trees.values.shape[1]
-
-    def expectation(tree, node, bins, known):
-        """The value and cover of a subtree, where unknown features follow the cover."""
-        if node >= width - 1:
-            return trees.values[tree, node - width + 1], trees.cover[tree, node - width + 1]
-        values, covers = zip(*(expectation(tree, 2 * node + side, bins, known) for side in (1, 2)))
-        feature = trees.features[tree, node]
-        if feature in known:
-            return values[int(bins[feature] > trees.cuts[tree, node])], sum(covers)
-        return np.dot(values, covers) / (sum(covers) or 1), sum(covers)
+    model.trees.save(f"{tmp_path}/trees")
+    saved = spark.read.parquet(f"{tmp_path}/trees/data").collect()
+    nodes = {(tree, node.id): node for tree, node in saved}
+
+    def expectation(tree, number, x, known):
+        """The value of a subtree, where unknown features follow the training rows."""
+        node = nodes[tree, number]
+        if node.leftChild < 0:
+            return 2 * (Boosting.learning_rate if tree else 1) * node.prediction
+        children = node.leftChild, node.rightChild
+        values = [expectation(tree, child, x, known) for child in children]
+        if node.split.featureIndex in known:
+            return values[int(x[node.split.featureIndex] > node.split.leftCategoriesOrThreshold[0])]
+        return np.average(values, weights=[nodes[tree, child].rawCount for child in children])
 
     count = len(FEATURES)
     subsets = [frozenset(s) for n in range(count + 1) for s in combinations(range(count), n)]
-    for bins, (_, row) in zip(to_bins(rows[FEATURES].to_numpy().T, model.edges).T, rows.iterrows()):
-        worth = {s: sum(expectation(tree, 0, bins, s)[0] for tree in range(3)) for s in subsets}
-        assert row.base_value == pytest.approx(model.prior + worth[subsets[0]])
-        assert row.log_odds == pytest.approx(model.prior + worth[subsets[-1]])
+    for x, (_, row) in zip(rows[FEATURES].to_numpy(), rows.iterrows()):
+        worth = {s: sum(expectation(tree, 0, x, s) for tree in range(3)) for s in subsets}
+        assert row.base_value == pytest.approx(worth[subsets[0]])
+        assert row.log_odds == pytest.approx(worth[subsets[-1]])
         for place, name in enumerate(FEATURES):
             others = [s for s in subsets if place not in s]
             gains = [(worth[s | {place}] - worth[s]) / math.comb(count - 1, len(s)) for s in others]
@@ -156,27 +168,55 @@ def test_attributions_equal_shapley_values_by_enumeration(train):
     assert [row[1:3] for row in ranking if row.feature == "constant"] == [(0.0, 0.0)]
 
 
-def test_no_row_shapes_a_stack_that_scores_it(train):
+@pytest.mark.parametrize("scores_of", [held_out_scores, grouped_scores])
+def test_no_row_shapes_a_stack_that_scores_it(train, scores_of):
     """Spoiling half of one fold leaves the scores of its other half alone, and no others."""
-    folded = train.withColumn("fold", F.col("id") % 3)
-    spoiled = F.col("id") % 6 == 0
+    folded = train.withColumn("fold", F.col("id") % 2)
+    spoiled = F.col("id") % 4 == 0
     changed = folded.withColumns(
         {
             "label": F.when(spoiled, 1).otherwise(F.col("label")),
             "a": F.when(spoiled, F.col("a") * 50 + 9).otherwise(F.col("a")),
         }
     )
-    plan = StackPlan(FEATURES, "label", 3, "fold", leave_one_out(3))
+    plan = StackPlan(FEATURES, "label", 3, "fold", leave_one_out(2))
     before, after = (
-        held_out_scores(rows, ["id"], [plan], QUICK_LEARNERS, keep=["id"]).orderBy("id").toPandas()
+        scores_of(rows, ["id"], [plan], QUICK_LEARNERS, keep=["id"]).orderBy("id").toPandas()
         for rows in (folded, changed)
     )
     moved = (before.proba - after.proba).abs()
     assert list(before.id) == list(TRAIN.id)
-    assert moved[before.id % 6 == 3].max() < 1e-9
+    assert moved[before.id % 4 == 2].max() < 1e-9
     assert moved[before.part != 0].mean() > 0.01
 
 
+def test_grouped_stacks_learn_from_a_bounded_sample_and_score_every_row(train, monkeypatch):
+    monkeypatch.setattr(compact, "fit_stack", lambda _, x, y, chance: lambda new: len(y))
+    plan = StackPlan(FEATURES, "label", 3, "fold", leave_one_out(3))
+    scores = grouped_scores(train.withColumn("fold", F.col("id") % 3), ["id"], [plan], {}, 2000)
+    assert scores.groupBy("proba").count().collect() == [(2000, len(TRAIN))]
+
+
+def test_a_shuffle_permutes_one_feature_and_only_a_used_one_matters(train):
+    rows = train.filter("id < 600")
+    shuffled = with_shuffles(rows, ["id"], ["a", "b"], repeats=2, seed=0).toPandas()
+    orders = set()
+    for number, own in shuffled.sort_values("id").groupby("shuffle"):
+        moved = [name for name in FEATURES if (own[name].values != TRAIN[name][:600].values).any()]
+        assert moved == ([] if number < 0 else ["ab"[number % 2]])
+        assert all(sorted(own[name]) == sorted(TRAIN[name][:600]) for name in moved)
+        orders.add(tuple(own.a + own.b))
+    assert len(orders) == 5
+
+    def score(df):
+        return df.withColumn("proba", sigmoid(F.col("a")))
+
+    losses = permutation_importance(rows, ["id"], ["b", "a"], score).orderBy("position").collect()
+    area = pairwise_auc(TRAIN.label[:600], TRAIN.a[:600])
+    assert losses[0][:4] == ("a", 600, pytest.approx(area), pytest.approx(area - 0.5, abs=0.04))
+    assert losses[1][3:] == (0, 0, 0, 2)
+
+
 def test_a_saved_pipeline_scores_the_same(spark, train, tmp_path):
     stack = StackedClassifier(FEATURES, ["id"], learners=QUICK_LEARNERS)
     model = Pipeline(stages=[stack]).fit(train)
