@@ -24,6 +24,7 @@ from panelspark.llm.arrays import (
     sum_between,
     window_hashes,
 )
+from panelspark.llm.frames import share
 from panelspark.llm.texts import (
     SPANS,
     Texts,
@@ -160,7 +161,7 @@ def _scan(
         F.array().cast("array<string>").alias("item_ids"),
     )
     for number, items in enumerate(_shards(benchmark, shard_bytes)):
-        index = docs.sparkSession.sparkContext.broadcast(WindowIndex.of(items, window))
+        index = share(docs.sparkSession, WindowIndex.of(items, window))
         earlier = materialize(found, "contamination") if number else found
         item_ids = F.sort_array(F.array_compact(F.array_union("item_ids", "new.item_ids")))
         found = earlier.withColumn("new", _findings(index)).select(

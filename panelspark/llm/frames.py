@@ -3,7 +3,8 @@
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.sources.workspace import materialize
@@ -84,6 +85,16 @@ def total_before(rows: DataFrame, order: Sequence[Column], value: Column, name:
     return placed.drop(part, offset)
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a bounded value together with its classes, which executors need not have."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return cloudpickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def text_key() -> Column:
     """Tells apart the texts of rows that share a ``doc_id``."""
     return F.xxhash64("text")

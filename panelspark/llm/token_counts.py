@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from panelspark.llm.arrays import list_parts, struct_array, sum_between
+from panelspark.llm.frames import share
 from panelspark.llm.texts import Texts, per_text
 
 # The nodes at the start of a word, after a finished piece, and of a word that cannot be matched.
@@ -134,7 +135,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     token. A null or empty text has three zeros. Rows are counted one by one, repeated ones too. The
     new columns replace those of the same names, and the others pass through.
     """
-    automaton = docs.sparkSession.sparkContext.broadcast(Automaton.of(vocabulary))
+    automaton = share(docs.sparkSession, Automaton.of(vocabulary))
 
     def count(texts: Texts) -> pa.Array:
         chunks, by_text = list_parts(pc.ascii_split_whitespace(texts.to_arrow().view(pa.string())))

@@ -1,10 +1,14 @@
 import random
+import subprocess
+import sys
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelspark.llm.arrays import HashSet
 from panelspark.llm.components import smallest_connected
-from panelspark.llm.frames import bounded_sample, filter_by_keys, join_groups, total_before
+from panelspark.llm.frames import bounded_sample, filter_by_keys, join_groups, share, total_before
 from tests.helpers import assert_rows, frame, rows_of
 
 
@@ -40,6 +44,12 @@ def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     assert_rows(bounded_sample(rows.repartition(7), "key", 10, seed=1), sample)
 
 
+def test_a_shared_value_loads_where_the_package_is_absent(spark, tmp_path):
+    shared = share(spark, HashSet(np.arange(3, dtype=np.uint64)))
+    load = f"import pickle; assert len(pickle.load(open({shared._path!r}, 'rb')).hashes) == 3"
+    subprocess.run([sys.executable, "-I", "-c", load], cwd=tmp_path, check=True)
+
+
 def test_totals_run_across_partitions(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     totals = total_before(spark.range(200), [F.desc("id")], F.col("id"), "before")
