@@ -90,11 +90,11 @@ class DirectCodes:
     @classmethod
     def encode(cls, numbers: np.ndarray) -> Self:
         """Encode with the chunk widths that make these numbers smallest."""
-        levels, rest = [], numbers.astype(np.uint32, copy=False)
+        levels, rest = [], narrowed(numbers)
         for width in _best_widths(rest):
             goes_on = rest > (1 << width) - 1
             levels.append(Level.pack(rest & (1 << width) - 1, width, goes_on))
-            rest = np.compress(goes_on, rest) >> width
+            rest = rest[goes_on] >> width
         return cls(len(numbers), levels)
 
     def at(self, places: np.ndarray) -> np.ndarray:
@@ -127,6 +127,11 @@ class DirectCodes:
             shift += level.width
 
 
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """The numbers in the smallest unsigned type that holds them."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)), copy=False)
+
+
 def _best_widths(numbers: np.ndarray) -> list[int]:
     """Dynamic programming over where the next level begins, from the highest bit down."""
     top = max(int(numbers.max(initial=0)).bit_length(), 1)

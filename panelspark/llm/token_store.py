@@ -19,7 +19,6 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from pathlib import Path
 from typing import Self
 
 import numpy as np
@@ -28,9 +27,10 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from panelspark.llm.arrays import offsets_of
-from panelspark.llm.direct_codes import DirectCodes, Level
+from panelspark.llm.direct_codes import DirectCodes, Level, narrowed
 from panelspark.llm.frames import text_key, total_before
 from panelspark.llm.texts import Texts
 from panelspark.llm.tokenizing import Encoder
@@ -41,7 +41,7 @@ _MAGIC = b"DACODES1"
 _MANIFEST = "file string, documents long, tokens long"
 # A task meets most words many times in this much text, and encodes them once.
 _TASK_BYTES = 80 << 20
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,7 @@ def write_tokens(
     folder = filesystem.full_uri(spark, folder)
     if filesystem.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds a token store")
-    tokenizer = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    tokenizer = spark.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path))
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark gives a task one core.
@@ -167,7 +167,8 @@ def _encoded_slices(
             ids, offsets = encoder.encode(texts)
             # A copy, since a slice would keep the texts of its batch in memory.
             doc_ids = pa.concat_arrays([batch["doc_id"][rows]])
-            yield doc_ids, np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)
+            yield doc_ids, np.diff(offsets) + 1, narrowed(np.insert(ids, offsets[1:], end_id))
+            pa.default_memory_pool().release_unused()
 
 
 def _files(slices: Iterable[tuple], file_tokens: int) -> Iterator[TokenFile]:
@@ -199,4 +200,5 @@ def _sections(content: np.ndarray, uri: str) -> Iterator[np.ndarray]:
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
     """PyArrow takes local paths as they are, and knows S3 by another name than Hadoop does."""
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "/", uri)))
+    uri = re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "/", uri))
+    return FileSystem.from_uri(uri if "://" in uri else os.path.abspath(uri))

@@ -1,9 +1,11 @@
 """Token ids from the ``tokenizers`` library, which has to see each distinct word only once."""
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from panelspark.llm.arrays import list_parts, offsets_of, ranges
@@ -12,8 +14,10 @@ from panelspark.llm.texts import Texts, runs
 _MAX_REMEMBERED_WORDS = 1_000_000
 _MAX_REMEMBERED_IDS = 16_000_000
 _LIBRARY_BATCH_BYTES = 1 << 16
+# Such a word is in normal form and is not cut further, so the model can take it as it is.
+_PLAIN_WORD = "^[a-z]+$"
 # Has every kind of place at which texts are cut into words.
-_PROBE = " It's one,two.  Three\tfour\n\nfive\r\nsix\x0bcafé\x0c 7 8,9 e.g., end...) it.'s ́a "
+_PROBE = " It's one,two.  Three\tfour\n\nfive\r\nsix\x0bcafé\x0c 7 8,9 e.g., end...) it.'s \u0301a "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,8 +33,8 @@ class Encoder:
     tokenizer gets the whole texts.
     """
 
-    def __init__(self, tokenizer_json: str):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
@@ -51,21 +55,38 @@ class Encoder:
         ids, offsets = list_parts(pa.chunked_array(lists, kind))
         return ids.to_numpy(), offsets
 
+    def _encode_plain(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for word in words.to_arrow().view(pa.string()).to_numpy(zero_copy_only=False):
+            ids += [token.id for token in tokenize(word)]
+            offsets.append(len(ids))
+        return np.array(ids, np.uint32), np.array(offsets)
+
     def _encode_words(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         if len(self._words) > _MAX_REMEMBERED_WORDS or len(self._ids) > _MAX_REMEMBERED_IDS:
             self._forget()
         words, first_words = _split(texts)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids, new_offsets = self._encode_whole(Texts.of(coded.dictionary[known:]))
-        self._words = coded.dictionary
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + new_offsets[1:]])
-        self._ids = np.concatenate([self._ids, new_ids])
-
-        codes = coded.indices[known:].to_numpy().astype(np.intp)
+        coded = words.dictionary_encode()
+        # Hashing the few words at hand is cheaper than hashing the many remembered ones.
+        places = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(coded.dictionary), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(numbers < 0)
+        plain = np.asarray(pc.match_substring_regex(coded.dictionary.take(new), _PLAIN_WORD))
+        for chosen, encode in ((new[plain], self._encode_plain), (new[~plain], self._encode_whole)):
+            numbers[chosen] = len(self._words) + np.arange(len(chosen))
+            self._remember(coded.dictionary.take(chosen), encode)
+
+        codes = numbers[coded.indices.to_numpy()]
         lengths = np.diff(self._offsets)[codes]
         return self._ids[ranges(self._offsets[codes], lengths)], offsets_of(lengths)[first_words]
 
+    def _remember(self, words: pa.Array, encode: Callable) -> None:
+        ids, offsets = encode(Texts.of(words))
+        self._words = pa.concat_arrays([self._words, words])
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]])
+        self._ids = np.concatenate([self._ids, ids])
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)

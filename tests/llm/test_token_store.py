@@ -1,5 +1,4 @@
 import zlib
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +24,8 @@ def library() -> Tokenizer:
 
 
 @pytest.fixture(scope="module")
-def encoder() -> Encoder:
-    return Encoder(Path(tokenizer_file(TOKENIZER)).read_text("utf-8"))
+def encoder(library) -> Encoder:
+    return Encoder(library)
 
 
 def library_ids(library: Tokenizer, text: str | None) -> list[int]:
@@ -66,7 +65,7 @@ def test_remembered_words_give_the_ids_of_whole_texts(library, encoder, texts):
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     path, text = tokenizer_file("byte_bpe_50k.json"), "two  words\n\nand more."
-    ids, _ = Encoder(Path(path).read_text("utf-8")).encode(Texts.of(pa.array([text])))
+    ids, _ = Encoder(Tokenizer.from_file(path)).encode(Texts.of(pa.array([text])))
     assert ids.tolist() == library_ids(Tokenizer.from_file(path), text)
 
 
