@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from panelspark.llm.arrays import list_array, ranges, run_starts, struct_array
@@ -26,6 +26,8 @@ from panelspark.sources.workspace import materialize
 WINDOW_BYTES = 50
 # Sorting takes about a hundred bytes of memory for each of these.
 BUCKET_BYTES = 1 << 19
+# An owner that is salted gets at least one salt for so many stretches.
+_STRETCHES_PER_SALT = 2000
 _TEXT = ["doc_id", "key"]
 
 
@@ -43,7 +45,8 @@ def find_repeats(
     share an id. A row without an id takes no part and loses nothing. No rows give no rows.
     """
     found = _with_spans(docs.drop("spans", "kept"), window, bucket_bytes)
-    return found.select("row.*", "spans", cut_spans(F.col("row.text"), F.col("spans")).alias("kept"))
+    kept = cut_spans(F.col("row.text"), F.col("spans"))
+    return found.select("row.*", "spans", kept.alias("kept"))
 
 
 def cut_repeats(
@@ -82,16 +85,16 @@ def _with_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     return joined.select("row", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 
-def _buckets(stretches: DataFrame, bucket_bytes: int):
+def _buckets(stretches: DataFrame, bucket_bytes: int) -> GroupedData:
     """Group the stretches by owner; those of an owner that overfills a bucket are ``salted``."""
-    owners = stretches.groupBy("owner").agg(
-        F.count("*").alias("rows"), (F.sum(F.length("data")) / bucket_bytes).alias("load")
-    )
+    load = (F.sum(F.length("data")) / bucket_bytes).alias("load")
+    owners = stretches.groupBy("owner").agg(F.count("*").alias("rows"), load)
     owners = materialize(owners, "owners")
     cores = stretches.sparkSession.sparkContext.defaultParallelism
     buckets = max(math.ceil(2 * (owners.agg(F.sum("load")).first()[0] or 0)), 2 * cores)
     placed = join_groups(stretches, owners.filter("load > 1"), ["owner"], "left")
-    salt = F.pmod(F.xxhash64(*_TEXT, "start"), F.ceil("load"))
+    salts = F.ceil(F.greatest("load", F.col("rows") / _STRETCHES_PER_SALT))
+    salt = F.pmod(F.xxhash64(*_TEXT, "start"), salts)
     dealt = placed.select(
         F.pmod(F.xxhash64("owner", salt), F.lit(buckets)).alias("bucket"),
         F.col("load").isNotNull().alias("salted"),
@@ -120,7 +123,9 @@ def _sort_bucket(bucket: pa.Table, window: int) -> pa.Table:
     groups, owners = np.cumsum(differs) - 1, docs[stretches]
     later = owners > np.minimum.reduceat(owners, np.flatnonzero(differs))[groups]
 
-    def rows(starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray, prefix: pa.Array) -> pa.Table:
+    def rows(
+        starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray, prefix: pa.Array
+    ) -> pa.Table:
         own = stretch_at[starts]
         spans = struct_array(start=starts + origins[own], end=ends + origins[own])
         lists = list_array(spans, np.append(firsts, len(starts)))
@@ -144,8 +149,8 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     """One row per text, in which spans that overlap or touch have become one."""
     order = Window.partitionBy(*_TEXT).orderBy("start", "end")
     reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("opens", F.when(F.col("start") <= reach, None).otherwise(F.col("start")))
-    islands = marked.withColumn("start", F.max("opens").over(order))
+    opens = F.when(F.col("start") <= reach, None).otherwise(F.col("start"))
+    islands = spans.withColumn("opens", opens).withColumn("start", F.max("opens").over(order))
     merged = islands.groupBy(*_TEXT, "start").agg(F.max("end").alias("end"))
     in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
     return merged.groupBy(*_TEXT).agg(in_order.alias("spans"))
