@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.ml import compact
-from panelspark.ml.learner import Learners, model_input, require_labels, ticket
+from panelspark.ml.learner import SAMPLED_ROWS, Learners, model_input, require_labels, ticket
 from panelspark.ml.stacking import INNER_FOLDS, StackPlan, training_sizes
 from panelspark.operators.balance import spread
 from panelspark.operators.columns import stack_records
 from panelspark.sources.workspace import materialize
 
-ROWS_PER_STACK = 10_000
+ROWS_PER_STACK = SAMPLED_ROWS
 
 
 def grouped_scores(

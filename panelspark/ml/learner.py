@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.numbers import finite
 
+# The default bound on the labelled rows of a fit that grows a forest.
+SAMPLED_ROWS = 10_000
 # A fit makes dozens of short passes, so small inputs do better in few tasks.
 _ROWS_PER_TASK = 100_000
 

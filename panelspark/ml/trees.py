@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.ml.learner import Training, sigmoid
+from panelspark.ml.learner import SAMPLED_ROWS, Training, sigmoid
 
 # Every row goes through every tree at every level, so a forest's tasks are kept small.
 _FOREST_ROWS_PER_TASK = 5_000
@@ -41,7 +41,7 @@ class Forest:
 
     trees: int = 200
     depth: int = 6
-    max_rows: int | None = 20_000
+    max_rows: int | None = SAMPLED_ROWS
     bins: int = 32
     min_leaf_rows: int = 2
 
@@ -59,6 +59,7 @@ class Forest:
             maxBins=self.bins,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=str(math.isqrt(len(training.features))),
+            cacheNodeIds=True,
         )
         return ForestModel(_grow(forest, training._replace(rows=rows)))
 
