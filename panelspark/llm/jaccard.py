@@ -186,8 +186,9 @@ def _touching_blocks(placed: DataFrame) -> DataFrame:
 
 
 def _tiles(placed: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Pairs of blocks, with the sketches of both."""
-    blocks = placed.groupBy("block").agg(F.collect_list(F.struct("id", "key", "copies", "bands")))
+    """Pairs of blocks with their sketches, in an order that is the same on both sides."""
+    members = F.sort_array(F.collect_list(F.struct("id", "key", "copies", "bands")))
+    blocks = placed.groupBy("block").agg(members)
     return (
         pairs.toDF("left", "right")
         .join(blocks.toDF("left", "left_texts"), "left")
