@@ -45,6 +45,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""
 _DESCRIPTION = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+# No character has such a number, and Python refuses to convert it.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDDEN = "not shown"
 
 
@@ -113,7 +115,7 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple]]:
 
     def add_text(raw: str) -> None:
         if raw:
-            text, element = unescape(raw), stack[-1]
+            text, element = unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)), stack[-1]
             count = len(text.split())
             element.words += count
             kind = LINK_WORD if element.linked else f"word in {element.block}"

@@ -76,6 +76,7 @@ def test_odd_rows(spark):
     long = [prose(50, n) for n in range(3000)]
     pages = {None: "", "": "", "<nav>menu</nav>": "", "plain": "plain", "<p>cut <a href=": "cut"}
     pages |= {"<div>" * 5000 + "deep": "deep", "<article><p>" + "<p>".join(long): "\n".join(long)}
+    pages |= {f"&#{'9' * 5000};": "\ufffd"}
     rows = [(page_id, page, 7) for page in pages for page_id in (1, 1, None)]
     table = frame(spark, rows, "page_id long, html string, truth int").withColumn("text", F.lit(0))
     expected = [(*row, pages[row[1]]) for row in rows]
