@@ -12,6 +12,7 @@ from panelspark.llm.jaccard import drop_near_duplicates
 from panelspark.llm.mixing import mix_sources
 from panelspark.llm.quality import keep_good_documents
 from panelspark.llm.queries import RECIPE, document_site, label_faults, stored_token_digests
+from panelspark.llm.texts import prefer_small_batches
 from panelspark.operators.balance import spread
 from panelspark.sources.tables import read_table
 from panelspark.sources.workspace import materialize
@@ -23,7 +24,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Repeated rows share their fate, and a null id, source or language is no reason to go.
     """
     labels = read_table(spark, sf_dir, "labels")
-    return keep_good_documents(spread(docs), labels, label_faults(), document_site())
+    return keep_good_documents(_for_python(docs), labels, label_faults(), document_site())
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,12 +32,12 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts, and rows without an id, are in no group and stay.
     """
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(_for_python(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row that has ten consecutive words of a benchmark item; null texts stay."""
-    return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(_for_python(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +52,15 @@ def encode(
 
     The result has each row's ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` as read back.
     """
+    prefer_small_batches(spark)
     return stored_token_digests(docs, output_dir)
 
 
+def _for_python(docs: DataFrame) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
+    return spread(docs)
+
+
 STAGES = [
     ("quality", filter_quality),
     ("near_duplicates", deduplicate),

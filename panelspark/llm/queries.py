@@ -11,6 +11,7 @@ from panelspark.llm.mixing import Recipe, plan_mix
 from panelspark.llm.neighbours import build_index
 from panelspark.llm.quality import score_documents
 from panelspark.llm.repeats import find_repeats
+from panelspark.llm.texts import prefer_small_batches
 from panelspark.llm.token_counts import Vocabulary, count_tokens
 from panelspark.llm.token_store import read_tokens, write_tokens
 from panelspark.llm.tokenizing import tokenizer_file
@@ -44,7 +45,7 @@ def stored_token_digests(docs: DataFrame, output_dir: str | None = None) -> Data
 
 def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the token ids of all documents; give each one's place, length and checksum."""
-    return stored_token_digests(read_table(spark, data_dir, "documents"), output_dir)
+    return stored_token_digests(_texts(spark, data_dir, "documents"), output_dir)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each document loses when passages of earlier documents are cut out of it."""
-    found = find_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = find_repeats(_texts(spark, data_dir, "documents").select("doc_id", "text"))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return found.select(
         "doc_id",
@@ -111,10 +112,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every page."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    pages = _texts(spark, data_dir, "pages").select("page_id", "url", "html")
     texts = extract_text(spread(pages), fit_weights(pages))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents").select(*columns or "*"))
+    return spread(_texts(spark, data_dir, "documents").select(*columns or "*"))
+
+
+def _texts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    prefer_small_batches(spark)
+    return read_table(spark, data_dir, table)

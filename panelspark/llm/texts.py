@@ -6,7 +6,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.arrays import eight_bytes, list_parts, mix, offsets_of, ranges, sum_between
@@ -14,6 +14,7 @@ from panelspark.llm.arrays import eight_bytes, list_parts, mix, offsets_of, rang
 SPANS = "array<struct<start: long, end: long>>"
 # Working arrays are some twenty times the size of the text that they describe.
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Lower-cases A-Z, keeps digits and all that is not ASCII, and turns the rest into zeros.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
@@ -47,11 +48,11 @@ class Texts:
         return type(self)(self.data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
     def slices(self, size: int = SLICE_BYTES) -> Iterator[tuple[slice, Self]]:
-        """Runs of whole texts that hold at most ``size`` bytes, or else a single text."""
+        """Runs of whole texts; each ends with the text that brings it to ``size`` bytes."""
         first = 0
         while first < len(self):
-            fitting = np.searchsorted(self.offsets, self.offsets[first] + size, "right") - 1
-            rows = slice(first, max(first + 1, int(fitting)))
+            full = np.searchsorted(self.offsets, self.offsets[first] + size)
+            rows = slice(first, min(int(full), len(self)))
             yield rows, self[rows]
             first = rows.stop
 
@@ -134,6 +135,16 @@ def span_places(texts: Texts, spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return origins + values.field("start").to_numpy(), origins + values.field("end").to_numpy()
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session has its own bound.
+
+    Both sides hold several copies of a batch outside the heap, and by default it may be 64 MB. The
+    operators leave the session alone; an application calls this once.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 * SLICE_BYTES))
+
+
 def per_text(
     function: Callable[..., pa.Array], returns: str, text: Column, *others: Column
 ) -> Column:
