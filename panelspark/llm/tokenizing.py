@@ -14,10 +14,10 @@ from panelspark.llm.texts import Texts, runs
 _MAX_REMEMBERED_WORDS = 1_000_000
 _MAX_REMEMBERED_IDS = 16_000_000
 _LIBRARY_BATCH_BYTES = 1 << 16
-# Such a word is in normal form and is not cut further, so the model can take it as it is.
-_PLAIN_WORD = "^[a-z]+$"
-# Has every kind of place at which texts are cut into words.
-_PROBE = " It's one,two.  Three\tfour\n\nfive\r\nsix\x0bcafé\x0c 7 8,9 e.g., end...) it.'s \u0301a "
+# A word of Latin-1 letters is prepared letter by letter and never cut, so only the model must run.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+# Has all those letters, and every kind of place at which texts are cut into words.
+_PROBE = f" It's a,b.  C\td\n\ne\r\nf\x0bcafé\x0c 7 8,9 e.g., end...) it.'s \u0301a {_LETTERS} "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,6 +37,7 @@ class Encoder:
         self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._prepared = {ord(letter): self._prepare(letter) for letter in _LETTERS}
         self._forget()
         probe = Texts.of(pa.array([_PROBE]))
         self.by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
@@ -45,6 +46,13 @@ class Encoder:
         """The ids of all texts, and each text's offset into them."""
         return self._encode_words(texts) if self.by_word else self._encode_whole(texts)
 
+    def _prepare(self, text: str) -> str:
+        """What the library makes of a text before its model sees it."""
+        normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        parts = [(text, None)] if cutter is None else cutter.pre_tokenize_str(text)
+        return "".join(part for part, _ in parts)
+
     def _encode_whole(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         kind, lists = pa.list_(pa.uint32()), []
         for _, batch in texts.slices(_LIBRARY_BATCH_BYTES):
@@ -58,7 +66,7 @@ class Encoder:
     def _encode_plain(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
         tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
         for word in words.to_arrow().view(pa.string()).to_numpy(zero_copy_only=False):
-            ids += [token.id for token in tokenize(word)]
+            ids += [token.id for token in tokenize(word.translate(self._prepared))]
             offsets.append(len(ids))
         return np.array(ids, np.uint32), np.array(offsets)
 
@@ -72,7 +80,8 @@ class Encoder:
         numbers = np.full(len(coded.dictionary), -1)
         numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = np.flatnonzero(numbers < 0)
-        plain = np.asarray(pc.match_substring_regex(coded.dictionary.take(new), _PLAIN_WORD))
+        spellings = coded.dictionary.take(new).view(pa.string())
+        plain = np.asarray(pc.match_substring_regex(spellings, f"^[{_LETTERS}]+$"))
         for chosen, encode in ((new[plain], self._encode_plain), (new[~plain], self._encode_whole)):
             numbers[chosen] = len(self._words) + np.arange(len(chosen))
             self._remember(coded.dictionary.take(chosen), encode)

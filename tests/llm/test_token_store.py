@@ -63,6 +63,11 @@ def test_remembered_words_give_the_ids_of_whole_texts(library, encoder, texts):
     assert found == [library_ids(library, text) for text in texts]
 
 
+def test_every_pair_of_latin_characters_is_encoded_as_by_the_library(library, encoder):
+    text = " ".join(chr(first) + chr(second) for first in range(256) for second in range(256))
+    assert encoder.encode(Texts.of(pa.array([text])))[0].tolist() == library_ids(library, text)
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     path, text = tokenizer_file("byte_bpe_50k.json"), "two  words\n\nand more."
     ids, _ = Encoder(Tokenizer.from_file(path)).encode(Texts.of(pa.array([text])))
