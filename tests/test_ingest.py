@@ -59,6 +59,7 @@ def uploads_dir(tmp_path_factory):
     lists = [common | {"file_id": n, "content": text} for n, text in enumerate(STORM_LISTS)]
     deliver(folder, "workbook_uploads", pa.Table.from_pylist(uploads))
     deliver(folder, "cyclone_files", pa.Table.from_pylist(lists))
+    (folder / "province_aliases.csv").write_text("rule_id,old_text,new_text\n")
     return str(folder)
 
 
