@@ -32,8 +32,9 @@ from panelspark.llm.texts import Texts
 
 ANCHOR_BYTES = 24
 STRETCHES = "doc_id long, key long, start long, owner long, data binary"
-# A long document is cut into pieces of so many windows, each with a label of its own.
-_PIECE_WINDOWS = 1 << 15
+# A long document is cut into pieces of so many windows, each with a label of its own. A piece is
+# far smaller than a bucket, so a bucket full of its copies has few distinct windows.
+_PIECE_WINDOWS = 1 << 12
 # The text that a task takes at a time, and how many such blocks fill one bin of the census.
 _BLOCK_BYTES = 4 << 20
 _BLOCKS_PER_BIN = 3
