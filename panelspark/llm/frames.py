@@ -95,6 +95,14 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(Parcel())
 
 
+def release_finished_shuffles(spark: SparkSession) -> None:
+    """Prompt the garbage collection without which Spark keeps the files of unused shuffles.
+
+    Those of the very last job are still in use by Spark's listeners, and stay.
+    """
+    spark._jvm.System.gc()
+
+
 def text_key() -> Column:
     """Tells apart the texts of rows that share a ``doc_id``."""
     return F.xxhash64("text")

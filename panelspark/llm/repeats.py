@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from panelspark.llm.arrays import list_array, ranges, run_starts, struct_array
-from panelspark.llm.frames import join_groups, text_key
+from panelspark.llm.frames import BROADCAST_KEYS, join_groups, release_finished_shuffles, text_key
 from panelspark.llm.stretches import ANCHOR_BYTES, shared_stretches
 from panelspark.llm.suffix_array import same_as_previous, suffix_array
 from panelspark.llm.texts import SPANS, Texts, cut_spans, runs
@@ -67,7 +67,9 @@ def _with_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     if window < ANCHOR_BYTES + 8:
         raise ValueError(f"a window needs at least {ANCHOR_BYTES + 8} bytes")
     stretches = materialize(shared_stretches(docs, window), "stretches")
-    found = _buckets(stretches, bucket_bytes).applyInArrow(
+    buckets = _buckets(stretches, bucket_bytes)
+    release_finished_shuffles(docs.sparkSession)
+    found = buckets.applyInArrow(
         lambda bucket: _sort_bucket(bucket, window),
         f"doc_id long, key long, prefix binary, spans {SPANS}",
     )
@@ -76,12 +78,13 @@ def _with_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     undecided = found.filter(F.col("prefix").isNotNull()).withColumn("earliest", earliest)
     later = undecided.filter(F.col("doc_id") > F.col("earliest")).drop("earliest")
     repeated = found.filter(F.col("prefix").isNull()).unionByName(later)
-    spans = _merge_spans(repeated.select(*_TEXT, F.inline("spans")))
+    spans = materialize(_merge_spans(repeated.select(*_TEXT, F.inline("spans"))), "spans")
+    few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_KEYS
 
     rows = docs.select(
         F.struct("*").alias("row"), F.col("doc_id").cast("long"), text_key().alias("key")
     )
-    joined = rows.join(spans, _TEXT, "left")
+    joined = rows.join(spans.hint("broadcast" if few else "merge"), _TEXT, "left")
     return joined.select("row", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 
