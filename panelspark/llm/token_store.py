@@ -41,7 +41,8 @@ _MAGIC = b"DACODES1"
 _MANIFEST = "file string, documents long, tokens long"
 # A task meets most words many times in this much text, and encodes them once.
 _TASK_BYTES = 80 << 20
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
+_DOCUMENTS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -142,15 +143,17 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             file = TokenFile.open(f"{folder}/{entry['file']}")
-            ids = file.codes.between(0, file.codes.size).astype("<u4", copy=False)
-            yield pa.record_batch(
-                {
-                    "doc_id": file.doc_ids,
-                    "start": entry["start"] + file.offsets[:-1],
-                    "n_tokens": np.diff(file.offsets),
-                    "ids": Texts(ids.view(np.uint8), 4 * file.offsets).to_arrow(),
-                }
-            )
+            for first in range(0, len(file.doc_ids), _DOCUMENTS_AT_ONCE):
+                offsets = file.offsets[first : first + _DOCUMENTS_AT_ONCE + 1]
+                ids = file.codes.between(int(offsets[0]), int(offsets[-1])).astype("<u4")
+                yield pa.record_batch(
+                    {
+                        "doc_id": file.doc_ids.slice(first, _DOCUMENTS_AT_ONCE),
+                        "start": entry["start"] + offsets[:-1],
+                        "n_tokens": np.diff(offsets),
+                        "ids": Texts(ids.view(np.uint8), 4 * (offsets - offsets[0])).to_arrow(),
+                    }
+                )
 
     manifest = spark.read.schema(f"{_MANIFEST}, start long").parquet(f"{folder}/manifest")
     tasks = max(manifest.count() // 8, spark.sparkContext.defaultParallelism)

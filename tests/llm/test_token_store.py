@@ -78,6 +78,7 @@ def test_odd_rows_come_back_in_order_and_can_be_looked_up(spark, library, tmp_pa
     rows = [(n, prose(40, n)) for n in range(30, 0, -1)]
     rows += [(None, "no id"), (-5, None), (0, ""), (7, prose(40, 7)), (50, prose(150_000, 0))]
     rows += [(51, "a<|endoftext|>b 中文 🙂"), (52, "q" * 5000)]
+    rows += [(n, "short") for n in range(100, 3100)]
     folder = tmp_path / "with space"
     docs = documents(spark, rows).withColumns({"tie": F.lit(1), "start": F.lit("x")})
     write_tokens(docs, str(folder), tokenizer_file(TOKENIZER), end_id=2, file_tokens=100)
