@@ -43,6 +43,7 @@ def test_removing_a_tight_crowd_takes_tiles_in_proportion_to_its_size(spark, mon
 
     def count_and_prune(pairs, similarity):
         tiles.append(pairs.count())
+        assert pairs.filter("left_texts.id <> sort_array(left_texts.id)").isEmpty()
         return prune(pairs, similarity)
 
     monkeypatch.setattr(jaccard, "_prune", count_and_prune)
