@@ -10,11 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from panelspark.llm.frames import join_groups
 from panelspark.sources.workspace import materialize
 
 TURNS_PER_PART = 1024
 # Two independent 64-bit hashes, so that even 10^12 prefixes do not collide.
 _HALVES = ("high", "low")
+_PART = ["conv_id", "part"]
 
 
 class Template(NamedTuple):
@@ -31,66 +33,85 @@ def format_conversations(
 ) -> DataFrame:
     """Render the maximal conversations of a log of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    A conversation goes if its roles and texts, in turn order, begin a longer one. Of equal ones the
-    smallest id stays, and ``copies`` counts them. The result has ``conv_id``, ``part``,
-    ``n_turns``, ``copies``, ``text``, and ``trained_spans``: the half-open character ranges of what
-    the trained role says, with its closing mark. Each ``turns_per_part`` turn numbers make one
-    ``part``, so an endless conversation becomes many rows, which are compared part by part.
+    A conversation goes if its roles and texts, in turn order, begin a longer one; how either one
+    numbers its turns does not matter. Of equal ones the smallest id stays, and ``copies`` counts
+    them. The result has ``conv_id``, ``part``, ``n_turns``, ``copies``, ``text``, and
+    ``trained_spans``: the half-open character ranges of what the trained role says, with its
+    closing mark. A conversation is one row, unless the log has more than ``turns_per_part`` rows of
+    it. Its range of turn numbers is then cut evenly into parts of about that many.
 
     A null role or text is empty. Repeated rows count once. Turns that share a number are ordered by
     role and text, and those without one come first. Rows without a ``conv_id`` belong to no
     conversation and are left out. No rows give no rows, and other columns are ignored.
     """
-    parts = materialize(_hashed_parts(log, turns_per_part), "chat_parts")
-    wholes = parts.groupBy("conv_id").agg(*(F.bit_xor(half).alias(half) for half in _HALVES))
+    parts = materialize(_parts(log, turns_per_part), "chat_parts")
+    terms = materialize(_terms(parts), "chat_terms")
+    wholes = terms.groupBy("conv_id").agg(*(F.bit_xor(half).alias(half) for half in _HALVES))
     distinct = wholes.groupBy(*_HALVES).agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("copies")
     )
-    maximal = distinct.join(_continued_prefixes(parts), list(_HALVES), "left_anti")
-    wanted = parts.select("conv_id", "part").join(maximal.select("conv_id", "copies"), "conv_id")
-    kept = parts.select("conv_id", "part", "turns").join(wanted, ["conv_id", "part"])
-    return _render(kept, template)
-
-
-def _hashed_parts(log: DataFrame, turns_per_part: int) -> DataFrame:
-    """Each part's ordered ``turns``, their ``terms`` of the rolling hash, and the XOR of those."""
-    turn = F.struct(
-        "turn", *(F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))
+    maximal = distinct.join(_continued_prefixes(terms), list(_HALVES), "left_anti")
+    wanted = parts.select(*_PART).join(maximal.select("conv_id", "copies"), "conv_id")
+    return _render(parts.select(*_PART, "turns").join(wanted, _PART), template)
+
+
+def _parts(log: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each part's ordered ``turns``, and the ``digests`` of their roles and texts."""
+    said = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))
+    turns = log.select("conv_id", "turn", *said).dropna(subset="conv_id")
+    number = F.col("turn").cast("double")
+    extents = turns.groupBy("conv_id").agg(
+        F.count("*").alias("rows"), F.min(number).alias("first"), F.max(number).alias("last")
     )
-    part = F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0))
+    long = materialize(extents.filter(F.col("rows") > turns_per_part), "long_chats")
+    step = F.greatest((F.col("last") - F.col("first")) / (F.col("rows") - 1), F.lit(1))
+    part = F.coalesce(F.floor((number - F.col("first")) / (step * turns_per_part)), F.lit(0))
     parts = (
-        log.filter(F.col("conv_id").isNotNull())
-        .select("conv_id", part.alias("part"), turn.alias("turn"))
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+        join_groups(turns, long, ["conv_id"], "left")
+        .groupBy("conv_id", part.alias("part"))
+        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
     )
 
-    def term(turn: Column, place: Column) -> Column:
-        inputs = (F.col("part"), place, turn["role"], turn["text"])
-        return F.struct(*(F.xxhash64(F.lit(half), *inputs).alias(half) for half in _HALVES))
+    def digest(turn: Column) -> Column:
+        return F.struct(*(F.xxhash64(F.lit(h), turn.role, turn.text).alias(h) for h in _HALVES))
+
+    return parts.withColumn("digests", F.transform("turns", digest))
+
+
+def _terms(parts: DataFrame) -> DataFrame:
+    """Each part's ``terms`` of the rolling hash, and their XOR.
+
+    A term ties a turn's digest to its place in the whole conversation, wherever the parts are cut.
+    """
+    order = Window.partitionBy("conv_id").orderBy("part")
+    offsets = parts.select(*_PART, _before(F.sum(F.size("digests")), order).alias("offset"))
+
+    def term(digest: Column, place: Column) -> Column:
+        return F.struct(*(F.xxhash64(digest[h], F.col("offset") + place).alias(h) for h in _HALVES))
 
     zero = F.lit(0).cast("long")
     totals = {h: F.aggregate(f"terms.{h}", zero, lambda a, b: a.bitwiseXOR(b)) for h in _HALVES}
-    return parts.withColumn("terms", F.transform("turns", term)).withColumns(totals)
+    placed = parts.select(*_PART, "digests").join(offsets, _PART)
+    return placed.select(*_PART, F.transform("digests", term).alias("terms")).withColumns(totals)
 
 
-def _continued_prefixes(parts: DataFrame) -> DataFrame:
+def _continued_prefixes(terms: DataFrame) -> DataFrame:
     """The distinct hashes of all that stands before any turn; a common opening is one row."""
-
-    def before(column: str, order: WindowSpec) -> Column:
-        earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.bit_xor(column).over(earlier), F.lit(0))
-
     by_part = Window.partitionBy("conv_id").orderBy("part")
-    by_turn = Window.partitionBy("conv_id", "part").orderBy("place")
-    carried = parts.select("conv_id", "part", *(before(h, by_part).alias(h) for h in _HALVES))
+    by_turn = Window.partitionBy(*_PART).orderBy("place")
+    carried = terms.select(*_PART, *(_before(F.bit_xor(h), by_part).alias(h) for h in _HALVES))
     turns = (
-        parts.select("conv_id", "part", "terms")
-        .join(carried, ["conv_id", "part"])
-        .select("conv_id", "part", *_HALVES, F.posexplode("terms").alias("place", "term"))
+        terms.select(*_PART, "terms")
+        .join(carried, _PART)
+        .select(*_PART, *_HALVES, F.posexplode("terms").alias("place", "term"))
     )
-    rolled = (F.col(h).bitwiseXOR(before(f"term.{h}", by_turn)).alias(h) for h in _HALVES)
-    return turns.select(*rolled).distinct()
+    within = {half: _before(F.bit_xor(f"term.{half}"), by_turn) for half in _HALVES}
+    return turns.select(*(F.col(h).bitwiseXOR(within[h]).alias(h) for h in _HALVES)).distinct()
+
+
+def _before(aggregate: Column, order: WindowSpec) -> Column:
+    """The aggregate of the earlier rows; 0 if there are none."""
+    return F.coalesce(aggregate.over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
 def _render(parts: DataFrame, template: Template) -> DataFrame:

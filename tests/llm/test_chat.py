@@ -34,6 +34,27 @@ def test_exactly_the_maximal_conversations_stay(spark, turns_per_part):
     assert found == expected
 
 
+@pytest.mark.parametrize("turns_per_part", [3, 1024])
+def test_snapshots_collapse_however_their_turns_are_numbered(spark, turns_per_part):
+    numberings = {
+        1: range(5),
+        2: range(1021, 1027),
+        3: range(1_700_000_000_000, 1_700_000_070_000, 10_000),
+        4: range(-3, 4),
+        5: [-(2**63), -1, 0, 2**63 - 1],
+    }
+    log = [
+        (conv_id, number, "user", f"line {place}")
+        for conv_id, numbers in numberings.items()
+        for place, number in enumerate(numbers)
+    ]
+    result = format_conversations(frame(spark, log, LOG), SHORT, turns_per_part)
+    parts = result.orderBy("part").collect()
+    assert {(row.conv_id, row.copies) for row in parts} == {(3, 2)}
+    assert [row.n_turns for row in parts] == ([3, 3, 1] if turns_per_part == 3 else [7])
+    assert "".join(row.text for row in parts) == "".join(f"[user:line {n}]" for n in range(7))
+
+
 def test_odd_rows(spark):
     long = "é" * 300_000
     log = [(1, 0, "user", "hi"), (1, 0, "user", "hi"), (2, 1, "user", "hi"), (2, 5, None, None)]
