@@ -6,7 +6,8 @@ from html import unescape
 from typing import NamedTuple
 
 LINK_WORD, FURNITURE = "word in a link", "furniture"
-# Where a token lies: in or outside the element that claims to be the article, or no element does.
+# Where a token lies: in the element that claims to be the article, away from it, or there is no
+# telling.
 INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
 
 # HTML elements that lay out a page, and the other ones that begin and end a block of text.
@@ -32,6 +33,11 @@ _FURNITURE_WORDS = frozenset(
 )
 # The words by which an element claims to hold the article.
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Whatever it is called, such an element is a menu if so many links hold this share of its words.
+_MENU_HOLDERS = frozenset("div dl ol section ul".split())
+_MENU_LINKS, _MENU_SHARE = 3, 0.8
+# A block with fewer words may be a byline, a date or a caption.
+_PARAGRAPH_WORDS = 10
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -62,7 +68,8 @@ class Token(NamedTuple):
 class _Element:
     def __init__(self, name: str, parent: "_Element | None", attributes: str = ""):
         self.name, self.parent = name, parent
-        hints = _hints(attributes)
+        self.hints = hints = _hints(attributes)
+        self.attributes = attributes
         self.furniture = name in _FURNITURE_TAGS or name == "form" or bool(hints & _FURNITURE_WORDS)
         self.hidden = _HIDDEN in hints
         named_content = name in ("div", "section", "td") and bool(hints & _CONTENT_WORDS)
@@ -70,7 +77,8 @@ class _Element:
         self.block = name if name in BLOCKS else parent.block
         self.linked = name == "a" or bool(parent and parent.linked)
         self.has_headline, self.has_main = name == "h1", name in ("main", "body", "html")
-        self.words = self.visible_words = 0
+        self.words = self.linked_words = self.visible_words = self.paragraphs = 0
+        self.links = int(name == "a")
 
 
 def tokenize(html: str) -> list[Token]:
@@ -81,10 +89,12 @@ def tokenize(html: str) -> list[Token]:
     """
     elements, events = _parse(html)
     _settle_furniture(elements)
-    article = _claimed_article(elements, events)
-    zones = {None: OUTSIDE if article else UNMARKED}
+    _count_visible(elements, events)
+    claim = _claimed_article(elements)
+    article = claim if claim and claim.name == "article" else _headline_scope(elements, claim)
+    zones, within = {None: OUTSIDE if article else UNMARKED}, INSIDE if claim else UNMARKED
     for element in elements:
-        zones[element] = INSIDE if element is article else zones[element.parent]
+        zones[element] = within if element is article else zones[element.parent]
 
     tokens = []
     for kind, element, count, text in events:
@@ -118,6 +128,7 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple]]:
             text, element = unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)), stack[-1]
             count = len(text.split())
             element.words += count
+            element.linked_words += count * element.linked
             kind = LINK_WORD if element.linked else f"word in {element.block}"
             events.append((kind, element, count, text))
 
@@ -168,6 +179,8 @@ def _settle_furniture(elements: list[_Element]) -> None:
     for element in reversed(elements[1:]):
         element.has_main |= element.name == "article" and element.has_headline
         element.parent.words += element.words
+        element.parent.linked_words += element.linked_words
+        element.parent.links += element.links
         element.parent.has_headline |= element.has_headline
         element.parent.has_main |= element.has_main
     for element in elements[1:]:
@@ -175,22 +188,65 @@ def _settle_furniture(elements: list[_Element]) -> None:
         wrapper = element.has_main or bulk and element.name not in _FURNITURE_TAGS
         outer = element.parent
         # Of an article's own header, the headline stays.
-        if (element.name, outer.name) == ("h1", "header") and outer.parent.name == "article":
+        if element.name == "h1" and "header" in {outer.name, *outer.hints} and outer.parent.claims:
             outer = outer.parent
-        element.furniture = outer.furniture or (element.furniture or element.hidden) and not wrapper
+        unwanted = element.furniture or element.hidden or _is_menu(element)
+        element.furniture = outer.furniture or unwanted and not wrapper
 
 
-def _claimed_article(elements: list[_Element], events: list[tuple]) -> _Element | None:
-    """The best ``article``, or without one the claim that holds all other claims.
+def _is_menu(element: _Element) -> bool:
+    return (
+        element.links >= _MENU_LINKS
+        and element.name in _MENU_HOLDERS
+        and element.linked_words >= _MENU_SHARE * element.words
+        and not element.has_headline
+    )
 
-    Only a ``main``, or an ``article`` with a headline, may have less than a third of the words.
-    """
+
+def _count_visible(elements: list[_Element], events: list[tuple]) -> None:
+    """Count each element's words and paragraphs outside of links and furniture."""
     for _, element, count, text in events:
         if text and not element.furniture and not element.linked:
             element.visible_words += count
     for element in reversed(elements[1:]):
+        if element.name in BLOCKS and not element.has_headline and not element.paragraphs:
+            element.paragraphs = int(element.visible_words >= _PARAGRAPH_WORDS)
         element.parent.visible_words += element.visible_words
+        element.parent.paragraphs += element.paragraphs
+
+
+def _headline_scope(elements: list[_Element], claim: _Element | None) -> _Element | None:
+    """The nearest element around the only headline that has two paragraphs and no like sibling.
+
+    This sets an article apart from comments and sidebars that bear no telling name. The search
+    stays within the ``claim``, which stands if nothing is found.
+    """
+    headlines = [e for e in elements if e.name == "h1" and e.words and not e.furniture]
+    if len(headlines) != 1:
+        return claim
+    around = [headlines[0].parent]
+    while around[-1] is not claim:
+        if around[-1] is None:
+            return claim
+        around.append(around[-1].parent)
+    alike = Counter((e.parent, e.name, _classes(e.attributes)) for e in elements if e.paragraphs)
+    for element in around[:-1]:
+        alone = alike[element.parent, element.name, _classes(element.attributes)] == 1
+        if element.paragraphs > 1 and alone:
+            return element
+    return claim
 
+
+def _classes(attributes: str) -> str:
+    found = _ATTRIBUTE.findall(attributes)
+    return "".join("".join(values) for name, *values in found if name.lower() == "class")
+
+
+def _claimed_article(elements: list[_Element]) -> _Element | None:
+    """The best ``article``, or without one the claim that holds all other claims.
+
+    Only a ``main``, or an ``article`` with a headline, may have less than a third of the words.
+    """
     enough, articles, outermost, claimed = elements[0].visible_words / 3, [], [], {None: False}
     for element in elements:
         claims = element.claims and element.visible_words > 0

@@ -30,6 +30,19 @@ LAYOUTS = [
     f"<div>{OTHER}</div><article><header><h1>{FIRST}</h1>By me</header>{SECOND}</article>{OTHER}",
     f"<div class=box>{OTHER}</div><div id=story>{BODY}</div><div class=box><p>{OTHER}</div>",
     f"<div class=content>{FIRST}</div><div class=ad>{OTHER}</div><div class=content>{SECOND}</div>",
+    f"<article><p>{FIRST}</p><div><h4>Read on</h4><ul>{LINKS}</ul></div><p>{SECOND}</article>",
+    f"<div><p>{FIRST}</p><ul>{LINKS}</ul><p>{SECOND}</p></div>",
+]
+TITLE = prose(8, 4)
+HEADLINE = f"<h1>{TITLE}</h1>"
+NAMELESS = f"<div class=k2><div><b>Someone</b><p>{OTHER}</p></div><div><p>{OTHER}</p></div></div>"
+HEADED_LAYOUTS = [
+    f"<div class=k1>{HEADLINE}{BODY}</div>{NAMELESS}",
+    f"{NAMELESS}<div class=k1>{HEADLINE}<div>{BODY}</div></div>",
+    f"<main><div class=k1>{HEADLINE}{BODY}</div>{NAMELESS}</main>",
+    f"<table><tr><td class=k3>{OTHER}<td>{HEADLINE}{BODY}</table>",
+    f"<div><section>{HEADLINE}<p>{FIRST}</section><section><p>{SECOND}</section></div>{NAMELESS}",
+    f"<div class=post><div class=post-header>{HEADLINE}By someone</div>{BODY}</div>{NAMELESS}",
 ]
 
 
@@ -54,6 +67,20 @@ def test_unseen_layouts_give_the_article(learned, layout):
         assert all((weights.score(token) > 0) == bool(token.text) for token in counted)
 
 
+@pytest.mark.parametrize("layout", range(len(HEADED_LAYOUTS)))
+def test_the_headline_sets_the_article_apart_from_nameless_prose(learned, layout):
+    for weights in (learned, Weights()):
+        assert weights.main_text(HEADED_LAYOUTS[layout]) == f"{TITLE}\n{FIRST}\n{SECOND}"
+
+
+def test_like_sections_and_links_in_prose_stay(learned):
+    linked = " and ".join(f'<a href="/{n}">link {n}</a>' for n in range(3))
+    page = f"<section id=a>{HEADLINE}{BODY}</section><section id=b><p>{linked}<p>{OTHER}</section>"
+    expected = [TITLE, FIRST, SECOND, "link 0 and link 1 and link 2", OTHER]
+    for layout in (page, f"<main>{page}</main>"):
+        assert learned.main_text(layout).split("\n") == expected
+
+
 def test_text_is_decoded_and_tidied(learned):
     page = "<article><h1> A&amp;B </h1><p>un<b>broken</b>\n &lt;p&gt;&#233; 1 < 2"
     page += "<ul><li>x</ul></article>"
