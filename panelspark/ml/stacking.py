@@ -8,6 +8,7 @@ stack are fitted anew on all folds. Independent fits run side by side on one cac
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass, field
 
 from pyspark import inheritable_thread_target
@@ -145,7 +146,11 @@ def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
     """Submit the Spark jobs of a few independent pieces of work together."""
     items = list(items)
     with ThreadPoolExecutor(len(items)) as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        # The copied context puts the threads' tables into the caller's scratch space.
+        jobs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
     return [job.result() for job in jobs]
 
 

@@ -56,6 +56,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this run has made, with all that is in it."""
+    filesystem, location = _locate(spark, path)
+    filesystem.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,10 +4,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,6 +54,22 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Compute ``df`` once into the shared folder, for a result that is read several times.
 
     Unlike a cache, the copy survives lost executors and cuts the lineage, and its readers get
-    column pruning and true size statistics.
+    column pruning and true size statistics. It stays, unless it is made in a ``scratch_space``.
+    """
+    spark = df.sparkSession
+    own_folder = new_folder(spark, name)
+    if removals := _removals.get():
+        removals.callback(filesystem.remove_folder, spark, own_folder)
+    return store(df, own_folder)
+
+
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """At the end of the block, remove the tables that this thread has materialized within it.
+
+    Whatever is to outlive the block must be stored in it. Nothing else is touched, so jobs that
+    share a session or the shared folder do not disturb each other.
     """
-    return store(df, new_folder(df.sparkSession, name))
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield

@@ -12,13 +12,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from panelspark.sources.keyed_table import KeyedTable
 from panelspark.sources.quarantine import quarantine_path
+from panelspark.sources.workspace import scratch_space
 
 
 def each_batch(
     stream: DataFrame, output_dir: str, name: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that hands each batch's new or changed rows to ``handle``."""
-    return _writer(stream, output_dir, name).outputMode("update").foreachBatch(handle)
+    """A writer that hands each batch's new or changed rows to ``handle``, and tidies up after it."""
+
+    def handle_batch(rows: DataFrame, batch: int) -> None:
+        with scratch_space():
+            handle(rows, batch)
+
+    return _writer(stream, output_dir, name).outputMode("update").foreachBatch(handle_batch)
 
 
 def into_quarantine(rejected: DataFrame, output_dir: str, name: str) -> DataStreamWriter:

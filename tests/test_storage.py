@@ -3,6 +3,7 @@
 import csv
 import itertools
 import struct
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from math import inf
 from pathlib import Path
@@ -13,7 +14,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from panelspark.jobs import JOBS
-from panelspark.sources import workspace
+from panelspark.ml.stacking import concurrently
+from panelspark.sources import filesystem, workspace
 from panelspark.sources.csv_files import store_csv, write_csv
 from panelspark.sources.foreign_csv import read_foreign_csv
 from panelspark.sources.keyed_table import Buckets, KeyedTable
@@ -171,6 +173,24 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in workspace.materialize(spark.range(3), "t").inputFiles())
 
 
+def test_a_scratch_space_removes_only_its_own_tables_even_after_a_failure(spark, tmp_path):
+    def scratch_file(name: str) -> str:
+        return workspace.materialize(spark.range(1), name).inputFiles()[0]
+
+    staying, going = [scratch_file("before")], []
+    with pytest.raises(ZeroDivisionError), workspace.scratch_space():
+        going += [scratch_file("outer"), *concurrently(spark, scratch_file, ["helper"])]
+        with workspace.scratch_space():
+            going.append(scratch_file("inner"))
+        assert [filesystem.exists(spark, file) for file in going] == [True, True, False]
+        with ThreadPoolExecutor() as other_job:
+            staying.append(other_job.submit(scratch_file, "stranger").result())
+        staying += workspace.store(spark.range(1), f"{tmp_path}/result").inputFiles()
+        raise ZeroDivisionError
+    staying.append(scratch_file("after"))
+    assert [file for file in staying + going if filesystem.exists(spark, file)] == staying
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
