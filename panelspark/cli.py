@@ -10,7 +10,8 @@ from panelspark.ml.stacking import BASE_LEARNERS
 from panelspark.ml.trees import Boosting, Forest
 from panelspark.operators.calendar import Period
 from panelspark.session import build_session
-from panelspark.sources.workspace import store
+from panelspark.sources import filesystem
+from panelspark.sources.workspace import scratch_space
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -19,8 +20,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, data_dir, result_path = (options.pop(name, None) for name in ("job", "data_dir", "result"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("panelspark").setLevel(logging.INFO)
-    result = JOBS[job](build_session(), data_dir, **_job_arguments(options))
-    (store(result, result_path) if result_path else result).show(truncate=40)
+    spark = build_session()
+    if result_path and filesystem.exists(spark, result_path):
+        raise FileExistsError(f"--result must name a new path, but {result_path} exists")
+    with scratch_space():
+        result = JOBS[job](spark, data_dir, **_job_arguments(options))
+        if result_path:
+            result.write.parquet(result_path)
+            result = spark.read.parquet(result_path)
+        result.show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -37,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         add, takes = command.add_argument, inspect.signature(job).parameters
         add("data_dir", help="the folder with the input")
-        add("--result", metavar="PATH", help="also store the returned rows as a Parquet table")
+        add("--result", metavar="PATH", help="also store the returned rows as a new Parquet table")
         if "output_dir" in takes:
             required = takes["output_dir"].default is inspect.Parameter.empty
             add("--output-dir", required=required, help="where the job keeps what it writes")

@@ -17,6 +17,14 @@ def test_a_job_runs_and_stores_its_result(spark, sample_dir, tmp_path, capsys):
     assert_table(spark.read.parquet(f"{tmp_path}/r"), defined("monthly_weather", sample_dir))
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_result_never_replaces_what_is_there(sample_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        cli.main(["monthly_weather", sample_dir, "--result", str(tmp_path)])
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 @pytest.mark.usefixtures("spark")
 def test_strict_mode_stops_at_invalid_rows(sample_dir):
     with pytest.raises(InvalidRowsError):
