@@ -15,7 +15,7 @@ from panelspark.llm.queries import RECIPE, document_site, label_faults, stored_t
 from panelspark.llm.texts import prefer_small_batches
 from panelspark.operators.balance import spread
 from panelspark.sources.tables import read_table
-from panelspark.sources.workspace import materialize
+from panelspark.sources.workspace import new_folder, scratch_space, store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,10 +73,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``; each is written as Parquet and read again by the next.
 
-    The token store goes to ``output_dir``, or else to a new folder in the shared one.
+    The token store goes to ``output_dir``, or else to a new folder in the shared one. A stage's
+    working tables are removed as soon as its result is written.
     """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (last_name, last) = STAGES
     for name, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return materialize(last(spark, docs, sf_dir, output_dir), last_name)
+        with scratch_space():
+            docs = store(stage(spark, docs, sf_dir), new_folder(spark, name))
+    with scratch_space():
+        return store(last(spark, docs, sf_dir, output_dir), new_folder(spark, last_name))
