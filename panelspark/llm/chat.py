@@ -2,7 +2,8 @@
 
 A service that logs the whole history with every request leaves each conversation in the log once
 per turn. A rolling hash over the turns names every prefix of every conversation, so an anti-join
-finds the conversations that nobody continued. Only DataFrame functions are used.
+finds the conversations that nobody continued. That is decided on hashes alone; the texts are
+shuffled once, to be rendered. Only DataFrame functions are used.
 """
 
 from typing import NamedTuple
@@ -41,10 +42,12 @@ def format_conversations(
     it. Its range of turn numbers is then cut evenly into parts of about that many.
 
     A null role or text is empty. Repeated rows count once. Turns that share a number are ordered by
-    role and text, and those without one come first. Rows without a ``conv_id`` belong to no
-    conversation and are left out. No rows give no rows, and other columns are ignored.
+    role, initial and hash, and those without one come first. Rows without a ``conv_id`` belong to
+    no conversation and are left out. No rows give no rows, and other columns are ignored.
     """
-    parts = materialize(_parts(log, turns_per_part), "chat_parts")
+    turns = _turns(log, turns_per_part)
+    digests = F.col("turns.digest").alias("digests")
+    parts = materialize(_parts(turns).select(*_PART, digests), "chat_parts")
     terms = materialize(_terms(parts), "chat_terms")
     wholes = terms.groupBy("conv_id").agg(*(F.bit_xor(half).alias(half) for half in _HALVES))
     distinct = wholes.groupBy(*_HALVES).agg(
@@ -52,11 +55,11 @@ def format_conversations(
     )
     maximal = distinct.join(_continued_prefixes(terms), list(_HALVES), "left_anti")
     wanted = parts.select(*_PART).join(maximal.select("conv_id", "copies"), "conv_id")
-    return _render(parts.select(*_PART, "turns").join(wanted, _PART), template)
+    return _render(_parts(turns, "text").join(wanted, _PART), template)
 
 
-def _parts(log: DataFrame, turns_per_part: int) -> DataFrame:
-    """Each part's ordered ``turns``, and the ``digests`` of their roles and texts."""
+def _turns(log: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each turn with its ``part``, and a ``digest`` of its role and its whole text."""
     said = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))
     turns = log.select("conv_id", "turn", *said).dropna(subset="conv_id")
     number = F.col("turn").cast("double")
@@ -66,16 +69,16 @@ def _parts(log: DataFrame, turns_per_part: int) -> DataFrame:
     long = materialize(extents.filter(F.col("rows") > turns_per_part), "long_chats")
     step = F.greatest((F.col("last") - F.col("first")) / (F.col("rows") - 1), F.lit(1))
     part = F.coalesce(F.floor((number - F.col("first")) / (step * turns_per_part)), F.lit(0))
-    parts = (
-        join_groups(turns, long, ["conv_id"], "left")
-        .groupBy("conv_id", part.alias("part"))
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
+    digest = F.struct(*(F.xxhash64(F.lit(half), "role", "text").alias(half) for half in _HALVES))
+    return join_groups(turns, long, ["conv_id"], "left").withColumns(
+        {"part": part, "initial": F.ascii("text"), "digest": digest}
     )
 
-    def digest(turn: Column) -> Column:
-        return F.struct(*(F.xxhash64(F.lit(h), turn.role, turn.text).alias(h) for h in _HALVES))
 
-    return parts.withColumn("digests", F.transform("turns", digest))
+def _parts(turns: DataFrame, *fields: str) -> DataFrame:
+    """Each part's distinct ``turns`` in order, which further ``fields`` do not change."""
+    turn = F.struct("turn", "role", "initial", "digest", *fields)
+    return turns.groupBy(*_PART).agg(F.sort_array(F.collect_set(turn)).alias("turns"))
 
 
 def _terms(parts: DataFrame) -> DataFrame:
