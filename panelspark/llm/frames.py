@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelspark.sources.workspace import materialize
@@ -69,20 +69,28 @@ def bounded_sample(rows: DataFrame, key: str, limit: int, seed: int) -> DataFram
 
 def total_before(rows: DataFrame, order: Sequence[Column], value: Column, name: str) -> DataFrame:
     """Add the sum of ``value`` over all earlier rows, without bringing the rows into one task."""
-    part, offset = _unused_name(), _unused_name()
+    return totals_before(rows, order, {name: value})
+
+
+def totals_before(
+    rows: DataFrame, order: Sequence[Column], values: Mapping[str, Column]
+) -> DataFrame:
+    """``total_before`` for several named values, with a single sort."""
+    part, offsets = _unused_name(), {name: _unused_name() for name in values}
     ranged = rows.repartitionByRange(*order).withColumn(part, F.spark_partition_id())
     ranged = materialize(ranged, "ranges")
 
-    def earlier(values: Column, window) -> Column:
-        total = F.sum(values).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    def earlier(value: Column, window: WindowSpec) -> Column:
+        total = F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
         return F.coalesce(total, F.lit(0))
 
     # These have one row per partition.
-    totals = ranged.groupBy(part).agg(F.sum(value).alias(offset))
-    offsets = totals.withColumn(offset, earlier(F.col(offset), Window.orderBy(part)))
-    within = earlier(value, Window.partitionBy(part).orderBy(*order))
-    placed = ranged.join(F.broadcast(offsets), part).withColumn(name, F.col(offset) + within)
-    return placed.drop(part, offset)
+    totals = ranged.groupBy(part).agg(*(F.sum(values[name]).alias(name) for name in values))
+    carried = (earlier(F.col(name), Window.orderBy(part)).alias(offsets[name]) for name in values)
+    placed = ranged.join(F.broadcast(totals.select(part, *carried)), part)
+    within = Window.partitionBy(part).orderBy(*order)
+    sums = {name: F.col(offsets[name]) + earlier(value, within) for name, value in values.items()}
+    return placed.withColumns(sums).drop(part, *offsets.values())
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:

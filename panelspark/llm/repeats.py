@@ -20,6 +20,7 @@ from panelspark.llm.arrays import list_array, ranges, run_starts, struct_array
 from panelspark.llm.frames import BROADCAST_KEYS, join_groups, release_finished_shuffles, text_key
 from panelspark.llm.stretches import ANCHOR_BYTES, shared_stretches
 from panelspark.llm.suffix_array import same_as_previous, suffix_array
+from panelspark.llm.suffix_order import repeated_windows
 from panelspark.llm.texts import SPANS, Texts, cut_spans, runs
 from panelspark.sources.workspace import materialize
 
@@ -32,7 +33,7 @@ _TEXT = ["doc_id", "key"]
 
 
 def find_repeats(
-    docs: DataFrame, window: int = WINDOW_BYTES, bucket_bytes: int = BUCKET_BYTES
+    docs: DataFrame, window: int = WINDOW_BYTES, bucket_bytes: int | None = BUCKET_BYTES
 ) -> DataFrame:
     """Add ``spans`` and ``kept`` to each row, from the UTF-8 bytes of its whole ``text``.
 
@@ -43,6 +44,9 @@ def find_repeats(
 
     A null text is empty. A repeat within one document stays, and so does one between rows that
     share an id. A row without an id takes no part and loses nothing. No rows give no rows.
+
+    ``bucket_bytes`` changes the plan and not the result. With None, all suffixes are brought into
+    one order (``suffix_order``). That costs far more, but also serves windows of under 32 bytes.
     """
     found = _with_spans(docs.drop("spans", "kept"), window, bucket_bytes)
     kept = cut_spans(F.col("row.text"), F.col("spans"))
@@ -50,7 +54,7 @@ def find_repeats(
 
 
 def cut_repeats(
-    docs: DataFrame, window: int = WINDOW_BYTES, bucket_bytes: int = BUCKET_BYTES
+    docs: DataFrame, window: int = WINDOW_BYTES, bucket_bytes: int | None = BUCKET_BYTES
 ) -> DataFrame:
     """All rows, without the whole characters of ``text`` that ``find_repeats`` finds repeated.
 
@@ -63,7 +67,23 @@ def cut_repeats(
     return found.select(row.alias("row")).select("row.*")
 
 
-def _with_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+def _with_spans(docs: DataFrame, window: int, bucket_bytes: int | None) -> DataFrame:
+    if bucket_bytes is None:
+        repeated = repeated_windows(docs, window)
+    else:
+        repeated = _repeated_in_buckets(docs, window, bucket_bytes)
+    spans = materialize(_merge_spans(repeated), "spans")
+    few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_KEYS
+
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col("doc_id").cast("long"), text_key().alias("key")
+    )
+    joined = rows.join(spans.hint("broadcast" if few else "merge"), _TEXT, "left")
+    return joined.select("row", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
+
+
+def _repeated_in_buckets(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+    """The ``start`` and ``end`` of repeated spans, which may overlap."""
     if window < ANCHOR_BYTES + 8:
         raise ValueError(f"a window needs at least {ANCHOR_BYTES + 8} bytes")
     stretches = materialize(shared_stretches(docs, window), "stretches")
@@ -78,14 +98,7 @@ def _with_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     undecided = found.filter(F.col("prefix").isNotNull()).withColumn("earliest", earliest)
     later = undecided.filter(F.col("doc_id") > F.col("earliest")).drop("earliest")
     repeated = found.filter(F.col("prefix").isNull()).unionByName(later)
-    spans = materialize(_merge_spans(repeated.select(*_TEXT, F.inline("spans"))), "spans")
-    few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_KEYS
-
-    rows = docs.select(
-        F.struct("*").alias("row"), F.col("doc_id").cast("long"), text_key().alias("key")
-    )
-    joined = rows.join(spans.hint("broadcast" if few else "merge"), _TEXT, "left")
-    return joined.select("row", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
+    return repeated.select(*_TEXT, F.inline("spans"))
 
 
 def _buckets(stretches: DataFrame, bucket_bytes: int) -> GroupedData:

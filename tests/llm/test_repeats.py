@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from panelspark.llm.queries import repeated_passages
 from panelspark.llm.repeats import cut_repeats, find_repeats
 from panelspark.llm.suffix_array import suffix_array
-from tests.helpers import assert_rows, rows_of
+from panelspark.llm.suffix_order import suffix_ranks
+from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.builders import documents, edited, prose
 
 
@@ -40,7 +41,15 @@ def test_suffixes_are_sorted(symbols, scale, repeats):
     assert suffix_array(np.array(text, np.int32)).tolist() == expected
 
 
-@pytest.mark.parametrize("bucket_bytes", [3000, 1 << 19])
+@pytest.mark.slow
+def test_suffixes_are_ranked_across_tasks(spark):
+    text = list(b"abaababaabaababa")
+    order = sorted(range(len(text)), key=lambda start: text[start:])
+    ranks = suffix_ranks(frame(spark, list(enumerate(text)), "place long, symbol long"), len(text))
+    assert_rows(ranks, [(place, rank) for rank, place in enumerate(order, 1)])
+
+
+@pytest.mark.parametrize("bucket_bytes", [3000, 1 << 19, pytest.param(None, marks=pytest.mark.slow)])
 def test_repeats_equal_brute_force(spark, bucket_bytes):
     draw, common, long = random.Random(0), prose(30, 0), prose(12_000, 1)
     texts = [f"{prose(draw.randint(0, 9), n)} {common[draw.randint(0, 60) :]}" for n in range(100)]
@@ -62,8 +71,9 @@ def test_cut_texts_keep_whole_characters_and_other_columns(spark):
     assert_rows(cut_repeats(docs), [(*row, 0, 0, 0, 0) for row in (rows[0], (2, "©è"), rows[2])])
 
 
-def test_no_rows_give_no_rows(spark):
-    assert find_repeats(documents(spark, [])).count() == 0
+@pytest.mark.parametrize("bucket_bytes", [1 << 19, None])
+def test_no_rows_give_no_rows(spark, bucket_bytes):
+    assert find_repeats(documents(spark, []), bucket_bytes=bucket_bytes).count() == 0
 
 
 def test_the_query_digests_every_sample_document(spark, sample_dir):
