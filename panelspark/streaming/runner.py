@@ -18,7 +18,7 @@ from panelspark.sources.workspace import scratch_space
 def each_batch(
     stream: DataFrame, output_dir: str, name: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that hands each batch's new or changed rows to ``handle``, and tidies up after it."""
+    """A writer that hands each batch's new or changed rows to ``handle``, then tidies up."""
 
     def handle_batch(rows: DataFrame, batch: int) -> None:
         with scratch_space():
