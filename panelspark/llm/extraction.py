@@ -2,7 +2,8 @@
 
 Labelled pages say how often each kind of token lies in the main text. With that rate p, a word
 scores +p and a tag log(p), so words always gain and tags always cost. One linear scan then finds
-the contiguous run of tokens with the highest sum.
+the contiguous run of tokens with the highest sum. On a page without an ``article`` element, the
+headline's container adds a bounded bias, which long prose beside it outweighs.
 """
 
 import math
@@ -51,7 +52,7 @@ class Weights:
     def score(self, token: Token) -> float:
         """Positive for words, negative for everything else."""
         rate = self.rate(token.zone, token.kind)
-        return token.count * rate if token.text else math.log(rate)
+        return token.bias + (token.count * rate if token.text else math.log(rate))
 
     def main_text(self, html: str) -> str:
         """The blocks of the best run of tokens, one per line."""

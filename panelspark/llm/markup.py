@@ -1,7 +1,7 @@
 """A web page as a sequence of tags and runs of text, however broken its markup is."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -38,6 +38,8 @@ _MENU_HOLDERS = frozenset("div dl ol section ul".split())
 _MENU_LINKS, _MENU_SHARE = 3, 0.8
 # A block with fewer words may be a byline, a date or a caption.
 _PARAGRAPH_WORDS = 10
+# An edge of the headline's container costs so much for each word within it, and at most so much.
+_TOLL_PER_WORD, _MAX_TOLL = 2, 150
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -57,12 +59,16 @@ _HIDDEN = "not shown"
 
 
 class Token(NamedTuple):
-    """A tag such as ``<p`` or ``</p``, a whole piece of furniture, or a run of ``count`` words."""
+    """A tag such as ``<p`` or ``</p``, a whole piece of furniture, or a run of ``count`` words.
+
+    ``bias`` is what its place on the page adds to its score, in which a word is worth up to 1.
+    """
 
     kind: str
     zone: str
     count: int
     text: str | None
+    bias: int = 0
 
 
 class _Element:
@@ -76,8 +82,10 @@ class _Element:
         self.claims = name in ("article", "main") or named_content
         self.block = name if name in BLOCKS else parent.block
         self.linked = name == "a" or bool(parent and parent.linked)
+        self.in_headline = name == "h1" or bool(parent and parent.in_headline)
         self.has_headline, self.has_main = name == "h1", name in ("main", "body", "html")
-        self.words = self.linked_words = self.visible_words = self.paragraphs = 0
+        self.words = self.linked_words = self.visible_words = 0
+        self.paragraphs = self.paragraph_words = 0
         self.links = int(name == "a")
 
 
@@ -91,17 +99,22 @@ def tokenize(html: str) -> list[Token]:
     _settle_furniture(elements)
     _count_visible(elements, events)
     claim = _claimed_article(elements)
-    article = claim if claim and claim.name == "article" else _headline_scope(elements, claim)
-    zones, within = {None: OUTSIDE if article else UNMARKED}, INSIDE if claim else UNMARKED
+    zones = {None: OUTSIDE if claim else UNMARKED}
     for element in elements:
-        zones[element] = within if element is article else zones[element.parent]
+        zones[element] = INSIDE if element is claim else zones[element.parent]
+    tolls = {} if claim and claim.name == "article" else _headline_tolls(elements, claim)
+    # The headline earns a toll back, so that prose which outweighs it does not displace the lead.
+    refund = max(tolls.values(), default=0)
 
     tokens = []
     for kind, element, count, text in events:
-        if element is article and kind.lstrip("</") == element.name:
+        if element is claim and kind.lstrip("</") == element.name:
             tokens.append(Token(kind, OUTSIDE, count, text))
         elif not element.furniture:
-            tokens.append(Token(kind, zones[element], count, text))
+            bias = -tolls.pop(element, 0)
+            if refund and text and count and element.in_headline:
+                bias, refund = refund, 0
+            tokens.append(Token(kind, zones[element], count, text, bias))
         elif kind == f"<{element.name}" and not element.parent.furniture:
             tokens.append(Token(FURNITURE, zones[element], 1, text))
     return tokens
@@ -211,30 +224,54 @@ def _count_visible(elements: list[_Element], events: list[tuple]) -> None:
     for element in reversed(elements[1:]):
         if element.name in BLOCKS and not element.has_headline and not element.paragraphs:
             element.paragraphs = int(element.visible_words >= _PARAGRAPH_WORDS)
+            element.paragraph_words = element.paragraphs * element.words
         element.parent.visible_words += element.visible_words
         element.parent.paragraphs += element.paragraphs
+        element.parent.paragraph_words += element.paragraph_words
 
 
-def _headline_scope(elements: list[_Element], claim: _Element | None) -> _Element | None:
-    """The nearest element around the only headline that has two paragraphs and no like sibling.
+def _headline_tolls(elements: list[_Element], claim: _Element | None) -> dict[_Element, int]:
+    """The extra cost of the opening tags at which an article probably begins and ends.
 
-    This sets an article apart from comments and sidebars that bear no telling name. The search
-    stays within the ``claim``, which stands if nothing is found.
+    A container of the only headline lies within the ``claim``, and has two paragraphs and no like
+    sibling. What precedes the nearest may be a sidebar, and a thread that follows one may be
+    comments, so these have to outweigh a toll. Other prose after a container pays none, as the
+    container may be just the lead. A thread never costs more than it has words.
     """
     headlines = [e for e in elements if e.name == "h1" and e.words and not e.furniture]
     if len(headlines) != 1:
-        return claim
+        return {}
     around = [headlines[0].parent]
     while around[-1] is not claim:
         if around[-1] is None:
-            return claim
+            return {}
         around.append(around[-1].parent)
+    parts, tolls = defaultdict(list), {}
+    for element in elements:
+        if element.paragraphs:
+            parts[element.parent].append(element)
     alike = Counter((e.parent, e.name, _classes(e.attributes)) for e in elements if e.paragraphs)
     for element in around[:-1]:
         alone = alike[element.parent, element.name, _classes(element.attributes)] == 1
         if element.paragraphs > 1 and alone:
-            return element
-    return claim
+            toll = min(_TOLL_PER_WORD * element.visible_words, _MAX_TOLL)
+            tolls = tolls or {element: toll}
+            siblings = parts[element.parent]
+            after = siblings[siblings.index(element) + 1 :]
+            if after and _is_thread(after[0], parts):
+                return tolls | {after[0]: min(toll, after[0].words)}
+    return tolls
+
+
+def _is_thread(element: _Element, parts: dict[_Element, list[_Element]]) -> bool:
+    """Whether its prose lies in separate boxes, with short lines such as names or dates.
+
+    ``parts`` has each element's children that have paragraphs.
+    """
+    while len(boxes := parts[element]) == 1:
+        element = boxes[0]
+    signed = any(box.words > box.paragraph_words for box in boxes)
+    return signed and all(box.name == "div" for box in boxes)
 
 
 def _classes(attributes: str) -> str:

@@ -44,6 +44,8 @@ HEADED_LAYOUTS = [
     f"<div><section>{HEADLINE}<p>{FIRST}</section><section><p>{SECOND}</section></div>{NAMELESS}",
     f"<div class=post><div class=post-header>{HEADLINE}By someone</div>{BODY}</div>{NAMELESS}",
 ]
+OPENING = [TITLE, prose(10, 5), prose(10, 6)]
+LEAD = f"<div class=hero>{HEADLINE}<p>{OPENING[1]}</p><p>{OPENING[2]}</p></div>"
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +75,41 @@ def test_the_headline_sets_the_article_apart_from_nameless_prose(learned, layout
         assert weights.main_text(HEADED_LAYOUTS[layout]) == f"{TITLE}\n{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize("page", ["{}", "<main>{}</main>", "<div class=k1>{}</div>" + NAMELESS])
+@pytest.mark.parametrize("block", ["<p>{}</p>", "<div><p>{}</p></div>", "<section>{}</section>"])
+@pytest.mark.parametrize("count", [2, 30])
+def test_a_lead_block_keeps_its_differently_classed_body(learned, page, block, count):
+    lines = [prose(40, 10 + n) for n in range(count)]
+    layout = page.format(f"{LEAD}<div class=copy>{''.join(map(block.format, lines))}</div>")
+    for weights in (learned, Weights()):
+        assert weights.main_text(layout).split("\n") == OPENING + lines
+
+
+def test_a_long_lead_hides_neither_a_short_ending_nor_long_prose(learned):
+    lines = [prose(50, 10 + n) for n in range(6)]
+    boxed = f"<div class=k2>{''.join(f'<div><p>{line}</div>' for line in lines)}</div>"
+    titled = boxed.replace("<p>", "<h2>Next</h2><p>")
+    lead = f"<div class=k1>{HEADLINE}{BODY * 10}</div>"
+    opening = [TITLE, *[FIRST, SECOND] * 10]
+    pages = {
+        f"{lead}<div class=k2><p>{SECOND}</div>": [*opening, SECOND],
+        lead + boxed: opening + lines,
+        lead + titled: opening + [text for line in lines for text in ("Next", line)],
+        boxed + lead: lines + opening,
+    }
+    for weights in (learned, Weights()):
+        for page, expected in pages.items():
+            assert weights.main_text(page).split("\n") == expected
+            assert weights.main_text(f"<main>{page}</main>").split("\n") == expected
+
+
+def test_a_main_element_labels_its_body_as_well_as_its_lead(spark):
+    page = f"<main>{LEAD}<div class=copy>{BODY}</div></main><div><p>{OTHER}</p></div>"
+    pages = frame(spark, [(n, page) for n in range(20)], "page_id long, html string")
+    texts = extract_text(pages, fit_weights(pages)).select("text").distinct()
+    assert_rows(texts, [("\n".join([*OPENING, FIRST, SECOND]),)])
+
+
 def test_like_sections_and_links_in_prose_stay(learned):
     linked = " and ".join(f'<a href="/{n}">link {n}</a>' for n in range(3))
     page = f"<section id=a>{HEADLINE}{BODY}</section><section id=b><p>{linked}<p>{OTHER}</section>"
