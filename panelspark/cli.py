@@ -55,8 +55,6 @@ def _parser() -> argparse.ArgumentParser:
             add("--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="the study's years")
         if "files_per_batch" in takes:
             add("--files-per-batch", type=int, metavar="N", help="the most files in one batch")
-        if "rows_per_stack" in takes:
-            add("--rows-per-stack", type=int, metavar="N", help="0 fits every stack with MLlib")
         if "buckets" in takes:
             add("--buckets", type=int, metavar="N", help="the buckets of each stored table")
         if "learners" in takes:

@@ -22,10 +22,10 @@ class BayesModel:
     means: list[list[float]]
     variances: list[list[float]]
 
-    def log_odds(self, inputs: Sequence[Column] | np.ndarray) -> Column | np.ndarray:
-        """The log-odds of label 1, from one column or array per feature."""
+    def log_odds(self, inputs: Sequence[Column]) -> Column:
+        """The log-odds of label 1, from one column per feature."""
 
-        def log_joint(label: int) -> Column | np.ndarray:
+        def log_joint(label: int) -> Column:
             moments = zip(inputs, self.means[label], self.variances[label])
             surprise = sum((x - mean) ** 2 / var + math.log(var) for x, mean, var in moments)
             return math.log(self.rows[label]) - surprise / 2

@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.ml.grouped import ROWS_PER_STACK, grouped_scores
 from panelspark.ml.learner import Learners, Training, in_fixed_order, ticket
 from panelspark.ml.stacking import (
     BASE_LEARNERS,
@@ -81,12 +80,11 @@ def cross_validate(
     experiments: Mapping[str, Experiment],
     seeds: Sequence[int],
     learners: Learners = BASE_LEARNERS,
-    rows_per_stack: int | None = ROWS_PER_STACK,
 ) -> DataFrame:
     """The metrics of a fresh stack for each ``experiment``, ``seed`` and stratified ``fold``.
 
-    Experiments with the same label share their folds, and every row is scored. All stacks are
-    fitted at once, each on at most ``rows_per_stack`` rows; with None, MLlib fits them in turn.
+    Experiments with the same label share their folds, and every row is scored. Each stack is given
+    all rows of the other folds. Unusable labels in any experiment fail before the first fit.
     """
     runs = [(name, seed) for name in experiments for seed in seeds]
     plans = [
@@ -96,10 +94,8 @@ def cross_validate(
     ]
     draws = {plan.part: Draw(F.col(plan.label), plan.seed) for plan in plans}
     folded = materialize(rows.withColumns(fold_columns(rows, key, draws, FOLDS)), "folds")
-    if rows_per_stack:
-        scores = grouped_scores(folded, key, plans, learners, rows_per_stack)
-    else:
-        scores = held_out_scores(folded, key, plans, learners)
+    training_sizes(folded, plans)
+    scores = held_out_scores(folded, key, plans, learners)
     metrics = classification_metrics(scores, ["plan", "part"])
     names, run_seeds = (F.lit(list(values))[F.col("plan")] for values in zip(*runs))
     return metrics.select(

@@ -6,7 +6,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelspark.ml.grouped import ROWS_PER_STACK
 from panelspark.ml.importance import permutation_importance
 from panelspark.ml.learner import Learners
 from panelspark.ml.stacking import BASE_LEARNERS, INNER_FOLDS, StackPlan, fit_stacks, leave_one_out
@@ -67,14 +66,10 @@ def measure_on_holdout(matrix: DataFrame, features: Sequence[str], learners: Lea
 
 
 def validate(
-    matrix: DataFrame,
-    experiments: Mapping[str, Experiment],
-    learners: Learners,
-    rows_per_stack: int | None,
+    matrix: DataFrame, experiments: Mapping[str, Experiment], learners: Learners
 ) -> DataFrame:
     """The fold metrics of the study's protocol: five seeds of five stratified folds."""
-    seeds = VALIDATION_SEEDS
-    return cross_validate(matrix, PANEL_KEY, experiments, seeds, learners, rows_per_stack)
+    return cross_validate(matrix, PANEL_KEY, experiments, VALIDATION_SEEDS, learners)
 
 
 def feature_set_experiments(matrix: DataFrame, lists_path: str) -> dict[str, Experiment]:
@@ -170,14 +165,11 @@ def cyclone_feature_gain(
 
 
 def repeated_cv(
-    spark: SparkSession,
-    data_dir: str,
-    learners: Learners = BASE_LEARNERS,
-    rows_per_stack: int | None = ROWS_PER_STACK,
+    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
 ) -> DataFrame:
     """Cross-validate the stack with five seeds and five stratified folds, fold by fold."""
     matrix = read_matrix(spark, data_dir)
-    folds = validate(matrix, {MAIN: Experiment(features_of(matrix))}, learners, rows_per_stack)
+    folds = validate(matrix, {MAIN: Experiment(features_of(matrix))}, learners)
     total_rows = F.sum("test_rows").over(Window.partitionBy("seed")).alias("total_rows")
     return folds.select("seed", "fold", total_rows, "test_rows", *CONFUSION, *METRICS)
 
@@ -187,24 +179,20 @@ def feature_set_comparison(
     data_dir: str,
     output_dir: str | None = None,
     learners: Learners = BASE_LEARNERS,
-    rows_per_stack: int | None = ROWS_PER_STACK,
 ) -> DataFrame:
     """Compare the cross-validated stack on all features with the stack on weather alone."""
     matrix, folder = read_matrix(spark, data_dir), output_folder(spark, output_dir)
     experiments = feature_set_experiments(matrix, f"{folder}/feature_sets.csv")
-    compared = compare_feature_sets(validate(matrix, experiments, learners, rows_per_stack))
+    compared = compare_feature_sets(validate(matrix, experiments, learners))
     return store_csv(compared, f"{folder}/feature_set_comparison.csv")
 
 
 def threshold_sensitivity(
-    spark: SparkSession,
-    data_dir: str,
-    learners: Learners = BASE_LEARNERS,
-    rows_per_stack: int | None = ROWS_PER_STACK,
+    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
 ) -> DataFrame:
     """Show how the cross-validated metrics change when a drop means 5, 10, 15 or 20 percent."""
     matrix = matrix_with_thresholds(materialize(read_model_table(spark, data_dir), "feature_table"))
-    folds = validate(matrix, threshold_experiments(matrix), learners, rows_per_stack)
+    folds = validate(matrix, threshold_experiments(matrix), learners)
     return compare_thresholds(folds)
 
 

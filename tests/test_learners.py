@@ -12,17 +12,16 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from panelspark.ml import compact, trees
+from panelspark.ml import trees
 from panelspark.ml.attribution import rank_features, with_attributions
 from panelspark.ml.bayes import GaussianBayes
 from panelspark.ml.estimator import StackedClassifier
-from panelspark.ml.grouped import grouped_scores
 from panelspark.ml.importance import permutation_importance, with_shuffles
 from panelspark.ml.learner import fit_one, sigmoid
 from panelspark.ml.logistic import Logistic
-from panelspark.ml.stacking import BASE_LEARNERS, StackPlan, fit_stacks, leave_one_out
+from panelspark.ml.stacking import StackPlan, fit_stacks, leave_one_out
 from panelspark.ml.trees import Boosting, Forest
-from panelspark.ml.validation import held_out_scores
+from panelspark.ml.validation import Experiment, cross_validate, held_out_scores
 from panelspark.operators.columns import MissingColumnError
 from panelspark.sources.workspace import materialize
 from tests.helpers import QUICK_LEARNERS, pairwise_auc
@@ -58,13 +57,24 @@ def probabilities(spark, model, rows=TEST):
     return scored.toPandas().sort_values("id").p.to_numpy()
 
 
+def by_newton(new):
+    """The probabilities at the minimum of the ridge objective on the training rows."""
+    design = np.vstack([TRAIN_X, np.ones(len(TRAIN))])
+    ridge, weights = np.append(np.ones(len(FEATURES)), 0), np.zeros(len(design))
+    for _ in range(25):
+        fitted = 1 / (1 + np.exp(-weights @ design))
+        gradient = design @ (fitted - TRAIN.label.to_numpy()) + ridge * weights
+        hessian = (design * fitted * (1 - fitted)) @ design.T + np.diag(ridge)
+        weights -= np.linalg.solve(hessian, gradient)
+    return 1 / (1 + np.exp(-weights[:-1] @ new - weights[-1]))
+
+
 def test_logistic_regression_reaches_the_minimum(spark, train):
     model = fit(Logistic(), train)
     weights = np.array(model.weights)
     log_odds = TRAIN[FEATURES] @ weights[:-1] + weights[-1]
     losses = np.logaddexp(0, log_odds) - TRAIN.label * log_odds
     assert model.objective == pytest.approx(losses.sum() + (weights[:-1] ** 2).sum() / 2)
-    by_newton = compact.fit(Logistic(), TRAIN_X, TRAIN.label.to_numpy(), None)
     assert probabilities(spark, model) == pytest.approx(by_newton(TEST_X), abs=2e-3)
 
 
@@ -75,20 +85,9 @@ def test_naive_bayes_equals_mllib_and_copes_with_outliers(spark, train):
     scored = rival.transform(spark.createDataFrame(TEST)).orderBy("id")
     expected = scored.select(vector_to_array("probability")[1]).toArrow()[0].to_numpy()
     assert probabilities(spark, model) == pytest.approx(expected, abs=1e-8)
-    in_memory = compact.fit(GaussianBayes(), TRAIN_X, TRAIN.label.to_numpy(), None)
-    assert in_memory(TEST_X) == pytest.approx(expected, abs=1e-8)
     assert probabilities(spark, model, TEST[:1].assign(a=1e100, wide=1e100))[0] in (0.0, 1.0)
 
 
-@pytest.mark.parametrize("name", ["forest", "boosted"])
-def test_trees_grown_in_memory_match_those_of_mllib(spark, train, name):
-    learner, chance = BASE_LEARNERS[name], np.random.default_rng(1)
-    rival = probabilities(spark, fit(learner, train))
-    own = compact.fit(learner, TRAIN_X, TRAIN.label.to_numpy(), chance)(TEST_X)
-    assert pairwise_auc(TEST.label, own) == pytest.approx(pairwise_auc(TEST.label, rival), abs=0.01)
-    assert np.corrcoef(own, rival)[0, 1] > 0.97
-
-
 def test_every_fit_of_a_stack_grows_its_own_forest_from_all_its_rows(spark, train, monkeypatch):
     grow, grown = trees._grow, []
 
@@ -168,8 +167,7 @@ def test_attributions_equal_shapley_values_by_enumeration(spark, train, tmp_path
     assert [row[1:3] for row in ranking if row.feature == "constant"] == [(0.0, 0.0)]
 
 
-@pytest.mark.parametrize("scores_of", [held_out_scores, grouped_scores])
-def test_no_row_shapes_a_stack_that_scores_it(train, scores_of):
+def test_no_row_shapes_a_stack_that_scores_it(train):
     """Spoiling half of one fold leaves the scores of its other half alone, and no others."""
     folded = train.withColumn("fold", F.col("id") % 2)
     spoiled = F.col("id") % 4 == 0
@@ -181,7 +179,7 @@ def test_no_row_shapes_a_stack_that_scores_it(train, scores_of):
     )
     plan = StackPlan(FEATURES, "label", 3, "fold", leave_one_out(2))
     before, after = (
-        scores_of(rows, ["id"], [plan], QUICK_LEARNERS, keep=["id"]).orderBy("id").toPandas()
+        held_out_scores(rows, ["id"], [plan], QUICK_LEARNERS, keep=["id"]).orderBy("id").toPandas()
         for rows in (folded, changed)
     )
     moved = (before.proba - after.proba).abs()
@@ -190,11 +188,23 @@ def test_no_row_shapes_a_stack_that_scores_it(train, scores_of):
     assert moved[before.part != 0].mean() > 0.01
 
 
-def test_grouped_stacks_learn_from_a_bounded_sample_and_score_every_row(train, monkeypatch):
-    monkeypatch.setattr(compact, "fit_stack", lambda _, x, y, chance: lambda new: len(y))
-    plan = StackPlan(FEATURES, "label", 3, "fold", leave_one_out(3))
-    scores = grouped_scores(train.withColumn("fold", F.col("id") % 3), ["id"], [plan], {}, 2000)
-    assert scores.groupBy("proba").count().collect() == [(2000, len(TRAIN))]
+def test_cross_validation_fits_base_and_meta_learners_on_all_training_rows(spark, monkeypatch):
+    sizes = {GaussianBayes: [], Logistic: []}
+    for kind in sizes:
+
+        def note_and_fit(learner, training, fit=kind.fit):
+            sizes[type(learner)].append(training.rows.count())
+            return fit(learner, training)
+
+        monkeypatch.setattr(kind, "fit", note_and_fit)
+    rows = materialize(spark.createDataFrame(cases(15_000, 9)), "many")
+    experiments = {"telling": Experiment(["a", "b"]), "noise": Experiment(["wide"])}
+    folds = cross_validate(rows, ["id"], experiments, [3], {"bayes": GaussianBayes()}).toPandas()
+    assert sizes[Logistic] == pytest.approx([12_000] * 10, abs=2)
+    assert sorted(sizes[GaussianBayes]) == pytest.approx([9_600] * 50 + [12_000] * 10, abs=8)
+    by_name = folds.groupby("experiment")
+    assert by_name.test_rows.sum().to_dict() == dict.fromkeys(experiments, 15_000)
+    assert by_name.roc_auc.max()["noise"] < 0.55 < by_name.roc_auc.min()["telling"]
 
 
 def test_a_shuffle_permutes_one_feature_and_only_a_used_one_matters(train):
