@@ -1,41 +1,44 @@
-"""Gaussian naive Bayes: one aggregation fits it, and it scores as column arithmetic."""
+"""Gaussian naive Bayes: one aggregate gives the moments of all fits."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.ml.learner import Training, sigmoid
+from panelspark.ml.learner import FIT, Models, Training, join_fits, sigmoid
 
 # A probability, or a deviation relative to its mean, that is below this counts as 0.
 _NEGLIGIBLE = 1e-12
 
 
-@dataclass(frozen=True)
-class BayesModel:
-    """For label 0 and label 1: the number of ``rows``, and each feature's mean and variance."""
-
-    rows: list[int]
-    means: list[list[float]]
-    variances: list[list[float]]
-
-    def log_odds(self, inputs: Sequence[Column]) -> Column:
-        """The log-odds of label 1, from one column per feature."""
+@dataclass(frozen=True, eq=False)
+class BayesModels(Models):
+    """For label 0 and label 1: the number of ``rows``, and each input's mean and variance."""
 
-        def log_joint(label: int) -> Column:
-            moments = zip(inputs, self.means[label], self.variances[label])
-            surprise = sum((x - mean) ** 2 / var + math.log(var) for x, mean, var in moments)
-            return math.log(self.rows[label]) - surprise / 2
+    rows: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
 
-        return log_joint(1) - log_joint(0)
+    def score(self, rows: DataFrame, inputs: Sequence[str], name: str) -> DataFrame:
+        def surprise(label: int, place: int) -> str:
+            index = label * len(inputs) + place
+            deviation = f"({inputs[place]} - _means[{index}])"
+            return f"{deviation} * {deviation} / _variances[{index}]"
 
-    def score(self, rows: DataFrame, inputs: Sequence[Column], name: str) -> DataFrame:
-        scored = rows.withColumn(name, sigmoid(F.nanvl(self.log_odds(inputs), F.lit(0.0))))
-        proba = F.col(name)
-        return scored.withColumn(name, F.when(proba < _NEGLIGIBLE, 0.0).otherwise(proba))
+        # Taken input by input, one that is alike under both labels cancels exactly.
+        evidence = " + ".join(f"({surprise(0, n)} - {surprise(1, n)})" for n in range(len(inputs)))
+        log_odds = F.expr(f"nanvl(_offset + ({evidence}) / 2, 0D)")
+        offsets = np.diff(np.log(self.rows) - np.log(self.variances).sum(axis=2) / 2).ravel()
+        parameters = {
+            "_offset": offsets,
+            "_means": self.means.reshape(len(offsets), -1),
+            "_variances": self.variances.reshape(len(offsets), -1),
+        }
+        scored = join_fits(rows, **parameters).withColumn(name, sigmoid(log_odds))
+        proba = F.when(F.col(name) < _NEGLIGIBLE, 0.0).otherwise(F.col(name))
+        return scored.withColumn(name, proba).drop(*parameters)
 
 
 @dataclass(frozen=True)
@@ -44,19 +47,16 @@ class GaussianBayes:
 
     smoothing: float = 1e-9
 
-    def fit(self, training: Training) -> BayesModel:
-        moments = (F.array(*map(moment, training.features)) for moment in (F.avg, F.var_pop))
-        by_label = sorted(training.rows.groupBy("label").agg(F.count("*"), *moments).collect())
-        _, rows, means, variances = map(np.array, zip(*by_label))
-        return self.from_moments(rows, means, variances)
-
-    def from_moments(
-        self, rows: np.ndarray, means: np.ndarray, variances: np.ndarray
-    ) -> BayesModel:
-        """The model for each label's row count, means and population variances."""
-        centre = means[0] + np.average(means - means[0], axis=0, weights=rows)
-        spread = np.average(variances + (means - centre) ** 2, axis=0, weights=rows)
-        if (np.sqrt(spread) <= _NEGLIGIBLE * np.abs(centre)).all():
+    def fit(self, training: Training) -> BayesModels:
+        moments = (F.array(*map(moment, training.inputs)) for moment in (F.avg, F.var_pop))
+        found = sorted(training.rows.groupBy(FIT, "_label").agg(F.count("*"), *moments).collect())
+        _, _, rows, means, variances = (
+            np.reshape(values, (len(training.fits), 2, -1)) for values in zip(*found)
+        )
+        shares = rows / rows.sum(axis=1, keepdims=True)
+        centre = means[:, 0] + (shares * (means - means[:, :1])).sum(axis=1)
+        spread = (shares * (variances + (means - centre[:, None]) ** 2)).sum(axis=1)
+        if (np.sqrt(spread) <= _NEGLIGIBLE * np.abs(centre)).all(axis=1).any():
             raise ValueError("naive Bayes needs at least one feature that is not constant")
-        smoothed = variances + self.smoothing * spread.max()
-        return BayesModel(rows.tolist(), means.tolist(), smoothed.tolist())
+        smoothed = variances + self.smoothing * spread.max(axis=1)[:, None, None]
+        return BayesModels(rows[:, :, 0], means, smoothed)

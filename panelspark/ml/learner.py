@@ -1,86 +1,167 @@
-"""What learners and their models have in common, and the rows that they learn from."""
+"""What all learners have in common: the fit is a grouping key.
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
+A learner is given the training rows of many fits at once, each row marked with its ``FIT`` number.
+Every pass is one aggregate grouped by that number, so a thousand fits take as many Spark jobs as
+one. The fitted models form a table with one row per fit, and are applied by a join on the number.
+"""
+
+import zlib
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import NamedTuple, Protocol, Self
 
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.numbers import finite
+from panelspark.operators.balance import spread
+from panelspark.operators.columns import named, require_columns
+
+FIT = "_fit"
+# Parameters are broadcast. Their size follows from the fits and settings, never from the rows.
+MAX_PARAMETER_BYTES = 256 << 20
+
+
+class Fit(NamedTuple):
+    """A model to be fitted: its seed, the places of the inputs it ``uses``, and its row counts."""
 
-# The default bound on the labelled rows of a fit that grows a forest.
-SAMPLED_ROWS = 10_000
-# A fit makes dozens of short passes, so small inputs do better in few tasks.
-_ROWS_PER_TASK = 100_000
+    seed: int
+    uses: Sequence[int]
+    rows: int
+    positives: int
 
 
 class Training(NamedTuple):
-    """Rows with finite ``features``, a 0/1 ``label``, and a hash of their key as ``ticket``."""
+    """One row per fit and row that teaches it.
+
+    The rows have ``FIT``, their place in ``fits``; a 0/1 ``_label``; a hash of their key as
+    ``_ticket``; and the ``inputs``, finite doubles that are 0 where the fit does not use them.
+    """
 
     rows: DataFrame
-    features: Sequence[str]
-    seed: int
+    inputs: Sequence[str]
+    fits: Sequence[Fit]
 
-    def where(self, condition: Column) -> Self:
-        """Some of the rows."""
-        return self._replace(rows=self.rows.filter(condition))
 
-    def assembled(self) -> DataFrame:
-        """The rows as MLlib takes them."""
-        vector = array_to_vector(F.array(*self.features))
-        return self.rows.select(vector.alias("_features"), "label")
+@dataclass(frozen=True, eq=False)
+class Models:
+    """The binary classifiers of one learner. Every field is an array with one entry per fit."""
 
+    def score(self, rows: DataFrame, inputs: Sequence[str], name: str) -> DataFrame:
+        """Add the probability of label 1 under the model that each row's ``FIT`` names."""
+        raise NotImplementedError
 
-class Model(Protocol):
-    """A fitted binary classifier."""
+    def select(self, fits: Sequence[int]) -> Self:
+        """Some of the models, numbered anew from 0."""
+        return type(self)(**{name: values[list(fits)] for name, values in vars(self).items()})
 
-    def score(self, rows: DataFrame, inputs: Sequence[Column], name: str) -> DataFrame:
-        """Add the probability of label 1 for the ``inputs``, which are finite doubles."""
+    def to_rows(self) -> pa.Table:
+        """One row per fit."""
+        return fit_table(**vars(self))
+
+    @classmethod
+    def from_rows(cls, table: pa.Table) -> Self:
+        """The inverse of ``to_rows``, for rows in any order."""
+        table = table.sort_by(FIT).drop_columns(FIT)
+        return cls(**{name: _to_numpy(table[name].combine_chunks()) for name in table.column_names})
 
 
 class Learner(Protocol):
     """A way of fitting models."""
 
-    def fit(self, training: Training) -> Model:
-        """A model of the training rows."""
+    def fit(self, training: Training) -> Models:
+        """One model per fit."""
 
 
 # Learners by name.
 Learners = Mapping[str, Learner]
 
 
+def fit_table(**parameters: np.ndarray | Sequence) -> pa.Table:
+    """A table with the ``FIT`` numbers; further axes of a parameter become nested lists."""
+    columns = {name: _to_arrow(values) for name, values in parameters.items()}
+    count = len(next(iter(columns.values())))
+    table = pa.table({FIT: np.arange(count, dtype=np.int32), **columns})
+    return table.cast(pa.schema(field.with_nullable(False) for field in table.schema))
+
+
+def join_fits(rows: DataFrame, **parameters: np.ndarray | Sequence) -> DataFrame:
+    """Give each row the parameters of its fit, as flat arrays. The rows stay where they are."""
+    for name, values in parameters.items():
+        if isinstance(values, np.ndarray) and values.ndim > 2:
+            parameters[name] = values.reshape(len(values), -1)
+    table = fit_table(**parameters)
+    if table.nbytes > MAX_PARAMETER_BYTES:
+        raise ValueError(f"{len(table)} models take {table.nbytes} bytes; fit fewer at once")
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), FIT)
+
+
+def with_sql(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns by SQL, which builds long formulas faster than ``Column`` does."""
+    return rows.withColumns({name: F.expr(formula) for name, formula in columns.items()})
+
+
+def for_each(rows: DataFrame, name: str, numbers: Iterable[int]) -> DataFrame:
+    """Each row once per number.
+
+    Even for one number this differs from a literal. A join on it stays a hash join, and what
+    follows becomes a method of its own in Spark's generated code, which keeps long formulas within
+    the size that the JVM compiles.
+    """
+    return with_sql(rows, {name: f"explode(array({', '.join(map(str, numbers))}))"})
+
+
+def fit_seed(seed: int, part: int = 0, fold: int | None = None) -> int:
+    """A fit's own seed. It does not depend on which other fits share the passes."""
+    return zlib.crc32(f"{seed} {part} {fold}".encode())
+
+
+def model_inputs(rows: DataFrame, features: Sequence[str]) -> dict[str, Column]:
+    """The features as models take them, under names that need no quoting."""
+    require_columns(rows, features, "rows of a model")
+    return {f"_x{place}": model_input(name) for place, name in enumerate(features)}
+
+
+def single_training(
+    rows: DataFrame, key: Sequence[str], features: Sequence[str], seed: int
+) -> Training:
+    """One fit on all of the stored rows and their ``label``."""
+    counts = dict(rows.groupBy(label_class("label")).count().collect())
+    require_labels(counts, 1, "label")
+    inputs = model_inputs(rows, features)
+    marks = {"_label": label_class("label"), "_ticket": F.xxhash64(*key)}
+    fit = Fit(fit_seed(seed), range(len(inputs)), counts[0] + counts[1], counts[1])
+    cases = spread(rows.select(*named(inputs | marks)))
+    return Training(for_each(cases, FIT, [0]), list(inputs), [fit])
+
+
 def fit_one(
     learner: Learner, rows: DataFrame, key: Sequence[str], features: Sequence[str], seed: int
-) -> Model:
-    """Fit a single model on the stored rows and their ``label``."""
-    require_labels(dict(rows.groupBy(label_class("label")).count().collect()), 1, "label")
-    with in_fixed_order(rows.select(*features, "label", ticket(key))) as cached:
-        return learner.fit(Training(cached, features, seed))
+) -> Models:
+    """The model that a stack with this seed ends up with, if it is fitted on the same rows."""
+    return learner.fit(single_training(rows, key, features, seed))
 
 
-def ticket(key: Sequence[str]) -> Column:
-    """The hash by which a row is placed and sampled."""
-    return F.xxhash64(*key).alias("ticket")
+def score_one(model: Models, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+    """Add the probability of label 1 under a single model."""
+    inputs = model_inputs(rows, features)
+    scored = model.score(for_each(rows.withColumns(inputs), FIT, [0]), list(inputs), name)
+    return scored.drop(FIT, *inputs)
 
 
 @contextmanager
-def in_fixed_order(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows, placed and ordered by ``ticket``, and cached while they are in use.
-
-    MLlib draws by position. So the model does not depend on how the input lay, and a partition that
-    is lost is rebuilt the same.
-    """
-    tasks = max(math.ceil(rows.count() / _ROWS_PER_TASK), 1)
-    cached = rows.repartition(tasks, "ticket").sortWithinPartitions("ticket").persist()
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows of stored tables for some passes; a lost partition is rebuilt the same."""
+    rows = rows.persist()
     try:
-        # Filled at once, so that fits running side by side do not each compute it.
-        cached.count()
-        yield cached
+        # Spark knows how a cache is partitioned only once it is filled.
+        rows.write.format("noop").mode("overwrite").save()
+        yield rows
     finally:
-        cached.unpersist()
+        rows.unpersist()
 
 
 def label_class(label: str) -> Column:
@@ -108,3 +189,19 @@ def model_input(name: str) -> Column:
 def sigmoid(log_odds: Column) -> Column:
     """The probability for some log-odds."""
     return 1 / (1 + F.exp(-log_odds))
+
+
+def _to_arrow(values: np.ndarray | Sequence) -> pa.Array:
+    if not isinstance(values, np.ndarray) or values.ndim == 1:
+        return pa.array(values)
+    members = _to_arrow(values.reshape(-1, *values.shape[2:]))
+    offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+    kind = pa.list_(pa.field("element", members.type, nullable=False))
+    return pa.ListArray.from_arrays(offsets, members, kind)
+
+
+def _to_numpy(values: pa.Array) -> np.ndarray:
+    if not pa.types.is_list(values.type):
+        return values.to_numpy()
+    members = _to_numpy(values.flatten())
+    return members.reshape(len(values), -1, *members.shape[1:])

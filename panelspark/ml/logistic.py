@@ -1,48 +1,158 @@
-"""Logistic regression with a ridge penalty. MLlib fits it, and it scores as column arithmetic."""
+"""Logistic regression with a ridge penalty, by Newton's method for all fits at once.
 
+Each step is one aggregate of every fit's loss, gradient and Hessian over all of its rows. A fit
+whose objective rose halves its step, and a fit that has converged leaves the later passes. The
+first steps are taken on a small sample, which leaves two or three passes over all rows.
+"""
+
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.ml.learner import Training, sigmoid
+from panelspark.ml.learner import FIT, Models, Training, cached, join_fits, sigmoid
+from panelspark.ml.sampling import sample_per_fit
+from panelspark.operators.columns import union_all
 
+logger = logging.getLogger(__name__)
 
-@dataclass(frozen=True)
-class LogisticModel:
-    """The feature ``weights``, then the intercept, and the training ``objective`` at them."""
+_PILOT_ROWS, _PILOT_STEPS = 1_000, 10
+# Spark generates code for no aggregate of more than a hundred columns.
+_SUMS_PER_AGGREGATE = 96
+
+
+@dataclass(frozen=True, eq=False)
+class LogisticModels(Models):
+    """The ``weights`` of the inputs, then the intercept, and the training ``objective`` at them."""
+
+    weights: np.ndarray
+    objective: np.ndarray
 
-    weights: list[float]
-    objective: float
+    def score(self, rows: DataFrame, inputs: Sequence[str], name: str) -> DataFrame:
+        weighed = join_fits(rows, _weights=self.weights)
+        return weighed.withColumn(name, sigmoid(F.expr(_log_odds(inputs)))).drop("_weights")
 
-    def score(self, rows: DataFrame, inputs: Sequence[Column], name: str) -> DataFrame:
-        terms = (value * weight for value, weight in zip(inputs, self.weights))
-        return rows.withColumn(name, sigmoid(sum(terms, F.lit(self.weights[-1]))))
+
+class Derivatives(NamedTuple):
+    """By fit, the objective at some weights, with its gradient and Hessian."""
+
+    objective: np.ndarray
+    gradient: np.ndarray
+    hessian: np.ndarray
 
 
 @dataclass(frozen=True)
 class Logistic:
-    """Minimises the summed log loss plus ``penalty`` times half the squared feature weights."""
+    """Minimises the summed log loss plus ``penalty`` times half the squared feature weights.
+
+    A fit ends with the step that promises to lower its objective by less than the share
+    ``tolerance``.
+    """
 
     penalty: float = 1.0
     max_iterations: int = 500
-    tolerance: float = 1e-6
-
-    def fit(self, training: Training) -> LogisticModel:
-        # MLlib minimises the mean loss.
-        count = training.rows.count()
-        fitted = LogisticRegression(
-            featuresCol="_features",
-            regParam=self.penalty / count,
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-        ).fit(training.assembled())
-        weights = [*fitted.coefficients.toArray().tolist(), fitted.intercept]
-        objective = fitted.summary.objectiveHistory[-1] * count
-        if not all(map(math.isfinite, [*weights, objective])):
-            raise ValueError("the logistic regression did not reach a finite objective")
-        return LogisticModel(weights, objective)
+    tolerance: float = 1e-4
+
+    def fit(self, training: Training) -> LogisticModels:
+        start = np.zeros((len(training.fits), len(training.inputs) + 1))
+        if max(fit.rows for fit in training.fits) > 8 * _PILOT_ROWS:
+            sample = sample_per_fit(training, _PILOT_ROWS).select(FIT, "_label", *training.inputs)
+            with cached(sample) as sample:
+                start, _, _ = self._minimise(training._replace(rows=sample), start, _PILOT_STEPS)
+        weights, objective, going = self._minimise(training, start, self.max_iterations)
+        if going.any():
+            logger.warning("%d of %d logistic fits have not converged", going.sum(), len(going))
+        return LogisticModels(weights, objective)
+
+    def _minimise(
+        self, training: Training, start: np.ndarray, passes: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By fit: the weights, the objective, and whether the fit has yet to converge."""
+        weights, steps, going = np.zeros_like(start), start.copy(), np.ones(len(start), bool)
+        # A start must do better than no weights at all, or it is given up.
+        objective = np.array([(fit.rows + 1) * math.log(2) * (1 + 1e-9) for fit in training.fits])
+        for number in range(passes):
+            trial = self.derivatives(training, weights + steps, going)
+            better = going & (trial.objective <= objective)
+            if not np.isfinite(trial.hessian[better]).all():
+                raise ValueError("the logistic regression met a feature too large to be squared")
+            weights[better] += steps[better]
+            objective[better] = trial.objective[better]
+            steps *= 0.5 if number else 0.0
+            gradient = trial.gradient[better]
+            steps[better] = -np.einsum("fij,fj->fi", inverse(trial.hessian[better]), gradient)
+
+            promised = -(steps * trial.gradient).sum(axis=1) / 2
+            done = better & (promised <= self.tolerance * objective)
+            weights[done] += steps[done]
+            objective[done] -= promised[done]
+            going &= ~done
+            if not going.any():
+                break
+        return weights, objective, going
+
+    def derivatives(
+        self, training: Training, weights: np.ndarray, wanted: np.ndarray
+    ) -> Derivatives:
+        """One job over the rows of the ``wanted`` fits; the others get only their penalty."""
+        terms = [*training.inputs, "1D"]
+        firsts, seconds = np.triu_indices(len(terms))
+        sums = [
+            "sum(_loss)",
+            *(f"sum(_residual * {term})" for term in terms),
+            *(f"sum(_curvature * ({terms[i]} * {terms[j]}))" for i, j in zip(firsts, seconds)),
+        ]
+        rows = join_fits(training.rows, _weights=weights, _wanted=wanted).filter("_wanted")
+        groups = with_residuals(rows, training.inputs).groupBy(FIT)
+        totals = union_all(
+            groups.agg(
+                F.expr(f"{first} AS first"),
+                F.expr(f"array({', '.join(sums[first : first + _SUMS_PER_AGGREGATE])}) AS sums"),
+            )
+            for first in range(0, len(sums), _SUMS_PER_AGGREGATE)
+        )
+        by_fit = np.zeros((len(weights), len(sums)))
+        for fit, first, values in totals.collect():
+            by_fit[fit, first : first + len(values)] = values
+
+        loss, gradient, triangle = np.split(by_fit, [1, 1 + len(terms)], axis=1)
+        hessian = np.zeros((len(weights), len(terms), len(terms)))
+        hessian[:, firsts, seconds] = hessian[:, seconds, firsts] = triangle
+        ridge = np.append(np.full(len(training.inputs), self.penalty), 0.0)
+        return Derivatives(
+            loss[:, 0] + weights**2 @ ridge / 2,
+            gradient + weights * ridge,
+            hessian + np.diag(ridge),
+        )
+
+
+def with_residuals(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Add the log ``_loss`` under the row's ``_weights``, and its derivatives by the log-odds."""
+    return (
+        rows.selectExpr("*", f"{_log_odds(inputs)} AS _z")
+        .selectExpr("*", "exp(-abs(_z)) AS _odds")
+        .selectExpr(
+            "*",
+            "log1p(_odds) + greatest(_z, 0D) - _label * _z AS _loss",
+            "if(_z < 0, _odds, 1D) / (1 + _odds) - _label AS _residual",
+            "_odds / ((1 + _odds) * (1 + _odds)) AS _curvature",
+        )
+    )
+
+
+def inverse(hessians: np.ndarray) -> np.ndarray:
+    """Inverts symmetric matrices whose features may differ in scale by many powers of ten."""
+    scale = np.sqrt(np.diagonal(hessians, axis1=-2, axis2=-1))
+    scale = np.where(scale > 0, scale, 1.0)
+    scales = scale[..., :, None] * scale[..., None, :]
+    return np.linalg.inv(hessians / scales + 1e-14 * np.eye(scale.shape[-1])) / scales
+
+
+def _log_odds(inputs: Sequence[str]) -> str:
+    products = (f"_weights[{place}] * {name}" for place, name in enumerate(inputs))
+    return " + ".join([*products, f"_weights[{len(inputs)}]"])

@@ -1,8 +1,11 @@
-"""Stacked generalisation (Wolpert, 1992).
+"""Stacked generalisation (Wolpert, 1992), for many stacks in the same passes.
 
 Base learners score each training row from inner folds that leave it out. A logistic meta learner
 weighs those scores together with the original features, and the base learners that go into the
-stack are fitted anew on all folds. Independent fits run side by side on one cached frame.
+stack are fitted anew on all folds.
+
+The rows are stored once. A small table says which label, features and rows each fit takes, and a
+broadcast join with it turns the rows into the training set of all fits, anew in each pass.
 """
 
 from collections import Counter
@@ -10,6 +13,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,20 +21,24 @@ from pyspark.sql import functions as F
 
 from panelspark.ml.bayes import GaussianBayes
 from panelspark.ml.learner import (
+    FIT,
+    Fit,
     Learners,
-    Model,
+    Models,
     Training,
-    in_fixed_order,
+    fit_seed,
+    fit_table,
+    for_each,
     label_class,
-    model_input,
+    model_inputs,
     require_labels,
-    ticket,
 )
-from panelspark.ml.logistic import Logistic, LogisticModel
+from panelspark.ml.logistic import Logistic, LogisticModels
 from panelspark.ml.trees import Boosting, Forest
-from panelspark.operators.columns import require_columns, union_all
+from panelspark.operators.balance import spread
+from panelspark.operators.columns import array_of_records, named
 from panelspark.operators.stratify import Draw, fold_columns
-from panelspark.sources.workspace import materialize
+from panelspark.sources.workspace import materialize, scratch_space
 
 INNER_FOLDS = 5
 BASE_LEARNERS: Learners = {
@@ -40,40 +48,49 @@ BASE_LEARNERS: Learners = {
     "bayes": GaussianBayes(),
 }
 META_LEARNER = Logistic()
+# The inner fold that each fit of a stack leaves out. The last fit is the one that the stack keeps.
+_LEFT_OUT = (*range(INNER_FOLDS), None)
 
 
 @dataclass(frozen=True)
 class Committee:
-    """One fitted model per base learner."""
+    """The models of each base learner, for the same fits."""
 
     features: list[str]
-    models: dict[str, Model]
+    models: dict[str, Models]
 
     @property
     def columns(self) -> list[str]:
         """The names of the models' probabilities."""
         return [f"p_{name}" for name in self.models]
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add each model's probability of label 1."""
-        require_columns(rows, self.features, "rows to score")
-        inputs = [model_input(name) for name in self.features]
-        for column, model in zip(self.columns, self.models.values()):
-            rows = model.score(rows, inputs, column)
+    def score(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+        """Add each learner's probability of label 1, under the fit that a row's ``FIT`` names."""
+        for column, models in zip(self.columns, self.models.values()):
+            rows = models.score(rows, inputs, column)
         return rows
 
+    def select(self, fits: Sequence[int]) -> Self:
+        """Some of the fits, numbered anew from 0."""
+        return type(self)(self.features, {n: each.select(fits) for n, each in self.models.items()})
+
 
 @dataclass(frozen=True)
-class Stack:
-    """A fitted stack. Its ``meta`` model takes the base probabilities, then the features."""
+class Stacks:
+    """Fitted stacks. Their ``meta`` models take the base probabilities, then the features."""
 
     base: Committee
-    meta: LogisticModel
+    meta: LogisticModels
+
+    def score(self, rows: DataFrame, stack: Column | None = None) -> DataFrame:
+        """Add the base probabilities and the stack's own, ``proba``.
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add the base probabilities and the stack's own, ``proba``."""
-        inputs = [*map(F.col, self.base.columns), *map(model_input, self.base.features)]
-        return self.meta.score(self.base.score(rows), inputs, "proba")
+        ``stack`` is the number of the stack that is to score a row; by default the first.
+        """
+        inputs = model_inputs(rows, self.base.features)
+        marked = for_each(rows, FIT, [0]) if stack is None else rows.withColumn(FIT, stack)
+        scored = self.base.score(marked.withColumns(inputs), list(inputs))
+        return self.meta.score(scored, [*self.base.columns, *inputs], "proba").drop(FIT, *inputs)
 
 
 @dataclass(frozen=True)
@@ -93,7 +110,7 @@ class StackPlan:
 
     def part_column(self) -> Column:
         """The part of a row."""
-        return F.col(self.part) if self.part else F.lit(0)
+        return F.col(self.part).cast("int") if self.part else F.lit(0)
 
 
 def leave_one_out(parts: int) -> dict[int, list[int]]:
@@ -101,45 +118,118 @@ def leave_one_out(parts: int) -> dict[int, list[int]]:
     return {part: [other for other in range(parts) if other != part] for part in range(parts)}
 
 
-def training_sizes(rows: DataFrame, plans: Sequence[StackPlan]) -> list[dict[int, int]]:
-    """For each plan, its stacks' numbers of rows. Every stack needs five rows of each label."""
+def require_trainable(rows: DataFrame, plans: Sequence[StackPlan]) -> None:
+    """Fail unless every stack of the plans has five rows of each label, and no other rows."""
     cells = [F.array(plan.part_column(), label_class(plan.label)) for plan in plans]
     counted = rows.select(F.posexplode(F.array(*cells))).groupBy("pos", "col").count().collect()
-    sizes = [{} for _ in plans]
     for number, plan in enumerate(plans):
-        for scored, taught_by in plan.trainings.items():
+        for taught_by in plan.trainings.values():
             by_label = Counter()
             for place, (part, label), count in counted:
                 by_label[label] += count * (place == number and part in taught_by)
             require_labels(by_label, INNER_FOLDS, plan.label)
-            sizes[number][scored] = by_label.total()
-    return sizes
 
 
 def fit_stacks(
-    rows: DataFrame, key: Sequence[str], plan: StackPlan, learners: Learners = BASE_LEARNERS
-) -> dict[int, Stack]:
-    """The plan's stacks by the part that they are meant to score; ``rows`` should be stored."""
-    training_sizes(rows, [plan])
-    part, label = plan.part_column(), F.col(plan.label).cast("int")
-    draw = Draw(part * 2 + label, f"inner {plan.seed}")
-    # Turning the folds by the part keeps the odd rows of all parts from landing in the same fold.
-    fold = (fold_columns(rows, key, {"fold": draw}, INNER_FOLDS)["fold"] + part) % INNER_FOLDS
-    inputs = (model_input(name).alias(name) for name in plan.features)
-    marks = (label.alias("label"), part.alias("_part"), fold.alias("_fold"), ticket(key))
-    with in_fixed_order(rows.select(*inputs, *marks)) as cached:
-        training = Training(cached, plan.features, plan.seed)
-        return {
-            scored: _fit_stack(training.where(F.col("_part").isin(*taught_by)), learners)
-            for scored, taught_by in plan.trainings.items()
+    rows: DataFrame,
+    key: Sequence[str],
+    plans: Sequence[StackPlan],
+    learners: Learners = BASE_LEARNERS,
+) -> Stacks:
+    """The stacks of all plans, in the order of their trainings; ``rows`` should be stored.
+
+    The number of Spark jobs does not grow with the number of stacks. All stacks take the features
+    of all plans, but a feature that a stack's own plan lacks reaches none of its fits.
+    """
+    require_trainable(rows, plans)
+    with scratch_space():
+        schedule = Schedule.of(rows, key, plans, _inner_folds(rows, key, plans), _LEFT_OUT)
+        training = schedule.training()
+        base = fit_committee(training, schedule.features, learners)
+
+        inputs = [*base.columns, *training.inputs]
+        stack = F.expr(f"int({FIT} div {len(_LEFT_OUT)})").alias(FIT)
+        scores = base.score(schedule.left_out_rows(), training.inputs)
+        scores = materialize(scores.select(stack, "_label", "_ticket", *inputs), "out_of_fold")
+        refits = range(len(_LEFT_OUT) - 1, len(training.fits), len(_LEFT_OUT))
+        meta = META_LEARNER.fit(Training(scores, inputs, [training.fits[fit] for fit in refits]))
+    return Stacks(base.select(refits), meta)
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """Which rows teach each fit of some stacks, and which ones it leaves out.
+
+    ``pairs`` has every row once for each fit of each stack that the row teaches.
+    """
+
+    features: list[str]
+    inputs: list[str]
+    fits: list[Fit]
+    pairs: DataFrame
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        plans: Sequence[StackPlan],
+        folds: Sequence[Column],
+        left_out: Sequence[int | None],
+        keep: Sequence[str] = (),
+    ) -> Self:
+        """Store the rows with each plan's fold. A stack gets one fit per fold in ``left_out``."""
+        features = list(dict.fromkeys(name for plan in plans for name in plan.features))
+        inputs = model_inputs(rows, features)
+        roles = array_of_records(
+            {
+                "_plan": F.lit(number),
+                "_part": plan.part_column(),
+                "_fold": fold,
+                "_label": label_class(plan.label),
+            }
+            for number, (plan, fold) in enumerate(zip(plans, folds))
+        )
+        marks = {"_ticket": F.xxhash64(*key), "_roles": roles}
+        stored = materialize(spread(rows).select(*keep, *named(inputs | marks)), "cases")
+        cases = stored.select("*", F.inline("_roles")).drop("_roles")
+        counts = cases.groupBy("_plan", "_part", "_fold").agg(F.count("*"), F.sum("_label"))
+        counts = {tuple(row[:3]): row[3:] for row in counts.collect()}
+
+        fits, records = [], []
+        for number, plan in enumerate(plans):
+            mask = [name in plan.features for name in features]
+            uses = [features.index(name) for name in plan.features]
+            for scored, taught_by in plan.trainings.items():
+                for fold in left_out:
+                    others = [other for other in range(INNER_FOLDS) if other != fold]
+                    own = [counts.get((number, p, f), (0, 0)) for p in taught_by for f in others]
+                    fits.append(Fit(fit_seed(plan.seed, scored, fold), uses, *map(sum, zip(*own))))
+                    records.append((number, list(taught_by), -1 if fold is None else fold, mask))
+        table = fit_table(**dict(zip(["_plan", "_taught_by", "_left_out", "_mask"], zip(*records))))
+        pairs = cases.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "_plan")
+        masked = {
+            name: F.expr(f"if(_mask[{place}], {name}, 0D)")
+            for place, name in enumerate(inputs)
+            if any(features[place] not in plan.features for plan in plans)
         }
+        pairs = pairs.filter("array_contains(_taught_by, _part)").withColumns(masked)
+        return cls(features, list(inputs), fits, pairs)
 
+    def training(self) -> Training:
+        """What the fits learn from."""
+        return Training(self.pairs.filter("_fold != _left_out"), self.inputs, self.fits)
 
-def fit_committee(training: Training, learners: Learners) -> Committee:
+    def left_out_rows(self) -> DataFrame:
+        """Each stack's training rows, with the ``FIT`` that has not seen them."""
+        return self.pairs.filter("_fold = _left_out")
+
+
+def fit_committee(training: Training, features: Sequence[str], learners: Learners) -> Committee:
     """Fit all learners side by side, so that one's passes fill the gaps between another's."""
     spark = training.rows.sparkSession
     models = concurrently(spark, lambda learner: learner.fit(training), learners.values())
-    return Committee(list(training.features), dict(zip(learners, models)))
+    return Committee(list(features), dict(zip(learners, models)))
 
 
 def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
@@ -154,15 +244,12 @@ def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
     return [job.result() for job in jobs]
 
 
-def _fit_stack(training: Training, learners: Learners) -> Stack:
-    def fit(fold: int | None) -> Committee | DataFrame:
-        if fold is None:
-            return fit_committee(training, learners)
-        strangers = fit_committee(training.where(F.col("_fold") != fold), learners)
-        left_out = training.rows.filter(F.col("_fold") == fold)
-        return materialize(strangers.score(left_out), "out_of_fold")
-
-    base, *scored = concurrently(training.rows.sparkSession, fit, [None, *range(INNER_FOLDS)])
-    with in_fixed_order(union_all(scored)) as rows:
-        meta = META_LEARNER.fit(Training(rows, [*base.columns, *base.features], training.seed))
-    return Stack(base, meta)
+def _inner_folds(rows: DataFrame, key: Sequence[str], plans: Sequence[StackPlan]) -> list[Column]:
+    """For each plan, folds that are stratified by label within each part."""
+    draws = {
+        number: Draw(plan.part_column() * 2 + label_class(plan.label), f"inner {plan.seed}")
+        for number, plan in enumerate(plans)
+    }
+    folds = fold_columns(rows, key, draws, INNER_FOLDS).values()
+    # Turning the folds by the part keeps the odd rows of all parts from landing in the same fold.
+    return [F.pmod(fold + plan.part_column(), INNER_FOLDS) for fold, plan in zip(folds, plans)]

@@ -1,109 +1,187 @@
-"""The random forest and the gradient-boosted trees. MLlib grows and scores them, on the JVM."""
+"""The random forest and the gradient-boosted trees, for all fits at once.
+
+Both learn from a seeded sample of at most ``max_rows`` labelled rows per fit, and score every row.
+"""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.ml.learner import SAMPLED_ROWS, Training, sigmoid
-
-# Every row goes through every tree at every level, so a forest's tasks are kept small.
-_FOREST_ROWS_PER_TASK = 5_000
-
+from panelspark.ml.binning import Bins, binned_sample, quantile_bins
+from panelspark.ml.growing import Grower, amount, descend
+from panelspark.ml.learner import (
+    FIT,
+    Fit,
+    Models,
+    Training,
+    cached,
+    for_each,
+    join_fits,
+    sigmoid,
+    with_sql,
+)
 
-@dataclass(frozen=True)
-class ForestModel:
+# The default bound on the labelled rows of a fit that grows trees.
+SAMPLED_ROWS = 4_000
+# How many random sets of features a forest's nodes choose from.
+_FEATURE_DRAWS = 128
+# The most steps down a tree in one method of generated code; see ``for_each``.
+_STEPS_PER_METHOD = 12
+
+
+@dataclass(frozen=True, eq=False)
+class TreeModels(Models):
+    """The ``edges`` of the bins, and by tree the ``splits`` and the values of the ``leaves``."""
+
+    edges: np.ndarray
+    splits: np.ndarray
+    leaves: np.ndarray
+
+    @property
+    def bins(self) -> Bins:
+        """The bins that the splits speak of."""
+        return Bins(self.edges)
+
+    @property
+    def trees(self) -> int:
+        """The number of trees of a fit."""
+        return self.leaves.shape[1]
+
+    @property
+    def depth(self) -> int:
+        """The number of splits on the way to a leaf."""
+        return self.leaves.shape[2].bit_length() - 1
+
+    def _with_leaves(self, rows: DataFrame, firsts: Sequence[int], count: int) -> DataFrame:
+        """A row for each of the ``firsts``, with the ``_value`` of ``count`` trees from there."""
+        roots = {f"_node{n}": f"(_first + {n << self.depth})" for n in range(count)}
+        rows = for_each(rows, "_first", (first << self.depth for first in firsts))
+        leaves = (f"_leaves[{root} | ({node} ^ {2**self.depth})]" for node, root in roots.items())
+        value = " + ".join(f"double({leaf})" for leaf in leaves)
+        rows = descend(rows, self.bins, self.depth, roots)
+        return with_sql(rows, {"_value": value}).drop("_first", *roots)
+
+
+@dataclass(frozen=True, eq=False)
+class ForestModels(TreeModels):
     """The probability is the mean over the trees of the share of label 1 in the row's leaf."""
 
-    trees: RandomForestClassificationModel
-
-    def score(self, rows: DataFrame, inputs: Sequence[Column], name: str) -> DataFrame:
-        votes = _with_raw_score(self.trees, rows, inputs, name)
-        return votes.withColumn(name, F.least(F.col(name) / self.trees.getNumTrees, F.lit(1.0)))
+    def score(self, rows: DataFrame, inputs: Sequence[str], name: str) -> DataFrame:
+        """Reads the rows twice: each distinct combination of bins is scored, and joined back."""
+        binned, cell = self.bins.add_to(rows.drop(name), inputs), [FIT, *self.bins.columns]
+        cells = join_fits(binned.select(*cell).distinct(), _splits=self.splits, _leaves=self.leaves)
+        count = math.gcd(self.trees, 2)
+        votes = self._with_leaves(cells, range(0, self.trees, count), count).groupBy(*cell)
+        votes = votes.agg(F.sum("_value") / self.trees)
+        # Straight from a shuffle, the join lets Spark split a cell that many rows share.
+        votes = votes.toDF(*(f"_scored{column}" for column in cell), name).hint("rebalance")
+        same_cell = [F.col(column) == F.col(f"_scored{column}") for column in cell]
+        scored = binned.join(votes.hint("merge"), same_cell)
+        return scored.drop(*self.bins.columns, *votes.columns[:-1])
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Splits by Gini impurity, each among a random square root of the features.
+    """Splits by Gini impurity, each among a random square root of the features (Breiman, 2001).
 
-    Every fit grows its own ``trees``, each from a bootstrap of the fit's rows. A fit with more than
-    ``max_rows`` rows learns from a seeded sample of that many; None lifts the bound.
+    Every fit grows its own ``trees``, in ``depth`` passes over the samples. A tree's bootstrap is
+    ``rows_per_tree`` hashed draws with replacement from the fit's sample, or as many as that has.
     """
 
     trees: int = 200
-    depth: int = 6
-    max_rows: int | None = SAMPLED_ROWS
-    bins: int = 32
+    depth: int = 5
+    max_rows: int = SAMPLED_ROWS
+    rows_per_tree: int = 200
+    bins: int = 16
     min_leaf_rows: int = 2
 
-    def fit(self, training: Training) -> ForestModel:
-        rows, count = training.rows, training.rows.count()
-        if self.max_rows and count > self.max_rows:
-            rows = rows.orderBy(F.xxhash64("ticket", F.lit(training.seed))).limit(self.max_rows)
-            count = self.max_rows
-        most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tasks = min(math.ceil(count / _FOREST_ROWS_PER_TASK), most_tasks)
-        rows = rows.repartition(tasks, "ticket").sortWithinPartitions("ticket")
-        forest = RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            maxBins=self.bins,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy=str(math.isqrt(len(training.features))),
-            cacheNodeIds=True,
-        )
-        return ForestModel(_grow(forest, training._replace(rows=rows)))
-
-
-@dataclass(frozen=True)
-class BoostedModel:
-    """The log-odds of label 1 are twice the weighted sum of the trees."""
-
-    trees: GBTClassificationModel
-
-    def with_log_odds(self, rows: DataFrame, inputs: Sequence[Column], name: str) -> DataFrame:
-        """Add the log-odds for the ``inputs``."""
-        return _with_raw_score(self.trees, rows, inputs, name).withColumn(name, 2 * F.col(name))
-
-    def score(self, rows: DataFrame, inputs: Sequence[Column], name: str) -> DataFrame:
-        return self.with_log_odds(rows, inputs, name).withColumn(name, sigmoid(F.col(name)))
+    def fit(self, training: Training) -> ForestModels:
+        bins = quantile_bins(training, self.bins, self.max_rows)
+        choices = [_random_features(fit) for fit in training.fits]
+        draws = min(self.rows_per_tree, self.max_rows)
+        grower = Grower(bins, self.trees, self.depth, draws, choices, self.min_leaf_rows)
+
+        # As arrays, a sample can be drawn from tree after tree.
+        sample, fields = binned_sample(training, bins, self.max_rows), ["_amount", *bins.columns]
+        in_order = F.sort_array(F.collect_list(F.struct("_place", *fields))).alias("_rows")
+        samples = with_sql(sample, {"_amount": amount("_label", "1D")}).groupBy(FIT).agg(in_order)
+        samples = samples.select(FIT, *(f"_rows.{name}" for name in fields))
+        with cached(join_fits(samples, _seed=[fit.seed for fit in training.fits])) as samples:
+            drawn = (
+                samples.selectExpr("*", f"explode(sequence(0, {self.trees - 1})) AS _tree")
+                .selectExpr("*", f"explode(sequence(1, least(size(_amount), {draws}))) AS _draw")
+                .selectExpr("*", "pmod(hash(_seed, _tree, _draw), size(_amount)) AS _place")
+            )
+            bootstraps = with_sql(drawn, {name: f"{name}[_place]" for name in fields})
+            splits, positives, rows = grower.grow(bootstraps)
+        return ForestModels(bins.edges, splits, positives / np.maximum(rows, 1))
+
+
+@dataclass(frozen=True, eq=False)
+class BoostedModels(TreeModels):
+    """The log-odds are ``base`` plus one leaf per tree; ``covers`` are the leaves' Hessians."""
+
+    covers: np.ndarray
+    base: np.ndarray
+
+    def score(self, rows: DataFrame, inputs: Sequence[str], name: str) -> DataFrame:
+        scored = self.with_log_odds(self.bins.add_to(rows, inputs), name)
+        return scored.withColumn(name, sigmoid(F.col(name))).drop(*self.bins.columns)
+
+    def with_log_odds(self, binned: DataFrame, name: str) -> DataFrame:
+        """Add the log-odds to rows with their bins. The trees are few, so none needs a shuffle."""
+        rows = join_fits(binned, _sum=self.base, _splits=self.splits, _leaves=self.leaves)
+        count = max(_STEPS_PER_METHOD // self.depth, 1)
+        for first in range(0, self.trees, count):
+            rows = self._with_leaves(rows, [first], min(count, self.trees - first))
+            rows = with_sql(rows, {"_sum": "_sum + _value"})
+        return rows.withColumn(name, F.col("_sum")).drop("_sum", "_value", "_splits", "_leaves")
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient boosting under log loss (Friedman, 2001), on all of the fit's rows."""
-
-    trees: int = 10
-    depth: int = 4
-    learning_rate: float = 0.4
-    bins: int = 32
-
-    def fit(self, training: Training) -> BoostedModel:
-        booster = GBTClassifier(
-            maxIter=self.trees, maxDepth=self.depth, stepSize=self.learning_rate, maxBins=self.bins
-        )
-        return BoostedModel(_grow(booster, training))
-
-
-_Ensemble = RandomForestClassificationModel | GBTClassificationModel
-
-
-def _grow(learner: RandomForestClassifier | GBTClassifier, training: Training) -> _Ensemble:
-    learner.setSeed(training.seed).setFeaturesCol("_features").setRawPredictionCol("_raw")
-    return learner.fit(training.assembled()).setProbabilityCol("").setPredictionCol("")
+    """Newton boosting under log loss (Friedman, Hastie and Tibshirani, 2000).
 
+    A leaf moves the log-odds by ``learning_rate`` times its gradient, over its Hessian plus
+    ``penalty``. Each of the ``trees`` rounds caches the gradients at the rows' current margins, and
+    takes ``depth`` passes over them.
+    """
 
-def _with_raw_score(
-    trees: _Ensemble, rows: DataFrame, inputs: Sequence[Column], name: str
-) -> DataFrame:
-    scored = trees.transform(rows.withColumn("_features", array_to_vector(F.array(*inputs))))
-    return scored.withColumn(name, vector_to_array("_raw")[1]).drop("_features", "_raw")
+    trees: int = 6
+    depth: int = 4
+    learning_rate: float = 0.6
+    max_rows: int = SAMPLED_ROWS
+    bins: int = 16
+    penalty: float = 1.0
+    min_leaf_weight: float = 1.0
+
+    def fit(self, training: Training) -> BoostedModels:
+        fits, bins = training.fits, quantile_bins(training, self.bins, self.max_rows)
+        choices, limits = [[list(fit.uses)] for fit in fits], (self.min_leaf_weight, self.penalty)
+        grower = Grower(bins, 1, self.depth, self.max_rows, choices, *limits)
+        # Trees that are yet to come have leaves of 0, so all rounds run the same compiled code.
+        splits = grower.unsplit().repeat(self.trees, axis=1)
+        leaves, covers = np.zeros((2, *splits.shape), np.float32)
+        base = np.log([fit.positives / (fit.rows - fit.positives) for fit in fits])
+        models = BoostedModels(bins.edges, splits, leaves, covers, base)
+
+        graded = f"{amount('_label - _proba', '_proba * (1 - _proba)')} AS _amount"
+        with cached(binned_sample(training, bins, self.max_rows)) as sample:
+            for tree in range(self.trees):
+                rows = models.with_log_odds(sample, "_margin")
+                rows = rows.withColumn("_proba", sigmoid(F.col("_margin")))
+                with cached(rows.selectExpr(FIT, "0 AS _tree", graded, *bins.columns)) as rows:
+                    splits[:, [tree]], gradients, hessians = grower.grow(rows)
+                steps = gradients / np.where(hessians > 0, hessians + self.penalty, 1)
+                leaves[:, [tree]], covers[:, [tree]] = self.learning_rate * steps, hessians
+        return models
+
+
+def _random_features(fit: Fit) -> list[list[int]]:
+    orders = np.tile(fit.uses, (_FEATURE_DRAWS, 1))
+    shuffled = np.random.default_rng(fit.seed).permuted(orders, axis=1)
+    return shuffled[:, : math.isqrt(len(fit.uses))].tolist()

@@ -2,29 +2,34 @@
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.ml.learner import Learners, Training, in_fixed_order, ticket
+from panelspark.ml.experiment_log import ExperimentLog
+from panelspark.ml.learner import Learners, label_class
 from panelspark.ml.stacking import (
     BASE_LEARNERS,
+    Schedule,
     StackPlan,
-    concurrently,
     fit_committee,
     fit_stacks,
     leave_one_out,
-    training_sizes,
+    require_trainable,
 )
 from panelspark.operators.balance import spread
-from panelspark.operators.columns import union_all
+from panelspark.operators.columns import stack_records
 from panelspark.operators.metrics import classification_metrics
 from panelspark.operators.stratify import Draw, fold_columns, holdout_column
-from panelspark.sources.workspace import materialize
+from panelspark.sources.workspace import materialize, new_folder, scratch_space
 
 FOLDS = 5
 TEST_SHARE = Fraction(3, 10)
+# The runs that share their passes: 100 stacks, or 600 fits of each learner. This bounds the models
+# that are held and broadcast at once, and the work that a stop can lose.
+RUNS_PER_BATCH = 20
 
 
 class Experiment(NamedTuple):
@@ -52,19 +57,25 @@ def held_out_scores(
     learners: Learners = BASE_LEARNERS,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Fit the stacks of plans that all score the same rows, and store what they score.
+    """Fit the stacks of all plans together, and store what they score, in one query.
 
     Each scored row appears once per ``plan`` number, with its ``part``, its ``actual`` label, the
     stack's ``proba``, and each base learner's ``p_<learner>``.
     """
-    scored = []
-    for number, plan in enumerate(plans):
-        marks = {"plan": F.lit(number), "part": F.col(plan.part), "actual": F.col(plan.label)}
-        for part, stack in fit_stacks(rows, key, plan, learners).items():
-            own = stack.score(spread(rows.filter(F.col(plan.part) == part))).withColumns(marks)
-            own = own.select(*keep, *marks, "proba", *stack.base.columns)
-            scored.append(materialize(own, "held_out_scores"))
-    return union_all(scored)
+    stacks, numbers = fit_stacks(rows, key, plans, learners), count()
+
+    def role(number: int, plan: StackPlan) -> dict[str, Column]:
+        parts, part = list(plan.trainings), plan.part_column()
+        stack_of = F.map_from_arrays(F.lit(parts), F.lit([next(numbers) for _ in parts]))
+        marks = {"plan": F.lit(number), "part": part, "actual": label_class(plan.label)}
+        return marks | {"_stack": F.try_element_at(stack_of, part)}
+
+    roles = [role(number, plan) for number, plan in enumerate(plans)]
+    carried = list(dict.fromkeys([*keep, *stacks.base.features]))
+    held_out = stack_records(spread(rows), roles, carried).dropna(subset="_stack")
+    scored = stacks.score(held_out, F.col("_stack"))
+    wanted = scored.select(*keep, "plan", "part", "actual", "proba", *stacks.base.columns)
+    return materialize(wanted, "held_out_scores")
 
 
 def scores_by_learner(scores: DataFrame) -> DataFrame:
@@ -80,30 +91,29 @@ def cross_validate(
     experiments: Mapping[str, Experiment],
     seeds: Sequence[int],
     learners: Learners = BASE_LEARNERS,
+    log: ExperimentLog | None = None,
 ) -> DataFrame:
     """The metrics of a fresh stack for each ``experiment``, ``seed`` and stratified ``fold``.
 
-    Experiments with the same label share their folds, and every row is scored. Each stack is given
-    all rows of the other folds. Unusable labels in any experiment fail before the first fit.
+    A *run* is an experiment under one seed. Runs with the same label and seed share their folds,
+    and every row is scored. Each stack is given all rows of the other folds. Unusable labels in any
+    run fail before the first fit. Runs that the ``log`` of these rows has are not repeated, and the
+    others enter it as they finish.
     """
-    runs = [(name, seed) for name in experiments for seed in seeds]
-    plans = [
-        StackPlan(features, label, seed, f"_fold_{label}_{seed}", leave_one_out(FOLDS))
-        for features, label in experiments.values()
-        for seed in seeds
-    ]
-    draws = {plan.part: Draw(F.col(plan.label), plan.seed) for plan in plans}
-    folded = materialize(rows.withColumns(fold_columns(rows, key, draws, FOLDS)), "folds")
-    training_sizes(folded, plans)
-    scores = held_out_scores(folded, key, plans, learners)
-    metrics = classification_metrics(scores, ["plan", "part"])
-    names, run_seeds = (F.lit(list(values))[F.col("plan")] for values in zip(*runs))
-    return metrics.select(
-        names.alias("experiment"),
-        run_seeds.alias("seed"),
-        F.col("part").alias("fold"),
-        *metrics.columns[2:],
-    )
+    log = log or ExperimentLog(rows.sparkSession, new_folder(rows.sparkSession, "experiments"))
+    plans, names = {}, []
+    for name, (features, label) in experiments.items():
+        for seed in seeds:
+            plan = StackPlan(list(features), label, seed, f"_{label}_{seed}", leave_one_out(FOLDS))
+            run = log.run_id(plan, list(key), dict(learners))
+            plans[run] = plan
+            names.append({"run": F.lit(run), "experiment": F.lit(name), "seed": F.lit(seed)})
+
+    if missing := {run: plans[run] for run in log.unfinished(list(plans), FOLDS)}:
+        with scratch_space():
+            _run_into_log(rows, key, missing, learners, log)
+    wanted = stack_records(rows.sparkSession.range(0, 1, 1, 1), names)
+    return F.broadcast(wanted).join(log.read(), "run").drop("run")
 
 
 def with_out_of_fold_scores(
@@ -114,13 +124,29 @@ def with_out_of_fold_scores(
     learners: Learners = BASE_LEARNERS,
 ) -> DataFrame:
     """Add a stratified ``fold``, and ``p_<learner>`` from a model fitted on the other folds."""
-    folded = rows.withColumns(fold_columns(rows, key, {"fold": Draw(F.col("label"), seed)}, FOLDS))
-    training_sizes(folded, [StackPlan(features, "label", seed)])
-    with in_fixed_order(folded.select(*features, "label", "fold", ticket(key))) as cached:
+    plans = [StackPlan(features, "label", seed)]
+    require_trainable(rows, plans)
+    fold = fold_columns(rows, key, {"fold": Draw(F.col("label"), seed)}, FOLDS)["fold"]
+    schedule = Schedule.of(rows, key, plans, [fold], range(FOLDS), keep=rows.columns)
+    committee = fit_committee(schedule.training(), features, learners)
+    scored = committee.score(schedule.left_out_rows(), schedule.inputs)
+    return scored.select(*rows.columns, F.col("_fold").alias("fold"), *committee.columns)
 
-        def score_fold(fold: int) -> DataFrame:
-            others = Training(cached, features, seed).where(F.col("fold") != fold)
-            own = folded.filter(F.col("fold") == fold)
-            return materialize(fit_committee(others, learners).score(own), "out_of_fold")
 
-        return union_all(concurrently(rows.sparkSession, score_fold, range(FOLDS)))
+def _run_into_log(
+    rows: DataFrame,
+    key: Sequence[str],
+    plans: Mapping[str, StackPlan],
+    learners: Learners,
+    log: ExperimentLog,
+) -> None:
+    draws = {plan.part: Draw(label_class(plan.label), plan.seed) for plan in plans.values()}
+    folded = materialize(spread(rows).withColumns(fold_columns(rows, key, draws, FOLDS)), "folds")
+    require_trainable(folded, list(plans.values()))
+    for first in range(0, len(plans), RUNS_PER_BATCH):
+        runs = list(plans)[first : first + RUNS_PER_BATCH]
+        with scratch_space():
+            scores = held_out_scores(folded, key, [plans[run] for run in runs], learners)
+            metrics = classification_metrics(scores, ["plan", "part"])
+            marks = {"run": F.lit(runs)[F.col("plan")], "fold": F.col("part")}
+            log.append(metrics.withColumns(marks))

@@ -57,16 +57,17 @@ def stack_records(
     df: DataFrame, records: Iterable[Mapping[str, Column]], keep: Sequence[str] = ()
 ) -> DataFrame:
     """Turn each row into one row per record: an unpivot of several columns at once."""
-    return df.select(*keep, F.inline(_array_of(records)))
+    return df.select(*keep, F.inline(array_of_records(records)))
 
 
 def stack_aggregates(
     df: DataFrame, records: Iterable[Mapping[str, Column]], by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group and record of aggregates. Without groups, even no input gives them all."""
-    aggregated = df.groupBy(*by).agg(_array_of(records).alias("_records"))
+    aggregated = df.groupBy(*by).agg(array_of_records(records).alias("_records"))
     return aggregated.select(*by, F.inline("_records"))
 
 
-def _array_of(records: Iterable[Mapping[str, Column]]) -> Column:
+def array_of_records(records: Iterable[Mapping[str, Column]]) -> Column:
+    """An array with one struct per record."""
     return F.array(*(F.struct(*named(record)) for record in records))

@@ -1,9 +1,11 @@
-"""The four base learners, each on its own."""
+"""The four kinds of base learner, each on its own."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.ml.learner import Learner, Learners, Model, fit_one, sigmoid
+from panelspark.ml.bayes import GaussianBayes
+from panelspark.ml.learner import Learners, fit_one, score_one, sigmoid
+from panelspark.ml.mllib import Examples, MllibBoosting, MllibForest, MllibLogistic
 from panelspark.ml.stacking import BASE_LEARNERS
 from panelspark.ml.validation import with_holdout, with_out_of_fold_scores
 from panelspark.operators.balance import spread
@@ -14,51 +16,55 @@ from panelspark.study import FULL_FEATURES, MODEL_SEED, PANEL_KEY
 
 
 def logistic_fit(
-    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+    spark: SparkSession, data_dir: str, learner: MllibLogistic = MllibLogistic()
 ) -> DataFrame:
     """Fit the penalised logistic regression on all labelled rows, and show its coefficients."""
     matrix = read_matrix(spark, data_dir)
-    model = _fit(learners["logistic"], matrix)
+    model = learner.fit(_examples(matrix))
     terms = (
         {
             "term": F.lit(term),
             "weight": F.lit(weight),
-            "objective": F.lit(model.objective),
+            "objective": F.lit(model.objective.item()),
             "train_rows": F.count("*"),
         }
-        for term, weight in zip([*features_of(matrix), "intercept"], model.weights)
+        for term, weight in zip([*features_of(matrix), "intercept"], model.weights[0].tolist())
     )
     return stack_aggregates(matrix, terms)
 
 
 def naive_bayes_scores(
-    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+    spark: SparkSession, data_dir: str, learner: GaussianBayes = GaussianBayes()
 ) -> DataFrame:
     """Fit Gaussian naive Bayes on all labelled rows, and score them."""
     matrix = read_matrix(spark, data_dir)
-    model = _fit(learners["bayes"], matrix)
-    scored = model.score(matrix, _inputs(matrix), "proba")
+    model = fit_one(learner, *_examples(matrix))
+    scored = score_one(model, matrix, features_of(matrix), "proba")
     return scored.drop(*FULL_FEATURES).withColumn("predicted", predicted_label())
 
 
 def forest_scores(
-    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+    spark: SparkSession, data_dir: str, learner: MllibForest = MllibForest()
 ) -> DataFrame:
     """Train the random forest on the training rows, and score training and test rows."""
     split = with_holdout(read_matrix(spark, data_dir), PANEL_KEY, MODEL_SEED)
-    model = _fit(learners["forest"], split.filter("is_test = 0"))
-    scored = model.score(spread(split), _inputs(split), "proba")
-    return scored.drop(*FULL_FEATURES).withColumn("predicted", predicted_label(ties_positive=True))
+    model = learner.fit(_examples(split.filter("is_test = 0")))
+    return (
+        model.with_score(spread(split), "proba")
+        .drop(*FULL_FEATURES)
+        .withColumn("proba", F.least("proba", F.lit(1.0)))
+        .withColumn("predicted", predicted_label(ties_positive=True))
+    )
 
 
 def boosted_scores(
-    spark: SparkSession, data_dir: str, learners: Learners = BASE_LEARNERS
+    spark: SparkSession, data_dir: str, learner: MllibBoosting = MllibBoosting()
 ) -> DataFrame:
     """Train the boosted trees on the training rows, and score training and test rows."""
     split = with_holdout(read_matrix(spark, data_dir), PANEL_KEY, MODEL_SEED)
-    model = _fit(learners["boosted"], split.filter("is_test = 0"))
+    model = learner.fit(_examples(split.filter("is_test = 0")))
     return (
-        model.with_log_odds(split, _inputs(split), "log_odds")
+        model.with_score(split, "log_odds")
         .drop(*FULL_FEATURES)
         .withColumn("proba", sigmoid(F.col("log_odds")))
         .withColumn("predicted", predicted_label(ties_positive=True))
@@ -74,9 +80,5 @@ def out_of_fold_scores(
     return scored.drop(*FULL_FEATURES)
 
 
-def _fit(learner: Learner, rows: DataFrame) -> Model:
-    return fit_one(learner, rows, PANEL_KEY, features_of(rows), MODEL_SEED)
-
-
-def _inputs(matrix: DataFrame) -> list[Column]:
-    return [F.col(name) for name in features_of(matrix)]
+def _examples(rows: DataFrame) -> Examples:
+    return Examples(rows, PANEL_KEY, features_of(rows), MODEL_SEED)

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelspark.ml.experiment_log import ExperimentLog
 from panelspark.ml.importance import permutation_importance
 from panelspark.ml.learner import Learners
 from panelspark.ml.stacking import BASE_LEARNERS, INNER_FOLDS, StackPlan, fit_stacks, leave_one_out
@@ -66,10 +67,13 @@ def measure_on_holdout(matrix: DataFrame, features: Sequence[str], learners: Lea
 
 
 def validate(
-    matrix: DataFrame, experiments: Mapping[str, Experiment], learners: Learners
+    matrix: DataFrame,
+    experiments: Mapping[str, Experiment],
+    learners: Learners,
+    log: ExperimentLog | None = None,
 ) -> DataFrame:
     """The fold metrics of the study's protocol: five seeds of five stratified folds."""
-    return cross_validate(matrix, PANEL_KEY, experiments, VALIDATION_SEEDS, learners)
+    return cross_validate(matrix, PANEL_KEY, experiments, VALIDATION_SEEDS, learners, log)
 
 
 def feature_set_experiments(matrix: DataFrame, lists_path: str) -> dict[str, Experiment]:
@@ -137,7 +141,7 @@ def stack_permutation_importance(
     """Show how far the stack's hold-out ROC area falls when each feature is shuffled."""
     split = with_holdout(read_matrix(spark, data_dir), PANEL_KEY, MODEL_SEED)
     features, tested = features_of(split), materialize(split.filter("is_test = 1"), "test_rows")
-    stack = fit_stacks(split, PANEL_KEY, holdout_plan(features, MODEL_SEED), learners)[1]
+    stack = fit_stacks(split, PANEL_KEY, [holdout_plan(features, MODEL_SEED)], learners)
     return permutation_importance(tested, PANEL_KEY, features, stack.score, seed=MODEL_SEED)
 
 

@@ -1,45 +1,30 @@
-"""The learners against their definitions and against each other, and the stack built from them."""
+"""The learners against their definitions and against MLlib."""
 
 import math
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pytest
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from panelspark.ml import trees
 from panelspark.ml.attribution import rank_features, with_attributions
 from panelspark.ml.bayes import GaussianBayes
-from panelspark.ml.estimator import StackedClassifier
+from panelspark.ml.binning import quantile_bins
+from panelspark.ml.growing import Grower
 from panelspark.ml.importance import permutation_importance, with_shuffles
-from panelspark.ml.learner import fit_one, sigmoid
+from panelspark.ml.learner import FIT, Fit, fit_one, sigmoid, single_training
 from panelspark.ml.logistic import Logistic
-from panelspark.ml.stacking import StackPlan, fit_stacks, leave_one_out
+from panelspark.ml.mllib import Examples, MllibBoosting, MllibForest, MllibLogistic
+from panelspark.ml.sampling import sample_per_fit
 from panelspark.ml.trees import Boosting, Forest
-from panelspark.ml.validation import Experiment, cross_validate, held_out_scores
-from panelspark.operators.columns import MissingColumnError
 from panelspark.sources.workspace import materialize
-from tests.helpers import QUICK_LEARNERS, pairwise_auc
+from tests.cases import FEATURES, TEST, TRAIN, cases, fit, probabilities
+from tests.helpers import count_jobs, pairwise_auc
 
-FEATURES = ["a", "b", "wide", "rare", "constant"]
-
-
-def cases(count, seed):
-    """An interaction of two features, an unscaled one with outliers, a rare flag and a constant."""
-    chance = np.random.default_rng(seed)
-    rows = pd.DataFrame({"id": range(count), "a": chance.normal(size=count), "constant": 3.3})
-    rows["b"], rows["wide"] = chance.normal(size=count), chance.lognormal(5, 2, count)
-    rows["rare"] = (chance.random(count) < 0.02) * 1.0
-    signal = rows.a + 2 * rows.a * rows.b + 3 * rows.rare
-    return rows.assign(label=(signal > chance.logistic(size=count)) * 1)
-
-
-TRAIN, TEST = cases(5000, 7), cases(2000, 8)
 TRAIN_X, TEST_X = (rows[FEATURES].to_numpy().T for rows in (TRAIN, TEST))
 
 
@@ -48,13 +33,19 @@ def train(spark):
     return materialize(spark.createDataFrame(TRAIN), "train")
 
 
-def fit(learner, rows):
-    return fit_one(learner, rows, ["id"], FEATURES, seed=1)
+def fits_by_remainder(rows, count):
+    """A training in which fit ``n`` has the rows whose id leaves the remainder ``n``."""
+    table = rows.select("id", "label").toPandas()
+    sizes = table.groupby(table.id % count).label.agg(["size", "sum"]).itertuples()
+    marks = {FIT: F.expr(f"int(id % {count})"), "_label": F.col("label"), "_ticket": F.col("id")}
+    fits = [Fit(seed, range(len(FEATURES)), size, ones) for seed, size, ones in sizes]
+    training = single_training(rows, ["id"], FEATURES, 0)
+    return training._replace(rows=rows.withColumns(marks), inputs=FEATURES, fits=fits)
 
 
-def probabilities(spark, model, rows=TEST):
-    scored = model.score(spark.createDataFrame(rows), list(map(F.col, FEATURES)), "p")
-    return scored.toPandas().sort_values("id").p.to_numpy()
+def ridge_objective(rows, weights):
+    log_odds = rows[FEATURES] @ weights[:-1] + weights[-1]
+    return (np.logaddexp(0, log_odds) - rows.label * log_odds).sum() + (weights[:-1] ** 2).sum() / 2
 
 
 def by_newton(new):
@@ -70,12 +61,22 @@ def by_newton(new):
 
 
 def test_logistic_regression_reaches_the_minimum(spark, train):
-    model = fit(Logistic(), train)
-    weights = np.array(model.weights)
-    log_odds = TRAIN[FEATURES] @ weights[:-1] + weights[-1]
-    losses = np.logaddexp(0, log_odds) - TRAIN.label * log_odds
-    assert model.objective == pytest.approx(losses.sum() + (weights[:-1] ** 2).sum() / 2)
-    assert probabilities(spark, model) == pytest.approx(by_newton(TEST_X), abs=2e-3)
+    for model in fit(Logistic(), train), MllibLogistic().fit(Examples(train, ["id"], FEATURES, 1)):
+        assert model.objective[0] == pytest.approx(ridge_objective(TRAIN, model.weights[0]))
+        assert probabilities(spark, model) == pytest.approx(by_newton(TEST_X), abs=2e-3)
+
+
+def test_every_grouped_logistic_fit_is_within_a_thousandth_of_mllib(spark):
+    many = cases(27_000, 3)
+    # The first fit has three rows of label 1, and the second one can separate its labels.
+    many["label"] = np.choose(many.id % 3, [many.id < 9, many.a > 0, many.label])
+    rows = materialize(spark.createDataFrame(many), "many")
+    models = Logistic().fit(fits_by_remainder(rows, 3))
+    for number, weights in enumerate(models.weights):
+        rival = MllibLogistic().fit(Examples(rows.filter(f"id % 3 = {number}"), ["id"], FEATURES, 1))
+        reached = ridge_objective(many[many.id % 3 == number], weights)
+        assert reached == pytest.approx(rival.objective[0], rel=1e-3)
+        assert reached == pytest.approx(models.objective[number], rel=1e-4)
 
 
 def test_naive_bayes_equals_mllib_and_copes_with_outliers(spark, train):
@@ -88,75 +89,146 @@ def test_naive_bayes_equals_mllib_and_copes_with_outliers(spark, train):
     assert probabilities(spark, model, TEST[:1].assign(a=1e100, wide=1e100))[0] in (0.0, 1.0)
 
 
-def test_every_fit_of_a_stack_grows_its_own_forest_from_all_its_rows(spark, train, monkeypatch):
-    grow, grown = trees._grow, []
-
-    def grow_and_note(learner, training):
-        grown.append((training.rows.count(), model := grow(learner, training)))
-        return model
-
-    learners = {"forest": Forest(30, 5)}
-    with monkeypatch.context() as patch:
-        patch.setattr(trees, "_grow", grow_and_note)
-        stack = fit_stacks(train, ["id"], StackPlan(FEATURES, "label", 1), learners)[0]
-    assert sorted(rows for rows, _ in grown) == pytest.approx([4000] * 5 + [5000], abs=2)
-    shapes = {tree.toDebugString.partition("\n")[2] for _, model in grown for tree in model.trees}
-    assert len(shapes) == 6 * 30
-    alone = probabilities(spark, fit(learners["forest"], train))
-    assert (probabilities(spark, stack.base.models["forest"]) == alone).all()
+def test_a_sample_is_the_first_rows_of_each_fit_by_their_draw(train):
+    training = fits_by_remainder(train, 3)
+    draw = F.shiftrightunsigned(F.xxhash64("_ticket", F.col(FIT).cast("long")), 1)
+    ranked = training.rows.withColumn("draw", draw).toPandas().sort_values([FIT, "draw"])
+    for size in (1, 300, 5000):
+        sample = sample_per_fit(training, size).toPandas().sort_values([FIT, "_place"])
+        assert sample.id.tolist() == ranked.groupby(FIT).head(size).id.tolist()
+
+
+@pytest.mark.parametrize("count", [2, 16, 21])
+def test_bins_are_quantiles_and_survive_being_packed(spark, count):
+    wide = {f"x{n}": np.random.default_rng(n).normal(size=128) for n in range(18)}
+    table = TRAIN[:128].assign(**wide, nearly_always=lambda rows: 1.0 * (rows.id > 1))
+    features = [*wide, "constant", "nearly_always"]
+    training = single_training(spark.createDataFrame(table), ["id"], features, 0)
+    bins = quantile_bins(training, count, max_rows=1000)
+    levels = np.arange(1, count) / count
+    assert bins.edges[0, 0] == pytest.approx(np.quantile(table.x0, levels, method="inverted_cdf"))
+
+    unpacked = [f"{bins.of(str(place))} AS bin{place}" for place in range(len(features))]
+    rows = bins.add_to(training.rows, training.inputs).selectExpr("*", *unpacked).toPandas()
+    for place, name in enumerate(training.inputs):
+        assert (rows[f"bin{place}"] == np.searchsorted(bins.edges[0, place], rows[name])).all()
+    assert (rows.bin18.nunique(), rows.bin19.nunique()) == (1, 2 if count > 2 else 1)
+
+
+def test_boosting_equals_trying_every_split_of_every_node(spark, train):
+    learner = Boosting(3, 3, max_rows=len(TRAIN))
+    model = fit(learner, train)
+
+    def steps(rows, new, gradients, hessians, depth):
+        def worth(part):
+            return gradients[part].sum() ** 2 / (hessians[part].sum() + learner.penalty)
+
+        options = [
+            (worth(left) + worth(rows & ~left), -feature, -edge)
+            for feature, edges in enumerate(model.edges[0] if depth else [])
+            for edge in edges
+            for left in [rows & (TRAIN_X[feature] <= edge)]
+            if min(hessians[left].sum(), hessians[rows & ~left].sum()) >= learner.min_leaf_weight
+        ]
+        if not options or max(options)[0] <= worth(rows):
+            step = gradients[rows].sum() / (hessians[rows].sum() + learner.penalty)
+            return np.concatenate([rows, new]) * step * learner.learning_rate
+        _, feature, edge = (-part for part in max(options))
+        sides = [(TRAIN_X[feature] <= edge) == turn for turn in (True, False)]
+        new_sides = [(TEST_X[feature] <= edge) == turn for turn in (True, False)]
+        below = (gradients, hessians, depth - 1)
+        return sum(steps(rows & a, new & b, *below) for a, b in zip(sides, new_sides))
+
+    labels = TRAIN.label.to_numpy()
+    margins = np.full(len(TRAIN) + len(TEST), np.log(labels.mean() / (1 - labels.mean())))
+    everyone = np.ones(len(TRAIN), bool), np.ones(len(TEST), bool)
+    for _ in range(learner.trees):
+        fitted = 1 / (1 + np.exp(-margins[: len(TRAIN)]))
+        gradients = np.rint((labels - fitted) * 4096) / 4096
+        hessians = np.ceil(fitted * (1 - fitted) * 4096) / 4096
+        margins += steps(*everyone, gradients, hessians, learner.depth)
+    expected = 1 / (1 + np.exp(-margins[len(TRAIN) :]))
+    assert probabilities(spark, model) == pytest.approx(expected, abs=1e-5)
+
+
+def test_trees_are_as_good_as_those_of_mllib_at_equal_settings(spark, train):
+    def area(rival):
+        model = rival.fit(Examples(train, ["id"], FEATURES, 1))
+        scored = model.with_score(spark.createDataFrame(TEST), "score").toPandas()
+        return pairwise_auc(scored.label, scored.score)
+
+    forest = Forest(max_rows=len(TRAIN))
+    share = forest.rows_per_tree / len(TRAIN)
+    equal = MllibForest(forest.trees, forest.depth, None, share, forest.bins, forest.min_leaf_rows)
+    own = pairwise_auc(TEST.label, probabilities(spark, fit(forest, train)))
+    assert own == pytest.approx(area(equal), abs=0.01)
+
+    booster = Boosting(max_rows=len(TRAIN))
+    equal = MllibBoosting(booster.trees, booster.depth, booster.learning_rate, booster.bins)
+    assert pairwise_auc(TEST.label, probabilities(spark, fit(booster, train))) > area(equal) - 0.01
+
+
+def test_the_passes_of_trees_depend_only_on_their_rounds_and_depth(spark, train):
+    def jobs(learner, fits):
+        training = fits_by_remainder(train, fits)
+        return count_jobs(spark, lambda: learner.fit(training))
+
+    assert jobs(Boosting(2, 2), 2) == jobs(Boosting(2, 2), 50) < jobs(Boosting(2, 3), 2)
+    assert jobs(Forest(3, 2), 2) == jobs(Forest(200, 2), 50)
 
 
 def test_a_model_depends_neither_on_row_order_nor_on_lost_caches(spark, train, monkeypatch):
-    learners = [Forest(10, 3, max_rows=1000), Boosting(2, 2)]
+    learners = [Forest(11, 3, max_rows=1000), Boosting(2, 2)]
     expected = [probabilities(spark, fit(learner, train)) for learner in learners]
-    grow, sizes = trees._grow, []
+    place = Grower._place
 
-    def lose_caches_first(learner, training):
+    def lose_caches_first(*arguments):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        sizes.append(training.rows.count())
-        return grow(learner, training)
+        return place(*arguments)
 
-    monkeypatch.setattr(trees, "_grow", lose_caches_first)
+    monkeypatch.setattr(Grower, "_place", lose_caches_first)
     for learner, scores in zip(learners, expected):
-        model = fit(learner, train.orderBy(F.desc("a")))
-        assert probabilities(spark, model) == pytest.approx(scores, abs=1e-12)
-    assert sizes == [1000, 5000]
+        assert (probabilities(spark, fit(learner, train.orderBy(F.desc("a")))) == scores).all()
 
 
-def test_an_extreme_feature_does_not_ruin_the_stack(train):
-    rows = train.withColumn("wide", F.when(F.col("id") == 0, 1e39).otherwise(F.col("wide")))
-    plan = StackPlan(FEATURES, "label", 1)
-    meta = fit_stacks(rows, ["id"], plan, {"boosted": Boosting(1, 3)})[0].meta
-    assert meta.weights[0] > 1
-    assert meta.objective < 0.9 * len(TRAIN) * math.log(2)
+def test_a_model_of_mllib_does_not_depend_on_row_order(spark, train):
+    for learner in MllibForest(10, 3, max_rows=1000), MllibBoosting(2, 2):
+        first, second = (
+            learner.fit(Examples(rows, ["id"], FEATURES, 1)).with_score(train, "score").toPandas()
+            for rows in (train, train.orderBy(F.desc("a")))
+        )
+        assert first.score.tolist() == pytest.approx(second.score.tolist(), abs=1e-12)
 
 
-def test_attributions_equal_shapley_values_by_enumeration(spark, train, tmp_path):
+def test_trees_that_find_no_split_give_the_share_of_label_1(spark, train):
+    for learner in Forest(50, 1), Boosting(1, 1, max_rows=len(TRAIN)):
+        model = fit_one(learner, train, ["id"], ["constant"], seed=1)
+        (proba,) = set(probabilities(spark, model, TEST.assign(constant=TEST.a), ["constant"]))
+        assert proba == pytest.approx(TRAIN.label.mean(), abs=0.02)
+
+
+def test_attributions_equal_shapley_values_by_enumeration(train):
     model = fit(Boosting(3, 4), train)
     explained = with_attributions(train, model, FEATURES)
     rows = explained.filter("id < 12 OR (rare = 1 AND id < 300)").toPandas()
-    model.trees.save(f"{tmp_path}/trees")
-    saved = spark.read.parquet(f"{tmp_path}/trees/data").collect()
-    nodes = {(tree, node.id): node for tree, node in saved}
-
-    def expectation(tree, number, x, known):
-        """The value of a subtree, where unknown features follow the training rows."""
-        node = nodes[tree, number]
-        if node.leftChild < 0:
-            return 2 * (Boosting.learning_rate if tree else 1) * node.prediction
-        children = node.leftChild, node.rightChild
-        values = [expectation(tree, child, x, known) for child in children]
-        if node.split.featureIndex in known:
-            return values[int(x[node.split.featureIndex] > node.split.leftCategoriesOrThreshold[0])]
-        return np.average(values, weights=[nodes[tree, child].rawCount for child in children])
+
+    def expectation(tree, node, x, known):
+        """The value and weight of a subtree, where unknown features follow the training rows."""
+        if node >= 16:
+            return float(model.leaves[0, tree, node - 16]), float(model.covers[0, tree, node - 16])
+        values, weights = zip(*(expectation(tree, 2 * node + turn, x, known) for turn in (0, 1)))
+        feature, last_left = divmod(int(model.splits[0, tree, node]), 256)
+        turn = int(np.searchsorted(model.edges[0, feature], x[feature]) > last_left)
+        mean = np.dot(values, weights) / (sum(weights) or 1)
+        return values[turn] if feature in known else mean, sum(weights)
 
     count = len(FEATURES)
     subsets = [frozenset(s) for n in range(count + 1) for s in combinations(range(count), n)]
     for x, (_, row) in zip(rows[FEATURES].to_numpy(), rows.iterrows()):
-        worth = {s: sum(expectation(tree, 0, x, s) for tree in range(3)) for s in subsets}
-        assert row.base_value == pytest.approx(worth[subsets[0]])
-        assert row.log_odds == pytest.approx(worth[subsets[-1]])
+        worth = {s: sum(expectation(tree, 1, x, s)[0] for tree in range(3)) for s in subsets}
+        assert row.base_value == pytest.approx(model.base[0] + worth[subsets[0]])
+        assert row.log_odds == pytest.approx(model.base[0] + worth[subsets[-1]])
         for place, name in enumerate(FEATURES):
             others = [s for s in subsets if place not in s]
             gains = [(worth[s | {place}] - worth[s]) / math.comb(count - 1, len(s)) for s in others]
@@ -167,46 +239,6 @@ def test_attributions_equal_shapley_values_by_enumeration(spark, train, tmp_path
     assert [row[1:3] for row in ranking if row.feature == "constant"] == [(0.0, 0.0)]
 
 
-def test_no_row_shapes_a_stack_that_scores_it(train):
-    """Spoiling half of one fold leaves the scores of its other half alone, and no others."""
-    folded = train.withColumn("fold", F.col("id") % 2)
-    spoiled = F.col("id") % 4 == 0
-    changed = folded.withColumns(
-        {
-            "label": F.when(spoiled, 1).otherwise(F.col("label")),
-            "a": F.when(spoiled, F.col("a") * 50 + 9).otherwise(F.col("a")),
-        }
-    )
-    plan = StackPlan(FEATURES, "label", 3, "fold", leave_one_out(2))
-    before, after = (
-        held_out_scores(rows, ["id"], [plan], QUICK_LEARNERS, keep=["id"]).orderBy("id").toPandas()
-        for rows in (folded, changed)
-    )
-    moved = (before.proba - after.proba).abs()
-    assert list(before.id) == list(TRAIN.id)
-    assert moved[before.id % 4 == 2].max() < 1e-9
-    assert moved[before.part != 0].mean() > 0.01
-
-
-def test_cross_validation_fits_base_and_meta_learners_on_all_training_rows(spark, monkeypatch):
-    sizes = {GaussianBayes: [], Logistic: []}
-    for kind in sizes:
-
-        def note_and_fit(learner, training, fit=kind.fit):
-            sizes[type(learner)].append(training.rows.count())
-            return fit(learner, training)
-
-        monkeypatch.setattr(kind, "fit", note_and_fit)
-    rows = materialize(spark.createDataFrame(cases(15_000, 9)), "many")
-    experiments = {"telling": Experiment(["a", "b"]), "noise": Experiment(["wide"])}
-    folds = cross_validate(rows, ["id"], experiments, [3], {"bayes": GaussianBayes()}).toPandas()
-    assert sizes[Logistic] == pytest.approx([12_000] * 10, abs=2)
-    assert sorted(sizes[GaussianBayes]) == pytest.approx([9_600] * 50 + [12_000] * 10, abs=8)
-    by_name = folds.groupby("experiment")
-    assert by_name.test_rows.sum().to_dict() == dict.fromkeys(experiments, 15_000)
-    assert by_name.roc_auc.max()["noise"] < 0.55 < by_name.roc_auc.min()["telling"]
-
-
 def test_a_shuffle_permutes_one_feature_and_only_a_used_one_matters(train):
     rows = train.filter("id < 600")
     shuffled = with_shuffles(rows, ["id"], ["a", "b"], repeats=2, seed=0).toPandas()
@@ -227,24 +259,11 @@ def test_a_shuffle_permutes_one_feature_and_only_a_used_one_matters(train):
     assert losses[1][3:] == (0, 0, 0, 2)
 
 
-def test_a_saved_pipeline_scores_the_same(spark, train, tmp_path):
-    stack = StackedClassifier(FEATURES, ["id"], learners=QUICK_LEARNERS)
-    model = Pipeline(stages=[stack]).fit(train)
-    model.save(f"{tmp_path}/model")
-    loaded = PipelineModel.load(f"{tmp_path}/model")
-    test = spark.createDataFrame(TEST.assign(wide=TEST.wide.mask(TEST.id % 50 == 0, math.inf)))
-    before, after = (each.transform(test).orderBy("id").toPandas() for each in (model, loaded))
-    assert before.equals(after)
-    assert pairwise_auc(TEST.label, after.proba) > pairwise_auc(TEST.label, TEST.a) + 0.05
-    with pytest.raises(MissingColumnError, match="wide"):
-        loaded.transform(test.drop("wide"))
-
-
 def test_hopeless_training_rows_are_errors(train):
-    with pytest.raises(ValueError, match="at least 5 rows of each label"):
-        StackedClassifier(FEATURES, ["id"]).fit(train.withColumn("label", F.expr("int(id < 4)")))
     with pytest.raises(ValueError, match="at least 1 rows of each label"):
         fit(Logistic(), train.filter("label = 0"))
+    with pytest.raises(ValueError, match="at least 1 rows of each label"):
+        MllibLogistic().fit(Examples(train.filter("label = 0"), ["id"], FEATURES, 1))
     with pytest.raises(ValueError, match="must be 0 or 1"):
         fit(Logistic(), train.withColumn("label", F.col("id") % 3))
     with pytest.raises(ValueError, match="not constant"):
