@@ -7,10 +7,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.ml.learner import FIT, Models, Training, join_fits, sigmoid
+from panelspark.ml.learner import FIT, Models, Training, for_each, join_fits, sigmoid, with_sql
 
 # A probability, or a deviation relative to its mean, that is below this counts as 0.
 _NEGLIGIBLE = 1e-12
+# The most inputs in one method of generated code; see ``for_each``.
+_INPUTS_PER_METHOD = 6
 
 
 @dataclass(frozen=True, eq=False)
@@ -23,22 +25,22 @@ class BayesModels(Models):
 
     def score(self, rows: DataFrame, inputs: Sequence[str], name: str) -> DataFrame:
         def surprise(label: int, place: int) -> str:
-            index = label * len(inputs) + place
+            index = f"_first + {label * len(inputs) + place % _INPUTS_PER_METHOD}"
             deviation = f"({inputs[place]} - _means[{index}])"
             return f"{deviation} * {deviation} / _variances[{index}]"
 
-        # Taken input by input, one that is alike under both labels cancels exactly.
-        evidence = " + ".join(f"({surprise(0, n)} - {surprise(1, n)})" for n in range(len(inputs)))
-        log_odds = F.expr(f"nanvl(_offset + ({evidence}) / 2, 0D)")
-        offsets = np.diff(np.log(self.rows) - np.log(self.variances).sum(axis=2) / 2).ravel()
-        parameters = {
-            "_offset": offsets,
-            "_means": self.means.reshape(len(offsets), -1),
-            "_variances": self.variances.reshape(len(offsets), -1),
-        }
-        scored = join_fits(rows, **parameters).withColumn(name, sigmoid(log_odds))
+        priors = np.diff(np.log(self.rows) - np.log(self.variances).sum(axis=2) / 2).ravel()
+        parameters = {"_log_odds": priors, "_means": self.means, "_variances": self.variances}
+        rows = join_fits(rows, **parameters)
+        for first in range(0, len(inputs), _INPUTS_PER_METHOD):
+            # Taken input by input, one that is alike under both labels cancels exactly.
+            places = range(first, min(first + _INPUTS_PER_METHOD, len(inputs)))
+            evidence = " + ".join(f"({surprise(0, n)} - {surprise(1, n)}) / 2" for n in places)
+            rows = for_each(rows, "_first", [first])
+            rows = with_sql(rows, {"_log_odds": f"_log_odds + {evidence}"})
+        scored = rows.withColumn(name, sigmoid(F.nanvl("_log_odds", F.lit(0.0))))
         proba = F.when(F.col(name) < _NEGLIGIBLE, 0.0).otherwise(F.col(name))
-        return scored.withColumn(name, proba).drop(*parameters)
+        return scored.withColumn(name, proba).drop("_first", *parameters)
 
 
 @dataclass(frozen=True)

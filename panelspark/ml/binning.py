@@ -5,14 +5,15 @@ none of them.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.ml.learner import FIT, Training, for_each, join_fits, with_sql
+from panelspark.ml.learner import FIT, Training, cached, for_each, join_fits, with_sql
 from panelspark.ml.sampling import sample_per_fit
 
 BIN_BITS = 8
@@ -98,7 +99,17 @@ def quantile_bins(training: Training, count: int, max_rows: int) -> Bins:
     return Bins(edges)
 
 
-def binned_sample(training: Training, bins: Bins, max_rows: int) -> DataFrame:
-    """Each fit's sample, partitioned by ``FIT``: a row's ``_place``, ``_label`` and bins."""
-    binned = training._replace(rows=bins.add_to(training.rows, training.inputs))
-    return sample_per_fit(binned, max_rows).select(FIT, "_place", "_label", *bins.columns)
+def binned_sample(
+    training: Training, count: int, max_rows: int
+) -> AbstractContextManager[tuple[Bins, DataFrame]]:
+    """Each fit's bins, and its cached sample of ``_place``, ``_label`` and bins, by ``FIT``."""
+
+    @contextmanager
+    def prepare() -> Iterator[tuple[Bins, DataFrame]]:
+        bins = quantile_bins(training, count, max_rows)
+        binned = replace(training, rows=bins.add_to(training.rows, training.inputs))
+        sample = sample_per_fit(binned, max_rows).select(FIT, "_place", "_label", *bins.columns)
+        with cached(sample) as sample:
+            yield bins, sample
+
+    return training.shared.use(("binned sample", count, max_rows), prepare)

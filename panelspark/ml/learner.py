@@ -8,7 +8,7 @@ one. The fitted models form a table with one row per fit, and are applied by a j
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol, Self
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.numbers import finite
 from panelspark.operators.balance import spread
 from panelspark.operators.columns import named, require_columns
+from panelspark.operators.together import Shared
 
 FIT = "_fit"
 # Parameters are broadcast. Their size follows from the fits and settings, never from the rows.
@@ -34,16 +35,19 @@ class Fit(NamedTuple):
     positives: int
 
 
-class Training(NamedTuple):
+@dataclass(frozen=True)
+class Training:
     """One row per fit and row that teaches it.
 
     The rows have ``FIT``, their place in ``fits``; a 0/1 ``_label``; a hash of their key as
     ``_ticket``; and the ``inputs``, finite doubles that are 0 where the fit does not use them.
+    Learners that run side by side keep in ``shared`` what they would each prepare alike.
     """
 
     rows: DataFrame
     inputs: Sequence[str]
     fits: Sequence[Fit]
+    shared: Shared = field(default_factory=Shared, init=False)
 
 
 @dataclass(frozen=True, eq=False)

@@ -8,7 +8,7 @@ first steps are taken on a small sample, which leaves two or three passes over a
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +21,7 @@ from panelspark.operators.columns import union_all
 
 logger = logging.getLogger(__name__)
 
-_PILOT_ROWS, _PILOT_STEPS = 1_000, 10
+_PILOT_STEPS = 6
 # Spark generates code for no aggregate of more than a hundred columns.
 _SUMS_PER_AGGREGATE = 96
 
@@ -51,19 +51,21 @@ class Logistic:
     """Minimises the summed log loss plus ``penalty`` times half the squared feature weights.
 
     A fit ends with the step that promises to lower its objective by less than the share
-    ``tolerance``.
+    ``tolerance``. The first steps are taken on ``pilot_rows`` rows per fit, which changes the way
+    to the minimum but not the minimum; 0 turns that off.
     """
 
     penalty: float = 1.0
     max_iterations: int = 500
     tolerance: float = 1e-4
+    pilot_rows: int = 1_000
 
     def fit(self, training: Training) -> LogisticModels:
         start = np.zeros((len(training.fits), len(training.inputs) + 1))
-        if max(fit.rows for fit in training.fits) > 8 * _PILOT_ROWS:
-            sample = sample_per_fit(training, _PILOT_ROWS).select(FIT, "_label", *training.inputs)
-            with cached(sample) as sample:
-                start, _, _ = self._minimise(training._replace(rows=sample), start, _PILOT_STEPS)
+        if 0 < 8 * self.pilot_rows < max(fit.rows for fit in training.fits):
+            sample = sample_per_fit(training, self.pilot_rows)
+            with cached(sample.select(FIT, "_label", *training.inputs)) as sample:
+                start, _, _ = self._minimise(replace(training, rows=sample), start, _PILOT_STEPS)
         weights, objective, going = self._minimise(training, start, self.max_iterations)
         if going.any():
             logger.warning("%d of %d logistic fits have not converged", going.sum(), len(going))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from panelspark.ml.learner import FIT, Training, join_fits
 
-# Few enough for the aggregates of a task to stay in the processor's cache.
-_FITS_PER_TASK = 20
+# This bounds the groups that the aggregates of a task hold.
+_FITS_PER_TASK = 40
 
 
 def sample_per_fit(training: Training, size: int) -> DataFrame:

@@ -9,14 +9,12 @@ broadcast join with it turns the rows into the training set of all fits, anew in
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Self
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.ml.bayes import GaussianBayes
@@ -38,6 +36,7 @@ from panelspark.ml.trees import Boosting, Forest
 from panelspark.operators.balance import spread
 from panelspark.operators.columns import array_of_records, named
 from panelspark.operators.stratify import Draw, fold_columns
+from panelspark.operators.together import concurrently
 from panelspark.sources.workspace import materialize, scratch_space
 
 INNER_FOLDS = 5
@@ -47,7 +46,8 @@ BASE_LEARNERS: Learners = {
     "boosted": Boosting(),
     "bayes": GaussianBayes(),
 }
-META_LEARNER = Logistic()
+# The base probabilities explain so much that about four steps are enough without a pilot.
+META_LEARNER = Logistic(pilot_rows=0)
 # The inner fold that each fit of a stack leaves out. The last fit is the one that the stack keeps.
 _LEFT_OUT = (*range(INNER_FOLDS), None)
 
@@ -228,22 +228,10 @@ class Schedule:
 def fit_committee(training: Training, features: Sequence[str], learners: Learners) -> Committee:
     """Fit all learners side by side, so that one's passes fill the gaps between another's."""
     spark = training.rows.sparkSession
-    models = concurrently(spark, lambda learner: learner.fit(training), learners.values())
+    models = concurrently(spark, (partial(each.fit, training) for each in learners.values()))
     return Committee(list(features), dict(zip(learners, models)))
 
 
-def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
-    """Submit the Spark jobs of a few independent pieces of work together."""
-    items = list(items)
-    with ThreadPoolExecutor(len(items)) as pool:
-        # The copied context puts the threads' tables into the caller's scratch space.
-        jobs = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
-            for item in items
-        ]
-    return [job.result() for job in jobs]
-
-
 def _inner_folds(rows: DataFrame, key: Sequence[str], plans: Sequence[StackPlan]) -> list[Column]:
     """For each plan, folds that are stratified by label within each part."""
     draws = {

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.ml.binning import Bins, binned_sample, quantile_bins
+from panelspark.ml.binning import Bins, binned_sample
 from panelspark.ml.growing import Grower, amount, descend
 from panelspark.ml.learner import (
     FIT,
@@ -93,32 +93,35 @@ class Forest:
     """
 
     trees: int = 200
-    depth: int = 5
+    depth: int = 4
     max_rows: int = SAMPLED_ROWS
-    rows_per_tree: int = 200
+    rows_per_tree: int = 128
     bins: int = 16
     min_leaf_rows: int = 2
 
     def fit(self, training: Training) -> ForestModels:
-        bins = quantile_bins(training, self.bins, self.max_rows)
         choices = [_random_features(fit) for fit in training.fits]
         draws = min(self.rows_per_tree, self.max_rows)
-        grower = Grower(bins, self.trees, self.depth, draws, choices, self.min_leaf_rows)
-
-        # As arrays, a sample can be drawn from tree after tree.
-        sample, fields = binned_sample(training, bins, self.max_rows), ["_amount", *bins.columns]
-        in_order = F.sort_array(F.collect_list(F.struct("_place", *fields))).alias("_rows")
-        samples = with_sql(sample, {"_amount": amount("_label", "1D")}).groupBy(FIT).agg(in_order)
-        samples = samples.select(FIT, *(f"_rows.{name}" for name in fields))
-        with cached(join_fits(samples, _seed=[fit.seed for fit in training.fits])) as samples:
-            drawn = (
-                samples.selectExpr("*", f"explode(sequence(0, {self.trees - 1})) AS _tree")
-                .selectExpr("*", f"explode(sequence(1, least(size(_amount), {draws}))) AS _draw")
-                .selectExpr("*", "pmod(hash(_seed, _tree, _draw), size(_amount)) AS _place")
-            )
-            bootstraps = with_sql(drawn, {name: f"{name}[_place]" for name in fields})
-            splits, positives, rows = grower.grow(bootstraps)
-        return ForestModels(bins.edges, splits, positives / np.maximum(rows, 1))
+        with binned_sample(training, self.bins, self.max_rows) as (bins, sample):
+            grower = Grower(bins, self.trees, self.depth, draws, choices, self.min_leaf_rows)
+            # As arrays, a sample can be drawn from tree after tree.
+            fields = ["_amount", *bins.columns]
+            in_order = F.sort_array(F.collect_list(F.struct("_place", *fields))).alias("_rows")
+            rows = with_sql(sample, {"_amount": amount("_label", "1D")}).groupBy(FIT).agg(in_order)
+            arrays = rows.select(FIT, *(f"_rows.{name}" for name in fields))
+            with cached(join_fits(arrays, _seed=[fit.seed for fit in training.fits])) as arrays:
+                splits, positives, sizes = grower.grow(self._bootstraps(arrays, fields))
+        return ForestModels(bins.edges, splits, positives / np.maximum(sizes, 1))
+
+    def _bootstraps(self, arrays: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """One row per ``_tree`` and draw, with the drawn member of each array."""
+        draws = f"least(size(_amount), {self.rows_per_tree})"
+        drawn = (
+            arrays.selectExpr("*", f"explode(sequence(0, {self.trees - 1})) AS _tree")
+            .selectExpr("*", f"explode(sequence(1, {draws})) AS _draw")
+            .selectExpr("*", "pmod(hash(_seed, _tree, _draw), size(_amount)) AS _place")
+        )
+        return with_sql(drawn, {name: f"{name}[_place]" for name in fields})
 
 
 @dataclass(frozen=True, eq=False)
@@ -160,7 +163,10 @@ class Boosting:
     min_leaf_weight: float = 1.0
 
     def fit(self, training: Training) -> BoostedModels:
-        fits, bins = training.fits, quantile_bins(training, self.bins, self.max_rows)
+        with binned_sample(training, self.bins, self.max_rows) as (bins, sample):
+            return self._boost(sample, bins, training.fits)
+
+    def _boost(self, sample: DataFrame, bins: Bins, fits: Sequence[Fit]) -> BoostedModels:
         choices, limits = [[list(fit.uses)] for fit in fits], (self.min_leaf_weight, self.penalty)
         grower = Grower(bins, 1, self.depth, self.max_rows, choices, *limits)
         # Trees that are yet to come have leaves of 0, so all rounds run the same compiled code.
@@ -170,14 +176,13 @@ class Boosting:
         models = BoostedModels(bins.edges, splits, leaves, covers, base)
 
         graded = f"{amount('_label - _proba', '_proba * (1 - _proba)')} AS _amount"
-        with cached(binned_sample(training, bins, self.max_rows)) as sample:
-            for tree in range(self.trees):
-                rows = models.with_log_odds(sample, "_margin")
-                rows = rows.withColumn("_proba", sigmoid(F.col("_margin")))
-                with cached(rows.selectExpr(FIT, "0 AS _tree", graded, *bins.columns)) as rows:
-                    splits[:, [tree]], gradients, hessians = grower.grow(rows)
-                steps = gradients / np.where(hessians > 0, hessians + self.penalty, 1)
-                leaves[:, [tree]], covers[:, [tree]] = self.learning_rate * steps, hessians
+        for tree in range(self.trees):
+            rows = models.with_log_odds(sample, "_margin")
+            rows = rows.withColumn("_proba", sigmoid(F.col("_margin")))
+            with cached(rows.selectExpr(FIT, "0 AS _tree", graded, *bins.columns)) as rows:
+                splits[:, [tree]], gradients, hessians = grower.grow(rows)
+            steps = gradients / np.where(hessians > 0, hessians + self.penalty, 1)
+            leaves[:, [tree]], covers[:, [tree]] = self.learning_rate * steps, hessians
         return models
 
 

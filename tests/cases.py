@@ -30,7 +30,10 @@ def fit(learner: Learner, rows: DataFrame) -> Models:
 
 
 def probabilities(
-    spark: SparkSession, model: Models, rows: pd.DataFrame = TEST, features: Sequence[str] = FEATURES
+    spark: SparkSession,
+    model: Models,
+    rows: pd.DataFrame = TEST,
+    features: Sequence[str] = FEATURES,
 ) -> np.ndarray:
     """A single model's scores, in the order of the ids."""
     scored = score_one(model, spark.createDataFrame(rows), features, "p")

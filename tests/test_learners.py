@@ -16,7 +16,7 @@ from panelspark.ml.bayes import GaussianBayes
 from panelspark.ml.binning import quantile_bins
 from panelspark.ml.growing import Grower
 from panelspark.ml.importance import permutation_importance, with_shuffles
-from panelspark.ml.learner import FIT, Fit, fit_one, sigmoid, single_training
+from panelspark.ml.learner import FIT, Fit, Training, fit_one, sigmoid, single_training
 from panelspark.ml.logistic import Logistic
 from panelspark.ml.mllib import Examples, MllibBoosting, MllibForest, MllibLogistic
 from panelspark.ml.sampling import sample_per_fit
@@ -39,8 +39,7 @@ def fits_by_remainder(rows, count):
     sizes = table.groupby(table.id % count).label.agg(["size", "sum"]).itertuples()
     marks = {FIT: F.expr(f"int(id % {count})"), "_label": F.col("label"), "_ticket": F.col("id")}
     fits = [Fit(seed, range(len(FEATURES)), size, ones) for seed, size, ones in sizes]
-    training = single_training(rows, ["id"], FEATURES, 0)
-    return training._replace(rows=rows.withColumns(marks), inputs=FEATURES, fits=fits)
+    return Training(rows.withColumns(marks), FEATURES, fits)
 
 
 def ridge_objective(rows, weights):
@@ -73,7 +72,8 @@ def test_every_grouped_logistic_fit_is_within_a_thousandth_of_mllib(spark):
     rows = materialize(spark.createDataFrame(many), "many")
     models = Logistic().fit(fits_by_remainder(rows, 3))
     for number, weights in enumerate(models.weights):
-        rival = MllibLogistic().fit(Examples(rows.filter(f"id % 3 = {number}"), ["id"], FEATURES, 1))
+        own = rows.filter(f"id % 3 = {number}")
+        rival = MllibLogistic().fit(Examples(own, ["id"], FEATURES, 1))
         reached = ridge_objective(many[many.id % 3 == number], weights)
         assert reached == pytest.approx(rival.objective[0], rel=1e-3)
         assert reached == pytest.approx(models.objective[number], rel=1e-4)

@@ -159,7 +159,7 @@ def test_a_saved_pipeline_scores_the_same(spark, train, tmp_path):
     assert before.equals(after) and list(after) == [*TEST, "proba", "predicted"]
     assert pairwise_auc(TEST.label, after.proba) > pairwise_auc(TEST.label, TEST.a) + 0.05
     assert loaded.transform(test.limit(0)).isEmpty()
-    assert "NestedLoop" not in loaded.transform(test)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in str(loaded.transform(test)._jdf.queryExecution().executedPlan())
     with pytest.raises(MissingColumnError, match="wide"):
         loaded.transform(test.drop("wide"))
 
