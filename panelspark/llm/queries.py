@@ -9,12 +9,14 @@ from panelspark.llm.extraction import extract_text, fit_weights
 from panelspark.llm.jaccard import similarity_classes
 from panelspark.llm.mixing import Recipe, plan_mix
 from panelspark.llm.neighbours import build_index
+from panelspark.llm.periodic_runs import find_periodic_runs
 from panelspark.llm.quality import score_documents
 from panelspark.llm.repeats import find_repeats
 from panelspark.llm.texts import prefer_small_batches
 from panelspark.llm.token_counts import Vocabulary, count_tokens
 from panelspark.llm.token_store import read_tokens, write_tokens
 from panelspark.llm.tokenizing import tokenizer_file
+from panelspark.llm.toxicity import fit_toxicity
 from panelspark.operators.balance import spread
 from panelspark.sources.tables import read_table
 from panelspark.sources.workspace import output_folder
@@ -23,6 +25,7 @@ TOKENIZER, END_ID = "word_bpe_49k.json", 2
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 RECIPE = Recipe(weights=(1, 2, 3), share=1.0, max_repeats=3)
 NEIGHBOURS, QUERY_STRIDE = 20, 20
+TOXIC_SCORE = 0.7
 
 
 def label_faults() -> dict[str, Column]:
@@ -117,6 +120,42 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity; the labels of a third are held out to test the scores."""
+    docs = _texts(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").filter(~held_out))
+    return model.score(spread(docs)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        F.size("clauses").alias("n_clauses"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Count each document's periodic runs, describe the most repeated one, and digest the rest."""
+
+    def more_repeated(best: Column, run: Column) -> Column:
+        wins = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(wins, run).otherwise(best)
+
+    def line(run: Column) -> Column:
+        return F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"])
+
+    best = F.aggregate("runs", F.get("runs", 0), more_repeated)
+    found = find_periodic_runs(docs.select("doc_id", "text")).withColumn("best", best)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return spread(_texts(spark, data_dir, "documents").select(*columns or "*"))
 
