@@ -10,7 +10,7 @@ from panelspark.functions.numbers import signed_ratio
 from panelspark.operators.columns import require_columns
 from panelspark.operators.imputation import imputed_lags
 from panelspark.operators.series import Shift
-from panelspark.plans.preparation.handover import has_stage_csv, read_stage_csv
+from panelspark.plans.preparation.handover import has_stage_csv, prefer_stage_csv, read_stage_csv
 from panelspark.plans.preparation.merge import read_merged_panel
 from panelspark.plans.preparation.provinces import province_series
 from panelspark.sources.csv_files import store_csv
@@ -91,7 +91,7 @@ def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
     A merged panel that the output folder holds as CSV is not built again.
     """
     folder = output_folder(spark, output_dir)
-    if has_stage_csv(spark, folder, "merged_panel"):
+    if prefer_stage_csv(spark, folder, "merged_panel"):
         return feature_stage(spark, folder)
     features = build_feature_table(read_merged_panel(spark, data_dir))
     return store_csv(features, f"{folder}/feature_table.csv")

@@ -3,12 +3,16 @@
 A stage takes the files as it finds them, so they may be edited or made by other tools in between.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.sources import filesystem
 from panelspark.sources.foreign_csv import read_foreign_csv
 from panelspark.study import CYCLONE_FEATURES, LAGGED_WEATHER
 
+logger = logging.getLogger(__name__)
+
 # The type of every column that any stage writes.
 STUDY_COLUMNS = ", ".join(
     [
@@ -28,6 +32,13 @@ def has_stage_csv(spark: SparkSession, folder: str, stage: str) -> bool:
     return filesystem.exists(spark, f"{folder}/{stage}.csv")
 
 
+def prefer_stage_csv(spark: SparkSession, folder: str, stage: str) -> bool:
+    """Whether a job that has raw tables is to start from a stored stage, which earns a warning."""
+    if stored := has_stage_csv(spark, folder, stage):
+        logger.warning("using %s/%s.csv instead of the raw tables; it may be stale", folder, stage)
+    return stored
+
+
 def read_stage_csv(spark: SparkSession, folder: str, stage: str) -> DataFrame:
     """A stage's typed table; rows that do not convert go to the folder's quarantine."""
     if not has_stage_csv(spark, folder, stage):

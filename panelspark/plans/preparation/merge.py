@@ -13,7 +13,7 @@ from panelspark.operators.series import Series
 from panelspark.plans.preparation.coverage import source_calendar
 from panelspark.plans.preparation.cyclones import read_storms
 from panelspark.plans.preparation.doses import DOSE_PANEL_VALUES, REPORT_KEY, build_dose_panel
-from panelspark.plans.preparation.handover import has_stage_csv, read_stage_csv
+from panelspark.plans.preparation.handover import prefer_stage_csv, read_stage_csv
 from panelspark.plans.preparation.provinces import with_canonical_province
 from panelspark.plans.preparation.weather import build_monthly_weather
 from panelspark.sources.csv_files import store_csv, write_csv
@@ -122,7 +122,7 @@ def merged_panel(spark: SparkSession, data_dir: str, output_dir: str | None = No
     folder = output_folder(spark, output_dir)
     doses, weather = (
         read_stage_csv(spark, folder, name)
-        if has_stage_csv(spark, folder, name)
+        if prefer_stage_csv(spark, folder, name)
         else materialize(build(read_table(spark, data_dir, table, folder)), name)
         for name, (table, build) in _EARLIER_STAGES.items()
     )

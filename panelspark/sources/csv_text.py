@@ -41,6 +41,12 @@ def csv_records(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def record_fields(record: Column) -> Column:
+    """A record's fields, of which an empty one may be null; null if its quoting is broken."""
+    quoted = F.when(record.rlike(rf"\A{_RECORD}\z"), _fields(record))
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
 def _fields(record: Column) -> Column:
     def unquote(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

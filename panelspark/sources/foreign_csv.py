@@ -1,22 +1,38 @@
-"""CSV files that anyone may have written: read by their headers, and typed without silent loss."""
+"""CSV files that anyone may have written: read by their headers, and typed without silent loss.
 
+A record is refused, with a ``status``, if its quoting is broken (``broken_quoting``), if it has
+more or fewer fields than its header (``surplus_fields``, ``missing_fields``), or if a value does
+not convert (``bad_number``, ``bad_value``). Files of any size are read in splits.
+"""
+
+import csv
+import io
 import logging
-import re
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructType
+from pyspark.sql import types as T
 
-from panelspark.operators.columns import union_all
+from panelspark.operators.columns import MissingColumnError, named, union_all
+from panelspark.operators.series import Series
+from panelspark.sources.csv_records import read_records
+from panelspark.sources.csv_text import record_fields
 from panelspark.sources.quarantine import quarantine, quarantine_path
-from panelspark.sources.workspace import materialize, output_folder
+from panelspark.sources.workspace import materialize, output_folder, store
 
 logger = logging.getLogger(__name__)
 
-_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-# An integer column that has a gap is often written with fractions of zero.
-_WHOLE_NUMBER = r"\A\s*([-+]?[0-9]+)(\.0*)?\s*\z"
+# Each kind of header becomes a branch of the query plan.
+MAX_HEADERS = 200
+# How values must be written; Spark's own casts also take such text as 12d or 2020-01-01 oops. An
+# integer column that has a gap is often written with fractions of zero.
+_WRITTEN_AS = {
+    T.IntegralType: r"([-+]?[0-9]+)(?:\.0*)?",
+    T.FractionalType: r"(?i)([-+]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[-+]?\d++)?|inf|infinity)|nan)",
+    T.DateType: r"([-+]?\d{4,}-\d\d?-\d\d?)(?:[ T]00:00(?::00(?:\.0*)?)?Z?)?",
+}
+_INFERRED_TYPES = (T.LongType(), T.DoubleType(), T.DateType(), T.TimestampType())
 
 
 def read_foreign_csv(
@@ -29,64 +45,142 @@ def read_foreign_csv(
     """Read a file or folder by the names in each file's header; an empty field is null.
 
     Columns of the ``known`` schema come first, in its order and with its types, and the others stay
-    text. A row with a value that does not convert goes to the quarantine of ``output_dir``, as text
-    and with the reason, or if ``strict`` is an error. The text is parsed once, into a stored table.
-    Without a schema, the types are inferred.
+    text. Without a schema, the types are inferred. A refused record goes to the quarantine of
+    ``output_dir`` with its line, reason and text, or if ``strict`` is an error.
     """
-    text = union_all(
-        spark.read.options(**_DIALECT, multiLine=whole, inferSchema=not known).csv(paths)
-        for paths, whole in _alike_files(spark, path)
-    )
-    if not known:
-        return text
-
-    fields = [field for field in StructType.fromDDL(known) if field.name in text.columns]
-    typed = {field.name: _converted(text[field.name], field.dataType) for field in fields}
-    faults = (
-        F.when(text[name].isNotNull() & value.isNull(), f"{name} does not convert")
-        for name, value in typed.items()
-    )
-    reason = F.coalesce(*faults, F.lit(None).cast("string")).alias("reason")
-    checked = text.withColumn("_rejected", F.when(reason.isNotNull(), F.struct("*", reason)))
-    stored = materialize(checked.withColumns(typed), "csv")
+    checked = check_csv(spark, path, known)
+    _set_aside(checked, path, output_dir, strict)
+    return checked.filter("status = 'ok'").select("values.*")
 
-    rejected = stored.filter(F.col("_rejected").isNotNull()).select("_rejected.*")
-    name, found = path.rstrip("/").rpartition("/")[2].replace(".", "_"), rejected.count()
-    if found or output_dir:
-        output_dir = output_folder(spark, output_dir)
-        quarantine(rejected, output_dir, name, strict)
-    if found:
-        logger.warning("%d rows do not convert: see %s", found, quarantine_path(output_dir, name))
-    others = (f"`{column}`" for column in text.columns if column not in typed)
-    return stored.filter(F.col("_rejected").isNull()).select(*typed, *others)
 
+def load_csv(
+    spark: SparkSession, path: str, schema: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load CSV that must have the ``schema``'s columns into the table ``<output_dir>/accepted``.
 
-def _converted(text: Column, kind: DataType) -> Column:
-    if isinstance(kind, IntegralType):
-        return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast(kind)
-    return text if isinstance(kind, StringType) else text.try_cast(kind)
+    Refused records are quarantined, or if ``strict`` are an error. The result has every record: its
+    ``file``, ``record_no`` from 1, ``first_line``, ``status``, and its values if it is ``ok``.
+    """
+    folder = output_folder(spark, output_dir)
+    checked = check_csv(spark, path, schema, required=T.StructType.fromDDL(schema).names)
+    _set_aside(checked, path, folder, strict)
+    store(checked.filter("status = 'ok'").select("values.*"), f"{folder}/accepted")
+    numbered = Series.of(checked, ["file"], ["first_line"]).number_rows(checked, "record_no")
+    return numbered.select("file", "record_no", "first_line", "status", "values.*")
 
 
-def _alike_files(spark: SparkSession, path: str) -> list[tuple[list[str], bool]]:
-    """The files, grouped by their header and by whether they must be read whole.
+def check_csv(
+    spark: SparkSession, path: str, known: str | None = None, required: Sequence[str] = ()
+) -> DataFrame:
+    """A stored table of all records, with their ``file``, ``first_line`` and ``status``.
 
-    A line break inside a field leaves a line with an odd number of quotes. A file without such a
-    line can be read in splits, however large it is.
+    A record that is ``ok`` has a struct of ``values``; any other, a ``reason`` and its ``text``.
     """
-    lines = spark.read.text(path).select(
-        "value",
-        "_metadata.file_path",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
-    )
-    files = lines.groupBy("file_path").agg(
-        F.min_by("value", "place").alias("header"),
-        F.bool_or(F.col("quotes") % 2 == 1).alias("whole"),
+    records, names = _fields_by_name(read_records(spark, path), path, required)
+    texts = {name: F.nullif(F.get("fields", n), F.lit("")) for n, name in enumerate(names)}
+    types = _inferred_types(records, texts) if known is None else _declared_types(known, names)
+    typed = {name: _converted(texts[name], kind) for name, kind in types.items()}
+    values = F.struct(*named(typed | {name: texts[name] for name in names if name not in typed}))
+
+    def fault(condition: Column, status: str, reason: Column | str) -> Column:
+        described = {"status": F.lit(status), "reason": F.lit(reason)}
+        return F.when(condition, F.struct(*named(described)))
+
+    counts = F.format_string("%d fields under a header of %d", "found", "expected")
+    faults = [
+        fault(F.col("found").isNull(), "broken_quoting", "a quote is not closed at a field's end"),
+        fault(F.col("found") > F.col("expected"), "surplus_fields", counts),
+        fault(F.col("found") < F.col("expected"), "missing_fields", counts),
+        *(
+            fault(
+                texts[name].isNotNull() & F.col("values")[name].isNull(),
+                "bad_number" if isinstance(kind, T.NumericType) else "bad_value",
+                f"{name} does not convert",
+            )
+            for name, kind in types.items()
+        ),
+    ]
+    refused = F.col("fault").isNotNull()
+    judged = records.withColumn("values", values).withColumn("fault", F.coalesce(*faults))
+    checked = judged.select(
+        "file",
+        "first_line",
+        F.coalesce("fault.status", F.lit("ok")).alias("status"),
+        "fault.reason",
+        F.when(refused, F.col("text")).alias("text"),
+        F.when(~refused, F.col("values")).alias("values"),
     )
-    groups = files.groupBy("header", "whole").agg(F.collect_list("file_path")).collect()
-    found = [(sorted(map(_literal_path, uris)), whole) for _, whole, uris in sorted(groups)]
-    return found or [([path], False)]
+    return materialize(checked, "csv")
+
 
+def _fields_by_name(
+    records: DataFrame, path: str, required: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """The data records with their ``fields`` in the order of all headers' names, and those names.
 
-def _literal_path(uri: str) -> str:
-    return re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(uri))
+    ``found`` counts a record's own fields and ``expected`` those of its header.
+    """
+    headers = records.filter("is_header").select("file", F.col("text").alias("header"))
+    kinds = sorted(row.header for row in headers.select("header").distinct().take(MAX_HEADERS + 1))
+    if not 0 < len(kinds) <= MAX_HEADERS:
+        raise MissingColumnError(f"{path} must have from 1 to {MAX_HEADERS} different headers")
+    own_names = {header: _column_names(header) for header in kinds}
+    names = list(dict.fromkeys(name for own in own_names.values() for name in own))
+
+    rows = records.filter("NOT is_header")
+    rows = rows.withColumn("fields", F.when(~F.col("is_rest"), record_fields(F.col("text"))))
+    if len(kinds) > 1:
+        rows = rows.join(materialize(headers, "csv_headers"), "file")
+    branches = []
+    for header, own in own_names.items():
+        if absent := [name for name in required if name not in own]:
+            raise MissingColumnError(f"{path}: required columns {absent} are not among {own}")
+        columns = {"found": F.array_size("fields"), "expected": F.lit(len(own))}
+        if own != names:
+            places = (own.index(name) if name in own else -1 for name in names)
+            columns["fields"] = F.array(*(F.get("fields", place) for place in places))
+        alike = rows.filter(F.col("header") == header) if len(kinds) > 1 else rows
+        branches.append(alike.withColumns(columns))
+    return union_all(branches), names
+
+
+def _column_names(header: str) -> list[str]:
+    """As in Spark's reader, an empty or repeated name gets its column's number."""
+    names = next(csv.reader(io.StringIO(header, newline="")))
+    unique = (name if name and names.count(name) == 1 else None for name in names)
+    return [name or f"{names[place] or '_c'}{place}" for place, name in enumerate(unique)]
+
+
+def _declared_types(schema: str, names: Sequence[str]) -> dict[str, T.DataType]:
+    return {each.name: each.dataType for each in T.StructType.fromDDL(schema) if each.name in names}
+
+
+def _inferred_types(records: DataFrame, texts: Mapping[str, Column]) -> dict[str, T.DataType]:
+    """For each column, the first type that all values of the well-formed records convert to."""
+
+    def fits(text: Column) -> Column:
+        converts = (_converted(text, kind).isNotNull() for kind in _INFERRED_TYPES)
+        return F.array(*(F.bool_and(F.when(text.isNotNull(), each)) for each in converts))
+
+    found = records.filter("found = expected").agg(*map(fits, texts.values())).first()
+    return {
+        name: _INFERRED_TYPES[fitting.index(True)] if any(fitting) else T.StringType()
+        for name, fitting in zip(texts, found)
+    }
+
+
+def _converted(text: Column, kind: T.DataType) -> Column:
+    for family, pattern in _WRITTEN_AS.items():
+        if isinstance(kind, family):
+            return F.regexp_extract(text, rf"\A\s*{pattern}\s*\z", 1).try_cast(kind)
+    return text.try_cast(kind)
+
+
+def _set_aside(checked: DataFrame, path: str, output_dir: str | None, strict: bool) -> None:
+    refused = checked.filter("status != 'ok'").drop("values")
+    name, found = path.rstrip("/").rpartition("/")[2].replace(".", "_"), refused.count()
+    if found or output_dir:
+        output_dir = output_folder(checked.sparkSession, output_dir)
+        quarantine(refused, output_dir, name, strict)
+    if found:
+        logger.warning("%d records are refused: see %s", found, quarantine_path(output_dir, name))

@@ -65,7 +65,8 @@ def test_csv_values_that_do_not_convert_are_quarantined_or_fatal(spark, tmp_path
     assert_rows(events.select("year", "month", "province"), [(2019, "03", "a"), (None, "May", "c")])
     rejected = spark.read.parquet(f"{tmp_path}/quarantine/cyclone_events_csv")
     reason = "year does not convert"
-    assert_rows(rejected, [("soon", "Mar", None, reason), ("2019.5", "1", "b", reason)])
+    expected = [(3, "bad_number", reason, "soon,Mar,"), (4, "bad_number", reason, "2019.5,1,b")]
+    assert_rows(rejected.drop("file"), expected)
     with pytest.raises(InvalidRowsError):
         read_table(spark, str(tmp_path), "cyclone_events", strict=True)
 
@@ -96,7 +97,7 @@ def test_any_text_survives_a_reader_that_does_not_know_the_writer(spark, tmp_pat
     assert_rows(read_foreign_csv(spark, str(tmp_path), schema), expected)
 
 
-def test_only_files_with_line_breaks_in_fields_are_read_whole(spark, tmp_path, settings):
+def test_files_with_different_headers_are_read_together_and_in_splits(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "20k"})
     lines = "".join(f'{n},"a,""b"\r\n' for n in range(10_000))
     (tmp_path / "plain [1].csv").write_text(f"n,text\r\n{lines}")
