@@ -2,7 +2,7 @@
 
 from panelspark.plans.districts import effects, episodes, panel, reporting
 from panelspark.plans.exposure import missingness, windows
-from panelspark.plans.ingest import audit, inbox, misspellings, storm_lists, workbooks
+from panelspark.plans.ingest import audit, edited_csv, inbox, misspellings, storm_lists, workbooks
 from panelspark.plans.maintenance import corrections, export, refresh, revisions
 from panelspark.plans.models import (
     challengers,
@@ -43,6 +43,7 @@ _JOBS = (
     audit.upload_header_check,
     audit.cyclone_date_check,
     inbox.import_files,
+    edited_csv.load_dose_csv,
     export.sorted_csv_export,
     corrections.dose_corrections_merge,
     corrections.dose_panel_refresh,
@@ -68,6 +69,7 @@ _JOBS = (
     effects.cyclone_event_study,
     effects.storm_impact,
     effects.cyclone_fixed_effects,
+    effects.adjusted_drop_odds,
     episodes.drop_recovery,
     episodes.reporting_gaps,
     reporting.dose_outliers,

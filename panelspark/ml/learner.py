@@ -130,7 +130,11 @@ def model_inputs(rows: DataFrame, features: Sequence[str]) -> dict[str, Column]:
 
 
 def single_training(
-    rows: DataFrame, key: Sequence[str], features: Sequence[str], seed: int
+    rows: DataFrame,
+    key: Sequence[str],
+    features: Sequence[str],
+    seed: int,
+    keep: Sequence[str] = (),
 ) -> Training:
     """One fit on all of the stored rows and their ``label``."""
     counts = dict(rows.groupBy(label_class("label")).count().collect())
@@ -138,7 +142,7 @@ def single_training(
     inputs = model_inputs(rows, features)
     marks = {"_label": label_class("label"), "_ticket": F.xxhash64(*key)}
     fit = Fit(fit_seed(seed), range(len(inputs)), counts[0] + counts[1], counts[1])
-    cases = spread(rows.select(*named(inputs | marks)))
+    cases = spread(rows.select(*keep, *named(inputs | marks)))
     return Training(for_each(cases, FIT, [0]), list(inputs), [fit])
 
 

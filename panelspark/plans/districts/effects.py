@@ -1,13 +1,14 @@
 """How cyclones and weather go together with district completion."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.dates import month_index
-from panelspark.functions.numbers import positive_ratio
+from panelspark.functions.numbers import finite, positive_ratio
+from panelspark.ml.inference import clustered_logistic
 from panelspark.operators.association import Contrast, association_tests, two_by_two
-from panelspark.operators.calendar import by_month, flag_events, shift_months
-from panelspark.operators.columns import named, stack_aggregates
+from panelspark.operators.calendar import by_month, event_flags, flag_events, shift_months
+from panelspark.operators.columns import ensure_flags, named, stack_aggregates, stack_records
 from panelspark.operators.fixed_effects import two_way_effects
 from panelspark.operators.statistics import correlation, exact_median
 from panelspark.plans.districts.panel import read_district_panel, read_panel_and_storms
@@ -17,6 +18,8 @@ from panelspark.sources.workspace import materialize
 from panelspark.study import (
     CYCLONE_FEATURES,
     CYCLONE_LAGS,
+    DISTRICT_MONTH,
+    LAGGED_WEATHER,
     PROVINCE_MONTH,
     STUDY_PERIOD,
     WEATHER_LAGS,
@@ -25,6 +28,8 @@ from panelspark.study import (
 
 # The exposure flags, each with the number of months by which the storm came earlier.
 _EXPOSURE_LAGS = dict(zip(CYCLONE_FEATURES, (0, *CYCLONE_LAGS)))
+# A 95% interval reaches this many standard errors to each side.
+_INTERVAL_ERRORS = 1.96
 
 
 def drop_cyclone_association(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,3 +150,52 @@ def cyclone_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
         for place, (name, lag) in enumerate(_EXPOSURE_LAGS.items())
     ]
     return stack_aggregates(rows, summaries)
+
+
+def adjusted_drop_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how cyclones and earlier weather, each net of the other, change the odds of a drop.
+
+    The cases are the district-months with a known change of rate and two months of earlier weather.
+    The 95% intervals allow for districts of a province sharing its storms and weather. Without both
+    outcomes and two provinces there are no estimates.
+    """
+    storm_lags = {f"cyclone_lag{lag}": lag for lag in _EXPOSURE_LAGS.values()}
+    cases, features = _drop_cases(spark, data_dir, storm_lags), [*storm_lags, *LAGGED_WEATHER]
+    sizes = cases.agg(F.count("*"), F.count_distinct("province"), F.sum("label"))
+    (count, provinces, drops), estimates = sizes.first(), {}
+    if provinces > 1 and 0 < drops < count:
+        estimates = clustered_logistic(cases, DISTRICT_MONTH, features, "province")
+
+    def describe(term: str) -> dict[str, Column]:
+        weight, error = (F.lit(each).cast("double") for each in estimates.get(term, (None, None)))
+        return {
+            "term": F.lit(term),
+            "weight": weight,
+            "std_error": error,
+            "odds_ratio": F.exp(weight),
+            "odds_low": F.exp(weight - _INTERVAL_ERRORS * error),
+            "odds_high": F.exp(weight + _INTERVAL_ERRORS * error),
+            "cases": F.lit(count).cast("long"),
+            "provinces": F.lit(provinces).cast("long"),
+        }
+
+    return stack_records(spark.range(0, 1, 1, 1), map(describe, ["intercept", *features]))
+
+
+def _drop_cases(spark: SparkSession, data_dir: str, storm_lags: dict[str, int]) -> DataFrame:
+    panel, storms = read_panel_and_storms(spark, data_dir)
+    readings = read_table(spark, data_dir, "weather_weeks")
+    weather = pooled_monthly_weather(readings, read_aliases(spark, data_dir))
+    lags = {
+        f"{measure}_lag{lag}": F.max(F.when(F.col("lag") == lag, finite(F.col(measure))))
+        for measure in WEATHER_MEASURES
+        for lag in WEATHER_LAGS
+    }
+    earlier = shift_months(weather, WEATHER_LAGS, "lag").groupBy(*PROVINCE_MONTH).agg(*named(lags))
+    # Storms and weather meet first, so that the cases take part in one join with a stored table.
+    hits = event_flags(storms, ["province"], storm_lags)
+    known = ensure_flags(earlier.dropna().join(hits, list(PROVINCE_MONTH), "left"), storm_lags)
+    changes = panel.filter("rate_change IS NOT NULL")
+    outcomes = changes.select("district_id", *PROVINCE_MONTH, F.col("drop_flag").alias("label"))
+    cases = outcomes.join(materialize(known, "known_before"), list(PROVINCE_MONTH))
+    return materialize(cases, "drop_cases")
