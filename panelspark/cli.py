@@ -56,11 +56,13 @@ def _parser() -> argparse.ArgumentParser:
         if "files_per_batch" in takes:
             add("--files-per-batch", type=int, metavar="N", help="the most files in one batch")
         if "buckets" in takes:
-            add("--buckets", type=int, metavar="N", help="the buckets of each stored table")
+            add("--buckets", type=int, metavar="N", help="the buckets of each stored month")
         if "learners" in takes:
             add("--forest", nargs=2, type=int, metavar=("TREES", "DEPTH"))
-            add("--forest-rows", type=int, metavar="N", help="the most rows per forest; 0 for all")
+            add("--forest-rows", type=int, metavar="N", help="the most rows per forest")
+            add("--tree-rows", type=int, metavar="N", help="the draws of each tree of a forest")
             add("--boosting", nargs=3, type=float, metavar=("TREES", "DEPTH", "RATE"))
+            add("--boosting-rows", type=int, metavar="N", help="the most rows per boosted model")
     return parser
 
 
@@ -68,12 +70,17 @@ def _job_arguments(options: dict) -> dict:
     arguments, learners = dict(options), {}
     if years := arguments.pop("years", None):
         arguments["period"] = Period(*years)
-    if arguments.keys() & {"forest", "forest_rows"}:
-        max_rows = arguments.pop("forest_rows", Forest.max_rows)
-        learners["forest"] = Forest(*arguments.pop("forest", ()), max_rows=max_rows)
-    if boosting := arguments.pop("boosting", None):
-        trees, depth, rate = boosting
-        learners["boosted"] = Boosting(int(trees), int(depth), rate)
+    if arguments.keys() & {"forest", "forest_rows", "tree_rows"}:
+        learners["forest"] = Forest(
+            *arguments.pop("forest", ()),
+            max_rows=arguments.pop("forest_rows", Forest.max_rows),
+            rows_per_tree=arguments.pop("tree_rows", Forest.rows_per_tree),
+        )
+    if arguments.keys() & {"boosting", "boosting_rows"}:
+        usual = (Boosting.trees, Boosting.depth, Boosting.learning_rate)
+        trees, depth, rate = arguments.pop("boosting", usual)
+        max_rows = arguments.pop("boosting_rows", Boosting.max_rows)
+        learners["boosted"] = Boosting(int(trees), int(depth), rate, max_rows)
     if learners:
         arguments["learners"] = {**BASE_LEARNERS, **learners}
     return arguments

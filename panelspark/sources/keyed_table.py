@@ -9,22 +9,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelspark.functions.dates import month_index
 from panelspark.sources import filesystem
 
-BUCKETS = 16
 # By bucket, the folders that make up its rows: a snapshot, and then the change sets in order.
 Layout = dict[str, list[str]]
 
 
 class Buckets(NamedTuple):
-    """The key ``columns`` whose hash deals the rows into ``count`` buckets."""
+    """The key ``columns`` whose hash deals the rows into ``count`` buckets.
+
+    With ``by_month``, each ``year`` and ``month`` of the key has that many buckets of its own.
+    """
 
     columns: Sequence[str] = ()
     count: int = 1
+    by_month: bool = False
 
     def number(self) -> Column:
         """The bucket of a row."""
-        return F.pmod(F.xxhash64(F.lit(0), *self.columns), F.lit(self.count))
+        dealt = F.pmod(F.xxhash64(F.lit(0), *self.columns), F.lit(self.count))
+        return month_index() * self.count + dealt if self.by_month else dealt
 
 
 class KeyedTable:
@@ -81,7 +86,8 @@ class KeyedTable:
             layout = {bucket: layout[bucket] for bucket in layout.keys() - crowded.keys()}
             self._append(layout, self._rows(crowded), None, last, "snapshot")
         self._append(layout, rows, removed, version, "changes")
-        listing = json.dumps({"buckets": self.buckets.count, "layout": layout})
+        dealing = {"buckets": self.buckets.count, "by_month": self.buckets.by_month}
+        listing = json.dumps(dealing | {"layout": layout})
         filesystem.create_text(self.spark, self._listing_path(version), listing)
         return True
 
@@ -91,8 +97,9 @@ class KeyedTable:
         if version < 0:
             return version, {}
         listing = json.loads(filesystem.read_text(self.spark, self._listing_path(version)))
-        if listing["buckets"] != self.buckets.count:
-            raise ValueError(f"{self.path} was made with {listing['buckets']} buckets")
+        count, by_month = listing["buckets"], listing.get("by_month", False)
+        if (count, by_month) != (self.buckets.count, self.buckets.by_month):
+            raise ValueError(f"{self.path} was made with {count} buckets{' a month' * by_month}")
         return version, listing["layout"]
 
     def _listing_path(self, version: int) -> str:

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.operators.calendar import shift_months
 from panelspark.plans.districts.panel import build_district_panel, latest_reports
-from panelspark.sources.keyed_table import BUCKETS, Buckets, KeyedTable
+from panelspark.sources.keyed_table import Buckets, KeyedTable
 from panelspark.sources.tables import read_aliases, read_stream
 from panelspark.sources.workspace import materialize, output_folder
 from panelspark.streaming.runner import catch_up, each_batch
-from panelspark.study import DISTRICT_MONTH
+from panelspark.study import DISTRICT_MONTH, DOSE_INTERVAL
+
+# An alert compares its month's rate with the one before, whose first doses were this much earlier.
+_REACH = DOSE_INTERVAL + 1
 
 
 def standing_alerts(latest: DataFrame) -> DataFrame:
@@ -23,28 +27,35 @@ def stream_drop_alerts(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int = BUCKETS,
+    buckets: int = 1,
 ) -> DataFrame:
     """Raise and withdraw alerts for district completion drops as reports arrive, in any order.
 
-    The stream settles which report counts for each month. The districts that a batch touches then
-    get their alerts worked out afresh, and replaced as a whole. Only their ``buckets`` are read.
+    The stream settles which report counts for each month. The alerts that a changed report can
+    affect, those of its month and the three after it, are then worked out afresh. The tables are
+    stored by month, in ``buckets`` by district, so a batch reads only the months around its own.
     """
     folder = output_folder(spark, output_dir)
     reports = read_stream(spark, data_dir, "dose_reports", files_per_batch)
     winners = latest_reports(reports, read_aliases(spark, data_dir))
-    by_district = Buckets(["district_id"], buckets)
+    by_district = Buckets(["district_id"], buckets, by_month=True)
     path = f"{folder}/alert_reports"
     latest = KeyedTable(spark, path, DISTRICT_MONTH, winners.schema, by_district)
-    schema = standing_alerts(latest.read()).schema
-    alerts = KeyedTable(spark, f"{folder}/drop_alerts", ["district_id"], schema, by_district)
+    schema = standing_alerts(latest.read(before=0)).schema
+    alerts = KeyedTable(spark, f"{folder}/drop_alerts", DISTRICT_MONTH, schema, by_district)
 
     def update_alerts(changed: DataFrame, batch: int) -> None:
         changed = materialize(changed, "changed_reports")
         latest.upsert(changed, version=batch)
-        touched = changed.select("district_id").distinct()
-        histories = latest.read(near=touched).join(touched, "district_id", "left_semi")
-        alerts.upsert(standing_alerts(histories), removed=touched, version=batch)
+        affected = _months_around(changed, range(_REACH + 1))
+        needed = _months_around(changed, range(-_REACH, _REACH + 1))
+        histories = latest.read(near=needed).join(needed, list(DISTRICT_MONTH), "left_semi")
+        standing = standing_alerts(histories).join(affected, list(DISTRICT_MONTH), "left_semi")
+        alerts.upsert(standing, removed=affected.distinct(), version=batch)
 
     catch_up(each_batch(winners, folder, "drop_alerts", update_alerts))
     return alerts.read()
+
+
+def _months_around(reports: DataFrame, offsets: range) -> DataFrame:
+    return shift_months(reports.select(*DISTRICT_MONTH), offsets, "offset").drop("offset")

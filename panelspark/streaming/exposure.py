@@ -2,7 +2,7 @@
 
 A stream-stream join without a time limit would hold every report in the state store, and could not
 split a hot province. Both sides are kept as tables instead, and each batch joins what is new on one
-side with those buckets of the other that hold the same province-months.
+side with the same and the neighbouring months of the other. A month may have several buckets.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from panelspark.operators.columns import union_all
 from panelspark.plans.preparation.cyclones import placed_storms
 from panelspark.plans.preparation.doses import DOSES, REPORT_KEY, dated_reports
 from panelspark.plans.preparation.provinces import with_canonical_province
-from panelspark.sources.keyed_table import BUCKETS, Buckets, KeyedTable
+from panelspark.sources.keyed_table import Buckets, KeyedTable
 from panelspark.sources.tables import read_aliases, read_stream
 from panelspark.sources.workspace import materialize, output_folder
 from panelspark.streaming.runner import catch_up, each_batch
@@ -36,7 +36,7 @@ def stream_exposed_reports(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int = BUCKETS,
+    buckets: int = 1,
 ) -> DataFrame:
     """List the reports made in or just after a cyclone month, as reports and notices arrive."""
     folder = output_folder(spark, output_dir)
@@ -49,12 +49,13 @@ def stream_exposed_reports(
     storm_stream = placed_storms(notices, aliases).select(*PROVINCE_MONTH)
 
     def table(name: str, key: Sequence[str], rows: DataFrame) -> KeyedTable:
-        by_place = Buckets(PROVINCE_MONTH, buckets)
+        by_place = Buckets(["province"], buckets, by_month=True)
         return KeyedTable(spark, f"{folder}/{name}", [*PROVINCE_MONTH, *key], rows.schema, by_place)
 
     reports = table("seen_reports", REPORT_KEY, report_stream)
     storms = table("seen_storms", [], storm_stream)
-    matches = table("exposed_reports", REPORT_KEY, exposed_reports(reports.read(), storms.read()))
+    none_yet = exposed_reports(reports.read(before=0), storms.read(before=0))
+    matches = table("exposed_reports", REPORT_KEY, none_yet)
 
     def match_arrivals(arrivals: DataFrame, batch: int) -> None:
         arrivals = materialize(arrivals, "arrivals")

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -64,6 +65,28 @@ def test_shuffled_batches_and_a_stop_give_the_batch_result(
     assert_table(result, defined(name, awkward_dir))
 
 
+@pytest.mark.parametrize(
+    ("name", "offsets"), [("stream_drop_alerts", range(-3, 4)), ("stream_exposed_reports", [-1, 0])]
+)
+def test_one_month_of_all_districts_reads_only_the_months_around_it(
+    spark, sample_dir, tmp_path, monkeypatch, name, offsets
+):
+    def note_and_read(table, layout, read=KeyedTable._rows):
+        months.append({int(bucket) - (2020 * 12 + 1) for bucket in layout})
+        return read(table, layout)
+
+    for table in ("province_aliases", "cyclone_events"):
+        deliver(tmp_path, table, load(sample_dir, table))
+    late, months = ((pc.field("year") == 2020) & (pc.field("mes") == "Feb")), []
+    deliver(tmp_path, "dose_reports", load(sample_dir, "dose_reports").filter(~late))
+    JOBS[name](spark, str(tmp_path), f"{tmp_path}/out")
+    deliver(tmp_path, "dose_reports", load(sample_dir, "dose_reports").filter(late))
+    monkeypatch.setattr(KeyedTable, "_rows", note_and_read)
+    assert_table(JOBS[name](spark, str(tmp_path), f"{tmp_path}/out"), defined(name, sample_dir))
+    *by_the_batch, for_the_result = months
+    assert set().union(*by_the_batch) <= set(offsets) and len(for_the_result) > len(offsets)
+
+
 def test_every_report_is_counted_or_quarantined(spark, sample_dir, tmp_path):
     latest = JOBS["stream_latest_reports"](spark, sample_dir, str(tmp_path))
     rejected = spark.read.parquet(f"{tmp_path}/quarantine/unusable_reports")
