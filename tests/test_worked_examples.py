@@ -167,3 +167,147 @@ def test_near_names_are_those_that_comparing_all_pairs_finds(spark):
     left, right = (frame(spark, names, f"{side} string").distinct() for side in "ab")
     expected = left.join(right).selectExpr("*", "levenshtein(a, b) AS distance")
     assert_rows(near_names(left, right, 2), rows_of(expected.filter("distance <= 2")))
+
+
+def humidity(by_month, province="Sul"):
+    """One reading in the first week of each of some early months of 2020."""
+    weeks = {1: 1, 2: 5, 3: 9, 4: 14, 5: 18}
+    fixed = {"province": province, "year": 2020, "received_at": day(0)}
+    return [fixed | {"week": weeks[month], "rh": value} for month, value in by_month.items()]
+
+
+def test_each_fallback_for_weather_includes_the_fills_before_it(run):
+    readings = humidity({1: 10, 3: 40, 4: 70}) + humidity({1: 50}, "Centro")
+    doses = reports({1: 1}, province="Norte")
+    filled = run("imputed_weather", weather_weeks=readings, dose_reports=doses)
+    found = {row[:3]: row for row in filled.collect()}
+    expected = {
+        ("sul", 2019, 12): (10, "neighbour"),
+        ("sul", 2020, 2): (25, "neighbour"),
+        ("sul", 2020, 3): (40, "observed"),
+        ("sul", 2020, 6): (37.5, "province"),
+        ("norte", 2020, 1): (43.75, "global"),
+    }
+    assert {key: (found[key].rh, found[key].rh_source) for key in expected} == expected
+    assert (found["sul", 2020, 1].tp, found["sul", 2020, 1].tp_source) == (0, "observed")
+    assert [row.temperature_avg_source for row in found.values()] == ["none"] * 3 * 72
+
+
+def test_a_long_gap_is_filled_from_both_ends(run):
+    filled = run("iterative_neighbour_fill", weather_weeks=humidity({1: 10, 5: 50}))
+    chosen = filled.filter("measure = 'rh' AND year * 100 + month IN (202002, 202003, 202212)")
+    expected = [(2, 10.0, 1), (3, 30.0, 2), (12, 50.0, 31)]
+    assert_rows(chosen.select("month", "value", "fill_round"), expected)
+
+
+def test_the_three_definitions_of_missing_differ(run):
+    doses = reports({1: 0, 2: 0, 3: 80, 4: None})
+    tables = run("missingness_tables", dose_reports=doses, cyclone_events=storms(4))
+    counts = {row[:4]: row.row_count for row in tables.collect()}
+    expected = {
+        ("flag", "concurrent"): [71, 0, 0, 1],
+        ("rate", "pm1"): [0, 1, 69, 2],
+        # The first two reports lack their lags, which unlike the doses are not filled with 0.
+        ("columns", "lag1"): [2, 0, 69, 1],
+    }
+    cells = list(itertools.product((0, 1), repeat=2))
+    assert {table: [counts[*table, *cell] for cell in cells] for table in expected} == expected
+    assert len(counts) == 36
+
+
+def test_a_skipped_month_makes_a_drop_by_rows_that_is_none_by_months(run):
+    found = run("lag_label_agreement", dose_reports=reports({1: 0, 2: 0, 3: 80, 4: 40, 6: 20}))
+    assert_rows(found, [("sul", 5, 1, 1, 0, 3, 0.8)])
+
+
+def test_the_profile_counts_calendar_rows_too(run):
+    doses, readings = reports({1: 0, 2: 0, 3: 80, 4: 40, 6: 20}), humidity({1: 50}, "Norte")
+    tables = {"dose_reports": doses, "weather_weeks": readings, "cyclone_events": storms(4)}
+    found = run("panel_profile", **tables)
+    by_province = [("sul", 1, 72, 5, 2, 1, 1), ("norte", 1, 72, 0, 0, 0, 0)]
+    assert_rows(found, [*by_province, ("", 2, 144, 5, 2, 1, 1)])
+
+
+def test_a_province_sums_its_districts_before_it_divides(run):
+    doses = reports({1: 0, 2: 0, 3: 80, 4: 40}) + reports({1: 0, 2: 0, 3: 100, 4: 100}, 2)
+    found = run("province_month_completion", dose_reports=doses, cyclone_events=storms(4))
+    april = ("sul", 2020, 4, 2, 200.0, 140.0, 0.7, -2 / 9, 1, 1)
+    assert_rows(found.filter("drop_flag = 1 OR cyclone_exposure = 1"), [april])
+
+
+def test_drops_are_set_against_each_lag_of_a_storm(run):
+    doses = reports({1: 0, 2: 0, 3: 80, 4: 40, 5: 40, 6: 40, 7: 40})
+    found = run("drop_cyclone_association", dose_reports=doses, cyclone_events=storms(4))
+    expected = [(lag, 1, 3, 0.0, 33.33, -33.33, 0.0, 1.0) for lag in (1, 2, 3)]
+    expected += [(0, 1, 3, 100.0, 0.0, 100.0, 0.444, 0.505), (4, 0, 4, None, 25.0, *[None] * 3)]
+    assert_rows(found, expected)
+
+
+def test_weather_is_paired_with_the_rates_of_later_months(run):
+    doses, readings = reports({1: 0, 2: 0, 3: 80, 4: 40, 5: 60}), humidity({3: 90, 4: 50})
+    found = run("weather_drop_correlation", dose_reports=doses, weather_weeks=readings)
+    expected = [("rh", 1, 2, -1.0, 90.0, 50.0), ("rh", 2, 1, None, None, 90.0)]
+    assert_rows(found.filter("measure = 'rh'"), expected)
+
+
+def test_spellings_are_counted_apart_and_named_alike(run):
+    found = run(
+        "province_spellings",
+        dose_reports=reports({1: 1, 2: 1}, province=" Zambézia\t"),
+        weather_weeks=humidity({1: 1}, "Prov. Zambezia") + humidity({1: 1}, " "),
+        cyclone_events=storms(1, affected_areas="Prov. Zambezia"),
+        province_aliases=[{"rule_id": 1, "old_text": "prov. ", "new_text": ""}],
+    )
+    named = [(" Zambézia\t", "zambezia", 2, 0, 0), ("Prov. Zambezia", "zambezia", 0, 1, 1)]
+    assert_rows(found, [*named, (" ", None, 0, 1, 0)])
+
+
+def test_a_rejected_row_gets_the_first_reason_that_applies(run):
+    doses = reports({1: 1}, year=19, mes="Fev") + reports({2: 1}, mes="Fev") + reports({3: None})
+    others = {"weather_weeks": humidity({1: 1}, " "), "cyclone_events": storms(13)}
+    expected = [
+        ("dose", 101, "Sul", 19, "Fev", "year"),
+        ("dose", 102, "Sul", 2020, "Fev", "period"),
+        ("weather", None, " ", 2020, "1", "province"),
+        ("cyclone", None, "SUL", 2020, "13", "period"),
+    ]
+    assert_rows(run("rejected_rows", dose_reports=doses, **others), expected)
+
+
+def test_a_landfall_may_lie_in_its_period_and_yet_in_another_month(run):
+    events = storms(6, period_of_occurring="27 June to 2 July 2020", landfall="7/1/2020")
+    events += storms(2, period_of_occurring="9 to 3 May 2020", landfall="2/30/2020")
+    found = run("cyclone_date_check", cyclone_events=events * 2)
+    dates = (date(2020, 7, 1), date(2020, 6, 27), date(2020, 7, 2))
+    assert_rows(found.select(found.columns[5:]), [(*dates, False, True), (None,) * 5])
+
+
+def logged_scores():
+    folds = {(0, 0): [(1, 0.9), (0, 0.1)], (0, 1): [(1, 0.2)]}
+    folds[1, 0] = [(1, 0.9), (0, 0.9), (0, 0.1), (0, 0.1)]
+    return [
+        {"run_name": "full", "repeat_no": repeat, "fold": fold, "actual": actual, "proba": proba}
+        for (repeat, fold), scores in folds.items()
+        for actual, proba in scores
+    ]
+
+
+def test_metrics_are_averaged_over_folds_and_then_over_repeats(run):
+    found = run("cv_metric_comparison", score_log=logged_scores())
+    means = {"accuracy": 0.625, "f1": 0.583, "roc_auc": 0.917, "recall": 0.75, "precision": 0.5}
+    assert_rows(found, [(metric, mean, *[None] * 4) for metric, mean in means.items()])
+
+
+def test_a_score_on_the_cutoff_counts_as_a_drop(run):
+    curve = run("roc_curve_points", score_log=logged_scores()).filter("cutoff_pct IN (20, 21, 91)")
+    expected = [(20, 3, 1, 0, 3, 1.0, 0.25, 0.75, 6 / 7), (91, 4, 0, 3, 0, 0.0, 0.0, 0.0, 0.0)]
+    assert_rows(curve.drop("run_name"), [*expected, (21, 3, 1, 1, 2, 2 / 3, 0.25, 2 / 3, 2 / 3)])
+
+
+def test_logged_contributions_rank_by_size_and_then_by_name(run):
+    entries = [("rh", -3.0), ("rh", 1.0), ("tp", 2.0), ("tp", None), (None, 9.0), ("dose", 0.5)]
+    listed = [{"feature": feature, "amount": amount} for feature, amount in entries]
+    log = [{"run_name": "full", "contributions": listed}]
+    found = run("logged_attribution_summary", score_log=log)
+    expected = [("rh", 2, 2.0, 3.0, 0.5, 1), ("tp", 1, 2.0, 2.0, 1.0, 2)]
+    assert_rows(found.drop("run_name"), [*expected, ("dose", 1, 0.5, 0.5, 1.0, 3)])
