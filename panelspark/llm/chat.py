@@ -18,6 +18,8 @@ TURNS_PER_PART = 1024
 # Two independent 64-bit hashes, so that even 10^12 prefixes do not collide.
 _HALVES = ("high", "low")
 _PART = ["conv_id", "part"]
+# The order of the roles within one exchange.
+_ROLES = ("system", "user", "assistant")
 
 
 class Template(NamedTuple):
@@ -30,20 +32,26 @@ class Template(NamedTuple):
 
 
 def format_conversations(
-    log: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
+    log: DataFrame,
+    template: Template = Template(),
+    turns_per_part: int = TURNS_PER_PART,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Render the maximal conversations of a log of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A conversation goes if its roles and texts, in turn order, begin a longer one; how either one
     numbers its turns does not matter. Of equal ones the smallest id stays, and ``copies`` counts
-    them. The result has ``conv_id``, ``part``, ``n_turns``, ``copies``, ``text``, and
-    ``trained_spans``: the half-open character ranges of what the trained role says, with its
-    closing mark. A conversation is one row, unless the log has more than ``turns_per_part`` rows of
-    it. Its range of turn numbers is then cut evenly into parts of about that many.
-
-    A null role or text is empty. Repeated rows count once. Turns that share a number are ordered by
-    role, initial and hash, and those without one come first. Rows without a ``conv_id`` belong to
-    no conversation and are left out. No rows give no rows, and other columns are ignored.
+    them. The result has one row per conversation, however long: ``conv_id``, ``n_turns``,
+    ``copies``, ``text``, and ``trained_spans``, the half-open character ranges of what the trained
+    role says, with its closing mark.
+
+    A conversation with more than ``turns_per_part`` turn numbers is worked on in even parts of its
+    range of numbers, which changes only the plan. With ``in_parts``, each ``part`` stays a row.
+
+    A null role or text is empty. Repeated rows count once. Turns that share a number are ordered as
+    system, user, assistant and other roles, then by initial and hash; those without one come first.
+    Rows without a ``conv_id`` belong to no conversation and are left out. No rows give no rows, and
+    other columns are ignored.
     """
     turns = _turns(log, turns_per_part)
     digests = F.col("turns.digest").alias("digests")
@@ -54,8 +62,13 @@ def format_conversations(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("copies")
     )
     maximal = distinct.join(_continued_prefixes(terms), list(_HALVES), "left_anti")
-    wanted = parts.select(*_PART).join(maximal.select("conv_id", "copies"), "conv_id")
-    return _render(_parts(turns, "text").join(wanted, _PART), template)
+    counted = parts.select(*_PART, F.count("*").over(Window.partitionBy("conv_id")).alias("parts"))
+    wanted = counted.join(maximal.select("conv_id", "copies"), "conv_id")
+    texts = _render(_parts(turns, "text").join(materialize(wanted, "chat_wanted"), _PART), template)
+    if in_parts:
+        return texts.drop("parts")
+    whole = texts.filter("parts = 1").drop("part", "parts")
+    return whole.unionByName(_join_parts(texts.filter("parts > 1")))
 
 
 def _turns(log: DataFrame, turns_per_part: int) -> DataFrame:
@@ -64,10 +77,13 @@ def _turns(log: DataFrame, turns_per_part: int) -> DataFrame:
     turns = log.select("conv_id", "turn", *said).dropna(subset="conv_id")
     number = F.col("turn").cast("double")
     extents = turns.groupBy("conv_id").agg(
-        F.count("*").alias("rows"), F.min(number).alias("first"), F.max(number).alias("last")
+        F.count("*").alias("rows"),
+        F.count_distinct("turn").alias("numbers"),
+        F.min(number).alias("first"),
+        F.max(number).alias("last"),
     )
-    long = materialize(extents.filter(F.col("rows") > turns_per_part), "long_chats")
-    step = F.greatest((F.col("last") - F.col("first")) / (F.col("rows") - 1), F.lit(1))
+    long = materialize(extents.filter(F.col("numbers") > turns_per_part), "long_chats")
+    step = F.greatest((F.col("last") - F.col("first")) / (F.col("numbers") - 1), F.lit(1))
     part = F.coalesce(F.floor((number - F.col("first")) / (step * turns_per_part)), F.lit(0))
     digest = F.struct(*(F.xxhash64(F.lit(half), "role", "text").alias(half) for half in _HALVES))
     return join_groups(turns, long, ["conv_id"], "left").withColumns(
@@ -77,7 +93,8 @@ def _turns(log: DataFrame, turns_per_part: int) -> DataFrame:
 
 def _parts(turns: DataFrame, *fields: str) -> DataFrame:
     """Each part's distinct ``turns`` in order, which further ``fields`` do not change."""
-    turn = F.struct("turn", "role", "initial", "digest", *fields)
+    rank = F.array_position(F.array(*map(F.lit, _ROLES), "role"), F.col("role")).cast("tinyint")
+    turn = F.struct("turn", rank.alias("rank"), "role", "initial", "digest", *fields)
     return turns.groupBy(*_PART).agg(F.sort_array(F.collect_set(turn)).alias("turns"))
 
 
@@ -137,8 +154,27 @@ def _render(parts: DataFrame, template: Template) -> DataFrame:
     return parts.select(
         "conv_id",
         "part",
+        "parts",
         F.size("turns").alias("n_turns"),
         "copies",
         F.array_join(F.transform("turns", rendered), "").alias("text"),
         F.aggregate("turns", nothing, advance)["spans"].alias("trained_spans"),
     )
+
+
+def _join_parts(texts: DataFrame) -> DataFrame:
+    def moved(span: Column) -> Column:
+        return F.struct(*((span[edge] + F.col("offset")).alias(edge) for edge in ("start", "end")))
+
+    offset = _before(F.sum(F.length("text")), Window.partitionBy("conv_id").orderBy("part"))
+    part = F.struct("part", "text", F.transform("trained_spans", moved).alias("spans"))
+    in_order = F.sort_array(F.collect_list(part))
+    return (
+        texts.withColumn("offset", offset)
+        .groupBy("conv_id", "copies")
+        .agg(
+            F.sum("n_turns").cast("int").alias("n_turns"),
+            F.array_join(in_order["text"], "").alias("text"),
+            F.flatten(in_order["spans"]).alias("trained_spans"),
+        )
+    )

@@ -27,7 +27,8 @@ def test_exactly_the_maximal_conversations_stay(spark, turns_per_part):
             expected[n, len(covering)] = "".join(f"[{role}:{text}]" for role, text in chat)
 
     found = {}
-    parts = format_conversations(frame(spark, log, LOG).repartition(3), SHORT, turns_per_part)
+    table = frame(spark, log, LOG).repartition(3)
+    parts = format_conversations(table, SHORT, turns_per_part, in_parts=True)
     for row in parts.orderBy("part").collect():
         assert row.n_turns <= turns_per_part
         found[row.conv_id, row.copies] = found.get((row.conv_id, row.copies), "") + row.text
@@ -48,13 +49,31 @@ def test_snapshots_collapse_however_their_turns_are_numbered(spark, turns_per_pa
         for conv_id, numbers in numberings.items()
         for place, number in enumerate(numbers)
     ]
-    result = format_conversations(frame(spark, log, LOG), SHORT, turns_per_part)
+    result = format_conversations(frame(spark, log, LOG), SHORT, turns_per_part, in_parts=True)
     parts = result.orderBy("part").collect()
     assert {(row.conv_id, row.copies) for row in parts} == {(3, 2)}
     assert [row.n_turns for row in parts] == ([3, 3, 1] if turns_per_part == 3 else [7])
     assert "".join(row.text for row in parts) == "".join(f"[user:line {n}]" for n in range(7))
 
 
+def test_neither_length_nor_repeats_cut_a_conversation(spark):
+    roles = ("user", "assistant")
+    log = [(1, number, roles[number % 2], f"t{number}") for number in range(1026)]
+    log += [(2, number * 1000, roles[number % 2], f"s{number}") for number in range(4)] * 300
+    rows = format_conversations(frame(spark, log * 2, LOG), SHORT).orderBy("conv_id").collect()
+    assert [row.n_turns for row in rows] == [1026, 4]
+    assert rows[0].text == "".join(f"[{role}:{text}]" for *_, role, text in log[:1026])
+    said = [row.text[start:end] for row in rows for start, end in row.trained_spans]
+    assert said == [f"{text}]" for *_, text in log[1:1030:2]]
+
+
+def test_a_question_precedes_the_answer_that_shares_its_number(spark):
+    log = [(1, 0, "assistant", "A"), (1, 0, "a tool", "T"), (1, 0, "user", "Q")]
+    log += [(1, 0, "system", "S"), (2, 0, "user", "Q"), (2, 0, "system", "S")]
+    result = format_conversations(frame(spark, log, LOG), SHORT)
+    assert_rows(result.select("text"), [("[system:S][user:Q][assistant:A][a tool:T]",)])
+
+
 def test_odd_rows(spark):
     long = "é" * 300_000
     log = [(1, 0, "user", "hi"), (1, 0, "user", "hi"), (2, 1, "user", "hi"), (2, 5, None, None)]
