@@ -12,7 +12,7 @@ from panelspark.llm.arrays import HashSet, list_array, mix, run_starts, sum_betw
 from panelspark.llm.texts import Texts, Words, per_text
 from panelspark.sources.workspace import materialize
 
-MAX_CUES = 20_000
+MAX_CUES = 1_000_000
 # A cue's likelihood-ratio statistic; chance reaches this for one word in twenty million.
 _CUE_SIGNIFICANCE = 30
 # Cues come in grades, by the share of faulty texts among those that have them.
@@ -52,10 +52,15 @@ class Classifier:
         return per_text(judge, "array<double>", text)
 
 
-def fit_classifier(examples: DataFrame, faults: Sequence[str]) -> Classifier:
-    """Fit on a stored, bounded sample with a ``text`` and a nullable boolean for each fault."""
+def fit_classifier(
+    examples: DataFrame, faults: Sequence[str], max_cues: int = MAX_CUES
+) -> Classifier:
+    """Fit on a stored, bounded sample with a ``text`` and a nullable boolean for each fault.
+
+    The cues travel with every task, so more than ``max_cues`` for one fault are an error.
+    """
     examples = examples.select("text", *(F.col(fault).cast("int") for fault in faults))
-    cues = _select_cues(examples, faults)
+    cues = _select_cues(examples, faults, max_cues)
     features = per_text(lambda texts: _rows(_features(texts, cues)), "array<double>", F.col("text"))
     sample = examples.select(F.xxhash64("text").alias("order"), features.alias("x"), *faults)
     sample = sample.toArrow().sort_by("order")
@@ -73,7 +78,7 @@ def fit_classifier(examples: DataFrame, faults: Sequence[str]) -> Classifier:
     return Classifier(cues, weights, priors)
 
 
-def _select_cues(examples: DataFrame, faults: Sequence[str]) -> list[list[HashSet]]:
+def _select_cues(examples: DataFrame, faults: Sequence[str], max_cues: int) -> list[list[HashSet]]:
     """For each fault and grade, the words and stems that are significantly found with it."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,15 +110,17 @@ def _select_cues(examples: DataFrame, faults: Sequence[str]) -> list[list[HashSe
         strengths.append(F.when(telling, statistic).alias(fault))
     found = materialize(totals.select("*", *strengths).dropna("all", subset=faults), "cues")
 
-    def strongest(fault: str) -> list[HashSet]:
-        best = found.dropna(subset=fault).orderBy(F.desc(fault), "term").limit(MAX_CUES)
-        columns = best.select("term", f"faulty_{fault}", f"sound_{fault}").toArrow().columns
+    def by_grade(fault: str) -> list[HashSet]:
+        own = found.dropna(subset=fault).limit(max_cues + 1)
+        columns = own.select("term", f"faulty_{fault}", f"sound_{fault}").toArrow().columns
         terms, faulty, sound = (column.to_numpy() for column in columns)
+        if len(terms) > max_cues:
+            raise ValueError(f"{fault} has more than {max_cues} cues; raise max_cues")
         share = faulty / (faulty + sound)
         graded = (terms[(low < share) & (share <= high)] for low, high in _GRADES)
         return [HashSet(np.sort(each.view(np.uint64))) for each in graded]
 
-    return [strongest(fault) for fault in faults]
+    return [by_grade(fault) for fault in faults]
 
 
 def _surprise(observed: Column, expected: Column) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.llm.evidence import fit_classifier
+from panelspark.llm.evidence import MAX_CUES, fit_classifier
 from panelspark.llm.frames import bounded_sample, filter_by_keys, join_groups
 from panelspark.sources.workspace import materialize
 
@@ -36,6 +36,7 @@ def score_documents(
     max_labelled: int = MAX_LABELLED,
     threshold: float = 0.5,
     seed: int = 0,
+    max_cues: int = MAX_CUES,
 ) -> DataFrame:
     """Judge each row of ``docs`` (``doc_id``, ``text``), whose host and path ``site`` gives.
 
@@ -49,11 +50,12 @@ def score_documents(
     host or path is a site like any other. Repeated rows each count and get equal results. A null
     label is no label, conflicting labels count as faulty, and a row without an id is judged but
     teaches nothing. A fault without labelled examples of both kinds rejects nothing. No rows give
-    no rows, and other columns are ignored.
+    no rows, and other columns are ignored. A very long text is read whole, with some twenty times
+    its size in memory. More than ``max_cues`` telling words for a fault are an error.
     """
     written = F.coalesce(F.col("text").rlike(r"(?U)\S"), F.lit(False))
     examples = _examples(docs.filter(written), docs, labels, faults, max_labelled, seed)
-    classifier = fit_classifier(examples, list(faults))
+    classifier = fit_classifier(examples, list(faults), max_cues)
     judged = docs.select(
         "doc_id",
         _row_key(site).alias("row_key"),

@@ -1,10 +1,11 @@
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from panelspark.llm.quality import keep_good_documents, score_documents, url_site
-from panelspark.llm.queries import document_site, label_faults
+from panelspark.llm.queries import document_quality, document_site, label_faults
 from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.builders import prose
 
@@ -47,6 +48,58 @@ def test_the_site_decides_where_the_text_cannot_and_small_sites_are_shrunk(spark
     assert tiny.site_junk < 0.7 < 0.9 < fresh.site_junk
 
 
+def test_the_query_equals_a_plain_calculation_of_the_posteriors(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    hosts, paths = chance.geometric(0.25, 400), chance.geometric(0.5, 400)
+    spoiled = chance.random(400) < (hosts % 3 + paths % 2) / 5 + 0.05
+    texts = [junk(n) if bad else prose(60, n) for n, bad in enumerate(spoiled)]
+    rows = list(zip(range(400), texts, map(str, hosts), map(str, paths)))
+    frame(spark, rows, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(n, int(not spoiled[n]), 0) for n in range(100)]
+    frame(spark, labels, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    found = document_quality(spark, str(tmp_path)).toPandas()
+
+    def strength(parents, level):
+        excess = scale = 0.0
+        for parent in parents:
+            mean = parent.text_junk.mean()
+            for _, group in parent.groupby(level).text_junk:
+                by_chance = mean * (1 - mean) * (1 - len(group) / len(parent))
+                excess += len(group) * (group.mean() - mean) ** 2 - by_chance
+                scale += by_chance * (len(group) - 1)
+        return scale / excess - 1
+
+    def odds(rate):
+        return rate / (1 - rate)
+
+    of_hosts = strength([found], "host")
+    of_paths = strength([group for _, group in found.groupby("host")], "path")
+    assert 2 < min(of_hosts, of_paths) < max(of_hosts, of_paths) < 100
+    for row in found.itertuples():
+        others = found.drop(row.Index)
+        same_host = others[others.host == row.host]
+        near, far = (same_host.text_junk[(same_host.path == row.path) == same] for same in (1, 0))
+        corpus = (others.text_junk.sum() + 0.5) / len(found)
+        host = (far.sum() + of_hosts * corpus) / (len(far) + of_hosts)
+        worth = max(1 / (1 / (len(far) + of_hosts) + 1 / of_paths), 2)
+        site = (near.sum() + worth * host) / (len(near) + worth)
+        posterior = odds(row.text_junk) / odds(spoiled[:100].mean()) * odds(site)
+        assert (row.site_junk, odds(row.p_junk)) == pytest.approx((site, posterior), rel=1e-5)
+        assert row.keep == (posterior <= 1) == (not spoiled[row.doc_id])
+
+
+def test_a_posterior_at_the_threshold_is_kept_and_cues_are_never_cut(spark):
+    docs = frame(spark, [(1, "some words", "a", "x")], DOCS)
+    settings = (frame(spark, [], LABELS), label_faults(), document_site())
+    posterior = score_documents(docs, *settings).first().p_junk
+    assert score_documents(docs, *settings, threshold=posterior).first().keep
+
+    docs = frame(spark, [(n, f"{n} {'buy now' * (n % 2)}", "a", "x") for n in range(80)], DOCS)
+    labels = frame(spark, [(n, 1 - n % 2, 0) for n in range(80)], LABELS)
+    with pytest.raises(ValueError, match="raise max_cues"):
+        score_documents(docs, labels, *settings[1:], max_cues=1)
+
+
 def test_odd_rows_have_defined_fates(spark):
     good = [(n, prose(60, n), "a", "x") for n in range(20)]
     good += [good[0], (None, prose(60, 50), None, None), (51, prose(100_000, 51), None, "x")]
