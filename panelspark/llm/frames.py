@@ -7,6 +7,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from panelspark.operators.balance import spread
 from panelspark.sources.workspace import materialize
 
 # The most groups, and the most fixed-width keys, that are ever broadcast.
@@ -93,6 +94,11 @@ def totals_before(
     return placed.withColumns(sums).drop(part, *offsets.values())
 
 
+def in_few_tasks(scan: DataFrame) -> DataFrame:
+    """One or two tasks per core, for work of which each task passes on a result of fixed size."""
+    return spread(scan).coalesce(2 * scan.sparkSession.sparkContext.defaultParallelism)
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a bounded value together with its classes, which executors need not have."""
 

@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.llm.arrays import ranges
-from panelspark.llm.frames import share
+from panelspark.llm.frames import in_few_tasks, share
 from panelspark.llm.length_buckets import MAX_SCORE, NO_SCORE, Bucket, Vectors, length_buckets
-from panelspark.operators.balance import spread
 from panelspark.operators.columns import union_all
 from panelspark.sources.workspace import materialize
 
@@ -68,7 +67,7 @@ def mine_hard_negatives(
     batches = math.ceil((anchors.agg(F.sum(each)).first()[0] or 1) / batch_numbers)
     batch_of = F.pmod(F.xxhash64("vec_id"), F.lit(batches))
     return union_all(
-        _mine_batch(spread(rows), anchors.filter(batch_of == batch).toArrow(), rule)
+        _mine_batch(in_few_tasks(rows), anchors.filter(batch_of == batch).toArrow(), rule)
         for batch in range(batches)
     )
 

@@ -4,9 +4,13 @@ Every vector is stored in the part that the router finds most probable, in block
 query goes to several of its most probable parts, where it is scored exactly. How many is measured:
 enough for a sample of queries to reach a target recall against a search of all rows.
 
+The blocks stay where they are stored. Bounded batches of queries are broadcast to them, and each
+task passes on only its best few per query, so what is shuffled grows with the queries alone.
+
 Tables have a ``vec_id`` and an ``embedding``. A row takes no part if it has no id, or if its vector
-is null, empty, zero, or has a null or non-finite component. Shorter vectors are padded with zeros.
-Rows that share an id are one vector, a fixed one of theirs. Other columns are ignored.
+is null, empty, zero, or has a null or non-finite component. Absent components count as zeros, and
+a very long vector widens no other. Rows that share an id are one vector, a fixed one of theirs.
+Other columns are ignored.
 """
 
 import math
@@ -15,17 +19,20 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.llm.arrays import list_array, list_parts, offsets_of, ranges, run_starts
-from panelspark.llm.frames import bounded_sample
+from panelspark.llm.arrays import list_parts, ranges, run_starts
+from panelspark.llm.frames import bounded_sample, in_few_tasks, share
 from panelspark.llm.routing import Router, fit_router, partition_graph
+from panelspark.operators.columns import union_all
 from panelspark.sources.workspace import materialize
 
 SAMPLE_SIZE = 10_000
 CALIBRATION_QUERIES = 400
 BLOCK_VECTORS = 2048
+QUERY_BATCH_BYTES = 32 << 20
 _GRAPH_NEIGHBOURS = 10
 _SAMPLE_PER_PART = 20
 _QUERIES_AT_ONCE = 1024
@@ -35,7 +42,8 @@ _QUERIES_AT_ONCE = 1024
 class Index:
     """Stored ``blocks`` of vectors by part and shard, and the ``sizes`` and ``shards`` by part.
 
-    A query searches ``probes`` parts, which gave the calibration queries ``recall``.
+    A query searches ``probes`` parts, which gave the calibration queries ``recall``. Queries are
+    taken in batches that, with their routes and results, have about ``batch_bytes``.
     """
 
     router: Router
@@ -44,6 +52,7 @@ class Index:
     shards: np.ndarray
     probes: int = 1
     recall: float = 1.0
+    batch_bytes: int = QUERY_BATCH_BYTES
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -71,7 +80,8 @@ def build_index(
     crowded part is split into shards of about ``block_vectors``. An empty table finds nothing.
     """
     vectors = materialize(_vectors(table), "vectors")
-    count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    # The router sees the components that at least a tenth of the vectors have.
+    count, width = vectors.agg(F.count("*"), F.percentile_approx(F.size("vector"), 0.9)).first()
     most = min(count, sample_size) // _SAMPLE_PER_PART
     parts = min(parts or round(math.sqrt(count) / 2), most)
     if parts < 2:
@@ -100,6 +110,11 @@ def _vectors(table: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(F.min("embedding").alias("vector"))
 
 
+def _width_class() -> Column:
+    """Vectors are padded only within their class, and so to less than twice their dimension."""
+    return F.floor(F.log2(F.size("vector"))).alias("width_class")
+
+
 def _single_part(width: int | None) -> Router:
     return Router(np.zeros(width or 1), np.zeros((width or 1, 1)), np.zeros(1))
 
@@ -119,7 +134,7 @@ def _store(vectors: DataFrame, router: Router, block_vectors: int) -> Index:
     shards = -(-sizes // block_vectors)
     shard = F.pmod(F.xxhash64("id"), F.lit(shards)[F.col("part").cast("int")]).alias("shard")
     members = F.collect_list(F.struct("id", "vector")).alias("members")
-    blocks = materialize(placed.groupBy("part", shard).agg(members), "index")
+    blocks = materialize(placed.groupBy("part", shard, _width_class()).agg(members), "index")
     return Index(router, blocks, sizes, shards)
 
 
@@ -140,48 +155,82 @@ def _search(index: Index, queries: DataFrame, k: int) -> DataFrame:
 
 
 def _nearest(index: Index, queries: DataFrame, k: int) -> DataFrame:
-    router, sizes, shards, probes = index.router, index.sizes, index.shards, index.probes
-    width = len(router.centre)
+    router, sizes, probes = index.router, index.sizes, index.probes
+
+    def route(vectors: pa.Array) -> Iterator[bytes]:
+        for first in range(0, len(vectors), _QUERIES_AT_ONCE):
+            some = _matrix(vectors.slice(first, _QUERIES_AT_ONCE), len(router.centre))
+            preferences = router.preferences(some)
+            seen = np.cumsum(sizes[preferences], axis=1) - sizes[preferences]
+            probed = (np.arange(len(sizes)) < probes) | (seen <= k)
+            by_part = np.take_along_axis(probed, np.argsort(preferences, axis=1), axis=1)
+            yield from map(bytes, by_part)
+
+    routes = F.arrow_udf(lambda vectors: pa.array(route(vectors), pa.binary()), "binary")
+    probed = routes("vector") if probes < len(sizes) else F.lit(b"\x01" * len(sizes))
+    routed = queries.select("*", _width_class(), probed.alias("probed"))
+    total = queries.agg(F.sum(8 * F.size("vector") + len(sizes) + 32 * k)).first()[0]
+    batches = math.ceil((total or 1) / index.batch_bytes)
+    routed = materialize(routed, "queries") if batches > 1 else routed
+    batch_of = F.pmod(F.xxhash64("id"), F.lit(batches))
+    return union_all(
+        _search_batch(index, routed.filter(batch_of == batch).toArrow(), k)
+        for batch in range(batches)
+    )
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), _QUERIES_AT_ONCE):
-                some = batch.slice(first, _QUERIES_AT_ONCE)
-                preferences = router.preferences(_matrix(some["vector"], width))
-                seen = np.cumsum(sizes[preferences], axis=1) - sizes[preferences]
-                probed = ((np.arange(len(sizes)) < probes) | (seen <= k)) & (sizes[preferences] > 0)
-                order = np.argsort(preferences[probed], kind="stable")
-                parts, askers = preferences[probed][order], np.nonzero(probed)[0][order]
-                starts, asking = run_starts(parts), some.take(askers).to_struct_array()
-                lists = list_array(asking, np.append(starts, len(parts)))
-                columns = [parts[starts], shards[parts[starts]], lists]
-                yield pa.record_batch(columns, ["part", "shards", "queries"])
+
+def _search_batch(index: Index, routed: pa.Table, k: int) -> DataFrame:
+    """The stored result for queries whose ``probed`` bytes say which parts they visit."""
+    parts, shared = len(index.sizes), share(index.blocks.sparkSession, routed.combine_chunks())
 
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, found, held = shared.value, [], 0
+        asking, classes = table.select(["id", "vector"]), table["width_class"].to_numpy()
+        probed = np.frombuffer(b"".join(table["probed"].to_pylist()), bool).reshape(-1, parts)
         for batch in batches:
-            for part, asking, members in zip(*batch.columns):
-                found = _best(asking.values, members.values, width, k)
-                yield found.append_column("part", pa.repeat(part, len(found)))
-
-    packed = f"part long, shards long, queries array<{queries.schema.simpleString()}>"
-    each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    visits = queries.mapInArrow(route, packed).withColumn("shard", each_shard)
-    meetings = visits.join(index.blocks.hint("merge"), ["part", "shard"])
-    found = meetings.select("part", "queries", "members").mapInArrow(
-        rerank, "query_id long, vec_id long, score double, part long"
-    )
+            for part, members in zip(*batch.columns):
+                for askers in _alike_groups(np.flatnonzero(probed[:, part.as_py()]), classes):
+                    best = _best(asking.take(askers), members.values, k)
+                    found.append(best.append_column("part", pa.repeat(part, len(best))))
+                    held += len(best)
+                    if held > 2 * k * len(table):
+                        found, held = [_first_per_query(pa.concat_batches(found), k)], 0
+        if found:
+            yield _first_per_query(pa.concat_batches(found), k)
+
+    blocks = in_few_tasks(index.blocks.select("part", "members"))
+    found = blocks.mapInArrow(rerank, "query_id long, vec_id long, score double, part long")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(nearest_first)).filter(F.col("rank") <= k)
+    ranked = found.withColumn("rank", F.row_number().over(nearest_first))
+    try:
+        return materialize(ranked.filter(F.col("rank") <= k), "neighbours")
+    finally:
+        shared.destroy()
+
+
+def _alike_groups(askers: np.ndarray, classes: np.ndarray) -> Iterator[np.ndarray]:
+    for width_class in np.unique(classes[askers]):
+        alike = askers[classes[askers] == width_class]
+        yield from np.array_split(alike, math.ceil(len(alike) / _QUERIES_AT_ONCE))
 
 
-def _best(queries: pa.Array, members: pa.Array, width: int, k: int) -> pa.RecordBatch:
+def _first_per_query(found: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    queries, ids, scores = (found[name].to_numpy() for name in ("query_id", "vec_id", "score"))
+    order = np.lexsort([ids, -scores, queries])
+    firsts = run_starts(queries[order])
+    return found.take(order[ranges(firsts, np.minimum(np.diff(firsts, append=len(order)), k))])
+
+
+def _best(queries: pa.Table, members: pa.Array, k: int) -> pa.RecordBatch:
     """The ``k`` best of a block for each query.
 
     A matrix product draws up a shortlist, with room for its rounding. The shortlist is summed again
     in the order of the components, so that equal vectors tie wherever they are stored.
     """
-    query_ids, ids = queries.field("id").to_numpy(), members.field("id").to_numpy()
-    asking, stored = (_matrix(each.field("vector"), width) for each in (queries, members))
+    query_ids, ids = queries["id"].to_numpy(), members.field("id").to_numpy()
+    both = queries["vector"], members.field("vector")
+    width = min(pc.max(pc.list_value_length(vectors)).as_py() for vectors in both)
+    asking, stored = (_matrix(vectors, width) for vectors in both)
     others = query_ids[:, None] != ids
     rough = np.where(others, asking @ stored.T, -np.inf)
     place = max(len(ids) - k, 0)
@@ -192,18 +241,14 @@ def _best(queries: pa.Array, members: pa.Array, width: int, k: int) -> pa.Record
     scores = np.zeros(len(rows))
     for left, right in zip(asking.T.copy(), stored.T.copy()):
         scores += left[rows] * right[columns]
-    counts = np.bincount(rows, minlength=len(asking))
-    order = np.lexsort([ids[columns], -scores, rows])
-    best = order[ranges(offsets_of(counts)[:-1], np.minimum(counts, k))]
-    return pa.record_batch(
-        {"query_id": query_ids[rows[best]], "vec_id": ids[columns[best]], "score": scores[best]}
-    )
+    shortlist = {"query_id": query_ids[rows], "vec_id": ids[columns], "score": scores}
+    return _first_per_query(pa.record_batch(shortlist), k)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The first ``width`` components in double precision, padded with zeros."""
     values, offsets = list_parts(vectors)
-    lengths = np.diff(offsets)
-    matrix = np.zeros((len(lengths), lengths.max(initial=width)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values.to_numpy()
-    return matrix[:, :width]
+    lengths = np.minimum(np.diff(offsets), width)
+    matrix = np.zeros((len(lengths), width))
+    matrix[np.arange(width) < lengths[:, None]] = values.to_numpy()[ranges(offsets[:-1], lengths)]
+    return matrix

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +71,17 @@ def test_odd_rows_and_ties(spark):
     assert_rows(exact_search(table, table, 2), brute_force(usable, list(usable), 2))
 
 
+def test_a_very_long_vector_widens_no_other_and_batches_change_nothing(spark):
+    points = np.random.default_rng(0).normal(size=(2000, 4)).tolist()
+    long = [[1.0] * 300_000, [0.5] * 400_000]
+    table = frame(spark, list(enumerate(points + long)), VECTORS)
+    index, queries = build_index(table, 3), table.filter("vec_id % 100 = 0")
+    assert len(index.router.centre) == 4
+    found = rows_of(index.search(queries, 3))
+    assert (2000, 1, 2001, 150_000.0) in found and len(found) == 3 * 21
+    assert_rows(replace(index, batch_bytes=1 << 20).search(queries, 3), found)
+
+
 def test_empty_tables(spark):
     none, one = frame(spark, [], VECTORS), frame(spark, [(1, [1.0, 2.0])], VECTORS)
     assert build_index(none, 3).search(one, 3).count() == 0
