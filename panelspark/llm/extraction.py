@@ -4,45 +4,51 @@ Labelled pages say how often each kind of token lies in the main text. With that
 scores +p and a tag log(p), so words always gain and tags always cost. One linear scan then finds
 the contiguous run of tokens with the highest sum. On a page without an ``article`` element, the
 headline's container adds a bounded bias, which long prose beside it outweighs.
+
+The same pages teach how far each element is to be trusted, by its names, tag, links and shape.
+Trust scales the scores of the tokens in it. A menu or an advert thus earns next to nothing and
+costs one tag, so the run can pass over it; and within the run, words of low trust are left out.
 """
 
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from panelspark.llm import markup
 from panelspark.llm.frames import bounded_sample
-from panelspark.llm.markup import Token
+from panelspark.llm.markup import CONTAINERS, LINK_WORD
+from panelspark.llm.page_features import BASE_LOG_ODDS, PRIOR_WEIGHTS, with_ancestors
+from panelspark.llm.page_tokens import FURNITURE, INSIDE, OUTSIDE, UNMARKED, Page, Token, blocks
 from panelspark.llm.texts import Texts, per_text
 
-MAX_LABELLED_PAGES = 2_000
-# Pages can invent tags without end; rarer ones than these keep their priors.
-_MAX_KINDS = 5_000
+MAX_LABELLED_PAGES, MAX_PATTERNS = 2_000, 500_000
 # A prior rate counts as this many observed tokens.
 _PRIOR_TOKENS = 20
 # The rates that are assumed before any page is seen; any other token has _USUAL_RATE.
-_PRIOR_RATES = {
-    **dict.fromkeys(markup.CONTAINERS, 0.005),
-    markup.FURNITURE: 0.1,
-    markup.LINK_WORD: 0.2,
-    "a": 0.5,
-    "li": 0.7,
-}
+_PRIOR_RATES = dict.fromkeys(CONTAINERS, 0.005) | {FURNITURE: 0.1, LINK_WORD: 0.2}
+_PRIOR_RATES |= {"a": 0.5, "li": 0.7}
 _USUAL_RATE = 0.9
 # A page that marks its article is believed until labels say otherwise.
-_ZONE_RATES = {markup.INSIDE: 0.95, markup.OUTSIDE: 0.01}
+_ZONE_RATES = {INSIDE: 0.95, OUTSIDE: 0.01}
+# How strongly a feature's weight is drawn to its prior, and how often all weights are revised.
+_PULL_TO_PRIOR, _REVISIONS = 0.1, 100
 
 
 @dataclass(frozen=True)
 class Weights:
-    """By zone and kind of token, the share that is main text. Unmarked pages use that of all."""
+    """The share of main text by zone and kind of token, and the weights of elements' features.
+
+    Unmarked pages use the ``rates`` of all zones.
+    """
 
     rates: Mapping[tuple[str, str], float] = field(default_factory=dict)
+    features: Mapping[str, float] = field(default_factory=PRIOR_WEIGHTS.copy)
 
     def rate(self, zone: str, kind: str) -> float:
         """The learned rate, or else the prior."""
@@ -52,14 +58,14 @@ class Weights:
     def score(self, token: Token) -> float:
         """Positive for words, negative for everything else."""
         rate = self.rate(token.zone, token.kind)
-        return token.bias + (token.count * rate if token.text else math.log(rate))
+        return token.bias + token.trust * (token.count * rate if token.text else math.log(rate))
 
     def main_text(self, html: str) -> str:
-        """The blocks of the best run of tokens, one per line."""
-        tokens = markup.tokenize(html)
+        """The trusted words of the best run of tokens, one block per line."""
+        tokens = Page(html, self.features).tokens()
         start, stop = best_run(map(self.score, tokens))
-        touched = (text for a, b, text in markup.blocks(tokens) if a < stop and b >= start)
-        return "\n".join(touched)
+        touched = (b.trusted_text for b in blocks(tokens) if b.first < stop and b.last >= start)
+        return "\n".join(filter(None, touched))
 
 
 def best_run(scores: Iterable[float]) -> tuple[int, int]:
@@ -75,42 +81,73 @@ def best_run(scores: Iterable[float]) -> tuple[int, int]:
 
 
 def extract_text(pages: DataFrame, weights: Weights) -> DataFrame:
-    """Add the main ``text`` of each row's whole ``html``, in a single scan.
+    """Add the main ``text`` of each row's whole ``html``, however long, in a single scan.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by line breaks. A block that the best run touches is kept whole, and of equal runs the
-    first wins. Null or empty html, or a page of nothing but furniture, gives the empty text. Rows
-    are treated one by one, repeated ones too. An earlier ``text`` is replaced, and the other
-    columns pass through.
+    joined by line breaks. The best run never cuts a block short, and of equal runs the first wins.
+    Null or empty html, or a page of nothing but furniture, gives the empty text. Rows are treated
+    one by one, repeated ones too. An earlier ``text`` is replaced, and the other columns pass
+    through.
     """
     return pages.withColumn("text", _per_page(weights.main_text))
 
 
 def fit_weights(
-    pages: DataFrame, label: str | None = None, max_pages: int = MAX_LABELLED_PAGES, seed: int = 0
+    pages: DataFrame,
+    label: str | None = None,
+    max_pages: int = MAX_LABELLED_PAGES,
+    seed: int = 0,
+    max_patterns: int = MAX_PATTERNS,
 ) -> Weights:
     """Learn from at most ``max_pages`` rows with a ``page_id`` and ``html``.
 
     ``label`` names a column with a page's true main text, one block per line. Without it, pages
-    that mark their text with an ``article`` or ``main`` element label themselves. Pages without an
-    id or a label teach nothing, those that share an id count once, and none leave the priors.
+    that mark their text with an ``article`` or ``main`` element label themselves, and are then read
+    without that mark. Pages without an id or a label teach nothing, those that share an id count
+    once, and none leave the priors. More than ``max_patterns`` kinds of tokens and elements are an
+    error; none is ever dropped.
     """
     truth = F.col(label) if label else F.lit(None).cast("string")
     known = pages.select("page_id", "html", truth.alias("truth")).dropna(subset="html")
     sample = bounded_sample(known.dropna() if label else known, "page_id", max_pages, seed)
     counted = sample.select(*(F.make_valid_utf8(name) for name in ("html", "truth"))).mapInArrow(
-        _count_tokens, "zone string, kind string, tokens long, main long"
+        _count_patterns, "of_token boolean, pattern array<string>, seen long, main long"
     )
-    totals = counted.groupBy("zone", "kind").agg(F.sum("tokens").alias("tokens"), F.sum("main"))
-    frequent = totals.orderBy(F.desc("tokens"), "zone", "kind").take(_MAX_KINDS)
+    totals = counted.groupBy("of_token", "pattern").agg(F.sum("seen"), F.sum("main"))
+    patterns = sorted(totals.take(max_patterns + 1))
+    if len(patterns) > max_patterns:
+        raise ValueError(f"the pages have more than {max_patterns} patterns; raise max_patterns")
+    rates = _fit_rates(row for row in patterns if row.of_token)
+    return Weights(rates, PRIOR_WEIGHTS | _fit_features([r for r in patterns if not r.of_token]))
+
 
+def _fit_rates(patterns: Iterable[Row]) -> dict[tuple[str, str], float]:
     tokens, main = Counter(), Counter()
-    for zone, kind, seen, in_main in frequent:
-        for key in {(zone, kind), (markup.UNMARKED, kind)}:
+    for _, (zone, kind), seen, in_main in patterns:
+        for key in {(zone, kind), (UNMARKED, kind)}:
             tokens[key] += seen
             main[key] += in_main
     priors = {key: _PRIOR_TOKENS * Weights().rate(*key) for key in tokens}
-    return Weights({key: (main[key] + priors[key]) / (tokens[key] + _PRIOR_TOKENS) for key in main})
+    return {key: (main[key] + priors[key]) / (tokens[key] + _PRIOR_TOKENS) for key in tokens}
+
+
+def _fit_features(patterns: list[Row]) -> dict[str, float]:
+    """Logistic regression towards the priors. A pattern's features share its curvature."""
+    if not patterns:
+        return {}
+    _, features, seen, main = zip(*patterns)
+    sizes, seen, main = np.array(list(map(len, features))), np.array(seen), np.array(main)
+    names, columns = np.unique(np.array([*chain(*features)], object), return_inverse=True)
+    rows = np.repeat(np.arange(len(patterns)), sizes)
+    prior = np.array([PRIOR_WEIGHTS.get(name, 0.0) for name in names])
+    weights = prior.copy()
+    for _ in range(_REVISIONS):
+        furniture = (1 + np.tanh((BASE_LOG_ODDS + np.bincount(rows, weights[columns])) / 2)) / 2
+        slope = np.bincount(columns, (seen - main - seen * furniture)[rows])
+        curvature = np.bincount(columns, (sizes * seen * furniture * (1 - furniture))[rows])
+        step = (slope - _PULL_TO_PRIOR * (weights - prior)) / (curvature + _PULL_TO_PRIOR)
+        weights += np.clip(step, -0.5, 0.5)
+    return dict(zip(names, weights.tolist()))
 
 
 def _per_page(function: Callable[[str], str]) -> Column:
@@ -121,27 +158,50 @@ def _per_page(function: Callable[[str], str]) -> Column:
     return per_text(apply, "string", F.col("html"))
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen, main = Counter(), Counter()
     for batch in batches:
         for html, truth in zip(*(column.to_pylist() for column in batch.columns)):
-            tokens = markup.tokenize(html)
-            if region := _labelled_region(tokens, truth):
-                for place, token in enumerate(tokens):
-                    seen[token.zone, token.kind] += token.count
-                    main[token.zone, token.kind] += token.count * (place in region)
+            for key, count, is_main in _lessons(html, truth):
+                seen[key] += count
+                main[key] += count * is_main
     if seen:
         columns = [*map(list, zip(*seen)), list(seen.values()), [main[key] for key in seen]]
-        yield pa.record_batch(columns, ["zone", "kind", "tokens", "main"])
+        yield pa.record_batch(columns, ["of_token", "pattern", "seen", "main"])
 
 
-def _labelled_region(tokens: list[Token], truth: str | None) -> range:
-    """The tokens of the run of blocks that agrees best with the label."""
-    blocks = markup.blocks(tokens)
+def _lessons(html: str, truth: str | None) -> Iterator[tuple[tuple, int, bool]]:
+    """The patterns of a page's tokens and elements, their counts, and whether they are main text.
+
+    Of elements without main text, only the outermost teach.
+    """
+    page = Page(html, PRIOR_WEIGHTS)
+    tokens = page.tokens()
     if truth is None:
-        wanted = [tokens[first].zone == markup.INSIDE for first, _, _ in blocks]
-    else:
-        lines = {" ".join(line.split()) for line in truth.split("\n")}
-        wanted = [text in lines for _, _, text in blocks]
-    start, stop = best_run(len(b[2]) * (1 if keep else -1) for b, keep in zip(blocks, wanted))
-    return range(blocks[start][0], blocks[stop - 1][1] + 1) if stop else range(0)
+        truth = "\n".join(b.trusted_text for b in blocks(tokens) if tokens[b.first].zone == INSIDE)
+        page = Page(html, PRIOR_WEIGHTS, blind=True)
+        tokens = page.tokens()
+    lines, found = {" ".join(line.split()) for line in truth.split("\n")} - {""}, blocks(tokens)
+    wanted = [block.text in lines or block.trusted_text in lines for block in found]
+    # Furniture does not interrupt the run of blocks that agrees best with the label.
+    gains = (len(b.text) if keep else -len(b.trusted_text) / 10 for b, keep in zip(found, wanted))
+    start, stop = best_run(gains)
+    if not stop:
+        return
+    region = range(found[start].first, found[stop - 1].last + 1)
+    for place, token in enumerate(tokens):
+        if token.trust >= 0.5:
+            yield (True, (token.zone, token.kind)), token.count, place in region
+
+    holders = with_ancestors(
+        [
+            token.element
+            for block, keep in zip(found[start:stop], wanted[start:stop])
+            for token in tokens[block.first : block.last + 1]
+            if keep and token.text and (token.trust >= 0.5 or block.text in lines)
+        ]
+    )
+    for element in page.elements:
+        if element.words and element.parent in holders and not element.shows_no_text:
+            if features := tuple(page.features.of(element)):
+                yield (False, features), 1, element in holders

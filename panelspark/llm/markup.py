@@ -1,45 +1,25 @@
-"""A web page as a sequence of tags and runs of text, however broken its markup is."""
+"""A web page as elements, tags and runs of text, however broken its markup is."""
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
+from functools import cached_property
 from html import unescape
 from typing import NamedTuple
 
-LINK_WORD, FURNITURE = "word in a link", "furniture"
-# Where a token lies: in the element that claims to be the article, away from it, or there is no
-# telling.
-INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
+LINK_WORD = "word in a link"
 
 # HTML elements that lay out a page, and the other ones that begin and end a block of text.
 CONTAINERS = frozenset("article aside body div footer form header html main nav section".split())
-BLOCKS = CONTAINERS | frozenset(
-    """address blockquote br caption center dd details dl dt fieldset figcaption figure h1 h2 h3 h4
-    h5 h6 hgroup hr li ol p pre summary table tbody td tfoot th thead tr ul""".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = CONTAINERS | HEADINGS | frozenset(
+    """address blockquote br caption center dd details dl dt fieldset figcaption figure hgroup hr li
+    ol p pre summary table tbody td tfoot th thead tr ul""".split()
 )
 # HTML elements without content, and those that end where the next of their kind begins.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SELF_ENDING = frozenset("a dd dt li option td th tr".split())
-# Elements, and words of a class, id or role, that mark what is never the text of an article.
-_FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer header menu nav object select svg template
-    video""".split()
-)
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr
-    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
-)
-# The words by which an element claims to hold the article.
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-# Whatever it is called, such an element is a menu if so many links hold this share of its words.
-_MENU_HOLDERS = frozenset("div dl ol section ul".split())
-_MENU_LINKS, _MENU_SHARE = 3, 0.8
-# A block with fewer words may be a byline, a date or a caption.
-_PARAGRAPH_WORDS = 10
-# An edge of the headline's container costs so much for each word within it, and at most so much.
-_TOLL_PER_WORD, _MAX_TOLL = 2, 150
+# HTML elements whose content is never running text.
+_NO_TEXT = frozenset("audio button canvas object select svg template video".split())
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -49,91 +29,50 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-# A name such as "has-sidebar" or "tag-social" describes its element's content, not its purpose.
-_DESCRIPTION = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 # No character has such a number, and Python refuses to convert it.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_HIDDEN = "not shown"
-
-
-class Token(NamedTuple):
-    """A tag such as ``<p`` or ``</p``, a whole piece of furniture, or a run of ``count`` words.
-
-    ``bias`` is what its place on the page adds to its score, in which a word is worth up to 1.
-    """
 
-    kind: str
-    zone: str
-    count: int
-    text: str | None
-    bias: int = 0
 
+class Element:
+    """An element, with counts that include everything in it."""
 
-class _Element:
-    def __init__(self, name: str, parent: "_Element | None", attributes: str = ""):
-        self.name, self.parent = name, parent
-        self.hints = hints = _hints(attributes)
-        self.attributes = attributes
-        self.furniture = name in _FURNITURE_TAGS or name == "form" or bool(hints & _FURNITURE_WORDS)
-        self.hidden = _HIDDEN in hints
-        named_content = name in ("div", "section", "td") and bool(hints & _CONTENT_WORDS)
-        self.claims = name in ("article", "main") or named_content
-        self.block = name if name in BLOCKS else parent.block
+    def __init__(self, name: str, parent: "Element | None", attributes: str = ""):
+        self.name, self.parent, self.children = name, parent, []
+        found = _ATTRIBUTE.findall(attributes)
+        self.attributes = {key.lower(): "".join(values) for key, *values in found}
+        self.block = self if name in BLOCKS else parent.block
         self.linked = name == "a" or bool(parent and parent.linked)
         self.in_headline = name == "h1" or bool(parent and parent.in_headline)
-        self.has_headline, self.has_main = name == "h1", name in ("main", "body", "html")
-        self.words = self.linked_words = self.visible_words = 0
-        self.paragraphs = self.paragraph_words = 0
+        self.has_headline = name == "h1"
+        self.words = self.linked_words = 0
         self.links = int(name == "a")
 
+    @cached_property
+    def shows_no_text(self) -> bool:
+        """Whether it is hidden, or is a control, a drawing or the like."""
+        invisible = _INVISIBLE.search(self.attributes.get("style", ""))
+        return self.name in _NO_TEXT or "hidden" in self.attributes or bool(invisible)
 
-def tokenize(html: str) -> list[Token]:
-    """The tokens of a page. Their ``text`` is decoded, or None where a block ends.
 
-    Comments, scripts, styles and the title leave no token. A menu, advert, form or the like is one
-    token without text.
-    """
-    elements, events = _parse(html)
-    _settle_furniture(elements)
-    _count_visible(elements, events)
-    claim = _claimed_article(elements)
-    zones = {None: OUTSIDE if claim else UNMARKED}
-    for element in elements:
-        zones[element] = INSIDE if element is claim else zones[element.parent]
-    tolls = {} if claim and claim.name == "article" else _headline_tolls(elements, claim)
-    # The headline earns a toll back, so that prose which outweighs it does not displace the lead.
-    refund = max(tolls.values(), default=0)
+class Event(NamedTuple):
+    """A tag such as ``<p`` or ``</p``, or a run of ``count`` words, with its ``element``.
 
-    tokens = []
-    for kind, element, count, text in events:
-        if element is claim and kind.lstrip("</") == element.name:
-            tokens.append(Token(kind, OUTSIDE, count, text))
-        elif not element.furniture:
-            bias = -tolls.pop(element, 0)
-            if refund and text and count and element.in_headline:
-                bias, refund = refund, 0
-            tokens.append(Token(kind, zones[element], count, text, bias))
-        elif kind == f"<{element.name}" and not element.parent.furniture:
-            tokens.append(Token(FURNITURE, zones[element], 1, text))
-    return tokens
+    The ``text`` is decoded; a tag has None if it ends a block, and else the empty text.
+    """
 
+    kind: str
+    element: Element
+    count: int
+    text: str | None
 
-def blocks(tokens: list[Token]) -> list[tuple[int, int, str]]:
-    """Each block that has text: its first and last token with words, and its tidied text."""
-    found, start = [], 0
-    for stop in [*(n for n, token in enumerate(tokens) if token.text is None), len(tokens)]:
-        if words := "".join(token.text for token in tokens[start:stop]).split():
-            worded = [n for n in range(start, stop) if tokens[n].text and tokens[n].count]
-            found.append((worded[0], worded[-1], " ".join(words)))
-        start = stop + 1
-    return found
 
+def parse(html: str) -> tuple[list[Element], list[Event]]:
+    """The elements in the order in which they open, the root first, and all tags and texts.
 
-def _parse(html: str) -> tuple[list[_Element], list[tuple]]:
-    """The elements in the order in which they open, and each tag and text with its element."""
-    stack = [_Element("html", None)]
+    Comments, scripts, styles and the title leave no trace.
+    """
+    stack = [Element("html", None)]
     elements, events, open_names, place = stack.copy(), [], Counter(), 0
 
     def add_text(raw: str) -> None:
@@ -142,10 +81,10 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple]]:
             count = len(text.split())
             element.words += count
             element.linked_words += count * element.linked
-            kind = LINK_WORD if element.linked else f"word in {element.block}"
-            events.append((kind, element, count, text))
+            kind = LINK_WORD if element.linked else f"word in {element.block.name}"
+            events.append(Event(kind, element, count, text))
 
-    def close(name: str) -> _Element:
+    def close(name: str) -> Element:
         while True:
             element = stack.pop()
             open_names[element.name] -= 1
@@ -166,132 +105,18 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple]]:
                 close("p")
             if name in _SELF_ENDING and stack[-1].name == name:
                 close(name)
-            elements.append(element := _Element(name, stack[-1], attributes))
-            if name not in _VOID and not (element.furniture and attributes.endswith("/")):
+            elements.append(element := Element(name, stack[-1], attributes))
+            stack[-1].children.append(element)
+            closes_itself = attributes.endswith("/") and name not in _SELF_ENDING
+            if name not in _VOID and not closes_itself:
                 stack.append(element)
                 open_names[name] += 1
-        events.append((f"<{closing}{name}", element, 1, None if name in BLOCKS else ""))
+        events.append(Event(f"<{closing}{name}", element, 1, None if name in BLOCKS else ""))
     add_text(html[place:])
-    return elements, events
-
-
-def _hints(attributes: str) -> set[str]:
-    """The words of an element's class, id and role, and whether it is hidden."""
-    hints = set()
-    for name, *values in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), "".join(values)
-        if name in ("class", "id", "role"):
-            hints.update(map(str.lower, _NAME_PART.findall(_DESCRIPTION.sub("", value))))
-        elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
-            hints.add(_HIDDEN)
-    return hints
 
-
-def _settle_furniture(elements: list[_Element]) -> None:
-    """What lies in furniture is furniture. What wraps the article is not, whatever it is called."""
     for element in reversed(elements[1:]):
-        element.has_main |= element.name == "article" and element.has_headline
         element.parent.words += element.words
         element.parent.linked_words += element.linked_words
         element.parent.links += element.links
         element.parent.has_headline |= element.has_headline
-        element.parent.has_main |= element.has_main
-    for element in elements[1:]:
-        bulk = element.has_headline and 2 * element.words > elements[0].words
-        wrapper = element.has_main or bulk and element.name not in _FURNITURE_TAGS
-        outer = element.parent
-        # Of an article's own header, the headline stays.
-        if element.name == "h1" and "header" in {outer.name, *outer.hints} and outer.parent.claims:
-            outer = outer.parent
-        unwanted = element.furniture or element.hidden or _is_menu(element)
-        element.furniture = outer.furniture or unwanted and not wrapper
-
-
-def _is_menu(element: _Element) -> bool:
-    return (
-        element.links >= _MENU_LINKS
-        and element.name in _MENU_HOLDERS
-        and element.linked_words >= _MENU_SHARE * element.words
-        and not element.has_headline
-    )
-
-
-def _count_visible(elements: list[_Element], events: list[tuple]) -> None:
-    """Count each element's words and paragraphs outside of links and furniture."""
-    for _, element, count, text in events:
-        if text and not element.furniture and not element.linked:
-            element.visible_words += count
-    for element in reversed(elements[1:]):
-        if element.name in BLOCKS and not element.has_headline and not element.paragraphs:
-            element.paragraphs = int(element.visible_words >= _PARAGRAPH_WORDS)
-            element.paragraph_words = element.paragraphs * element.words
-        element.parent.visible_words += element.visible_words
-        element.parent.paragraphs += element.paragraphs
-        element.parent.paragraph_words += element.paragraph_words
-
-
-def _headline_tolls(elements: list[_Element], claim: _Element | None) -> dict[_Element, int]:
-    """The extra cost of the opening tags at which an article probably begins and ends.
-
-    A container of the only headline lies within the ``claim``, and has two paragraphs and no like
-    sibling. What precedes the nearest may be a sidebar, and a thread that follows one may be
-    comments, so these have to outweigh a toll. Other prose after a container pays none, as the
-    container may be just the lead. A thread never costs more than it has words.
-    """
-    headlines = [e for e in elements if e.name == "h1" and e.words and not e.furniture]
-    if len(headlines) != 1:
-        return {}
-    around = [headlines[0].parent]
-    while around[-1] is not claim:
-        if around[-1] is None:
-            return {}
-        around.append(around[-1].parent)
-    parts, tolls = defaultdict(list), {}
-    for element in elements:
-        if element.paragraphs:
-            parts[element.parent].append(element)
-    alike = Counter((e.parent, e.name, _classes(e.attributes)) for e in elements if e.paragraphs)
-    for element in around[:-1]:
-        alone = alike[element.parent, element.name, _classes(element.attributes)] == 1
-        if element.paragraphs > 1 and alone:
-            toll = min(_TOLL_PER_WORD * element.visible_words, _MAX_TOLL)
-            tolls = tolls or {element: toll}
-            siblings = parts[element.parent]
-            after = siblings[siblings.index(element) + 1 :]
-            if after and _is_thread(after[0], parts):
-                return tolls | {after[0]: min(toll, after[0].words)}
-    return tolls
-
-
-def _is_thread(element: _Element, parts: dict[_Element, list[_Element]]) -> bool:
-    """Whether its prose lies in separate boxes, with short lines such as names or dates.
-
-    ``parts`` has each element's children that have paragraphs.
-    """
-    while len(boxes := parts[element]) == 1:
-        element = boxes[0]
-    signed = any(box.words > box.paragraph_words for box in boxes)
-    return signed and all(box.name == "div" for box in boxes)
-
-
-def _classes(attributes: str) -> str:
-    found = _ATTRIBUTE.findall(attributes)
-    return "".join("".join(values) for name, *values in found if name.lower() == "class")
-
-
-def _claimed_article(elements: list[_Element]) -> _Element | None:
-    """The best ``article``, or without one the claim that holds all other claims.
-
-    Only a ``main``, or an ``article`` with a headline, may have less than a third of the words.
-    """
-    enough, articles, outermost, claimed = elements[0].visible_words / 3, [], [], {None: False}
-    for element in elements:
-        claims = element.claims and element.visible_words > 0
-        claimed[element] = claims or claimed[element.parent]
-        if claims and not claimed[element.parent]:
-            outermost.append(element)
-        if claims and element.name == "article":
-            articles.append(element)
-    rivals = articles or outermost * (len(outermost) == 1)
-    credible = (e for e in rivals if e.has_main or e.visible_words >= enough)
-    return max(credible, key=lambda e: (e.has_headline, e.visible_words), default=None)
+    return elements, events

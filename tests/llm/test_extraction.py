@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from panelspark.llm.extraction import Weights, best_run, extract_text, fit_weights
-from panelspark.llm.markup import tokenize
+from panelspark.llm.page_tokens import Page
 from panelspark.llm.queries import page_texts
 from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.builders import prose
@@ -46,6 +46,30 @@ HEADED_LAYOUTS = [
 ]
 OPENING = [TITLE, prose(10, 5), prose(10, 6)]
 LEAD = f"<div class=hero>{HEADLINE}<p>{OPENING[1]}</p><p>{OPENING[2]}</p></div>"
+LINES = [prose(35, 20 + n) for n in range(6)]
+SIX = "".join(f"<p>{line}</p>" for line in LINES)
+FIVE, LAST = SIX.rsplit("<p>", 1)
+REMARKS = [prose(40, 30 + n) for n in range(8)]
+LISTED = "".join(f"<li><p>{remark}</p></li>" for remark in REMARKS)
+SIGNED = "".join(f"<div><b>A reader</b><p>{remark}</p></div>" for remark in REMARKS)
+WIDGETS = "".join(f"<div class=text-widget><p>{line}</p></div>" for line in LINES)
+MISLEADING_LAYOUTS = [
+    f'<article>{HEADLINE}<div class="entry-content ad-free">{SIX}</div></article>',
+    f'<article>{HEADLINE}<div class="article-body share-enabled">{SIX}</div></article>',
+    f'<article>{HEADLINE}<div class="story-body social-highlight">{SIX}</div></article>',
+    f'<main>{HEADLINE}<div class="elementor-widget-container">{SIX}</div></main>',
+    f"<main>{HEADLINE}{WIDGETS}</main>",
+    f'<div class="content-sidebar-wrap"><article><h2>{TITLE}</h2>{SIX}</article></div>',
+    f'<article class="post comments-open"><h2>{TITLE}</h2>{SIX}</article>',
+    f"<form><h2>{TITLE}</h2>{SIX}</form>",
+    f'<article>{HEADLINE}{FIVE}<section id="related-work"><p>{LAST}</section></article>',
+    f'<article>{HEADLINE}{FIVE}<section id="social-history"><p>{LAST}</section></article>',
+    f"<article><header>{HEADLINE}<p>By me</p>{SIX.replace('</p>', '</p></header>', 1)}</article>",
+    f'<div>{HEADLINE}{SIX}</div><ol class="commentlist">{LISTED}</ol>',
+    f'<article>{HEADLINE}{SIX}<div id="kommentare"><ul>{LISTED}</ul></div></article>',
+    f"<div>{HEADLINE}{SIX}</div><div>{SIGNED}</div>",
+    f"<main>{HEADLINE}{SIX}<div><h3>Eight voices</h3>{SIGNED}</div></main>",
+]
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +89,8 @@ def test_the_scan_finds_the_largest_sum(scores):
 def test_unseen_layouts_give_the_article(learned, layout):
     for weights in (learned, Weights()):
         assert weights.main_text(LAYOUTS[layout]) == f"{FIRST}\n{SECOND}"
-        counted = [token for token in tokenize(LAYOUTS[layout]) if token.count]
+        tokens = Page(LAYOUTS[layout], weights.features).tokens()
+        counted = [token for token in tokens if token.count]
         assert all((weights.score(token) > 0) == bool(token.text) for token in counted)
 
 
@@ -75,6 +100,19 @@ def test_the_headline_sets_the_article_apart_from_nameless_prose(learned, layout
         assert weights.main_text(HEADED_LAYOUTS[layout]) == f"{TITLE}\n{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize("layout", range(len(MISLEADING_LAYOUTS)))
+def test_what_an_element_holds_outweighs_what_it_is_called(learned, layout):
+    before = f"<nav><ul>{LINKS}</ul></nav><div class=cookie-notice><p>{FIRST}</p></div>"
+    after = f"<div class=sidebar><p>{SECOND}</p></div><footer><p>{OTHER}</p></footer>"
+    for page in (MISLEADING_LAYOUTS[layout], before + MISLEADING_LAYOUTS[layout] + after):
+        for weights in (learned, Weights()):
+            assert weights.main_text(page).split("\n") == [TITLE, *LINES]
+
+
+def test_of_equal_runs_the_first_wins():
+    assert best_run([2, -5, 1, 1, -5, 2]) == (0, 1)
+
+
 @pytest.mark.parametrize("page", ["{}", "<main>{}</main>", "<div class=k1>{}</div>" + NAMELESS])
 @pytest.mark.parametrize("block", ["<p>{}</p>", "<div><p>{}</p></div>", "<section>{}</section>"])
 @pytest.mark.parametrize("count", [2, 30])
@@ -136,6 +174,30 @@ def test_labels_teach_what_the_priors_get_wrong(spark):
     assert all(Weights().main_text(markup) != poem for _, markup, poem in unseen)
 
 
+def test_labels_of_several_layouts_teach_what_names_mean(spark):
+    layouts = [
+        "<article><p>{0}</p><div class=reklame><p>{3}</p></div><p>{1}</p><p>{2}</p></article>",
+        "<div><p>{0}</p><div class=notice><p>{1}</p></div><p>{2}</p></div><div id=rand>{3}</div>",
+        "<td class=rand>{3}<td><p>{0}</p><p>{1}</p><p class=reklame>{3}</p><p>{2}</p>",
+    ]
+
+    def page(n: int) -> tuple[int, str, str]:
+        lines = [prose(30, 10 * n + line) for line in range(4)]
+        return n, layouts[n % 3].format(*lines), "\n".join(lines[:3])
+
+    taught = frame(spark, list(map(page, range(90))), "page_id long, html string, main string")
+    weights, unseen = fit_weights(taught, "main"), list(map(page, range(90, 99)))
+    assert [weights.main_text(markup) for _, markup, _ in unseen] == [main for *_, main in unseen]
+    assert all(Weights().main_text(markup) != main for _, markup, main in unseen)
+    with pytest.raises(ValueError, match="raise max_patterns"):
+        fit_weights(taught, "main", max_patterns=5)
+
+
+def test_pages_that_label_themselves_are_read_without_their_mark(learned):
+    assert {zone for zone, _ in learned.rates} == {"unmarked"}
+    assert "tag article" not in learned.features and "named ad" in learned.features
+
+
 def test_odd_rows(spark):
     long = [prose(50, n) for n in range(3000)]
     pages = {None: "", "": "", "<nav>menu</nav>": "", "plain": "plain", "<p>cut <a href=": "cut"}
