@@ -1,5 +1,6 @@
 import math
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -47,6 +48,27 @@ def test_odd_rows(spark):
     assert mix_sources(frame(spark, [], DOCS), Recipe()).count() == 0
 
 
+def test_sizes_and_targets_equal_a_plain_calculation(spark, sample_dir, tmp_path):
+    sample = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    rows = rows_of(sample.select("doc_id", "text", "source"))
+    rows += [(-1, None, "Ä"), (-2, "a\xa0b\x0bc", None), (-3, "", "wordless"), (-4, "w " * 99, "Z")]
+    frame(spark, rows, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    sizes, totals = [len(re.findall("[^\x20\x09-\x0d]+", row[1] or "")) for row in rows], Counter()
+    for size, (_, _, source) in zip(sizes, rows):
+        totals[source] += size
+    open_sources = {s: 1 + n % 3 for n, s in enumerate([*sorted(totals.keys() - {None}), None])}
+    targets = {}
+    while open_sources:
+        level = (totals.total() - sum(targets.values())) / sum(open_sources.values())
+        shares = {source: level * weight for source, weight in open_sources.items()}
+        full = {source: 3.0 * totals[source] for source in shares}
+        targets |= {s: full[s] for s in shares if shares[s] > full[s]} or shares
+        open_sources = {s: weight for s, weight in open_sources.items() if s not in targets}
+
+    found = source_mix(spark, str(tmp_path)).select("doc_id", "size", "source_size", "target")
+    assert_rows(found, [(n, size, totals[s], targets[s]) for size, (n, _, s) in zip(sizes, rows)])
+
+
 def test_the_query_comes_near_every_target(spark):
     # In the smallest sample a single document can exceed its source's whole target.
     result = source_mix(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01")

@@ -45,6 +45,18 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir):
     assert_rows(kept["token_ids"].select("doc_id"), rows_of(kept["mixing"].select("doc_id")))
 
 
+def test_later_stages_take_null_empty_and_repeated_rows_too(spark, data_dir):
+    blank = [(1, None, None, None, None), (2, "", None, None, None)]
+    written = [(3, prose(30, 3), None, None, None)]
+    docs, stages = frame(spark, blank + written * 2, DOCS), dict(STAGES)
+    assert_rows(stages["near_duplicates"](spark, docs, data_dir), blank + written)
+    assert_rows(stages["decontamination"](spark, docs, data_dir), blank + written * 2)
+    assert_rows(stages["mixing"](spark, docs, data_dir), blank + written * 2)
+    encoded = rows_of(stages["token_ids"](spark, docs, data_dir).orderBy("start"))
+    assert [row[:3] for row in encoded[:2]] == [(1, 0, 1), (2, 1, 1)]
+    assert len(encoded) == 4 and encoded[2][2:] == encoded[3][2:]
+
+
 def test_no_documents_give_an_empty_store(spark, data_dir):
     frame(spark, [], DOCS).write.parquet(f"{data_dir}/documents.parquet")
     assert run(spark, data_dir).count() == 0

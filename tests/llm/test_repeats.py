@@ -49,8 +49,18 @@ def test_suffixes_are_ranked_across_tasks(spark):
     assert_rows(ranks, [(place, rank) for rank, place in enumerate(order, 1)])
 
 
-@pytest.mark.parametrize("bucket_bytes", [3000, 1 << 19, pytest.param(None, marks=pytest.mark.slow)])
-def test_repeats_equal_brute_force(spark, bucket_bytes):
+@pytest.mark.parametrize(
+    ("bucket_bytes", "join"),
+    [
+        (3000, "BroadcastHashJoin"),
+        (1 << 19, "BroadcastHashJoin"),
+        (1 << 19, "SortMergeJoin"),
+        pytest.param(None, "BroadcastHashJoin", marks=pytest.mark.slow),
+    ],
+)
+def test_repeats_equal_brute_force(spark, monkeypatch, bucket_bytes, join):
+    if join == "SortMergeJoin":
+        monkeypatch.setattr("panelspark.llm.repeats.BROADCAST_KEYS", 10)
     draw, common, long = random.Random(0), prose(30, 0), prose(12_000, 1)
     texts = [f"{prose(draw.randint(0, 9), n)} {common[draw.randint(0, 60) :]}" for n in range(100)]
     texts += [edited(prose(200, 2), n, n) for n in range(8)] + [long, edited(long, 50, 0)]
@@ -61,6 +71,7 @@ def test_repeats_equal_brute_force(spark, bucket_bytes):
     rows += [(301, "p" * 30), (302, "q" * 30), (303, "p" * 30 + "q" * 30)]
     found = find_repeats(documents(spark, rows), bucket_bytes=bucket_bytes)
     assert_rows(found.select("doc_id", "spans", "kept"), brute_force(rows))
+    assert join in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_cut_texts_keep_whole_characters_and_other_columns(spark):
