@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: what the stage before it kept, and the data folder with
 the side tables ``labels`` and ``benchmark``. All stages but the last return rows of ``docs`` with
-every column unchanged, whatever it is called. No rows give no rows at every stage.
+every column unchanged, whatever it is called. No rows give no rows at every stage. A very long text
+is never cut: the task that holds it needs some twenty times its size in memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +37,19 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row that has ten consecutive words of a benchmark item; null texts stay."""
+    """Drop each row that has ten consecutive words of a benchmark item.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(_for_python(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source, null among them, to its weight. Copies keep their ``doc_id``."""
+    """Repeat or thin each source, null among them, to its weight. Copies keep their ``doc_id``.
+
+    Repeated rows each count and share their fate. Null and empty texts have no words, and are taken
+    at their source's rate.
+    """
     return mix_sources(docs, RECIPE)
 
 
