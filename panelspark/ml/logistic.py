@@ -17,13 +17,10 @@ from pyspark.sql import functions as F
 
 from panelspark.ml.learner import FIT, Models, Training, cached, join_fits, sigmoid
 from panelspark.ml.sampling import sample_per_fit
-from panelspark.operators.columns import union_all
 
 logger = logging.getLogger(__name__)
 
 _PILOT_STEPS = 6
-# Spark generates code for no aggregate of more than a hundred columns.
-_SUMS_PER_AGGREGATE = 96
 
 
 @dataclass(frozen=True, eq=False)
@@ -101,30 +98,30 @@ class Logistic:
     def derivatives(
         self, training: Training, weights: np.ndarray, wanted: np.ndarray
     ) -> Derivatives:
-        """One job over the rows of the ``wanted`` fits; the others get only their penalty."""
+        """One aggregate by fit and term; fits that are not ``wanted`` get only their penalty.
+
+        The Hessian is symmetric, so with the terms in a ring, each takes its products with only the
+        half of the ring that follows it.
+        """
         terms = [*training.inputs, "1D"]
-        firsts, seconds = np.triu_indices(len(terms))
-        sums = [
-            "sum(_loss)",
-            *(f"sum(_residual * {term})" for term in terms),
-            *(f"sum(_curvature * ({terms[i]} * {terms[j]}))" for i, j in zip(firsts, seconds)),
-        ]
+        reach = len(terms) // 2 + 1
+        products = (f"sum(_curvature * _value * _ring[_term + {n}])" for n in range(reach))
         rows = join_fits(training.rows, _weights=weights, _wanted=wanted).filter("_wanted")
-        groups = with_residuals(rows, training.inputs).groupBy(FIT)
-        totals = union_all(
-            groups.agg(
-                F.expr(f"{first} AS first"),
-                F.expr(f"array({', '.join(sums[first : first + _SUMS_PER_AGGREGATE])}) AS sums"),
-            )
-            for first in range(0, len(sums), _SUMS_PER_AGGREGATE)
+        totals = (
+            with_residuals(rows, training.inputs)
+            .selectExpr("*", f"array({', '.join(terms + terms[:reach])}) AS _ring")
+            .selectExpr("*", f"posexplode(array({', '.join(terms)})) AS (_term, _value)")
+            .groupBy(FIT, "_term")
+            .agg(*map(F.expr, ["sum(_loss)", "sum(_residual * _value)", *products]))
         )
-        by_fit = np.zeros((len(weights), len(sums)))
-        for fit, first, values in totals.collect():
-            by_fit[fit, first : first + len(values)] = values
+        fit, term, losses, slopes, *bands = (each.to_numpy() for each in totals.toArrow().columns)
+        loss, gradient = np.zeros((2, *weights.shape))
+        loss[fit, term], gradient[fit, term] = losses, slopes
+        hessian = np.zeros((*weights.shape, len(terms)))
+        for distance, band in enumerate(bands):
+            other = (term + distance) % len(terms)
+            hessian[fit, term, other] = hessian[fit, other, term] = band
 
-        loss, gradient, triangle = np.split(by_fit, [1, 1 + len(terms)], axis=1)
-        hessian = np.zeros((len(weights), len(terms), len(terms)))
-        hessian[:, firsts, seconds] = hessian[:, seconds, firsts] = triangle
         ridge = np.append(np.full(len(training.inputs), self.penalty), 0.0)
         return Derivatives(
             loss[:, 0] + weights**2 @ ridge / 2,

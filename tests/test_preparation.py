@@ -122,7 +122,7 @@ def test_every_value_survives_the_handovers_between_stages(spark, awkward_dir):
 
 
 @pytest.mark.slow
-def test_stages_chain_through_one_folder_and_carry_edits_on(spark, sample_dir, tmp_path):
+def test_stages_chain_through_one_folder_and_carry_edits_on(spark, sample_dir, tmp_path, caplog):
     storms, study = tmp_path / "storms", tmp_path / "study"
     for name in ("cyclone_events", "province_aliases"):
         deliver(storms, name, load(sample_dir, name))
@@ -137,6 +137,8 @@ def test_stages_chain_through_one_folder_and_carry_edits_on(spark, sample_dir, t
     features = JOBS["feature_table"](spark, str(storms), str(study)).toPandas()
     assert len(features) == len(defined("merged_panel", sample_dir))
     assert set(features.tp_lag1.round(9)) == {7.0} and set(features.station.dropna()) == {"007"}
+    for stage in ("dose_panel", "monthly_weather", "merged_panel"):
+        assert f"{stage}.csv instead of the raw tables" in caplog.text
 
     features.drop(columns=["rh_lag2", "remark"]).to_csv(tmp_path / "feature_table.csv")
     result = JOBS["holdout_evaluation"](spark, str(tmp_path), {"bayes": GaussianBayes()}).first()
