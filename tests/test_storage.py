@@ -14,7 +14,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from panelspark.jobs import JOBS
-from panelspark.ml.stacking import concurrently
+from panelspark.operators.together import concurrently
 from panelspark.sources import filesystem, workspace
 from panelspark.sources.csv_files import store_csv, write_csv
 from panelspark.sources.foreign_csv import read_foreign_csv
@@ -180,7 +180,7 @@ def test_a_scratch_space_removes_only_its_own_tables_even_after_a_failure(spark,
 
     staying, going = [scratch_file("before")], []
     with pytest.raises(ZeroDivisionError), workspace.scratch_space():
-        going += [scratch_file("outer"), *concurrently(spark, scratch_file, ["helper"])]
+        going += [scratch_file("outer"), *concurrently(spark, [lambda: scratch_file("helper")])]
         with workspace.scratch_space():
             going.append(scratch_file("inner"))
         assert [filesystem.exists(spark, file) for file in going] == [True, True, False]
