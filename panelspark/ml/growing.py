@@ -11,16 +11,15 @@ and sends the rows above that bin to the right. A node that is not worth splitti
 last bin, which sends all rows to the left.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelspark.ml.binning import BIN_BITS, Bins
-from panelspark.ml.learner import FIT, join_fits, with_sql
+from panelspark.ml.learner import FIT, in_steps, join_fits, with_sql
 
 # Gradient and Hessian are counted in these fractions, in the two halves of one bigint. One sum
 # then adds both, and exactly, so that no split depends on the order of the rows.
@@ -49,16 +48,10 @@ def descend(rows: DataFrame, bins: Bins, levels: int, roots: Mapping[str, str])
 
     ``roots`` has the name of each new column, and SQL for slot 0 of its tree.
     """
-
-    def child(node: str, root: str) -> str:
-        split = f"_splits[{root} | {node}]"
-        above = f"{bins.of(f'shiftright({split}, {BIN_BITS})')} > ({split} & {_BIN_MASK})"
-        return f"shiftleft({node}, 1) | int({above})"
-
     for level in range(levels):
-        steps = {name: child(name if level else "1", root) for name, root in roots.items()}
+        steps = {name: _child(bins, name if level else "1", root) for name, root in roots.items()}
         rows = with_sql(rows, steps)
-    return rows if levels else with_sql(rows, dict.fromkeys(roots, "1"))
+    return rows
 
 
 @dataclass(frozen=True)
@@ -88,9 +81,9 @@ class Grower:
     def grow(self, rows: DataFrame) -> Trees:
         """The trees of rows with ``FIT``, ``_tree``, ``_amount`` and bins, read once per level."""
         splits = self.unsplit()
+        steps = [*self._slots(), *self._cumulative_histograms(), *self._best_splits()]
         for level in range(self.depth):
-            placed = self._place(rows, splits, level)
-            best = self._best_splits(self._cumulative_histograms(placed)).toArrow()
+            best = in_steps(self._place(rows, splits, level), steps).toArrow()
             fit, slot, split, left, total = (column.to_numpy() for column in best.columns)
             tree, node = np.divmod(slot, 2**self.depth)
             splits[fit, tree, node] = split
@@ -103,30 +96,41 @@ class Grower:
         return Trees(splits, gradients, hessians)
 
     def _place(self, rows: DataFrame, splits: np.ndarray, level: int) -> DataFrame:
+        """Give each row what places it in a node of this level."""
+        back_up = np.full(len(splits), self.depth - 1 - level, np.int32)
+        return join_fits(rows, _splits=splits, _choices=self.choices, _back_up=back_up)
+
+    def _slots(self) -> Iterator[str]:
         """Add the ``_slot`` of each row's node.
 
         Rows go down to the last level and back up, so that all levels run the same compiled code.
         """
-        back_up = np.full(len(splits), self.depth - 1 - level, np.int32)
-        rows = join_fits(rows, _splits=splits, _choices=self.choices, _back_up=back_up)
-        root = f"shiftleft(_tree, {self.depth})"
-        rows = descend(rows, self.bins, self.depth - 1, {"_node": root})
-        return rows.selectExpr("*", f"{root} | shiftright(_node, _back_up) AS _slot")
+        root, node = f"shiftleft(_tree, {self.depth})", "1"
+        for level in range(1, self.depth):
+            yield f"SELECT *, {_child(self.bins, node, root)} AS _node{level} FROM previous"
+            node = f"_node{level}"
+        yield f"SELECT *, {root} | shiftright({node}, _back_up) AS _slot FROM previous"
 
-    def _cumulative_histograms(self, rows: DataFrame) -> DataFrame:
+    def _cumulative_histograms(self) -> Iterator[str]:
         """By node and tried ``_feature``, the ``_sums`` of the amounts up to each bin."""
-        tried = "explode(_choices[pmod(hash(_slot), size(_choices))]) AS _feature"
-        cell = f"shiftleft(_feature, {BIN_BITS}) | {self.bins.of('int(_feature)')} AS _cell"
-        cells = rows.selectExpr("*", tried).selectExpr(FIT, "_slot", cell, "_amount")
+        cell = f"shiftleft(_feature, {BIN_BITS}) | {self.bins.of('int(_feature)')}"
+        yield f"""
+            SELECT {FIT}, _slot, {cell} AS _cell, _amount FROM previous
+            LATERAL VIEW explode(_choices[pmod(hash(_slot), size(_choices))]) AS _feature"""
         if self.rows_per_tree >> self.depth > 4 * self.bins.count:
             # Where many rows share a bin, it pays to add each of them once, not once per later bin.
-            cells = cells.groupBy(FIT, "_slot", "_cell").agg(F.expr("sum(_amount) AS _amount"))
-        feature, own_bin = f"shiftright(_cell, {BIN_BITS}) AS _feature", f"_cell & {_BIN_MASK}"
-        cells = cells.selectExpr("*", feature, f"{own_bin} AS _bin")
+            yield f"""
+                SELECT {FIT}, _slot, _cell, sum(_amount) AS _amount
+                FROM previous GROUP BY {FIT}, _slot, _cell"""
+        yield f"""
+            SELECT *, shiftright(_cell, {BIN_BITS}) AS _feature, _cell & {_BIN_MASK} AS _bin
+            FROM previous"""
         sums = ", ".join(f"sum(if(_bin <= {n}, _amount, 0L))" for n in range(self.bins.count))
-        return cells.groupBy(FIT, "_slot", "_feature").agg(F.expr(f"array({sums}) AS _sums"))
+        yield f"""
+            SELECT {FIT}, _slot, _feature, array({sums}) AS _sums
+            FROM previous GROUP BY {FIT}, _slot, _feature"""
 
-    def _best_splits(self, histograms: DataFrame) -> DataFrame:
+    def _best_splits(self) -> Iterator[str]:
         """By node: its split, the amount that goes to the left, and its whole amount."""
 
         def weight(packed: str) -> str:
@@ -137,15 +141,23 @@ class Grower:
             return f"{gradient} * {gradient} / ({weight(packed)} + {self.penalty * _UNIT}D)"
 
         last, least = self.bins.count - 1, max(round(self.min_weight * _UNIT), 1)
+        yield f"""
+            SELECT {FIT}, _slot, int(shiftleft(_feature, {BIN_BITS}) | _bin) AS _split,
+                _bin, _left, _sums[{last}] - _left AS _right, _sums[{last}] AS _total
+            FROM previous LATERAL VIEW posexplode(_sums) AS _bin, _left"""
         gain = f"({worth('_left')} + {worth('_right')} - {worth('_total')}) / {_UNIT}"
-        split = f"int(shiftleft(_feature, {BIN_BITS}) | _bin) AS _split"
         # Of equal gains the first split wins.
-        merit = f"if(_bin = {last}, {_LEAST_GAIN}D, {gain}) * (1 - _split * 1e-12D) AS _merit"
-        return (
-            histograms.selectExpr("*", "posexplode(_sums) AS (_bin, _left)")
-            .selectExpr("*", split, f"_sums[{last}] AS _total", f"_sums[{last}] - _left AS _right")
-            .filter(f"_bin = {last} OR least({weight('_left')}, {weight('_right')}) >= {least}")
-            .selectExpr("*", merit)
-            .groupBy(FIT, "_slot")
-            .agg(F.max_by("_split", "_merit"), F.max_by("_left", "_merit"), F.max("_total"))
-        )
+        yield f"""
+            SELECT *, if(_bin = {last}, {_LEAST_GAIN}D, {gain}) * (1 - _split * 1e-12D) AS _merit
+            FROM previous
+            WHERE _bin = {last} OR least({weight('_left')}, {weight('_right')}) >= {least}"""
+        yield f"""
+            SELECT {FIT}, _slot, max_by(_split, _merit), max_by(_left, _merit), max(_total)
+            FROM previous GROUP BY {FIT}, _slot"""
+
+
+def _child(bins: Bins, node: str, root: str) -> str:
+    """SQL for the child of a node that a row goes to."""
+    split = f"_splits[{root} | {node}]"
+    above = f"{bins.of(f'shiftright({split}, {BIN_BITS})')} > ({split} & {_BIN_MASK})"
+    return f"shiftleft({node}, 1) | int({above})"

@@ -20,10 +20,18 @@ from panelspark.functions.numbers import finite
 from panelspark.operators.balance import spread
 from panelspark.operators.columns import named, require_columns
 from panelspark.operators.together import Shared
+from panelspark.session import with_settings
 
 FIT = "_fit"
 # Parameters are broadcast. Their size follows from the fits and settings, never from the rows.
 MAX_PARAMETER_BYTES = 256 << 20
+# A pass over cached samples is short and shuffles nothing, so its planning is most of its cost.
+_PASS_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.leafNodeDefaultParallelism": "1",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 class Fit(NamedTuple):
@@ -108,6 +116,17 @@ def with_sql(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: F.expr(formula) for name, formula in columns.items()})
 
 
+def in_steps(rows: DataFrame, steps: Iterable[str]) -> DataFrame:
+    """Apply queries that each select ``FROM previous`` to rows that are not themselves cached.
+
+    They become one statement, which Spark analyses once and not after every step.
+    """
+    query = "SELECT * FROM {rows}"
+    for step in steps:
+        query = step.replace("FROM previous", f"FROM ({query})")
+    return rows.sparkSession.sql(query, rows=rows)
+
+
 def for_each(rows: DataFrame, name: str, numbers: Iterable[int]) -> DataFrame:
     """Each row once per number.
 
@@ -162,11 +181,12 @@ def score_one(model: Models, rows: DataFrame, features: Sequence[str], name: str
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows of stored tables for some passes; a lost partition is rebuilt the same."""
-    rows = rows.persist()
+    """Cache rows of stored tables for some passes; a lost partition is rebuilt the same.
+
+    The rows must be partitioned by fit. The first pass fills the cache.
+    """
+    rows = with_settings(rows, _PASS_SETTINGS).persist()
     try:
-        # Spark knows how a cache is partitioned only once it is filled.
-        rows.write.format("noop").mode("overwrite").save()
         yield rows
     finally:
         rows.unpersist()

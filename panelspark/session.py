@@ -1,8 +1,11 @@
 """A Spark session with the settings that suit these jobs."""
 
+import uuid
 from collections.abc import Mapping
+from functools import lru_cache
+from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,9 +23,38 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SIDE_SESSIONS = Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; ``settings`` go on top of the recommended ones."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("panelspark").config(map=merged).getOrCreate()
+
+
+def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows, whose queries run with some SQL settings on top of their session's own.
+
+    The rows move to a side session, so the caller's session and its other jobs see no change.
+    """
+    spark = df.sparkSession
+    if all(spark.conf.get(name, None) == value for name, value in settings.items()):
+        return df
+    with _SIDE_SESSIONS:
+        side = _side_session(spark, frozenset({**spark.conf.getAll, **settings}.items()))
+    view = f"panelspark_{uuid.uuid4().hex}"
+    # Dropping a view drops the cache of an equal plan, so the view's plan is made to differ.
+    df.filter("true").createGlobalTempView(view)
+    try:
+        return side.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+@lru_cache(maxsize=4)
+def _side_session(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    """Reused, because executors compile generated code anew for each session."""
+    side = spark.newSession()
+    for name, value in settings.difference(side.conf.getAll.items()):
+        side.conf.set(name, value)
+    return side

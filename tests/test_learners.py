@@ -11,6 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from panelspark.ml import growing
 from panelspark.ml.attribution import rank_features, with_attributions
 from panelspark.ml.bayes import GaussianBayes
 from panelspark.ml.binning import quantile_bins
@@ -177,6 +178,25 @@ def test_the_passes_of_trees_depend_only_on_their_rounds_and_depth(spark, train)
     assert jobs(Forest(3, 2), 2) == jobs(Forest(200, 2), 50)
 
 
+def test_a_level_reads_a_cache_and_shuffles_nothing(spark, train, monkeypatch):
+    plans, in_steps = [], growing.in_steps
+
+    def watched(rows, steps):
+        level = in_steps(rows, steps)
+        plans.append(level._jdf.queryExecution().executedPlan().toString())
+        return level
+
+    monkeypatch.setattr(growing, "in_steps", watched)
+    caches = set(spark.sparkContext._jsc.getPersistentRDDs())
+    for learner in Forest(3, 2), Boosting(2, 2):
+        learner.fit(fits_by_remainder(train, 5))
+    assert len(plans) == 6
+    for plan in plans:
+        above_cache, cache, _ = plan.partition("InMemoryRelation")
+        assert cache and " Exchange" not in above_cache
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= caches
+
+
 def test_a_model_depends_neither_on_row_order_nor_on_lost_caches(spark, train, monkeypatch):
     learners = [Forest(11, 3, max_rows=1000), Boosting(2, 2)]
     expected = [probabilities(spark, fit(learner, train)) for learner in learners]
