@@ -2,9 +2,12 @@
 
 The corpus is scanned and never shuffled. A hash match is only a lead: its words are compared with
 the benchmark's before it counts.
+
+Of a benchmark that is too large to be broadcast, only a Bloom filter of bounded size is. The few
+windows that pass it are then verified by a join with the benchmark's own.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -12,42 +15,36 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.arrays import (
     HashSet,
     list_array,
+    list_parts,
     offsets_of,
     ranges,
     struct_array,
     sum_between,
     window_hashes,
 )
+from panelspark.llm.bloom import BloomFilter
 from panelspark.llm.frames import share
-from panelspark.llm.texts import (
-    SPANS,
-    Texts,
-    Words,
-    covered,
-    cut_spans,
-    per_text,
-    runs,
-    span_places,
-)
+from panelspark.llm.texts import SPANS, Texts, Words, covered, cut_spans, per_text, runs
 from panelspark.sources.workspace import materialize
 
 WINDOW_WORDS = 10
-# The most benchmark text in one broadcast, whose index is about ten times as large.
-SHARD_BYTES = 8 << 20
-_FINDINGS = f"n_words long, n_hit long, spans {SPANS}, item_ids array<string>"
+# The largest benchmark that is broadcast whole, as an index about ten times its size.
+BROADCAST_BYTES = 8 << 20
+_HITS = f"n_words long, n_hit long, spans {SPANS}"
+_WINDOWS = "array<struct<first: long, length: long, hash: long, words: binary>>"
 
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
-    shard_bytes: int = SHARD_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Add to each row what its whole ``text`` shares with the benchmark (``item_id``, ``text``).
 
@@ -55,13 +52,15 @@ def find_contamination(
     consecutive words of an item are a window, and so is a shorter item as a whole. A word inside an
     occurrence of a window is hit. The new columns are ``n_words``, ``n_hit``, ``spans`` (the byte
     ranges of the runs of hit words) and ``item_ids`` (distinct, as sorted strings); they replace
-    columns of the same names. A benchmark of more than ``shard_bytes`` takes one scan per shard.
+    columns of the same names. A benchmark of more than ``broadcast_bytes`` gives the same result in
+    two scans, however large it is, and only the rows that may be hit are stored and shuffled.
 
     Null and empty texts have no words, on either side. Rows are judged one by one, repeated ones
     too, and the ``doc_id`` is not looked at. Items that share an id count as one, and an item
-    without an id hits words but is not listed. An empty benchmark hits nothing.
+    without an id hits words but is not listed. An empty benchmark hits nothing. A very long text is
+    read whole, with some twenty times its size in memory.
     """
-    found = _scan(docs, benchmark, window, shard_bytes)
+    found = _scan(docs, benchmark, window, broadcast_bytes)
     names = ["n_words", "n_hit", "spans", "item_ids"]
     return found.withColumn("row", F.col("row").dropFields(*names)).select("row.*", *names)
 
@@ -100,15 +99,7 @@ class WindowIndex:
     def of(cls, items: list[tuple[str | None, bytes | None]], window: int) -> Self:
         """Index pairs of an id and a text."""
         words = Words.of(Texts.of(pa.array([text for _, text in items], pa.large_binary())))
-        spellings, word_hashes, owners = words.spellings(), words.hashes(), words.text_numbers()
-        lengths = np.minimum(np.diff(words.offsets), window)[owners]
-        firsts = np.flatnonzero(words.remaining() >= lengths)
-        lengths, hashes = lengths[firsts], np.zeros(len(firsts), np.uint64)
-        distinct_lengths = np.flatnonzero(np.bincount(lengths)).tolist()
-        for length in distinct_lengths:
-            own = lengths == length
-            hashes[own] = window_hashes(word_hashes, length)[firsts[own]]
-
+        spellings, (firsts, lengths, hashes) = words.spellings(), _item_windows(words, window)
         order = np.argsort(hashes)
         hashes, firsts, lengths = hashes[order], firsts[order], lengths[order]
         alike = np.flatnonzero((hashes[1:] == hashes[:-1]) & (lengths[1:] == lengths[:-1]))
@@ -120,8 +111,8 @@ class WindowIndex:
             HashSet(hashes[new]),
             firsts[new],
             lengths[new],
-            distinct_lengths,
-            owners[firsts],
+            np.unique(lengths).tolist(),
+            words.text_numbers()[firsts],
             np.append(new, len(firsts)),
         )
 
@@ -152,56 +143,125 @@ def _scan(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
-    shard_bytes: int = SHARD_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Each whole ``row`` with its findings. The scan of a shard extends those of the one before."""
-    found = docs.select(
-        F.struct("*").alias("row"),
-        F.array().cast(SPANS).alias("spans"),
-        F.array().cast("array<string>").alias("item_ids"),
-    )
-    for number, items in enumerate(_shards(benchmark, shard_bytes)):
-        index = share(docs.sparkSession, WindowIndex.of(items, window))
-        earlier = materialize(found, "contamination") if number else found
-        item_ids = F.sort_array(F.array_compact(F.array_union("item_ids", "new.item_ids")))
-        found = earlier.withColumn("new", _findings(index)).select(
-            "row", "new.n_words", "new.n_hit", "new.spans", item_ids.alias("item_ids")
-        )
-    return found
+    """Each whole ``row`` with its findings."""
+    rows = docs.select(F.struct("*").alias("row"))
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
+    items = items.filter(F.length("text") > 0)
+    size = F.length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))
+    small = (items.agg(F.sum(size)).first()[0] or 0) <= broadcast_bytes
+    return (_scan_with_index if small else _scan_with_filter)(rows, items, window)
 
 
-def _findings(index: Broadcast) -> Column:
-    def scan(texts: Texts, earlier_spans: pa.Array) -> pa.Array:
+def _scan_with_index(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    index = share(rows.sparkSession, WindowIndex.of(items.collect(), window))
+
+    def scan(texts: Texts) -> pa.Array:
         words = Words.of(texts)
         places, windows = index.value.occurrences(words)
-        earlier = np.searchsorted(words.starts, span_places(texts, earlier_spans))
-        hits = np.hstack([earlier, [places, places + index.value.lengths[windows]]])
-        firsts, stops = runs(covered(len(words.starts), *hits), words.offsets)
-        run_offsets = np.searchsorted(firsts, words.offsets)
-        origins = np.repeat(texts.offsets[:-1], np.diff(run_offsets))
-        starts, ends = words.starts[firsts] - origins, words.ends[stops - 1] - origins
+        hits = _hits(texts, words, places, index.value.lengths[windows])
         hit_texts = np.searchsorted(words.offsets, places, "right") - 1
-        return struct_array(
-            n_words=np.diff(words.offsets),
-            n_hit=sum_between(stops - firsts, run_offsets),
-            spans=list_array(struct_array(start=starts, end=ends), run_offsets),
-            item_ids=index.value.items_by_text(hit_texts, windows, len(texts)),
-        )
+        item_ids = index.value.items_by_text(hit_texts, windows, len(texts))
+        return struct_array(**hits, item_ids=item_ids)
 
-    return per_text(scan, _FINDINGS, F.col("row.text"), F.col("spans"))
+    found = per_text(scan, f"{_HITS}, item_ids array<string>", F.col("row.text"))
+    item_ids = F.sort_array(F.array_compact(F.array_distinct("item_ids")))
+    return rows.withColumn("found", found).select("row", "found.*").withColumn("item_ids", item_ids)
 
 
-def _shards(benchmark: DataFrame, limit: int) -> Iterator[list[tuple]]:
-    """The items in groups of at most ``limit`` bytes, or of one item; at least one group."""
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
-    shard, size = [], 0
-    for item_id, text in items.filter(F.length("text") > 0).toLocalIterator():
-        if shard and size + len(text) > limit:
-            yield shard
-            shard, size = [], 0
-        shard.append((item_id, text))
-        size += len(text)
-    yield shard
+def _scan_with_filter(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    def spell(texts: Texts) -> pa.Array:
+        words = Words.of(texts)
+        return _spelled(words, *_item_windows(words, window))
+
+    listed = items.withColumn("windows", per_text(spell, _WINDOWS, F.col("text")))
+    windows = listed.select("item_id", F.inline("windows")).drop("first").distinct()
+    windows = materialize(windows, "benchmark_windows")
+    lengths = [row.length for row in windows.select("length").distinct().collect()]
+    sifted = _with_leads(rows, share(rows.sparkSession, BloomFilter.of(windows)), lengths)
+
+    suspects = sifted.filter("size(leads) > 0").withColumn("place", F.monotonically_increasing_id())
+    verified = _verify_by_join(materialize(suspects, "suspects"), windows)
+    nothing = {"n_hit": F.lit(0), "spans": F.array().cast(SPANS), "item_ids": F.array()}
+    return verified.unionByName(sifted.filter("size(leads) = 0").drop("leads").withColumns(nothing))
+
+
+def _with_leads(rows: DataFrame, bloom: Broadcast, lengths: Sequence[int]) -> DataFrame:
+    """Add ``n_words``, and as ``leads`` the windows of those lengths that pass the filter."""
+
+    def sift(texts: Texts) -> pa.Array:
+        words = Words.of(texts)
+        word_hashes, remaining, found = words.hashes(), words.remaining(), []
+        for length in lengths:
+            hashes = window_hashes(word_hashes, length)
+            firsts = bloom.value.passing(hashes)
+            firsts = firsts[remaining[firsts] >= length]
+            found.append([firsts, np.full(len(firsts), length), hashes[firsts].view(np.int64)])
+        leads = np.hstack([np.zeros((3, 0), np.int64), *found])
+        in_order = leads.take(np.argsort(leads[0]), axis=1)
+        return struct_array(n_words=np.diff(words.offsets), leads=_spelled(words, *in_order))
+
+    found = per_text(sift, f"n_words long, leads {_WINDOWS}", F.col("row.text"))
+    return rows.withColumn("found", found).select("row", "found.*")
+
+
+def _verify_by_join(suspects: DataFrame, windows: DataFrame) -> DataFrame:
+    """The findings of stored rows, from those of their leads that are spelled like a window."""
+
+    def describe(texts: Texts, matches: pa.Array) -> pa.Array:
+        words, (found, offsets) = Words.of(texts), list_parts(matches)
+        firsts, lengths = (field.to_numpy() for field in found.flatten())
+        firsts = firsts + np.repeat(words.offsets[:-1], np.diff(offsets))
+        return struct_array(**_hits(texts, words, firsts, lengths))
+
+    # Both sides come straight from a shuffle, so Spark can split a window that many rows share.
+    leads = suspects.select("place", F.inline("leads"))
+    matched = leads.join(windows.select("words", "item_id").hint("merge"), "words")
+    by_row = matched.groupBy("place").agg(
+        F.collect_set(F.struct("first", "length")).alias("matches"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    )
+    found = per_text(describe, _HITS, F.col("row.text"), F.col("matches"))
+    verified = suspects.join(by_row, "place", "left").withColumn("found", found)
+    return verified.select("row", "found.*", F.coalesce("item_ids", F.array()).alias("item_ids"))
+
+
+def _item_windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word, length and hash of every window of some items, in order."""
+    lengths = np.minimum(np.diff(words.offsets), window)[words.text_numbers()]
+    firsts, word_hashes = np.flatnonzero(words.remaining() >= lengths), words.hashes()
+    lengths, hashes = lengths[firsts], np.zeros(len(firsts), np.uint64)
+    for length in np.unique(lengths).tolist():
+        own = lengths == length
+        hashes[own] = window_hashes(word_hashes, length)[firsts[own]]
+    return firsts, lengths, hashes
+
+
+def _spelled(words: Words, firsts: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> pa.Array:
+    """By text, the ``_WINDOWS`` that begin at the ascending ``firsts`` of the batch."""
+    offsets = np.searchsorted(firsts, words.offsets)
+    members = list_array(words.spellings().take(ranges(firsts, lengths)), offsets_of(lengths))
+    windows = struct_array(
+        first=firsts - np.repeat(words.offsets[:-1], np.diff(offsets)),
+        length=lengths,
+        hash=hashes.view(np.int64),
+        words=pc.binary_join(members, b" "),
+    )
+    return list_array(windows, offsets)
+
+
+def _hits(texts: Texts, words: Words, places: np.ndarray, lengths: np.ndarray) -> dict:
+    """The ``_HITS`` columns for verified windows that begin at these words of the batch."""
+    firsts, stops = runs(covered(len(words.starts), places, places + lengths), words.offsets)
+    run_offsets = np.searchsorted(firsts, words.offsets)
+    origins = np.repeat(texts.offsets[:-1], np.diff(run_offsets))
+    starts, ends = words.starts[firsts] - origins, words.ends[stops - 1] - origins
+    return {
+        "n_words": np.diff(words.offsets),
+        "n_hit": sum_between(stops - firsts, run_offsets),
+        "spans": list_array(struct_array(start=starts, end=ends), run_offsets),
+    }
 
 
 def _same_words(

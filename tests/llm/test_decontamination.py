@@ -6,6 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from panelspark.llm import decontamination
+from panelspark.llm.bloom import BloomFilter
 from panelspark.llm.decontamination import (
     WindowIndex,
     cut_contaminated,
@@ -19,6 +21,7 @@ from tests.helpers import assert_rows, assert_table, frame, run_sql
 from tests.llm.builders import documents, plain_words, prose
 
 ITEMS = "item_id long, text string"
+both_plans = pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
 
 
 def brute_force(text: str | None, items: list[tuple], window: int) -> tuple:
@@ -34,8 +37,8 @@ def brute_force(text: str | None, items: list[tuple], window: int) -> tuple:
     return len(found), len(hit), sorted(map(str, ids - {None}))
 
 
-@pytest.mark.parametrize("shard_bytes", [150, 10**6])
-def test_findings_equal_brute_force(spark, shard_bytes):
+@both_plans
+def test_findings_equal_brute_force(spark, broadcast_bytes):
     draw = random.Random(0)
 
     def text(most: int) -> str:
@@ -47,7 +50,8 @@ def test_findings_equal_brute_force(spark, shard_bytes):
     items += [(20, None), (21, ""), (22, "?!"), (23, "b a")]
     rows = [(n, text(25)) for n in range(150)]
     rows += [(None, "b a"), (1, None), (1, ""), rows[5], (200, prose(200_000, 0) + " B, a")]
-    found = find_contamination(documents(spark, rows), frame(spark, items, ITEMS), 4, shard_bytes)
+    benchmark = frame(spark, items, ITEMS)
+    found = find_contamination(documents(spark, rows), benchmark, 4, broadcast_bytes)
     expected = [(doc_id, *brute_force(text, items, 4)) for doc_id, text in rows]
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
 
@@ -58,23 +62,51 @@ def test_a_hash_match_alone_is_no_hit():
     assert np.size(forged.occurrences(Words.of(Texts.of(pa.array(["six ten"]))))) == 0
 
 
-def test_spans_or_documents_go_and_other_columns_stay(spark):
-    passage = prose(12, 1)
+def test_passing_the_filter_alone_is_no_hit(spark, monkeypatch):
+    monkeypatch.setattr(BloomFilter, "of", lambda rows: BloomFilter(np.zeros((1, 1)), probes=0))
+    docs, items = documents(spark, [(1, "one two"), (2, "two one")]), [(7, "One, two")]
+    found = find_contamination(docs, frame(spark, items, ITEMS), broadcast_bytes=0)
+    assert_rows(found.select("doc_id", "n_hit", "item_ids"), [(1, 2, ["7"]), (2, 0, [])])
+
+
+def test_a_large_benchmark_stores_only_the_rows_that_are_hit(spark, sample_dir, monkeypatch):
+    stored, materialize = {}, decontamination.materialize
+
+    def watched(rows, name):
+        stored[name] = materialize(rows, name)
+        return stored[name]
+
+    monkeypatch.setattr(decontamination, "materialize", watched)
+    tables = [spark.read.parquet(f"{sample_dir}/{n}.parquet") for n in ("documents", "benchmark")]
+    by_index, by_filter = (find_contamination(*tables, broadcast_bytes=n) for n in (10**6, 0))
+    assert by_filter.dtypes == by_index.dtypes
+    assert sorted(by_filter.collect()) == sorted(by_index.collect())
+    assert stored["suspects"].count() == by_index.filter("n_hit > 0").count() > 0
+
+
+@both_plans
+def test_spans_or_documents_go_and_other_columns_stay(spark, broadcast_bytes):
+    passage, plan = prose(12, 1), {"broadcast_bytes": broadcast_bytes}
     benchmark = frame(spark, [(1, passage)], ITEMS)
     rows = [(1, f"Début: {passage.replace('a', 'A')}! Fin."), (2, prose(9, 1)), (3, None)]
     clashing = {name: F.lit(0) for name in ("row", "spans", "n_hit", "a.b")}
     docs = documents(spark, rows).withColumns(clashing)
     clean = [(*row, 0, 0, 0, 0) for row in rows[1:]]
-    assert_rows(drop_contaminated(docs, benchmark), clean)
-    assert_rows(cut_contaminated(docs, benchmark), [(1, "Début: ! Fin.", 0, 0, 0, 0), *clean])
-    found = find_contamination(docs, benchmark)
+    assert_rows(drop_contaminated(docs, benchmark, **plan), clean)
+    cut = cut_contaminated(docs, benchmark, **plan)
+    assert_rows(cut, [(1, "Début: ! Fin.", 0, 0, 0, 0), *clean])
+    found = find_contamination(docs, benchmark, **plan)
     assert_rows(found.select("row", "n_hit"), [(0, 12), (0, 0), (0, 0)])
 
 
-def test_empty_tables(spark):
-    found = find_contamination(documents(spark, [(1, "a b")]), frame(spark, [], ITEMS))
-    assert_rows(found, [(1, "a b", 2, 0, [], [])])
-    assert drop_contaminated(documents(spark, []), frame(spark, [(1, "a")], ITEMS)).count() == 0
+@both_plans
+def test_empty_tables(spark, broadcast_bytes):
+    docs, plan = documents(spark, [(1, "a b")]), {"broadcast_bytes": broadcast_bytes}
+    for wordless in [], [(1, "?!")]:
+        found = find_contamination(docs, frame(spark, wordless, ITEMS), **plan)
+        assert_rows(found, [(1, "a b", 2, 0, [], [])])
+    benchmark = frame(spark, [(1, "a")], ITEMS)
+    assert drop_contaminated(documents(spark, []), benchmark, **plan).count() == 0
 
 
 def test_the_query_equals_its_sql(spark, sample_dir):
