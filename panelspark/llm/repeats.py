@@ -33,7 +33,10 @@ _TEXT = ["doc_id", "key"]
 
 
 def find_repeats(
-    docs: DataFrame, window: int = WINDOW_BYTES, bucket_bytes: int | None = BUCKET_BYTES
+    docs: DataFrame,
+    window: int = WINDOW_BYTES,
+    bucket_bytes: int | None = BUCKET_BYTES,
+    broadcast_spans: int = BROADCAST_KEYS,
 ) -> DataFrame:
     """Add ``spans`` and ``kept`` to each row, from the UTF-8 bytes of its whole ``text``.
 
@@ -47,14 +50,18 @@ def find_repeats(
 
     ``bucket_bytes`` changes the plan and not the result. With None, all suffixes are brought into
     one order (``suffix_order``). That costs far more, but also serves windows of under 32 bytes.
+    Up to ``broadcast_spans`` spans are broadcast to their rows; more cost the rows another shuffle.
     """
-    found = _with_spans(docs.drop("spans", "kept"), window, bucket_bytes)
+    found = _with_spans(docs.drop("spans", "kept"), window, bucket_bytes, broadcast_spans)
     kept = cut_spans(F.col("row.text"), F.col("spans"))
     return found.select("row.*", "spans", kept.alias("kept"))
 
 
 def cut_repeats(
-    docs: DataFrame, window: int = WINDOW_BYTES, bucket_bytes: int | None = BUCKET_BYTES
+    docs: DataFrame,
+    window: int = WINDOW_BYTES,
+    bucket_bytes: int | None = BUCKET_BYTES,
+    broadcast_spans: int = BROADCAST_KEYS,
 ) -> DataFrame:
     """All rows, without the whole characters of ``text`` that ``find_repeats`` finds repeated.
 
@@ -62,18 +69,20 @@ def cut_repeats(
     """
     text = F.col("row.text")
     rest = cut_spans(text, F.col("spans"), whole_characters=True).cast("string")
-    found = _with_spans(docs, window, bucket_bytes).withColumn("rest", rest)
+    found = _with_spans(docs, window, bucket_bytes, broadcast_spans).withColumn("rest", rest)
     row = F.col("row").withField("text", F.when(text.isNotNull(), F.col("rest")))
     return found.select(row.alias("row")).select("row.*")
 
 
-def _with_spans(docs: DataFrame, window: int, bucket_bytes: int | None) -> DataFrame:
+def _with_spans(
+    docs: DataFrame, window: int, bucket_bytes: int | None, broadcast_spans: int
+) -> DataFrame:
     if bucket_bytes is None:
         repeated = repeated_windows(docs, window)
     else:
         repeated = _repeated_in_buckets(docs, window, bucket_bytes)
     spans = materialize(_merge_spans(repeated), "spans")
-    few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_KEYS
+    few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= broadcast_spans
 
     rows = docs.select(
         F.struct("*").alias("row"), F.col("doc_id").cast("long"), text_key().alias("key")

@@ -58,9 +58,8 @@ def test_suffixes_are_ranked_across_tasks(spark):
         pytest.param(None, "BroadcastHashJoin", marks=pytest.mark.slow),
     ],
 )
-def test_repeats_equal_brute_force(spark, monkeypatch, bucket_bytes, join):
-    if join == "SortMergeJoin":
-        monkeypatch.setattr("panelspark.llm.repeats.BROADCAST_KEYS", 10)
+def test_repeats_equal_brute_force(spark, bucket_bytes, join):
+    plan = {"broadcast_spans": 10} if join == "SortMergeJoin" else {}
     draw, common, long = random.Random(0), prose(30, 0), prose(12_000, 1)
     texts = [f"{prose(draw.randint(0, 9), n)} {common[draw.randint(0, 60) :]}" for n in range(100)]
     texts += [edited(prose(200, 2), n, n) for n in range(8)] + [long, edited(long, 50, 0)]
@@ -69,7 +68,7 @@ def test_repeats_equal_brute_force(spark, monkeypatch, bucket_bytes, join):
     rows = list(zip(draw.sample(range(-50, 200), len(texts)), texts))
     rows += [(None, common), (300, prose(40, 4)), (300, prose(40, 4)), (300, common)]
     rows += [(301, "p" * 30), (302, "q" * 30), (303, "p" * 30 + "q" * 30)]
-    found = find_repeats(documents(spark, rows), bucket_bytes=bucket_bytes)
+    found = find_repeats(documents(spark, rows), bucket_bytes=bucket_bytes, **plan)
     assert_rows(found.select("doc_id", "spans", "kept"), brute_force(rows))
     assert join in found._jdf.queryExecution().executedPlan().toString()
 
