@@ -23,7 +23,12 @@ _LENGTH_SHARE = 0.9
 # Bounds are widened by this much, which is far more than rounding can move them.
 _SLACK = 1e-7
 _EXACT_IN_DOUBLES = 2.0**52
+# A product of one pair costs about as much as this many within a product of matrices.
+_PAIR_COST = 16
+# The most components that are gathered at a time for products of pairs.
+_GATHERED = 1 << 16
 NO_SCORE, MAX_SCORE = -(2**63), 2**63 - 1
+_Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True, eq=False)
@@ -92,28 +97,48 @@ class Bucket:
             feasible[asking] &= (first <= ranks) & (ranks < end)
         return feasible
 
-    def verify(
-        self, queries: Vectors, candidates: np.ndarray, thresholds: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def verify(self, queries: Vectors, candidates: np.ndarray, thresholds: np.ndarray) -> _Matches:
         """The query, row and exact product of each candidate that reaches its threshold.
 
         Products that doubles might round are done again in integers of any size. One that does not
         fit 64 bits is left out.
         """
-        asking, asked = (np.flatnonzero(candidates.any(axis=axis)) for axis in (1, 0))
-        wanted, left, right = candidates[asking][:, asked], queries[asking], self.rows[asked]
-        shared = min(left.values.shape[1], right.values.shape[1])
         with np.errstate(over="ignore", invalid="ignore"):
-            products = left.values[:, :shared] @ right.values[:, :shared].T
-            unsafe = queries.lengths[asking, None] * self.rows.lengths[asked] > _EXACT_IN_DOUBLES
-        query, row = np.nonzero(wanted & ((products >= thresholds[asking, None]) | unsafe))
-        scores = np.where(unsafe[query, row], 0, products[query, row]).astype(np.int64)
-        for pair in np.flatnonzero(unsafe[query, row]):
-            factors = zip(left.values[query[pair]], right.values[row[pair]])
+            few = np.count_nonzero(candidates) * _PAIR_COST < candidates.size
+            if few or queries.lengths.max() * self.rows.lengths.max() > _EXACT_IN_DOUBLES:
+                query, row, products = self._products_by_pair(queries, candidates)
+            else:
+                query, row, products = self._products_by_block(queries, candidates, thresholds)
+            unsafe = queries.lengths[query] * self.rows.lengths[row] > _EXACT_IN_DOUBLES
+        scores = np.where(unsafe, 0, products).astype(np.int64)
+        for pair in np.flatnonzero(unsafe):
+            factors = zip(queries.values[query[pair]], self.rows.values[row[pair]])
             exact = sum(int(one) * int(other) for one, other in factors)
             scores[pair] = exact if NO_SCORE < exact <= MAX_SCORE else NO_SCORE
-        reached = (scores >= thresholds[asking[query]]) & (scores != NO_SCORE)
-        return asking[query[reached]], asked[row[reached]], scores[reached]
+        reached = (scores >= thresholds[query]) & (scores != NO_SCORE)
+        return query[reached], row[reached], scores[reached]
+
+    def _products_by_pair(self, queries: Vectors, candidates: np.ndarray) -> _Matches:
+        """Multiplies the candidates alone, so the work falls with every pair that is pruned."""
+        (left, right), (query, row) = self._factors(queries), np.nonzero(candidates)
+        products, step = np.empty(len(query)), _GATHERED // (left.shape[1] + 1) + 1
+        for first in range(0, len(query), step):
+            pairs = slice(first, first + step)
+            products[pairs] = np.einsum("pd,pd->p", left[query[pairs]], right[row[pairs]])
+        return query, row, products
+
+    def _products_by_block(
+        self, queries: Vectors, candidates: np.ndarray, thresholds: np.ndarray
+    ) -> _Matches:
+        """For candidates so dense that one product of matrices is cheaper than picking them."""
+        left, right = self._factors(queries)
+        products = left @ right.T
+        query, row = np.nonzero(candidates & (products >= thresholds[:, None]))
+        return query, row, products[query, row]
+
+    def _factors(self, queries: Vectors) -> tuple[np.ndarray, np.ndarray]:
+        shared = min(queries.values.shape[1], self.rows.values.shape[1])
+        return queries.values[:, :shared], self.rows.values[:, :shared]
 
     def _sorted_list(self, coordinate: int) -> tuple[np.ndarray, np.ndarray]:
         """The directions' values in a coordinate, ascending, and each row's place among them."""

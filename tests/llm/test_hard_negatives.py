@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark.llm.hard_negatives import Rule, mine_hard_negatives
-from panelspark.llm.length_buckets import Vectors, length_buckets
+from panelspark.llm.length_buckets import Bucket, Vectors, length_buckets
 from tests.helpers import assert_rows, frame
 
 SCHEMA = "vec_id long, label int, embedding array<double>"
@@ -86,3 +86,15 @@ def test_pruning_loses_nothing_and_spares_most_rows_at_a_high_threshold(quantile
         assert candidates[queries.values @ bucket.rows.values.T >= thresholds[:, None]].all()
         verified += candidates.sum()
     assert quantile < 0.9 or verified < 0.02 * len(queries) * len(rows)
+
+
+@pytest.mark.parametrize("density", [0.0, 0.03, 0.8])
+def test_sparse_and_dense_candidates_are_verified_alike(density):
+    chance = np.random.default_rng(2)
+    values = chance.integers(-256, 256, (1500, 70))
+    rows = Vectors(np.arange(len(values)), np.zeros(len(values)), values.astype(float))
+    candidates, thresholds = chance.random((90, len(rows))) < density, np.arange(-45, 45) * 1000
+    query, row, scores = Bucket(rows).verify(rows[:90], candidates, thresholds)
+    products = values[:90] @ values.T
+    assert np.array_equal((query, row), np.nonzero(candidates & (products >= thresholds[:, None])))
+    assert np.array_equal(scores, products[query, row])
