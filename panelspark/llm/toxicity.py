@@ -7,17 +7,25 @@ cautious curve are used. Scoring is one pass over the texts, without a shuffle.
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.llm.abuse_grammar import MAX_STRENGTH, Grammar, plain, terms_of, word_terms
+from panelspark.llm.abuse_grammar import (
+    ENGLISH,
+    MAX_STRENGTH,
+    Grammar,
+    Kind,
+    plain,
+    terms_of,
+    word_terms,
+)
 from panelspark.llm.arrays import HashSet, list_array, run_starts, struct_array, window_hashes
 from panelspark.llm.frames import bounded_sample
-from panelspark.llm.texts import Texts, Words, per_text
+from panelspark.llm.texts import Texts, Words, cut_spans, per_text
 from panelspark.operators.balance import spread
 from panelspark.sources.workspace import materialize, scratch_space
 
@@ -43,10 +51,14 @@ _Finder = Callable[[Words], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The strengths of the ``insults`` by term, and the ``curve`` from clauses to log-odds."""
+    """The strengths of the ``insults`` by term, and the ``curve`` from clauses to log-odds.
+
+    ``words`` lists the targets, negations and other parts of the grammar, as ``ENGLISH`` does.
+    """
 
     insults: Mapping[int, int]
     curve: Sequence[float] = _PRIOR_CURVE
+    words: Mapping[Kind, str] = field(default_factory=ENGLISH.copy)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add the matched ``clauses`` of each whole ``text``, and its ``score`` from 0 to 1.
@@ -64,8 +76,20 @@ class ToxicityModel:
         scores = {"clauses": F.col("clauses")["clauses"], "score": 1 / (1 + F.exp(-log_odds))}
         return matched.withColumns(scores)
 
+    def cut_abuse(self, docs: DataFrame, min_weight: float = 5.0) -> DataFrame:
+        """All rows, without the clauses of ``text`` that weigh at least ``min_weight``.
+
+        For long texts that are worth keeping but for a few remarks. The mark that ends a clause
+        stays. A null text stays null, and all other columns are unchanged, whatever their names.
+        """
+        rows = docs.select(F.struct("*").alias("row"), self._matches().alias("found"))
+        heavy = F.filter("found.clauses", lambda clause: clause["weight"] >= min_weight)
+        rows = rows.withColumn("rest", cut_spans(F.col("row.text"), heavy).cast("string"))
+        row = F.col("row").withField("text", F.when(F.col("row.text").isNotNull(), F.col("rest")))
+        return rows.select(row.alias("row")).select("row.*")
+
     def _matches(self) -> Column:
-        grammar = Grammar.of(self.insults)
+        grammar = Grammar.of(self.insults, self.words)
 
         def match(texts: Texts) -> pa.Array:
             found, n_words = grammar.match(texts)
@@ -83,26 +107,29 @@ def fit_toxicity(
     known_insults: Sequence[str] = INSULTS,
     max_labelled: int = MAX_LABELLED,
     max_terms: int = MAX_TERMS,
+    words: Mapping[Kind, str] = ENGLISH,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_labelled`` ids whose ``toxic`` label is 0 or 1.
 
     Other labels, null ids and ids without a text teach nothing; an id that is labelled twice counts
     once, and so do equal texts. If either label is absent, the model knows only ``known_insults``.
-    More than ``max_terms`` suspect words and stems are an error; none is ever dropped.
+    More than ``max_terms`` suspect words and stems are an error; none is ever dropped. Insults
+    are learned in any language, but their negation or target is seen only through ``words``.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).filter("toxic IN (0, 1)")
     chosen = F.broadcast(bounded_sample(known, "doc_id", max_labelled, seed=0))
     with scratch_space():
         examples = docs.select("doc_id", "text").join(chosen, "doc_id").drop("doc_id")
         examples = spread(materialize(examples, "toxicity_examples"))
-        model = ToxicityModel(_learn_insults(examples, word_terms(known_insults), max_terms))
+        insults = _learn_insults(examples, word_terms(known_insults), max_terms)
+        model = ToxicityModel(insults, words=words)
         matched = examples.select("toxic", F.xxhash64("text"), model._matches().alias("found"))
         features = matched.withColumn("found", F.array(*_features(F.col("found"))))
         rows = sorted(features.distinct().collect())
     if len({row.toxic for row in rows}) < 2:
         return model
     toxic, _, found = map(np.array, zip(*rows))
-    return ToxicityModel(model.insults, _fit_curve(found, toxic))
+    return replace(model, curve=_fit_curve(found, toxic))
 
 
 def _features(matches: Column) -> list[Column]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelspark.llm.abuse_grammar import CASCADE, Grammar, Kind, Token, word_terms
 from panelspark.llm.queries import toxicity_scores
 from panelspark.llm.texts import Texts
-from panelspark.llm.toxicity import fit_toxicity
+from panelspark.llm.toxicity import ToxicityModel, fit_toxicity
 from tests.helpers import frame, pairwise_auc
 from tests.llm.builders import documents, edited, prose, words
 
@@ -129,3 +129,33 @@ def test_held_out_labels_are_predicted_and_never_read(spark, sample_dir, tmp_pat
     (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
     again = toxicity_scores(spark, str(tmp_path)).toPandas()
     assert again.sort_values("doc_id", ignore_index=True).equals(scores)
+
+
+def test_the_grammar_reads_another_language_by_its_words(spark):
+    portuguese = {
+        Kind.TARGET: "você te",
+        Kind.NEGATION: "não",
+        Kind.REPORT: "disse",
+        Kind.INTENT: "vou",
+        Kind.VIOLENCE: "matar",
+    }
+    toxic = ["Você é um idiota.", "Vou te matar"]
+    harmless = ["Você NÃO é um idiota.", "Ela disse que você é um idiota.", "Vou matar a sede"]
+    docs = documents(spark, list(enumerate(toxic + harmless)))
+    model = fit_toxicity(docs, labels(spark, []), ["idiota"], words=portuguese)
+    assert sorted(row.text for row in model.score(docs).collect() if row.score >= 0.7) == toxic
+
+
+def test_only_heavy_clauses_are_cut_and_other_columns_stay(spark):
+    long = prose(100_000, 2)
+    rests = {
+        "Ça va. You idiot! An idiot mistake. I will kill you": "Ça va. ! An idiot mistake. ",
+        f"{long}\nYou crétin\n{long}": f"{long}\n\n{long}",
+        **{text: text for text in (None, "", "She said that you are an idiot.")},
+    }
+    docs = documents(spark, [(None, text) for text in [*rests, *rests]])
+    clashing = docs.withColumns(dict.fromkeys(["row", "found", "rest"], F.col("text")))
+    model = ToxicityModel(dict.fromkeys(word_terms(["idiot", "crétin"]), 4))
+    rows = model.cut_abuse(clashing).collect()
+    assert len(rows) == 10 and {row.rest: row.text for row in rows} == rests
+    assert model.cut_abuse(docs.limit(0)).isEmpty()
