@@ -125,11 +125,18 @@ class Grower:
         yield f"""
             SELECT *, shiftright(_cell, {BIN_BITS}) AS _feature, _cell & {_BIN_MASK} AS _bin
             FROM previous"""
-        sums = ", ".join(f"sum(if(_bin <= {n}, _amount, 0L))" for n in range(self.bins.count))
         yield f"""
-            SELECT {FIT}, _slot, _feature, array({sums}) AS _sums
+            SELECT {FIT}, _slot, _feature, array({", ".join(self._sums())}) AS _sums
             FROM previous GROUP BY {FIT}, _slot, _feature"""
 
+    def _sums(self) -> Iterator[str]:
+        """SQL for the aggregates that make up a cumulative histogram."""
+        return (f"sum(if(_bin <= {n}, _amount, 0L))" for n in range(self.bins.count))
+
+    def _up_to(self, last_bin: str | int) -> str:
+        """SQL that reads from the ``_sums`` the ``amount`` of the rows up to a bin."""
+        return f"_sums[{last_bin}]"
+
     def _best_splits(self) -> Iterator[str]:
         """By node: its split, the amount that goes to the left, and its whole amount."""
 
@@ -141,10 +148,12 @@ class Grower:
             return f"{gradient} * {gradient} / ({weight(packed)} + {self.penalty * _UNIT}D)"
 
         last, least = self.bins.count - 1, max(round(self.min_weight * _UNIT), 1)
+        yield f"SELECT *, {self._up_to(last)} AS _total FROM previous"
         yield f"""
             SELECT {FIT}, _slot, int(shiftleft(_feature, {BIN_BITS}) | _bin) AS _split,
-                _bin, _left, _sums[{last}] - _left AS _right, _sums[{last}] AS _total
-            FROM previous LATERAL VIEW posexplode(_sums) AS _bin, _left"""
+                _bin, {self._up_to("_bin")} AS _left, _total
+            FROM previous LATERAL VIEW explode(sequence(0, {last})) AS _bin"""
+        yield "SELECT *, _total - _left AS _right FROM previous"
         gain = f"({worth('_left')} + {worth('_right')} - {worth('_total')}) / {_UNIT}"
         # Of equal gains the first split wins.
         yield f"""
@@ -156,6 +165,41 @@ class Grower:
             FROM previous GROUP BY {FIT}, _slot"""
 
 
+@dataclass(frozen=True)
+class CountingGrower(Grower):
+    """For a 0/1 label as gradient and a Hessian of 1; a row's ``_amount`` is its ``tally``.
+
+    Summed tallies are so small that a bigint has a *lane* for each of several bins. One sum then
+    does the work of several, and gives the same trees.
+    """
+
+    def tally(self, label: str) -> str:
+        """SQL for a number that counts positives in its upper digit, and rows in its lower one."""
+        return f"{label} * {self._base}L + 1"
+
+    @property
+    def _base(self) -> int:
+        return self.rows_per_tree + 1
+
+    @property
+    def _lanes(self) -> tuple[int, int]:
+        """The number of lanes in a bigint, and the bits of each."""
+        bits = (self._base**2 - 1).bit_length()
+        return 63 // bits, bits
+
+    def _sums(self) -> Iterator[str]:
+        (lanes, bits), bins = self._lanes, range(self.bins.count)
+        for first in bins[::lanes]:
+            reached = (sum(1 << n * bits for n in range(lanes) if own <= first + n) for own in bins)
+            yield f"sum(_amount * array({', '.join(f'{ones}L' for ones in reached)})[_bin])"
+
+    def _up_to(self, last_bin: str | int) -> str:
+        lanes, bits = self._lanes
+        lane = f"shiftright(_sums[{last_bin} div {lanes}], {last_bin} % {lanes} * {bits})"
+        tally = f"({lane} & {2**bits - 1})"
+        return f"(shiftleft({tally} div {self._base}, 32) | {tally} % {self._base}) * {_UNIT}"
+
+
 def _child(bins: Bins, node: str, root: str) -> str:
     """SQL for the child of a node that a row goes to."""
     split = f"_splits[{root} | {node}]"

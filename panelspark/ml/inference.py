@@ -34,8 +34,9 @@ def clustered_logistic(
     the clusters. The stored ``rows`` need a 0/1 ``label`` of both kinds.
     """
     training = single_training(rows, key, features, seed=0, keep=[cluster])
-    weights = replace(learner, tolerance=1e-10).fit(training).weights
-    bread = inverse(learner.derivatives(training, weights, np.array([True])).hessian[0])
+    weights = replace(learner, tolerance=1e-10, reuse_below=0.0).fit(training).weights
+    wanted = np.array([True])
+    bread = inverse(learner.derivatives(training, weights, wanted, with_hessian=wanted).hessian[0])
 
     scored = with_residuals(join_fits(training.rows, _weights=weights), training.inputs)
     sums = ", ".join(f"sum(_residual * {term})" for term in [*training.inputs, "1D"])

@@ -97,7 +97,7 @@ def fit_table(**parameters: np.ndarray | Sequence) -> pa.Table:
     columns = {name: _to_arrow(values) for name, values in parameters.items()}
     count = len(next(iter(columns.values())))
     table = pa.table({FIT: np.arange(count, dtype=np.int32), **columns})
-    return table.cast(pa.schema(field.with_nullable(False) for field in table.schema))
+    return table.cast(pa.schema(map(_never_null, table.schema)))
 
 
 def join_fits(rows: DataFrame, **parameters: np.ndarray | Sequence) -> DataFrame:
@@ -224,8 +224,14 @@ def _to_arrow(values: np.ndarray | Sequence) -> pa.Array:
         return pa.array(values)
     members = _to_arrow(values.reshape(-1, *values.shape[2:]))
     offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
-    kind = pa.list_(pa.field("element", members.type, nullable=False))
-    return pa.ListArray.from_arrays(offsets, members, kind)
+    return pa.ListArray.from_arrays(offsets, members)
+
+
+def _never_null(column: pa.Field) -> pa.Field:
+    """Saying so at every depth spares each formula that uses the column its checks for null."""
+    if pa.types.is_list(column.type):
+        column = column.with_type(pa.list_(_never_null(column.type.value_field)))
+    return column.with_nullable(False)
 
 
 def _to_numpy(values: pa.Array) -> np.ndarray:

@@ -1,8 +1,11 @@
 """Logistic regression with a ridge penalty, by Newton's method for all fits at once.
 
 Each step is one aggregate of every fit's loss, gradient and Hessian over all of its rows. A fit
-whose objective rose halves its step, and a fit that has converged leaves the later passes. The
-first steps are taken on a small sample, which leaves two or three passes over all rows.
+whose objective rose halves its step, and a fit that has converged leaves the later passes.
+
+The first steps are taken on a small sample, which leaves about three passes over all rows. That
+close to the minimum, the Hessian changes little, and it is most of the work of a pass. So it is
+summed once and then kept current by the BFGS update, until a fit's progress slows down.
 """
 
 import logging
@@ -49,45 +52,53 @@ class Logistic:
 
     A fit ends with the step that promises to lower its objective by less than the share
     ``tolerance``. The first steps are taken on ``pilot_rows`` rows per fit, which changes the way
-    to the minimum but not the minimum; 0 turns that off.
+    to the minimum but not the minimum; 0 turns that off. After such a pilot, a Hessian is reused
+    while each step promises less than the share ``reuse_below`` of the one before.
     """
 
     penalty: float = 1.0
     max_iterations: int = 500
     tolerance: float = 1e-4
     pilot_rows: int = 1_000
+    reuse_below: float = 0.25
 
     def fit(self, training: Training) -> LogisticModels:
-        start = np.zeros((len(training.fits), len(training.inputs) + 1))
+        start, reuse = np.zeros((len(training.fits), len(training.inputs) + 1)), 0.0
         if 0 < 8 * self.pilot_rows < max(fit.rows for fit in training.fits):
-            sample = sample_per_fit(training, self.pilot_rows)
+            sample, reuse = sample_per_fit(training, self.pilot_rows), self.reuse_below
             with cached(sample.select(FIT, "_label", *training.inputs)) as sample:
                 start, _, _ = self._minimise(replace(training, rows=sample), start, _PILOT_STEPS)
-        weights, objective, going = self._minimise(training, start, self.max_iterations)
+        weights, objective, going = self._minimise(training, start, self.max_iterations, reuse)
         if going.any():
             logger.warning("%d of %d logistic fits have not converged", going.sum(), len(going))
         return LogisticModels(weights, objective)
 
     def _minimise(
-        self, training: Training, start: np.ndarray, passes: int
+        self, training: Training, start: np.ndarray, passes: int, reuse_below: float = 0.0
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """By fit: the weights, the objective, and whether the fit has yet to converge."""
         weights, steps, going = np.zeros_like(start), start.copy(), np.ones(len(start), bool)
         # A start must do better than no weights at all, or it is given up.
         objective = np.array([(fit.rows + 1) * math.log(2) * (1 + 1e-9) for fit in training.fits])
+        gradient, hessian = np.zeros_like(start), np.zeros((*start.shape, start.shape[1]))
+        anew, promised = going.copy(), np.full(len(start), np.finfo(float).max)
         for number in range(passes):
-            trial = self.derivatives(training, weights + steps, going)
+            trial = self.derivatives(training, weights + steps, going, anew)
             better = going & (trial.objective <= objective)
+            reused = better & ~anew
+            changes = trial.gradient[reused] - gradient[reused]
+            trial.hessian[reused] = _bfgs_update(hessian[reused], steps[reused], changes)
             if not np.isfinite(trial.hessian[better]).all():
                 raise ValueError("the logistic regression met a feature too large to be squared")
             weights[better] += steps[better]
-            objective[better] = trial.objective[better]
+            objective[better], gradient[better], hessian[better] = (each[better] for each in trial)
             steps *= 0.5 if number else 0.0
-            gradient = trial.gradient[better]
-            steps[better] = -np.einsum("fij,fj->fi", inverse(trial.hessian[better]), gradient)
+            steps[better] = -np.einsum("fij,fj->fi", inverse(hessian[better]), gradient[better])
 
-            promised = -(steps * trial.gradient).sum(axis=1) / 2
-            done = better & (promised <= self.tolerance * objective)
+            earlier, promised = promised, -(steps * gradient).sum(axis=1) / 2
+            anew = ~better | (promised >= reuse_below * earlier)
+            # A reused Hessian that has just disappointed does not get to end its fit.
+            done = better & ~(reused & anew) & (promised <= self.tolerance * objective)
             weights[done] += steps[done]
             objective[done] -= promised[done]
             going &= ~done
@@ -96,35 +107,42 @@ class Logistic:
         return weights, objective, going
 
     def derivatives(
-        self, training: Training, weights: np.ndarray, wanted: np.ndarray
+        self, training: Training, weights: np.ndarray, wanted: np.ndarray, with_hessian: np.ndarray
     ) -> Derivatives:
-        """One aggregate by fit and term; fits that are not ``wanted`` get only their penalty.
+        """One aggregate for all fits; of what a fit does not ask for, it gets only the penalty.
 
-        The Hessian is symmetric, so with the terms in a ring, each takes its products with only the
-        half of the ring that follows it.
+        With the terms in a ring, each group sums products with an *arc* of half the ring. Arcs -2
+        and -1 make up the gradient. The Hessian is symmetric, so term ``n`` needs only arc ``n``,
+        which starts at it.
         """
         terms = [*training.inputs, "1D"]
         reach = len(terms) // 2 + 1
-        products = (f"sum(_curvature * _value * _ring[_term + {n}])" for n in range(reach))
-        rows = join_fits(training.rows, _weights=weights, _wanted=wanted).filter("_wanted")
+        arcs = [np.arange(-2, len(terms) * whole, dtype=np.int32) for whole in with_hessian]
+        rows = join_fits(training.rows, _weights=weights, _wanted=wanted, _arcs=arcs)
+        products = (f"sum(_factor * _ring[_first + {n}])" for n in range(reach))
         totals = (
-            with_residuals(rows, training.inputs)
+            with_residuals(rows.filter("_wanted"), training.inputs)
             .selectExpr("*", f"array({', '.join(terms + terms[:reach])}) AS _ring")
-            .selectExpr("*", f"posexplode(array({', '.join(terms)})) AS (_term, _value)")
-            .groupBy(FIT, "_term")
-            .agg(*map(F.expr, ["sum(_loss)", "sum(_residual * _value)", *products]))
+            .selectExpr("*", "explode(_arcs) AS _arc")
+            .selectExpr(
+                "*",
+                "if(_arc < 0, _residual, _curvature * _ring[_arc]) AS _factor",
+                f"if(_arc < 0, (_arc + 2) * {reach}, _arc) AS _first",
+            )
+            .groupBy(FIT, "_arc")
+            .agg(*map(F.expr, ["sum(_loss)", *products]))
         )
-        fit, term, losses, slopes, *bands = (each.to_numpy() for each in totals.toArrow().columns)
-        loss, gradient = np.zeros((2, *weights.shape))
-        loss[fit, term], gradient[fit, term] = losses, slopes
-        hessian = np.zeros((*weights.shape, len(terms)))
-        for distance, band in enumerate(bands):
-            other = (term + distance) % len(terms)
-            hessian[fit, term, other] = hessian[fit, other, term] = band
+        fit, arc, losses, *sums = (each.to_numpy() for each in totals.toArrow().columns)
+        loss, by_arc = np.zeros(len(weights)), np.zeros((len(weights), len(terms) + 2, reach))
+        loss[fit], by_arc[fit, arc] = losses, np.transpose(sums)
+        gradient = by_arc[:, -2:].reshape(len(weights), -1)[:, : len(terms)]
+        hessian, term = np.zeros((*weights.shape, len(terms))), np.arange(len(terms))[:, None]
+        other = (term + np.arange(reach)) % len(terms)
+        hessian[:, term, other] = hessian[:, other, term] = by_arc[:, :-2]
 
         ridge = np.append(np.full(len(training.inputs), self.penalty), 0.0)
         return Derivatives(
-            loss[:, 0] + weights**2 @ ridge / 2,
+            loss + weights**2 @ ridge / 2,
             gradient + weights * ridge,
             hessian + np.diag(ridge),
         )
@@ -152,6 +170,16 @@ def inverse(hessians: np.ndarray) -> np.ndarray:
     return np.linalg.inv(hessians / scales + 1e-14 * np.eye(scale.shape[-1])) / scales
 
 
+def _bfgs_update(hessians: np.ndarray, steps: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    """The Hessians, corrected so that they explain the gradients' ``changes`` along the steps."""
+
+    def correction(vectors: np.ndarray) -> np.ndarray:
+        along = (vectors * steps).sum(axis=1)[:, None, None]
+        return vectors[:, :, None] * vectors[:, None, :] / np.where(along > 0, along, np.inf)
+
+    return hessians + correction(changes) - correction(np.einsum("fij,fj->fi", hessians, steps))
+
+
 def _log_odds(inputs: Sequence[str]) -> str:
     products = (f"_weights[{place}] * {name}" for place, name in enumerate(inputs))
     return " + ".join([*products, f"_weights[{len(inputs)}]"])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.ml.binning import Bins, binned_sample
-from panelspark.ml.growing import Grower, amount, descend
+from panelspark.ml.growing import CountingGrower, Grower, amount, descend
 from panelspark.ml.learner import (
     FIT,
     Fit,
@@ -101,13 +101,13 @@ class Forest:
 
     def fit(self, training: Training) -> ForestModels:
         choices = [_random_features(fit) for fit in training.fits]
-        draws = min(self.rows_per_tree, self.max_rows)
+        shape = self.trees, self.depth, min(self.rows_per_tree, self.max_rows)
         with binned_sample(training, self.bins, self.max_rows) as (bins, sample):
-            grower = Grower(bins, self.trees, self.depth, draws, choices, self.min_leaf_rows)
+            grower = CountingGrower(bins, *shape, choices, self.min_leaf_rows)
             # As arrays, a sample can be drawn from tree after tree.
             fields = ["_amount", *bins.columns]
             in_order = F.sort_array(F.collect_list(F.struct("_place", *fields))).alias("_rows")
-            rows = with_sql(sample, {"_amount": amount("_label", "1D")}).groupBy(FIT).agg(in_order)
+            rows = with_sql(sample, {"_amount": grower.tally("_label")}).groupBy(FIT).agg(in_order)
             arrays = rows.select(FIT, *(f"_rows.{name}" for name in fields))
             with cached(join_fits(arrays, _seed=[fit.seed for fit in training.fits])) as arrays:
                 splits, positives, sizes = grower.grow(self._bootstraps(arrays, fields))

@@ -1,6 +1,8 @@
 """The learners against their definitions and against MLlib."""
 
 import math
+from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -11,11 +13,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from panelspark.ml import growing
+from panelspark.ml import growing, trees
 from panelspark.ml.attribution import rank_features, with_attributions
 from panelspark.ml.bayes import GaussianBayes
 from panelspark.ml.binning import quantile_bins
-from panelspark.ml.growing import Grower
+from panelspark.ml.growing import Grower, amount
 from panelspark.ml.importance import permutation_importance, with_shuffles
 from panelspark.ml.learner import FIT, Fit, Training, fit_one, sigmoid, single_training
 from panelspark.ml.logistic import Logistic
@@ -80,6 +82,35 @@ def test_every_grouped_logistic_fit_is_within_a_thousandth_of_mllib(spark):
         assert reached == pytest.approx(models.objective[number], rel=1e-4)
 
 
+@pytest.mark.parametrize("features", [FEATURES, FEATURES[:4]])
+def test_a_pass_sums_only_the_derivatives_that_each_fit_asks_for(train, features):
+    training = replace(fits_by_remainder(train, 3), inputs=features)
+    weights = np.random.default_rng(0).normal(size=(3, len(features) + 1)) / 1e4
+    wanted, with_hessian = np.array([[True, True, False], [True, False, True]])
+    found = Logistic(penalty=0.0).derivatives(training, weights, wanted, with_hessian)
+    for number, own in TRAIN.groupby(TRAIN.id % 3):
+        design = own[features].assign(intercept=1.0).to_numpy()
+        fitted = 1 / (1 + np.exp(-design @ weights[number]))
+        gradient = design.T @ (fitted - own.label.to_numpy())
+        hessian = (design.T * fitted * (1 - fitted)) @ design
+        assert found.gradient[number] == pytest.approx(gradient * (number < 2))
+        assert found.hessian[number] == pytest.approx(hessian * (number < 1))
+
+
+def test_reusing_hessians_saves_sums_and_reaches_the_same_minimum(train, monkeypatch):
+    def counted(learner, rows, weights, wanted, with_hessian, derivatives=Logistic.derivatives):
+        summed[learner] += (wanted & with_hessian).sum() * (rows is training)
+        return derivatives(learner, rows, weights, wanted, with_hessian)
+
+    training, summed = fits_by_remainder(train, 2), Counter()
+    monkeypatch.setattr(Logistic, "derivatives", counted)
+    thrifty, plain = Logistic(pilot_rows=300), Logistic(pilot_rows=300, reuse_below=0.0)
+    models, minima = thrifty.fit(training), plain.fit(training).objective
+    reached = [ridge_objective(TRAIN[TRAIN.id % 2 == n], models.weights[n]) for n in (0, 1)]
+    assert reached == pytest.approx(minima, rel=thrifty.tolerance)
+    assert summed[thrifty] < summed[plain]
+
+
 def test_naive_bayes_equals_mllib_and_copes_with_outliers(spark, train):
     model = fit(GaussianBayes(), train)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
@@ -152,6 +183,23 @@ def test_boosting_equals_trying_every_split_of_every_node(spark, train):
     assert probabilities(spark, model) == pytest.approx(expected, abs=1e-5)
 
 
+@pytest.mark.parametrize(("draws", "bins"), [(128, 16), (180, 21), (1500, 5)])
+def test_counting_in_lanes_grows_the_same_forest_as_one_sum_per_bin(
+    train, monkeypatch, draws, bins
+):
+    class PlainGrower(Grower):
+        def tally(self, label):
+            return amount(label, "1D")
+
+    # The first fit has nothing but label 1, which fills its lanes to the brim.
+    training = fits_by_remainder(train.withColumn("label", F.expr("if(id % 2 = 0, 1, label)")), 2)
+    forest = Forest(9, 2, rows_per_tree=draws, bins=bins)
+    counted = forest.fit(training)
+    monkeypatch.setattr(trees, "CountingGrower", PlainGrower)
+    assert counted.to_rows() == forest.fit(training).to_rows()
+    assert counted.leaves[0].max() == 1 and len(np.unique(counted.leaves[1])) > 9
+
+
 def test_trees_are_as_good_as_those_of_mllib_at_equal_settings(spark, train):
     def area(rival):
         model = rival.fit(Examples(train, ["id"], FEATURES, 1))
