@@ -68,6 +68,7 @@ class Grower:
     choices: Sequence[Sequence[Sequence[int]]]
     min_weight: float
     penalty: float = 0.0
+    _unit, _base = _UNIT, _LOW_HALF + 1
 
     def __post_init__(self) -> None:
         if self.rows_per_tree > MAX_TREE_ROWS or min(self.trees, self.depth) < 1:
@@ -91,8 +92,9 @@ class Grower:
         gradients, hessians = np.zeros((2, *splits.shape), np.float32)
         for turn, packed in enumerate([left, total - left]):
             leaf = 2 * node + turn - 2**self.depth
-            gradients[fit, tree, leaf] = (packed >> 32) / _UNIT
-            hessians[fit, tree, leaf] = (packed & _LOW_HALF) / _UNIT
+            gradient, hessian = np.divmod(packed, self._base)
+            gradients[fit, tree, leaf] = gradient / self._unit
+            hessians[fit, tree, leaf] = hessian / self._unit
         return Trees(splits, gradients, hessians)
 
     def _place(self, rows: DataFrame, splits: np.ndarray, level: int) -> DataFrame:
@@ -130,36 +132,34 @@ class Grower:
             FROM previous GROUP BY {FIT}, _slot, _feature"""
 
     def _sums(self) -> Iterator[str]:
-        """SQL for the aggregates that make up a cumulative histogram."""
+        """For each bin, SQL that sums the amounts up to it."""
         return (f"sum(if(_bin <= {n}, _amount, 0L))" for n in range(self.bins.count))
 
-    def _up_to(self, last_bin: str | int) -> str:
-        """SQL that reads from the ``_sums`` the ``amount`` of the rows up to a bin."""
-        return f"_sums[{last_bin}]"
+    def _gradient(self, packed: str) -> str:
+        return f"shiftright({packed}, 32)"
+
+    def _hessian(self, packed: str) -> str:
+        return f"({packed} & {_LOW_HALF})"
 
     def _best_splits(self) -> Iterator[str]:
         """By node: its split, the amount that goes to the left, and its whole amount."""
 
-        def weight(packed: str) -> str:
-            return f"({packed} & {_LOW_HALF})"
-
         def worth(packed: str) -> str:
-            gradient = f"double(shiftright({packed}, 32))"
-            return f"{gradient} * {gradient} / ({weight(packed)} + {self.penalty * _UNIT}D)"
+            gradient, penalty = f"double({self._gradient(packed)})", self.penalty * self._unit
+            return f"{gradient} * {gradient} / ({self._hessian(packed)} + {penalty}D)"
 
-        last, least = self.bins.count - 1, max(round(self.min_weight * _UNIT), 1)
-        yield f"SELECT *, {self._up_to(last)} AS _total FROM previous"
+        last, least = self.bins.count - 1, max(round(self.min_weight * self._unit), 1)
         yield f"""
             SELECT {FIT}, _slot, int(shiftleft(_feature, {BIN_BITS}) | _bin) AS _split,
-                _bin, {self._up_to("_bin")} AS _left, _total
-            FROM previous LATERAL VIEW explode(sequence(0, {last})) AS _bin"""
-        yield "SELECT *, _total - _left AS _right FROM previous"
-        gain = f"({worth('_left')} + {worth('_right')} - {worth('_total')}) / {_UNIT}"
+                _bin, _left, _sums[{last}] - _left AS _right, _sums[{last}] AS _total
+            FROM previous LATERAL VIEW posexplode(_sums) AS _bin, _left"""
+        gain = f"({worth('_left')} + {worth('_right')} - {worth('_total')}) / {self._unit}"
+        lighter_side = f"least({self._hessian('_left')}, {self._hessian('_right')})"
         # Of equal gains the first split wins.
         yield f"""
             SELECT *, if(_bin = {last}, {_LEAST_GAIN}D, {gain}) * (1 - _split * 1e-12D) AS _merit
             FROM previous
-            WHERE _bin = {last} OR least({weight('_left')}, {weight('_right')}) >= {least}"""
+            WHERE _bin = {last} OR {lighter_side} >= {least}"""
         yield f"""
             SELECT {FIT}, _slot, max_by(_split, _merit), max_by(_left, _merit), max(_total)
             FROM previous GROUP BY {FIT}, _slot"""
@@ -173,6 +173,8 @@ class CountingGrower(Grower):
     does the work of several, and gives the same trees.
     """
 
+    _unit = 1
+
     def tally(self, label: str) -> str:
         """SQL for a number that counts positives in its upper digit, and rows in its lower one."""
         return f"{label} * {self._base}L + 1"
@@ -181,23 +183,20 @@ class CountingGrower(Grower):
     def _base(self) -> int:
         return self.rows_per_tree + 1
 
-    @property
-    def _lanes(self) -> tuple[int, int]:
-        """The number of lanes in a bigint, and the bits of each."""
-        bits = (self._base**2 - 1).bit_length()
-        return 63 // bits, bits
-
     def _sums(self) -> Iterator[str]:
-        (lanes, bits), bins = self._lanes, range(self.bins.count)
-        for first in bins[::lanes]:
-            reached = (sum(1 << n * bits for n in range(lanes) if own <= first + n) for own in bins)
-            yield f"sum(_amount * array({', '.join(f'{ones}L' for ones in reached)})[_bin])"
-
-    def _up_to(self, last_bin: str | int) -> str:
-        lanes, bits = self._lanes
-        lane = f"shiftright(_sums[{last_bin} div {lanes}], {last_bin} % {lanes} * {bits})"
-        tally = f"({lane} & {2**bits - 1})"
-        return f"(shiftleft({tally} div {self._base}, 32) | {tally} % {self._base}) * {_UNIT}"
+        bits, bins = (self._base**2 - 1).bit_length(), range(self.bins.count)
+        for first in bins[:: 63 // bits]:
+            lanes = dict(zip(bins[first:], range(0, 64 - bits, bits)))
+            # By a row's own bin, a 1 in the lane of that bin and of each later one.
+            ones = (f"{sum(1 << at for n, at in lanes.items() if own <= n)}L" for own in bins)
+            total = f"sum(_amount * array({', '.join(ones)})[_bin])"
+            yield from (f"shiftright({total}, {at}) & {2**bits - 1}" for at in lanes.values())
+
+    def _gradient(self, packed: str) -> str:
+        return f"({packed} div {self._base})"
+
+    def _hessian(self, packed: str) -> str:
+        return f"({packed} % {self._base})"
 
 
 def _child(bins: Bins, node: str, root: str) -> str:

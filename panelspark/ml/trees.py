@@ -72,7 +72,8 @@ class ForestModels(TreeModels):
 
     def score(self, rows: DataFrame, inputs: Sequence[str], name: str) -> DataFrame:
         """Reads the rows twice: each distinct combination of bins is scored, and joined back."""
-        binned, cell = self.bins.add_to(rows.drop(name), inputs), [FIT, *self.bins.columns]
+        # The join sorts fastest if its first key nearly settles the order.
+        binned, cell = self.bins.add_to(rows.drop(name), inputs), [*self.bins.columns, FIT]
         cells = join_fits(binned.select(*cell).distinct(), _splits=self.splits, _leaves=self.leaves)
         count = math.gcd(self.trees, 2)
         votes = self._with_leaves(cells, range(0, self.trees, count), count).groupBy(*cell)
