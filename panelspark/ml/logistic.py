@@ -3,9 +3,9 @@
 Each step is one aggregate of every fit's loss, gradient and Hessian over all of its rows. A fit
 whose objective rose halves its step, and a fit that has converged leaves the later passes.
 
-The first steps are taken on a small sample, which leaves about three passes over all rows. That
-close to the minimum, the Hessian changes little, and it is most of the work of a pass. So it is
-summed once and then kept current by the BFGS update, until a fit's progress slows down.
+The Hessian is most of the work of a pass, and close to the minimum it changes little. So large fits
+take their first steps on a small sample, and then keep its Hessian current by the BFGS update. That
+leaves about four cheap passes over all rows. A fit whose progress slows down sums its Hessian anew.
 """
 
 import logging
@@ -23,8 +23,6 @@ from panelspark.ml.sampling import sample_per_fit
 
 logger = logging.getLogger(__name__)
 
-_PILOT_STEPS = 6
-
 
 @dataclass(frozen=True, eq=False)
 class LogisticModels(Models):
@@ -46,52 +44,77 @@ class Derivatives(NamedTuple):
     hessian: np.ndarray
 
 
+class _Progress(NamedTuple):
+    weights: np.ndarray
+    objective: np.ndarray
+    hessian: np.ndarray
+    unconverged: int
+
+
 @dataclass(frozen=True)
 class Logistic:
     """Minimises the summed log loss plus ``penalty`` times half the squared feature weights.
 
     A fit ends with the step that promises to lower its objective by less than the share
-    ``tolerance``. The first steps are taken on ``pilot_rows`` rows per fit, which changes the way
-    to the minimum but not the minimum; 0 turns that off. After such a pilot, a Hessian is reused
-    while each step promises less than the share ``reuse_below`` of the one before.
+    ``tolerance``. The other settings change the way to the minimum but not the minimum, for fits
+    with over eight times ``pilot_rows`` rows: the first ``pilot_steps`` are taken on that many, and
+    a Hessian is reused while each step promises less than the share ``reuse_below`` of the last.
     """
 
     penalty: float = 1.0
     max_iterations: int = 500
     tolerance: float = 1e-4
     pilot_rows: int = 1_000
+    pilot_steps: int = 6
     reuse_below: float = 0.25
 
     def fit(self, training: Training) -> LogisticModels:
-        start, reuse = np.zeros((len(training.fits), len(training.inputs) + 1)), 0.0
-        if 0 < 8 * self.pilot_rows < max(fit.rows for fit in training.fits):
-            sample, reuse = sample_per_fit(training, self.pilot_rows), self.reuse_below
-            with cached(sample.select(FIT, "_label", *training.inputs)) as sample:
-                start, _, _ = self._minimise(replace(training, rows=sample), start, _PILOT_STEPS)
-        weights, objective, going = self._minimise(training, start, self.max_iterations, reuse)
-        if going.any():
-            logger.warning("%d of %d logistic fits have not converged", going.sum(), len(going))
-        return LogisticModels(weights, objective)
+        start, hessian = np.zeros((len(training.fits), len(training.inputs) + 1)), None
+        large = 0 < 8 * self.pilot_rows < max(fit.rows for fit in training.fits)
+        if large and self.pilot_steps:
+            start, hessian = self._pilot(training, start)
+        reuse_below = self.reuse_below if large else 0.0
+        found = self._minimise(training, start, self.max_iterations, reuse_below, hessian)
+        if found.unconverged:
+            logger.warning("%d logistic fits have not converged", found.unconverged)
+        return LogisticModels(found.weights, found.objective)
+
+    def _pilot(self, training: Training, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weights of each fit's sample, and its estimate of the Hessian of all rows."""
+        sample = sample_per_fit(training, self.pilot_rows)
+        with cached(sample.select(FIT, "_label", *training.inputs)) as sample:
+            found = self._minimise(replace(training, rows=sample), start, self.pilot_steps)
+        scales = np.array([max(fit.rows / self.pilot_rows, 1) for fit in training.fits])
+        ridge = np.diag(self._ridge(training))
+        return found.weights, (found.hessian - ridge) * scales[:, None, None] + ridge
 
     def _minimise(
-        self, training: Training, start: np.ndarray, passes: int, reuse_below: float = 0.0
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """By fit: the weights, the objective, and whether the fit has yet to converge."""
+        self,
+        training: Training,
+        start: np.ndarray,
+        passes: int,
+        reuse_below: float = 0.0,
+        hessian: np.ndarray | None = None,
+    ) -> _Progress:
         weights, steps, going = np.zeros_like(start), start.copy(), np.ones(len(start), bool)
+        gradient, anew = np.zeros_like(start), np.full(len(start), hessian is None)
+        hessian = np.zeros((*start.shape, start.shape[1])) if hessian is None else hessian.copy()
         # A start must do better than no weights at all, or it is given up.
         objective = np.array([(fit.rows + 1) * math.log(2) * (1 + 1e-9) for fit in training.fits])
-        gradient, hessian = np.zeros_like(start), np.zeros((*start.shape, start.shape[1]))
-        anew, promised = going.copy(), np.full(len(start), np.finfo(float).max)
+        # The first step has no earlier one, and is held against this.
+        promised = objective / 5
         for number in range(passes):
             trial = self.derivatives(training, weights + steps, going, anew)
             better = going & (trial.objective <= objective)
             reused = better & ~anew
-            changes = trial.gradient[reused] - gradient[reused]
-            trial.hessian[reused] = _bfgs_update(hessian[reused], steps[reused], changes)
-            if not np.isfinite(trial.hessian[better]).all():
+            hessian[better & anew] = trial.hessian[better & anew]
+            if number:
+                changes = trial.gradient[reused] - gradient[reused]
+                hessian[reused] = _bfgs_update(hessian[reused], steps[reused], changes)
+            if not np.isfinite(hessian).all():
                 raise ValueError("the logistic regression met a feature too large to be squared")
             weights[better] += steps[better]
-            objective[better], gradient[better], hessian[better] = (each[better] for each in trial)
+            objective[better], gradient[better] = trial.objective[better], trial.gradient[better]
             steps *= 0.5 if number else 0.0
             steps[better] = -np.einsum("fij,fj->fi", inverse(hessian[better]), gradient[better])
 
@@ -99,12 +122,18 @@ class Logistic:
             anew = ~better | (promised >= reuse_below * earlier)
             # A reused Hessian that has just disappointed does not get to end its fit.
             done = better & ~(reused & anew) & (promised <= self.tolerance * objective)
+            # One that promises more than there is to gain has missed an outlier: stay, and sum it.
+            steps[reused & (promised > objective)] = 0.0
+            objective[reused & (promised > objective)] *= 1 + 1e-9
             weights[done] += steps[done]
             objective[done] -= promised[done]
             going &= ~done
             if not going.any():
                 break
-        return weights, objective, going
+        return _Progress(weights, objective, hessian, going.sum())
+
+    def _ridge(self, training: Training) -> np.ndarray:
+        return np.append(np.full(len(training.inputs), self.penalty), 0.0)
 
     def derivatives(
         self, training: Training, weights: np.ndarray, wanted: np.ndarray, with_hessian: np.ndarray
@@ -140,7 +169,7 @@ class Logistic:
         other = (term + np.arange(reach)) % len(terms)
         hessian[:, term, other] = hessian[:, other, term] = by_arc[:, :-2]
 
-        ridge = np.append(np.full(len(training.inputs), self.penalty), 0.0)
+        ridge = self._ridge(training)
         return Derivatives(
             loss + weights**2 @ ridge / 2,
             gradient + weights * ridge,

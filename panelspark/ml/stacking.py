@@ -47,7 +47,7 @@ BASE_LEARNERS: Learners = {
     "bayes": GaussianBayes(),
 }
 # The base probabilities explain so much that about four steps are enough without a pilot.
-META_LEARNER = Logistic(pilot_rows=0)
+META_LEARNER = Logistic(pilot_steps=0)
 # The inner fold that each fit of a stack leaves out. The last fit is the one that the stack keeps.
 _LEFT_OUT = (*range(INNER_FOLDS), None)
 

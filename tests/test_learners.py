@@ -111,6 +111,16 @@ def test_reusing_hessians_saves_sums_and_reaches_the_same_minimum(train, monkeyp
     assert summed[thrifty] < summed[plain]
 
 
+def test_an_outlier_that_the_pilot_has_not_seen_does_not_derail_a_fit(train):
+    seen = sample_per_fit(fits_by_remainder(train, 1), 300).toPandas().id
+    unseen = TRAIN[~TRAIN.id.isin(seen)].groupby("label").id.first().tolist()
+    table = TRAIN.assign(constant=1e6 * (TRAIN.id == unseen[0]) + 2e6 * (TRAIN.id == unseen[1]))
+    training = fits_by_remainder(train.sparkSession.createDataFrame(table), 1)
+    (minimum,) = Logistic(pilot_rows=0).fit(training).objective
+    (weights,) = Logistic(max_iterations=10, pilot_rows=300).fit(training).weights
+    assert ridge_objective(table, weights) == pytest.approx(minimum, rel=1e-4)
+
+
 def test_naive_bayes_equals_mllib_and_copes_with_outliers(spark, train):
     model = fit(GaussianBayes(), train)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
