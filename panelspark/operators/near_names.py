@@ -14,12 +14,16 @@ _KEYED_CHARACTERS = 32
 def near_names(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
     """For two tables of one text column each, the pairs within ``max_edits``, with ``distance``."""
     (first,), (second,) = left.columns, right.columns
-    keyed = (
-        names.distinct().withColumn("_key", F.explode(_keys(F.col(name), max_edits)))
-        for names, name in ((left, first), (right, second))
-    )
+    cores = left.sparkSession.sparkContext.defaultParallelism
+
+    def keyed(names: DataFrame, name: str) -> DataFrame:
+        # A name has up to hundreds of keys, but Spark plans by the size of the names alone: it
+        # would make all keys in one task, and broadcast them through the driver.
+        dealt = names.repartition(cores, name).distinct()
+        return dealt.withColumn("_key", F.explode(_keys(F.col(name), max_edits))).hint("merge")
+
     distance = F.levenshtein(first, second, max_edits).alias("distance")
-    pairs = next(keyed).join(next(keyed), "_key").select(first, second).distinct()
+    pairs = keyed(left, first).join(keyed(right, second), "_key").select(first, second).distinct()
     return pairs.select(first, second, distance).filter(F.col("distance") >= 0)
 
 

@@ -24,7 +24,7 @@ def province_alias_candidates(
     uses = spellings.groupBy("province").agg(rows.alias("uses"))
     form = F.explode(F.array("province", canonical_name(F.col("raw_name"), []))).alias("form")
     forms = spellings.select("province", form).distinct()
-    forms = materialize(forms.join(uses, "province"), "forms")
+    forms = materialize(forms.join(uses.hint("merge"), "province"), "forms")
     least, most = forms.agg(F.min("uses"), F.max("uses")).first()
 
     rare = forms.filter(F.col("uses") * times_as_common <= F.lit(most))
@@ -33,8 +33,8 @@ def province_alias_candidates(
     much_used = F.col("suggestion_uses") >= F.col("uses") * times_as_common
     candidates = (
         near_names(rare.select("form"), common.select("suggested_form"), max_edits)
-        .join(rare, "form")
-        .join(common, "suggested_form")
+        .join(rare.hint("merge"), "form")
+        .join(common.hint("merge"), "suggested_form")
         .filter(much_used & (F.col("province") != F.col("suggestion")))
         .groupBy("province", "uses", "suggestion", "suggestion_uses")
         .agg(F.min("distance").alias("distance"))
