@@ -116,3 +116,13 @@ def test_types_are_inferred_from_the_well_formed_records(spark, tmp_path):
     assert table.columns == ["n0", "x", "on.day", "text", "_c4", "n5"]
     assert table.orderBy("n0").first() == (1, 2.5, date(2020, 1, 31), "12d", None, "a")
     assert [kind for _, kind in table.dtypes] == ["bigint", "double", "date", *["string"] * 3]
+
+
+def test_numbers_that_only_look_plain_are_judged_by_their_pattern(spark, tmp_path):
+    doubles = {"-1.5e3": -1500.0, ".5": 0.5, "+2": 2.0, " 3 ": 3.0}
+    doubles |= dict.fromkeys(["0x1p3", "0X1P3", "1d", "1 2", "--1", "/1", "1e"])
+    integers = {"-7": -7, "2017.0": 2017, "+8": 8} | dict.fromkeys(["1.5", "1e3", "9" * 11, "1-2"])
+    for kind, cases in ("double", doubles), ("int", integers):
+        path = write(tmp_path, "text,x\n" + "\n".join(f"{text},{text}" for text in cases), kind)
+        accepted = [case for case in cases.items() if case[1] is not None]
+        assert_rows(read_foreign_csv(spark, path, f"text string, x {kind}"), accepted)

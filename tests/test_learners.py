@@ -19,7 +19,7 @@ from panelspark.ml.bayes import GaussianBayes
 from panelspark.ml.binning import quantile_bins
 from panelspark.ml.growing import Grower, amount
 from panelspark.ml.importance import permutation_importance, with_shuffles
-from panelspark.ml.learner import FIT, Fit, Training, fit_one, sigmoid, single_training
+from panelspark.ml.learner import FIT, Fit, Training, fit_one, score_one, sigmoid, single_training
 from panelspark.ml.logistic import Logistic
 from panelspark.ml.mllib import Examples, MllibBoosting, MllibForest, MllibLogistic
 from panelspark.ml.sampling import sample_per_fit
@@ -346,3 +346,18 @@ def test_hopeless_training_rows_are_errors(train):
         fit(Logistic(), train.withColumn("label", F.col("id") % 3))
     with pytest.raises(ValueError, match="not constant"):
         fit_one(GaussianBayes(), train, ["id"], ["constant"], seed=1)
+
+
+def test_a_forest_scores_rows_in_place_as_walking_its_trees_does(train):
+    model = fit(Forest(7, 3), train)
+
+    def leaf(tree, x, node=1):
+        while node < 8:
+            feature, last_left = divmod(int(model.splits[0, tree, node]), 256)
+            node = 2 * node + int(np.searchsorted(model.edges[0, feature], x[feature]) > last_left)
+        return float(model.leaves[0, tree, node - 8])
+
+    scored = score_one(model, train.filter("id < 301"), FEATURES, "p")
+    expected = [sum(leaf(tree, x) for tree in range(7)) / 7 for x in TRAIN_X.T[:301]]
+    assert scored.toPandas().sort_values("id").p.tolist() == expected
+    assert "Exchange" not in str(scored._jdf.queryExecution().executedPlan())
