@@ -13,7 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from panelspark.ml import growing, trees
+from panelspark.ml import growing, importance, trees
 from panelspark.ml.attribution import rank_features, with_attributions
 from panelspark.ml.bayes import GaussianBayes
 from panelspark.ml.binning import quantile_bins
@@ -361,3 +361,22 @@ def test_a_forest_scores_rows_in_place_as_walking_its_trees_does(train):
     expected = [sum(leaf(tree, x) for tree in range(7)) / 7 for x in TRAIN_X.T[:301]]
     assert scored.toPandas().sort_values("id").p.tolist() == expected
     assert "Exchange" not in str(scored._jdf.queryExecution().executedPlan())
+
+
+def test_losses_are_exact_in_any_blocks_and_bands_and_store_no_shuffled_row(train, monkeypatch):
+    def noted(df, name):
+        stored.append(materialize(df, name))
+        return stored[-1]
+
+    def score(df):
+        return df.withColumn("proba", F.round(sigmoid(F.col("a") + F.col("b")), 2))
+
+    rows, stored = train.filter("id < 700"), []
+    scored = score(with_shuffles(rows, ["id"], ["a", "b"], repeats=1, seed=0)).toPandas()
+    base, *areas = (pairwise_auc(own.label, own.proba) for _, own in scored.groupby("shuffle"))
+    monkeypatch.setattr(importance, "materialize", noted)
+    monkeypatch.setattr(importance, "ROWS_PER_BLOCK", 33)
+    monkeypatch.setattr(importance, "ROWS_PER_BAND", 250)
+    losses = permutation_importance(rows, ["id"], ["a", "b"], score, repeats=1).orderBy("feature")
+    assert losses.toPandas().mean_loss.tolist() == pytest.approx(base - np.array(areas), abs=1e-12)
+    assert max(table.count() for table in stored) == 700
