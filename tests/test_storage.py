@@ -16,7 +16,7 @@ from pyspark.errors import PySparkException
 from panelspark.jobs import JOBS
 from panelspark.operators.together import concurrently
 from panelspark.sources import filesystem, workspace
-from panelspark.sources.csv_files import store_csv, write_csv
+from panelspark.sources.csv_files import MAX_PLAIN_ROWS_SETTING, store_csv, write_csv
 from panelspark.sources.foreign_csv import read_foreign_csv
 from panelspark.sources.keyed_table import Buckets, KeyedTable
 from panelspark.sources.quarantine import InvalidRowsError
@@ -196,3 +196,16 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_large_table_is_handed_over_compressed_and_no_copy_of_its_text_stays(
+    spark, tmp_path, settings
+):
+    settings({MAX_PLAIN_ROWS_SETTING: "2"})
+    rows, schema = [(1, ' Gaza, "São"\r\n\\'), (2, None), (3, "x")], "n int, text string"
+    assert_rows(store_csv(frame(spark, rows, schema), str(tmp_path), len(rows)), rows)
+    assert {file.suffix for file in tmp_path.glob("part-*")} == {".gz"}
+    shared = Path(workspace.shared_folder(spark)) / "panelspark"
+    earlier = set(shared.glob("csv*"))
+    assert_rows(read_foreign_csv(spark, str(tmp_path), schema), rows)
+    assert len(set(shared.glob("csv*")) - earlier) == 1
