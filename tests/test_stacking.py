@@ -1,7 +1,7 @@
 """Stacks that share their passes: what each fit sees, what that costs, and what is remembered."""
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pytest
@@ -13,6 +13,7 @@ from panelspark.ml.bayes import GaussianBayes
 from panelspark.ml.estimator import StackedClassifier
 from panelspark.ml.experiment_log import ExperimentLog
 from panelspark.ml.learner import FIT, Learner
+from panelspark.ml.logistic import Logistic
 from panelspark.ml.stacking import StackPlan, fit_stacks, leave_one_out
 from panelspark.ml.trees import Boosting, Forest
 from panelspark.ml.validation import Experiment, cross_validate, held_out_scores
@@ -172,3 +173,23 @@ def test_a_stack_needs_five_rows_of_each_label(train):
     assert stack(5).transform(train).filter("proba BETWEEN 0 AND 1").count() == len(TRAIN)
     with pytest.raises(ValueError, match="at least 5 rows of each label"):
         stack(4)
+
+
+def test_sums_read_each_row_once_and_equal_those_of_a_copy_per_fit(train, monkeypatch):
+    class Compared:
+        def fit(self, training):
+            every = np.ones(len(training.fits), bool)
+            weights = np.random.default_rng(0).normal(size=(len(every), len(training.inputs) + 1))
+            once, copied = (
+                Logistic().derivatives(rows, weights, every, every)
+                for rows in (training, replace(training, packed=None))
+            )
+            assert all(found == pytest.approx(wanted) for found, wanted in zip(once, copied))
+            read.append(training.packed.rows.count())
+            return Logistic(max_iterations=2).fit(training)
+
+    read = []
+    monkeypatch.setattr(stacking, "META_LEARNER", Compared())
+    plans = [StackPlan(own, "label", 3, "fold", leave_one_out(2)) for own in (["a"], ["b", "a"])]
+    fit_stacks(train, ["id"], plans, {"logistic": Compared()})
+    assert read == [len(TRAIN)] * 2
