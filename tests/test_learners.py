@@ -13,7 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from panelspark.ml import growing, importance, trees
+from panelspark.ml import growing, importance, mllib, trees
 from panelspark.ml.attribution import rank_features, with_attributions
 from panelspark.ml.bayes import GaussianBayes
 from panelspark.ml.binning import quantile_bins
@@ -380,3 +380,14 @@ def test_losses_are_exact_in_any_blocks_and_bands_and_store_no_shuffled_row(trai
     losses = permutation_importance(rows, ["id"], ["a", "b"], score, repeats=1).orderBy("feature")
     assert losses.toPandas().mean_loss.tolist() == pytest.approx(base - np.array(areas), abs=1e-12)
     assert max(table.count() for table in stored) == 700
+
+
+def test_complete_trees_score_as_the_forest_of_mllib_that_they_come_from(train, monkeypatch):
+    def scores():
+        model = MllibForest(12, 6, max_rows=300).fit(Examples(train, ["id"], FEATURES, 1))
+        return type(model), model.with_score(train, "score").toPandas().score.tolist()
+
+    kind, found = scores()
+    monkeypatch.setattr(mllib, "_MAX_COMPLETE_DEPTH", 0)
+    assert kind is mllib.CompleteForest
+    assert scores() == (mllib.Ensemble, pytest.approx(found, abs=1e-15))
