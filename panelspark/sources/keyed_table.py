@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from panelspark.functions.dates import month_index
 from panelspark.sources import filesystem
+from panelspark.sources.workspace import PARQUET_CODEC
 
 # By bucket, the folders that make up its rows: a snapshot, and then the change sets in order.
 Layout = dict[str, list[str]]
@@ -117,7 +118,8 @@ class KeyedTable:
         marks = {"_version": F.lit(version).cast("long"), "_bucket": self.buckets.number()}
         entries, folder = entries.withColumns(marks), f"{version:012d}-{kind}"
         entries = entries.hint("rebalance", "_bucket") if self.buckets.count > 1 else entries
-        entries.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/{folder}")
+        writer = entries.write.mode("overwrite").partitionBy("_bucket")
+        writer.parquet(f"{self.path}/{folder}", compression=PARQUET_CODEC)
         for name in filesystem.child_names(self.spark, f"{self.path}/{folder}"):
             if name.startswith("_bucket="):
                 layout.setdefault(name.partition("=")[2], []).append(f"{folder}/{name}")
