@@ -12,9 +12,11 @@ from panelspark.functions.dates import month_start
 from panelspark.functions.flags import drop_flag
 from panelspark.functions.names import Aliases
 from panelspark.functions.numbers import positive_ratio
+from panelspark.operators.balance import tasks_for
 from panelspark.operators.calendar import shift_months
 from panelspark.operators.columns import union_all
 from panelspark.plans.districts.panel import build_district_panel, latest_reports, usable_reports
+from panelspark.session import JOIN_IN_PLACE
 from panelspark.sources.tables import read_aliases, read_table
 from panelspark.sources.workspace import materialize
 from panelspark.study import DISTRICT_MONTH, DOSE_INTERVAL, DROP_PCT, STUDY_PERIOD
@@ -53,7 +55,7 @@ def early_view(versions: DataFrame, aliases: Aliases, days: int) -> DataFrame:
 
     rate = positive_ratio(doses("rota2", 0), doses("rota1", DOSE_INTERVAL))
     before = positive_ratio(doses("rota2", 1), doses("rota1", DOSE_INTERVAL + 1))
-    usable = usable_reports(versions, aliases, keep=["since", "until"])
+    usable = usable_reports(_by_district(versions), aliases, keep=["since", "until"])
     return (
         shift_months(usable, range(DOSE_INTERVAL + 2), "lag")
         .filter(STUDY_PERIOD.covers(F.col("year")) & valid)
@@ -68,7 +70,7 @@ def drop_label_revisions(spark: SparkSession, data_dir: str, days: int = 30) ->
     aliases = read_aliases(spark, data_dir)
     tables = (read_table(spark, data_dir, name) for name in ("dose_reports", "dose_corrections"))
     versions = materialize(report_versions(*tables), "report_versions")
-    standing = versions.filter(F.col("until").isNull())
+    standing = _by_district(versions).filter(F.col("until").isNull())
     standing = standing.withColumn("received_at", F.coalesce("received_at", "since"))
     final = build_district_panel(latest_reports(standing, aliases)).withColumnsRenamed(
         {"completion_rate": "final_rate", "rate_change": "final_change"}
@@ -77,4 +79,10 @@ def drop_label_revisions(spark: SparkSession, data_dir: str, days: int = 30) ->
     outcome = F.when(was & stays, "confirmed").when(was, "withdrawn").otherwise("revealed")
     both = early_view(versions, aliases, days).join(final, list(DISTRICT_MONTH), "full")
     rates = ("early_rate", "early_change", "final_rate", "final_change")
-    return both.filter(was | stays).select(*DISTRICT_MONTH, outcome.alias("outcome"), *rates)
+    drops = both.filter(was | stays).select(*DISTRICT_MONTH, outcome.alias("outcome"), *rates)
+    return materialize(drops, "label_revisions", JOIN_IN_PLACE)
+
+
+def _by_district(versions: DataFrame) -> DataFrame:
+    """No view looks beyond a district, so all of its steps can follow this one shuffle."""
+    return versions.repartition(tasks_for(versions), "district_id")
