@@ -49,7 +49,8 @@ def weather_drop_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     aliases = read_aliases(spark, data_dir)
     panel = read_district_panel(spark, data_dir, aliases).filter("rate_change IS NOT NULL")
     weather = pooled_monthly_weather(read_table(spark, data_dir, "weather_weeks"), aliases)
-    pairs = panel.join(shift_months(weather, WEATHER_LAGS, "lag"), list(PROVINCE_MONTH))
+    earlier = shift_months(weather, WEATHER_LAGS, "lag")
+    pairs = panel.join(earlier.hint("merge"), list(PROVINCE_MONTH))
     summaries = []
     for measure in WEATHER_MEASURES:
         for lag in WEATHER_LAGS:
@@ -72,7 +73,7 @@ def cyclone_event_study(spark: SparkSession, data_dir: str, reach: int = 4) -> D
     panel, storms = read_panel_and_storms(spark, data_dir)
     events = storms.select(*PROVINCE_MONTH).distinct()
     near_events = shift_months(events, range(-reach, reach + 1), "offset_months")
-    pairs = panel.join(near_events, list(PROVINCE_MONTH))
+    pairs = panel.join(near_events.hint("merge"), list(PROVINCE_MONTH))
     pairs = materialize(
         pairs.select("offset_months", "reported", "drop_flag", "completion_rate"), "event_months"
     )
