@@ -37,3 +37,11 @@ def test_folds_are_balanced_shuffled_and_independent(rows):
 
 def test_the_order_of_the_input_does_not_matter(rows):
     assert folded(rows).equals(folded(rows.repartition(3).sortWithinPartitions(F.desc("id"))))
+
+
+def test_folds_are_compiled_and_rows_of_no_known_stratum_get_the_first(spark, rows):
+    folds = fold_columns(rows, ["id"], {"fold": Draw(F.col("stratum"), 0)}, 5)
+    strangers = spark.range(40).selectExpr("id", "if(id < 20, 99, NULL) AS stratum")
+    placed = strangers.withColumns(folds)
+    assert {row.fold for row in placed.collect()} == {0}
+    assert "lambdafunction" not in str(placed._jdf.queryExecution().executedPlan())
