@@ -391,3 +391,11 @@ def test_complete_trees_score_as_the_forest_of_mllib_that_they_come_from(train,
     monkeypatch.setattr(mllib, "_MAX_COMPLETE_DEPTH", 0)
     assert kind is mllib.CompleteForest
     assert scores() == (mllib.Ensemble, pytest.approx(found, abs=1e-15))
+
+
+def test_rows_are_explained_in_one_step_without_joins(train):
+    model = fit(Boosting(2, 1), train)
+    explained = with_attributions(train, model, FEATURES)
+    log_odds = explained.toPandas().sort_values("id").log_odds.to_numpy()
+    assert 1 / (1 + np.exp(-log_odds)) == pytest.approx(model.probabilities(0, TRAIN_X))
+    assert "Join" not in str(explained._jdf.queryExecution().executedPlan())
