@@ -126,3 +126,14 @@ def test_numbers_that_only_look_plain_are_judged_by_their_pattern(spark, tmp_pat
         path = write(tmp_path, "text,x\n" + "\n".join(f"{text},{text}" for text in cases), kind)
         accepted = [case for case in cases.items() if case[1] is not None]
         assert_rows(read_foreign_csv(spark, path, f"text string, x {kind}"), accepted)
+
+
+def test_a_longer_file_is_numbered_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("panelspark.operators.balance._ROWS_PER_TASK", 100)
+    monkeypatch.setattr("panelspark.sources.foreign_csv.LINES_PER_STRETCH", 20)
+    records = (f'{n},"two\nlines"\n\n' if n % 7 == 0 else f"{n},one\n" for n in range(1, 2001))
+    (tmp_path / "long.csv").write_text("id,remark\n" + "".join(records))
+    loaded = load_csv(spark, f"{tmp_path}/long.csv", "id bigint, remark string")
+    rows = loaded.selectExpr("id", "record_no", "spark_partition_id() AS task").toPandas()
+    assert len(rows) == 2000 and (rows.record_no == rows.id).all()
+    assert rows.task.value_counts().max() < 400
