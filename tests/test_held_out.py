@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark.ml.bayes import GaussianBayes
-from panelspark.ml.stacking import StackPlan, leave_one_out
+from panelspark.ml.stacking import StackPlan, fit_stacks, leave_one_out
 from panelspark.ml.validation import held_out_scores
 from panelspark.operators import roc_areas
 from panelspark.operators.metrics import classification_metrics
 from panelspark.sources.workspace import materialize
 from tests.cases import TEST
+from tests.helpers import assert_rows
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +40,15 @@ def test_each_plan_scores_its_own_parts_from_one_copy_of_a_row(rows):
     assert found == [(plan, n, n % 4, TEST.label[n]) for plan in (0, 1) for n in held_out]
     steps = str(scores._jdf.queryExecution().executedPlan())
     assert "MapInArrow" in steps and "Generate" not in steps
+
+
+def test_held_out_rows_are_scored_from_the_bundles_that_taught_the_stack(rows):
+    split, learners = rows.withColumn("side", F.col("id") % 2), {"bayes": GaussianBayes()}
+    # The held-out side need not have labels.
+    split = split.withColumn("label", F.when(F.col("id") != 1, F.col("label")))
+    plans = [StackPlan(["a", "b"], "label", 0, "side", {1: [0]})]
+    scores = held_out_scores(split, ["id"], plans, learners, keep=["id"])
+    assert set(scores.inputFiles()).isdisjoint(rows.inputFiles())
+    expected = fit_stacks(split, ["id"], plans, learners).score(split.filter("side = 1"))
+    expected = expected.select("id", "label", "proba").collect()
+    assert_rows(scores.select("id", "actual", "proba"), expected)
